@@ -1,0 +1,192 @@
+"""Building blocks that keep jobs safe when tables are huge and one key holds much of them.
+
+* ``materialize`` and ``materialize_table`` cut lineage in shared storage, so a lost executor
+  costs only its running tasks.
+* ``lookup_join`` broadcasts a side only after measuring it, and salts hot keys otherwise.
+* ``number_rows`` numbers the rows of a group without sorting the group in one task.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sitesift.session import checkpoint_root, scratch_path, shuffle_width
+
+BROADCAST_BYTES_SETTING = "spark.sitesift.broadcastBytes"
+ROWS_PER_TASK_SETTING = "spark.sitesift.rowsPerTask"
+_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 << 20, ROWS_PER_TASK_SETTING: 500_000}
+
+_BYTES_PER_VALUE = 16
+_MAX_SLICES = 8_192
+
+
+def _setting(df: DataFrame, name: str) -> int:
+    return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
+def rows_per_task(df: DataFrame) -> int:
+    """The most rows of one key that a task should take before the key is split."""
+    return _setting(df, ROWS_PER_TASK_SETTING)
+
+
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables that have the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it as a reliable checkpoint."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it as Parquet in the shared scratch space.
+
+    Costs a little more than ``materialize``, but readers can prune columns and the planner
+    sees the true size instead of an estimate, which long loops would inflate without end.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A materialized table, with whether it proved small enough to broadcast."""
+
+    rows: DataFrame
+    small: bool
+    metrics: dict
+
+    @property
+    def empty(self) -> bool:
+        """Whether the table had no rows when it was measured."""
+        return self.metrics["n_rows"] == 0
+
+    def view(self, shrink: Callable[[DataFrame], DataFrame]) -> "Measured":
+        """Filter or project the rows. The size bound carries over, so add no rows here."""
+        return replace(self, rows=shrink(self.rows))
+
+
+def measure(df: DataFrame, **metrics: Column) -> Measured:
+    """Materialize ``df``, taking its size and any further aggregates in the same pass."""
+    row_bytes = sum(_payload_bytes(field) for field in df.schema)
+    row_bytes += F.lit(_BYTES_PER_VALUE * len(df.columns))
+    wanted = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **metrics}
+    observation = Observation()
+    rows = materialize(df.observe(observation, *(c.alias(name) for name, c in wanted.items())))
+    found = observation.get
+    return Measured(rows, (found["n_bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING), found)
+
+
+def _payload_bytes(field: T.StructField) -> Column | int:
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.ArrayType | T.StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, T.StringType | T.BinaryType):
+        return 0
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+
+
+def collect_if_few(values: DataFrame, limit: int) -> list | None:
+    """The values of a one-column table, or None if there are more than ``limit``."""
+    rows = values.limit(limit + 1).collect()
+    return [row[0] for row in rows] if len(rows) <= limit else None
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join ``rows``, whose keys may be very uneven, with a table that is often small.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``lookup`` is too large
+    to broadcast, ``rows`` is read once more to find its hot keys, so it should be cheap to read.
+    """
+    if not isinstance(lookup, Measured):
+        lookup = measure(lookup)
+    if lookup.small:
+        return rows.join(F.broadcast(lookup.rows), list(on), how)
+    return _salted_join(rows, lookup.rows, list(on), how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Spread each hot key's rows over several tasks, and copy its lookup rows to all of them."""
+    width = shuffle_width(rows.sparkSession)
+    left_sizes = rows.groupBy(on).agg(F.count("*").alias("_left"))
+    right_sizes = lookup.groupBy(on).agg(F.count("*").alias("_right"))
+    output_rows = F.col("_left").cast("double") * F.coalesce("_right", F.lit(1))
+    # A key that outweighs an average task is always among the ``width`` heaviest.
+    hot = materialize(
+        left_sizes.join(right_sizes, on, "left")
+        .select(*on, F.ceil(output_rows / rows_per_task(rows)).alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"))
+        .limit(width)
+        .select(F.struct(*on).alias("_key"), F.least("_tasks", F.lit(width)).alias("_salts"))
+    )
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        # Struct keys compare nulls as equal, so rows without a key are spread as well.
+        return side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The salt comes from the row's content, so a retried task sends every row to the same place.
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    left = with_salts(rows).select(*rows.columns, own_salt.alias("_salt"))
+    right = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def slice_groups(df: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
+    """Cut large groups into consecutive slices of ``order``, and add ``rows_before``.
+
+    ``rows_before`` counts the group's rows in earlier slices, and so identifies the slice. No
+    slice is larger than one range partition of the table. Only the keys are shuffled to find
+    the slices, but ``df`` is read more than once, so it should be a stored table.
+    """
+    key = F.struct(*order)
+    runs = (
+        df.select(F.col(by).alias("_group"), key.alias("_key"))
+        .repartitionByRange(min(shuffle_width(df.sparkSession), _MAX_SLICES), "_group", "_key")
+        .groupBy("_group", F.spark_partition_id())
+        .agg(F.min("_key").alias("_from"), F.count("*").alias("_size"))
+    )
+    in_order = Window.partitionBy("_group").orderBy("_from")
+    # A group gets a further slice only at a partition boundary: fewer than _MAX_SLICES rows.
+    later_slices = runs.select(
+        "_group",
+        "_from",
+        F.lead("_from").over(in_order).alias("_until"),
+        (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
+    ).where(F.col("_before") > 0)
+    inside = (key >= F.col("_from")) & (F.col("_until").isNull() | (key < F.col("_until")))
+    return df.join(
+        F.broadcast(later_slices), (F.col(by) == F.col("_group")) & inside, "left"
+    ).select(*df.columns, F.coalesce("_before", F.lit(0)).alias("rows_before"))
+
+
+def number_rows(
+    df: DataFrame,
+    by: str,
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    first: int | None = None,
+) -> DataFrame:
+    """``row_number`` per group as the long column ``name``, for groups of any size.
+
+    With ``first``, only that many rows per group are kept, and slices wholly beyond them are
+    never shuffled. See ``slice_groups`` for what ``df`` should be.
+    """
+    sliced = slice_groups(df, by, order)
+    if first is not None:
+        sliced = sliced.where(F.col("rows_before") < first)
+    in_slice = F.row_number().over(Window.partitionBy(by, "rows_before").orderBy(*order))
+    numbered = sliced.select(*df.columns, (F.col("rows_before") + in_slice + start - 1).alias(name))
+    return numbered if first is None else numbered.where(F.col(name) < first + start)
