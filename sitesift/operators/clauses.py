@@ -102,12 +102,11 @@ def boost(hits: DataFrame, clauses: DataFrame) -> DataFrame:
 
 def _slots(kind: str, index: Index, clauses: DataFrame) -> DataFrame:
     """The slots of one kind of clause, in the shape that all kinds share."""
-    probe, repeats, slop = F.lit(""), F.lit(1), F.lit(0)
+    word_no, repeats, slop = F.lit(0), F.lit(1), F.lit(0)
     whole_text = clauses.select("clause_id", "fields", "slop", tokens("text").alias("tokens"))
     if kind == "text":
-        probes = word_probes(clauses.select("clause_id", "fields", "text"))
-        slots = to_slots(probes.withColumn("probe", F.to_json("tokens")))
-        probe, repeats = F.col("probe"), F.col("repeats")
+        slots = to_slots(word_probes(clauses.select("clause_id", "fields", "text")))
+        word_no, repeats = F.col("word_no"), F.col("repeats")
     elif kind == "set":
         slots = _member_slots(clauses)
     elif kind == "prefix":
@@ -115,7 +114,7 @@ def _slots(kind: str, index: Index, clauses: DataFrame) -> DataFrame:
     else:
         slots = to_slots(whole_text)
         slop = F.greatest("slop", slop) if kind == "near" else slop
-    described = {"kind": F.lit(kind), "probe": probe, "repeats": repeats, "slop": slop}
+    described = {"kind": F.lit(kind), "word_no": word_no, "repeats": repeats, "slop": slop}
     columns = "clause_id", *described, "field", "n_slots", "pos", "term"
     return slots.withColumns(described).select(*columns)
 

@@ -42,11 +42,14 @@ def to_slots(probes: DataFrame) -> DataFrame:
 
 
 def word_probes(texts: DataFrame) -> DataFrame:
-    """One probe per distinct word of ``text``, with the number of its ``repeats``."""
+    """One probe per distinct word of ``text``, with its first ``word_no`` and its ``repeats``."""
     owner = [column for column in texts.columns if column != "text"]
-    typed = texts.select(*owner, F.explode(words("text")).alias("word"))
-    tokenized = typed.select(*owner, tokens("word").alias("tokens"))
-    return tokenized.groupBy(*owner, "tokens").agg(F.count("*").alias("repeats"))
+    typed = texts.select(*owner, F.posexplode(words("text")).alias("word_no", "word"))
+    return (
+        typed.select(*owner, "word_no", tokens("word").alias("tokens"))
+        .groupBy(*owner, "tokens")
+        .agg(F.min("word_no").alias("word_no"), F.count("*").alias("repeats"))
+    )
 
 
 def in_both_fields(queries: DataFrame) -> DataFrame:
