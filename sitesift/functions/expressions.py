@@ -1,6 +1,6 @@
-"""Helpers that keep a costly expression from being evaluated more than once."""
+"""Helpers that keep large expressions cheap to build and to evaluate."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +18,14 @@ def fields_of(struct: Column) -> Column:
     below it with their own copy of the expression.
     """
     return F.inline_outer(F.array(struct))
+
+
+def computed_once(value: Column, name: str) -> Column:
+    """``fields_of`` for a single costly value."""
+    return fields_of(F.struct(value.alias(name)))
+
+
+def is_among(column: str, values: Iterable[int | str]) -> Column:
+    """``isin`` for long lists, built in one call to the JVM instead of several per value."""
+    literals = [f"string(x'{v.encode().hex()}')" if isinstance(v, str) else f"{v}L" for v in values]
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)

@@ -12,26 +12,22 @@ from pyspark.sql import functions as F
 
 def exact_occurrences(shifts: Column) -> Column:
     """The number of shifts that all words share. ``shifts`` has one array per word."""
-    return F.size(F.aggregate(shifts, F.array_distinct(F.get(shifts, 0)), _shared))
-
-
-def _shared(left: Column, right: Column) -> Column:
-    return F.array_intersect(left, right)
+    return F.size(F.aggregate(shifts, F.get(shifts, 0), lambda a, b: F.array_intersect(a, b)))
 
 
 def near_occurrences(shifts: Column, slop: Column) -> Column:
     """How many places of the first word start a match of at most ``slop`` moves.
 
     ``shifts`` has one ascending array per word, in phrase order. A match picks one shift per
-    word and costs the sum of the differences between neighbours.
+    word and costs the sum of the differences between neighbours. Null gives null.
     """
 
     def run(phrases: pa.Array, slops: pa.Array) -> pa.Array:
         words = phrases.values
-        word_shifts = np.split(words.values.to_numpy().astype(np.int64), words.offsets[1:])
+        word_shifts = np.split(words.values.to_numpy().astype(np.int64), words.offsets.to_pylist()[1:])
         offsets = phrases.offsets.to_pylist()
         counts = [
-            np.count_nonzero(_cheapest_matches(word_shifts[first:last]) <= budget)
+            (_cheapest_matches(word_shifts[first:last]) <= budget).sum() if first < last else None
             for first, last, budget in zip(offsets, offsets[1:], slops.to_pylist())
         ]
         return pa.array(counts, pa.int32())

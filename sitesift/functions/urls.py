@@ -39,11 +39,16 @@ def canonical_url(raw: Column) -> Column:
     return let(raw, rewrite)
 
 
-def resolve_url(base: Column, link: Column) -> Column:
-    """``link`` made absolute against ``base`` by RFC 3986, section 5.2."""
+def url_parts(url: Column) -> Column:
+    """The scheme, authority, path and query of any URL as an array, delimiters included."""
+    return _groups(url, _ANY_URL, 4)
 
-    def combine(base_parts: Column, link_parts: Column) -> Column:
-        base_scheme, base_authority, base_path, base_query = (base_parts[n] for n in range(4))
+
+def resolve_url(base_parts: Column, link: Column) -> Column:
+    """``link`` made absolute against the ``url_parts`` of a base, by RFC 3986, section 5.2."""
+    base_scheme, base_authority, base_path, base_query = (base_parts[n] for n in range(4))
+
+    def combine(link_parts: Column) -> Column:
         scheme, authority, path, query = (link_parts[n] for n in range(4))
         has_origin = (scheme != "") | (authority != "")
         origin = F.concat(
@@ -61,8 +66,10 @@ def resolve_url(base: Column, link: Column) -> Column:
             F.when(fragment_at > 0, F.substr(link, fragment_at)).otherwise(""),
         )
 
-    both = F.array(_groups(base, _ANY_URL, 4), _groups(link, _ANY_URL, 4))
-    return let(both, lambda parts: combine(parts[0], parts[1]))
+    # Most links are plain paths from the root and need no taking apart.
+    from_root = link.startswith("/") & ~link.startswith("//") & ~link.contains("/.")
+    on_base_origin = F.concat(base_scheme, base_authority, link)
+    return F.when(from_root, on_base_origin).otherwise(let(url_parts(link), combine))
 
 
 def is_web_url(url: Column) -> Column:

@@ -63,12 +63,12 @@ def combine_nested(hits: DataFrame, leveled: DataFrame) -> DataFrame:
     deepest = members.metrics["deepest"] or 0
     leaves = member_hits = materialize_table(hits) if deepest else hits
     for level in range(deepest, 0, -1):
-        groups = _group_hits(member_hits, _at_level(members, level))
+        groups = _group_hits(member_hits, members.where(F.col("level") == level))
         groups = groups.select(F.col("parent_id").alias("clause_id"), "doc_id", "score")
         if level % _LEVELS_PER_PLAN == 0:
             groups = materialize_table(groups)
         member_hits = leaves.unionByName(groups)
-    return _group_hits(member_hits, _at_level(members, 0)).drop("parent_id")
+    return _group_hits(member_hits, members.where("level = 0")).drop("parent_id")
 
 
 def clause_problems(leveled: DataFrame) -> DataFrame:
@@ -87,10 +87,6 @@ def _is_group() -> Column:
     return F.col("kind") == "group"
 
 
-def _at_level(members: Measured, level: int) -> Measured:
-    return members.view(lambda rows: rows.where(F.col("level") == level))
-
-
 def _members(clauses: DataFrame, **metrics: Column) -> Measured:
     """Each clause's role: its group, ``occur`` and ``factor``, and the group's ``n_required``."""
     level = ["level"] if "level" in clauses.columns else []

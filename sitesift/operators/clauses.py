@@ -16,68 +16,57 @@ kind        matches                                             score
 A null ``field`` means title and body. All kinds of one table share one narrowed index.
 """
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25, idf
-from sitesift.functions.proximity import near_occurrences
-from sitesift.functions.tokens import tokens
+from sitesift.functions.text import words
 from sitesift.limits import OVERLONG_TOKEN_BYTES, PREFIX_EXPANSIONS
-from sitesift.operators.index import Index, NarrowIndex
+from sitesift.operators.index import Index
 from sitesift.operators.matching import (
-    join_slots,
-    match_phrases,
     match_slots,
+    measure_slots,
     to_slots,
     total_score,
     word_probes,
 )
-from sitesift.operators.postings import FIELDS
-from sitesift.operators.scaling import (
-    Measured,
-    collect_if_few,
-    lookup_join,
-    materialize,
-    measure,
-    union_all,
-)
+from sitesift.operators.postings import FIELDS, unpack
+from sitesift.operators.scaling import Measured, lookup_join, measure, union_all
+from sitesift.operators.top import first_rows
 
-_TERM_KINDS = ("text", "phrase", "near", "prefix", "set")
-LEAF_KINDS = (*_TERM_KINDS, "url", "range", "all")
+_TEXT_KINDS = ("text", "phrase", "near", "prefix")
+LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")
 
 _HIT = ["clause_id", "doc_id"]
-_DOCUMENT_SHARDS = 16
-
-
-def match_clauses(
-    index: Index, clauses: DataFrame, kinds: Collection[str] | None = None, bm25: Bm25 = Bm25()
-) -> DataFrame:
-    """The unboosted hits ``clause_id, doc_id, score`` of all clauses, or those of some ``kinds``."""
-    if kinds is None:
-        # Some kinds read the whole index, so leave out those that no clause has.
-        present = clauses.where(F.col("kind").isin(*LEAF_KINDS)).select("kind").distinct()
-        kinds = collect_if_few(present, len(LEAF_KINDS)) or ["all"]
-    if not kinds or not set(kinds) <= set(LEAF_KINDS):
-        raise ValueError(f"kinds must be some of {LEAF_KINDS}, not {kinds!r}")
-
-    def of_kind(kind: str) -> DataFrame:
-        return clauses.where(F.col("kind") == kind).withColumn("fields", searched_fields())
-
-    hits = []
-    if term_kinds := [kind for kind in _TERM_KINDS if kind in kinds]:
-        slots = measure(union_all([_slots(kind, index, of_kind(kind)) for kind in term_kinds]))
-        hits += _term_hits(index.narrow(slots.rows), slots, term_kinds, bm25)
-    if "url" in kinds:
-        hits.append(_url_hits(index.docs, of_kind("url")))
-    if "set" in kinds:
-        hits.append(_listed_url_hits(index.docs, of_kind("set")))
-    if "range" in kinds:
-        hits.append(_range_hits(index, of_kind("range")))
-    if "all" in kinds:
-        hits.append(_all_hits(index.docs, of_kind("all")))
-    return union_all(hits)
+# A range meets the values whose first character it spans. All beyond ASCII count as this one.
+_LAST_INITIAL = 0x80
+
+
+def match_clauses(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
+    """The unboosted hits ``clause_id, doc_id, score`` of a table of clauses of any kinds.
+
+    Clauses take one of four routes, and only the routes that some clause takes are planned.
+    """
+    kind, on_urls = F.col("kind"), F.col("field") == "url"
+    route = (
+        F.when((kind == "url") | ((kind == "set") & on_urls), "urls")
+        .when((kind == "all") | ((kind == "range") & on_urls), "url_ranges")
+        .when(kind == "range", "term_ranges")
+        .when(kind.isin(*_TEXT_KINDS, "set"), "terms")
+    )
+    routed = measure(
+        clauses.withColumns({"route": route, "fields": searched_fields()}).dropna(subset="route"),
+        routes=F.collect_set("route"),
+        kinds=F.collect_set("kind"),
+    )
+    matchers = {
+        "terms": lambda taken: _term_hits(index, taken, bm25),
+        "term_ranges": lambda taken: _term_range_hits(index.postings, taken),
+        "urls": lambda taken: _url_hits(index.docs, taken),
+        "url_ranges": lambda taken: _url_range_hits(index.docs, taken),
+    }
+    routes = sorted(routed.metrics["routes"]) or ["urls"]
+    return union_all([matchers[name](routed.where(F.col("route") == name)) for name in routes])
 
 
 def searched_fields() -> Column:
@@ -100,128 +89,88 @@ def boost(hits: DataFrame, clauses: DataFrame) -> DataFrame:
     )
 
 
-def _slots(kind: str, index: Index, clauses: DataFrame) -> DataFrame:
-    """The slots of one kind of clause, in the shape that all kinds share."""
-    word_no, repeats, slop = F.lit(0), F.lit(1), F.lit(0)
-    whole_text = clauses.select("clause_id", "fields", "slop", tokens("text").alias("tokens"))
-    if kind == "text":
-        slots = to_slots(word_probes(clauses.select("clause_id", "fields", "text")))
-        word_no, repeats = F.col("word_no"), F.col("repeats")
-    elif kind == "set":
-        slots = _member_slots(clauses)
-    elif kind == "prefix":
-        slots = _expand_last_slot(index, to_slots(whole_text))
-    else:
-        slots = to_slots(whole_text)
-        slop = F.greatest("slop", slop) if kind == "near" else slop
-    described = {"kind": F.lit(kind), "word_no": word_no, "repeats": repeats, "slop": slop}
-    columns = "clause_id", *described, "field", "n_slots", "pos", "term"
-    return slots.withColumns(described).select(*columns)
-
-
-def _member_slots(clauses: DataFrame) -> DataFrame:
-    members = clauses.select("clause_id", "fields", F.explode(F.array_distinct("terms")).alias("term"))
+def _term_hits(index: Index, clauses: Measured, bm25: Bm25) -> DataFrame:
+    kind, kinds = F.col("kind"), clauses.metrics["kinds"]
+    owner = ["clause_id", "kind", "fields"]
+    if "near" in kinds:
+        owner.append(F.when(kind == "near", F.col("slop")).alias("slop"))
+    pieces = F.when(kind == "text", words("text")).when(kind != "set", F.array("text"))
+    probes = word_probes(clauses.rows.select(*owner, "text"), pieces)
+    if "set" in kinds:
+        members = _member_probes(clauses.rows.where(kind == "set").select(*owner, "terms"))
+        probes = probes.unionByName(members, allowMissingColumns=True)
+    slots = measure_slots(_expanded_slots(index, probes) if "prefix" in kinds else to_slots(probes))
+
+    score = F.when(kind == "set", 1.0).when(kind == "prefix", F.count("*")).otherwise(total_score(bm25))
+    matches = match_slots(index.narrow(slots.rows), slots)
+    return matches.groupBy(*_HIT, "kind").agg(score.alias("score")).drop("kind")
+
+
+def _member_probes(clauses: DataFrame) -> DataFrame:
+    members = clauses.withColumn("term", F.explode(F.array_distinct("terms")))
     # Lower-casing can lengthen a token, but never to twice its size.
     possible = members.where(F.octet_length("term") < 2 * OVERLONG_TOKEN_BYTES)
-    one_token = F.array(F.struct(F.lit(0).alias("pos"), "term")).alias("tokens")
-    return to_slots(possible.select("clause_id", "fields", one_token))
+    one_token = F.array(F.struct(F.lit(0).alias("pos"), "term"))
+    return possible.withColumn("tokens", one_token).drop("terms", "term")
 
 
-def _expand_last_slot(index: Index, slots: DataFrame) -> DataFrame:
-    """Replace the last slot of each phrase by the first terms of the dictionary that it begins."""
-    last_pos = F.max("pos").over(Window.partitionBy("clause_id"))
-    begun = F.when(F.col("pos") == last_pos, F.col("term"))
-    slots = materialize(slots.where(F.col("n_slots") > 1).withColumn("begun", begun))
-    prefixes = slots.select("field", "begun").dropna().distinct()
+def _expanded_slots(index: Index, probes: DataFrame) -> DataFrame:
+    """``to_slots``, with each begun last token replaced by the first terms that it begins."""
+    begun_at = F.when(F.col("kind") == "prefix", F.array_max("tokens.pos"))
+    begun = F.when(F.col("pos") == F.col("begun_at"), F.col("term"))
+    slots = measure(to_slots(probes.withColumn("begun_at", begun_at)).withColumn("begun", begun))
+    prefixes = slots.where("n_slots > 1").select("field", "begun")
 
     # Terms are short, so joining on each of their beginnings makes this an equi-join.
     length = F.explode(F.sequence(F.lit(1), F.length("term"))).alias("length")
     beginnings = index.term_stats.select("field", "term", length).select(
         "field", "term", F.left("term", "length").alias("begun")
     )
-    place = F.row_number().over(Window.partitionBy("field", "begun").orderBy("term"))
-    expansions = (
-        lookup_join(beginnings, prefixes, ["field", "begun"])
-        .withColumn("place", place)
-        .where(F.col("place") <= PREFIX_EXPANSIONS)
-        .drop("place")
-    )
-    expanded = slots.drop("term").join(expansions, ["field", "begun"])
-    return slots.where(F.col("begun").isNull()).unionByName(expanded)
+    begun_terms = lookup_join(beginnings, prefixes, ["field", "begun"], "left_semi")
+    expansions = first_rows(begun_terms, ["field", "begun"], ["term"], PREFIX_EXPANSIONS).drop("rank")
+    expanded = slots.rows.where("n_slots > 1").drop("term").join(expansions, ["field", "begun"])
+    return slots.rows.where("begun IS NULL").unionByName(expanded).drop("begun", "begun_at")
 
 
-def _term_hits(
-    index: NarrowIndex, slots: Measured, kinds: Collection[str], bm25: Bm25
-) -> list[DataFrame]:
-    def of_kind(*wanted: str) -> Measured:
-        return slots.view(lambda rows: rows.where(F.col("kind").isin(*wanted)))
-
-    def summed(matches: DataFrame, score: Column) -> DataFrame:
-        return matches.groupBy(_HIT).agg(score.alias("score"))
-
-    def within_slop(shifts: Column) -> Column:
-        return near_occurrences(shifts, F.col("slop"))
-
-    hits = []
-    if "text" in kinds or "phrase" in kinds:
-        hits.append(summed(match_slots(index, of_kind("text", "phrase")), total_score(bm25)))
-    if "near" in kinds:
-        hits.append(summed(match_phrases(index, of_kind("near"), within_slop), total_score(bm25)))
-    if "prefix" in kinds:
-        fields = match_phrases(index, of_kind("prefix"), alternatives=True)
-        hits.append(summed(fields, F.count("*").cast("double")))
-    if "set" in kinds:
-        hits.append(_once(join_slots(index, of_kind("set"))))
-    return hits
-
-
-def _once(matches: DataFrame) -> DataFrame:
-    return matches.select(_HIT).distinct().withColumn("score", F.lit(1.0))
+def _url_hits(docs: DataFrame, clauses: Measured) -> DataFrame:
+    is_set = F.col("kind") == "set"
+    urls = F.explode(F.when(is_set, F.array_distinct("terms")).otherwise(F.array("text")))
+    wanted = measure(clauses.rows.select("clause_id", "kind", urls.alias("url")))
+    found = lookup_join(docs.select("doc_id", "url"), wanted, ["url"])
+    score = F.when(is_set, 1.0).otherwise(idf(F.count("*"), docs.agg(F.count("*")).scalar()))
+    # There is at most one score per wanted URL.
+    scores = wanted.view(lambda _: found.groupBy("clause_id", "kind").agg(score.alias("score")))
+    return lookup_join(found.select(_HIT), scores, ["clause_id"]).drop("kind")
 
 
-def _url_hits(docs: DataFrame, clauses: DataFrame) -> DataFrame:
-    wanted = measure(clauses.select("clause_id", F.col("text").alias("url")))
-    found = lookup_join(docs.select("doc_id", "url"), wanted, ["url"])
-    weight = idf(F.count("*"), docs.agg(F.count("*")).scalar())
-    scores = found.groupBy("clause_id").agg(weight.alias("score"))
-    # There is at most one score per clause, so the clauses' size bound holds for the scores.
-    return lookup_join(found.select(_HIT), wanted.view(lambda _: scores), ["clause_id"])
+def _term_range_hits(postings: DataFrame, clauses: Measured) -> DataFrame:
+    ranges = clauses.view(lambda rows: rows.withColumn("field", F.explode("fields")), len(FIELDS))
+    inside = _within_ranges(postings.withColumnRenamed("term", "value"), ranges, ["field"])
+    return unpack(inside).select(_HIT).distinct().withColumn("score", F.lit(1.0))
 
 
-def _listed_url_hits(docs: DataFrame, clauses: DataFrame) -> DataFrame:
-    on_urls = clauses.where(F.col("field") == "url")
-    wanted = on_urls.select("clause_id", F.explode("terms").alias("url"))
-    return _once(lookup_join(docs.select("doc_id", "url"), wanted, ["url"]))
+def _url_range_hits(docs: DataFrame, clauses: Measured) -> DataFrame:
+    """Every document has one URL, so matching them all is a range of URLs without bounds."""
+    bounds = {name: F.when(F.col("kind") == "range", F.col(name)) for name in ("lo", "hi")}
+    ranges = clauses.view(lambda rows: rows.withColumns(bounds))
+    inside = _within_ranges(docs.select("doc_id", F.col("url").alias("value")), ranges, [])
+    return inside.select(*_HIT, F.lit(1.0).alias("score"))
 
 
-def _range_hits(index: Index, clauses: DataFrame) -> DataFrame:
+def _within_ranges(values: DataFrame, ranges: Measured, on: list[str]) -> DataFrame:
     """A range join made an equi-join: values meet only the ranges that span their initial."""
 
     def initial(text: str) -> Column:
-        return F.when(F.ascii(text) > 0x7F, 0x80).otherwise(F.ascii(text))
-
-    fields = F.when(F.col("field") == "url", F.array("field")).otherwise(F.col("fields"))
-    first, last = F.coalesce(initial("lo"), F.lit(0)), F.coalesce(initial("hi"), F.lit(0x80))
-    ranges = (
-        clauses.where(first <= last)
-        .select("clause_id", "lo", "hi", "lo_inc", "hi_inc", F.explode(fields).alias("field"))
-        .withColumn("initial", F.explode(F.sequence(first, last)))
-    )
-    terms = index.postings.select("field", F.col("term").alias("value"), "doc_id")
-    values = terms.union(index.docs.select(F.lit("url"), "url", "doc_id"))
+        return F.when(F.ascii(text) > _LAST_INITIAL, _LAST_INITIAL).otherwise(F.ascii(text))
 
-    def within(bound: str, strictly: Column) -> Column:
-        on_bound = F.coalesce(f"{bound}_inc", F.lit(True)) & (F.col("value") == F.col(bound))
-        return F.col(bound).isNull() | strictly | on_bound
+    def per_initial(rows: DataFrame) -> DataFrame:
+        first = F.coalesce(initial("lo"), F.lit(0))
+        last = F.coalesce(initial("hi"), F.lit(_LAST_INITIAL))
+        initials = F.explode(F.when(first <= last, F.sequence(first, last))).alias("initial")
+        return rows.select("clause_id", "lo", "hi", "lo_inc", "hi_inc", *on, initials)
 
-    inside = within("lo", F.col("value") > F.col("lo")) & within("hi", F.col("value") < F.col("hi"))
     keyed = values.withColumn("initial", initial("value"))
-    return _once(lookup_join(keyed, ranges, ["field", "initial"]).where(inside))
-
-
-def _all_hits(docs: DataFrame, clauses: DataFrame) -> DataFrame:
-    """Each clause is sent to every shard of the documents. All joined rows are hits."""
-    shards = F.explode(F.sequence(F.lit(0), F.lit(_DOCUMENT_SHARDS - 1))).alias("shard")
-    sharded = docs.select("doc_id", F.pmod(F.hash("doc_id"), F.lit(_DOCUMENT_SHARDS)).alias("shard"))
-    hits = lookup_join(sharded, clauses.select("clause_id", shards), ["shard"])
-    return hits.select(*_HIT, F.lit(1.0).alias("score"))
+    return lookup_join(keyed, ranges.view(per_initial, _LAST_INITIAL + 1), [*on, "initial"]).where(
+        "(lo IS NULL OR value > lo OR (value = lo AND lo_inc IS NOT FALSE)) AND "
+        "(hi IS NULL OR value < hi OR (value = hi AND hi_inc IS NOT FALSE))"
+    )

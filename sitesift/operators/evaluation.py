@@ -9,8 +9,8 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import Index
 from sitesift.operators.matching import match_words, total_score
-from sitesift.operators.ranking import standing, top_k
 from sitesift.operators.scaling import lookup_join, materialize, measure
+from sitesift.operators.top import first_rows, standing, top_k
 
 HIGHEST_GRADE = 3
 BM25_GRID = tuple(Bm25(k1, b) for k1 in (0.6, 1.2, 2.0) for b in (0.25, 0.75, 1.0))
@@ -34,8 +34,7 @@ def _dcg() -> Column:
 
 
 def _ideal_dcg(judged: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("relevance")))
-    best = judged.withColumn("rank", rank).where(F.col("rank") <= k)
+    best = first_rows(judged, ["query_id"], [F.desc("relevance")], k)
     return best.groupBy("query_id").agg(_dcg().alias("ideal"))
 
 

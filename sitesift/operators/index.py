@@ -1,106 +1,118 @@
 """The tables that a search reads, either stored or derived from the documents on demand."""
 
 from dataclasses import dataclass, replace
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesift.functions.bm25 import coarse_length, idf
+from sitesift.functions.bm25 import idf
+from sitesift.functions.expressions import is_among
 from sitesift.operators import postings as inverted
-from sitesift.operators.scaling import (
-    Measured,
-    collect_if_few,
-    lookup_join,
-    materialize,
-    materialize_table,
-    measure,
-)
-
-# Up to this many terms become a filter that Parquet checks against each row group's statistics.
-MAX_PUSHED_TERMS = 1_000
+from sitesift.operators.scaling import Measured, collect_if_few, lookup_join, materialize, measure
+
+# Up to this many terms or ids become a filter that Parquet checks against its statistics.
+MAX_PUSHED_VALUES = 1_000
 # Up to this many terms are sent along with the tasks that scan the documents.
 MAX_SCANNED_TERMS = 100_000
 
 
-@dataclass(frozen=True)
-class Index:
+class Index(Protocol):
     """A positional index over titles and bodies. See ``operators.postings`` for the columns."""
 
     docs: DataFrame  # doc_id, title, body, and columns that are only stored, such as host and url
+    postings: DataFrame  # one by one or in blocks; ``unpack`` takes either
+    term_stats: DataFrame
+
+    def narrow(self, terms: DataFrame) -> "NarrowIndex":
+        """The part of the index that concerns the values of ``terms.term``."""
+
+
+@dataclass(frozen=True)
+class StoredIndex:
+    """An index whose tables are written. Narrowing it filters them, if possible in the scan."""
+
+    docs: DataFrame
     postings: DataFrame
     term_stats: DataFrame
     field_stats: DataFrame
 
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
-        """The part of the index that concerns the values of ``terms.term``."""
         wanted = terms.select("term").distinct()
         tables = self.postings, self.term_stats
-        if (listed := collect_if_few(wanted, MAX_PUSHED_TERMS)) is not None:
-            is_listed = F.col("term").isin(listed)
+        if (listed := collect_if_few(wanted, MAX_PUSHED_VALUES)) is not None:
+            is_listed = is_among("term", listed)
             postings, term_stats = (table.where(is_listed) for table in tables)
         else:
             lookup = measure(wanted)
             postings, term_stats = (lookup_join(t, lookup, ["term"], "left_semi") for t in tables)
-        return NarrowIndex.of(self.docs, postings, term_stats, self.field_stats)
+        # There is one row of field statistics per field.
+        weights = _weights(term_stats.join(F.broadcast(self.field_stats), "field"))
+        return NarrowIndex(self.docs, postings, term_stats, weights)
 
 
-class ScannedIndex(Index):
+@dataclass(frozen=True)
+class ScannedIndex:
     """An index that is never written, for documents that are searched only once.
 
     Narrowing it makes one pass over the text and keeps only the postings that are asked for.
     """
 
-    @classmethod
-    def of(cls, docs: DataFrame) -> "ScannedIndex":
-        derive = inverted.build_postings, inverted.term_stats, inverted.field_stats
-        return cls(docs, *(table(docs) for table in derive))
+    docs: DataFrame
+
+    @property
+    def postings(self) -> DataFrame:
+        return inverted.posting_blocks(self.docs)
+
+    @property
+    def term_stats(self) -> DataFrame:
+        return inverted.term_stats(self.docs)
 
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         listed = collect_if_few(terms.select("term").distinct(), MAX_SCANNED_TERMS)
         if listed is None:
-            postings = materialize_table(self.postings)
-            term_stats = inverted.term_stats_of_postings(postings)
-            return Index(self.docs, postings, term_stats, self.field_stats).narrow(terms)
-        found = materialize(inverted.postings_with_totals(self.docs, listed))
-        postings = found.where(F.col("term").isNotNull())
-        totals = found.where(F.col("term").isNull())
-        totals = totals.withColumnsRenamed({"dl": "n_docs", "tf": "total_tokens"})
-        stats = inverted.term_stats_of_postings(postings), inverted.sum_field_totals(totals)
-        return NarrowIndex.of(self.docs, postings, *stats)
+            tables = self.postings, self.term_stats, inverted.field_stats(self.docs)
+            narrowed = StoredIndex(self.docs, *tables).narrow(terms)
+            return replace(narrowed, postings=materialize(narrowed.postings))
+        found = materialize(inverted.blocks_with_counts(self.docs, listed))
+        is_total = F.col("term").isNull()
+        # The window spans the listed terms only.
+        n_docs, total_tokens = (
+            F.max(F.when(is_total, F.col(count))).over(Window.partitionBy("field"))
+            for count in ("df", "total_tf")
+        )
+        counts = inverted.sum_term_counts(found)
+        counts = counts.withColumns({"n_docs": n_docs, "avgdl": total_tokens / n_docs})
+        weights = _weights(counts.where(~is_total))
+        postings = found.where(~is_total).drop("df", "total_tf")
+        return NarrowIndex(self.docs, postings, weights.rows, weights)
 
 
 @dataclass(frozen=True)
-class NarrowIndex(Index):
+class NarrowIndex:
     """An index cut down to some terms, with the statistics of the whole corpus.
 
     Narrow once and pass the result to several operators to share the work. It knows no other
     terms, so use it only with the queries that it was narrowed for.
     """
 
-    weights: Measured  # field, term, df, idf, avgdl
-
-    @classmethod
-    def of(
-        cls, docs: DataFrame, postings: DataFrame, term_stats: DataFrame, field_stats: DataFrame
-    ) -> "NarrowIndex":
-        # There is one row of field statistics per field.
-        weights = term_stats.join(F.broadcast(field_stats), "field").select(
-            "field", "term", "df", idf(F.col("df"), F.col("n_docs")).alias("idf"), "avgdl"
-        )
-        return cls(docs, postings, term_stats, field_stats, measure(weights))
+    docs: DataFrame
+    postings: DataFrame
+    term_stats: DataFrame
+    weights: Measured  # field, term, df, total_tf, idf, avgdl
 
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         return self
 
     def only_documents(self, wanted: DataFrame) -> "NarrowIndex":
         """Match only the documents in ``wanted.doc_id``. Their scores stay the same."""
-        ids = wanted.select("doc_id").distinct()
-        return replace(self, postings=lookup_join(self.postings, ids, ["doc_id"], "left_semi"))
+        postings, ids = inverted.unpack(self.postings), wanted.select("doc_id").distinct()
+        return replace(self, postings=lookup_join(postings, ids, ["doc_id"], "left_semi"))
+
 
-    def weighted_postings(self) -> DataFrame:
-        """The postings with all that scoring needs: ``df, idf, avgdl, coarse_dl``."""
-        weighted = lookup_join(self.postings, self.weights, ["field", "term"])
-        return weighted.withColumn("coarse_dl", coarse_length(F.col("dl")))
+def _weights(counts: DataFrame) -> Measured:
+    weight = idf(F.col("df"), F.col("n_docs")).alias("idf")
+    return measure(counts.select("field", "term", "df", "total_tf", weight, "avgdl"))
 
 
 def domain_stats(docs: DataFrame, listed: DataFrame | None = None) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.functions.expressions import fields_of
+from sitesift.functions.expressions import computed_once, fields_of
 from sitesift.functions.pages import page_links
-from sitesift.functions.urls import canonical_url, is_web_url, resolve_url
+from sitesift.functions.urls import canonical_url, is_web_url, resolve_url, url_parts
 from sitesift.limits import CRAWL_DELAY_MS, MAX_VISITS_PER_HOST
 from sitesift.operators.chains import follow_chains
 from sitesift.operators.robots import allowed_urls
@@ -26,23 +26,18 @@ def extract_links(sources: DataFrame, fetches: DataFrame) -> DataFrame:
     ``sources`` has one row per page: ``fetch_id, raw_url, url, host``. Links are resolved
     against the URL as it was fetched, since the canonical one has lost its trailing slash.
     """
-    pages = with_responses(sources, fetches).select(
-        F.col("url").alias("src_url"),
-        F.col("host").alias("src_host"),
-        "raw_url",
-        fields_of(page_links(F.col("html"))),
-    )
-    based = pages.select(
-        "src_url",
-        "src_host",
-        "hrefs",
-        fields_of(F.struct(resolve_url(F.col("raw_url"), F.col("base")).alias("base_url"))),
-    )
-    targets = F.transform("hrefs", lambda href: canonical_url(resolve_url(F.col("base_url"), href)))
-    # Each page is one row, so its repeated links go without a shuffle.
-    links = based.select("src_url", "src_host", F.inline(F.array_distinct(F.array_compact(targets))))
-    return links.select(
-        "src_url", F.col("url").alias("dst_url"), "src_host", F.col("host").alias("dst_host")
+    source = ["src_url", "src_host"]
+    own_parts = url_parts(F.col("raw_url")).alias("parts")
+    base_parts = computed_once(url_parts(resolve_url(F.col("parts"), F.col("base"))), "parts")
+    targets = F.transform("hrefs", lambda href: canonical_url(resolve_url(F.col("parts"), href)))
+    return (
+        with_responses(sources, fetches)
+        .withColumnsRenamed({"url": "src_url", "host": "src_host"})
+        .select(*source, own_parts, fields_of(page_links(F.col("html"))))
+        .select(*source, "hrefs", base_parts)
+        # Each page is one row, so its repeated links go without a shuffle.
+        .select(*source, F.inline(F.array_distinct(F.array_compact(targets))))
+        .select("src_url", F.col("url").alias("dst_url"), "src_host", F.col("host").alias("dst_host"))
     )
 
 

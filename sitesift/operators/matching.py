@@ -9,23 +9,21 @@ is even however common a term is. With broadcast slots, everything up to a docum
 happens in that document's task, and the many rows per query and document are never shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.functions.bm25 import Bm25
-from sitesift.functions.expressions import fields_of
-from sitesift.functions.proximity import exact_occurrences
+from sitesift.functions.bm25 import Bm25, coarse_length
+from sitesift.functions.expressions import computed_once
+from sitesift.functions.proximity import exact_occurrences, near_occurrences
 from sitesift.functions.text import words
 from sitesift.functions.tokens import distinct_terms, tokens
 from sitesift.operators.index import Index, NarrowIndex
-from sitesift.operators.postings import FIELDS
+from sitesift.operators.postings import FIELDS, unpack
 from sitesift.operators.scaling import Measured, lookup_join, measure
 from sitesift.session import shuffle_width
 
 _SLOT_COLUMNS = ("n_slots", "pos", "term")
-_LENGTH_COLUMNS = ("dl", "coarse_dl", "avgdl")
+_TERM = ["field", "term"]
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -35,18 +33,23 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 def to_slots(probes: DataFrame) -> DataFrame:
     """The slots of probes that have ``tokens`` and the array of ``fields`` to search."""
-    per_field = probes.withColumn("field", F.explode("fields")).drop("fields")
+    per_field = probes.withColumn("field", F.explode("fields"))
     # An outer generator keeps Spark from tokenizing a second time to filter out empty arrays.
     slots = per_field.select("*", F.size("tokens").alias("n_slots"), F.inline_outer("tokens"))
-    return slots.drop("tokens").where(F.col("term").isNotNull())
+    return slots.drop("fields", "tokens").where(F.col("term").isNotNull())
+
+
+def measure_slots(slots: DataFrame) -> Measured:
+    """Prepare slots for ``match_slots``."""
+    return measure(slots, has_phrases=F.expr("bool_or(n_slots > 1)"))
 
 
-def word_probes(texts: DataFrame) -> DataFrame:
-    """One probe per distinct word of ``text``, with its first ``word_no`` and its ``repeats``."""
+def word_probes(texts: DataFrame, pieces: Column) -> DataFrame:
+    """One probe per distinct piece of ``text``, with its first ``word_no`` and its ``repeats``."""
     owner = [column for column in texts.columns if column != "text"]
-    typed = texts.select(*owner, F.posexplode(words("text")).alias("word_no", "word"))
     return (
-        typed.select(*owner, "word_no", tokens("word").alias("tokens"))
+        texts.select(*owner, F.posexplode(pieces).alias("word_no", "word"))
+        .withColumn("tokens", tokens("word"))
         .groupBy(*owner, "tokens")
         .agg(F.min("word_no").alias("word_no"), F.count("*").alias("repeats"))
     )
@@ -57,52 +60,58 @@ def in_both_fields(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", "text", F.lit(list(FIELDS)).alias("fields"))
 
 
+def word_slots(queries: DataFrame) -> Measured:
+    """The slots of the words of each query's ``text``, in title and body."""
+    return measure_slots(to_slots(word_probes(in_both_fields(queries), words("text"))))
+
+
 def join_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
-    """Each slot with each weighted posting of its term."""
-    postings = index.weighted_postings()
+    """Each slot with each posting of its term, and with ``df, idf, avgdl, coarse_dl``."""
+    postings = index.postings
     if slots.small:
+        postings = lookup_join(postings, slots, _TERM, "left_semi")
+    postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
+    if slots.small and index.weights.small:
         postings = postings.repartition(shuffle_width(postings.sparkSession), "doc_id")
-    return lookup_join(postings, slots, ["field", "term"])
+    return lookup_join(lookup_join(postings, index.weights, _TERM), slots, _TERM)
 
 
 def match_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
-    """One row per probe and matching document, with the columns that ``Bm25.score`` reads."""
-    n_slots = F.col("n_slots")
-    phrases = match_phrases(index, slots.view(lambda rows: rows.where(n_slots > 1)))
-    terms = join_slots(index, slots.view(lambda rows: rows.where(n_slots == 1)))
-    return terms.select(phrases.columns).unionByName(phrases)
-
-
-def match_phrases(
-    index: NarrowIndex,
-    slots: Measured,
-    occurrences: Callable[[Column], Column] = exact_occurrences,
-    alternatives: bool = False,
-) -> DataFrame:
-    """``match_slots`` by positions: ``tf`` counts ``occurrences``, and ``idf`` sums the slots'.
-
-    With ``alternatives``, several terms may share a ``pos``, and any of them fills that place.
+    """One row per probe and matching document, with the columns that ``Bm25.score`` reads.
+
+    For a phrase, ``tf`` counts its occurrences and ``idf`` is the sum of its slots'. Several
+    terms may share its last ``pos``, and any of them fills that place. If the slots have a
+    column ``slop``, that many moves are allowed.
     """
     probe = [column for column in slots.rows.columns if column not in _SLOT_COLUMNS]
-    match = [*probe, "doc_id", *_LENGTH_COLUMNS]
-    shifts = F.transform("positions", lambda position: position - F.col("pos")).alias("shifts")
-    filled = join_slots(index, slots).select(*match, "n_slots", "pos", "idf", shifts)
-    if alternatives:
-        filled = filled.groupBy(*match, "n_slots", "pos").agg(
-            F.min("idf").alias("idf"), F.flatten(F.collect_list("shifts")).alias("shifts")
-        )
+    match = ["doc_id", *probe, "dl", "coarse_dl", "avgdl"]
+    matches = join_slots(index, slots.where("n_slots = 1")).select(*match, "idf", "tf")
+    if not slots.metrics["has_phrases"]:
+        return matches
+    return matches.union(_phrase_matches(join_slots(index, slots.where("n_slots > 1")), match))
+
+
+def _phrase_matches(filled: DataFrame, match: list[str]) -> DataFrame:
+    n_slots, shifts = F.col("n_slots"), F.col("places.shifts")
+    own_shifts = F.transform("positions", lambda position: position - F.col("pos")).alias("shifts")
+    places = F.sort_array(F.collect_list(F.struct("pos", own_shifts))).alias("places")
     complete = (
-        filled.groupBy("doc_id", *probe, *_LENGTH_COLUMNS, "n_slots")
-        .agg(F.sum("idf").alias("idf"), F.collect_list(F.struct("pos", "shifts")).alias("places"))
-        .where(F.size("places") == F.col("n_slots"))
+        filled.groupBy(*match, "n_slots")
+        .agg(F.sum("idf").alias("idf"), places)
+        .where(F.size(F.array_distinct("places.pos")) == n_slots)
     )
-    tf = occurrences(F.sort_array("places")["shifts"]).alias("tf")
-    return complete.select(*match, "idf", fields_of(F.struct(tf))).where(F.col("tf") > 0)
+    last_place = F.flatten(F.slice(shifts, n_slots, F.size(shifts)))
+    per_place = F.array_append(F.slice(shifts, 1, n_slots - 1), last_place)
+    tf = exact_occurrences(per_place)
+    if "slop" in match:
+        slop = F.col("slop")
+        tf = F.coalesce(near_occurrences(F.when(slop > 0, per_place), slop), tf)
+    return complete.select(*match, "idf", computed_once(tf, "tf")).where("tf > 0")
 
 
 def match_words(index: Index, queries: DataFrame) -> DataFrame:
-    """``match_slots`` for the words of each query's ``text``, in title and body."""
-    slots = measure(to_slots(word_probes(in_both_fields(queries))))
+    """``match_slots`` for the ``word_slots`` of queries."""
+    slots = word_slots(queries)
     return match_slots(index.narrow(slots.rows), slots)
 
 
@@ -112,6 +121,11 @@ def total_score(bm25: Bm25 = Bm25(), field: str | None = None) -> Column:
     return F.sum(score if field is None else F.when(F.col("field") == field, score).otherwise(0.0))
 
 
+def sum_scores(matches: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
+    """The hits ``query_id, doc_id, score`` that matches add up to."""
+    return matches.groupBy("query_id", "doc_id").agg(total_score(bm25).alias("score"))
+
+
 def field_scores(matches: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
     """``query_id, doc_id, title_score, body_score, score`` from matches."""
     shares = (total_score(bm25, field).alias(f"{field}_score") for field in FIELDS)
@@ -124,8 +138,7 @@ def match_text(index: Index, queries: DataFrame, bm25: Bm25 = Bm25()) -> DataFra
 
     A word of several tokens, such as ``fopen_s``, must match as a phrase. Nothing is syntax.
     """
-    matches = match_words(index, queries)
-    return matches.groupBy("query_id", "doc_id").agg(total_score(bm25).alias("score"))
+    return sum_scores(match_words(index, queries), bm25)
 
 
 def term_lookup(index: Index, queries: DataFrame) -> DataFrame:
@@ -149,17 +162,17 @@ def queries_with_hits(index: Index, queries: DataFrame) -> DataFrame:
 
     The dictionary settles most queries. Postings are read only for the phrases of the rest.
     """
-    slots = measure(to_slots(word_probes(in_both_fields(queries))))
+    slots = word_slots(queries)
     index = index.narrow(slots.rows)
-    single = slots.rows.where(F.col("n_slots") == 1)
-    settled = lookup_join(single, index.weights, ["field", "term"]).select("query_id").distinct()
-    unsettled = slots.view(lambda rows: rows.join(settled, "query_id", "left_anti"))
-    return settled.unionByName(match_phrases(index, unsettled).select("query_id").distinct())
+    known = lookup_join(slots.rows.where("n_slots = 1"), index.weights, _TERM)
+    settled = known.select("query_id").distinct()
+    unsettled = measure_slots(slots.rows.join(settled, "query_id", "left_anti"))
+    return settled.unionByName(match_slots(index, unsettled).select("query_id").distinct())
 
 
 def match_every_term(index: Index, queries: DataFrame) -> DataFrame:
     """``query_id, doc_id`` where each of the query's terms is in the title or the body."""
-    listed = queries.select("query_id", fields_of(F.struct(distinct_terms("text").alias("terms"))))
+    listed = queries.select("query_id", computed_once(distinct_terms("text"), "terms"))
     terms = listed.select("query_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
     slots = measure(terms.withColumn("field", F.explode(F.lit(list(FIELDS)))))
     return (

@@ -17,8 +17,12 @@ from pyspark.sql.types import StructType
 from sitesift.functions.tokens import Tokens, scan_tokens, scannable
 
 FIELDS = ("title", "body")
-POSTING_COLUMNS = "term string, doc_id bigint, tf int, dl int, positions array<int>"
 
+_BLOCK_COLUMNS = (
+    "term string, block array<struct<doc_id: bigint, tf: int, dl: int, positions: array<int>>>"
+)
+# Small enough that partitions with equally many blocks are about equally large.
+_POSTINGS_PER_BLOCK = 32
 # Texts are tokenized in chunks of about this size, which bounds the memory of a task.
 _CHUNK_BYTES = 2 << 20
 
@@ -68,44 +72,62 @@ def tokenize(docs: DataFrame) -> DataFrame:
     )
 
 
-def _postings(doc_ids: pa.Array, found: Tokens, chosen: np.ndarray | slice) -> list:
-    """Group the ``chosen`` tokens by document and term."""
-    lengths = np.diff(found.row_bounds(len(doc_ids)))
-    row, code, pos = found.row[chosen], found.code[chosen], found.pos[chosen]
-    pair = row << 32 | code
-    order = np.argsort(pair, kind="stable")
-    bounds = _run_bounds(pair[order])
-    first = order[bounds[:-1]]
-    positions = pa.ListArray.from_arrays(bounds.astype(np.int32), pos[order].astype(np.int32))
-    terms = found.terms.take(code[first])
-    return [terms, doc_ids.take(row[first]), np.diff(bounds), lengths[row[first]], positions]
+def _blocks(doc_ids: pa.Array, found: Tokens, chosen: np.ndarray) -> list:
+    """Group the ``chosen`` tokens into postings, and each term's postings into blocks."""
+    order = np.sort(found.code[chosen].astype(np.int64) << 32 | chosen) & 0xFFFFFFFF
+    row, code = found.row[order], found.code[order]
+    tokens_at = _run_bounds(row << 32 | code).astype(np.int32)
+    row, code = row[tokens_at[:-1]], code[tokens_at[:-1]]
+    lengths = np.diff(found.row_bounds(len(doc_ids))).astype(np.int32)
+    positions = pa.ListArray.from_arrays(tokens_at, found.pos[order].astype(np.int32))
+    postings = pa.StructArray.from_arrays(
+        [doc_ids.take(row), np.diff(tokens_at), lengths[row], positions],
+        ["doc_id", "tf", "dl", "positions"],
+    )
+    starts_block = np.diff(code, prepend=-1) != 0
+    starts_block[::_POSTINGS_PER_BLOCK] = True
+    postings_at = np.append(np.flatnonzero(starts_block), len(code)).astype(np.int32)
+    return [found.terms.take(code[starts_block]), pa.ListArray.from_arrays(postings_at, postings)]
 
 
-def build_postings(docs: DataFrame) -> DataFrame:
-    """The positional inverted index: ``field, term, doc_id, tf, dl, positions``.
+def posting_blocks(docs: DataFrame) -> DataFrame:
+    """The positional inverted index in packed form: ``field, term, block``.
 
-    ``tf`` counts the term's tokens in that field of the document, and ``dl`` all its tokens.
+    A block holds a few postings of one term. Whatever goes by term (filtering, joining, sorting)
+    is many times cheaper on blocks, so ``unpack`` them as late as possible.
     """
 
     def rows(doc_ids: pa.Array, found: Tokens) -> Iterator[list]:
-        yield _postings(doc_ids, found, slice(None))
+        yield _blocks(doc_ids, found, np.arange(len(found.row)))
+
+    return map_tokens(docs, rows, _BLOCK_COLUMNS)
+
 
-    return map_tokens(docs, rows, POSTING_COLUMNS)
+def unpack(postings: DataFrame) -> DataFrame:
+    """One row per posting, with ``doc_id, tf, dl, positions``. Unpacked rows stay as they are.
+
+    ``tf`` counts the term's tokens in that field of the document, and ``dl`` all its tokens.
+    """
+    if "block" not in postings.columns:
+        return postings
+    return postings.select("*", F.inline("block")).drop("block")
 
 
-def postings_with_totals(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The postings of some terms and, from the same pass, the size of the whole corpus.
+def blocks_with_counts(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """``posting_blocks`` of some terms, with ``df`` and ``total_tf`` as in ``partial_term_counts``.
 
-    Rows with a null ``term`` are subtotals: ``tf`` tokens in ``dl`` documents.
+    The rows with a null ``term`` give the size of the whole corpus from the same pass.
     """
     wanted = pa.array(terms, pa.string())
 
     def rows(doc_ids: pa.Array, found: Tokens) -> Iterator[list]:
         is_wanted = pc.is_in(found.terms, wanted).to_numpy(zero_copy_only=False)
-        yield _postings(doc_ids, found, np.flatnonzero(is_wanted[found.code]))
-        yield [[None], [None], [len(found.row)], [len(doc_ids)], [None]]
+        term, block = _blocks(doc_ids, found, np.flatnonzero(is_wanted[found.code]))
+        tokens_at = block.values.field("positions").offsets.take(block.offsets)
+        yield [term, block, np.diff(block.offsets), np.diff(tokens_at)]
+        yield [[None], [None], [len(doc_ids)], [len(found.row)]]
 
-    return map_tokens(docs, rows, POSTING_COLUMNS)
+    return map_tokens(docs, rows, f"{_BLOCK_COLUMNS}, df bigint, total_tf bigint")
 
 
 def partial_term_counts(docs: DataFrame) -> DataFrame:

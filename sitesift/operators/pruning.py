@@ -1,8 +1,9 @@
 """Top-k search that does not score documents that cannot make it (Turtle and Flood, 1995).
 
-Most hits of a query such as "the walrus" hold only its common word. If that word's best score
-anywhere is below the k-th best score of the rare word, none of them can enter the top k, and
-only the rare word's documents need scoring. The bound is safe, so the result is exact.
+Most hits of a query such as "the walrus" hold only its common word. If that word can never
+score as much as the k-th best document of the rare word does, none of them can enter the top k.
+The common word's postings are then needed only for the few documents still in the race. The
+bounds are safe, so the result is exact.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,52 +11,64 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
 from sitesift.limits import RESULTS_PER_QUERY
-from sitesift.operators.index import Index
-from sitesift.operators.matching import in_both_fields, match_slots, to_slots, word_probes
-from sitesift.operators.ranking import SCORE_DECIMALS, top_k
-from sitesift.operators.scaling import lookup_join, materialize, measure
-from sitesift.session import shuffle_width
+from sitesift.operators.index import Index, NarrowIndex
+from sitesift.operators.matching import (
+    match_slots,
+    measure_slots,
+    sum_scores,
+    total_score,
+    word_slots,
+)
+from sitesift.operators.scaling import lookup_join, measure
+from sitesift.operators.top import TIE_MARGIN, top_k
 
-# Scores this close may tie once they are rounded for ranking.
-_MARGIN = 2 * 10**-SCORE_DECIMALS
+_PAIR = ["query_id", "doc_id"]
 
 
 def pruned_top_k(
     index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
 ) -> DataFrame:
-    """``top_k`` of ``match_text``, with each distinct word scored once for all queries."""
-    probes = word_probes(in_both_fields(queries))
-    uses = materialize(probes.withColumn("word", F.col("tokens").cast("string")))
-    slots = measure(to_slots(uses.select("word", "fields", "tokens").distinct()))
-    word_scores = materialize(
-        match_slots(index.narrow(slots.rows), slots)
-        .groupBy("word", "doc_id")
-        .agg(F.sum(bm25.score()).alias("score"))
-    )
-    roles = measure(_mark_essential(uses, top_k(word_scores, k, by=["word"]), k))
-
-    by_doc = word_scores.repartition(shuffle_width(queries.sparkSession), "doc_id")
-    essential = roles.view(lambda rows: rows.where("essential"))
-    candidates = lookup_join(by_doc, essential, ["word"]).select("query_id", "doc_id").distinct()
-    hits = (
-        lookup_join(candidates, roles, ["query_id"])
-        .join(by_doc.hint("merge"), ["doc_id", "word"])
-        .groupBy("query_id", "doc_id")
-        .agg(F.sum(F.col("repeats") * F.col("score")).alias("score"))
+    """``top_k`` of ``match_text``. Pays off when many queries mix rare and very common words."""
+    slots = word_slots(queries)
+    index = index.narrow(slots.rows)
+    bounded = measure_slots(_with_bounds(index, slots.rows, bm25))
+
+    # The k-th best score of a query's strongest word alone is a floor for its k-th best total.
+    by_strongest = top_k(sum_scores(match_slots(index, bounded.where("is_strongest")), bm25), k)
+    floors = by_strongest.where(F.col("rank") == k).select("query_id", "score")
+    floor = F.coalesce(F.col("score") - TIE_MARGIN, F.lit(0.0))
+    is_weak = F.col("with_weaker") < floor
+    from_weak = F.max(F.when(is_weak, F.col("with_weaker")).otherwise(0.0))
+    needed = floor - from_weak.over(Window.partitionBy("query_id"))
+    strong = measure_slots(
+        bounded.rows.join(floors, "query_id", "left")
+        .withColumn("needed", needed)
+        .where(~is_weak)
+        .select(*slots.rows.columns, "needed")
     )
-    return top_k(hits, k)
 
+    partial = match_slots(index, strong).groupBy(*_PAIR, "needed").agg(total_score(bm25).alias("score"))
+    contenders = measure(partial.where("score >= needed").select(_PAIR))
+    matches = match_slots(index.only_documents(contenders.rows), slots)
+    return top_k(sum_scores(lookup_join(matches, contenders, _PAIR), bm25), k)
 
-def _mark_essential(uses: DataFrame, best_per_word: DataFrame, k: int) -> DataFrame:
-    """``query_id, word, repeats, essential``; a top document holds at least one essential word."""
-    bounds = best_per_word.groupBy("word").agg(
-        (F.max("score") + _MARGIN).alias("highest"),
-        F.when(F.count("*") == k, F.min("score") - _MARGIN).otherwise(0.0).alias("kth"),
-    )
+
+def _with_bounds(index: NarrowIndex, slots: DataFrame, bm25: Bm25) -> DataFrame:
+    """Add ``with_weaker``, the most that a slot's word and all weaker words can score together.
+
+    Each window spans the slots of a single query.
+    """
+    highest = F.col("repeats") * F.col("idf") * (bm25.k1 + 1)
     query = Window.partitionBy("query_id")
-    highest = F.col("repeats") * F.col("highest")
-    needed = F.max(F.col("repeats") * F.col("kth")).over(query)
-    with_weaker_words = F.sum(highest).over(query.orderBy(highest, "word"))
-    return lookup_join(uses.select("query_id", "word", "repeats"), bounds, ["word"]).select(
-        "query_id", "word", "repeats", (with_weaker_words >= needed).alias("essential")
+    weakest_first = query.orderBy("word_bound", "word_no")
+    strongest_first = query.orderBy(F.desc("word_bound"), F.desc("word_no"))
+    return (
+        lookup_join(slots, index.weights, ["field", "term"])
+        .repartition("query_id")
+        .withColumn("word_bound", F.sum(highest).over(Window.partitionBy("query_id", "word_no")))
+        .select(
+            *slots.columns,
+            F.sum(highest).over(weakest_first).alias("with_weaker"),
+            (F.rank().over(strongest_first) == 1).alias("is_strongest"),
+        )
     )

@@ -1,86 +1,67 @@
 """From hits to ranked results with snippets, and views of a ranking."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
-from sitesift.functions.expressions import fields_of
+from sitesift.functions.expressions import fields_of, is_among
 from sitesift.functions.snippets import best_snippet
 from sitesift.functions.text import words
 from sitesift.functions.tokens import tokens
 from sitesift.limits import RESULTS_PER_QUERY, SNIPPET_BYTES
-from sitesift.operators.index import Index
+from sitesift.operators.index import MAX_PUSHED_VALUES, Index
 from sitesift.operators.matching import (
     in_both_fields,
     match_slots,
-    match_text,
-    query_terms,
+    measure_slots,
+    sum_scores,
     to_slots,
+    word_slots,
 )
 from sitesift.operators.postings import FIELDS
-from sitesift.operators.scaling import lookup_join, materialize, measure, number_rows
+from sitesift.operators.scaling import (
+    Measured,
+    collect_if_few,
+    lookup_join,
+    materialize,
+    measure,
+    number_rows,
+)
+from sitesift.operators.top import standing, top_k
 
 # What the front end receives of each result, in this order.
 RESULT_FIELDS = ["url", "title", "body_snippet_html"]
 RESULT_COLUMNS = ["query_id", "rank", "doc_id", "score", *RESULT_FIELDS]
 
-SCORE_DECIMALS = 6
-
-
-def standing(score: str = "score") -> Column:
-    """Sorts the best score first. Rounded, so that the order of a float sum cannot break a tie."""
-    return -F.rint(F.col(score) * 10**SCORE_DECIMALS)
-
-
-def top_k(
-    hits: DataFrame, k: int = RESULTS_PER_QUERY, by: Sequence[str] = ("query_id",)
-) -> DataFrame:
-    """Each query's ``k`` best hits with their ``rank`` from 1; ties go to the lower ``doc_id``.
-
-    Every task keeps only its own best ``k`` per query before the shuffle. Spark does that by
-    itself up to a threshold; above it, a salted first pass does.
-    """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-
-    def best(rows: DataFrame, *salt: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*by, *salt).orderBy(standing(), "doc_id"))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-    spark = hits.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        hits = best(hits, F.pmod(F.hash("doc_id"), F.lit(spark.sparkContext.defaultParallelism)))
-    return best(hits).select(*by, "rank", "doc_id", "score")
-
 
 def fetch_stored(index: Index, ranked: DataFrame) -> DataFrame:
     """Add the stored columns of their documents to ranked hits; null text is empty."""
-    stored = index.docs.fillna("", list(FIELDS))
+    hits, stored = measure(ranked), index.docs.fillna("", list(FIELDS))
+    if hits.metrics["n_rows"] <= MAX_PUSHED_VALUES:
+        ids = collect_if_few(hits.rows.select("doc_id"), MAX_PUSHED_VALUES)
+        stored = stored.where(is_among("doc_id", set(ids)))
     columns = [column for column in stored.columns if column != "doc_id"]
-    return lookup_join(stored, ranked, ["doc_id"]).select(*ranked.columns, *columns)
+    return lookup_join(stored, hits, ["doc_id"]).select(*ranked.columns, *columns)
 
 
 def add_snippets(
-    index: Index, results: DataFrame, terms: DataFrame, max_bytes: int = SNIPPET_BYTES
+    index: Index, results: DataFrame, terms: Measured, max_bytes: int = SNIPPET_BYTES
 ) -> DataFrame:
     """Replace each result's ``body`` by the fields of ``best_snippet``. Rare terms weigh more.
 
-    ``terms`` has the distinct ``query_id, term`` pairs to highlight.
+    ``terms`` has the ``query_id, term`` pairs to highlight.
     """
     weight = (1 / (1 + F.col("df"))).alias("weight")
-    in_bodies = index.narrow(terms).weights.view(
-        lambda rows: rows.where(F.col("field") == "body").select("term", weight)
-    )
-    weights = (
-        lookup_join(terms, in_bodies, ["term"])
-        .groupBy("query_id")
-        .agg(F.collect_list(F.struct("term", "weight")).alias("weights"))
-    )
+    in_bodies = index.narrow(terms.rows).weights.where("field = 'body'").select("term", weight)
+
+    def per_query(rows: DataFrame) -> DataFrame:
+        weighted = lookup_join(rows.select("query_id", "term"), in_bodies, ["term"])
+        return weighted.groupBy("query_id").agg(F.collect_set(F.struct("term", "weight")).alias("weights"))
+
     snippet = fields_of(best_snippet(F.col("body"), F.col("weights"), max_bytes))
     kept = [column for column in results.columns if column != "body"]
-    return lookup_join(results, weights, ["query_id"], "left").select(*kept, snippet)
+    with_terms = lookup_join(results, terms.view(per_query, growth=2), ["query_id"], "left")
+    return with_terms.select(*kept, snippet)
 
 
 def search(
@@ -91,10 +72,10 @@ def search(
     Returns ``top_k`` with the stored columns, and the fields of ``best_snippet`` in place of
     the body. Snippets are made for the winners only.
     """
-    terms = materialize(query_terms(queries))
-    index = index.narrow(terms)
-    winners = top_k(match_text(index, queries, bm25), k)
-    return add_snippets(index, fetch_stored(index, winners), terms)
+    slots = word_slots(queries)
+    index = index.narrow(slots.rows)
+    winners = top_k(sum_scores(match_slots(index, slots), bm25), k)
+    return add_snippets(index, fetch_stored(index, winners), slots)
 
 
 def results_to_json(results: DataFrame, queries: DataFrame) -> DataFrame:
@@ -120,9 +101,9 @@ def explain_scores(
     typed = in_both_fields(queries).select(
         "query_id", "fields", F.posexplode(words("text")).alias("word_no", "word")
     )
-    slots = measure(to_slots(typed.withColumn("tokens", tokens("word"))))
+    slots = measure_slots(to_slots(typed.withColumns({"tokens": tokens("word"), "repeats": F.lit(1)})))
     index = index.narrow(slots.rows)
-    winners = measure(top_k(match_text(index, queries, bm25), k).select("query_id", "doc_id"))
+    winners = measure(top_k(sum_scores(match_slots(index, slots), bm25), k))
     matches = match_slots(index.only_documents(winners.rows), slots)
     columns = "query_id", "doc_id", "word_no", "field", "word", "tf", "idf"
     explained = lookup_join(matches, winners, ["query_id", "doc_id"])

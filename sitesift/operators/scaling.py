@@ -7,7 +7,7 @@
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -57,40 +57,54 @@ def materialize_table(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A materialized table, with whether it proved small enough to broadcast."""
+    """A materialized table with a proven bound on its size."""
 
     rows: DataFrame
-    small: bool
+    max_bytes: int
     metrics: dict
 
+    @property
+    def small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.max_bytes <= _setting(self.rows, BROADCAST_BYTES_SETTING)
+
     @property
     def empty(self) -> bool:
-        """Whether the table had no rows when it was measured."""
-        return self.metrics["n_rows"] == 0
+        return self.max_bytes == 0
+
+    def view(self, derive: Callable[[DataFrame], DataFrame], growth: int = 1) -> "Measured":
+        """A table derived from this one, and known to be at most ``growth`` times as large."""
+        return Measured(derive(self.rows), self.max_bytes * growth, self.metrics)
 
-    def view(self, shrink: Callable[[DataFrame], DataFrame]) -> "Measured":
-        """Filter or project the rows. The size bound carries over, so add no rows here."""
-        return replace(self, rows=shrink(self.rows))
+    def where(self, condition: Column | str) -> "Measured":
+        return self.view(lambda rows: rows.where(condition))
+
+    def select(self, *columns: Column | str) -> "Measured":
+        return self.view(lambda rows: rows.select(*columns))
 
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:
-    """Materialize ``df``, taking its size and any further aggregates in the same pass."""
-    row_bytes = sum(_payload_bytes(field) for field in df.schema)
-    row_bytes += F.lit(_BYTES_PER_VALUE * len(df.columns))
-    wanted = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **metrics}
+    """Materialize ``df``, taking its size, ``n_rows`` and further aggregates in the same pass."""
+    payloads = filter(None, map(_payload, df.schema))
+    sizes = [f"coalesce(octet_length({payload}), 0)" for payload in payloads]
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(df.columns)}L", *sizes])
     observation = Observation()
-    rows = materialize(df.observe(observation, *(c.alias(name) for name, c in wanted.items())))
+    observed = df.observe(
+        observation,
+        F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+        F.expr("count(*) AS n_rows"),
+        *(metric.alias(name) for name, metric in metrics.items()),
+    )
+    rows = materialize(observed)
     found = observation.get
-    return Measured(rows, (found["n_bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING), found)
+    return Measured(rows, found["n_bytes"], found)
 
 
-def _payload_bytes(field: T.StructField) -> Column | int:
-    value = F.col(field.name)
+def _payload(field: T.StructField) -> str | None:
+    """SQL for a text that is as long as a value of variable size."""
     if isinstance(field.dataType, T.ArrayType | T.StructType):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, T.StringType | T.BinaryType):
-        return 0
-    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+        return f"to_json(`{field.name}`)"
+    return f"`{field.name}`" if isinstance(field.dataType, T.StringType | T.BinaryType) else None
 
 
 def collect_if_few(values: DataFrame, limit: int) -> list | None:

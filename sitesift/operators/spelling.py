@@ -40,7 +40,7 @@ def spelling_suggestions(term_stats: DataFrame, searched: DataFrame) -> DataFram
     asked = measure(unknown.select("*", F.inline(_keys(whole=_INSERT, shortened=_DELETE))))
     offered = dictionary.select("*", F.inline(_keys(whole=_DELETE, shortened=_INSERT)))
     per_key = (
-        lookup_join(offered, asked.view(lambda rows: rows.select(_KEY)), _KEY, "left_semi")
+        lookup_join(offered, asked.select(*_KEY), _KEY, "left_semi")
         .groupBy(_KEY)
         .agg(F.count("*").alias("n"), F.min(F.struct(-F.col("df"), "term")).alias("best"))
     )

@@ -10,8 +10,9 @@ from sitesift.operators.boolean import clause_levels, combine_nested
 from sitesift.operators.clauses import match_clauses, searched_fields
 from sitesift.operators.index import Index
 from sitesift.operators.matching import query_terms
-from sitesift.operators.ranking import RESULT_COLUMNS, add_snippets, fetch_stored, top_k
-from sitesift.operators.scaling import materialize
+from sitesift.operators.ranking import RESULT_COLUMNS, add_snippets, fetch_stored
+from sitesift.operators.scaling import materialize, measure
+from sitesift.operators.top import top_k
 
 
 def boolean_search(
@@ -43,6 +44,6 @@ def search_typed(
     highlighted = clauses.where(
         (F.col("occur") != "must_not") & F.array_contains(searched_fields(), "body")
     )
-    terms = query_terms(highlighted.withColumnRenamed("search_id", "query_id")).distinct()
+    terms = query_terms(highlighted.withColumnRenamed("search_id", "query_id"))
     results = results.withColumnRenamed("search_id", "query_id")
-    return add_snippets(index, results, materialize(terms)).select(RESULT_COLUMNS)
+    return add_snippets(index, results, measure(terms)).select(RESULT_COLUMNS)

@@ -12,7 +12,7 @@ from sitesift.functions.text import or_empty
 from sitesift.limits import BODY_BYTES, MAX_PAGES_PER_DOMAIN, TITLE_BYTES
 from sitesift.operators import postings as inverted
 from sitesift.operators import records
-from sitesift.operators.index import Index, domain_stats, sum_domain_stats
+from sitesift.operators.index import Index, StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
 from sitesift.operators.scaling import materialize, materialize_table
 from sitesift.session import run_together, shuffle_width
@@ -21,13 +21,12 @@ from sitesift.sources.store import Draft, Snapshot, Store
 
 DOMAIN_REPORT = "domains.json"
 
-_POSTING_ORDER = ["term", "field", "doc_id"]
 _TERM = ["term", "field"]
 
 
 def index_of(snapshot: Snapshot) -> Index:
     """The index in one version of a store."""
-    return Index(*map(snapshot.read, ("docs", "postings", "term_stats", "field_stats")))
+    return StoredIndex(*map(snapshot.read, ("docs", "postings", "term_stats", "field_stats")))
 
 
 def open_index(store: Store) -> Index:
@@ -66,7 +65,7 @@ def write_index(draft: Draft, docs: DataFrame, listed: DataFrame | None = None)
 
 def write_postings(draft: Draft, docs: DataFrame) -> DataFrame:
     """Write the ``postings`` of documents in term order, and read them back."""
-    return draft.write("postings", _postings_by_term(docs), _POSTING_ORDER)
+    return draft.write("postings", _postings_by_term(docs), _TERM, presorted=True)
 
 
 def update_index(
@@ -112,7 +111,9 @@ def _stored_fields(docs: DataFrame) -> DataFrame:
 
 
 def _postings_by_term(docs: DataFrame) -> DataFrame:
-    return inverted.build_postings(docs).repartitionByRange(*_POSTING_ORDER)
+    order = *_TERM, F.col("block")[0]["doc_id"]
+    blocks = inverted.posting_blocks(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    return inverted.unpack(blocks)
 
 
 def _negated(rows: DataFrame, *counts: str) -> DataFrame:

@@ -35,7 +35,7 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scanned_index(spark: SparkSession, data_dir: str) -> Index:
     """An index of the stored pages that is derived as it is needed and not written."""
-    return ScannedIndex.of(pages(spark, data_dir))
+    return ScannedIndex(pages(spark, data_dir))
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from sitesift.sources.tables import load
 
 def _hits_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     clauses = load(spark, data_dir, "query_clauses")
-    return match_clauses(inputs.scanned_index(spark, data_dir), clauses, [kind])
+    return match_clauses(inputs.scanned_index(spark, data_dir), clauses.where(clauses.kind == kind))
 
 
 def match_field(spark: SparkSession, data_dir: str) -> DataFrame:

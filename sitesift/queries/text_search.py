@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesift.operators import matching, ranking
+from sitesift.operators import matching, ranking, top
 from sitesift.operators.index import Index, ScannedIndex
 from sitesift.operators.pruning import pruned_top_k
 from sitesift.operators.records import cap_fields
@@ -43,7 +43,7 @@ def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pages for every query."""
-    return ranking.top_k(match_text(spark, data_dir))
+    return top.top_k(match_text(spark, data_dir))
 
 
 def approx_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +90,11 @@ def hits_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a recrawl would change each query's top ten, before the new index goes live."""
     before, queries = _index_and_queries(spark, data_dir)
-    after = ScannedIndex.of(pages_after(before.docs, load(spark, data_dir, "recrawl_records")))
+    after = ScannedIndex(pages_after(before.docs, load(spark, data_dir, "recrawl_records")))
     rankings = run_together(
         spark,
-        lambda: ranking.top_k(matching.match_text(before, queries)),
-        lambda: ranking.top_k(matching.match_text(after, queries)),
+        lambda: top.top_k(matching.match_text(before, queries)),
+        lambda: top.top_k(matching.match_text(after, queries)),
     )
     return ranking.ranking_drift(*rankings)
 
@@ -109,7 +109,7 @@ def fetch_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_passages(docs: DataFrame, data_dir: str) -> DataFrame:
     passages = load(docs.sparkSession, data_dir, "benchmark").toDF("query_id", "text")
-    results = ranking.search(ScannedIndex.of(cap_fields(docs).select(docs.columns)), passages)
+    results = ranking.search(ScannedIndex(cap_fields(docs).select(docs.columns)), passages)
     return results.withColumnRenamed("query_id", "item_id")
 
 

@@ -177,26 +177,28 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Only its author can read it."""
 
-    def write(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-        """Set a table's whole content, each file sorted by ``sort_by``, and read it back."""
+    def write(
+        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), presorted: bool = False
+    ) -> DataFrame:
+        """Set a table's whole content, and read it back.
+
+        Each file is sorted by ``sort_by``, now and whenever later parts are merged.
+        """
+        if sort_by and not presorted:
+            rows = rows.sortWithinPartitions(*sort_by)
         table = {"schema": rows.schema.jsonValue(), "sort_by": list(sort_by), "key": []}
-        self.tables[name] = table | {"parts": [{"rows": self._save(name, rows, sort_by)}]}
+        self.tables[name] = table | {"parts": [{"rows": self._save(name, rows)}]}
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         if self.has(name):
-            self._add_part(name, {"rows": self._save(name, rows, self.tables[name]["sort_by"])})
+            self._add_part(name, {"rows": self._save(name, rows)})
         else:
-            self.write(name, rows, sort_by)
+            self.write(name, rows)
 
     def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        replaces: DataFrame | None = None,
-        sort_by: Sequence[str] = (),
+        self, name: str, rows: DataFrame, key: Sequence[str], replaces: DataFrame | None = None
     ) -> None:
         """Drop the stored rows whose ``key`` is in ``replaces``, and add ``rows``.
 
@@ -204,10 +206,12 @@ class Draft(Snapshot):
         change is written. The table is created if need be.
         """
         if not self.has(name):
-            self.write(name, rows, sort_by)
+            self.write(name, rows)
             return
+        if self.tables[name]["key"] not in ([], list(key)):
+            raise ValueError(f"{name} is keyed by {self.tables[name]['key']}, not by {key}")
         self.tables[name]["key"] = list(key)
-        folder = self._save(name, rows, self.tables[name]["sort_by"])
+        folder = self._save(name, rows)
         keys = folder if replaces is None else self._save(f"{name}-keys", replaces.select(*key))
         self._add_part(name, {"rows": folder, "replaces": keys})
 
@@ -227,7 +231,7 @@ class Draft(Snapshot):
             self.write(name, combine(rows), sort_by=key)
             return
         change = measure(rows)
-        keys = change.view(lambda changed: changed.select(*key))
+        keys = change.select(*key)
         stored = lookup_join(self.read(name), keys, key, "left_semi")
         self.upsert(name, combine(stored.unionByName(change.rows)), key, replaces=keys.rows)
 
@@ -247,10 +251,9 @@ class Draft(Snapshot):
         self.store.files.write_whole(self.store.version_file(self.version), [text], replace=False)
         return Snapshot(self.store, self.version, **json.loads(text))
 
-    def _save(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
+    def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
-        ordered.write.parquet(self._data_path(folder))
+        rows.write.parquet(self._data_path(folder))
         return folder
 
     def _add_part(self, name: str, part: dict) -> None:
@@ -267,9 +270,11 @@ class Draft(Snapshot):
         outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
         first = next(outweighed, len(parts) - 2)
         rows = self._read_parts(table, parts[first:])
-        sort_by = table["sort_by"]
-        rows = rows.repartitionByRange(*sort_by) if sort_by else rows.hint("rebalance")
-        merged = {"rows": self._save(name, rows, sort_by)}
+        if order := table["sort_by"]:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance")
+        merged = {"rows": self._save(name, rows)}
         replaced = self._replaced_keys(table, parts[first:])
         if first > 0 and replaced is not None:
             merged["replaces"] = self._save(f"{name}-keys", replaced.drop("_part").distinct())

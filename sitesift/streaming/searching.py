@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import ScannedIndex
 from sitesift.operators.matching import match_every_term, match_text
-from sitesift.operators.ranking import fetch_stored, top_k
+from sitesift.operators.ranking import fetch_stored
 from sitesift.operators.requests import (
     assemble_queries,
     distinct_texts,
@@ -16,6 +16,7 @@ from sitesift.operators.requests import (
     searches,
 )
 from sitesift.operators.scaling import lookup_join, materialize
+from sitesift.operators.top import top_k
 from sitesift.plans.indexing import open_index
 from sitesift.sources.store import Draft, Store
 from sitesift.streaming.runner import first_arrivals, publish_batches
@@ -63,7 +64,7 @@ def stream_alerts(
     def alert(draft: Draft, batch: DataFrame) -> None:
         live = batch.where(~F.col("gone")).dropDuplicates(["change_id"])
         # Each change is matched as a document of its own.
-        versions = ScannedIndex.of(live.withColumn("doc_id", F.col("change_id")))
+        versions = ScannedIndex(live.withColumn("doc_id", F.col("change_id")))
         fired = match_every_term(versions, queries).withColumnRenamed("doc_id", "change_id")
         seen = live.select("change_id", "doc_id", F.col("crawled_at").alias("first_seen"))
         sightings = earliest(fired.join(seen, "change_id"))
