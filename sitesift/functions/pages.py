@@ -33,14 +33,17 @@ _VALUE = rf"""(?:"[^"]*+"?|'[^']*+'?|[^{_BLANKS}>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=[{_BLANKS}]*+{_VALUE})*+"
 _NAME_END = rf"(?=[{_BLANKS}/>])"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+# An empty <title/>, as inline images often have it, does not swallow the rest of the page.
 _TEXT_ONLY_ELEMENT = (
-    rf"<(script|style|title|textarea){_NAME_END}{_ATTRIBUTES}>?"
+    rf"<(?!title[{_BLANKS}]*/>)(script|style|title|textarea){_NAME_END}{_ATTRIBUTES}>?"
     rf"(.*?)(?:</\1{_NAME_END}{_ATTRIBUTES}>?|\Z)"
 )
-_TAG = rf"<(/?[a-z][^{_BLANKS}/>]*+)({_ATTRIBUTES})>?"
+_TAG = rf"<(/?[a-z][^{_BLANKS}/>]*+)({_ATTRIBUTES})>"
+_UNFINISHED_TAG = r"</?[a-z].*"
 _DECLARATION = r"<(?:[!?]|/(?!\Z))[^>]*+>?"
 _MARKUP = re.compile(
-    "|".join((_COMMENT, _TEXT_ONLY_ELEMENT, _TAG, _DECLARATION)), re.I | re.S | re.ASCII
+    "|".join((_COMMENT, _TEXT_ONLY_ELEMENT, _TAG, _UNFINISHED_TAG, _DECLARATION)),
+    re.I | re.S | re.ASCII,
 )
 _ATTRIBUTE = re.compile(rf"([^{_BLANKS}/][^{_BLANKS}/=]*+)(?:[{_BLANKS}]*+=[{_BLANKS}]*+({_VALUE}))?")
 _ENTITY = re.compile(r"&(?:#([0-9]+);?|#[xX]([0-9A-Fa-f]+);?|([A-Za-z0-9]+[;=]?))")
@@ -167,11 +170,8 @@ def _readable_text(pieces: list[_Piece]) -> dict:
 def _href(attributes: str) -> str | None:
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "href":
-            if value.startswith(("'", '"')):
-                value, closed, _ = value[1:].partition(value[0])
-                if not closed:
-                    return None
-            return _unescape(value, in_attribute=True).strip(_BLANKS)
+            unquoted = value[1:-1] if value.startswith(("'", '"')) else value
+            return _unescape(unquoted, in_attribute=True).strip(_BLANKS)
     return None
 
 

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sitesift.functions.tokens import scannable
+from sitesift.functions.tokens import TOKEN_CHARACTER, scannable
 
 _CLAUSES = (
     "array<struct<clause_no: int, parent_no: int, occur: string, kind: string, field: string, "
     "text: string, terms: array<string>, slop: int, lo: string, hi: string, lo_inc: boolean, "
-    "hi_inc: boolean, boost: double>>"
+    "hi_inc: boolean, boost: double, wanted: boolean>>"
 )
 _VALUE = r'(?:"[^"]*"|[^\s\]}]+)'
 _ELEMENT = re.compile(
@@ -51,7 +51,10 @@ _OCCUR_OF_SIGN = {"+": "must", "-": "must_not", None: None}
 
 
 def typed_clauses(text: Column) -> Column:
-    """A typed query's clauses. ``clause_no`` numbers them from 0, and ``parent_no`` nests them."""
+    """A typed query's clauses. ``clause_no`` numbers them from 0, and ``parent_no`` nests them.
+
+    ``wanted`` is false for a clause that is unwanted or lies within an unwanted group.
+    """
     result_type = DataType.fromDDL(_CLAUSES)
     arrow_type = to_arrow_type(result_type)
 
@@ -70,8 +73,11 @@ def _read(text: str) -> dict:
         if element["operator"]:
             operators.add(element["operator"])
             continue
-        if not element["close"]:
-            field = element["field"] or group["field"]
+        field = element["field"] or group["field"]
+        if element["close"]:
+            if len(open_groups) > 1:
+                open_groups.pop()["boost"] = boost
+        elif not _is_punctuation(element):
             occur = "must_not" if "NOT" in operators else _OCCUR_OF_SIGN[element["sign"]]
             clause = _arguments(element, field) | {"field": field, "occur": occur, "boost": boost}
             if "AND" not in operators or not group["runs"]:
@@ -79,12 +85,16 @@ def _read(text: str) -> dict:
             group["runs"][-1].append(clause)
             if element["open"]:
                 open_groups.append(clause)
-        elif len(open_groups) > 1:
-            open_groups.pop()["boost"] = boost
         operators = set()
     return open_groups[0]
 
 
+def _is_punctuation(element: re.Match) -> bool:
+    """Whether an element is a word that nothing could match, and so must not be required."""
+    word = element["word"]
+    return word not in (None, "*") and not TOKEN_CHARACTER.search(word)
+
+
 def _arguments(element: re.Match, field: str | None) -> dict:
     def value(typed: str) -> str | None:
         bare = typed.strip('"')
@@ -129,8 +139,12 @@ def _members(group: dict) -> list[dict]:
 
 
 def _numbered(query: dict) -> Iterator[dict]:
-    waiting = [(clause, None) for clause in _members(query)]
-    for number, (clause, parent) in enumerate(waiting):
-        yield clause | {"clause_no": number, "parent_no": parent}
-        if clause["kind"] == "group":
-            waiting.extend((member, number) for member in _members(clause))
+    waiting = [(clause, None, True) for clause in _members(query)]
+    for number, (clause, parent, parent_wanted) in enumerate(waiting):
+        wanted = parent_wanted and clause["occur"] != "must_not"
+        yield clause | {"clause_no": number, "parent_no": parent, "wanted": wanted}
+        members = _members(clause) if clause["kind"] == "group" else []
+        # "a AND (-b)" means a without b, so such a group starts from all pages.
+        if clause["occur"] == "must" and {member["occur"] for member in members} == {"must_not"}:
+            members.append({"kind": "all", "occur": "should", "boost": 0.0})
+        waiting.extend((member, number, wanted) for member in members)

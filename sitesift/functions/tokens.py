@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.text import or_empty
 from sitesift.limits import OVERLONG_TOKEN_BYTES
 
-_TOKEN_CHARACTER = regex.compile(r"[\p{Alphabetic}\p{N}]")
+TOKEN_CHARACTER = regex.compile(r"[\p{Alphabetic}\p{N}]")
 _ASCII_TOKEN_BYTES = bytes(byte < 128 and chr(byte).isalnum() for byte in range(256))
 
 
@@ -77,7 +77,7 @@ def _token_bytes(utf8: bytes) -> np.ndarray:
     wide = np.flatnonzero(data >= 0x80)
     characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     distinct, which = np.unique(characters, return_inverse=True)
-    counts = np.array([bool(_TOKEN_CHARACTER.match(chr(c))) for c in distinct.tolist()], np.bool_)
+    counts = np.array([bool(TOKEN_CHARACTER.match(chr(c))) for c in distinct.tolist()], np.bool_)
     inside[wide] = np.repeat(counts[which], 2 + (characters >= 0x800) + (characters >= 0x10000))
     return inside
 

@@ -153,16 +153,18 @@ def _canonical_path(path: Column) -> Column:
 
 
 def _remove_dot_segments(path: Column) -> Column:
-    def step(so_far: Column, segment: Column) -> Column:
+    def step(so_far: Column, piece: Column) -> Column:
         return (
-            F.when(segment == "/.", so_far)
-            .when(segment == "/..", F.regexp_extract(so_far, "(?s)^(.*)/", 1))
-            .otherwise(F.concat(so_far, segment))
+            F.when(piece == "/.", so_far)
+            .when(piece == "/..", F.regexp_extract(so_far, "(?s)^(.*)/", 1))
+            .otherwise(F.concat(so_far, piece))
         )
 
     # A last "." or ".." names a folder, so the result ends in a slash.
     closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
-    resolved = F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*"), 0), F.lit(""), step)
+    # A piece is one dot segment, or everything up to the next one.
+    pieces = F.regexp_extract_all(closed, F.lit(r"(?s)/\.\.?(?=/)|.+?(?=/\.\.?/|\z)"), 0)
+    resolved = F.aggregate(pieces, F.lit(""), step)
     return F.when(path.startswith("/") & path.contains("/."), resolved).otherwise(path)
 
 

@@ -1,8 +1,9 @@
 """Measuring rankings against raters' judgments (Järvelin and Kekäläinen, 2002)."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
@@ -10,7 +11,7 @@ from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import Index
 from sitesift.operators.matching import match_words, total_score
 from sitesift.operators.scaling import lookup_join, materialize, measure
-from sitesift.operators.top import first_rows, standing, top_k
+from sitesift.operators.top import SCORE_DECIMALS, first_rows, top_k
 
 HIGHEST_GRADE = 3
 BM25_GRID = tuple(Bm25(k1, b) for k1 in (0.6, 1.2, 2.0) for b in (0.25, 0.75, 1.0))
@@ -29,13 +30,13 @@ def judged_pairs(ratings: DataFrame, queries: DataFrame, docs: DataFrame) -> Dat
     return materialize(lookup_join(pairs, queries.select("query_id"), ["query_id"], "left_semi"))
 
 
-def _dcg() -> Column:
-    return F.sum(F.col("relevance") / F.log2(F.col("rank") + 1))
+def _gain() -> Column:
+    return F.col("relevance") / F.log2(F.col("rank") + 1)
 
 
 def _ideal_dcg(judged: DataFrame, k: int) -> DataFrame:
     best = first_rows(judged, ["query_id"], [F.desc("relevance")], k)
-    return best.groupBy("query_id").agg(_dcg().alias("ideal"))
+    return best.groupBy("query_id").agg(F.sum(_gain()).alias("ideal"))
 
 
 def ranking_quality(
@@ -48,7 +49,7 @@ def ranking_quality(
         .agg(
             F.count("*").alias("n_judged"),
             F.count("rank").cast("int").alias("n_judged_top"),
-            _dcg().alias("dcg"),
+            F.sum(_gain()).alias("dcg"),
         )
     )
     return (
@@ -76,28 +77,19 @@ def tune_bm25(
     matches = match_words(index, queries.join(ideal.rows, "query_id", "left_semi"))
     scores = matches.groupBy(_PAIR).agg(F.array(*map(total_score, grid)).alias("scores"))
     hits = scores.select(*_PAIR, F.posexplode("scores").alias("place", "score"))
-    gains = (
-        top_k(hits, k, by=["query_id", "place"])
-        .join(judged, _PAIR)
-        .join(ideal.rows, "query_id")
-        .withColumn("relevance", F.col("relevance") / F.col("ideal") / max(n_queries, 1))
-        .groupBy("place")
-        .agg(_dcg().alias("mean_ndcg"))
-    )
-    settings = F.array(*(F.struct(F.lit(s.k1).alias("k1"), F.lit(s.b).alias("b")) for s in grid))
-    listed = queries.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(settings).alias("place", "bm25")
-    )
-    # The window spans one row per setting.
-    leads = F.row_number().over(Window.orderBy(standing("mean_ndcg"), "place")) == 1
-    return (
-        listed.join(gains, "place", "left")
-        .fillna(0, ["mean_ndcg"])
-        .select(
-            (F.col("place") + 1).alias("setting"),
-            "bm25.*",
+    judged_top = top_k(hits, k, by=["query_id", "place"]).join(judged, _PAIR).join(ideal.rows, "query_id")
+
+    def outcome(place: int, bm25: Bm25) -> Column:
+        total = F.sum(F.when(F.col("place") == place, _gain() / F.col("ideal")))
+        return F.struct(
+            F.lit(place + 1).alias("setting"),
+            F.lit(bm25.k1).alias("k1"),
+            F.lit(bm25.b).alias("b"),
             F.lit(n_queries).cast("long").alias("n_queries"),
-            "mean_ndcg",
-            leads.alias("best"),
+            F.coalesce(total / max(n_queries, 1), F.lit(0.0)).alias("mean_ndcg"),
         )
-    )
+
+    outcomes = judged_top.agg(F.array(*starmap(outcome, enumerate(grid))).alias("outcomes"))
+    rounded = F.transform("outcomes.mean_ndcg", lambda mean: F.round(mean, SCORE_DECIMALS))
+    best = F.col("setting") == F.array_position(rounded, F.array_max(rounded))
+    return outcomes.select("*", F.inline("outcomes")).withColumn("best", best).drop("outcomes")

@@ -1,10 +1,10 @@
 """PageRank (Brin and Page, 1998) over all known URLs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.urls import is_web_url
-from sitesift.operators.scaling import Measured, lookup_join, materialize, measure
+from sitesift.operators.scaling import Measured, hot_keys, lookup_join, materialize, measure
 
 _TARGETS_PER_ROW = 1_000
 
@@ -21,27 +21,23 @@ def link_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = measure(_degrees(pairs).withColumn("node", F.monotonically_increasing_id()))
     n_nodes = max(nodes.metrics["n_rows"], 1)
     out_links = materialize(_out_links(pairs, nodes))
+    hot = None if nodes.small else hot_keys(out_links, ["node"], nodes.rows)
 
     # A score is the ``base`` that every node gets, plus what its incoming links bring.
-    base = 1 / n_nodes
-    inflow = measure(nodes.rows.select("node", F.lit(0.0).alias("inflow")).limit(0))
+    base, brought = 1 / n_nodes, damping * F.coalesce("inflow", F.lit(0.0))
+    inflow = nodes.view(lambda rows: rows.select("node", F.lit(0.0).alias("inflow")).limit(0))
+    target, received = F.explode("targets").alias("node"), F.expr("sum(score / out_degree) AS inflow")
     for _ in range(iterations):
-        share = (_score(base, damping) / F.col("out_degree")).alias("share")
-        shares = lookup_join(out_links, inflow, ["node"], "left").select(share, "targets")
-        received = shares.select("share", F.explode("targets").alias("node"))
-        summed = received.groupBy("node").agg(F.sum("share").alias("inflow"))
-        inflow = measure(summed, total=F.sum("inflow"))
+        sources = lookup_join(out_links, inflow, ["node"], "left", hot)
+        sent = sources.select((brought + base).alias("score"), "out_degree", target)
+        inflow = measure(sent.groupBy("node").agg(received), total=F.sum("inflow"))
         stranded = 1 - (inflow.metrics["total"] or 0.0)
         base = (1 - damping + damping * stranded) / n_nodes
     return nodes.rows.join(inflow.rows, "node", "left").select(
-        "url", _score(base, damping).alias("score"), "in_degree", "out_degree"
+        "url", (brought + base).alias("score"), "in_degree", "out_degree"
     )
 
 
-def _score(base: float, damping: float) -> Column:
-    return base + damping * F.coalesce("inflow", F.lit(0.0))
-
-
 def _degrees(pairs: DataFrame) -> DataFrame:
     counts = F.col("src_url") != F.col("dst_url")
     ends = pairs.select(

@@ -10,6 +10,7 @@ from sitesift.limits import CRAWL_DELAY_MS, MAX_VISITS_PER_HOST
 from sitesift.operators.chains import follow_chains
 from sitesift.operators.robots import allowed_urls
 from sitesift.operators.scaling import Measured, lookup_join, materialize, number_rows
+from sitesift.operators.top import standing
 from sitesift.operators.visits import (
     fetch_log,
     latest_states,
@@ -69,6 +70,15 @@ def next_frontier(links: DataFrame, visited: DataFrame) -> DataFrame:
     return unvisited.select("host", "url", "n_sources")
 
 
+def prioritize(frontier: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``host, url, score, priority``: each host's frontier numbered from 1 by falling link rank."""
+    scored = frontier.select("host", "url").join(ranks.select("url", "score"), "url")
+    # Ranks shrink as the graph grows, so they are compared by their logarithms.
+    scored = scored.withColumn("log_score", F.log("score")).withColumn("standing", standing("log_score"))
+    numbered = number_rows(materialize(scored), "host", ["standing", "url"], "priority")
+    return numbered.select("host", "url", "score", "priority")
+
+
 def next_fetches(
     starts: DataFrame,
     fetches: DataFrame,

@@ -67,13 +67,14 @@ def word_slots(queries: DataFrame) -> Measured:
 
 def join_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
     """Each slot with each posting of its term, and with ``df, idf, avgdl, coarse_dl``."""
+    weighted = slots.view(lambda rows: lookup_join(rows, index.weights, _TERM), growth=2)
     postings = index.postings
     if slots.small:
         postings = lookup_join(postings, slots, _TERM, "left_semi")
     postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
-    if slots.small and index.weights.small:
+    if weighted.small:
         postings = postings.repartition(shuffle_width(postings.sparkSession), "doc_id")
-    return lookup_join(lookup_join(postings, index.weights, _TERM), slots, _TERM)
+    return lookup_join(postings, weighted, _TERM)
 
 
 def match_slots(index: NarrowIndex, slots: Measured) -> DataFrame:

@@ -13,6 +13,7 @@ from sitesift.operators.index import MAX_PUSHED_VALUES, Index
 from sitesift.operators.matching import (
     in_both_fields,
     match_slots,
+    match_text,
     measure_slots,
     sum_scores,
     to_slots,
@@ -28,6 +29,7 @@ from sitesift.operators.scaling import (
     number_rows,
 )
 from sitesift.operators.top import standing, top_k
+from sitesift.session import run_together
 
 # What the front end receives of each result, in this order.
 RESULT_FIELDS = ["url", "title", "body_snippet_html"]
@@ -129,8 +131,15 @@ def hits_by_host(index: Index, hits: DataFrame) -> DataFrame:
     )
 
 
-def ranking_drift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each document of either of two ``top_k`` tables, with both ranks and its ``movement``."""
+def ranking_drift(
+    old_index: Index, new_index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY
+) -> DataFrame:
+    """Each document in a query's top ``k`` of either index, with both ranks and its ``movement``."""
+    before, after = run_together(
+        queries.sparkSession,
+        lambda: top_k(match_text(old_index, queries), k),
+        lambda: top_k(match_text(new_index, queries), k),
+    )
     key = ["query_id", "doc_id"]
     old, new = F.col("rank_before"), F.col("rank_after")
     movement = (

@@ -114,29 +114,38 @@ def collect_if_few(values: DataFrame, limit: int) -> list | None:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be very uneven, with a table that is often small.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``lookup`` is too large
-    to broadcast, ``rows`` is read once more to find its hot keys, so it should be cheap to read.
+    to broadcast, ``rows`` is read once more to find its ``hot_keys``, unless they are given.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(rows, lookup.rows, list(on), how)
+    if hot is None:
+        hot = hot_keys(rows, on, lookup.rows)
+    return _salted_join(rows, lookup.rows, on, how, hot)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over several tasks, and copy its lookup rows to all of them."""
+def hot_keys(rows: DataFrame, on: Sequence[str], lookup: DataFrame) -> DataFrame:
+    """The keys on which a join makes more than ``rows_per_task`` rows, and their number of salts.
+
+    There are at most as many as shuffle partitions, since a key that outweighs an average
+    partition is always among that many heaviest.
+    """
     width = shuffle_width(rows.sparkSession)
-    left_sizes = rows.groupBy(on).agg(F.count("*").alias("_left"))
-    right_sizes = lookup.groupBy(on).agg(F.count("*").alias("_right"))
+    left_sizes = rows.groupBy(*on).agg(F.count("*").alias("_left"))
+    right_sizes = lookup.groupBy(*on).agg(F.count("*").alias("_right"))
     output_rows = F.col("_left").cast("double") * F.coalesce("_right", F.lit(1))
-    # A key that outweighs an average task is always among the ``width`` heaviest.
-    hot = materialize(
-        left_sizes.join(right_sizes, on, "left")
+    return materialize(
+        left_sizes.join(right_sizes, list(on), "left")
         .select(*on, F.ceil(output_rows / rows_per_task(rows)).alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"))
@@ -144,6 +153,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
         .select(F.struct(*on).alias("_key"), F.least("_tasks", F.lit(width)).alias("_salts"))
     )
 
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Spread each hot key's rows over several tasks, and copy its lookup rows to all of them."""
+
     def with_salts(side: DataFrame) -> DataFrame:
         # Struct keys compare nulls as equal, so rows without a key are spread as well.
         return side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")

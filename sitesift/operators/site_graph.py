@@ -116,6 +116,23 @@ def _values(table: pa.Table, column: str) -> list:
     return table[column].to_numpy().tolist()
 
 
+def orphan_pages(pages: DataFrame, starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``doc_id, host, url, n_sources`` of the stored pages that no start URL leads to.
+
+    A new crawl would lose them. ``n_sources`` counts the other pages that link to one.
+    """
+    edges = materialize(edges.select(_EDGE))
+    linked = edges.where(F.col("src_url") != F.col("dst_url")).select("host", F.col("dst_url").alias("url"))
+    reached = reachable_pages(starts, edges)
+    facts = (
+        linked.unionByName(reached, allowMissingColumns=True)
+        .groupBy(_PAGE)
+        .agg(F.min("depth").alias("depth"), F.count_if(F.col("depth").isNull()).alias("n_sources"))
+    )
+    described = lookup_join(pages.select("doc_id", *_PAGE), facts, _PAGE, "left")
+    return described.where(F.col("depth").isNull()).select("doc_id", *_PAGE, "n_sources").fillna(0)
+
+
 def link_islands(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each linked page with its island: the pages joined to it by links in either direction.
 

@@ -41,9 +41,7 @@ def search_typed(
     """Like ``ranking.search``, but honouring the operators in each query's ``text``."""
     clauses = clauses_of_typed(queries)
     results = boolean_search(index, materialize(clause_levels(clauses)), k, bm25)
-    highlighted = clauses.where(
-        (F.col("occur") != "must_not") & F.array_contains(searched_fields(), "body")
-    )
+    highlighted = clauses.where(F.col("wanted") & F.array_contains(searched_fields(), "body"))
     terms = query_terms(highlighted.withColumnRenamed("search_id", "query_id"))
     results = results.withColumnRenamed("search_id", "query_id")
     return add_snippets(index, results, measure(terms)).select(RESULT_COLUMNS)

@@ -17,6 +17,7 @@ from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pa
 from sitesift.operators.scaling import materialize, materialize_table
 from sitesift.session import run_together, shuffle_width
 from sitesift.sources.domain_report import write_domain_report
+from sitesift.sources.record_folders import domain_folders, list_record_folder, read_record_folder
 from sitesift.sources.store import Draft, Snapshot, Store
 
 DOMAIN_REPORT = "domains.json"
@@ -198,6 +199,13 @@ def index_record_files(
     return draft.publish()
 
 
+def index_record_folder(root: str, store: Store, **limits: int) -> Snapshot:
+    """``index_record_files`` for a folder per domain. Empty folders are reported too."""
+    entries = list_record_folder(store.spark, root)
+    files = read_record_folder(root, entries)
+    return index_record_files(files, store, domain_folders(entries), **limits)
+
+
 def domain_summary(snapshot: Snapshot) -> DataFrame:
     """What an index of record files holds and rejected per domain, read from its tables."""
     tokens = (F.sum(F.when(F.col("field") == f, F.col("tf"))).alias(f"{f}_tokens") for f in inverted.FIELDS)

@@ -44,6 +44,12 @@ def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_graph.reachable_pages(inputs.starts(spark, data_dir), edges)
 
 
+def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages that no start URL leads to any more, and that a new crawl would lose."""
+    pages, edges = load(spark, data_dir, "page_records"), same_host_links(spark, data_dir)
+    return site_graph.orphan_pages(pages, inputs.starts(spark, data_dir), edges)
+
+
 def link_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's groups of linked pages, to find sections that need their own start URL."""
     return site_graph.link_islands(same_host_links(spark, data_dir), inputs.starts(spark, data_dir))
@@ -54,6 +60,12 @@ def link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_links(load(spark, data_dir, "page_links"))
 
 
+def prioritized_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's allowed frontier in order of link rank, to spend its budget on the best first."""
+    allowed = robots_filter(spark, data_dir).where("allowed")
+    return links.prioritize(allowed, link_rank(spark, data_dir))
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each redirect finally leads, or that it loops."""
     return links.resolve_redirects(inputs.fetch_log(spark, data_dir))

@@ -14,7 +14,6 @@ from sitesift.plans import end_to_end
 from sitesift.plans.indexing import build_index, index_of
 from sitesift.plans.searching import search_index
 from sitesift.queries import inputs
-from sitesift.session import run_together
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load, table_path
 
@@ -89,14 +88,15 @@ def hits_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a recrawl would change each query's top ten, before the new index goes live."""
-    before, queries = _index_and_queries(spark, data_dir)
-    after = ScannedIndex(pages_after(before.docs, load(spark, data_dir, "recrawl_records")))
-    rankings = run_together(
-        spark,
-        lambda: top.top_k(matching.match_text(before, queries)),
-        lambda: top.top_k(matching.match_text(after, queries)),
-    )
-    return ranking.ranking_drift(*rankings)
+    index, queries = _index_and_queries(spark, data_dir)
+    recrawled = pages_after(index.docs, load(spark, data_dir, "recrawl_records"))
+    return ranking.ranking_drift(index, ScannedIndex(recrawled), queries)
+
+
+def cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the byte limits cost: each query's top ten on whole pages against that on cut ones."""
+    index, queries = _index_and_queries(spark, data_dir)
+    return ranking.ranking_drift(index, ScannedIndex(cap_fields(index.docs)), queries)
 
 
 def fetch_to_search(spark: SparkSession, data_dir: str) -> DataFrame:

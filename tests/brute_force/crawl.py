@@ -1,5 +1,6 @@
 """The crawl and link queries."""
 
+import math
 from collections import Counter
 from datetime import timedelta
 from functools import cache
@@ -206,6 +207,12 @@ class Crawl:
         depths = depths_from(self.starts(), lambda page: neighbours.get(page, ()))
         return [(*page, depth) for page, depth in depths.items()]
 
+    def orphan_pages(self):
+        reached = {(host, url) for host, url, _ in self.reachable_pages()}
+        sources = Counter((host, dst) for host, src, dst, _ in self.same_host_links() if src != dst)
+        pages = ((page.doc_id, (page.host, page.url)) for page in self.table("page_records"))
+        return [(doc_id, *page, sources[page]) for doc_id, page in pages if page not in reached]
+
     def link_islands(self):
         neighbours, starts, rows = self.neighbours(both_ways=True), self.starts(), {}
         for page in neighbours:
@@ -228,6 +235,12 @@ class Crawl:
             scores = following
         return [(url, scores[url], into[url], out[url]) for url in nodes]
 
+    def prioritized_frontier(self):
+        scores = {url: score for url, score, _, _ in self.link_rank()}
+        allowed = [(host, url, scores[url]) for host, url in self.stream_frontier()]
+        places = numbered(allowed, lambda p: p[0], lambda p: (-round(math.log(p[2]), 6), p[1]))
+        return [(*page, place + 1) for place, page in places]
+
     def resolve_redirects(self):
         states = self.states()
         moved = (fetch for fetch in states.values() if 300 <= (fetch.status or 0) <= 399)

@@ -85,9 +85,19 @@ class Indexing:
             for f, raw in valid
         ]
 
+    def index_crawl_folder(self):
+        files = (
+            SimpleNamespace(path=f"{host}/{page_no}.rec", content=record(*map(str.encode, texts)))
+            for _, host, page_no, *texts in self.crawl_ingest()
+        )
+        return self.indexed(map(checked, files), 10_000)
+
     def index_record_files(self, max_pages=10_000):
-        rows = []
-        for domain, files in grouped((f for f in self.files() if f.domain), lambda f: f.domain).items():
+        return self.indexed(self.files(), max_pages)
+
+    def indexed(self, all_files, max_pages):
+        rows, in_place = [], [file for file in all_files if file.domain]
+        for domain, files in grouped(in_place, lambda file: file.domain).items():
             valid = sorted((f.path, f.content) for f in files if f.verdict == "valid")
             docs = [record_fields(content) for _, content in valid[:max_pages]]
             titles = [terms(decoded(title[: LIMITS["title"]])) for _, title, _ in docs]

@@ -150,8 +150,13 @@ class Searching:
         return self.per_query(hosts)
 
     def ranking_drift(self):
+        return self.drift(self.corpus(), self.recrawled_corpus())
+
+    def cap_impact(self):
+        return self.drift(self.corpus(), capped_corpus(self.page_store()))
+
+    def drift(self, *corpora):
         def moves(text):
-            corpora = self.corpus(), self.recrawled_corpus()
             before, after = ({doc_id: rank for rank, doc_id, _ in c.top(text)} for c in corpora)
             for doc_id in before | after:
                 old, new = before.get(doc_id), after.get(doc_id)

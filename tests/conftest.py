@@ -3,6 +3,7 @@ import os
 import pytest
 
 from sitesift.session import build_session
+from sitesift.sources.store import Store
 from tests.brute_force import BruteForce
 from tests.odd_tables import write_odd_tables
 
@@ -35,3 +36,8 @@ def expected(odd_dir):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))

@@ -1,10 +1,7 @@
 """Writing small tables, and comparing results."""
 
-import importlib
-import inspect
 import json
 import math
-import pkgutil
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,23 +10,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import sitesift.queries
 from sitesift.operators.scaling import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import SCHEMAS
 
 
-def library_queries():
-    """Every query function of the library, by name."""
-    names = {module.name for module in pkgutil.iter_modules(sitesift.queries.__path__)}
-    modules = [importlib.import_module(f"sitesift.queries.{n}") for n in sorted(names - {"inputs", "sql"})]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def write_table(path, table, rows):
     """Write tuples, or dicts that may leave out null columns, as a Parquet file of ``table``."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
@@ -88,3 +72,8 @@ def as_if_huge(spark, rows_per_task=8):
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def stop_here(*args, **kwargs):
+    """Stands in for a step of a job, to stop the job there."""
+    raise InterruptedError
