@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sitesift.functions.text import trim_start
-from sitesift.functions.tokens import scan_tokens, scannable
+from sitesift.functions.tokens import chunks_of, scan_tokens, scannable
 from sitesift.limits import SNIPPET_BYTES
 
 _SNIPPET = "struct<fragment: string, start_byte: int, n_matches: int, body_snippet_html: string>"
@@ -26,7 +26,8 @@ def best_snippet(body: Column, weights: Column, max_bytes: int = SNIPPET_BYTES)
     """
 
     def run(bodies: pa.Array, queries: pa.Array) -> pa.Array:
-        return pa.array(_snippets(bodies, queries, max_bytes))
+        chunks = (_snippets(bodies[rows], queries[rows], max_bytes) for rows in chunks_of(bodies))
+        return pa.array([snippet for chunk in chunks for snippet in chunk])
 
     return F.arrow_udf(run, _SNIPPET)(trim_start(scannable(body)), F.coalesce(weights, F.array()))
 
@@ -41,9 +42,10 @@ def _snippets(bodies: pa.Array, queries: pa.ListArray, max_bytes: int) -> list[d
     cuts = [_fragments(found.start[span], found.end[span], max_bytes) for span in spans]
 
     unknown = len(found.terms)
-    codes = pc.index_in(queries.values.field("term"), found.terms).fill_null(unknown).to_numpy()
-    weights = queries.values.field("weight").to_numpy()
-    offsets = queries.offsets.to_pylist()
+    wanted = queries.flatten()
+    codes = pc.index_in(wanted.field("term"), found.terms).fill_null(unknown).to_numpy()
+    weights = wanted.field("weight").to_numpy()
+    offsets = [0, *np.cumsum(queries.value_lengths()).tolist()]
     weight_of_code = np.zeros(unknown + 1)
 
     snippets = []

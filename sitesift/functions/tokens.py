@@ -8,6 +8,7 @@ The rule is applied to whole Arrow batches with array operations. It runs over e
 the corpus, and this way is several times faster than a regular expression per text.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from sitesift.functions.text import or_empty
 from sitesift.limits import OVERLONG_TOKEN_BYTES
 
+# Texts are scanned in chunks of about this size, which bounds the memory of a task.
+CHUNK_BYTES = 2 << 20
+
 TOKEN_CHARACTER = regex.compile(r"[\p{Alphabetic}\p{N}]")
 _ASCII_TOKEN_BYTES = bytes(byte < 128 and chr(byte).isalnum() for byte in range(256))
 
@@ -44,6 +48,13 @@ def scannable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def chunks_of(texts: pa.Array) -> list[slice]:
+    """Cut a batch into stretches of about ``CHUNK_BYTES``, without cutting any text."""
+    chunk_of_row = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+    starts = 1 + np.flatnonzero(np.diff(chunk_of_row))
+    return [slice(*bounds) for bounds in pairwise([0, *starts.tolist(), len(texts)])]
+
+
 def scan_tokens(texts: pa.Array) -> Tokens:
     """Tokenize a batch of ``scannable`` texts."""
     # A space after each text ends its last run.
@@ -97,7 +108,11 @@ def _token_lists(texts: pa.Array) -> pa.Array:
 
 def tokens(text: Column | str) -> Column:
     """A text's tokens as ``array<struct<pos, term>>``; empty for null."""
-    return F.arrow_udf(_token_lists, "array<struct<pos: int, term: string>>")(scannable(text))
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_token_lists(texts[chunk]) for chunk in chunks_of(texts)])
+
+    return F.arrow_udf(run, "array<struct<pos: int, term: string>>")(scannable(text))
 
 
 def distinct_terms(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitesift.functions.tokens import Tokens, scan_tokens, scannable
+from sitesift.functions.tokens import Tokens, chunks_of, scan_tokens, scannable
 
 FIELDS = ("title", "body")
 
@@ -23,9 +23,6 @@ _BLOCK_COLUMNS = (
 )
 # Small enough that partitions with equally many blocks are about equally large.
 _POSTINGS_PER_BLOCK = 32
-# Texts are tokenized in chunks of about this size, which bounds the memory of a task.
-_CHUNK_BYTES = 2 << 20
-
 
 def map_tokens(
     docs: DataFrame, summarize: Callable[[pa.Array, Tokens], Iterator[list]], columns: str
@@ -41,7 +38,7 @@ def map_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for field in FIELDS:
-                for chunk in _chunks(batch, field):
+                for chunk in (batch[rows] for rows in chunks_of(batch[field])):
                     for arrays in summarize(chunk["doc_id"], scan_tokens(chunk[field])):
                         label = pa.repeat(field, len(arrays[0]))
                         yield pa.record_batch([label, *arrays], schema=arrow_schema)
@@ -50,12 +47,6 @@ def map_tokens(
     return docs.select(F.col("doc_id").cast("long"), *texts).mapInArrow(run, schema)
 
 
-def _chunks(batch: pa.RecordBatch, field: str) -> Iterator[pa.RecordBatch]:
-    chunk_of_row = np.cumsum(pc.binary_length(batch[field]).to_numpy()) // _CHUNK_BYTES
-    bounds = _run_bounds(chunk_of_row)
-    return (batch[start:end] for start, end in zip(bounds[:-1], bounds[1:]))
-
-
 def _run_bounds(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal non-negative values starts, followed by the number of values."""
     return np.append(np.flatnonzero(np.diff(ordered, prepend=-1)), len(ordered))

@@ -21,7 +21,8 @@ ROWS_PER_TASK_SETTING = "spark.sitesift.rowsPerTask"
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 64 << 20, ROWS_PER_TASK_SETTING: 500_000}
 
 _BYTES_PER_VALUE = 16
-_MAX_SLICES = 8_192
+_SLICES_PER_STEP = 256
+_MAX_SLICES = _SLICES_PER_STEP**2
 
 
 def _setting(df: DataFrame, name: str) -> int:
@@ -179,25 +180,44 @@ def slice_groups(df: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
     slice is larger than one range partition of the table. Only the keys are shuffled to find
     the slices, but ``df`` is read more than once, so it should be a stored table.
     """
-    key = F.struct(*order)
-    runs = (
-        df.select(F.col(by).alias("_group"), key.alias("_key"))
-        .repartitionByRange(min(shuffle_width(df.sparkSession), _MAX_SLICES), "_group", "_key")
+    n_ranges = min(shuffle_width(df.sparkSession), _MAX_SLICES)
+    keyed = df.withColumns({"_key": F.struct(*order), "_slice": F.lit(0), "rows_before": F.lit(0)})
+    slices = _later_slices(keyed.select(by, "_key").toDF("_group", "_key"), n_ranges)
+    span = n_ranges
+    if n_ranges > _SLICES_PER_STEP:
+        # A row is compared with each candidate slice in turn, so it finds its stretch of slices
+        # first. Range bounds are sampled, and both steps must see the same ones.
+        slices, span = materialize(slices), _SLICES_PER_STEP
+        keyed = _enter_slices(keyed, by, slices.where(F.col("_number") % span == 0), n_ranges)
+    return _enter_slices(keyed, by, slices, span).drop("_key", "_slice")
+
+
+def _later_slices(keys: DataFrame, n_ranges: int) -> DataFrame:
+    """Each group's slices but its first. One starts only at a range bound, which limits them."""
+    in_order = "OVER (PARTITION BY _group ORDER BY _from)"
+    return (
+        keys.repartitionByRange(n_ranges, "_group", "_key")
         .groupBy("_group", F.spark_partition_id())
-        .agg(F.min("_key").alias("_from"), F.count("*").alias("_size"))
+        .agg(F.expr("min(_key) AS _from"), F.expr("count(*) AS _size"))
+        .selectExpr(
+            "_group",
+            "_from",
+            f"row_number() {in_order} - 1 AS _number",
+            f"sum(_size) {in_order} - _size AS _before",
+        )
+        .where("_number > 0")
     )
-    in_order = Window.partitionBy("_group").orderBy("_from")
-    # A group gets a further slice only at a partition boundary: fewer than _MAX_SLICES rows.
-    later_slices = runs.select(
-        "_group",
-        "_from",
-        F.lead("_from").over(in_order).alias("_until"),
-        (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
-    ).where(F.col("_before") > 0)
-    inside = (key >= F.col("_from")) & (F.col("_until").isNull() | (key < F.col("_until")))
-    return df.join(
-        F.broadcast(later_slices), (F.col(by) == F.col("_group")) & inside, "left"
-    ).select(*df.columns, F.coalesce("_before", F.lit(0)).alias("rows_before"))
+
+
+def _enter_slices(keyed: DataFrame, by: str, slices: DataFrame, span: int) -> DataFrame:
+    """Move each row on to the last slice of its stretch of ``span`` that starts at or before it."""
+    bounded = slices.selectExpr("*", "lead(_from) OVER (PARTITION BY _group ORDER BY _from) AS _until")
+    inside = F.expr(
+        f"`{by}` = _group AND _slice div {span} = _number div {span} "
+        "AND _key >= _from AND (_until IS NULL OR _key < _until)"
+    )
+    moved = {"_slice": F.coalesce("_number", "_slice"), "rows_before": F.coalesce("_before", "rows_before")}
+    return keyed.join(F.broadcast(bounded), inside, "left").withColumns(moved).drop(*bounded.columns)
 
 
 def number_rows(

@@ -5,6 +5,7 @@ for the fetches that are kept.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,13 @@ Extractor = Callable[[Column], Column]
 
 def normalize_urls(df: DataFrame, column: str = "url") -> DataFrame:
     """Keep ``column`` as ``raw_url`` and add its canonical ``url`` and ``host``, or nulls."""
-    renamed = df.withColumnRenamed(column, "raw_url")
-    return renamed.select("*", fields_of(canonical_url(F.col("raw_url"))))
+    return df.withColumnRenamed(column, "raw_url").select("*", _canonical_of_raw_url())
+
+
+@cache
+def _canonical_of_raw_url() -> Column:
+    """This large expression takes thousands of calls to the JVM, so it is built only once."""
+    return fields_of(canonical_url(F.col("raw_url")))
 
 
 def site_urls(sites: DataFrame) -> DataFrame:
@@ -149,16 +155,21 @@ def dropped_fetches(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") != "stored").withColumnRenamed("outcome", "reason")
 
 
+def html_responses(fetches: DataFrame) -> DataFrame:
+    """``fetch_id, html`` of the distinct fetches whose verdict is ``html``."""
+    pages = fetches.where(response_verdict(F.col("html")) == "html")
+    return pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
+
+
 def with_responses(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add ``html`` to rows that each name a different successful fetch by ``fetch_id``."""
-    responses = fetches.where(succeeded()).select("fetch_id", "html").dropDuplicates(["fetch_id"])
-    return responses.hint("merge").join(chosen, "fetch_id")
+    """Add ``html`` to rows that each name a different HTML response by ``fetch_id``."""
+    # Removing repeats has partitioned and sorted the responses already.
+    return html_responses(fetches).hint("merge").join(chosen, "fetch_id")
 
 
 def extract_text(fetches: DataFrame, extract: Extractor = page_text) -> DataFrame:
     """``fetch_id, title, body`` of every distinct HTML response, whatever its status."""
-    pages = fetches.where(response_verdict(F.col("html")) == "html").dropDuplicates(["fetch_id"])
-    return pages.select("fetch_id", fields_of(extract(F.col("html"))))
+    return html_responses(fetches).select("fetch_id", fields_of(extract(F.col("html"))))
 
 
 def to_pages(chosen: DataFrame, fetches: DataFrame, extract: Extractor = page_text) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams would otherwise keep the checkpoints of every finished batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams never forget a URL or a request id, so their state must not live on the heap.

@@ -98,8 +98,9 @@ def test_terms_that_stand_in_for_each_other_widen_a_query(spark, tmp_path):
     bodies = ["sofa cushion"] * 3 + ["couch cushion"] * 3 + ["tide table"] * 12
     pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate([*bodies, "couch"])]
     write_table(table_path(tmp_path, "page_records"), "page_records", pages)
-    write_table(table_path(tmp_path, "saved_queries"), "saved_queries", enumerate(["sofa", "tide", "zzz"]))
+    log = [(n, None, f"query={text}", 1) for n, text in enumerate(["sofa", "tide", "zzz", "sofa"])]
+    write_table(table_path(tmp_path, "search_requests"), "search_requests", log)
     related = thesaurus.related_terms(load(spark, tmp_path, "page_records")).where("term = 'sofa'")
     assert_same_rows(related.select("rank", "related"), [(1, "cushion"), (2, "couch")])
-    widened = relevance.widen_sparse_queries(spark, tmp_path).select("query_id", "doc_id", "added_terms")
-    assert_same_rows(widened, [(0, doc_id, "couch cushion") for doc_id in (*range(6), 18)])
+    widened = relevance.widen_sparse_queries(spark, tmp_path).drop("rank", "score")
+    assert_same_rows(widened, [("sofa", "couch cushion", doc_id) for doc_id in (*range(6), 18)])

@@ -31,6 +31,15 @@ def test_numbering_equals_a_plain_window(skewed):
     assert_same_rows(first, rows_of(plain.where("n <= 600")))
 
 
+def test_numbering_with_very_many_slices(spark, skewed, monkeypatch):
+    in_one_step = rows_of(number_rows(skewed, "key", ["value"], "n"))
+    monkeypatch.setattr("sitesift.operators.scaling._SLICES_PER_STEP", 4)
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        assert_same_rows(number_rows(skewed, "key", ["value"], "n"), in_one_step)
+        sizes = Counter(rows_of(slice_groups(skewed, "key", ["value"]).drop("value")))
+    assert max(sizes.values()) < 100
+
+
 def test_a_hot_group_is_cut_into_slices(skewed):
     sizes = Counter(rows_of(slice_groups(skewed, "key", ["value"]).drop("value")))
     assert max(sizes.values()) < 700

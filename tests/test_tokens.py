@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.bm25 import coarse_length
 from sitesift.functions.tokens import scan_tokens, tokens
 from sitesift.operators import postings
+from sitesift.queries.text_search import search_documents
 from sitesift.sources.tables import load
 from tests.brute_force import corpus
 from tests.helpers import assert_same_rows, rows_of
@@ -51,11 +52,12 @@ def test_null_and_invalid_text(spark):
 
 
 def test_chunk_size_does_not_matter(spark, odd_dir, expected, monkeypatch):
-    monkeypatch.setattr(postings, "_CHUNK_BYTES", 300)
+    monkeypatch.setattr("sitesift.functions.tokens.CHUNK_BYTES", 300)
     docs = load(spark, odd_dir, "page_records")
     assert_same_rows(postings.unpack(postings.posting_blocks(docs)), expected.build_postings())
     assert_same_rows(postings.term_stats(docs), expected.term_stats())
     assert_same_rows(postings.field_stats(docs), expected.field_stats())
+    assert_same_rows(search_documents(spark, odd_dir), expected.search_documents())
 
 
 def test_coarse_lengths(spark):
