@@ -45,7 +45,8 @@ _MARKUP = re.compile(
     "|".join((_COMMENT, _TEXT_ONLY_ELEMENT, _TAG, _UNFINISHED_TAG, _DECLARATION)),
     re.I | re.S | re.ASCII,
 )
-_ATTRIBUTE = re.compile(rf"([^{_BLANKS}/][^{_BLANKS}/=]*+)(?:[{_BLANKS}]*+=[{_BLANKS}]*+({_VALUE}))?")
+_ATTRIBUTE_NAME = rf"[^{_BLANKS}/][^{_BLANKS}/=]*+"
+_ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:[{_BLANKS}]*+=[{_BLANKS}]*+({_VALUE}))?")
 _ENTITY = re.compile(r"&(?:#([0-9]+);?|#[xX]([0-9A-Fa-f]+);?|([A-Za-z0-9]+[;=]?))")
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 

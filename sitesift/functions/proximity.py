@@ -24,7 +24,8 @@ def near_occurrences(shifts: Column, slop: Column) -> Column:
 
     def run(phrases: pa.Array, slops: pa.Array) -> pa.Array:
         words = phrases.values
-        word_shifts = np.split(words.values.to_numpy().astype(np.int64), words.offsets.to_pylist()[1:])
+        all_shifts = words.values.to_numpy().astype(np.int64)
+        word_shifts = np.split(all_shifts, words.offsets.to_pylist()[1:])
         offsets = phrases.offsets.to_pylist()
         counts = [
             (_cheapest_matches(word_shifts[first:last]) <= budget).sum() if first < last else None

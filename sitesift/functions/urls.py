@@ -30,7 +30,8 @@ def canonical_url(raw: Column) -> Column:
 
     def rewrite(url: Column) -> Column:
         address = F.substring_index(url, "://", -1)
-        tidy = _url_and_host(F.concat(F.lit("http://"), address), F.substring_index(address, "/", 1))
+        host = F.substring_index(address, "/", 1)
+        tidy = _url_and_host(F.concat(F.lit("http://"), address), host)
         usable = url.rlike("(?i)^https?://") & ~url.rlike(BAD_ESCAPE)
         return F.when(url.rlike(_TIDY_URL), tidy).when(
             usable, let(_groups(url, _WEB_URL, 6), _canonical_from_parts)

@@ -59,7 +59,7 @@ def combine_nested(hits: DataFrame, leveled: DataFrame) -> DataFrame:
 
     The groups of all searches are evaluated together, one level at a time from the deepest.
     """
-    members = _members(leveled.where(F.col("level").isNotNull()), deepest=F.max("level"))
+    members = _members(leveled.where(F.col("level").isNotNull()), F.col("level"))
     deepest = members.metrics["deepest"] or 0
     leaves = member_hits = materialize_table(hits) if deepest else hits
     for level in range(deepest, 0, -1):
@@ -87,14 +87,19 @@ def _is_group() -> Column:
     return F.col("kind") == "group"
 
 
-def _members(clauses: DataFrame, **metrics: Column) -> Measured:
+def _members(clauses: DataFrame, level: Column | None = None) -> Measured:
     """Each clause's role: its group, ``occur`` and ``factor``, and the group's ``n_required``."""
-    level = ["level"] if "level" in clauses.columns else []
+    level = F.lit(0) if level is None else level
     roles = clauses.where(F.col("occur").isin(*OCCURS)).select(
-        "clause_id", F.struct(*_GROUP).alias("group"), "occur", boost_factor().alias("factor"), *level
+        "clause_id",
+        F.struct(*_GROUP).alias("group"),
+        "occur",
+        boost_factor().alias("factor"),
+        level.alias("level"),
     )
     required = roles.groupBy("group").agg(F.count_if(F.col("occur") == "must").alias("n_required"))
-    return measure(roles.join(required, "group").select("*", "group.*").drop("group"), **metrics)
+    members = roles.join(required, "group").select("*", "group.*").drop("group")
+    return measure(members, deepest=F.max("level"))
 
 
 def _tally(hits: DataFrame, members: Measured) -> DataFrame:

@@ -101,7 +101,8 @@ def _term_hits(index: Index, clauses: Measured, bm25: Bm25) -> DataFrame:
         probes = probes.unionByName(members, allowMissingColumns=True)
     slots = measure_slots(_expanded_slots(index, probes) if "prefix" in kinds else to_slots(probes))
 
-    score = F.when(kind == "set", 1.0).when(kind == "prefix", F.count("*")).otherwise(total_score(bm25))
+    n_fields = F.count("*")
+    score = F.when(kind == "set", 1.0).when(kind == "prefix", n_fields).otherwise(total_score(bm25))
     matches = match_slots(index.narrow(slots.rows), slots)
     return matches.groupBy(*_HIT, "kind").agg(score.alias("score")).drop("kind")
 
@@ -127,9 +128,10 @@ def _expanded_slots(index: Index, probes: DataFrame) -> DataFrame:
         "field", "term", F.left("term", "length").alias("begun")
     )
     begun_terms = lookup_join(beginnings, prefixes, ["field", "begun"], "left_semi")
-    expansions = first_rows(begun_terms, ["field", "begun"], ["term"], PREFIX_EXPANSIONS).drop("rank")
+    expansions = first_rows(begun_terms, ["field", "begun"], ["term"], PREFIX_EXPANSIONS)
     expanded = slots.rows.where("n_slots > 1").drop("term").join(expansions, ["field", "begun"])
-    return slots.rows.where("begun IS NULL").unionByName(expanded).drop("begun", "begun_at")
+    others = slots.rows.where("begun IS NULL")
+    return others.unionByName(expanded.drop("rank")).drop("begun", "begun_at")
 
 
 def _url_hits(docs: DataFrame, clauses: Measured) -> DataFrame:

@@ -77,7 +77,8 @@ def tune_bm25(
     matches = match_words(index, queries.join(ideal.rows, "query_id", "left_semi"))
     scores = matches.groupBy(_PAIR).agg(F.array(*map(total_score, grid)).alias("scores"))
     hits = scores.select(*_PAIR, F.posexplode("scores").alias("place", "score"))
-    judged_top = top_k(hits, k, by=["query_id", "place"]).join(judged, _PAIR).join(ideal.rows, "query_id")
+    rankings = top_k(hits, k, by=["query_id", "place"])
+    judged_top = rankings.join(judged, _PAIR).join(ideal.rows, "query_id")
 
     def outcome(place: int, bm25: Bm25) -> Column:
         total = F.sum(F.when(F.col("place") == place, _gain() / F.col("ideal")))

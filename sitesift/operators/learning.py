@@ -52,13 +52,13 @@ def field_weights(scored: DataFrame, penalty: float = 1.0) -> DataFrame:
     tt, bb, tb = moment(title, title) + penalty, moment(body, body) + penalty, moment(title, body)
     ty, by = moment(title, target), moment(body, target)
     determinant = tt * bb - tb * tb
-    title_weight, body_weight = (bb * ty - tb * by) / determinant, (tt * by - tb * ty) / determinant
-    explained = title_weight * (ty + penalty * title_weight) + body_weight * (by + penalty * body_weight)
+    w_title, w_body = (bb * ty - tb * by) / determinant, (tt * by - tb * ty) / determinant
+    explained = w_title * (ty + penalty * w_title) + w_body * (by + penalty * w_body)
     return scored.agg(
         n.alias("n_pairs"),
-        (F.avg(target) - title_weight * F.avg(title) - body_weight * F.avg(body)).alias("intercept"),
-        title_weight.alias("title_weight"),
-        body_weight.alias("body_weight"),
+        (F.avg(target) - w_title * F.avg(title) - w_body * F.avg(body)).alias("intercept"),
+        w_title.alias("title_weight"),
+        w_body.alias("body_weight"),
         F.sqrt(F.abs(moment(target, target) - explained) / F.greatest(n, F.lit(1))).alias("rmse"),
     ).fillna(0)
 
@@ -90,7 +90,7 @@ def relevance_examples(index: Index, queries: DataFrame, judged: DataFrame) -> D
     scores = [F.col("title_score"), F.col("body_score")]
     shares = [score / (1 + F.coalesce("mass", F.lit(0.0))) for score in scores]
     features = array_to_vector(F.array(*scores, *map(F.log1p, scores), *shares))
-    return pairs.select(*judged.columns, F.col("relevance").alias("label"), features.alias("features"))
+    return pairs.withColumns({"label": F.col("relevance"), "features": features})
 
 
 def predict_relevance(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
@@ -125,8 +125,12 @@ def latency_examples(index: Index, searched: DataFrame) -> DataFrame:
         F.sin(phase),
         F.cos(phase),
     )
-    label = F.log1p(F.greatest("latency_ms", F.lit(0))).alias("label")
-    return described.select("request_id", "latency_ms", label, array_to_vector(features).alias("features"))
+    return described.select(
+        "request_id",
+        "latency_ms",
+        F.log1p(F.greatest("latency_ms", F.lit(0))).alias("label"),
+        array_to_vector(features).alias("features"),
+    )
 
 
 def predict_latency(

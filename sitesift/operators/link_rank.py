@@ -26,7 +26,8 @@ def link_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # A score is the ``base`` that every node gets, plus what its incoming links bring.
     base, brought = 1 / n_nodes, damping * F.coalesce("inflow", F.lit(0.0))
     inflow = nodes.view(lambda rows: rows.select("node", F.lit(0.0).alias("inflow")).limit(0))
-    target, received = F.explode("targets").alias("node"), F.expr("sum(score / out_degree) AS inflow")
+    target = F.explode("targets").alias("node")
+    received = F.sum(F.col("score") / F.col("out_degree")).alias("inflow")
     for _ in range(iterations):
         sources = lookup_join(out_links, inflow, ["node"], "left", hot)
         sent = sources.select((brought + base).alias("score"), "out_degree", target)

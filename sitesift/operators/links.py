@@ -38,7 +38,7 @@ def extract_links(sources: DataFrame, fetches: DataFrame) -> DataFrame:
         .select(*source, "hrefs", base_parts)
         # Each page is one row, so its repeated links go without a shuffle.
         .select(*source, F.inline(F.array_distinct(F.array_compact(targets))))
-        .select("src_url", F.col("url").alias("dst_url"), "src_host", F.col("host").alias("dst_host"))
+        .selectExpr("src_url", "url AS dst_url", "src_host", "host AS dst_host")
     )
 
 
@@ -74,7 +74,7 @@ def prioritize(frontier: DataFrame, ranks: DataFrame) -> DataFrame:
     """``host, url, score, priority``: each host's frontier numbered from 1 by falling link rank."""
     scored = frontier.select("host", "url").join(ranks.select("url", "score"), "url")
     # Ranks shrink as the graph grows, so they are compared by their logarithms.
-    scored = scored.withColumn("log_score", F.log("score")).withColumn("standing", standing("log_score"))
+    scored = scored.withColumn("standing", standing(F.log("score")))
     numbered = number_rows(materialize(scored), "host", ["standing", "url"], "priority")
     return numbered.select("host", "url", "score", "priority")
 

@@ -39,9 +39,9 @@ def to_slots(probes: DataFrame) -> DataFrame:
     return slots.drop("fields", "tokens").where(F.col("term").isNotNull())
 
 
-def measure_slots(slots: DataFrame) -> Measured:
+def measure_slots(slots: DataFrame, **metrics: Column) -> Measured:
     """Prepare slots for ``match_slots``."""
-    return measure(slots, has_phrases=F.expr("bool_or(n_slots > 1)"))
+    return measure(slots, has_phrases=F.expr("bool_or(n_slots > 1)"), **metrics)
 
 
 def word_probes(texts: DataFrame, pieces: Column) -> DataFrame:
@@ -149,7 +149,11 @@ def term_lookup(index: Index, queries: DataFrame) -> DataFrame:
         .groupBy("query_id", "term")
         .agg(F.count("*").alias("repeats"))
     )
-    slots = measure(counted.withColumn("field", F.explode(F.lit(list(FIELDS)))))
+    return _postings_of_terms(index, counted)
+
+
+def _postings_of_terms(index: Index, terms: DataFrame) -> DataFrame:
+    slots = measure(terms.withColumn("field", F.explode(F.lit(list(FIELDS)))))
     return join_slots(index.narrow(slots.rows), slots)
 
 
@@ -174,10 +178,9 @@ def queries_with_hits(index: Index, queries: DataFrame) -> DataFrame:
 def match_every_term(index: Index, queries: DataFrame) -> DataFrame:
     """``query_id, doc_id`` where each of the query's terms is in the title or the body."""
     listed = queries.select("query_id", computed_once(distinct_terms("text"), "terms"))
-    terms = listed.select("query_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
-    slots = measure(terms.withColumn("field", F.explode(F.lit(list(FIELDS)))))
+    terms = listed.selectExpr("query_id", "size(terms) AS n_terms", "explode(terms) AS term")
     return (
-        join_slots(index.narrow(slots.rows), slots)
+        _postings_of_terms(index, terms)
         .groupBy("query_id", "doc_id", "n_terms")
         .agg(F.count_distinct("term").alias("n_found"))
         .where(F.col("n_found") == F.col("n_terms"))

@@ -91,7 +91,8 @@ def posting_blocks(docs: DataFrame) -> DataFrame:
     def rows(doc_ids: pa.Array, found: Tokens) -> Iterator[list]:
         yield _blocks(doc_ids, found, np.arange(len(found.row)))
 
-    return map_tokens(docs, rows, _BLOCK_COLUMNS)
+    # Blocks are shuffled whole, so a retried task must pack the same ones.
+    return map_tokens(docs.sortWithinPartitions("doc_id"), rows, _BLOCK_COLUMNS)
 
 
 def unpack(postings: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Top-k search that does not score documents that cannot make it (Turtle and Flood, 1995).
 
 Most hits of a query such as "the walrus" hold only its common word. If that word can never
-score as much as the k-th best document of the rare word does, none of them can enter the top k.
-The common word's postings are then needed only for the few documents still in the race. The
-bounds are safe, so the result is exact.
+score as much as the k-th best document of the rare word does, none of them can enter the top k,
+and the common word is needed only for the few documents still in the race. Where that bound
+turns out not to hold, the common word is matched in full, so the result is always exact.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from sitesift.functions.bm25 import Bm25
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import Index, NarrowIndex
-from sitesift.operators.matching import (
-    match_slots,
-    measure_slots,
-    sum_scores,
-    total_score,
-    word_slots,
-)
-from sitesift.operators.scaling import lookup_join, measure
+from sitesift.operators.matching import match_slots, measure_slots, total_score, word_slots
+from sitesift.operators.scaling import Measured, lookup_join, materialize, measure, union_all
 from sitesift.operators.top import TIE_MARGIN, top_k
 
 _PAIR = ["query_id", "doc_id"]
@@ -28,47 +22,51 @@ _PAIR = ["query_id", "doc_id"]
 def pruned_top_k(
     index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
 ) -> DataFrame:
-    """``top_k`` of ``match_text``. Pays off when many queries mix rare and very common words."""
+    """``top_k`` of ``match_text``. Pays off on large corpora, for queries with common words."""
+
+    def scores(source: NarrowIndex, slots: Measured) -> DataFrame:
+        matches = match_slots(source, slots).groupBy(*_PAIR, "slack")
+        return matches.agg(total_score(bm25).alias("score"))
+
     slots = word_slots(queries)
     index = index.narrow(slots.rows)
-    bounded = measure_slots(_with_bounds(index, slots.rows, bm25))
+    slots = measure_slots(_mark_weak(index, slots.rows, k, bm25))
+    partial = materialize(scores(index, slots.where("NOT is_weak")))
 
-    # The k-th best score of a query's strongest word alone is a floor for its k-th best total.
-    by_strongest = top_k(sum_scores(match_slots(index, bounded.where("is_strongest")), bm25), k)
-    floors = by_strongest.where(F.col("rank") == k).select("query_id", "score")
-    floor = F.coalesce(F.col("score") - TIE_MARGIN, F.lit(0.0))
-    is_weak = F.col("with_weaker") < floor
-    from_weak = F.max(F.when(is_weak, F.col("with_weaker")).otherwise(0.0))
-    needed = floor - from_weak.over(Window.partitionBy("query_id"))
-    strong = measure_slots(
-        bounded.rows.join(floors, "query_id", "left")
-        .withColumn("needed", needed)
-        .where(~is_weak)
-        .select(*slots.rows.columns, "needed")
-    )
+    # The k-th best partial score is a floor for the k-th best total.
+    floor = (F.col("score") - TIE_MARGIN).alias("floor")
+    floors = measure(top_k(partial, k).where(F.col("rank") == k).select("query_id", floor))
+
+    def with_floors(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, floors, ["query_id"], "left").fillna(0, ["floor"])
 
-    partial = match_slots(index, strong).groupBy(*_PAIR, "needed").agg(total_score(bm25).alias("score"))
-    contenders = measure(partial.where("score >= needed").select(_PAIR))
-    matches = match_slots(index.only_documents(contenders.rows), slots)
-    return top_k(sum_scores(lookup_join(matches, contenders, _PAIR), bm25), k)
+    contenders = measure(with_floors(partial).where("score + slack >= floor").drop("floor"))
+    weak = with_floors(slots.rows.where("is_weak"))
+    weak = measure_slots(weak, n_unsafe=F.expr("count_if(slack >= floor)"))
+    topped_up = scores(index.only_documents(contenders.rows), weak.where("slack < floor"))
+    parts = [contenders.rows, lookup_join(topped_up, contenders, _PAIR, "left_semi")]
+    if weak.metrics["n_unsafe"]:
+        parts.append(scores(index, weak.where("slack >= floor")))
+    return top_k(union_all(parts).groupBy(_PAIR).agg(F.sum("score").alias("score")), k)
 
 
-def _with_bounds(index: NarrowIndex, slots: DataFrame, bm25: Bm25) -> DataFrame:
-    """Add ``with_weaker``, the most that a slot's word and all weaker words can score together.
+def _mark_weak(index: NarrowIndex, slots: DataFrame, k: int, bm25: Bm25) -> DataFrame:
+    """Add ``is_weak``, and ``slack``: the most that the query's weak probes can score together.
 
-    Each window spans the slots of a single query.
+    Probes are taken to be weak while together they stay below the likely k-th best score. For a
+    term in ample documents that is about its idf. Each window spans the slots of one query.
     """
-    highest = F.col("repeats") * F.col("idf") * (bm25.k1 + 1)
     query = Window.partitionBy("query_id")
-    weakest_first = query.orderBy("word_bound", "word_no")
-    strongest_first = query.orderBy(F.desc("word_bound"), F.desc("word_no"))
+    probe = Window.partitionBy("query_id", "word_no", "field")
+    typical = F.col("repeats") * F.col("idf")
+    highest = typical * (bm25.k1 + 1)
+    likely_floor = F.max(F.when(F.expr(f"n_slots = 1 AND df >= {2 * k}"), typical).otherwise(0.0))
+    with_weaker = F.sum(highest).over(query.orderBy("bound", "word_no", "field"))
+    slack = F.sum(F.when(F.col("is_weak"), highest).otherwise(0.0)).over(query)
     return (
         lookup_join(slots, index.weights, ["field", "term"])
         .repartition("query_id")
-        .withColumn("word_bound", F.sum(highest).over(Window.partitionBy("query_id", "word_no")))
-        .select(
-            *slots.columns,
-            F.sum(highest).over(weakest_first).alias("with_weaker"),
-            (F.rank().over(strongest_first) == 1).alias("is_strongest"),
-        )
+        .withColumn("bound", F.sum(highest).over(probe))
+        .withColumn("is_weak", with_weaker < likely_floor.over(query))
+        .select(*slots.columns, "is_weak", slack.alias("slack"))
     )

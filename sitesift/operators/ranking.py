@@ -58,7 +58,8 @@ def add_snippets(
 
     def per_query(rows: DataFrame) -> DataFrame:
         weighted = lookup_join(rows.select("query_id", "term"), in_bodies, ["term"])
-        return weighted.groupBy("query_id").agg(F.collect_set(F.struct("term", "weight")).alias("weights"))
+        weights = F.collect_set(F.struct("term", "weight")).alias("weights")
+        return weighted.groupBy("query_id").agg(weights)
 
     snippet = fields_of(best_snippet(F.col("body"), F.col("weights"), max_bytes))
     kept = [column for column in results.columns if column != "body"]
@@ -103,7 +104,8 @@ def explain_scores(
     typed = in_both_fields(queries).select(
         "query_id", "fields", F.posexplode(words("text")).alias("word_no", "word")
     )
-    slots = measure_slots(to_slots(typed.withColumns({"tokens": tokens("word"), "repeats": F.lit(1)})))
+    probes = typed.withColumns({"tokens": tokens("word"), "repeats": F.lit(1)})
+    slots = measure_slots(to_slots(probes))
     index = index.narrow(slots.rows)
     winners = measure(top_k(sum_scores(match_slots(index, slots), bm25), k))
     matches = match_slots(index.only_documents(winners.rows), slots)
@@ -114,7 +116,7 @@ def explain_scores(
 
 def hits_by_host(index: Index, hits: DataFrame) -> DataFrame:
     """Per query and host: ``n_hits``, the best hit, and the host's ``host_rank`` by that hit."""
-    hit = F.struct(standing().alias("standing"), "doc_id", "score")
+    hit = F.struct(standing(F.col("score")).alias("standing"), "doc_id", "score")
     hosts = materialize(
         hits.join(index.docs.select("doc_id", "host"), "doc_id")
         .groupBy("query_id", "host")
@@ -134,7 +136,7 @@ def hits_by_host(index: Index, hits: DataFrame) -> DataFrame:
 def ranking_drift(
     old_index: Index, new_index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY
 ) -> DataFrame:
-    """Each document in a query's top ``k`` of either index, with both ranks and its ``movement``."""
+    """Each document in a query's top ``k`` of either index: its two ranks and ``movement``."""
     before, after = run_together(
         queries.sparkSession,
         lambda: top_k(match_text(old_index, queries), k),

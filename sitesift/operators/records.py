@@ -183,5 +183,5 @@ def encode_records(numbered: DataFrame) -> DataFrame:
 
 def unencodable(pages: DataFrame) -> DataFrame:
     """``doc_id, host, reason`` of the pages whose URL or title is too long for the header."""
-    reason = F.when(~fits_header("url"), "url_too_long").when(~fits_header("title"), "title_too_long")
+    reason = F.coalesce(*(F.when(~fits_header(f), f"{f}_too_long") for f in ("url", "title")))
     return pages.select("doc_id", "host", reason.alias("reason")).dropna(subset="reason")

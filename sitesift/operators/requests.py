@@ -93,11 +93,12 @@ def latency_report(searched: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> D
 def hourly_load(assembled: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> DataFrame:
     """Requests, searches and search latency per UTC hour, whatever the session's time zone."""
     micros = F.unix_micros("received_at")
+    hour_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
     is_search = F.col("action") == "search"
     latency = F.when(is_search, F.col("latency_ms"))
     return merge_hourly_load(
         assembled.select(
-            F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR))).alias("hour_start"),
+            hour_start.alias("hour_start"),
             F.lit(1).alias("n_requests"),
             is_search.cast("int").alias("n_searches"),
             F.when(latency > budget_ms, 1).otherwise(0).alias("n_over_budget"),

@@ -66,8 +66,8 @@ def check_robots(urls: DataFrame, books: Measured) -> DataFrame:
 
         return F.coalesce(F.array_max(F.filter("rules", matches))["allow"], F.lit(True))
 
-    allowed = let(path_and_query(F.col("url")), verdict)
-    return lookup_join(urls, books, ["host"], "left").select(*urls.columns, allowed.alias("allowed"))
+    allowed = let(path_and_query(F.col("url")), verdict).alias("allowed")
+    return lookup_join(urls, books, ["host"], "left").select(*urls.columns, allowed)
 
 
 def allowed_urls(urls: DataFrame, books: Measured) -> DataFrame:

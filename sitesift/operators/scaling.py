@@ -39,6 +39,14 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def stable_hash(rows: DataFrame) -> Column:
+    """A source of salt that a retried task repeats, so that it sends each row to the same place.
+
+    Floats are left out, since their last digits can depend on the order of a sum.
+    """
+    return F.xxhash64(*(name for name, kind in rows.dtypes if kind not in ("double", "float")))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it as a reliable checkpoint."""
     checkpoint_root(df.sparkSession)
@@ -165,8 +173,7 @@ def _salted_join(
         return side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt comes from the row's content, so a retried task sends every row to the same place.
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    own_salt = F.pmod(stable_hash(rows), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left = with_salts(rows).select(*rows.columns, own_salt.alias("_salt"))
     right = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
@@ -211,13 +218,17 @@ def _later_slices(keys: DataFrame, n_ranges: int) -> DataFrame:
 
 def _enter_slices(keyed: DataFrame, by: str, slices: DataFrame, span: int) -> DataFrame:
     """Move each row on to the last slice of its stretch of ``span`` that starts at or before it."""
-    bounded = slices.selectExpr("*", "lead(_from) OVER (PARTITION BY _group ORDER BY _from) AS _until")
+    until = F.lead("_from").over(Window.partitionBy("_group").orderBy("_from"))
     inside = F.expr(
         f"`{by}` = _group AND _slice div {span} = _number div {span} "
         "AND _key >= _from AND (_until IS NULL OR _key < _until)"
     )
-    moved = {"_slice": F.coalesce("_number", "_slice"), "rows_before": F.coalesce("_before", "rows_before")}
-    return keyed.join(F.broadcast(bounded), inside, "left").withColumns(moved).drop(*bounded.columns)
+    return (
+        keyed.join(F.broadcast(slices.withColumn("_until", until)), inside, "left")
+        .withColumn("_slice", F.coalesce("_number", "_slice"))
+        .withColumn("rows_before", F.coalesce("_before", "rows_before"))
+        .drop(*slices.columns, "_until")
+    )
 
 
 def number_rows(
@@ -236,6 +247,8 @@ def number_rows(
     sliced = slice_groups(df, by, order)
     if first is not None:
         sliced = sliced.where(F.col("rows_before") < first)
-    in_slice = F.row_number().over(Window.partitionBy(by, "rows_before").orderBy(*order))
+    # With a null key, a first slice goes to the partition that the whole group would go to.
+    later_slice = F.expr("nullif(rows_before, 0)")
+    in_slice = F.row_number().over(Window.partitionBy(by, later_slice).orderBy(*order))
     numbered = sliced.select(*df.columns, (F.col("rows_before") + in_slice + start - 1).alias(name))
     return numbered if first is None else numbered.where(F.col(name) < first + start)

@@ -10,7 +10,7 @@ import heapq
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.operators.scaling import (
@@ -39,7 +39,7 @@ def _split_by_size(rows: DataFrame, large_hosts: Measured) -> tuple[DataFrame, D
     return small, lookup_join(rows, large_hosts, ["host"], "left_semi")
 
 
-def reachable_pages(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable_pages(starts: DataFrame, edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every page ``host, url`` that edges lead to from ``starts``, at its least ``depth``."""
     edges = materialize(edges.select(_EDGE))
     starts = starts.select(*_PAGE, F.lit(0).alias("depth"))
@@ -47,12 +47,13 @@ def reachable_pages(starts: DataFrame, edges: DataFrame) -> DataFrame:
     small_edges, large_edges = _split_by_size(edges, large_hosts)
     small_starts, large_starts = _split_by_size(starts, large_hosts)
     depths = _explore_blocks(small_edges, small_starts, ["host"])
-    if large_hosts.empty:
-        return depths
-    return depths.unionByName(_explore_across_blocks(large_starts, large_edges))
+    near_enough = F.lit(True) if max_depth is None else F.col("depth") <= max_depth
+    if not large_hosts.empty:
+        depths = depths.unionByName(_explore_across_blocks(large_starts, large_edges, near_enough))
+    return depths.where(near_enough)
 
 
-def _explore_across_blocks(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def _explore_across_blocks(starts: DataFrame, edges: DataFrame, near_enough: Column) -> DataFrame:
     """Block-centric search (Tian et al., 2013): blocks hand over improved depths until none do.
 
     Blocks are ranges of URLs. Pages mostly link to neighbours in that order, so a long chain of
@@ -71,7 +72,7 @@ def _explore_across_blocks(starts: DataFrame, edges: DataFrame) -> DataFrame:
         found = _explore_blocks(lookup_join(blocks, awake, _BLOCK), frontier.rows, _BLOCK)
         # Known depths have a null block, which sorts first: only a real gain names a block.
         best = materialize_table(
-            known.unionByName(found, allowMissingColumns=True)
+            known.unionByName(found.where(near_enough), allowMissingColumns=True)
             .groupBy(_PAGE)
             .agg(F.min(F.struct("depth", F.col("block").alias("found_in"))).alias("best"))
             .select(*_PAGE, "best.*")
@@ -122,7 +123,7 @@ def orphan_pages(pages: DataFrame, starts: DataFrame, edges: DataFrame) -> DataF
     A new crawl would lose them. ``n_sources`` counts the other pages that link to one.
     """
     edges = materialize(edges.select(_EDGE))
-    linked = edges.where(F.col("src_url") != F.col("dst_url")).select("host", F.col("dst_url").alias("url"))
+    linked = edges.where("src_url != dst_url").selectExpr("host", "dst_url AS url")
     reached = reachable_pages(starts, edges)
     facts = (
         linked.unionByName(reached, allowMissingColumns=True)
@@ -163,10 +164,12 @@ def _island_leaders(edges: DataFrame, level: int = 0) -> DataFrame:
 
     merges = measure(_random_merges(large, level))
     merged = _renamed(materialize(_renamed(large, merges, "src_url")), merges, "dst_url")
-    above = _island_leaders(merged.where(F.col("src_url") != F.col("dst_url")), level + 1)
+    above = _island_leaders(merged.where("src_url != dst_url"), level + 1)
+    above = above.withColumnRenamed("url", "into")
     # A merged page that has no edge left is a whole island.
-    resolved = lookup_join(merges.rows, above.toDF("host", "into", "leader"), ["host", "into"], "left")
-    return leaders.unionByName(resolved.select(*_PAGE, F.coalesce("leader", "into").alias("leader")))
+    leader = F.coalesce("leader", "into").alias("leader")
+    resolved = lookup_join(merges.rows, above, ["host", "into"], "left").select(*_PAGE, leader)
+    return leaders.unionByName(resolved)
 
 
 def _random_merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -174,9 +177,9 @@ def _random_merges(edges: DataFrame, seed: int) -> DataFrame:
 
     In expectation this removes a fixed share of the pages (Bögeholz et al., 2020).
     """
-    source, target = F.col("src_url"), F.col("dst_url")
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), u), u.alias("url")) for u in (source, target)))
-    offers = edges.select("host", F.explode(F.array(source, target)).alias("url"), lower.alias("to"))
+    ends = ["src_url", "dst_url"]
+    hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("url")) for end in ends]
+    offers = edges.select("host", F.explode(F.array(ends)), F.least(*hashed)).toDF(*_PAGE, "to")
     return offers.groupBy(_PAGE).agg(F.min("to")["url"].alias("into"))
 
 

@@ -65,7 +65,8 @@ def host_vocabulary(docs: DataFrame) -> DataFrame:
     )
     merged = F.sum("n_docs").alias("n_docs"), F.hll_union_agg("sketch").alias("sketch")
     # Sketches are merged in two steps, so the last task does not get one from every task.
-    overall = hosts.groupBy(F.pmod(F.hash("host"), F.lit(_HLL_MERGE_GROUPS))).agg(*merged).agg(*merged)
+    group = F.pmod(F.hash("host"), F.lit(_HLL_MERGE_GROUPS))
+    overall = hosts.groupBy(group).agg(*merged).agg(*merged)
 
     def report(sketches: DataFrame, scope: str, host: Column) -> DataFrame:
         n_terms = F.hll_sketch_estimate("sketch").alias("n_terms")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesift.limits import RESULTS_PER_QUERY
+from sitesift.operators.scaling import stable_hash
 from sitesift.session import shuffle_width
 
 SCORE_DECIMALS = 6
@@ -13,20 +14,22 @@ SCORE_DECIMALS = 6
 TIE_MARGIN = 2 * 10**-SCORE_DECIMALS
 
 
-def standing(score: str = "score") -> Column:
+def standing(score: Column) -> Column:
     """Sorts the best score first. Rounded, so that the order of a float sum cannot break a tie."""
-    return -F.rint(F.col(score) * 10**SCORE_DECIMALS)
+    return -F.rint(score * 10**SCORE_DECIMALS)
 
 
 def top_k(
     hits: DataFrame, k: int = RESULTS_PER_QUERY, by: Sequence[str] = ("query_id",)
 ) -> DataFrame:
     """Each query's ``k`` best hits with their ``rank`` from 1; ties go to the lower ``doc_id``."""
-    ranked = first_rows(hits, by, [standing(), "doc_id"], k)
+    ranked = first_rows(hits, by, [standing(F.col("score")), "doc_id"], k)
     return ranked.select(*by, "rank", "doc_id", "score")
 
 
-def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def first_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """Each group's first ``k`` rows, with their ``rank`` from 1.
 
     Every task keeps only its own first ``k`` per group before the shuffle. Spark does that by
@@ -41,5 +44,5 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first(rows, F.pmod(F.hash(*rows.columns), F.lit(shuffle_width(spark))))
+        rows = first(rows, F.pmod(stable_hash(rows), F.lit(shuffle_width(spark))))
     return first(rows)

@@ -136,8 +136,8 @@ def triage(
         .when(F.col("verdict") != "html", F.col("verdict"))
         .otherwise("stored")
     )
-    judged = log.join(visits.select("fetch_id", over_budget.alias("over_budget")), "fetch_id", "left")
-    return judged.select(*TRIAGE_COLUMNS, outcome.alias("outcome"))
+    visits = visits.select("fetch_id", over_budget.alias("over_budget"))
+    return log.join(visits, "fetch_id", "left").select(*TRIAGE_COLUMNS, outcome.alias("outcome"))
 
 
 def stored_fetches(outcomes: DataFrame) -> DataFrame:
@@ -174,7 +174,8 @@ def extract_text(fetches: DataFrame, extract: Extractor = page_text) -> DataFram
 
 def to_pages(chosen: DataFrame, fetches: DataFrame, extract: Extractor = page_text) -> DataFrame:
     """Add ``title`` and ``body`` to visits, whose ``fetch_id`` becomes the ``doc_id``."""
-    pages = with_responses(chosen, fetches).select(*chosen.columns, fields_of(extract(F.col("html"))))
+    text = fields_of(extract(F.col("html")))
+    pages = with_responses(chosen, fetches).select(*chosen.columns, text)
     return pages.withColumnRenamed("fetch_id", "doc_id")
 
 

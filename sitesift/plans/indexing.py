@@ -89,7 +89,8 @@ def update_index(
     old = None
     if removed is not None:
         old = materialize_table(rows_of_pages(draft.read("docs"), removed))
-        term_counts = term_counts.union(_negated(inverted.partial_term_counts(old), "df", "total_tf"))
+        old_counts = inverted.partial_term_counts(old)
+        term_counts = term_counts.union(_negated(old_counts, "df", "total_tf"))
         domain_counts = domain_counts.union(_negated(domain_stats(old), "pages_indexed"))
 
     def replace_rows(name: str, rows: DataFrame) -> None:
@@ -204,54 +205,3 @@ def index_record_folder(root: str, store: Store, **limits: int) -> Snapshot:
     entries = list_record_folder(store.spark, root)
     files = read_record_folder(root, entries)
     return index_record_files(files, store, domain_folders(entries), **limits)
-
-
-def domain_summary(snapshot: Snapshot) -> DataFrame:
-    """What an index of record files holds and rejected per domain, read from its tables."""
-    tokens = (F.sum(F.when(F.col("field") == f, F.col("tf"))).alias(f"{f}_tokens") for f in inverted.FIELDS)
-    per_doc = snapshot.read("postings").groupBy("doc_id").agg(*tokens, F.count("*").alias("n_postings"))
-    sizes = per_doc.columns[1:]
-    indexed = (
-        per_doc.join(snapshot.read("docs").select("doc_id", F.col("host").alias("domain")), "doc_id")
-        .groupBy("domain")
-        .agg(*(F.sum(name).alias(name) for name in sizes))
-    )
-    return (
-        snapshot.read("domain_stats")
-        .join(indexed, "domain", "left")
-        .join(snapshot.read("file_counts"), "domain", "left")
-        .fillna(0)
-        .select("domain", "n_files", "n_rejected", "pages_indexed", *sizes)
-    )
-
-
-def field_summary(snapshot: Snapshot) -> DataFrame:
-    """The size of one version per field, and whether that version ``is_current``."""
-    terms = snapshot.read("term_stats").groupBy("field").agg(F.count("*").alias("n_terms"))
-    postings = snapshot.read("postings").groupBy("field").agg(F.count("*").alias("n_postings"))
-    sizes = snapshot.read("field_stats").join(terms, "field", "left").join(postings, "field", "left")
-    return sizes.fillna(0).select(
-        F.lit(snapshot.version).alias("version"),
-        "field",
-        "n_docs",
-        "total_tokens",
-        "n_terms",
-        "n_postings",
-        F.lit(snapshot.version == snapshot.store.current_version()).alias("is_current"),
-    )
-
-
-def dictionary_changes(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The terms whose ``df`` or ``total_tf`` differs between two versions; 0 where absent."""
-
-    def counts(snapshot: Snapshot, when: str) -> DataFrame:
-        names = {name: f"{name}_{when}" for name in ("df", "total_tf")}
-        return snapshot.read("term_stats").withColumnsRenamed(names)
-
-    return (
-        counts(before, "before")
-        .join(counts(after, "after"), ["field", "term"], "full")
-        .fillna(0)
-        .where("df_before != df_after OR total_tf_before != total_tf_after")
-        .select("field", "term", "df_before", "df_after", "total_tf_before", "total_tf_after")
-    )

@@ -61,7 +61,8 @@ def serve_requests(index_store: Store, requests: DataFrame, output: Store) -> Sn
     version = index_store.open()
     assembled = materialize(assemble_queries(requests))
     texts = measure(distinct_texts(searches(assembled)))
-    results = measure(search(index_of(version), texts.rows).select("query_id", "rank", *RESULT_FIELDS))
+    found = search(index_of(version), texts.rows)
+    results = measure(found.select("query_id", "rank", *RESULT_FIELDS))
 
     searched = texts.view(lambda rows: rows.withColumn("action", F.lit("search")))
     routed = materialize(

@@ -1,7 +1,6 @@
 """Answering the front end's request log, and what the log says about the search."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitesift.operators import requests, spelling
 from sitesift.operators.postings import term_stats
@@ -15,7 +14,7 @@ from sitesift.sources.tables import load
 def assemble_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw request asks for, and its search text."""
     assembled = requests.assemble_queries(load(spark, data_dir, "search_requests", spread=True))
-    return assembled.select("request_id", "action", "text", F.size("bad_pairs").alias("n_bad_pairs"))
+    return assembled.selectExpr("request_id", "action", "text", "size(bad_pairs) AS n_bad_pairs")
 
 
 def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from sitesift.operators import postings
 from sitesift.operators.index import domain_stats as count_domains
 from sitesift.operators.recrawl import pages_after
 from sitesift.plans import indexing
+from sitesift.plans.index_reports import dictionary_changes, field_summary
 from sitesift.queries import inputs
 from sitesift.session import scratch_path
 from sitesift.sources.domain_report import read_domain_report, write_domain_report
@@ -53,7 +54,7 @@ def index_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     indexing.build_index(pages, store)
     opened_before = store.open()
     indexing.build_index(pages_after(pages, load(spark, data_dir, "recrawl_records")), store)
-    return indexing.field_summary(opened_before).union(indexing.field_summary(store.open()))
+    return field_summary(opened_before).union(field_summary(store.open()))
 
 
 def index_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,4 @@ def index_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, "index")
     before = indexing.build_index(inputs.pages(spark, data_dir), store)
     after = indexing.apply_recrawl(load(spark, data_dir, "recrawl_records"), store)
-    return indexing.dictionary_changes(before, after)
+    return dictionary_changes(before, after)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesift.limits import MAX_VISITS_PER_HOST, TRIAL_PAGES_PER_HOST
-from sitesift.plans.indexing import build_index, domain_summary
+from sitesift.plans.index_reports import domain_summary
+from sitesift.plans.indexing import build_index
 from sitesift.plans.page_store import pages_with_history
 from sitesift.queries import inputs
 from sitesift.sources.store import Store

@@ -72,7 +72,7 @@ def results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     written = Store.scratch(spark, "results").publish(arrays=arrays).read("arrays")
     n_results = F.count("*").cast("int").alias("n_results")
     counts = ranking.results_from_json(written).groupBy("query_id").agg(n_results)
-    return written.join(counts, "query_id", "left").fillna(0).select("query_id", "n_results", "json")
+    return counts.join(written, "query_id", "right").fillna(0)
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:

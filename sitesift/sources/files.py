@@ -1,5 +1,6 @@
 """Small-file operations on any file system that Spark itself can reach."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -9,11 +10,17 @@ from pyspark.sql import SparkSession
 from sitesift.session import scratch_path
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([*?\[\]{}\\,])", r"\\\1", path)
+
+
 class Files:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
@@ -45,6 +52,11 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file that matches a pattern, without fetching all the names."""
+        found = self._fs.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -68,13 +80,10 @@ class Files:
                     self._copy_into(piece, out)
         finally:
             out.close()
-        if not replace and self._fs.exists(target):
-            raise FileExistsError(path)
-        if self._fs.rename(partial, target):
-            return
-        if not replace:
+        if replace:
+            self._rename_over(partial, target)
+        elif self._fs.exists(target) or not self._fs.rename(partial, target):
             raise FileExistsError(path)
-        self._rename_over(partial, target)
 
     def _copy_into(self, path: str, out) -> None:
         file = self._path(path)
@@ -85,11 +94,9 @@ class Files:
             source.close()
 
     def _rename_over(self, source, target) -> None:
-        """Rename on file systems, such as HDFS, whose plain rename keeps an existing target."""
-        rename = self._hadoop.fs.Options.Rename
-        options = rename.values()
-        for place in range(len(options)):
-            options[place] = rename.OVERWRITE
+        """A plain rename keeps an existing target on some file systems, HDFS among them."""
+        options = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+        options[0] = self._hadoop.fs.Options.Rename.OVERWRITE
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(source, target, options)
 

@@ -15,16 +15,22 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitesift.operators.scaling import lookup_join, measure, union_all
 from sitesift.session import run_together, scratch_path
-from sitesift.sources.files import Files
+from sitesift.sources.files import Files, as_pattern
 
 MAX_PARTS = 12
 
+_BUCKET = "bucket"
+
+
+def _bucket_of(value: Column, table: dict) -> Column:
+    return F.pmod(F.hash(value), F.lit(table["n_buckets"]))
+
 
 class NothingPublished(FileNotFoundError):
     """The store has no complete version."""
@@ -54,8 +60,8 @@ class Store:
     def current_version(self) -> int:
         """The number of the newest published version, or 0."""
         if not self._newest_seen:
-            names = self.files.names(f"{self.root}/versions")
-            self._newest_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+            name = self.files.last_match(f"{as_pattern(self.root)}/versions/*.json")
+            self._newest_seen = int(name.removesuffix(".json")) if name else 0
         while self.files.exists(self.version_file(self._newest_seen + 1)):
             self._newest_seen += 1
         return self._newest_seen
@@ -66,7 +72,8 @@ class Store:
         if not self.files.exists(self.version_file(version)):
             which = f"version {version}" if version else "complete version"
             raise NothingPublished(f"no {which} has been published in {self.root}")
-        return Snapshot(self, version, **json.loads(self.files.read_text(self.version_file(version))))
+        content = json.loads(self.files.read_text(self.version_file(version)))
+        return Snapshot(self, version, **content)
 
     def rebuild(self) -> "Draft":
         """Start a next version that holds nothing of the current one."""
@@ -133,7 +140,20 @@ class Snapshot:
         """The rows of a table."""
         if not self.has(name):
             raise KeyError(f"{self.store.root} has no table {name!r}, only {sorted(self.tables)}")
-        return self._read_parts(self.tables[name], self.tables[name]["parts"])
+        return self._read_parts(self.tables[name], self.tables[name]["parts"], self._scan)
+
+    def read_group(self, name: str, value: str) -> DataFrame:
+        """The rows with one value of a table's ``group_by`` column, read from one bucket alone."""
+        table = self.tables[name]
+        bucket = self.spark.range(1).select(_bucket_of(F.lit(value), table)).first()[0]
+
+        def scan_bucket(schema: StructType, folder: str) -> DataFrame:
+            inside = f"{folder}/{_BUCKET}={bucket}"
+            found = self.store.files.exists(self._data_path(inside))
+            return self._scan(schema, inside) if found else self.spark.createDataFrame([], schema)
+
+        rows = self._read_parts(table, table["parts"], scan_bucket)
+        return rows.where(F.col(table["group_by"]) == value)
 
     def read_if_present(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
@@ -145,8 +165,9 @@ class Snapshot:
     def _data_path(self, folder: str) -> str:
         return f"{self.store.root}/data/{folder}"
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
+    def _scan(self, schema: StructType, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._data_path(folder))
 
     def _replaced_keys(self, table: dict, parts: list[dict]) -> DataFrame | None:
         schema = StructType.fromJson(table["schema"])
@@ -158,17 +179,13 @@ class Snapshot:
         ]
         return union_all(keys) if keys else None
 
-    def _read_parts(self, table: dict, parts: list[dict]) -> DataFrame:
+    def _read_parts(self, table: dict, parts: list[dict], scan: Callable) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
+        scans = [scan(schema, part["rows"]) for part in parts]
         replaced = self._replaced_keys(table, parts)
         if replaced is None:
-            return self._scan(schema, *(part["rows"] for part in parts))
-        rows = union_all(
-            [
-                self._scan(schema, part["rows"]).withColumn("_part", F.lit(number))
-                for number, part in enumerate(parts)
-            ]
-        )
+            return union_all(scans)
+        rows = union_all([part.withColumn("_part", F.lit(n)) for n, part in enumerate(scans)])
         outdated = [rows[column] == replaced[column] for column in table["key"]]
         outdated.append(rows["_part"] < replaced["_part"])
         return rows.join(replaced, outdated, "left_anti").drop("_part")
@@ -178,22 +195,36 @@ class Draft(Snapshot):
     """The next version while it is being written. Only its author can read it."""
 
     def write(
-        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), presorted: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        sort_by: Sequence[str] = (),
+        presorted: bool = False,
+        group_by: str | None = None,
     ) -> DataFrame:
         """Set a table's whole content, and read it back.
 
-        Each file is sorted by ``sort_by``, now and whenever later parts are merged.
+        Each file of the table is sorted by ``sort_by``; with ``presorted``, callers see to that.
+        ``group_by`` puts the rows into a folder per hash bucket of that column, for
+        ``read_group``. The buckets are Spark's own shuffle partitions, so rows that were
+        shuffled by the column already make one file per bucket.
         """
-        if sort_by and not presorted:
-            rows = rows.sortWithinPartitions(*sort_by)
-        table = {"schema": rows.schema.jsonValue(), "sort_by": list(sort_by), "key": []}
-        self.tables[name] = table | {"parts": [{"rows": self._save(name, rows)}]}
+        self.tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "sort_by": list(sort_by),
+            "presorted": presorted,
+            "group_by": group_by,
+            "n_buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            "key": [],
+            "parts": [],
+        }
+        self.append(name, rows)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         if self.has(name):
-            self._add_part(name, {"rows": self._save(name, rows)})
+            self._add_part(name, {"rows": self._save_rows(name, rows)})
         else:
             self.write(name, rows)
 
@@ -211,7 +242,7 @@ class Draft(Snapshot):
         if self.tables[name]["key"] not in ([], list(key)):
             raise ValueError(f"{name} is keyed by {self.tables[name]['key']}, not by {key}")
         self.tables[name]["key"] = list(key)
-        folder = self._save(name, rows)
+        folder = self._save_rows(name, rows)
         keys = folder if replaces is None else self._save(f"{name}-keys", replaces.select(*key))
         self._add_part(name, {"rows": folder, "replaces": keys})
 
@@ -251,11 +282,19 @@ class Draft(Snapshot):
         self.store.files.write_whole(self.store.version_file(self.version), [text], replace=False)
         return Snapshot(self.store, self.version, **json.loads(text))
 
-    def _save(self, name: str, rows: DataFrame) -> str:
+    def _save(self, name: str, rows: DataFrame, *subfolders: str) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._data_path(folder))
+        rows.write.parquet(self._data_path(folder), partitionBy=subfolders or None)
         return folder
 
+    def _save_rows(self, name: str, rows: DataFrame) -> str:
+        table, subfolders = self.tables[name], []
+        if column := table["group_by"]:
+            rows, subfolders = rows.withColumn(_BUCKET, _bucket_of(F.col(column), table)), [_BUCKET]
+        if table["sort_by"] and not table["presorted"]:
+            rows = rows.sortWithinPartitions(*subfolders, *table["sort_by"])
+        return self._save(name, rows, *subfolders)
+
     def _add_part(self, name: str, part: dict) -> None:
         parts = self.tables[name]["parts"]
         parts.append(part)
@@ -269,12 +308,14 @@ class Draft(Snapshot):
         sizes = [self.store.files.size(self._data_path(part["rows"])) for part in parts]
         outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
         first = next(outweighed, len(parts) - 2)
-        rows = self._read_parts(table, parts[first:])
-        if order := table["sort_by"]:
+        rows = self._read_parts(table, parts[first:], self._scan)
+        if column := table["group_by"]:
+            rows = rows.hint("rebalance", column)
+        elif order := table["sort_by"]:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             rows = rows.hint("rebalance")
-        merged = {"rows": self._save(name, rows)}
+        merged = {"rows": self._save_rows(name, rows)}
         replaced = self._replaced_keys(table, parts[first:])
         if first > 0 and replaced is not None:
             merged["replaces"] = self._save(f"{name}-keys", replaced.drop("_part").distinct())

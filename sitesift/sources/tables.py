@@ -1,11 +1,9 @@
 """The input tables: their declared schemas, and batch and stream readers for them."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sitesift.sources.files import Files
+from sitesift.sources.files import Files, as_pattern
 
 SCHEMAS = {
     "start_sites": "site string",
@@ -78,7 +76,7 @@ def stream_table(
     schema = _checked_schema(spark, path, table) if files.names(path) else SCHEMAS[table]
     if files.is_file(path):
         # A file stream takes a folder or a pattern, so name the file by a pattern.
-        folder, name = re.sub(r"([*?\[\]{}\\,])", r"\\\1", files.qualified(path)).rsplit("/", 1)
+        folder, name = as_pattern(files.qualified(path)).rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest one seen.

@@ -67,8 +67,8 @@ def stream_visit_budget(
         queue = number_rows(asking, "host", ["fetch_id"], "visit_no", first=max(budgets))
         if draft.has("hosts"):
             # The largest budget bounds each host's rows in this join.
-            after_earlier = F.col("visit_no") + F.coalesce("n_urls", F.lit(0))
-            queue = queue.join(draft.read("hosts"), "host", "left").withColumn("visit_no", after_earlier)
+            queue = queue.join(draft.read("hosts"), "host", "left")
+            queue = queue.withColumn("visit_no", F.col("visit_no") + F.coalesce("n_urls", F.lit(0)))
         admitted = queue.select(
             F.explode(F.lit(list(budgets))).alias("budget"), "host", "url", "fetch_id", "visit_no"
         ).where(F.col("visit_no") <= F.col("budget"))
@@ -84,9 +84,13 @@ def stream_visit_budget(
 def budget_usage(store: Store) -> DataFrame:
     """``budget, host, n_admitted, n_refused`` from the tables of ``stream_visit_budget``."""
     current = store.open()
-    admitted = current.read("admissions").groupBy("budget", "host").agg(F.count("*").alias("n_admitted"))
-    n_refused = (F.col("n_urls") - F.col("n_admitted")).alias("n_refused")
-    return admitted.join(current.read("hosts"), "host").select("budget", "host", "n_admitted", n_refused)
+    return (
+        current.read("admissions")
+        .groupBy("budget", "host")
+        .agg(F.count("*").alias("n_admitted"))
+        .join(current.read("hosts"), "host")
+        .selectExpr("budget", "host", "n_admitted", "n_urls - n_admitted AS n_refused")
+    )
 
 
 def stream_frontier(
@@ -105,7 +109,8 @@ def stream_frontier(
         unvisited = targets.join(stored.distinct(), "url", "left_anti")
         draft.append("queue", allowed_urls(unvisited, robots).select("host", "url"))
 
-    return publish_batches(first_arrivals(link_targets(links), ["url", "host"]), store, enqueue, every)
+    new_targets = first_arrivals(link_targets(links), ["url", "host"])
+    return publish_batches(new_targets, store, enqueue, every)
 
 
 def stream_recrawl(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

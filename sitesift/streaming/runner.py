@@ -30,7 +30,7 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark, "batch") as staged:
-            # Stream state advances when the batch is computed, so compute it once, also on a replay.
+            # Computing the batch advances the stream's state, so do it once, even on a replay.
             batch.write.parquet(staged)
             draft = store.amend()
             if batch_id > draft.notes.get("batch_id", -1):

@@ -33,7 +33,7 @@ def stream_search(
     index = open_index(index_store)
 
     def answer(draft: Draft, new_requests: DataFrame) -> None:
-        searched = materialize(searches(assemble_queries(new_requests)).select("request_id", "text"))
+        searched = searches(assemble_queries(new_requests)).select("request_id", "text")
         texts = materialize(distinct_texts(searched))
         winners = top_k(match_text(index, texts), k).join(texts, "query_id")
         columns = "rank", "doc_id", "score", "url", "title"
@@ -43,7 +43,9 @@ def stream_search(
     return publish_batches(first_arrivals(requests, requests.columns), store, answer, every)
 
 
-def stream_hourly_load(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_hourly_load(
+    requests: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``hours`` current. A late request corrects the hour that it belongs to."""
 
     def add(draft: Draft, new_requests: DataFrame) -> None:

@@ -107,7 +107,8 @@ class Corpus:
     def scores(self, field, phrase, slop=0, k1=1.2, b=0.75):
         weight, found = self.idf(field, phrase), {}
         for doc_id, tf in self.occurrences(field, phrase, slop).items():
-            relative = stored_length(self.lengths[field][doc_id]) * len(self.docs) / self.totals[field]
+            mean = self.totals[field] / len(self.docs)
+            relative = stored_length(self.lengths[field][doc_id]) / mean
             found[doc_id] = weight * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative))
         return found
 
@@ -156,7 +157,9 @@ class Corpus:
     @cache
     def search(self, text):
         """``(rank, doc_id, score, url, title, html)`` of each result."""
-        return [(*hit, *self.stored(hit[1]), self.snippet(text, hit[1])[3]) for hit in self.top(text)]
+        return [
+            (*hit, *self.stored(hit[1]), self.snippet(text, hit[1])[3]) for hit in self.top(text)
+        ]
 
     def clause_scores(self, clause):
         fields = [field for field in FIELDS if clause.field in (None, field)]
@@ -183,7 +186,9 @@ class Corpus:
 
     def completions(self, field, phrase):
         pos, begun = phrase[-1]
-        endings = sorted(term for f, term in self.positions if f == field and term.startswith(begun))
+        endings = sorted(
+            term for f, term in self.positions if f == field and term.startswith(begun)
+        )
         phrases = ((*phrase[:-1], (pos, term)) for term in endings[:50])
         return {doc_id for whole in phrases for doc_id in self.occurrences(field, whole)}
 
@@ -195,6 +200,8 @@ class Corpus:
 
 
 def in_range(value, clause):
-    if (clause.lo is not None and value < clause.lo) or (clause.hi is not None and value > clause.hi):
+    if clause.lo is not None and value < clause.lo:
+        return False
+    if clause.hi is not None and value > clause.hi:
         return False
     return (value, False) not in ((clause.lo, clause.lo_inc), (clause.hi, clause.hi_inc))

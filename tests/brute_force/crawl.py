@@ -41,7 +41,9 @@ def kept_pages(visits, order=fetch_id, budget=BUDGET):
 
 def page_rows(kept, body="body"):
     parsed = ((page_no, visit, web.Page(visit.html)) for page_no, visit in kept)
-    return [(v.fetch_id, v.host, n, v.url, page.title, getattr(page, body)) for n, v, page in parsed]
+    return [
+        (v.fetch_id, v.host, n, v.url, page.title, getattr(page, body)) for n, v, page in parsed
+    ]
 
 
 def link_targets(visit):
@@ -260,7 +262,12 @@ class Crawl:
     def broken_links(self):
         links = grouped(self.table("page_links"), lambda link: link.dst_url)
         return [
-            (url, f.status, f.fetched_at, *(n_distinct(links[url], c) for c in ("src_url", "src_host")))
+            (
+                url,
+                f.status,
+                f.fetched_at,
+                *(n_distinct(links[url], c) for c in ("src_url", "src_host")),
+            )
             for url, f in self.states().items()
             if url in links and (f.status is None or f.status >= 400)
         ]

@@ -81,7 +81,13 @@ class Indexing:
         """Without ``doc_id``, which may be any unique number."""
         valid = ((f, record_fields(f.content)) for f in self.files() if f.verdict == "valid")
         return [
-            (f.path, f.domain, *map(len, raw), *map(decoded, raw), sum(r != decoded(r).encode() for r in raw))
+            (
+                f.path,
+                f.domain,
+                *map(len, raw),
+                *map(decoded, raw),
+                sum(r != decoded(r).encode() for r in raw),
+            )
             for f, raw in valid
         ]
 
@@ -119,7 +125,9 @@ class Indexing:
         for page in self.table("page_records"):
             before = [getattr(page, field) or "" for field in FIELDS]
             after = [capped(text, limit) for text, limit in zip(before, LIMITS.values())]
-            states = ("whole" if a == b else "cut" if a else "blanked" for a, b in zip(after, before))
+            states = (
+                "whole" if a == b else "cut" if a else "blanked" for a, b in zip(after, before)
+            )
             lost = len("".join(before).encode()) - len("".join(after).encode())
             rows.append((page.doc_id, *after, *states, lost))
         return rows
@@ -148,7 +156,9 @@ class Indexing:
 
     def field_stats(self):
         n = len(self.corpus().docs)
-        return [(field, n, total, total / (n or 1)) for field, total in self.corpus().totals.items()]
+        return [
+            (field, n, total, total / (n or 1)) for field, total in self.corpus().totals.items()
+        ]
 
     def domain_stats(self):
         counts = Counter(page.host for page in self.table("page_records"))
@@ -163,7 +173,9 @@ class Indexing:
         for version, corpus in enumerate((self.corpus(), self.recrawled_corpus()), 1):
             for field, total in corpus.totals.items():
                 dfs = [df for (f, _), (df, _) in corpus.dictionary().items() if f == field]
-                rows.append((version, field, len(corpus.docs), total, len(dfs), sum(dfs), version == 2))
+                rows.append(
+                    (version, field, len(corpus.docs), total, len(dfs), sum(dfs), version == 2)
+                )
         return rows
 
     def index_apply_changes(self):

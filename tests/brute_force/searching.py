@@ -30,7 +30,9 @@ def capped_corpus(rows):
     """The corpus of ``(doc_id, ..., url, title, body)`` rows after the indexer's cuts."""
     return Corpus(
         [
-            SimpleNamespace(doc_id=key, url=url, title=capped(title, 1_024), body=capped(body, 51_200))
+            SimpleNamespace(
+                doc_id=key, url=url, title=capped(title, 1_024), body=capped(body, 51_200)
+            )
             for key, *_, url, title, body in rows
         ]
     )
@@ -42,7 +44,9 @@ def factor(clause):
 
 def combined(members):
     """The hits of a group, from the ``(occur, hits)`` of its members."""
-    by_occur = ([hits for o, hits in members if o == occur] for occur in ("must", "should", "must_not"))
+    by_occur = (
+        [hits for o, hits in members if o == occur] for occur in ("must", "should", "must_not")
+    )
     required, optional, unwanted = by_occur
     return {
         doc_id: score
@@ -114,7 +118,9 @@ class Searching:
 
     def best_snippets(self):
         corpus = self.corpus()
-        return self.per_query(lambda t: [(d, *corpus.snippet(t, d)[:3]) for _, d, _ in corpus.top(t)])
+        return self.per_query(
+            lambda t: [(d, *corpus.snippet(t, d)[:3]) for _, d, _ in corpus.top(t)]
+        )
 
     def search_batch(self):
         return self.per_query(self.corpus().search)
@@ -133,10 +139,13 @@ class Searching:
         corpus = self.corpus()
 
         def shares(text):
-            for (_, doc_id, _), (n, word), field in product(corpus.top(text), enumerate(words(text)), FIELDS):
+            winners = [doc_id for _, doc_id, _ in corpus.top(text)]
+            for doc_id, (n, word), field in product(winners, enumerate(words(text)), FIELDS):
                 probe = field, tokens(word)
                 if tf := corpus.occurrences(*probe)[doc_id]:
-                    yield doc_id, n, field, word, tf, corpus.idf(*probe), corpus.scores(*probe)[doc_id]
+                    yield doc_id, n, field, word, tf, corpus.idf(*probe), corpus.scores(*probe)[
+                        doc_id
+                    ]
 
         return self.per_query(shares)
 
@@ -144,7 +153,9 @@ class Searching:
         corpus = self.corpus()
 
         def hosts(text):
-            by_host = grouped(best_first(corpus.text_scores(text)), lambda h: corpus.docs[h[0]].host)
+            by_host = grouped(
+                best_first(corpus.text_scores(text)), lambda h: corpus.docs[h[0]].host
+            )
             return [(h, len(hits), *hits[0], n) for n, (h, hits) in enumerate(by_host.items(), 1)]
 
         return self.per_query(hosts)
@@ -239,7 +250,9 @@ class Searching:
             if flat and any(clause.occur == occurs[0] for clause in clauses):
                 members = [(c.occur, self.boosted(c)) for c in clauses if c.occur in occurs]
                 optional = Counter(d for occur, hits in members if occur == "should" for d in hits)
-                rows += [(search_id, d, score, optional[d]) for d, score in combined(members).items()]
+                rows += [
+                    (search_id, d, score, optional[d]) for d, score in combined(members).items()
+                ]
         return rows
 
     def any_of(self):
@@ -303,7 +316,9 @@ class Searching:
         rows = []
         for term, n in Counter(t for r in self.searched() for t in set(terms(r.text))).items():
             if term not in known:
-                close = sorted((-df, other) for other, df in known.items() if one_edit_apart(term, other))
+                close = sorted(
+                    (-df, other) for other, df in known.items() if one_edit_apart(term, other)
+                )
                 rows.append((term, n, len(close), close[0][1] if close else None))
         return rows
 
@@ -323,8 +338,8 @@ class Searching:
         for start, requests in grouped(self.requests(), hour).items():
             searched = [r for r in requests if r.action == "search"]
             ms = [r.latency_ms for r in searched if r.latency_ms is not None]
-            latency = sum(value > 50 for value in ms), fmean(ms) if ms else None, max(ms, default=None)
-            rows.append((start, len(requests), len(searched), *latency))
+            counts = len(requests), len(searched), sum(value > 50 for value in ms)
+            rows.append((start, *counts, fmean(ms) if ms else None, max(ms, default=None)))
         return rows
 
     def stream_query_alerts(self):
@@ -370,7 +385,9 @@ class Searching:
         rows = []
         for query_id, text in self.queries():
             title, body = (self.corpus().text_scores(text, [field]) for field in FIELDS)
-            rows += [(query_id, 1, title[d], body[d], r) for d, r in self.judgments()[query_id].items()]
+            rows += [
+                (query_id, 1, title[d], body[d], r) for d, r in self.judgments()[query_id].items()
+            ]
         return np.array(rows).reshape(-1, 5)
 
     def learn_field_weights(self, pairs=None):

@@ -31,13 +31,15 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare in any order. Rows are paired up by their columns that hold no floats."""
     actual = actual if isinstance(actual, list) else rows_of(actual)
     expected = [tuple(row) for row in expected]
-    inexact = {n for row in actual + expected for n, value in enumerate(row) if isinstance(value, float)}
+    inexact = {n for row in actual + expected for n, v in enumerate(row) if isinstance(v, float)}
 
     def exact_part(row):
         return [(value is None, str(value)) for n, value in enumerate(row) if n not in inexact]
 
     def same(a, b):
-        return a == b or (isinstance(a, float) and b is not None and math.isclose(a, b, abs_tol=tolerance))
+        if isinstance(a, float) and b is not None:
+            return math.isclose(a, b, abs_tol=tolerance)
+        return a == b
 
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
@@ -67,7 +69,9 @@ def settings(spark, changes):
 
 def as_if_huge(spark, rows_per_task=8):
     """Make tiny tables take the paths of huge ones: nothing is broadcast, and keys are hot."""
-    return settings(spark, {BROADCAST_BYTES_SETTING: "0", ROWS_PER_TASK_SETTING: str(rows_per_task)})
+    return settings(
+        spark, {BROADCAST_BYTES_SETTING: "0", ROWS_PER_TASK_SETTING: str(rows_per_task)}
+    )
 
 
 def plan_of(df):

@@ -15,6 +15,8 @@ WORDS = (
     f"ΟΔΟΣ οδοσ İz 漢字 किताब x² ½ 3.14 a&b <tag> it's \"said\" {LONG_RUN} {'é' * 19} {'é' * 20} 𝐀𝐁"
 ).split()
 HOSTS = ["a.test"] * 4 + ["b.test", "b.test", "blog.a.test", "c.test"]
+SITES = ["a.test", "WWW.A.test/", "a.test", "b.test/p/3", "", "a%.test", "z.test:8080"]
+GRADES = [0, 0, 1, 2, 3, 9, None]
 
 URLS = [
     "HTTPS://WWW.A.test/Docs/#top",
@@ -129,7 +131,7 @@ def write_odd_tables(folder, seed=7):
     pages = _pages(chance)
     fetches = _fetches(chance)
     tables = {
-        "start_sites": [(s,) for s in ["a.test", "WWW.A.test/", "a.test", "b.test/p/3", "", "a%.test", "z.test:8080"]],
+        "start_sites": [(site,) for site in SITES],
         "robots_files": ROBOTS.items(),
         "fetches": fetches,
         "page_records": pages,
@@ -140,7 +142,7 @@ def write_odd_tables(folder, seed=7):
         "query_clauses": _clauses(chance),
         "search_requests": _requests(chance),
         "result_ratings": [
-            (n, _time(n), chance.randrange(19), chance.randrange(75), chance.choice([0, 0, 1, 2, 3, 9, None]))
+            (n, _time(n), chance.randrange(19), chance.randrange(75), chance.choice(GRADES))
             for n in range(400)
         ],
         "pages": {(f[0], f[2], f[6] and f[6].decode(errors="replace")) for f in fetches},
@@ -201,16 +203,30 @@ def _fetches(chance):
     responses.append(("https://a.test", 200, None, b'<a href="p/0"></a><a href="/p/4"></a>'))
     for host, number in [(host, n) for host in ("a.test", "b.test") for n in (*range(24), 3, 5)]:
         status = chance.choice([200] * 12 + [299, 404, 500, None])
-        responses.append((f"https://{host}/p/{number}", status, None, _page_with_links(chance, number)))
+        responses.append(
+            (f"https://{host}/p/{number}", status, None, _page_with_links(chance, number))
+        )
     hops = [(n, n + 1) for n in range(9)] + [(20, 21), (21, 22), (22, 21), (30, "30/")]
     responses += [(f"http://r.test/{a}", 301, f"https://r.test/{b}", None) for a, b in hops]
     responses += [("http://r.test/a", 302, to, None) for to in (None, "/b", "http://a.test/p/2")]
-    responses += [(f"http://a.test/p/{n}", status, None, None) for n, status in ((26, 404), (27, None))]
+    responses += [
+        (f"http://a.test/p/{n}", status, None, None) for n, status in ((26, 404), (27, None))
+    ]
     types = ["text/html; charset=utf-8", " TEXT/HTML ", "application/pdf", "", None]
     rows = []
     for n, (url, status, target, html) in enumerate(chance.sample(responses, len(responses))):
         padded = html and html.ljust(511 if n % 17 == 0 else 512)
-        rows.append((n, _time(chance.randrange(400) * 25), url, status, chance.choice(types), target, padded))
+        rows.append(
+            (
+                n,
+                _time(chance.randrange(400) * 25),
+                url,
+                status,
+                chance.choice(types),
+                target,
+                padded,
+            )
+        )
     return _shuffled_with_repeats(chance, rows)
 
 
@@ -222,7 +238,9 @@ def _links(chance):
     for host in chance.choices(HOSTS, k=150):
         to_host = chance.choice([host] * 5 + ["x.test", "blog.a.test"])
         folder = chance.choice(["p", "p", "new"])
-        rows.append(link(host, f"/p/{chance.randrange(30)}", to_host, f"/{folder}/{chance.randrange(30)}"))
+        rows.append(
+            link(host, f"/p/{chance.randrange(30)}", to_host, f"/{folder}/{chance.randrange(30)}")
+        )
     rows += [link("a.test", f"/chain/{n}", "a.test", f"/chain/{n + 1}") for n in range(12)]
     rows += [link("a.test", "/p/0", "a.test", path) for path in ("?b=1", "/x.PDF", "/(a|b)+\\E$x")]
     rows += [link("c.test", "/alone", "c.test", "/alone"), link("c.test", "/😀", "c.test", "/￮")]
@@ -258,7 +276,9 @@ def _changes(chance, pages):
     for n in range(50):
         doc_id, gone = chance.randrange(45, 75), chance.random() < 0.3
         text = (None, None) if gone else (chance.choice([None, "new file"]), _text(chance, 40))
-        rows.append((n, _time(chance.randrange(5)), doc_id, gone, "new.test", "http://new.test", *text))
+        rows.append(
+            (n, _time(chance.randrange(5)), doc_id, gone, "new.test", "http://new.test", *text)
+        )
     rows += [(50 + n, _time(9), page[0], False, *page[1:]) for n, page in enumerate(pages[49:53])]
     rows.append((60, _time(9), pages[-1][0], True, *pages[-1][1:]))
     return _shuffled_with_repeats(chance, rows)
@@ -267,22 +287,31 @@ def _changes(chance, pages):
 def _requests(chance):
     raws = RAW_QUERIES + chance.choices(RAW_QUERIES, k=70)
     latencies = [None, 0, 7, 20, 50, 51, 900]
-    rows = [(n, _time(chance.randrange(30) * 1_800_000), raw, chance.choice(latencies)) for n, raw in enumerate(raws)]
+    rows = [
+        (n, _time(chance.randrange(30) * 1_800_000), raw, chance.choice(latencies))
+        for n, raw in enumerate(raws)
+    ]
     return _shuffled_with_repeats(chance, rows)
 
 
 def _leaves():
-    texts = ["the file", "File, open a", "the the", "fopen", f"open {LONG_RUN} file", "a_file c c", "--", None]
+    texts = ["the file", "File, open a", "the the", "fopen", f"open {LONG_RUN} file"]
+    texts += ["a_file c c", "--", None]
     leaves = [dict(kind=kind, text=text, slop=1) for kind in ("text", "phrase") for text in texts]
-    leaves += [dict(kind="near", text=t, slop=slop) for t in texts[:5] for slop in (None, -1, 1, 2, 5)]
-    leaves += [dict(kind="prefix", text=t) for t in ("the s", "the f", "a the fo", "fo", "a zz", None)]
+    leaves += [
+        dict(kind="near", text=t, slop=slop) for t in texts[:5] for slop in (None, -1, 1, 2, 5)
+    ]
+    leaves += [
+        dict(kind="prefix", text=t) for t in ("the s", "the f", "a the fo", "fo", "a zz", None)
+    ]
     leaves += [dict(kind="url", text=f"http://a.test/p/{n}") for n in (0, 1, 2, 3, "3/")]
     members = ["file", "file", None, "Read"], ["it's", "http://a.test/p/1", "οδοσ"], [], None
     leaves += [dict(kind="set", terms=terms) for terms in members]
-    bounds = ("file", "open"), ("open", "file"), ("of", "of"), ("é", None), (None, "3"), ("", "http://b")
+    bounds = [("file", "open"), ("open", "file"), ("of", "of"), ("é", None), (None, "3")]
+    bounds += [("", "http://b"), (None, None)]
     leaves += [
         dict(kind="range", lo=lo, hi=hi, lo_inc=included, hi_inc=included)
-        for lo, hi in (*bounds, (None, None))
+        for lo, hi in bounds
         for included in (None, False)
     ]
     return leaves + [dict(kind="all"), dict(kind="url"), dict(kind="Text", text="file")]

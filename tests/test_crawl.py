@@ -8,7 +8,7 @@ from sitesift.operators.link_rank import link_rank
 from sitesift.plans import crawling, page_store
 from sitesift.queries import inputs
 from sitesift.sources.tables import load, table_path
-from tests.helpers import as_if_huge, assert_same_rows, plan_of, rows_of, stop_here
+from tests.helpers import as_if_huge, assert_same_rows, rows_of, stop_here
 
 BUDGET = 7
 
@@ -33,7 +33,10 @@ def test_funnel_with_a_tight_budget(spark, odd_dir, expected):
 
 
 def test_fetch_list_fills_only_the_room_that_is_left(spark, odd_dir, expected):
-    tables = (load_input(spark, odd_dir) for load_input in (inputs.starts, inputs.fetches, inputs.rule_books))
+    tables = (
+        load_input(spark, odd_dir)
+        for load_input in (inputs.starts, inputs.fetches, inputs.rule_books)
+    )
     wanted = expected.crawl_next_batch(24)
     assert 0 < len(wanted) < len(expected.crawl_next_batch())
     assert_same_rows(links.next_fetches(*tables, budget=24), wanted)
@@ -44,7 +47,9 @@ def test_a_stopped_crawl_resumes(odd_dir, expected, store, monkeypatch):
         patch.setattr(crawling, "write_pages", stop_here)
         crawl(odd_dir, store, budget=BUDGET)
     monkeypatch.setattr(crawling, "reachable_pages", stop_here)
-    assert_same_rows(crawl(odd_dir, store, budget=BUDGET).read("pages"), expected.crawl_sites(BUDGET))
+    assert_same_rows(
+        crawl(odd_dir, store, budget=BUDGET).read("pages"), expected.crawl_sites(BUDGET)
+    )
     assert crawl(odd_dir, store, budget=BUDGET).version == 1
 
 
@@ -59,6 +64,8 @@ def test_hosts_too_large_for_one_task(spark, odd_dir, expected):
     with as_if_huge(spark, rows_per_task=15):
         assert_same_rows(site_graph.reachable_pages(starts, edges), expected.reachable_pages())
         assert_same_rows(site_graph.link_islands(edges, starts), expected.link_islands())
+        near = [page for page in expected.reachable_pages() if page[2] <= 2]
+        assert_same_rows(site_graph.reachable_pages(starts, edges, max_depth=2), near)
 
 
 def test_link_rank_without_broadcasts(spark, odd_dir, expected):
@@ -80,15 +87,24 @@ def test_a_hostile_robots_pattern_is_cheap(spark):
     assert_same_rows(checked, [(*urls[0], True), (*urls[1], False)])
 
 
-def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store):
+def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store, monkeypatch):
     published = page_store.save_pages(load(spark, odd_dir, "page_records"), store)
     for file in published.read("pages").inputFiles():
         keys = pq.read_table(urlparse(file).path, columns=["host", "page_no"]).to_pylist()
         assert keys == sorted(keys, key=lambda key: (key["host"], key["page_no"]))
     pages = page_store.host_pages(published, "b.test")
-    assert "EqualTo(host,b.test)" in plan_of(pages)
+    assert len({file.rsplit("/", 1)[0] for file in pages.inputFiles()}) == 1
+    assert len(pages.inputFiles()) < len(published.read("pages").inputFiles())
     assert rows_of(pages) == [row for row in expected.page_store() if row[1] == "b.test"]
 
+    monkeypatch.setattr("sitesift.sources.store.MAX_PARTS", 2)
+    changes = load(spark, odd_dir, "recrawl_records")
+    page_store.merge_recrawl(changes.where("change_id < 30"), store)
+    merged = page_store.merge_recrawl(changes, store)
+    for host in ("b.test", "new.test", "none.test"):
+        wanted = [row[:1] for row in expected.recrawl_merge() if row[1] == host]
+        assert_same_rows(page_store.host_pages(merged, host).select("doc_id"), wanted)
+
 
 def test_merging_a_recrawl_twice_changes_nothing(spark, odd_dir, expected, store):
     numbered = load(spark, odd_dir, "page_records").selectExpr("*", "doc_id AS page_no")

@@ -36,7 +36,8 @@ def test_vocabulary(spark, exact):
     pages = exact.table("page_records")
     groups = {("host", host): rows for host, rows in grouped(pages, host_of).items()}
     groups["all", ""] = pages
-    for scope, host, n_docs, n_terms in rows_of(estimates.approx_host_vocabulary(spark, exact.data_dir)):
+    rows = rows_of(estimates.approx_host_vocabulary(spark, exact.data_dir))
+    for scope, host, n_docs, n_terms in rows:
         docs = groups.pop((scope, host))
         vocabulary = {term for doc in docs for term in terms(doc.title) + terms(doc.body)}
         assert (n_docs, n_terms) == (len(docs), pytest.approx(len(vocabulary), rel=0.03))
@@ -45,7 +46,8 @@ def test_vocabulary(spark, exact):
 
 def test_frequent_terms(spark, exact):
     totals, counts = exact.corpus().totals, {row[:2]: row[3] for row in exact.term_stats()}
-    for field, term, estimate, total in rows_of(estimates.approx_frequent_terms(spark, exact.data_dir)):
+    rows = rows_of(estimates.approx_frequent_terms(spark, exact.data_dir))
+    for field, term, estimate, total in rows:
         assert total == totals[field]
         assert 0.0009 * total <= estimate <= counts.pop((field, term)) <= estimate + 0.0001 * total
     assert all(count < 0.001 * totals[field] for (field, _), count in counts.items())
@@ -57,7 +59,9 @@ def test_size_quantiles(spark, exact):
     assert len(rows) == 2 * len(hosts)
     for host, field, n, largest, n_over, *quantiles in rows:
         sizes = [len((getattr(page, field) or "").encode()) for page in hosts[host]]
-        assert (n, largest, n_over) == (len(sizes), max(sizes), sum(s > LIMITS[field] for s in sizes))
+        assert (n, largest, n_over) == (
+            len(sizes), max(sizes), sum(s > LIMITS[field] for s in sizes)
+        )
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             assert value in sizes
             assert sum(size <= value for size in sizes) >= (share - 0.001) * n

@@ -52,7 +52,12 @@ LINKS = {
 
 @pytest.mark.parametrize(
     ("function", "cases"),
-    [(response_verdict, VERDICTS), (page_text, TEXTS), (readable_text, READABLE), (page_links, LINKS)],
+    [
+        (response_verdict, VERDICTS),
+        (page_text, TEXTS),
+        (readable_text, READABLE),
+        (page_links, LINKS),
+    ],
 )
 def test_cases(spark, function, cases):
     pages = spark.createDataFrame([(html,) for html in cases], "html binary")

@@ -27,7 +27,9 @@ def test_equals_brute_force(name, spark, odd_dir, expected):
 
 
 @pytest.mark.parametrize(
-    "name", ["robots_filter", "resolve_redirects", "best_snippets", "boost_clauses", "recrawl_merge"]
+    "name", [
+        "robots_filter", "resolve_redirects", "best_snippets", "boost_clauses", "recrawl_merge"
+    ]
 )
 def test_equals_brute_force_without_broadcasts(name, spark, odd_dir, expected):
     with as_if_huge(spark):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitesift.operators import records
 from sitesift.plans import indexing, page_store
+from sitesift.plans.index_reports import domain_summary
 from sitesift.sources.record_folders import WORK_FOLDER, list_record_folder, read_record_folder
 from sitesift.sources.store import Store
 from sitesift.sources.tables import SCHEMAS, load
@@ -38,7 +39,9 @@ def test_export_stays_inside_its_folder(spark, tmp_path):
 def test_indexing_a_folder(tmp_path, store):
     root = tmp_path / "a crawl"
     files = {f"a.test/{n}.rec": RECORD for n in range(3)}
-    files |= {"b.test/_0": RECORD, "b.test/1.rec": RECORD[:-1], "b.test/2.rec": b"", "stray": RECORD}
+    files |= {
+        "b.test/_0": RECORD, "b.test/1.rec": RECORD[:-1], "b.test/2.rec": b"", "stray": RECORD
+    }
     for host in ("a.test", "b.test", "c.test"):
         (root / host).mkdir(parents=True)
     for path, content in files.items():
@@ -58,8 +61,10 @@ def test_indexing_a_folder(tmp_path, store):
 
 
 def test_only_valid_files_count_towards_the_domain_limit(spark, odd_dir, expected, store):
-    published = indexing.index_record_files(load(spark, odd_dir, "record_files"), store, max_pages=5)
-    assert_same_rows(indexing.domain_summary(published), expected.index_record_files(max_pages=5))
+    published = indexing.index_record_files(
+        load(spark, odd_dir, "record_files"), store, max_pages=5
+    )
+    assert_same_rows(domain_summary(published), expected.index_record_files(max_pages=5))
 
 
 def test_colliding_doc_ids_are_replaced(spark):

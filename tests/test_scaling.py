@@ -21,7 +21,9 @@ from tests.helpers import as_if_huge, assert_same_rows, plan_of, rows_of, settin
 def skewed(spark):
     """Half of the rows have one key, and the values are far from evenly spread."""
     key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 41).cast("string"))
-    return spark.range(2_000).select(key.alias("key"), (F.col("id") ** 5).cast("long").alias("value"))
+    return spark.range(2_000).select(
+        key.alias("key"), (F.col("id") ** 5).cast("long").alias("value")
+    )
 
 
 def test_numbering_equals_a_plain_window(skewed):
@@ -48,9 +50,13 @@ def test_a_hot_group_is_cut_into_slices(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit("7")))
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "key string, n int")
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "key string, n int"
+    )
     with as_if_huge(spark):
-        assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+        assert_same_rows(
+            lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how))
+        )
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
@@ -64,7 +70,9 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
 
 
 def test_only_a_side_of_proven_size_is_broadcast(spark, skewed):
-    few_but_wide = measure(spark.range(3).select(F.lit("hot").alias("key"), F.array(F.repeat(F.lit("x"), 400)).alias("payload")))
+    few_but_wide = measure(
+        spark.range(3).selectExpr("'hot' AS key", "array(repeat('x', 400)) AS x")
+    )
     with settings(spark, {BROADCAST_BYTES_SETTING: "2000"}):
         assert "SortMergeJoin" not in plan_of(lookup_join(skewed, few_but_wide, ["key"]))
         assert not few_but_wide.view(lambda rows: rows.union(rows), growth=2).small

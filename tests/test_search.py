@@ -9,6 +9,7 @@ from sitesift.operators import ranking
 from sitesift.operators.boolean import clause_levels, clause_problems
 from sitesift.operators.index import ScannedIndex
 from sitesift.operators.matching import match_text
+from sitesift.operators.pruning import pruned_top_k
 from sitesift.operators.structured import clauses_of_typed, search_typed
 from sitesift.operators.top import top_k
 from sitesift.plans.indexing import DOMAIN_REPORT, build_index
@@ -118,6 +119,21 @@ def test_scoring_and_the_number_kept_are_parameters(spark, odd_dir, expected):
         Bm25(b=2)
 
 
+def test_pruning_falls_back_when_the_rare_word_scores_poorly(spark):
+    long_pages = [("", "walrus " + "filler " * 3_000)] * 20
+    index = index_of(spark, long_pages + [("", "the the")] * 150 + [("", "other")] * 130)
+    queries = queries_of(spark, ["the walrus", "walrus other zzz", "filler the"])
+    exhaustive = rows_of(top_k(match_text(index, queries)))
+    assert all(doc_id > 20 for query_id, _, doc_id, _ in exhaustive if query_id == 0)
+    assert_same_rows(pruned_top_k(index, queries), exhaustive)
+
+
+def test_exact_lengths_tell_nearly_equal_pages_apart(spark):
+    index = index_of(spark, [("", "a" + " x" * 100), ("", "a" + " x" * 99)])
+    for bm25, winner in (Bm25(), 1), (Bm25(exact_lengths=True), 2):
+        assert top_k(match_text(index, queries_of(spark, ["a"]), bm25), 1).first().doc_id == winner
+
+
 def test_json_is_compact_and_reads_back(spark):
     results = [(1, 2, "http://a.test/é😀", "", "<b>x</b>"), (1, 1, "", '"\\\t\n\x01\x7f', "")]
     table = spark.createDataFrame(results, ["query_id", "rank", *ranking.RESULT_FIELDS])
@@ -145,9 +161,14 @@ def test_faulty_clauses_are_reported(spark):
 def test_the_front_ends_side_outputs(spark, odd_dir, expected, store):
     build_index(load(spark, odd_dir, "page_records"), store, inputs.starts(spark, odd_dir))
     served = serve_requests(store, load(spark, odd_dir, "search_requests"), store.child("served"))
-    urls = [(key, [r["url"] for r in json.loads(text)]) for key, text in rows_of(served.read("responses"))]
+    urls = [
+        (key, [r["url"] for r in json.loads(text)])
+        for key, text in rows_of(served.read("responses"))
+    ]
     search = expected.corpus().search
-    assert_same_rows(urls, [(r.request_id, [hit[3] for hit in search(r.text)]) for r in expected.searched()])
+    assert_same_rows(
+        urls, [(r.request_id, [hit[3] for hit in search(r.text)]) for r in expected.searched()]
+    )
     unreadable = [(key, len(pairs)) for key, pairs in rows_of(served.read("unreadable"))]
     assert_same_rows(unreadable, [(r.request_id, r.n_bad) for r in expected.requests() if r.n_bad])
     report = json.loads(store.files.read_text(served.attachment(DOMAIN_REPORT)))
