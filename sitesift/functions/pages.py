@@ -18,8 +18,7 @@ from sitesift.limits import SNIFF_BYTES
 
 # How an HTML document may begin, by the WHATWG MIME Sniffing standard.
 HTML_SIGNATURES = (
-    "<!DOCTYPE HTML|<HTML|<HEAD|<SCRIPT|<IFRAME|<H1|<DIV|<FONT|<TABLE|<A|<STYLE|<TITLE|<B|<BODY|"
-    "<BR|<P|<!--"
+    "<(!DOCTYPE HTML|HTML|HEAD|SCRIPT|IFRAME|H1|DIV|FONT|TABLE|A|STYLE|TITLE|B|BODY|BR|P|!--)[ >]"
 )
 
 # Elements that can stand before the body without starting it, by the HTML standard.
@@ -68,7 +67,7 @@ def response_verdict(content: Column, min_bytes: int = SNIFF_BYTES) -> Column:
     start = F.decode(F.substring(content, 1, SNIFF_BYTES), "ISO-8859-1")
     return (
         F.when(response_bytes(content) < min_bytes, "too_short")
-        .when(start.rlike(rf"(?i)^[\t\n\f\r ]*+({HTML_SIGNATURES})[ >]"), "html")
+        .when(start.rlike(rf"(?i)^[\t\n\f\r ]*+{HTML_SIGNATURES}"), "html")
         .otherwise("not_html")
     )
 

@@ -6,9 +6,13 @@ Where the phrase occurs exactly, all its words have the same shift.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PHRASE_SPACING = 1 << 34
+_NO_CHOICE = 1 << 62
+
 
 def exact_occurrences(shifts: Column) -> Column:
     """The number of shifts that all words share. ``shifts`` has one array per word."""
@@ -21,32 +25,34 @@ def near_occurrences(shifts: Column, slop: Column) -> Column:
     ``shifts`` has one ascending array per word, in phrase order. A match picks one shift per
     word and costs the sum of the differences between neighbours. Null gives null.
     """
+    return F.arrow_udf(_count_near, "int")(shifts, F.coalesce(slop, F.lit(0)))
+
 
-    def run(phrases: pa.Array, slops: pa.Array) -> pa.Array:
-        words = phrases.values
-        all_shifts = words.values.to_numpy().astype(np.int64)
-        word_shifts = np.split(all_shifts, words.offsets.to_pylist()[1:])
-        offsets = phrases.offsets.to_pylist()
-        counts = [
-            (_cheapest_matches(word_shifts[first:last]) <= budget).sum() if first < last else None
-            for first, last, budget in zip(offsets, offsets[1:], slops.to_pylist())
-        ]
-        return pa.array(counts, pa.int32())
+def _count_near(phrases: pa.Array, slops: pa.Array) -> pa.Array:
+    words = phrases.flatten()
+    word = pc.list_parent_indices(words).to_numpy()
+    phrase = pc.list_parent_indices(phrases).to_numpy()[word]
+    n_words = phrases.value_lengths().fill_null(0).to_numpy()
+    words_after = np.cumsum(n_words)[phrase] - 1 - word
+    # All phrases are laid out on one line, too far apart to match each other's words.
+    shifts = phrase * _PHRASE_SPACING + words.flatten().to_numpy()
 
-    return F.arrow_udf(run, "int")(shifts, slop)
+    cost = np.zeros(len(shifts), np.int64)
+    for step in range(1, n_words.max(initial=0)):
+        here, following = words_after == step, words_after == step - 1
+        cost[here] = _cheapest_continuation(shifts[here], shifts[following], cost[following])
+    starts_match = (words_after == n_words[phrase] - 1) & (cost <= slops.to_numpy()[phrase])
+    counts = np.bincount(phrase[starts_match], minlength=len(phrases))
+    return pa.array(counts, pa.int32(), mask=n_words == 0)
 
 
-def _cheapest_matches(words: list[np.ndarray]) -> np.ndarray:
-    """The least cost of a match from each shift of the first word.
+def _cheapest_continuation(shifts: np.ndarray, nexts: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each shift, the least sum of the distance to one of ``nexts`` and that one's cost.
 
-    Works from the last word back. Running minima give the best next shift on either side, so
-    a word that fills a long page costs a binary search per place, not a comparison per pair.
+    Running minima give the best choice on either side, so a word that fills a long page costs
+    a binary search per place, not a comparison per pair of places.
     """
-    following, cost = words[-1], np.zeros(len(words[-1]))
-    for shifts in reversed(words[:-1]):
-        from_below = np.minimum.accumulate(np.append(np.inf, cost - following))
-        from_above = np.minimum.accumulate(np.append(cost + following, np.inf)[::-1])[::-1]
-        split = following.searchsorted(shifts)
-        cost = np.minimum(from_below[split] + shifts, from_above[split] - shifts)
-        following = shifts
-    return cost
+    from_below = np.minimum.accumulate(np.append(_NO_CHOICE, costs - nexts))
+    from_above = np.minimum.accumulate(np.append(costs + nexts, _NO_CHOICE)[::-1])[::-1]
+    split = nexts.searchsorted(shifts)
+    return np.minimum(from_below[split] + shifts, from_above[split] - shifts)

@@ -78,6 +78,11 @@ def is_web_url(url: Column) -> Column:
     return url.startswith("http://") | url.startswith("https://")
 
 
+def host_of(url: Column) -> Column:
+    """The host of a web URL as it is written, without a port."""
+    return F.regexp_extract(url, _WEB_URL, 3)
+
+
 def path_and_query(url: Column) -> Column:
     """Everything after the host and port, always starting with a slash."""
     return F.regexp_replace(url, r"^[^:/?#]*://[^/?#]*/?", "/")

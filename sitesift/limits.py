@@ -1,21 +1,21 @@
 """Default limits of the crawl, the index and the search. Jobs take most of them as parameters."""
 
 # Crawl
-CRAWLER_NAME = "examplebot"
+CRAWLER_NAME = "examplebot"  # as robots files address it
 MAX_VISITS_PER_HOST = 10_000
-CRAWL_DELAY_MS = 50
-SNIFF_BYTES = 512
+CRAWL_DELAY_MS = 50  # between two requests to one host
+SNIFF_BYTES = 512  # needed to tell whether a response is HTML
 
 # Index
 MAX_PAGES_PER_DOMAIN = 10_000
 TITLE_BYTES = 1_024
 BODY_BYTES = 51_200
-OVERLONG_TOKEN_BYTES = 40
+OVERLONG_TOKEN_BYTES = 40  # runs this long are not indexed
 
 # Search
 RESULTS_PER_QUERY = 10
 SNIPPET_BYTES = 150
-PREFIX_EXPANSIONS = 50
+PREFIX_EXPANSIONS = 50  # terms that a begun word stands for
 LATENCY_BUDGET_MS = 50
 
 # Pages per host in a small trial crawl or trial index

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.expressions import computed_once, fields_of
 from sitesift.functions.pages import page_links
-from sitesift.functions.urls import canonical_url, is_web_url, resolve_url, url_parts
+from sitesift.functions.urls import canonical_url, host_of, is_web_url, resolve_url, url_parts
 from sitesift.limits import CRAWL_DELAY_MS, MAX_VISITS_PER_HOST
 from sitesift.operators.chains import follow_chains
 from sitesift.operators.robots import allowed_urls
@@ -30,15 +30,19 @@ def extract_links(sources: DataFrame, fetches: DataFrame) -> DataFrame:
     source = ["src_url", "src_host"]
     own_parts = url_parts(F.col("raw_url")).alias("parts")
     base_parts = computed_once(url_parts(resolve_url(F.col("parts"), F.col("base"))), "parts")
-    targets = F.transform("hrefs", lambda href: canonical_url(resolve_url(F.col("parts"), href)))
+
+    def target(href: Column) -> Column:
+        return canonical_url(resolve_url(F.col("parts"), href))["url"]
+
+    # Each page is one row, so its repeated links go without a shuffle.
+    targets = F.array_distinct(F.array_compact(F.transform("hrefs", target)))
     return (
         with_responses(sources, fetches)
         .withColumnsRenamed({"url": "src_url", "host": "src_host"})
         .select(*source, own_parts, fields_of(page_links(F.col("html"))))
         .select(*source, "hrefs", base_parts)
-        # Each page is one row, so its repeated links go without a shuffle.
-        .select(*source, F.inline(F.array_distinct(F.array_compact(targets))))
-        .selectExpr("src_url", "url AS dst_url", "src_host", "host AS dst_host")
+        .select(*source, F.explode(targets).alias("dst_url"))
+        .select("src_url", "dst_url", "src_host", host_of(F.col("dst_url")).alias("dst_host"))
     )
 
 

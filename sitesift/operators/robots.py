@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesift.functions.expressions import let
+from sitesift.functions.expressions import computed_once
 from sitesift.functions.urls import path_and_query
 from sitesift.limits import CRAWLER_NAME
 from sitesift.operators.scaling import Measured, lookup_join, measure
@@ -43,31 +43,29 @@ def robots_rules(robots_files: DataFrame, crawler: str = CRAWLER_NAME) -> DataFr
 
 
 def rule_books(rules: DataFrame) -> Measured:
-    """Prepare rules for ``check_robots``: one row per host, no larger than the host's file."""
-    pattern = F.col("pattern")
-    plain = ~pattern.contains("*") & ~pattern.endswith("$")
-    rule = F.struct(
-        # The greatest matching struct decides: the longest pattern, and allow on a tie.
-        F.length(pattern).alias("length"),
-        "allow",
-        F.substring_index(_without_anchor(pattern), "*", 1).alias("prefix"),
-        F.when(~plain, _as_regex(pattern)).alias("regex"),
-    )
-    return measure(rules.groupBy("host").agg(F.collect_list(rule).alias("rules")))
+    """Prepare rules for ``check_robots``: per host, one regular expression as long as its file.
+
+    The rules are its alternatives, the longest first and allow first on a tie, so the first that
+    matches decides. Only a disallow rule consumes a character.
+    """
+    pattern, allow = F.col("pattern"), F.col("allow")
+    alternative = F.concat(F.lit("(?="), _as_regex(pattern), F.when(allow, ")").otherwise(")."))
+    rule = F.struct(F.length(pattern), allow, alternative.alias("alternative"))
+    in_order = F.sort_array(F.collect_list(rule), asc=False)["alternative"]
+    book = F.concat(F.lit("(?s)^(?:"), F.array_join(in_order, "|"), F.lit(")"))
+    return measure(rules.groupBy("host").agg(book.alias("book")))
 
 
 def check_robots(urls: DataFrame, books: Measured) -> DataFrame:
     """Add ``allowed`` to rows with ``host`` and ``url``. Without a matching rule it is true."""
-
-    def verdict(path: Column) -> Column:
-        def matches(rule: Column) -> Column:
-            rest_matches = rule["regex"].isNull() | F.regexp_like(path, rule["regex"])
-            return path.startswith(rule["prefix"]) & rest_matches
-
-        return F.coalesce(F.array_max(F.filter("rules", matches))["allow"], F.lit(True))
-
-    allowed = let(path_and_query(F.col("url")), verdict).alias("allowed")
-    return lookup_join(urls, books, ["host"], "left").select(*urls.columns, allowed)
+    allowed = F.expr("coalesce(regexp_extract(path, book, 0), '') = ''")
+    return (
+        # A task keeps the expression that it compiled last, so it should meet hosts in runs.
+        urls.sortWithinPartitions("host")
+        .select("*", computed_once(path_and_query(F.col("url")), "path"))
+        .transform(lookup_join, books, ["host"], "left")
+        .select(*urls.columns, allowed.alias("allowed"))
+    )
 
 
 def allowed_urls(urls: DataFrame, books: Measured) -> DataFrame:
@@ -75,16 +73,13 @@ def allowed_urls(urls: DataFrame, books: Measured) -> DataFrame:
     return check_robots(urls, books).where("allowed").drop("allowed")
 
 
-def _without_anchor(pattern: Column) -> Column:
-    return F.regexp_replace(pattern, r"\$\z", "")
-
-
 def _as_regex(pattern: Column) -> Column:
-    """A wildcard pattern as a regular expression that a hostile file cannot make explode.
+    """A pattern as a regular expression that a hostile file cannot make explode.
 
     Each ``*`` takes the shortest stretch that lets the next literal part match, and is never
     tried again.
     """
-    literal = F.regexp_replace(_without_anchor(pattern), r"[\p{Punct}&&[^*]]", r"\\$0")
+    unanchored = F.regexp_replace(pattern, r"\$\z", "")
+    literal = F.regexp_replace(unanchored, r"[\p{Punct}&&[^*/]]", r"\\$0")
     anchored = F.concat(literal, F.when(pattern.endswith("$"), r"\z").otherwise(""))
-    return F.concat(F.lit("(?s)^"), F.regexp_replace(anchored, r"\*+([^*]*)", "(?>.*?$1)"))
+    return F.regexp_replace(anchored, r"\*+([^*]*)", "(?>.*?$1)")

@@ -5,8 +5,9 @@ for the fetches that are kept.
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +36,13 @@ Extractor = Callable[[Column], Column]
 
 def normalize_urls(df: DataFrame, column: str = "url") -> DataFrame:
     """Keep ``column`` as ``raw_url`` and add its canonical ``url`` and ``host``, or nulls."""
-    return df.withColumnRenamed(column, "raw_url").select("*", _canonical_of_raw_url())
+    context = df.sparkSession.sparkContext
+    return df.withColumnRenamed(column, "raw_url").select("*", _canonical_of_raw_url(context))
 
 
-@cache
-def _canonical_of_raw_url() -> Column:
-    """This large expression takes thousands of calls to the JVM, so it is built only once."""
+@lru_cache(maxsize=1)
+def _canonical_of_raw_url(context: SparkContext) -> Column:
+    """This large expression takes thousands of calls to the JVM, so a context builds it once."""
     return fields_of(canonical_url(F.col("raw_url")))
 
 

@@ -1,3 +1,4 @@
+import random
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from sitesift.operators.link_rank import link_rank
 from sitesift.plans import crawling, page_store
 from sitesift.queries import inputs
 from sitesift.sources.tables import load, table_path
+from tests.brute_force.web import robots_allow
 from tests.helpers import as_if_huge, assert_same_rows, rows_of, stop_here
 
 BUDGET = 7
@@ -87,6 +89,29 @@ def test_a_hostile_robots_pattern_is_cheap(spark):
     assert_same_rows(checked, [(*urls[0], True), (*urls[1], False)])
 
 
+def test_random_robots_rules_equal_brute_force(spark):
+    chance = random.Random(1)
+
+    def text(alphabet):
+        return "".join(chance.choices(alphabet, k=chance.randint(1, 5)))
+
+    hosts = [f"{n}.test" for n in range(150)]
+    rules = {h: {(chance.random() < 0.4, text("///**$a.|\\é😀")) for _ in range(12)} for h in hosts}
+    rows = [(host, *rule) for host in hosts for rule in rules[host]]
+    books = robots.rule_books(spark.createDataFrame(rows, ["host", "allow", "pattern"]))
+    urls = [(host, f"http://{host}/{text('/*$a.|é😀')}") for host in hosts * 30]
+    checked = robots.check_robots(spark.createDataFrame(urls, ["host", "url"]), books)
+    assert_same_rows(checked, [(host, url, robots_allow(rules[host], url)) for host, url in urls])
+
+
+def test_a_page_with_very_many_links(spark):
+    html = "".join(f"<a href=/{n}></a><a href=/{n}/></a>" for n in range(40_000)).encode()
+    fetches = spark.createDataFrame([(1, html)], "fetch_id long, html binary")
+    page = 1, "http://a.test", "http://a.test", "a.test"
+    sources = spark.createDataFrame([page], ["fetch_id", "raw_url", "url", "host"])
+    assert links.extract_links(sources, fetches).count() == 40_000
+
+
 def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store, monkeypatch):
     published = page_store.save_pages(load(spark, odd_dir, "page_records"), store)
     for file in published.read("pages").inputFiles():
