@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitesift.operators.chains import follow_chains
 from sitesift.operators.clauses import LEAF_KINDS, boost_factor
 from sitesift.operators.postings import FIELDS
-from sitesift.operators.scaling import Measured, lookup_join, materialize_table, measure
+from sitesift.scaling import Measured, lookup_join, materialize_table, measure
 
 OCCURS = ("must", "should", "must_not")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.operators.scaling import Measured, lookup_join, measure
+from sitesift.scaling import Measured, lookup_join, measure
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:

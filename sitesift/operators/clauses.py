@@ -31,8 +31,8 @@ from sitesift.operators.matching import (
     word_probes,
 )
 from sitesift.operators.postings import FIELDS, unpack
-from sitesift.operators.scaling import Measured, lookup_join, measure, union_all
 from sitesift.operators.top import first_rows
+from sitesift.scaling import Measured, lookup_join, measure, union_all
 
 _TEXT_KINDS = ("text", "phrase", "near", "prefix")
 LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")

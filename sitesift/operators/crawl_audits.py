@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from sitesift.functions.text import or_empty
 from sitesift.functions.urls import file_ending
 from sitesift.limits import CRAWL_DELAY_MS
+from sitesift.operators.numbering import slice_groups
 from sitesift.operators.robots import check_robots
-from sitesift.operators.scaling import Measured, materialize, slice_groups
 from sitesift.operators.visits import OUTCOMES, succeeded
+from sitesift.scaling import Measured, materialize
 
 
 def crawl_funnel(outcomes: DataFrame) -> DataFrame:

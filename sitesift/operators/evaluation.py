@@ -10,8 +10,8 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import Index
 from sitesift.operators.matching import match_words, total_score
-from sitesift.operators.scaling import lookup_join, materialize, measure
 from sitesift.operators.top import SCORE_DECIMALS, first_rows, top_k
+from sitesift.scaling import lookup_join, materialize, measure
 
 HIGHEST_GRADE = 3
 BM25_GRID = tuple(Bm25(k1, b) for k1 in (0.6, 1.2, 2.0) for b in (0.25, 0.75, 1.0))

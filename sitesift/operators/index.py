@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.bm25 import idf
 from sitesift.functions.expressions import is_among
 from sitesift.operators import postings as inverted
-from sitesift.operators.scaling import Measured, collect_if_few, lookup_join, materialize, measure
+from sitesift.scaling import Measured, collect_if_few, lookup_join, materialize, measure
 
 # Up to this many terms or ids become a filter that Parquet checks against its statistics.
 MAX_PUSHED_VALUES = 1_000

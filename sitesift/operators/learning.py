@@ -18,7 +18,7 @@ from sitesift.operators.evaluation import HIGHEST_GRADE
 from sitesift.operators.index import Index
 from sitesift.operators.matching import field_scores, match_words, query_terms
 from sitesift.operators.requests import distinct_texts
-from sitesift.operators.scaling import lookup_join, materialize
+from sitesift.scaling import lookup_join, materialize
 
 # Predictions are cut to this precision, below which the order of a float sum could show.
 _DECIMALS = 6

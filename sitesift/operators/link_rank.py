@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.urls import is_web_url
-from sitesift.operators.scaling import Measured, hot_keys, lookup_join, materialize, measure
+from sitesift.scaling import Measured, hot_keys, lookup_join, materialize, measure
 
 _TARGETS_PER_ROW = 1_000
 

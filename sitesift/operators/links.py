@@ -8,8 +8,8 @@ from sitesift.functions.pages import page_links
 from sitesift.functions.urls import canonical_url, host_of, is_web_url, resolve_url, url_parts
 from sitesift.limits import CRAWL_DELAY_MS, MAX_VISITS_PER_HOST
 from sitesift.operators.chains import follow_chains
+from sitesift.operators.numbering import number_rows
 from sitesift.operators.robots import allowed_urls
-from sitesift.operators.scaling import Measured, lookup_join, materialize, number_rows
 from sitesift.operators.top import standing
 from sitesift.operators.visits import (
     fetch_log,
@@ -19,6 +19,7 @@ from sitesift.operators.visits import (
     visits_among,
     with_responses,
 )
+from sitesift.scaling import Measured, lookup_join, materialize
 
 
 def extract_links(sources: DataFrame, fetches: DataFrame) -> DataFrame:

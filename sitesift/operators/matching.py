@@ -19,7 +19,7 @@ from sitesift.functions.text import words
 from sitesift.functions.tokens import distinct_terms, tokens
 from sitesift.operators.index import Index, NarrowIndex
 from sitesift.operators.postings import FIELDS, unpack
-from sitesift.operators.scaling import Measured, lookup_join, measure
+from sitesift.scaling import Measured, lookup_join, measure
 from sitesift.session import shuffle_width
 
 _SLOT_COLUMNS = ("n_slots", "pos", "term")

@@ -13,8 +13,8 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import Index, NarrowIndex
 from sitesift.operators.matching import match_slots, measure_slots, total_score, word_slots
-from sitesift.operators.scaling import Measured, lookup_join, materialize, measure, union_all
 from sitesift.operators.top import TIE_MARGIN, top_k
+from sitesift.scaling import Measured, lookup_join, materialize, measure, union_all
 
 _PAIR = ["query_id", "doc_id"]
 

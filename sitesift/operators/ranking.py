@@ -19,16 +19,10 @@ from sitesift.operators.matching import (
     to_slots,
     word_slots,
 )
+from sitesift.operators.numbering import number_rows
 from sitesift.operators.postings import FIELDS
-from sitesift.operators.scaling import (
-    Measured,
-    collect_if_few,
-    lookup_join,
-    materialize,
-    measure,
-    number_rows,
-)
 from sitesift.operators.top import standing, top_k
+from sitesift.scaling import Measured, collect_if_few, lookup_join, materialize, measure
 from sitesift.session import run_together
 
 # What the front end receives of each result, in this order.

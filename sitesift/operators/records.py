@@ -16,7 +16,8 @@ from sitesift.functions.records import (
 )
 from sitesift.functions.text import cap_bytes, or_empty, strict_utf8
 from sitesift.limits import BODY_BYTES, MAX_PAGES_PER_DOMAIN, TITLE_BYTES
-from sitesift.operators.scaling import lookup_join, measure, number_rows
+from sitesift.operators.numbering import number_rows
+from sitesift.scaling import lookup_join, measure
 
 _ID_ATTEMPTS = 4
 

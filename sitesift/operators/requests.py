@@ -10,7 +10,7 @@ from sitesift.functions.tokens import tokens
 from sitesift.limits import LATENCY_BUDGET_MS
 from sitesift.operators.index import Index
 from sitesift.operators.matching import queries_with_hits
-from sitesift.operators.scaling import materialize
+from sitesift.scaling import materialize
 
 # The keys of the front end's form.
 QUERY_KEY = "query"

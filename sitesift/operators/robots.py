@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.expressions import computed_once
 from sitesift.functions.urls import path_and_query
 from sitesift.limits import CRAWLER_NAME
-from sitesift.operators.scaling import Measured, lookup_join, measure
+from sitesift.scaling import Measured, lookup_join, measure
 
 _DIRECTIVE = r"(?is)^[ \t]*+(user-agent|allow|disallow)[ \t]*+:([^#]*)"
 

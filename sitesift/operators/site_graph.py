@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.operators.scaling import (
+from sitesift.operators.numbering import number_rows
+from sitesift.scaling import (
     Measured,
     lookup_join,
+    loop_state,
     materialize,
     materialize_table,
     measure,
-    number_rows,
     rows_per_task,
 )
 
@@ -62,25 +63,23 @@ def _explore_across_blocks(starts: DataFrame, edges: DataFrame, near_enough: Col
     numbered = number_rows(edges, "host", ["src_url", "dst_url"], "edge_no", start=0)
     block = F.floor(F.col("edge_no") / rows_per_task(edges))
     blocks = materialize_table(numbered.select(*_EDGE, block.alias("block")))
-    entrances = materialize_table(
-        blocks.select(*_BLOCK, F.col("src_url").alias("url")).distinct()
-    )
-    known = materialize_table(starts)
-    frontier = measure(known.join(entrances, _PAGE))
-    while not frontier.empty:
-        awake = frontier.view(lambda rows: rows.select(_BLOCK).distinct())
-        found = _explore_blocks(lookup_join(blocks, awake, _BLOCK), frontier.rows, _BLOCK)
-        # Known depths have a null block, which sorts first: only a real gain names a block.
-        best = materialize_table(
-            known.unionByName(found.where(near_enough), allowMissingColumns=True)
-            .groupBy(_PAGE)
-            .agg(F.min(F.struct("depth", F.col("block").alias("found_in"))).alias("best"))
-            .select(*_PAGE, "best.*")
-        )
-        known = best.drop("found_in")
-        handed_over = best.join(entrances, _PAGE).where(F.col("block") != F.col("found_in"))
-        frontier = measure(handed_over.drop("found_in"))
-    return known
+    entrances = materialize_table(blocks.selectExpr(*_BLOCK, "src_url AS url").distinct())
+    known, frontier = starts, measure(starts.join(entrances, _PAGE))
+    with loop_state() as advance:
+        while not frontier.empty:
+            awake = frontier.rows.select(_BLOCK).distinct()
+            found = _explore_blocks(lookup_join(blocks, awake, _BLOCK), frontier.rows, _BLOCK)
+            # Known depths have a null block, which sorts first: only a real gain names a block.
+            best = advance(
+                known.unionByName(found.where(near_enough), allowMissingColumns=True)
+                .groupBy(_PAGE)
+                .agg(F.min(F.struct("depth", F.col("block").alias("found_in"))).alias("best"))
+                .select(*_PAGE, "best.*")
+            )
+            known = best.drop("found_in")
+            handed_over = best.join(entrances, _PAGE).where("block != found_in")
+            frontier = measure(handed_over.drop("found_in"))
+        return materialize(known)
 
 
 def _explore_blocks(edges: DataFrame, frontier: DataFrame, block: list[str]) -> DataFrame:

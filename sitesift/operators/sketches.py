@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.tokens import distinct_terms
 from sitesift.limits import BODY_BYTES, TITLE_BYTES
 from sitesift.operators.postings import partial_term_counts
-from sitesift.operators.scaling import lookup_join, materialize
+from sitesift.scaling import lookup_join, materialize
 
 # A block of the visited filter is four 64-bit words, and a URL sets two bits in each. At twelve
 # URLs per block, that is 3.3 bytes per URL with the block number, and about 0.04% false hits.

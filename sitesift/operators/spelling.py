@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.tokens import distinct_terms
-from sitesift.operators.scaling import lookup_join, materialize, measure
+from sitesift.scaling import lookup_join, materialize, measure
 
 # Replacements are numbered by their place, from 1.
 _INSERT, _DELETE = -1, -2

@@ -11,8 +11,8 @@ from sitesift.operators.clauses import match_clauses, searched_fields
 from sitesift.operators.index import Index
 from sitesift.operators.matching import query_terms
 from sitesift.operators.ranking import RESULT_COLUMNS, add_snippets, fetch_stored
-from sitesift.operators.scaling import materialize, measure
 from sitesift.operators.top import top_k
+from sitesift.scaling import materialize, measure
 
 
 def boolean_search(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesift.limits import RESULTS_PER_QUERY
-from sitesift.operators.scaling import stable_hash
+from sitesift.scaling import stable_hash
 from sitesift.session import shuffle_width
 
 SCORE_DECIMALS = 6

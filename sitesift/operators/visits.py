@@ -15,7 +15,8 @@ from sitesift.functions.expressions import fields_of
 from sitesift.functions.pages import page_text, response_bytes, response_verdict
 from sitesift.functions.urls import canonical_url
 from sitesift.limits import MAX_VISITS_PER_HOST
-from sitesift.operators.scaling import materialize, number_rows
+from sitesift.operators.numbering import number_rows
+from sitesift.scaling import materialize
 
 # What can become of a fetch, in the order in which it is decided.
 OUTCOMES = (

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sitesift.functions.pages import page_text
 from sitesift.limits import CRAWLER_NAME, MAX_VISITS_PER_HOST
 from sitesift.operators import links, sketches, visits
+from sitesift.operators.numbering import number_rows
 from sitesift.operators.robots import allowed_urls, robots_rules, rule_books
-from sitesift.operators.scaling import lookup_join, materialize, number_rows
 from sitesift.operators.site_graph import reachable_pages
 from sitesift.plans.page_store import write_pages
+from sitesift.scaling import lookup_join, materialize
 from sitesift.session import run_together
 from sitesift.sources.store import Draft, Snapshot, Store
 from sitesift.sources.tables import fingerprints, read_table

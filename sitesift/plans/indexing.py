@@ -14,7 +14,7 @@ from sitesift.operators import postings as inverted
 from sitesift.operators import records
 from sitesift.operators.index import Index, StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
-from sitesift.operators.scaling import materialize, materialize_table
+from sitesift.scaling import materialize, materialize_table
 from sitesift.session import run_together, shuffle_width
 from sitesift.sources.domain_report import write_domain_report
 from sitesift.sources.record_folders import domain_folders, list_record_folder, read_record_folder

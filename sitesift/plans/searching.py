@@ -10,8 +10,8 @@ from sitesift.operators.boolean import clause_levels, clause_problems
 from sitesift.operators.index import Index
 from sitesift.operators.ranking import RESULT_COLUMNS, RESULT_FIELDS, results_to_json, search
 from sitesift.operators.requests import assemble_queries, distinct_texts, searches
-from sitesift.operators.scaling import lookup_join, materialize, measure
 from sitesift.plans.indexing import DOMAIN_REPORT, index_of, open_index
+from sitesift.scaling import lookup_join, materialize, measure
 from sitesift.session import run_together
 from sitesift.sources.store import Snapshot, Store
 

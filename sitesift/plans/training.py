@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from sitesift.operators import learning
 from sitesift.operators.index import Index
-from sitesift.operators.scaling import materialize, number_rows
+from sitesift.operators.numbering import number_rows
+from sitesift.scaling import materialize
 from sitesift.sources.store import Store
 
 # Judgments are few and noisy, so their model is held back more than that of the large log.

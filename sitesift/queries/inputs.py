@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitesift.operators import requests, robots, visits
 from sitesift.operators.index import Index, ScannedIndex
-from sitesift.operators.scaling import Measured
+from sitesift.scaling import Measured
 from sitesift.sources.tables import load
 
 

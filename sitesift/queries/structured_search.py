@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitesift.operators import boolean
 from sitesift.operators.clauses import boost, match_clauses
-from sitesift.operators.scaling import materialize
 from sitesift.operators.structured import search_typed
 from sitesift.plans.searching import answer_clauses
 from sitesift.queries import inputs
+from sitesift.scaling import materialize
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load
 

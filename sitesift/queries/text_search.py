@@ -8,12 +8,12 @@ from sitesift.operators.index import Index, ScannedIndex
 from sitesift.operators.pruning import pruned_top_k
 from sitesift.operators.records import cap_fields
 from sitesift.operators.recrawl import pages_after
-from sitesift.operators.scaling import materialize_table
 from sitesift.operators.visits import ingest
 from sitesift.plans import end_to_end
 from sitesift.plans.indexing import build_index, index_of
 from sitesift.plans.searching import search_index
 from sitesift.queries import inputs
+from sitesift.scaling import materialize_table
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load, table_path
 

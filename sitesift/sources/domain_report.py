@@ -5,7 +5,8 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesift.operators.scaling import materialize, measure, number_rows
+from sitesift.operators.numbering import number_rows
+from sitesift.scaling import materialize, measure
 from sitesift.session import scratch_path
 from sitesift.sources.files import Files
 

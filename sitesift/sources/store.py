@@ -10,26 +10,16 @@ of a version or none of it, an open version stays valid, and a stopped job leave
 repair. Nothing is ever deleted here; ``Store.unused_folders`` says what may be.
 """
 
-import copy
 import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from sitesift.operators.scaling import lookup_join, measure, union_all
+from sitesift.scaling import lookup_join, measure
 from sitesift.session import run_together, scratch_path
 from sitesift.sources.files import Files, as_pattern
-
-MAX_PARTS = 12
-
-_BUCKET = "bucket"
-
-
-def _bucket_of(value: Column, table: dict) -> Column:
-    return F.pmod(F.hash(value), F.lit(table["n_buckets"]))
+from sitesift.sources.stored_table import StoredTable
 
 
 class NothingPublished(FileNotFoundError):
@@ -43,6 +33,7 @@ class Store:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
+        self.data_dir = f"{self.root}/data"
         self._newest_seen = 0
 
     @classmethod
@@ -108,30 +99,33 @@ class Store:
             snapshot = self.open(version)
             used.update(snapshot.attachments.values())
             for table in snapshot.tables.values():
-                used.update(folder for part in table["parts"] for folder in part.values())
-        data = f"{self.root}/data"
-        return [f"{data}/{name}" for name in self.files.names(data) if name not in used]
+                used.update(folder for part in table.parts for folder in (part.rows, part.replaces))
+        names = self.files.names(self.data_dir)
+        return [f"{self.data_dir}/{name}" for name in names if name not in used]
 
 
 class Snapshot:
-    """One version of a store.
-
-    A table is a list of parts, oldest first. Each names a folder of ``rows``, and may name a
-    folder of keys whose rows in older parts it ``replaces``.
-    """
+    """One version of a store: its ``tables``, single files as ``attachments``, and ``notes``."""
 
     def __init__(self, store: Store, version: int, tables: dict, attachments: dict, notes: dict):
         self.store = store
         self.spark = store.spark
         self.version = version
-        self.tables = tables
-        self.attachments = attachments
-        self.notes = notes
+        self.tables = {
+            name: StoredTable.restore(store.spark, store.data_dir, name, saved)
+            for name, saved in tables.items()
+        }
+        self.attachments = dict(attachments)
+        self.notes = dict(notes)
+
+    def describe(self) -> dict:
+        """The content of this version's file."""
+        tables = {name: table.describe() for name, table in self.tables.items()}
+        return {"tables": tables, "attachments": self.attachments, "notes": self.notes}
 
     def amend(self) -> "Draft":
         """Start the next version from this one."""
-        content = copy.deepcopy((self.tables, self.attachments, self.notes))
-        return Draft(self.store, self.version + 1, *content)
+        return Draft(self.store, self.version + 1, **self.describe())
 
     def has(self, name: str) -> bool:
         return name in self.tables
@@ -140,55 +134,14 @@ class Snapshot:
         """The rows of a table."""
         if not self.has(name):
             raise KeyError(f"{self.store.root} has no table {name!r}, only {sorted(self.tables)}")
-        return self._read_parts(self.tables[name], self.tables[name]["parts"], self._scan)
-
-    def read_group(self, name: str, value: str) -> DataFrame:
-        """The rows with one value of a table's ``group_by`` column, read from one bucket alone."""
-        table = self.tables[name]
-        bucket = self.spark.range(1).select(_bucket_of(F.lit(value), table)).first()[0]
-
-        def scan_bucket(schema: StructType, folder: str) -> DataFrame:
-            inside = f"{folder}/{_BUCKET}={bucket}"
-            found = self.store.files.exists(self._data_path(inside))
-            return self._scan(schema, inside) if found else self.spark.createDataFrame([], schema)
-
-        rows = self._read_parts(table, table["parts"], scan_bucket)
-        return rows.where(F.col(table["group_by"]) == value)
+        return self.tables[name].read()
 
     def read_if_present(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
 
     def attachment(self, name: str) -> str:
         """The path of a single file that belongs to this version."""
-        return self._data_path(self.attachments[name])
-
-    def _data_path(self, folder: str) -> str:
-        return f"{self.store.root}/data/{folder}"
-
-    def _scan(self, schema: StructType, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._data_path(folder))
-
-    def _replaced_keys(self, table: dict, parts: list[dict]) -> DataFrame | None:
-        schema = StructType.fromJson(table["schema"])
-        key_schema = StructType([schema[column] for column in table["key"]])
-        keys = [
-            self._scan(key_schema, part["replaces"]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-            if "replaces" in part
-        ]
-        return union_all(keys) if keys else None
-
-    def _read_parts(self, table: dict, parts: list[dict], scan: Callable) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        scans = [scan(schema, part["rows"]) for part in parts]
-        replaced = self._replaced_keys(table, parts)
-        if replaced is None:
-            return union_all(scans)
-        rows = union_all([part.withColumn("_part", F.lit(n)) for n, part in enumerate(scans)])
-        outdated = [rows[column] == replaced[column] for column in table["key"]]
-        outdated.append(rows["_part"] < replaced["_part"])
-        return rows.join(replaced, outdated, "left_anti").drop("_part")
+        return f"{self.store.data_dir}/{self.attachments[name]}"
 
 
 class Draft(Snapshot):
@@ -204,27 +157,20 @@ class Draft(Snapshot):
     ) -> DataFrame:
         """Set a table's whole content, and read it back.
 
-        Each file of the table is sorted by ``sort_by``; with ``presorted``, callers see to that.
-        ``group_by`` puts the rows into a folder per hash bucket of that column, for
-        ``read_group``. The buckets are Spark's own shuffle partitions, so rows that were
-        shuffled by the column already make one file per bucket.
+        Each file is sorted by ``sort_by``, unless the rows come ``presorted``. See
+        ``StoredTable`` for ``group_by``.
         """
-        self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "sort_by": list(sort_by),
-            "presorted": presorted,
-            "group_by": group_by,
-            "n_buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-            "key": [],
-            "parts": [],
-        }
-        self.append(name, rows)
+        if sort_by and not presorted:
+            rows = rows.sortWithinPartitions(*sort_by)
+        place = self.spark, self.store.data_dir, name
+        self.tables[name] = StoredTable(*place, rows.schema, list(sort_by), group_by)
+        self.tables[name].append(rows)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         if self.has(name):
-            self._add_part(name, {"rows": self._save_rows(name, rows)})
+            self.tables[name].append(rows)
         else:
             self.write(name, rows)
 
@@ -236,15 +182,10 @@ class Draft(Snapshot):
         ``replaces`` defaults to ``rows``; list further keys in it to delete them. Only the
         change is written. The table is created if need be.
         """
-        if not self.has(name):
+        if self.has(name):
+            self.tables[name].upsert(rows, list(key), replaces)
+        else:
             self.write(name, rows)
-            return
-        if self.tables[name]["key"] not in ([], list(key)):
-            raise ValueError(f"{name} is keyed by {self.tables[name]['key']}, not by {key}")
-        self.tables[name]["key"] = list(key)
-        folder = self._save_rows(name, rows)
-        keys = folder if replaces is None else self._save(f"{name}-keys", replaces.select(*key))
-        self._add_part(name, {"rows": folder, "replaces": keys})
 
     def accumulate(
         self,
@@ -273,50 +214,7 @@ class Draft(Snapshot):
 
     def publish(self, **notes) -> Snapshot:
         """Make this the current version. Raises ``FileExistsError`` if another job got there."""
-        content = {
-            "tables": self.tables,
-            "attachments": self.attachments,
-            "notes": self.notes | notes,
-        }
-        text = json.dumps(content).encode()
+        self.notes |= notes
+        text = json.dumps(self.describe()).encode()
         self.store.files.write_whole(self.store.version_file(self.version), [text], replace=False)
         return Snapshot(self.store, self.version, **json.loads(text))
-
-    def _save(self, name: str, rows: DataFrame, *subfolders: str) -> str:
-        folder = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._data_path(folder), partitionBy=subfolders or None)
-        return folder
-
-    def _save_rows(self, name: str, rows: DataFrame) -> str:
-        table, subfolders = self.tables[name], []
-        if column := table["group_by"]:
-            rows, subfolders = rows.withColumn(_BUCKET, _bucket_of(F.col(column), table)), [_BUCKET]
-        if table["sort_by"] and not table["presorted"]:
-            rows = rows.sortWithinPartitions(*subfolders, *table["sort_by"])
-        return self._save(name, rows, *subfolders)
-
-    def _add_part(self, name: str, part: dict) -> None:
-        parts = self.tables[name]["parts"]
-        parts.append(part)
-        if len(parts) > MAX_PARTS:
-            self._compact(name)
-
-    def _compact(self, name: str) -> None:
-        """Merge the newest parts. An old part joins in only once the newer ones outweigh it."""
-        table = self.tables[name]
-        parts = table["parts"]
-        sizes = [self.store.files.size(self._data_path(part["rows"])) for part in parts]
-        outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
-        first = next(outweighed, len(parts) - 2)
-        rows = self._read_parts(table, parts[first:], self._scan)
-        if column := table["group_by"]:
-            rows = rows.hint("rebalance", column)
-        elif order := table["sort_by"]:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance")
-        merged = {"rows": self._save_rows(name, rows)}
-        replaced = self._replaced_keys(table, parts[first:])
-        if first > 0 and replaced is not None:
-            merged["replaces"] = self._save(f"{name}-keys", replaced.drop("_part").distinct())
-        table["parts"] = [*parts[:first], merged]

@@ -1,0 +1,146 @@
+"""One table of a store: a base folder of Parquet, and the changes that were written after it."""
+
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sitesift.scaling import union_all
+from sitesift.sources.files import Files
+
+MAX_PARTS = 12
+
+_BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of ``rows``, and perhaps a folder of keys whose older rows it ``replaces``."""
+
+    rows: str
+    replaces: str | None = None
+    n_buckets: int | None = None
+
+
+@dataclass
+class StoredTable:
+    """A table whose ``parts``, oldest first, are folders in ``data_dir``.
+
+    ``order`` is what merged parts are sorted by. With ``group_by``, the base has a subfolder
+    per hash bucket of that column. The buckets are Spark's own shuffle partitions, so rows
+    that were shuffled by the column already make just one file per bucket.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+    schema: StructType
+    order: list[str] = field(default_factory=list)
+    group_by: str | None = None
+    key: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
+
+    def describe(self) -> dict:
+        """What a version file records of the table."""
+        layout = {"order": self.order, "group_by": self.group_by, "key": self.key}
+        return layout | {"schema": self.schema.jsonValue(), "parts": list(map(vars, self.parts))}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, data_dir: str, name: str, saved: dict) -> "StoredTable":
+        """The inverse of ``describe``."""
+        schema, parts = StructType.fromJson(saved["schema"]), [Part(**p) for p in saved["parts"]]
+        return cls(spark, data_dir, name, **saved | {"schema": schema, "parts": parts})
+
+    def read(self) -> DataFrame:
+        return self._current_rows(self.parts, [self._scan(part.rows) for part in self.parts])
+
+    def read_group(self, value: str) -> DataFrame:
+        """The rows with one value of ``group_by``. Of the base, only its bucket is listed."""
+        scans = [self._scan_bucket(part, value) for part in self.parts]
+        return self._current_rows(self.parts, scans).where(F.col(self.group_by) == value)
+
+    def append(self, rows: DataFrame) -> None:
+        self._add(Part(self._save(rows)) if self.parts else self._save_base(rows))
+
+    def upsert(self, rows: DataFrame, key: list[str], replaces: DataFrame | None) -> None:
+        if self.key not in ([], key):
+            raise ValueError(f"{self.name} is keyed by {self.key}, not by {key}")
+        self.key = key
+        folder = self._save(rows)
+        self._add(Part(folder, folder if replaces is None else self._save(replaces.select(key))))
+
+    def _scan(self, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.data_dir}/{folder}")
+
+    def _scan_bucket(self, part: Part, value: str) -> DataFrame:
+        if not part.n_buckets:
+            return self._scan(part.rows)
+        bucket = self.spark.range(1).select(_bucket_of(F.lit(value), part.n_buckets)).first()[0]
+        folder = f"{part.rows}/{_BUCKET}={bucket}"
+        if Files(self.spark, self.data_dir).exists(f"{self.data_dir}/{folder}"):
+            return self._scan(folder)
+        return self.spark.createDataFrame([], self.schema)
+
+    def _replaced_keys(self, parts: list[Part]) -> DataFrame | None:
+        keys = [
+            self._scan(part.replaces).select(*self.key, F.lit(number).alias("_part"))
+            for number, part in enumerate(parts)
+            if part.replaces
+        ]
+        return union_all(keys) if keys else None
+
+    def _current_rows(self, parts: list[Part], scans: list[DataFrame]) -> DataFrame:
+        replaced = self._replaced_keys(parts)
+        if replaced is None:
+            return union_all(scans)
+        rows = union_all([scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(scans)])
+        outdated = [rows[column] == replaced[column] for column in self.key]
+        outdated.append(rows["_part"] < replaced["_part"])
+        return rows.join(replaced, outdated, "left_anti").drop("_part")
+
+    def _save(self, rows: DataFrame, subfolders: str | None = None) -> str:
+        folder = f"{self.name}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.data_dir}/{folder}", partitionBy=subfolders)
+        return folder
+
+    def _save_base(self, rows: DataFrame) -> Part:
+        if not self.group_by:
+            return Part(self._save(rows))
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucketed = rows.withColumn(_BUCKET, _bucket_of(F.col(self.group_by), n_buckets))
+        folder = self._save(bucketed.sortWithinPartitions(_BUCKET, *self.order), _BUCKET)
+        return Part(folder, n_buckets=n_buckets)
+
+    def _add(self, part: Part) -> None:
+        self.parts = [*self.parts, part]
+        if len(self.parts) > MAX_PARTS:
+            first = self._first_to_merge()
+            self.parts = [*self.parts[:first], self._merge_from(first)]
+
+    def _first_to_merge(self) -> int:
+        """An old part is rewritten only once the newer ones outweigh it, which is rare."""
+        files = Files(self.spark, self.data_dir)
+        sizes = [files.size(f"{self.data_dir}/{part.rows}") for part in self.parts]
+        outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        return next(outweighed, len(sizes) - 2)
+
+    def _merge_from(self, first: int) -> Part:
+        parts = self.parts[first:]
+        rows = self._current_rows(parts, [self._scan(part.rows) for part in parts])
+        if first == 0 and self.group_by:
+            return self._save_base(rows.hint("rebalance", self.group_by))
+        if self.order:
+            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(self.order)
+        else:
+            rows = rows.hint("rebalance")
+        replaced = self._replaced_keys(parts)
+        if first == 0 or replaced is None:
+            return Part(self._save(rows))
+        return Part(self._save(rows), self._save(replaced.select(self.key).distinct()))
+
+
+def _bucket_of(value: Column, n_buckets: int) -> Column:
+    return F.pmod(F.hash(value), F.lit(n_buckets))

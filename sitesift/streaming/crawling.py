@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sitesift.limits import CRAWLER_NAME, MAX_VISITS_PER_HOST
 from sitesift.operators import visits
 from sitesift.operators.links import link_targets
+from sitesift.operators.numbering import number_rows
 from sitesift.operators.robots import allowed_urls, robots_rules, rule_books
-from sitesift.operators.scaling import lookup_join, materialize, number_rows
 from sitesift.plans.page_store import apply_changes
+from sitesift.scaling import lookup_join, materialize
 from sitesift.session import run_together
 from sitesift.sources.store import Draft, Store
 from sitesift.streaming.runner import first_arrivals, publish_batches

@@ -15,9 +15,9 @@ from sitesift.operators.requests import (
     merge_hourly_load,
     searches,
 )
-from sitesift.operators.scaling import lookup_join, materialize
 from sitesift.operators.top import top_k
 from sitesift.plans.indexing import open_index
+from sitesift.scaling import lookup_join, materialize
 from sitesift.sources.store import Draft, Store
 from sitesift.streaming.runner import first_arrivals, publish_batches
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitesift.operators.scaling import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
+from sitesift.scaling import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import SCHEMAS
 
 

@@ -122,7 +122,7 @@ def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store, monk
     assert len(pages.inputFiles()) < len(published.read("pages").inputFiles())
     assert rows_of(pages) == [row for row in expected.page_store() if row[1] == "b.test"]
 
-    monkeypatch.setattr("sitesift.sources.store.MAX_PARTS", 2)
+    monkeypatch.setattr("sitesift.sources.stored_table.MAX_PARTS", 2)
     changes = load(spark, odd_dir, "recrawl_records")
     page_store.merge_recrawl(changes.where("change_id < 30"), store)
     merged = page_store.merge_recrawl(changes, store)

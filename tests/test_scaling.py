@@ -1,19 +1,16 @@
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitesift.operators.chains import follow_chains
-from sitesift.operators.scaling import (
-    BROADCAST_BYTES_SETTING,
-    lookup_join,
-    measure,
-    number_rows,
-    slice_groups,
-)
+from sitesift.operators.numbering import number_rows, slice_groups
 from sitesift.operators.top import first_rows
+from sitesift.scaling import BROADCAST_BYTES_SETTING, lookup_join, loop_state, measure
 from tests.helpers import as_if_huge, assert_same_rows, plan_of, rows_of, settings
 
 
@@ -35,7 +32,7 @@ def test_numbering_equals_a_plain_window(skewed):
 
 def test_numbering_with_very_many_slices(spark, skewed, monkeypatch):
     in_one_step = rows_of(number_rows(skewed, "key", ["value"], "n"))
-    monkeypatch.setattr("sitesift.operators.scaling._SLICES_PER_STEP", 4)
+    monkeypatch.setattr("sitesift.operators.numbering._SLICES_PER_STEP", 4)
     with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
         assert_same_rows(number_rows(skewed, "key", ["value"], "n"), in_one_step)
         sizes = Counter(rows_of(slice_groups(skewed, "key", ["value"]).drop("value")))
@@ -87,6 +84,17 @@ def test_first_rows_are_cut_before_the_shuffle(spark, skewed):
         assert_same_rows(first_rows(skewed, ["key"], ["value"], 5), rows_of(by_spark))
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    def on_disk(files):
+        return any(Path(urlparse(file).path).exists() for file in files)
+
+    with loop_state() as advance:
+        first = advance(spark.range(3))
+        second = advance(first.union(first))
+        assert second.count() == 6 and not on_disk(first.inputFiles())
+    assert not on_disk(second.inputFiles())
+
+
 def test_chains_and_loops(spark):
     nodes = random.Random(1).sample(range(1_000), 300)
     loop = [(-1, -2), (-2, -3), (-3, -2), (-4, -4)]
