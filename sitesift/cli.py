@@ -27,6 +27,7 @@ _SHOWN_ROWS = 50
 
 _OPTIONS = {
     "name": dict(choices=all_queries(), metavar="name", help="one of: %(choices)s"),
+    "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
     "--budget": dict(type=int, default=limits.MAX_VISITS_PER_HOST, help="visits per host"),
     "--crawler": dict(default=limits.CRAWLER_NAME, help="the crawler's name in robots files"),
     "--site": dict(action="append", default=[], help="crawl only this site; may be repeated"),
@@ -232,6 +233,7 @@ def _deliver(results: DataFrame, output: str | None) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     parser = argparse.ArgumentParser(prog="sitesift", description=__doc__)
+    parser.add_argument("--conf", **_OPTIONS["--conf"])
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -240,7 +242,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             options.add_argument(argument, **_OPTIONS.get(argument, {}))
     args = parser.parse_args(argv)
+    spark = build_session(dict(setting.partition("=")[::2] for setting in args.conf))
     try:
-        args.command(build_session(), args)
+        args.command(spark, args)
     except NothingPublished as error:
         parser.exit(1, f"sitesift: {error}\n")

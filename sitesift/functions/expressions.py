@@ -27,5 +27,20 @@ def computed_once(value: Column, name: str) -> Column:
 
 def is_among(column: str, values: Iterable[int | str]) -> Column:
     """``isin`` for long lists, built in one call to the JVM instead of several per value."""
-    literals = [f"string(x'{v.encode().hex()}')" if isinstance(v, str) else f"{v}L" for v in values]
-    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    listed = ", ".join(map(_literal, values))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
+def is_within_any(column: str, spans: Iterable[tuple[str | None, str | None]]) -> Column:
+    """Whether a text lies in any of some ranges. Bounds are included, and None is open."""
+
+    def test(comparison: str, bound: str | None) -> str:
+        return "true" if bound is None else f"`{column}` {comparison} {_literal(bound)}"
+
+    tests = (f"{test('>=', lowest)} AND {test('<=', highest)}" for lowest, highest in spans)
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _literal(value: int | str) -> str:
+    """A value as SQL. Texts come from queries, so they go in as hex and need no quoting."""
+    return f"string(x'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"

@@ -16,10 +16,13 @@ kind        matches                                             score
 A null ``field`` means title and body. All kinds of one table share one narrowed index.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25, idf
+from sitesift.functions.expressions import is_within_any
 from sitesift.functions.text import words
 from sitesift.limits import OVERLONG_TOKEN_BYTES, PREFIX_EXPANSIONS
 from sitesift.operators.index import Index
@@ -32,7 +35,7 @@ from sitesift.operators.matching import (
 )
 from sitesift.operators.postings import FIELDS, unpack
 from sitesift.operators.top import first_rows
-from sitesift.scaling import Measured, lookup_join, measure, union_all
+from sitesift.scaling import Measured, collect_if_few, lookup_join, measure, union_all
 
 _TEXT_KINDS = ("text", "phrase", "near", "prefix")
 LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")
@@ -40,6 +43,8 @@ LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")
 _HIT = ["clause_id", "doc_id"]
 # A range meets the values whose first character it spans. All beyond ASCII count as this one.
 _LAST_INITIAL = 0x80
+_LAST_CHARACTER = chr(sys.maxunicode)
+_MAX_PUSHED_SPANS = 64
 
 
 def match_clauses(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -124,7 +129,9 @@ def _expanded_slots(index: Index, probes: DataFrame) -> DataFrame:
 
     # Terms are short, so joining on each of their beginnings makes this an equi-join.
     length = F.explode(F.sequence(F.lit(1), F.length("term"))).alias("length")
-    beginnings = index.term_stats.select("field", "term", length).select(
+    spans = prefixes.rows.dropna().select("begun", F.concat("begun", F.lit(_LAST_CHARACTER)))
+    dictionary = index.term_stats.where(_in_any_span("term", spans))
+    beginnings = dictionary.select("field", "term", length).select(
         "field", "term", F.left("term", "length").alias("begun")
     )
     begun_terms = lookup_join(beginnings, prefixes, ["field", "begun"], "left_semi")
@@ -171,8 +178,15 @@ def _within_ranges(values: DataFrame, ranges: Measured, on: list[str]) -> DataFr
         initials = F.explode(F.when(first <= last, F.sequence(first, last))).alias("initial")
         return rows.select("clause_id", "lo", "hi", "lo_inc", "hi_inc", *on, initials)
 
-    keyed = values.withColumn("initial", initial("value"))
+    candidates = values.where(_in_any_span("value", ranges.rows.select("lo", "hi")))
+    keyed = candidates.withColumn("initial", initial("value"))
     return lookup_join(keyed, ranges.view(per_initial, _LAST_INITIAL + 1), [*on, "initial"]).where(
         "(lo IS NULL OR value > lo OR (value = lo AND lo_inc IS NOT FALSE)) AND "
         "(hi IS NULL OR value < hi OR (value = hi AND hi_inc IS NOT FALSE))"
     )
+
+
+def _in_any_span(column: str, bounds: DataFrame) -> Column:
+    """A filter that lets a scan skip what lies outside a few pairs of bounds; true for many."""
+    spans = collect_if_few(bounds.distinct().select(F.struct("*")), _MAX_PUSHED_SPANS)
+    return F.lit(True) if spans is None else is_within_any(column, spans)
