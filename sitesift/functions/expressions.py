@@ -2,8 +2,11 @@
 
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,6 +28,17 @@ def computed_once(value: Column, name: str) -> Column:
     return fields_of(F.struct(value.alias(name)))
 
 
+def batch_udf(run: Callable[..., list], result_type: str) -> Callable[..., Column]:
+    """An Arrow UDF from a function that turns Arrow arrays into a list of plain values."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def typed(*columns: pa.Array) -> pa.Array:
+        return pa.array(run(*columns), arrow_type)
+
+    return F.arrow_udf(typed, spark_type)
+
+
 def is_among(column: str, values: Iterable[int | str]) -> Column:
     """``isin`` for long lists, built in one call to the JVM instead of several per value."""
     listed = ", ".join(map(_literal, values))

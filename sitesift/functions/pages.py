@@ -9,11 +9,13 @@ import html.entities
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitesift.functions.expressions import batch_udf
 from sitesift.limits import SNIFF_BYTES
 
 # How an HTML document may begin, by the WHATWG MIME Sniffing standard.
@@ -91,16 +93,16 @@ def page_links(content: Column) -> Column:
 
 
 def _per_page(content: Column, extract: Callable[[list[_Piece]], dict], fields: str) -> Column:
-    def run(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(list(_pieces(page or b""))) for page in pages.to_pylist()])
+    def run(pages: pa.Array) -> list[dict]:
+        return [extract(list(_pieces(page or b""))) for page in pages.to_pylist()]
 
-    return F.arrow_udf(run, f"struct<{fields}>")(content)
+    return batch_udf(run, f"struct<{fields}>")(content)
 
 
 def _pieces(page: bytes) -> Iterator[_Piece]:
     first, *rest = _MARKUP.split(page.decode(errors="surrogateescape"))
     yield "", "", _unescape(first)
-    for element, content, tag, attributes, text in zip(*[iter(rest)] * 5):
+    for element, content, tag, attributes, text in batched(rest, _MARKUP.groups + 1):
         if tag:
             yield tag.lower(), attributes, ""
         elif element:
@@ -152,7 +154,8 @@ def _title(pieces: list[_Piece]) -> str:
 
 
 def _all_text(pieces: list[_Piece]) -> dict:
-    return {"title": _title(pieces), "body": _valid("".join([p[2] for p in _body(pieces)]))}
+    body = "".join([text for _, _, text in _body(pieces)])
+    return {"title": _title(pieces), "body": _valid(body)}
 
 
 def _readable_text(pieces: list[_Piece]) -> dict:

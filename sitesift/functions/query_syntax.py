@@ -19,10 +19,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from sitesift.functions.expressions import batch_udf
 from sitesift.functions.tokens import TOKEN_CHARACTER, scannable
 
 _CLAUSES = (
@@ -55,13 +53,11 @@ def typed_clauses(text: Column) -> Column:
 
     ``wanted`` is false for a clause that is unwanted or lies within an unwanted group.
     """
-    result_type = DataType.fromDDL(_CLAUSES)
-    arrow_type = to_arrow_type(result_type)
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_numbered(_read(text))) for text in texts.to_pylist()], arrow_type)
+    def run(texts: pa.Array) -> list[list[dict]]:
+        return [list(_numbered(_read(typed))) for typed in texts.to_pylist()]
 
-    return F.arrow_udf(run, result_type)(scannable(text))
+    return batch_udf(run, _CLAUSES)(scannable(text))
 
 
 def _read(text: str) -> dict:

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitesift.functions.expressions import batch_udf
 from sitesift.functions.text import trim_start
 from sitesift.functions.tokens import chunks_of, scan_tokens, scannable
 from sitesift.limits import SNIPPET_BYTES
@@ -25,11 +26,11 @@ def best_snippet(body: Column, weights: Column, max_bytes: int = SNIPPET_BYTES)
     most wins, the earliest on a tie. All is empty or 0 if the body has none of the terms.
     """
 
-    def run(bodies: pa.Array, queries: pa.Array) -> pa.Array:
+    def run(bodies: pa.Array, queries: pa.Array) -> list[dict]:
         chunks = (_snippets(bodies[rows], queries[rows], max_bytes) for rows in chunks_of(bodies))
-        return pa.array([snippet for chunk in chunks for snippet in chunk])
+        return [snippet for chunk in chunks for snippet in chunk]
 
-    return F.arrow_udf(run, _SNIPPET)(trim_start(scannable(body)), F.coalesce(weights, F.array()))
+    return batch_udf(run, _SNIPPET)(trim_start(scannable(body)), F.coalesce(weights, F.array()))
 
 
 def _snippets(bodies: pa.Array, queries: pa.ListArray, max_bytes: int) -> list[dict]:

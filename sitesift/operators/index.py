@@ -112,7 +112,8 @@ class NarrowIndex:
 
 def _weights(counts: DataFrame) -> Measured:
     weight = idf(F.col("df"), F.col("n_docs")).alias("idf")
-    return measure(counts.select("field", "term", "df", "total_tf", weight, "avgdl"))
+    weights = counts.select("field", "term", "df", "total_tf", weight, "avgdl")
+    return measure(weights, max_df=F.max("df"))
 
 
 def domain_stats(docs: DataFrame, listed: DataFrame | None = None) -> DataFrame:

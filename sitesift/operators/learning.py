@@ -105,23 +105,21 @@ def latency_examples(index: Index, searched: DataFrame) -> DataFrame:
     On that scale the rare very slow requests do not drag the fit. The features are the length
     of the query, the postings that it reads and the time of day.
     """
-    texts = materialize(distinct_texts(searched))
-    terms = materialize(texts.select("text", F.explode(tokens("text")["term"]).alias("term")))
-    index = index.narrow(terms)
-    # exp(-idf) is about the share of all pages that hold a term.
-    work = lookup_join(terms, index.weights, ["term"]).groupBy("text")
-    work = work.agg(F.sum(F.exp(-F.col("idf"))).alias("reach"), F.sum("df").alias("n_postings"))
+    terms = distinct_texts(searched).select("text", F.explode(tokens("text")["term"]).alias("term"))
+    work = lookup_join(index.term_stats, terms, ["term"]).groupBy("text")
+    work = work.agg(F.sum("df").alias("n_postings"))
     described = lookup_join(searched, work, ["text"], "left")
     described = described.withColumn("n_words", F.size(words("text")))
 
-    length, reach = F.log1p("n_words"), F.coalesce("reach", F.lit(0.0))
+    n_postings = F.coalesce("n_postings", F.lit(0))
+    reach = n_postings / max(index.docs.count(), 1)
     phase = F.unix_seconds("received_at") * (2 * math.pi / _SECONDS_PER_DAY)
     features = F.array(
-        length,
+        F.log1p("n_words"),
         1 / (1 + F.col("n_words")),
         F.log1p(reach),
         reach / (1 + F.col("n_words")),
-        F.log1p(F.coalesce("n_postings", F.lit(0))),
+        F.log1p(n_postings),
         F.sin(phase),
         F.cos(phase),
     )

@@ -19,11 +19,12 @@ from sitesift.functions.text import words
 from sitesift.functions.tokens import distinct_terms, tokens
 from sitesift.operators.index import Index, NarrowIndex
 from sitesift.operators.postings import FIELDS, unpack
-from sitesift.scaling import Measured, lookup_join, measure
+from sitesift.scaling import Measured, lookup_join, measure, rows_per_task
 from sitesift.session import shuffle_width
 
 _SLOT_COLUMNS = ("n_slots", "pos", "term")
 _TERM = ["field", "term"]
+_TASKS_PER_CORE = 16
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -65,7 +66,24 @@ def word_slots(queries: DataFrame) -> Measured:
     return measure_slots(to_slots(word_probes(in_both_fields(queries), words("text"))))
 
 
-def join_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
+def _count_tasks(index: NarrowIndex, slots: Measured) -> int:
+    """How many tasks the join of slots and postings should get.
+
+    Spark would go by the postings, but the join makes a row per posting and slot, often many
+    times more. The dictionary tells that number in advance.
+    """
+    spark, per_task = slots.rows.sparkSession, rows_per_task(slots.rows)
+    fewest = shuffle_width(spark)
+    at_most = slots.metrics["n_rows"] * (index.weights.metrics["max_df"] or 0)
+    # This bound is loose, but it spares small searches the job that counts.
+    if at_most <= _TASKS_PER_CORE * fewest * per_task:
+        return fewest
+    n_rows = lookup_join(slots.rows, index.weights, _TERM).agg(F.sum("df")).first()[0] or 0
+    most = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(min(n_rows // per_task, most), fewest)
+
+
+def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
     """Each slot with each posting of its term, and with ``df, idf, avgdl, coarse_dl``."""
     weighted = slots.view(lambda rows: lookup_join(rows, index.weights, _TERM), growth=2)
     postings = index.postings
@@ -73,7 +91,7 @@ def join_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
         postings = lookup_join(postings, slots, _TERM, "left_semi")
     postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
     if weighted.small:
-        postings = postings.repartition(shuffle_width(postings.sparkSession), "doc_id")
+        postings = postings.repartition(n_tasks, "doc_id")
     return lookup_join(postings, weighted, _TERM)
 
 
@@ -86,10 +104,12 @@ def match_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
     """
     probe = [column for column in slots.rows.columns if column not in _SLOT_COLUMNS]
     match = ["doc_id", *probe, "dl", "coarse_dl", "avgdl"]
-    matches = join_slots(index, slots.where("n_slots = 1")).select(*match, "idf", "tf")
+    n_tasks = _count_tasks(index, slots)
+    matches = _join_slots(index, slots.where("n_slots = 1"), n_tasks).select(*match, "idf", "tf")
     if not slots.metrics["has_phrases"]:
         return matches
-    return matches.union(_phrase_matches(join_slots(index, slots.where("n_slots > 1")), match))
+    in_phrases = _join_slots(index, slots.where("n_slots > 1"), n_tasks)
+    return matches.union(_phrase_matches(in_phrases, match))
 
 
 def _phrase_matches(filled: DataFrame, match: list[str]) -> DataFrame:
@@ -154,7 +174,8 @@ def term_lookup(index: Index, queries: DataFrame) -> DataFrame:
 
 def _postings_of_terms(index: Index, terms: DataFrame) -> DataFrame:
     slots = measure(terms.withColumn("field", F.explode(F.lit(list(FIELDS)))))
-    return join_slots(index.narrow(slots.rows), slots)
+    index = index.narrow(slots.rows)
+    return _join_slots(index, slots, _count_tasks(index, slots))
 
 
 def bm25_score(index: Index, queries: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:

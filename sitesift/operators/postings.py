@@ -167,9 +167,9 @@ def field_stats(docs: DataFrame) -> DataFrame:
     return sum_field_totals(map_tokens(docs, rows, "n_docs bigint, total_tokens bigint"))
 
 
-def field_stats_of_postings(postings: DataFrame, docs: DataFrame) -> DataFrame:
-    """``field_stats`` for documents whose postings are at hand already."""
-    tokens = postings.select("field", F.lit(0).alias("n_docs"), F.col("tf").alias("total_tokens"))
+def field_stats_of_terms(dictionary: DataFrame, docs: DataFrame) -> DataFrame:
+    """``field_stats`` for documents whose ``term_stats`` are at hand already."""
+    tokens = dictionary.selectExpr("field", "0 AS n_docs", "total_tf AS total_tokens")
     documents = docs.select(F.explode(F.lit(list(FIELDS))), F.lit(1), F.lit(0))
     return sum_field_totals(tokens.union(documents))
 

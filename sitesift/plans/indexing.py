@@ -51,11 +51,8 @@ def write_index(draft: Draft, docs: DataFrame, listed: DataFrame | None = None)
 
     def write_terms() -> None:
         postings = write_postings(draft, docs)
-        run_together(
-            draft.spark,
-            lambda: draft.write("term_stats", inverted.term_stats_of_postings(postings), _TERM),
-            lambda: draft.write("field_stats", inverted.field_stats_of_postings(postings, docs)),
-        )
+        terms = draft.write("term_stats", inverted.term_stats_of_postings(postings), _TERM)
+        draft.write("field_stats", inverted.field_stats_of_terms(terms, docs))
 
     def write_domains() -> None:
         stats = draft.write("domain_stats", domain_stats(docs, listed))

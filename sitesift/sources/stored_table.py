@@ -54,6 +54,7 @@ class StoredTable:
         return cls(spark, data_dir, name, **saved | {"schema": schema, "parts": parts})
 
     def read(self) -> DataFrame:
+        """The rows of all parts that no later part has replaced."""
         return self._current_rows(self.parts, [self._scan(part.rows) for part in self.parts])
 
     def read_group(self, value: str) -> DataFrame:
@@ -62,15 +63,24 @@ class StoredTable:
         return self._current_rows(self.parts, scans).where(F.col(self.group_by) == value)
 
     def append(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a further part, or as the base if there is none."""
+        self._check_columns(rows)
         self._add(Part(self._save(rows)) if self.parts else self._save_base(rows))
 
     def upsert(self, rows: DataFrame, key: list[str], replaces: DataFrame | None) -> None:
+        """Write ``rows`` as a part that hides the older rows of its keys, or of ``replaces``."""
+        self._check_columns(rows)
         if self.key not in ([], key):
             raise ValueError(f"{self.name} is keyed by {self.key}, not by {key}")
         self.key = key
         folder = self._save(rows)
         self._add(Part(folder, folder if replaces is None else self._save(replaces.select(key))))
 
+    def _check_columns(self, rows: DataFrame) -> None:
+        own = {column.name: column.dataType.simpleString() for column in self.schema}
+        if dict(rows.dtypes) != own:
+            raise ValueError(f"{self.name} has the columns {own}, not {dict(rows.dtypes)}")
+
     def _scan(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.data_dir}/{folder}")

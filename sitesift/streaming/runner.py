@@ -4,6 +4,7 @@ The checkpoint lives in the store, and each version records the last batch that
 batch that is replayed after a stop is thus either published for the first time or skipped.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -26,22 +27,25 @@ def publish_batches(
     The query stops when the rows that are there now are done, or with ``every``, such as
     ``"5 minutes"``, keeps looking for more.
     """
-    spark = store.spark
+    spark, checkpoint = store.spark, f"{store.root}/checkpoint"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        draft = store.amend()
+        stream_id = json.loads(store.files.read_text(f"{checkpoint}/metadata"))["id"]
+        if draft.notes.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{checkpoint} is not the one that has fed its store so far")
         with scratch_folder(spark, "batch") as staged:
             # Computing the batch advances the stream's state, so do it once, even on a replay.
             batch.write.parquet(staged)
-            draft = store.amend()
             if batch_id > draft.notes.get("batch_id", -1):
                 rows = spark.read.schema(batch.schema).parquet(staged)
                 apply_batch(draft, spread_if_small(rows, Files(spark, staged).size(staged)))
-                draft.publish(batch_id=batch_id)
+                draft.publish(stream_id=stream_id, batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(publish)
         .start()
