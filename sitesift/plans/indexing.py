@@ -14,8 +14,8 @@ from sitesift.operators import postings as inverted
 from sitesift.operators import records
 from sitesift.operators.index import Index, StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
-from sitesift.scaling import materialize, materialize_table
-from sitesift.session import run_together, shuffle_width
+from sitesift.scaling import materialize
+from sitesift.session import run_together
 from sitesift.sources.domain_report import write_domain_report
 from sitesift.sources.record_folders import domain_folders, list_record_folder, read_record_folder
 from sitesift.sources.store import Draft, Snapshot, Store
@@ -80,12 +80,11 @@ def update_index(
     if not draft.has("docs"):
         write_index(draft, added, listed)
         return
-    width = shuffle_width(draft.spark)
-    new = materialize_table(_stored_fields(added).repartition(width, "doc_id"))
+    new = materialize(_stored_fields(added))
     term_counts, domain_counts = inverted.partial_term_counts(new), domain_stats(new, listed)
     old = None
     if removed is not None:
-        old = materialize_table(rows_of_pages(draft.read("docs"), removed))
+        old = materialize(rows_of_pages(draft.read("docs"), removed))
         old_counts = inverted.partial_term_counts(old)
         term_counts = term_counts.union(_negated(old_counts, "df", "total_tf"))
         domain_counts = domain_counts.union(_negated(domain_stats(old), "pages_indexed"))

@@ -27,5 +27,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large each host's titles and bodies are, to judge the indexer's byte limits."""
+    """How large each host's titles and bodies are, to choose the indexer's byte limits."""
     return sketches.size_quantiles(load(spark, data_dir, "page_records"))

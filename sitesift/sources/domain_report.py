@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesift.operators.numbering import number_rows
 from sitesift.scaling import materialize, measure
-from sitesift.session import scratch_path
-from sitesift.sources.files import Files
+from sitesift.sources.files import Files, scratch_folder
 
 _ENTRIES = "array<struct<domain: string, pages_indexed: bigint>>"
 
@@ -23,10 +22,12 @@ def write_domain_report(stats: DataFrame, path: str) -> None:
     entries = measure(stats.select("domain", "pages_indexed"), first=F.min("domain"))
     comma = F.when(F.col("domain") != F.lit(entries.metrics["first"]), ",").otherwise("")
     lines = entries.rows.orderBy("domain").select(F.concat(comma, F.to_json(F.struct("*"))))
-    staged = scratch_path(spark, "report")
-    lines.write.text(staged, compression="none")
-    parts = [f"{staged}/{name}" for name in Files(spark, staged).names(staged)]
-    Files(spark, path).write_whole(path, [b"[\n", *parts, b"]\n"], replace=True)
+    with scratch_folder(spark, "report") as staged:
+        lines.write.text(staged, compression="none")
+        # Part files are named part-<number>-<job>.
+        names = sorted(Files(spark, staged).names(staged), key=lambda name: int(name.split("-")[1]))
+        parts = [f"{staged}/{name}" for name in names]
+        Files(spark, path).write_whole(path, [b"[\n", *parts, b"]\n"], replace=True)
 
 
 def read_domain_report(spark: SparkSession, path: str) -> DataFrame:
