@@ -23,19 +23,24 @@ def link_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     out_links = materialize(_out_links(pairs, nodes))
     hot = None if nodes.small else hot_keys(out_links, ["node"], nodes.rows)
 
-    # A score is the ``base`` that every node gets, plus what its incoming links bring.
-    base, brought = 1 / n_nodes, damping * F.coalesce("inflow", F.lit(0.0))
+    # A score is the ``base`` that every node gets, plus the damped ``inflow`` of its links. The
+    # two parts are passed on separately. That keeps the changing base out of the large stages,
+    # whose generated code is then compiled only once.
+    base, damped = 1 / n_nodes, damping * F.coalesce("inflow", F.lit(0.0))
     inflow = nodes.view(lambda rows: rows.select("node", F.lit(0.0).alias("inflow")).limit(0))
-    target = F.explode("targets").alias("node")
-    received = F.sum(F.col("score") / F.col("out_degree")).alias("inflow")
+    parts = "of_base", "of_inflow"
+    sent = 1 / F.col("out_degree"), damped / F.col("out_degree"), F.explode("targets")
+    totals = {part: F.coalesce(F.sum(part), F.lit(0.0)) for part in parts}
     for _ in range(iterations):
-        sources = lookup_join(out_links, inflow, ["node"], "left", hot)
-        sent = sources.select((brought + base).alias("score"), "out_degree", target)
-        inflow = measure(sent.groupBy("node").agg(received), total=F.sum("inflow"))
-        stranded = 1 - (inflow.metrics["total"] or 0.0)
-        base = (1 - damping + damping * stranded) / n_nodes
+        shares = lookup_join(out_links, inflow, ["node"], "left", hot).select(*sent)
+        summed = shares.toDF(*parts, "node").groupBy("node").sum(*parts).toDF("node", *parts)
+        received = measure(summed, **totals)
+        total = base * received.metrics["of_base"] + received.metrics["of_inflow"]
+        inflow = received.select("node", F.expr(f"{base!r}D * of_base + of_inflow AS inflow"))
+        # Whatever does not flow along links is shared by all, so the scores keep summing to 1.
+        base = (1 - damping * total) / n_nodes
     return nodes.rows.join(inflow.rows, "node", "left").select(
-        "url", (brought + base).alias("score"), "in_degree", "out_degree"
+        "url", (base + damped).alias("score"), "in_degree", "out_degree"
     )
 
 

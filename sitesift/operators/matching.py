@@ -66,21 +66,23 @@ def word_slots(queries: DataFrame) -> Measured:
     return measure_slots(to_slots(word_probes(in_both_fields(queries), words("text"))))
 
 
-def _count_tasks(index: NarrowIndex, slots: Measured) -> int:
-    """How many tasks the join of slots and postings should get.
+def tasks_needed(index: NarrowIndex, slots: Measured) -> int:
+    """How many tasks the rows of the join of slots and postings would fill; 0 if surely few.
 
     Spark would go by the postings, but the join makes a row per posting and slot, often many
     times more. The dictionary tells that number in advance.
     """
-    spark, per_task = slots.rows.sparkSession, rows_per_task(slots.rows)
-    fewest = shuffle_width(spark)
+    per_task = rows_per_task(slots.rows)
     at_most = slots.metrics["n_rows"] * (index.weights.metrics["max_df"] or 0)
-    # This bound is loose, but it spares small searches the job that counts.
-    if at_most <= _TASKS_PER_CORE * fewest * per_task:
-        return fewest
-    n_rows = lookup_join(slots.rows, index.weights, _TERM).agg(F.sum("df")).first()[0] or 0
-    most = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(min(n_rows // per_task, most), fewest)
+    # This bound is very loose, but it spares small searches the job that counts.
+    if at_most <= _most_tasks(slots) * per_task:
+        return 0
+    n_rows = lookup_join(slots.rows, index.weights, _TERM).agg(F.sum("df")).first()[0]
+    return (n_rows or 0) // per_task
+
+
+def _most_tasks(slots: Measured) -> int:
+    return _TASKS_PER_CORE * slots.rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
@@ -91,11 +93,12 @@ def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
         postings = lookup_join(postings, slots, _TERM, "left_semi")
     postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
     if weighted.small:
-        postings = postings.repartition(n_tasks, "doc_id")
+        width = max(min(n_tasks, _most_tasks(slots)), shuffle_width(postings.sparkSession))
+        postings = postings.repartition(width, "doc_id")
     return lookup_join(postings, weighted, _TERM)
 
 
-def match_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
+def match_slots(index: NarrowIndex, slots: Measured, n_tasks: int | None = None) -> DataFrame:
     """One row per probe and matching document, with the columns that ``Bm25.score`` reads.
 
     For a phrase, ``tf`` counts its occurrences and ``idf`` is the sum of its slots'. Several
@@ -104,7 +107,8 @@ def match_slots(index: NarrowIndex, slots: Measured) -> DataFrame:
     """
     probe = [column for column in slots.rows.columns if column not in _SLOT_COLUMNS]
     match = ["doc_id", *probe, "dl", "coarse_dl", "avgdl"]
-    n_tasks = _count_tasks(index, slots)
+    if n_tasks is None:
+        n_tasks = tasks_needed(index, slots)
     matches = _join_slots(index, slots.where("n_slots = 1"), n_tasks).select(*match, "idf", "tf")
     if not slots.metrics["has_phrases"]:
         return matches
@@ -175,7 +179,7 @@ def term_lookup(index: Index, queries: DataFrame) -> DataFrame:
 def _postings_of_terms(index: Index, terms: DataFrame) -> DataFrame:
     slots = measure(terms.withColumn("field", F.explode(F.lit(list(FIELDS)))))
     index = index.narrow(slots.rows)
-    return _join_slots(index, slots, _count_tasks(index, slots))
+    return _join_slots(index, slots, tasks_needed(index, slots))
 
 
 def bm25_score(index: Index, queries: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:

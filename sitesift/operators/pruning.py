@@ -1,9 +1,9 @@
 """Top-k search that does not score documents that cannot make it (Turtle and Flood, 1995).
 
-Most hits of a query such as "the walrus" hold only its common word. If that word can never
-score as much as the k-th best document of the rare word does, none of them can enter the top k,
-and the common word is needed only for the few documents still in the race. Where that bound
-turns out not to hold, the common word is matched in full, so the result is always exact.
+Most hits of a query such as "the walrus" hold only its common word. The dictionary suggests a
+``bar`` that the k-th best score will reach. Probes that together can never reach it are *weak*,
+and are matched only against the documents that the others leave in the race. A query whose bar
+turns out too high is matched again in full, so the result is always exact.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,62 +11,87 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
 from sitesift.limits import RESULTS_PER_QUERY
-from sitesift.operators.index import Index, NarrowIndex
-from sitesift.operators.matching import match_slots, measure_slots, total_score, word_slots
+from sitesift.operators.index import NarrowIndex
+from sitesift.operators.matching import (
+    match_slots,
+    measure_slots,
+    sum_scores,
+    tasks_needed,
+    total_score,
+)
 from sitesift.operators.top import TIE_MARGIN, top_k
-from sitesift.scaling import Measured, lookup_join, materialize, measure, union_all
+from sitesift.scaling import Measured, lookup_join, materialize, measure
 
 _PAIR = ["query_id", "doc_id"]
+# A term in this many times k documents is expected to score at least its idf in the k-th best.
+_AMPLE = 5
+# Pruning takes a few more jobs. They pay off if the join is large, and mostly due to weak probes.
+_WORTHWHILE_TASKS_PER_CORE = 8
+_WORTHWHILE_WEAK_SHARE = 0.5
 
 
-def pruned_top_k(
-    index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
+def best_hits(
+    index: NarrowIndex, slots: Measured, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
 ) -> DataFrame:
-    """``top_k`` of ``match_text``. Pays off on large corpora, for queries with common words."""
+    """The ``top_k`` of some queries' ``word_slots``, with pruning if there is enough to prune."""
+    cores = slots.rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = tasks_needed(index, slots)
+    if n_tasks >= _WORTHWHILE_TASKS_PER_CORE * cores:
+        marked = mark_weak(index, slots, k, bm25)
+        if marked.metrics["weak_share"] >= _WORTHWHILE_WEAK_SHARE:
+            return pruned_top_k(index, marked, k, bm25)
+    return top_k(sum_scores(match_slots(index, slots, n_tasks), bm25), k)
 
-    def scores(source: NarrowIndex, slots: Measured) -> DataFrame:
-        matches = match_slots(source, slots).groupBy(*_PAIR, "slack")
-        return matches.agg(total_score(bm25).alias("score"))
 
-    slots = word_slots(queries)
-    index = index.narrow(slots.rows)
-    slots = measure_slots(_mark_weak(index, slots.rows, k, bm25))
-    partial = materialize(scores(index, slots.where("NOT is_weak")))
+def pruned_top_k(
+    index: NarrowIndex, slots: Measured, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
+) -> DataFrame:
+    """``best_hits`` with pruning, for the slots of ``mark_weak``."""
+    partial = materialize(
+        match_slots(index, slots.where("NOT is_weak"))
+        .groupBy(*_PAIR, "slack", "bar")
+        .agg(total_score(bm25).alias("score"))
+        .where("score + slack >= bar")
+    )
 
-    # The k-th best partial score is a floor for the k-th best total.
+    # The k-th best partial score is a proven floor for the k-th best total.
     floor = (F.col("score") - TIE_MARGIN).alias("floor")
     floors = measure(top_k(partial, k).where(F.col("rank") == k).select("query_id", floor))
 
     def with_floors(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, floors, ["query_id"], "left").fillna(0, ["floor"])
 
-    contenders = measure(with_floors(partial).where("score + slack >= floor").drop("floor"))
-    weak = with_floors(slots.rows.where("is_weak"))
-    weak = measure_slots(weak, n_unsafe=F.expr("count_if(slack >= floor)"))
-    topped_up = scores(index.only_documents(contenders.rows), weak.where("slack < floor"))
-    parts = [contenders.rows, lookup_join(topped_up, contenders, _PAIR, "left_semi")]
-    if weak.metrics["n_unsafe"]:
-        parts.append(scores(index, weak.where("slack >= floor")))
-    return top_k(union_all(parts).groupBy(_PAIR).agg(F.sum("score").alias("score")), k)
+    in_race = with_floors(partial).where("floor >= bar AND score + slack >= floor")
+    contenders = measure(in_race.select(*_PAIR, "score"))
+    weak = match_slots(index.only_documents(contenders.rows), slots.where("is_weak"))
+    topped_up = sum_scores(lookup_join(weak, contenders, _PAIR, "left_semi"), bm25)
+    hits = contenders.rows.union(topped_up).groupBy(_PAIR).agg(F.sum("score").alias("score"))
+    misjudged = measure_slots(with_floors(slots.rows).where("floor < bar"))
+    if not misjudged.empty:
+        hits = hits.union(sum_scores(match_slots(index, misjudged), bm25))
+    return top_k(hits, k)
 
 
-def _mark_weak(index: NarrowIndex, slots: DataFrame, k: int, bm25: Bm25) -> DataFrame:
-    """Add ``is_weak``, and ``slack``: the most that the query's weak probes can score together.
+def mark_weak(
+    index: NarrowIndex, slots: Measured, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
+) -> Measured:
+    """Add ``bar``, ``is_weak`` and ``slack``, the most that the weak probes can score together.
 
-    Probes are taken to be weak while together they stay below the likely k-th best score. For a
-    term in ample documents that is about its idf. Each window spans the slots of one query.
+    Each window spans the slots of one query.
     """
     query = Window.partitionBy("query_id")
     probe = Window.partitionBy("query_id", "word_no", "field")
     typical = F.col("repeats") * F.col("idf")
     highest = typical * (bm25.k1 + 1)
-    likely_floor = F.max(F.when(F.expr(f"n_slots = 1 AND df >= {2 * k}"), typical).otherwise(0.0))
+    bar = F.max(F.when(F.expr(f"n_slots = 1 AND df >= {_AMPLE * k}"), typical).otherwise(0.0))
     with_weaker = F.sum(highest).over(query.orderBy("bound", "word_no", "field"))
     slack = F.sum(F.when(F.col("is_weak"), highest).otherwise(0.0)).over(query)
-    return (
-        lookup_join(slots, index.weights, ["field", "term"])
+    marked = (
+        lookup_join(slots.rows, index.weights, ["field", "term"])
         .repartition("query_id")
-        .withColumn("bound", F.sum(highest).over(probe))
-        .withColumn("is_weak", with_weaker < likely_floor.over(query))
-        .select(*slots.columns, "is_weak", slack.alias("slack"))
+        .withColumns({"bound": F.sum(highest).over(probe), "bar": bar.over(query)})
+        .withColumn("is_weak", with_weaker < F.col("bar"))
+        .select(*slots.rows.columns, "df", "bar", "is_weak", slack.alias("slack"))
     )
+    measured = measure_slots(marked, weak_share=F.expr("sum(if(is_weak, df, 0)) / sum(df)"))
+    return measured.view(lambda rows: rows.drop("df"))

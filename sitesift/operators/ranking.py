@@ -13,15 +13,14 @@ from sitesift.operators.index import MAX_PUSHED_VALUES, Index
 from sitesift.operators.matching import (
     in_both_fields,
     match_slots,
-    match_text,
     measure_slots,
-    sum_scores,
     to_slots,
     word_slots,
 )
 from sitesift.operators.numbering import number_rows
 from sitesift.operators.postings import FIELDS
-from sitesift.operators.top import standing, top_k
+from sitesift.operators.pruning import best_hits
+from sitesift.operators.top import standing
 from sitesift.scaling import Measured, collect_if_few, lookup_join, materialize, measure
 from sitesift.session import run_together
 
@@ -30,6 +29,14 @@ RESULT_FIELDS = ["url", "title", "body_snippet_html"]
 RESULT_COLUMNS = ["query_id", "rank", "doc_id", "score", *RESULT_FIELDS]
 
 
+def rank_text(
+    index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
+) -> DataFrame:
+    """The ``top_k`` of ``match_text``. Large searches skip documents that cannot be among them."""
+    slots = word_slots(queries)
+    return best_hits(index.narrow(slots.rows), slots, k, bm25)
+
+
 def fetch_stored(index: Index, ranked: DataFrame) -> DataFrame:
     """Add the stored columns of their documents to ranked hits; null text is empty."""
     hits, stored = measure(ranked), index.docs.fillna("", list(FIELDS))
@@ -71,8 +78,7 @@ def search(
     """
     slots = word_slots(queries)
     index = index.narrow(slots.rows)
-    winners = top_k(sum_scores(match_slots(index, slots), bm25), k)
-    return add_snippets(index, fetch_stored(index, winners), slots)
+    return add_snippets(index, fetch_stored(index, best_hits(index, slots, k, bm25)), slots)
 
 
 def results_to_json(results: DataFrame, queries: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def explain_scores(
     probes = typed.withColumns({"tokens": tokens("word"), "repeats": F.lit(1)})
     slots = measure_slots(to_slots(probes))
     index = index.narrow(slots.rows)
-    winners = measure(top_k(sum_scores(match_slots(index, slots), bm25), k))
+    winners = measure(best_hits(index, slots, k, bm25))
     matches = match_slots(index.only_documents(winners.rows), slots)
     columns = "query_id", "doc_id", "word_no", "field", "word", "tf", "idf"
     explained = lookup_join(matches, winners, ["query_id", "doc_id"])
@@ -133,8 +139,8 @@ def ranking_drift(
     """Each document in a query's top ``k`` of either index: its two ranks and ``movement``."""
     before, after = run_together(
         queries.sparkSession,
-        lambda: top_k(match_text(old_index, queries), k),
-        lambda: top_k(match_text(new_index, queries), k),
+        lambda: rank_text(old_index, queries, k),
+        lambda: rank_text(new_index, queries, k),
     )
     key = ["query_id", "doc_id"]
     old, new = F.col("rank_before"), F.col("rank_after")

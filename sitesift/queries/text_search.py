@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sitesift.operators import matching, ranking, top
 from sitesift.operators.index import Index, ScannedIndex
-from sitesift.operators.pruning import pruned_top_k
 from sitesift.operators.records import cap_fields
 from sitesift.operators.recrawl import pages_after
 from sitesift.operators.visits import ingest
@@ -41,13 +40,13 @@ def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best pages for every query."""
+    """The ten best pages for every query, from the scores of all its hits."""
     return top.top_k(match_text(spark, data_dir))
 
 
 def approx_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best pages, found without scoring pages that hold only a query's weak words."""
-    best = pruned_top_k(*_index_and_queries(spark, data_dir))
+    """The ten best pages. On a large corpus, pages with only a query's weak words are skipped."""
+    best = ranking.rank_text(*_index_and_queries(spark, data_dir))
     return best.select("query_id", "doc_id", "rank", "score")
 
 

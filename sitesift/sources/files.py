@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,15 +35,25 @@ class Files:
         """``path`` as an absolute location with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def count_and_size(self, path: str) -> tuple[int, int]:
+        """The number of files at or below ``path``, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def size(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+        return self.count_and_size(path)[1]
+
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file, which limits the tasks that can read it."""
+        parquet = self._gateway.jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._conf)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
 
     def fingerprint(self, path: str) -> str:
         """A text that changes when files at ``path`` are added, removed or replaced."""
-        summary = self._fs.getContentSummary(self._path(path))
         changed = self._fs.getFileStatus(self._path(path)).getModificationTime()
-        return f"{self.qualified(path)} {summary.getFileCount()} {summary.getLength()} {changed}"
+        return f"{self.qualified(path)} {self.count_and_size(path)} {changed}"
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
@@ -58,11 +68,8 @@ class Files:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_whole(self, path: str, pieces: Iterable[bytes | str], replace: bool) -> None:
         """Make a file appear at once. A piece is literal bytes, or the path of a file to copy.
@@ -71,15 +78,12 @@ class Files:
         """
         target = self._path(path)
         partial = self._path(target.getParent(), f"_partial-{uuid.uuid4().hex}")
-        out = self._fs.create(partial, False)
-        try:
+        with closing(self._fs.create(partial, False)) as out:
             for piece in pieces:
                 if isinstance(piece, bytes):
                     out.write(piece)
                 else:
                     self._copy_into(piece, out)
-        finally:
-            out.close()
         if replace:
             self._rename_over(partial, target)
         elif self._fs.exists(target) or not self._fs.rename(partial, target):
@@ -87,11 +91,8 @@ class Files:
 
     def _copy_into(self, path: str, out) -> None:
         file = self._path(path)
-        source = file.getFileSystem(self._conf).open(file)
-        try:
+        with closing(file.getFileSystem(self._conf).open(file)) as source:
             source.transferTo(out)
-        finally:
-            source.close()
 
     def _rename_over(self, source, target) -> None:
         """A plain rename keeps an existing target on some file systems, HDFS among them."""

@@ -34,7 +34,9 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
-_SMALL_BYTES_PER_CORE = 32 << 20
+# Spark's defaults for reading and writing Parquet.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -46,10 +48,10 @@ def read_table(spark: SparkSession, path: str, table: str, spread: bool = False)
     """Read the Parquet file or folder at ``path`` with the schema declared for ``table``.
 
     Raises ``ValueError`` if a declared column is missing. Set ``spread`` when heavy work on
-    each row follows; see ``spread_if_small``.
+    each row follows; see ``spread_scan``.
     """
     rows = spark.read.schema(_checked_schema(spark, path, table)).parquet(path)
-    return spread_if_small(rows, Files(spark, path).size(path)) if spread else rows
+    return spread_scan(rows, path) if spread else rows
 
 
 def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
@@ -57,15 +59,20 @@ def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -
     return read_table(spark, table_path(data_dir, table), table, spread)
 
 
-def spread_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Deal a small table out to all cores by its first column.
+def spread_scan(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows read from ``path`` out by their first column, if most cores would get none.
 
-    A small table has too few Parquet row groups to occupy them. A large one is left as it is.
+    That is the case for small tables, and for files with few row groups. Any other table is
+    left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_bytes > cores * _SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    spark = rows.sparkSession
+    files, cores = Files(spark, path), spark.sparkContext.defaultParallelism
+    n_files, n_bytes = files.count_and_size(path)
+    if files.is_file(path):
+        n_tasks = min(files.row_groups(path), 1 + n_bytes // _SMALLEST_SPLIT_BYTES)
+    else:
+        n_tasks = max(n_files, n_bytes // _ROW_GROUP_BYTES)
+    return rows if 2 * n_tasks > cores else rows.repartition(cores, rows.columns[0])
 
 
 def stream_table(

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitesift.sources.files import Files, scratch_folder
+from sitesift.sources.files import scratch_folder
 from sitesift.sources.store import Draft, Store
-from sitesift.sources.tables import spread_if_small
+from sitesift.sources.tables import spread_scan
 
 
 def publish_batches(
@@ -39,7 +39,7 @@ def publish_batches(
             batch.write.parquet(staged)
             if batch_id > draft.notes.get("batch_id", -1):
                 rows = spark.read.schema(batch.schema).parquet(staged)
-                apply_batch(draft, spread_if_small(rows, Files(spark, staged).size(staged)))
+                apply_batch(draft, spread_scan(rows, staged))
                 draft.publish(stream_id=stream_id, batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators.index import ScannedIndex
-from sitesift.operators.matching import match_every_term, match_text
-from sitesift.operators.ranking import fetch_stored
+from sitesift.operators.matching import match_every_term
+from sitesift.operators.ranking import fetch_stored, rank_text
 from sitesift.operators.requests import (
     assemble_queries,
     distinct_texts,
@@ -15,7 +15,6 @@ from sitesift.operators.requests import (
     merge_hourly_load,
     searches,
 )
-from sitesift.operators.top import top_k
 from sitesift.plans.indexing import open_index
 from sitesift.scaling import lookup_join, materialize
 from sitesift.sources.store import Draft, Store
@@ -35,7 +34,7 @@ def stream_search(
     def answer(draft: Draft, new_requests: DataFrame) -> None:
         searched = searches(assemble_queries(new_requests)).select("request_id", "text")
         texts = materialize(distinct_texts(searched))
-        winners = top_k(match_text(index, texts), k).join(texts, "query_id")
+        winners = rank_text(index, texts, k).join(texts, "query_id")
         columns = "rank", "doc_id", "score", "url", "title"
         results = fetch_stored(index, winners).select("text", *columns)
         draft.append("answers", lookup_join(searched, results, ["text"]).drop("text"))

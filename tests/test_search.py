@@ -1,6 +1,7 @@
 import json
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,17 +9,19 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.operators import ranking
 from sitesift.operators.boolean import clause_levels, clause_problems
 from sitesift.operators.index import ScannedIndex
-from sitesift.operators.matching import match_text
-from sitesift.operators.pruning import pruned_top_k
+from sitesift.operators.matching import match_text, word_slots
+from sitesift.operators.pruning import mark_weak, pruned_top_k
+from sitesift.operators.requests import distinct_texts
 from sitesift.operators.structured import clauses_of_typed, search_typed
 from sitesift.operators.top import top_k
 from sitesift.plans.indexing import DOMAIN_REPORT, build_index
 from sitesift.plans.searching import serve_requests
 from sitesift.queries import inputs
 from sitesift.queries.structured_search import search_query_strings
+from sitesift.scaling import ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import SCHEMAS, load
 from tests.brute_force.corpus import ranked
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 
 TEXTS = [
     ("C fopen", "fopen opens a file in C"),
@@ -120,12 +123,26 @@ def test_scoring_and_the_number_kept_are_parameters(spark, odd_dir, expected):
 
 
 def test_pruning_falls_back_when_the_rare_word_scores_poorly(spark):
-    long_pages = [("", "walrus " + "filler " * 3_000)] * 20
-    index = index_of(spark, long_pages + [("", "the the")] * 150 + [("", "other")] * 130)
+    long_pages = [("", "walrus " + "filler " * 3_000)] * 50
+    index = index_of(spark, long_pages + [("", "the the")] * 375 + [("", "other")] * 325)
     queries = queries_of(spark, ["the walrus", "walrus other zzz", "filler the"])
     exhaustive = rows_of(top_k(match_text(index, queries)))
     assert all(doc_id > 20 for query_id, _, doc_id, _ in exhaustive if query_id == 0)
-    assert_same_rows(pruned_top_k(index, queries), exhaustive)
+    slots = word_slots(queries)
+    index = index.narrow(slots.rows)
+    assert_same_rows(pruned_top_k(index, mark_weak(index, slots)), exhaustive)
+
+
+def test_a_large_search_is_pruned_to_the_same_result(spark, sample_dir, monkeypatch):
+    queries = distinct_texts(inputs.searches(spark, sample_dir))
+    slots = word_slots(queries)
+    index = inputs.scanned_index(spark, sample_dir).narrow(slots.rows)
+    exhaustive = rows_of(top_k(match_text(index, queries), 3))
+    spy = Mock(wraps=pruned_top_k)
+    monkeypatch.setattr("sitesift.operators.pruning.pruned_top_k", spy)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "2000"}):
+        assert_same_rows(ranking.rank_text(index, queries, k=3), exhaustive)
+    assert spy.called
 
 
 def test_exact_lengths_tell_nearly_equal_pages_apart(spark):
