@@ -24,7 +24,7 @@ from sitesift.session import shuffle_width
 
 _SLOT_COLUMNS = ("n_slots", "pos", "term")
 _TERM = ["field", "term"]
-_TASKS_PER_CORE = 16
+_MOST_WAVES = 16
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -73,16 +73,21 @@ def tasks_needed(index: NarrowIndex, slots: Measured) -> int:
     times more. The dictionary tells that number in advance.
     """
     per_task = rows_per_task(slots.rows)
+    cores = slots.rows.sparkSession.sparkContext.defaultParallelism
     at_most = slots.metrics["n_rows"] * (index.weights.metrics["max_df"] or 0)
     # This bound is very loose, but it spares small searches the job that counts.
-    if at_most <= _most_tasks(slots) * per_task:
+    if at_most <= _MOST_WAVES * cores * per_task:
         return 0
     n_rows = lookup_join(slots.rows, index.weights, _TERM).agg(F.sum("df")).first()[0]
     return (n_rows or 0) // per_task
 
 
-def _most_tasks(slots: Measured) -> int:
-    return _TASKS_PER_CORE * slots.rows.sparkSession.sparkContext.defaultParallelism
+def _spread_by_document(postings: DataFrame, n_tasks: int) -> DataFrame:
+    """Partition into about ``n_tasks``, in whole waves of the cluster's cores."""
+    spark = postings.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = min(n_tasks // cores, _MOST_WAVES)
+    return postings.repartition(max(waves * cores, shuffle_width(spark)), "doc_id")
 
 
 def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
@@ -93,8 +98,7 @@ def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
         postings = lookup_join(postings, slots, _TERM, "left_semi")
     postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
     if weighted.small:
-        width = max(min(n_tasks, _most_tasks(slots)), shuffle_width(postings.sparkSession))
-        postings = postings.repartition(width, "doc_id")
+        postings = _spread_by_document(postings, n_tasks)
     return lookup_join(postings, weighted, _TERM)
 
 
@@ -103,7 +107,7 @@ def match_slots(index: NarrowIndex, slots: Measured, n_tasks: int | None = None)
 
     For a phrase, ``tf`` counts its occurrences and ``idf`` is the sum of its slots'. Several
     terms may share its last ``pos``, and any of them fills that place. If the slots have a
-    column ``slop``, that many moves are allowed.
+    column ``slop``, that many moves are allowed. ``n_tasks`` is ``tasks_needed``, if known.
     """
     probe = [column for column in slots.rows.columns if column not in _SLOT_COLUMNS]
     match = ["doc_id", *probe, "dl", "coarse_dl", "avgdl"]
