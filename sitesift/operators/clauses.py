@@ -17,6 +17,7 @@ A null ``field`` means title and body. All kinds of one table share one narrowed
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from sitesift.operators.matching import (
 from sitesift.operators.postings import FIELDS, unpack
 from sitesift.operators.top import first_rows
 from sitesift.scaling import Measured, collect_if_few, lookup_join, measure, union_all
+from sitesift.session import run_together
 
 _TEXT_KINDS = ("text", "phrase", "near", "prefix")
 LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")
@@ -71,7 +73,8 @@ def match_clauses(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> Data
         "url_ranges": lambda taken: _url_range_hits(index.docs, taken),
     }
     routes = sorted(routed.metrics["routes"]) or ["urls"]
-    return union_all([matchers[name](routed.where(F.col("route") == name)) for name in routes])
+    plans = (partial(matchers[name], routed.where(F.col("route") == name)) for name in routes)
+    return union_all(run_together(clauses.sparkSession, *plans))
 
 
 def searched_fields() -> Column:
