@@ -1,6 +1,7 @@
 """Streams of the crawl: responses, links and recrawl changes as they arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,12 @@ def _ingest_batch(draft: Draft, fetches: DataFrame) -> None:
     new_visits = visits.visits_among(outcomes).join(earlier, "fetch_id", "left_anti")
     pages = visits.to_pages(visits.stored_fetches(new_visits), fetches)
     pages = pages.select("url", "host", "doc_id", "title", "body")
+    # Few visits are ever displaced, which keeps the keys that readers must filter out few too.
+    displaced = earlier.join(new_visits.select("url"), "url", "left_semi")
     run_together(
         draft.spark,
-        lambda: draft.upsert("pages", pages, ["url"], replaces=new_visits),
-        lambda: draft.upsert("visits", new_visits.drop("outcome"), ["url"]),
+        lambda: draft.upsert("pages", pages, ["url"], replaces=displaced),
+        lambda: draft.upsert("visits", new_visits.drop("outcome"), ["url"], replaces=displaced),
         lambda: draft.upsert("rejects", visits.dropped_fetches(outcomes), ["fetch_id"]),
     )
 
@@ -115,6 +118,9 @@ def stream_frontier(
 
 
 def stream_recrawl(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep a published page store current, in whatever order the changes come."""
+    """Keep a page store current, in whatever order the changes come. Fails if there is none.
+
+    A batch reads only the ids and numbers of the stored pages, never their text.
+    """
     store.open()
-    return publish_batches(changes, store, apply_changes, every)
+    return publish_batches(changes, store, partial(apply_changes, by_value=False), every)
