@@ -105,6 +105,20 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     page_store.merge_recrawl(changes, Store(spark, args.store))
 
 
+@_command("store host --output")
+def host_pages(spark: SparkSession, args: Namespace) -> None:
+    """Read one host's pages from a page store."""
+    _deliver(page_store.host_pages(Store(spark, args.store).open(), args.host), args.output)
+
+
+@_command("store")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the changes of any store into its tables, and list the folders no longer needed."""
+    store = Store(spark, args.store)
+    store.compact()
+    print(*store.unused_folders(), sep="\n")
+
+
 @_command("store folder")
 def export_records(spark: SparkSession, args: Namespace) -> None:
     """Write a page store as record files, one folder per host."""

@@ -91,6 +91,17 @@ class Store:
         fill(draft)
         return draft.publish(inputs=inputs)
 
+    def compact(self) -> "Snapshot":
+        """Publish the same rows with all changes merged in.
+
+        Readers filter replaced rows out by a join. After a large update, that join shuffles
+        whatever they read, and rewriting the tables once is cheaper.
+        """
+        draft = self.open().amend()
+        for table in draft.tables.values():
+            table.compact()
+        return draft.publish()
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """What the newest versions do not need. Ask only while no job is writing."""
         newest = self.current_version()

@@ -76,6 +76,11 @@ class StoredTable:
         folder = self._save(rows)
         self._add(Part(folder, folder if replaces is None else self._save(replaces.select(key))))
 
+    def compact(self) -> None:
+        """Merge all parts into a new base."""
+        if len(self.parts) > 1:
+            self.parts = [self._merge_from(0)]
+
     def _check_columns(self, rows: DataFrame) -> None:
         own = {column.name: column.dataType.simpleString() for column in self.schema}
         if dict(rows.dtypes) != own:

@@ -1,6 +1,7 @@
 import pytest
 
 from sitesift.cli import main
+from sitesift.plans.searching import search_index
 from sitesift.sources.store import Store
 from sitesift.sources.tables import table_path
 from tests.helpers import assert_same_rows
@@ -29,6 +30,25 @@ def test_hand_over_by_record_files(spark, odd_dir, tmp_path, capsys):
     assert "<b>walrus</b> <b>open</b>" in capsys.readouterr().out
 
 
+def test_a_recrawl_reaches_store_and_index(spark, odd_dir, expected, store, capsys):
+    pages, index = store.child("pages"), store.child("index")
+    changes = table_path(odd_dir, "recrawl_records")
+    whole = "--title-bytes", 99_999, "--body-bytes", 99_999
+    run("save-pages", table_path(odd_dir, "page_records"), pages.root)
+    run("index", pages.root, index.root, *whole)
+    run("merge", changes, pages.root)
+    run("update-index", changes, index.root, *whole)
+    for updated in (pages, index):
+        run("compact", updated.root)
+        assert {len(table.parts) for table in updated.open().tables.values()} == {1}
+
+    results = search_index(index, "new the_file").drop("query_id")
+    assert_same_rows(results, expected.recrawled_corpus().search("new the_file"))
+    run("host-pages", pages.root, "new.test")
+    n_new = sum(row[1] == "new.test" for row in expected.recrawl_merge())
+    assert capsys.readouterr().out.count("http://new.test") == n_new
+
+
 def test_a_named_query(spark, odd_dir, capsys):
     run("query", "unlisted_hosts", odd_dir)
     assert "x.test" in capsys.readouterr().out
