@@ -1,9 +1,12 @@
 """All markup here is made up, and some of it is deliberately malformed."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from sitesift.functions.pages import page_links, page_text, readable_text, response_verdict
+from tests.brute_force.web import Page
 from tests.helpers import rows_of
 
 VERDICTS = {
@@ -63,3 +66,22 @@ def test_cases(spark, function, cases):
     pages = spark.createDataFrame([(html,) for html in cases], "html binary")
     found = [value for (value,) in rows_of(pages.select(function(F.col("html"))))]
     assert [tuple(v.values()) if isinstance(v, dict) else v for v in found] == list(cases.values())
+
+
+def test_random_markup_equals_the_standard_librarys_parser(spark):
+    pieces = (
+        b"<p>|</p>|<BODY class='a>b'>|</body>|<nav>|</nav>|<footer>|</FOOTER>|<meta x=1>|<br/>|"
+        b"<title>a &amp; b</title>|<script>1<2 && '</p>'</script>|<style>a>b{}</style>|"
+        b'<a href=" /x?a=1&amp;b=2 ">|<A HREF=y>|<a href="#z">|</a>|<base href=/b/>|<!-- <p> -->|'
+        b"word|two words| |\n|&eacute;|&#x3a3;|&lt;|1 < 2|caf\xc3\xa9|\xff"
+    ).split(b"|")
+    chance = random.Random(1)
+    pages = [b"".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(3_000)]
+    html = F.col("html")
+    table = spark.createDataFrame([(page,) for page in pages], "html binary")
+    found = rows_of(table.select(page_text(html), readable_text(html), page_links(html)))
+    for markup, (text, readable, links) in zip(pages, found, strict=True):
+        page = Page(markup)
+        assert text == {"title": page.title, "body": page.body}, markup
+        assert readable["body"] == page.readable, markup
+        assert set(links["hrefs"]) == set(page.hrefs) - {"#z"}, markup
