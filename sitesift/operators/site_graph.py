@@ -27,6 +27,7 @@ from sitesift.scaling import (
 _EDGE = ["host", "src_url", "dst_url"]
 _PAGE = ["host", "url"]
 _BLOCK = ["host", "block"]
+_FIRST_PASSES = 4
 
 
 def _large_hosts(edges: DataFrame) -> Measured:
@@ -42,31 +43,55 @@ def _split_by_size(rows: DataFrame, large_hosts: Measured) -> tuple[DataFrame, D
 
 def reachable_pages(starts: DataFrame, edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every page ``host, url`` that edges lead to from ``starts``, at its least ``depth``."""
-    edges = materialize(edges.select(_EDGE))
+    near_enough = F.lit(True) if max_depth is None else F.col("depth") <= max_depth
     starts = starts.select(*_PAGE, F.lit(0).alias("depth"))
+    return _explore(starts, materialize(edges.select(_EDGE)), near_enough, _FIRST_PASSES)
+
+
+def _explore(starts: DataFrame, edges: DataFrame, near_enough: Column, passes: int) -> DataFrame:
+    """The least depths from pages that have a ``depth`` already.
+
+    After some passes, the bulk of a large host is settled. What remains, such as a long chain,
+    is then explored as a smaller graph of its own, which often fits into one block.
+    """
     large_hosts = _large_hosts(edges.select("host").unionByName(starts.select("host")))
     small_edges, large_edges = _split_by_size(edges, large_hosts)
     small_starts, large_starts = _split_by_size(starts, large_hosts)
-    depths = _explore_blocks(small_edges, small_starts, ["host"])
-    near_enough = F.lit(True) if max_depth is None else F.col("depth") <= max_depth
-    if not large_hosts.empty:
-        depths = depths.unionByName(_explore_across_blocks(large_starts, large_edges, near_enough))
-    return depths.where(near_enough)
+    depths = _explore_blocks(small_edges, small_starts, ["host"]).where(near_enough)
+    if large_hosts.empty:
+        return depths
+
+    known, open_from = _explore_across_blocks(large_starts, large_edges, near_enough, passes)
+    if open_from is not None:
+        is_open = F.col("depth") >= open_from
+        settled = known.where(~is_open).selectExpr("host", "url AS src_url")
+        rest = materialize_table(lookup_join(large_edges, settled, settled.columns, "left_anti"))
+        further = _explore(known.where(is_open), rest, near_enough, 2 * passes)
+        known = known.unionByName(further).groupBy(_PAGE).agg(F.min("depth").alias("depth"))
+    return depths.unionByName(known)
 
 
-def _explore_across_blocks(starts: DataFrame, edges: DataFrame, near_enough: Column) -> DataFrame:
-    """Block-centric search (Tian et al., 2013): blocks hand over improved depths until none do.
+def _explore_across_blocks(
+    starts: DataFrame, edges: DataFrame, near_enough: Column, passes: int
+) -> tuple[DataFrame, int | None]:
+    """Block-centric search (Tian et al., 2013): in each pass, blocks hand over improved depths.
 
-    Blocks are ranges of URLs. Pages mostly link to neighbours in that order, so a long chain of
-    pages costs one pass per block that it enters and not one per page.
+    Blocks are ranges of URLs, since pages mostly link to neighbours in that order. Returns the
+    depths so far, and the least depth whose links remain to be followed, if any.
     """
+
+    def waiting(pages: DataFrame) -> Measured:
+        return measure(pages, least_depth=F.min("depth"))
+
     numbered = number_rows(edges, "host", ["src_url", "dst_url"], "edge_no", start=0)
     block = F.floor(F.col("edge_no") / rows_per_task(edges))
     blocks = materialize_table(numbered.select(*_EDGE, block.alias("block")))
     entrances = materialize_table(blocks.selectExpr(*_BLOCK, "src_url AS url").distinct())
-    known, frontier = starts, measure(starts.join(entrances, _PAGE))
+    known, frontier = starts, waiting(starts.join(entrances, _PAGE))
     with loop_state() as advance:
-        while not frontier.empty:
+        for _ in range(passes):
+            if frontier.empty:
+                break
             awake = frontier.rows.select(_BLOCK).distinct()
             found = _explore_blocks(lookup_join(blocks, awake, _BLOCK), frontier.rows, _BLOCK)
             # Known depths have a null block, which sorts first: only a real gain names a block.
@@ -78,8 +103,8 @@ def _explore_across_blocks(starts: DataFrame, edges: DataFrame, near_enough: Col
             )
             known = best.drop("found_in")
             handed_over = best.join(entrances, _PAGE).where("block != found_in")
-            frontier = measure(handed_over.drop("found_in"))
-        return materialize(known)
+            frontier = waiting(handed_over.drop("found_in"))
+        return materialize(known), frontier.metrics["least_depth"]
 
 
 def _explore_blocks(edges: DataFrame, frontier: DataFrame, block: list[str]) -> DataFrame:

@@ -1,4 +1,6 @@
 import random
+from itertools import pairwise
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -8,9 +10,10 @@ from sitesift.operators import crawl_audits, links, robots, site_graph, visits
 from sitesift.operators.link_rank import link_rank
 from sitesift.plans import crawling, page_store
 from sitesift.queries import inputs
+from sitesift.scaling import ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import load, table_path
 from tests.brute_force.web import robots_allow
-from tests.helpers import as_if_huge, assert_same_rows, rows_of, stop_here
+from tests.helpers import as_if_huge, assert_same_rows, rows_of, settings, stop_here
 
 BUDGET = 7
 
@@ -70,6 +73,20 @@ def test_hosts_too_large_for_one_task(spark, odd_dir, expected):
         assert_same_rows(site_graph.reachable_pages(starts, edges, max_depth=2), near)
 
 
+def test_a_long_chain_in_a_large_host_takes_few_passes(spark, monkeypatch):
+    names = [f"{n:04}" for n in random.Random(1).sample(range(4_000), 4_000)]
+    chain, bulk = ["root", *names[:400]], names[400:]
+    pairs = [*pairwise(chain), *(("root", page) for page in bulk), *pairwise(bulk)]
+    edges = spark.createDataFrame([("a.test", *p) for p in pairs], ["host", "src_url", "dst_url"])
+    starts = spark.createDataFrame([("a.test", "root")], ["host", "url"])
+    passes = Mock(wraps=site_graph._explore_blocks)
+    monkeypatch.setattr(site_graph, "_explore_blocks", passes)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        depths = dict(rows_of(site_graph.reachable_pages(starts, edges).drop("host")))
+    assert depths == dict.fromkeys(bulk, 1) | {page: depth for depth, page in enumerate(chain)}
+    assert passes.call_count < 10
+
+
 def test_link_rank_without_broadcasts(spark, odd_dir, expected):
     with as_if_huge(spark):
         ranks = link_rank(load(spark, odd_dir, "page_links"), iterations=3)
