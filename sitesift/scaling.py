@@ -61,6 +61,18 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return _write_and_read(df, scratch_path(df.sparkSession, "table"))
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize_table`` whose tables are removed when the block ends."""
+    with ExitStack() as folders:
+
+        def keep(df: DataFrame) -> DataFrame:
+            path = folders.enter_context(scratch_folder(df.sparkSession, "table"))
+            return _write_and_read(df, path)
+
+        yield keep
+
+
 @contextmanager
 def loop_state() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize_table`` for loops, whose table lasts only until its next one is written."""
@@ -158,6 +170,13 @@ def lookup_join(
     return _salted_join(rows, lookup.rows, on, how, hot)
 
 
+def key_join(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str) -> DataFrame:
+    """``lookup_join`` on a key that few rows share, so that ``rows`` is always read just once."""
+    if not isinstance(lookup, Measured):
+        lookup = measure(lookup)
+    return rows.join(F.broadcast(lookup.rows) if lookup.small else lookup.rows, key, how)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], lookup: DataFrame) -> DataFrame:
     """The keys on which a join makes more than ``rows_per_task`` rows, and their number of salts.
 

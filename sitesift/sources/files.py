@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from sitesift.session import scratch_path
@@ -15,6 +16,16 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\,])", r"\\\1", path)
 
 
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified location, for use inside tasks.
+
+    As with Spark's own readers, a ``file:`` location must be mounted on every machine.
+    """
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 class Files:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
@@ -67,9 +78,12 @@ class Files:
         found = self._fs.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
 
     def write_whole(self, path: str, pieces: Iterable[bytes | str], replace: bool) -> None:
         """Make a file appear at once. A piece is literal bytes, or the path of a file to copy.
