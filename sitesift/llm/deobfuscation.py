@@ -48,13 +48,14 @@ def _marked(names: str) -> str:
 
 
 _MARKED_AT, _MARKED_DOT = _marked(f"{_AT}|@"), _marked(rf"{_DOT}|\.")
-_HIDDEN_DOT = rf"{_MARKED_DOT}| (?:{_DOT}|\.) "
-# "Look at example.com" is prose. A bare "at" is a sign only before a domain with a hidden dot.
-_BEFORE_HIDDEN_DOT = rf"[a-z0-9.-]+(?:{_HIDDEN_DOT})"
+_NAMED_DOT = rf"{_MARKED_DOT}| (?:{_DOT}) "
+_HIDDEN_DOT = rf"{_NAMED_DOT}| \. "
+# "Look at example.com" is prose. A bare "at" is a sign only before a domain with a named dot.
+_BEFORE_NAMED_DOT = rf"[a-z0-9.-]+(?:{_NAMED_DOT})"
 _LOUD_AT = rf"{_MARKED_AT}| @ |(?-i: AT )[a-z0-9-]+\.(?-i:[a-z])"
 _HIDDEN_SIGN = re.compile(
     rf"(?<=[a-z0-9])(?:(?P<at>{_MARKED_AT}| @ |(?-i: AT (?=[a-z0-9-]+\.[a-z]))"
-    rf"| (?:{_AT}) (?={_BEFORE_HIDDEN_DOT}))|{_HIDDEN_DOT})(?=[a-z0-9])",
+    rf"| (?:{_AT}) (?={_BEFORE_NAMED_DOT}))|{_HIDDEN_DOT})(?=[a-z0-9])",
     re.I,
 )
 
