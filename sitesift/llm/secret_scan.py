@@ -64,7 +64,7 @@ COMMON_IDENTIFIERS = tuple(
     redacted refresh replace repository request required reset resource response result sample
     secret secure security server service session settings signature signing storage store string
     system test timeout token type update user username validate value variable vault verify
-    version with your""".split()
+    version with your access_token api_key client_secret goes_here private_key your_api_key""".split()
 )
 
 
