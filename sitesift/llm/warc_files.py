@@ -109,7 +109,7 @@ def _file_records(location: str) -> Iterator[dict]:
     with system.open_input_file(path) as file:
         zipped = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
         file.seek(0)
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if zipped else file, 1 << 16)
+        stream = gzip.GzipFile(fileobj=file) if zipped else io.BufferedReader(file, 1 << 20)
         try:
             while header := _read_header(stream):
                 length = int(dict(header)["content-length"])
