@@ -36,7 +36,7 @@ _NAME_END = rf"(?=[{_BLANKS}/>])"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))"
 # An empty <title/>, as inline images often have it, does not swallow the rest of the page.
 _TEXT_ONLY_ELEMENT = (
-    rf"<(?!title[{_BLANKS}]*/>)(script|style|title|textarea){_NAME_END}{_ATTRIBUTES}>?"
+    rf"<(?!title[{_BLANKS}]*/>)(script|style|title){_NAME_END}{_ATTRIBUTES}>?"
     rf"(.*?)(?:</\1{_NAME_END}{_ATTRIBUTES}>?|\Z)"
 )
 _TAG = rf"<(/?[a-z][^{_BLANKS}/>]*+)({_ATTRIBUTES})>"
@@ -131,13 +131,20 @@ def _unescape(text: str, in_attribute: bool = False) -> str:
 
 
 def _body(pieces: list[_Piece]) -> list[_Piece]:
-    """The pieces from the first one that cannot be part of a head."""
+    """The pieces from the first one that cannot be part of a head.
+
+    A container such as ``noscript`` keeps its content in the head only if it is closed there
+    and the page has a body tag. Otherwise that content may be all the body there is.
+    """
+    tags = [tag for tag, _, _ in pieces]
+    head_end = next((n for n, tag in enumerate(tags) if tag in ("/head", "body")), len(tags))
+    last_in_head = dict(zip(tags, range(head_end))) if "body" in tags else {}
     awaited = None
     for place, (tag, _, text) in enumerate(pieces):
-        if awaited and tag != "body":
+        if awaited:
             awaited = None if tag == awaited else awaited
-        elif tag in _HEAD_CONTAINERS:
-            awaited = f"/{tag}"
+        elif tag in _HEAD_CONTAINERS and place < head_end:
+            awaited = f"/{tag}" if last_in_head.get(f"/{tag}", 0) > place else None
         elif not tag and text.strip(_BLANKS):
             return [("", "", text.lstrip(_BLANKS)), *pieces[place + 1 :]]
         elif tag and tag not in _HEAD_TAGS and not tag.startswith("/"):

@@ -96,8 +96,12 @@ def valid(text):
 class Page(HTMLParser):
     """``title``, ``body``, ``readable`` text, ``bases`` and ``hrefs`` of a response."""
 
+    CDATA_CONTENT_ELEMENTS, RCDATA_CONTENT_ELEMENTS = ("script", "style"), ("title",)
+
     def __init__(self, content):
         super().__init__()
+        self.head_over, self.containers = False, []
+        self.has_body_tag = b"<body" in content.lower()
         self.title = self.body = self.readable = ""
         self.bases, self.hrefs, self.open, self.in_body = [], [], [], False
         self.feed(content.decode(errors="surrogateescape"))
@@ -108,7 +112,11 @@ class Page(HTMLParser):
         self.readable = valid(" ".join(filter(None, re.split(f"[{BLANKS}]", self.readable))))
 
     def handle_starttag(self, tag, attrs):
-        self.in_body |= tag not in "html head title meta link base script style".split()
+        self.head_over |= tag == "body"
+        if tag in ("noscript", "noframes", "template") and not (self.head_over or self.in_body):
+            self.containers.append(tag)
+        else:
+            self.in_body |= tag not in "html head title meta link base script style".split()
         self.open.append(tag)
         self.readable += " "
         hrefs = [(value or "").strip(BLANKS) for name, value in attrs if name == "href"]
@@ -116,6 +124,11 @@ class Page(HTMLParser):
             (self.hrefs if tag == "a" else self.bases).extend(map(valid, hrefs[:1]))
 
     def handle_endtag(self, tag):
+        self.head_over |= tag == "head"
+        if tag in self.containers and self.has_body_tag and not self.head_over:
+            self.body, self.readable, self.in_body = "", "", False
+            self.open = [name for name in self.open if name not in ("nav", "footer")]
+            del self.containers[self.containers.index(tag) :]
         self.readable += " "
         if tag in self.open:
             self.open.remove(tag)

@@ -1,6 +1,7 @@
 """All markup here is made up, and some of it is deliberately malformed."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ TEXTS = {
     b"<title>vector<int></title><body>x": ("vector<int>", "x"),
     b"<body><svg><title/></svg>x<p>y": ("", "xy"),
     b"<head><noscript><img src=x></noscript> <script>s</script></head><body>x": ("", "x"),
+    b"<html><head><title>t</title><noscript><link></head><p>hello world</p>": ("t", "hello world"),
+    b"<html><head></head><noscript>Enable JS</noscript><p>x": ("", "Enable JSx"),
+    b"<template><p>never closed<body>!": ("", "never closed!"),
+    b"<textarea>a<b>c</b></textarea>": ("", "ac"),
     b"<p alt='>' b=\">\" c=d'e>1 < 2<!-->x<!-- never closed": ("", "1 < 2x"),
     b"<p>&#1;&#128;&#x110000;&notit;&#" + b"9" * 5_000 + b";": ("", "\x01€�¬it;�"),
     b"<title>caf\xe9</title><p>fine": ("", "fine"),
@@ -73,10 +78,14 @@ def test_random_markup_equals_the_standard_librarys_parser(spark):
         b"<p>|</p>|<BODY class='a>b'>|</body>|<nav>|</nav>|<footer>|</FOOTER>|<meta x=1>|<br/>|"
         b"<title>a &amp; b</title>|<script>1<2 && '</p>'</script>|<style>a>b{}</style>|"
         b'<a href=" /x?a=1&amp;b=2 ">|<A HREF=y>|<a href="#z">|</a>|<base href=/b/>|<!-- <p> -->|'
+        b"<head>|</head>|<noscript>|</noscript>|<noframes>|</noframes>|<template>|</template>|"
+        b"<textarea>|</textarea>|"
         b"word|two words| |\n|&eacute;|&#x3a3;|&lt;|1 < 2|caf\xc3\xa9|\xff"
     ).split(b"|")
     chance = random.Random(1)
     pages = [b"".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(3_000)]
+    heads = [piece for piece in pieces if re.search(b"head|no|template|BODY|word|<p>$", piece)]
+    pages += [b"".join(chance.choices(heads, k=chance.randrange(10))) for _ in range(3_000)]
     html = F.col("html")
     table = spark.createDataFrame([(page,) for page in pages], "html binary")
     found = rows_of(table.select(page_text(html), readable_text(html), page_links(html)))
