@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.functions.expressions import computed_once, fields_of
+from sitesift.functions.expressions import computed_once
 from sitesift.functions.pages import page_links
 from sitesift.functions.urls import canonical_url, host_of, is_web_url, resolve_url, url_parts
 from sitesift.limits import CRAWL_DELAY_MS, MAX_VISITS_PER_HOST
@@ -17,7 +17,7 @@ from sitesift.operators.visits import (
     stored_fetches,
     triage,
     visits_among,
-    with_responses,
+    with_parsed,
 )
 from sitesift.scaling import Measured, lookup_join, materialize
 
@@ -38,9 +38,9 @@ def extract_links(sources: DataFrame, fetches: DataFrame) -> DataFrame:
     # Each page is one row, so its repeated links go without a shuffle.
     targets = F.array_distinct(F.array_compact(F.transform("hrefs", target)))
     return (
-        with_responses(sources, fetches)
+        with_parsed(sources.select("fetch_id", "raw_url", "url", "host"), fetches, page_links)
         .withColumnsRenamed({"url": "src_url", "host": "src_host"})
-        .select(*source, own_parts, fields_of(page_links(F.col("html"))))
+        .select(*source, own_parts, "base", "hrefs")
         .select(*source, "hrefs", base_parts)
         .select(*source, F.explode(targets).alias("dst_url"))
         .select("src_url", "dst_url", "src_host", host_of(F.col("dst_url")).alias("dst_host"))

@@ -1,14 +1,14 @@
 """From a log of fetches to visits, and from visits to pages.
 
-Every decision is made on narrow rows. The responses themselves are joined in last, and only
-for the fetches that are kept.
+Every decision is made on narrow rows. A response is parsed in the task that reads it, so only
+its text or links are ever shuffled.
 """
 
 from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.expressions import fields_of
@@ -16,7 +16,7 @@ from sitesift.functions.pages import page_text, response_bytes, response_verdict
 from sitesift.functions.urls import canonical_url
 from sitesift.limits import MAX_VISITS_PER_HOST
 from sitesift.operators.numbering import number_rows
-from sitesift.scaling import materialize
+from sitesift.scaling import key_join, materialize, measure
 
 # What can become of a fetch, in the order in which it is decided.
 OUTCOMES = (
@@ -30,6 +30,7 @@ OUTCOMES = (
     "stored",
 )
 TRIAGE_COLUMNS = ["fetch_id", "raw_url", "url", "host", "status", "verdict"]
+_PAGES_PER_RUN = 20_000
 
 # Turns a response's bytes into ``struct<title, body>``.
 Extractor = Callable[[Column], Column]
@@ -159,40 +160,56 @@ def dropped_fetches(outcomes: DataFrame) -> DataFrame:
 
 
 def html_responses(fetches: DataFrame) -> DataFrame:
-    """``fetch_id, html`` of the distinct fetches whose verdict is ``html``."""
-    pages = fetches.where(response_verdict(F.col("html")) == "html")
-    return pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    """``fetch_id, html`` of the fetches whose verdict is ``html``, repeated rows included."""
+    return fetches.where(response_verdict(F.col("html")) == "html").select("fetch_id", "html")
 
 
-def with_responses(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add ``html`` to rows that each name a different HTML response by ``fetch_id``."""
-    # Removing repeats has partitioned and sorted the responses already.
-    return html_responses(fetches).hint("merge").join(chosen, "fetch_id")
+def _parsed(responses: DataFrame, parse: Extractor) -> DataFrame:
+    parsed = responses.select("fetch_id", fields_of(parse(F.col("html"))))
+    return parsed.dropDuplicates(["fetch_id"])
+
+
+def with_parsed(chosen: DataFrame, fetches: DataFrame, parse: Extractor) -> DataFrame:
+    """Add the fields of ``parse`` to rows that each name a different successful HTML fetch.
+
+    If there are too many ids to broadcast, the other successful fetches are parsed in vain,
+    which costs less than shuffling the markup.
+    """
+    wanted = measure(chosen)
+    responses = html_responses(fetches.where(F.col("status").between(200, 299)))
+    if (ids := wanted.ids("fetch_id")).small:
+        responses = key_join(responses, ids, "fetch_id", "left_semi")
+    return key_join(_parsed(responses, parse), wanted, "fetch_id", "inner")
 
 
 def extract_text(fetches: DataFrame, extract: Extractor = page_text) -> DataFrame:
     """``fetch_id, title, body`` of every distinct HTML response, whatever its status."""
-    return html_responses(fetches).select("fetch_id", fields_of(extract(F.col("html"))))
+    return _parsed(html_responses(fetches), extract)
 
 
 def to_pages(chosen: DataFrame, fetches: DataFrame, extract: Extractor = page_text) -> DataFrame:
     """Add ``title`` and ``body`` to visits, whose ``fetch_id`` becomes the ``doc_id``."""
-    text = fields_of(extract(F.col("html")))
-    pages = with_responses(chosen, fetches).select(*chosen.columns, text)
-    return pages.withColumnRenamed("fetch_id", "doc_id")
+    return with_parsed(chosen, fetches, extract).withColumnRenamed("fetch_id", "doc_id")
 
 
-def number_visited_pages(pages: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id, host, page_no, url, title, body`` for pages that are within a visit budget.
+def numbered_pages(
+    chosen: DataFrame,
+    fetches: DataFrame,
+    extract: Extractor = page_text,
+    first_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """``doc_id, host, page_no, url, title, body`` for a stored table of HTML visits.
 
     A host's pages are numbered from 0 by the columns ``first_by``, which are kept, and then by
-    ``doc_id``. The budget bounds each host, so a plain window is safe here, and it leaves the
-    rows grouped by host for the store.
+    ``doc_id``. The text joins them afterwards, and ends up grouped by host for the store, with
+    a large host split into runs of page numbers.
     """
-    page_no = F.row_number().over(Window.partitionBy("host").orderBy(*first_by, "doc_id")) - 1
-    return pages.select(
-        "doc_id", "host", page_no.cast("long").alias("page_no"), "url", "title", "body", *first_by
-    )
+    numbered = number_rows(chosen, "host", [*first_by, "fetch_id"], "page_no", start=0)
+    narrow = numbered.select("fetch_id", "host", "page_no", "url", *first_by)
+    # With a null key, a first run goes to the partition that the whole host would go to.
+    later_run = F.expr(f"nullif(page_no div {_PAGES_PER_RUN}, 0)")
+    pages = to_pages(narrow, fetches, extract).repartition("host", later_run)
+    return pages.select("doc_id", "host", "page_no", "url", "title", "body", *first_by)
 
 
 def ingest(
@@ -203,4 +220,4 @@ def ingest(
 ) -> DataFrame:
     """One numbered page per HTML visit within its host's budget. See ``triage`` for ``keep``."""
     outcomes = triage(fetch_log(fetches), budget, keep)
-    return number_visited_pages(to_pages(stored_fetches(outcomes), fetches, extract))
+    return numbered_pages(materialize(stored_fetches(outcomes)), fetches, extract)

@@ -44,10 +44,10 @@ def write_ingested(
 ) -> None:
     """The tables of ``ingest_fetches``."""
     outcomes = materialize(visits.triage(visits.fetch_log(fetches), budget, keep))
-    pages = visits.to_pages(visits.stored_fetches(outcomes), fetches, extract)
+    stored = visits.stored_fetches(outcomes)
     run_together(
         draft.spark,
-        lambda: write_pages(draft, visits.number_visited_pages(pages)),
+        lambda: write_pages(draft, visits.numbered_pages(stored, fetches, extract)),
         lambda: draft.write("rejects", visits.dropped_fetches(outcomes)),
     )
 
@@ -139,8 +139,8 @@ def crawl_sites(
 
     def keep_pages(draft: Draft) -> None:
         counted = number_rows(visited, "host", ["depth", "fetch_id"], "visit_no", first=budget)
-        pages = visits.to_pages(counted.where(F.col("verdict") == "html"), fetches)
-        write_pages(draft, visits.number_visited_pages(pages, first_by=("depth",)))
+        kept = materialize(counted.where(F.col("verdict") == "html"))
+        write_pages(draft, visits.numbered_pages(kept, fetches, first_by=("depth",)))
 
     return store.build_once(inputs | {"budget": budget}, keep_pages)
 

@@ -112,6 +112,11 @@ class Measured:
         """A table derived from this one, and known to be at most ``growth`` times as large."""
         return Measured(derive(self.rows), self.max_bytes * growth, self.metrics)
 
+    def ids(self, column: str) -> "Measured":
+        """Just one column of fixed width, which may be small although the whole table is not."""
+        n_bytes = min(self.max_bytes, _BYTES_PER_VALUE * self.metrics["n_rows"])
+        return Measured(self.rows.select(column), n_bytes, self.metrics)
+
     def where(self, condition: Column | str) -> "Measured":
         return self.view(lambda rows: rows.where(condition))
 
