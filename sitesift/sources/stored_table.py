@@ -78,8 +78,16 @@ class StoredTable:
 
     def compact(self) -> None:
         """Merge all parts into a new base."""
-        if len(self.parts) > 1:
-            self.parts = [self._merge_from(0)]
+        if len(self.parts) < 2:
+            return
+        rows = self.read()
+        if self.group_by:
+            rows = rows.hint("rebalance", self.group_by)
+        elif self.order:
+            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(self.order)
+        else:
+            rows = rows.hint("rebalance")
+        self.parts = [self._save_base(rows)]
 
     def _check_columns(self, rows: DataFrame) -> None:
         own = {column.name: column.dataType.simpleString() for column in self.schema}
@@ -132,29 +140,7 @@ class StoredTable:
     def _add(self, part: Part) -> None:
         self.parts = [*self.parts, part]
         if len(self.parts) > MAX_PARTS:
-            first = self._first_to_merge()
-            self.parts = [*self.parts[:first], self._merge_from(first)]
-
-    def _first_to_merge(self) -> int:
-        """An old part is rewritten only once the newer ones outweigh it, which is rare."""
-        files = Files(self.spark, self.data_dir)
-        sizes = [files.size(f"{self.data_dir}/{part.rows}") for part in self.parts]
-        outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
-        return next(outweighed, len(sizes) - 2)
-
-    def _merge_from(self, first: int) -> Part:
-        parts = self.parts[first:]
-        rows = self._current_rows(parts, [self._scan(part.rows) for part in parts])
-        if first == 0 and self.group_by:
-            return self._save_base(rows.hint("rebalance", self.group_by))
-        if self.order:
-            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(self.order)
-        else:
-            rows = rows.hint("rebalance")
-        replaced = self._replaced_keys(parts)
-        if first == 0 or replaced is None:
-            return Part(self._save(rows))
-        return Part(self._save(rows), self._save(replaced.select(self.key).distinct()))
+            self.compact()
 
 
 def _bucket_of(value: Column, n_buckets: int) -> Column:
