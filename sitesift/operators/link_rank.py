@@ -1,10 +1,15 @@
 """PageRank (Brin and Page, 1998) over all known URLs."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.urls import is_web_url
-from sitesift.scaling import Measured, hot_keys, lookup_join, materialize, measure
+from sitesift.scaling import Measured, lookup_join, materialize, measure
+from sitesift.session import shuffle_width
 
 _TARGETS_PER_ROW = 1_000
 
@@ -21,7 +26,6 @@ def link_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = measure(_degrees(pairs).withColumn("node", F.monotonically_increasing_id()))
     n_nodes = max(nodes.metrics["n_rows"], 1)
     out_links = materialize(_out_links(pairs, nodes))
-    hot = None if nodes.small else hot_keys(out_links, ["node"], nodes.rows)
 
     # A score is the ``base`` that every node gets, plus the damped ``inflow`` of its links. The
     # two parts are passed on separately. That keeps the changing base out of the large stages,
@@ -31,19 +35,40 @@ def link_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     parts = "of_base", "of_inflow"
     sent = 1 / F.col("out_degree"), damped / F.col("out_degree"), F.explode("targets")
     totals = {part: F.coalesce(F.sum(part), F.lit(0.0)) for part in parts}
-    for _ in range(iterations):
-        shares = lookup_join(out_links, inflow, ["node"], "left", hot).select(*sent)
-        summed = shares.toDF(*parts, "node").groupBy("node").sum(*parts).toDF("node", *parts)
-        received = measure(summed, **totals)
-        total = base * received.metrics["of_base"] + received.metrics["of_inflow"]
-        inflow = received.select("node", F.expr(f"{base!r}D * of_base + of_inflow AS inflow"))
-        # Whatever does not flow along links is shared by all, so the scores keep summing to 1.
-        base = (1 - damping * total) / n_nodes
+    with _inflow_joiner(out_links, nodes.small) as with_inflow:
+        for _ in range(iterations):
+            shares = with_inflow(inflow).select(*sent)
+            summed = shares.toDF(*parts, "node").groupBy("node").sum(*parts).toDF("node", *parts)
+            received = measure(summed, **totals)
+            total = base * received.metrics["of_base"] + received.metrics["of_inflow"]
+            inflow = received.select("node", F.expr(f"{base!r}D * of_base + of_inflow AS inflow"))
+            # What does not flow along links is shared by all, so the scores keep summing to 1.
+            base = (1 - damping * total) / n_nodes
     return nodes.rows.join(inflow.rows, "node", "left").select(
         "url", (base + damped).alias("score"), "in_degree", "out_degree"
     )
 
 
+@contextmanager
+def _inflow_joiner(out_links: DataFrame, small: bool) -> Iterator[Callable[[Measured], DataFrame]]:
+    """A join of the links with each iteration's inflow, in which only the inflow moves.
+
+    A large graph is partitioned once, by row so that a page with very many links is spread.
+    What a lost executor held of it is rebuilt from the checkpoint.
+    """
+    if small:
+        yield lambda inflow: lookup_join(out_links, inflow, ["node"], "left")
+        return
+    key, width = ["node", "row_no"], shuffle_width(out_links.sparkSession)
+    placed = out_links.repartition(width, *key).sortWithinPartitions(key)
+    placed.persist(StorageLevel.DISK_ONLY).count()
+    rows = materialize(out_links.select(key))
+    try:
+        yield lambda inflow: placed.join(rows.join(inflow.rows, "node").hint("merge"), key, "left")
+    finally:
+        placed.unpersist()
+
+
 def _degrees(pairs: DataFrame) -> DataFrame:
     counts = F.col("src_url") != F.col("dst_url")
     ends = pairs.select(
@@ -56,11 +81,11 @@ def _degrees(pairs: DataFrame) -> DataFrame:
 
 
 def _out_links(pairs: DataFrame, nodes: Measured) -> DataFrame:
-    """``node, out_degree, targets``. A page with very many links takes several rows."""
+    """``node, out_degree, row_no, targets``. A page with very many links takes several rows."""
     sources = nodes.view(lambda n: n.select(F.col("url").alias("src_url"), "node", "out_degree"))
     targets = nodes.view(lambda n: n.select("url", "node").toDF("dst_url", "target"))
     edges = pairs.where(F.col("src_url") != F.col("dst_url"))
     numbered = lookup_join(lookup_join(edges, targets, ["dst_url"]), sources, ["src_url"])
     row_no = F.pmod(F.xxhash64("target"), F.ceil(F.col("out_degree") / _TARGETS_PER_ROW))
     grouped = numbered.groupBy("node", "out_degree", row_no.alias("row_no"))
-    return grouped.agg(F.collect_list("target").alias("targets")).drop("row_no")
+    return grouped.agg(F.collect_list("target").alias("targets"))

@@ -6,9 +6,7 @@ one block and are finished in one pass, however deep they are. Larger hosts are
 they take further passes.
 """
 
-import heapq
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +26,7 @@ _EDGE = ["host", "src_url", "dst_url"]
 _PAGE = ["host", "url"]
 _BLOCK = ["host", "block"]
 _FIRST_PASSES = 4
+_UNREACHED = np.iinfo(np.int32).max
 
 
 def _large_hosts(edges: DataFrame) -> Measured:
@@ -111,36 +110,43 @@ def _explore_blocks(edges: DataFrame, frontier: DataFrame, block: list[str]) ->
     """Within each block, the least depth of all pages that its frontier pages lead to."""
 
     def explore(key: tuple, links: pa.Table, entered: pa.Table) -> pa.Table:
-        depths = _least_depths(links, entered)
-        columns = {name: pa.repeat(value, len(depths)) for name, value in zip(block, key)}
-        columns["url"] = pa.array(depths.keys(), pa.string())
-        columns["depth"] = pa.array(depths.values(), pa.int32())
-        return pa.table(columns)
+        urls, *numbered = _number_urls(links["src_url"], links["dst_url"], entered["url"])
+        depths = _least_depths(len(urls), *numbered, entered["depth"].to_numpy())
+        reached = np.flatnonzero(depths < _UNREACHED)
+        columns = {name: pa.repeat(value, len(reached)) for name, value in zip(block, key)}
+        return pa.table(columns | {"url": urls.take(reached), "depth": depths[reached]})
 
     frontier = frontier.select(*block, "url", "depth")
     blocks = edges.groupBy(block).cogroup(frontier.groupBy(block))
     return blocks.applyInArrow(explore, frontier.schema.toNullable())
 
 
-def _least_depths(links: pa.Table, entered: pa.Table) -> dict[str, int]:
-    targets = defaultdict(list)
-    for source, target in zip(_values(links, "src_url"), _values(links, "dst_url")):
-        targets[source].append(target)
-    depths = dict(zip(_values(entered, "url"), _values(entered, "depth")))
-    waiting = sorted((depth, url) for url, depth in depths.items())
-    while waiting:
-        depth, url = heapq.heappop(waiting)
-        for target in targets.pop(url, ()):
-            if depths.get(target, depth + 2) > depth + 1:
-                depths[target] = depth + 1
-                heapq.heappush(waiting, (depth + 1, target))
+def _number_urls(*columns: pa.ChunkedArray) -> tuple:
+    """The distinct URLs of some columns, followed by each column as numbers of those."""
+    chunks = [chunk for column in columns for chunk in column.chunks]
+    encoded = pa.chunked_array(chunks, pa.string()).combine_chunks().dictionary_encode("encode")
+    bounds = np.cumsum([len(column) for column in columns[:-1]])
+    return encoded.dictionary, *np.split(encoded.indices.to_numpy(), bounds)
+
+
+def _least_depths(
+    n_pages: int, sources: np.ndarray, targets: np.ndarray, entered: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """Follow the links of all pages whose depth has just improved, until none does."""
+    targets = targets[np.argsort(sources)]
+    degrees = np.bincount(sources, minlength=n_pages)
+    ends, depths = np.cumsum(degrees), np.full(n_pages, _UNREACHED, np.int32)
+    while len(entered):
+        np.minimum.at(depths, entered, at)
+        improved = np.unique(entered)
+        n_links = degrees[improved]
+        links = np.repeat(ends[improved] - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
+        offered = np.repeat(depths[improved] + 1, n_links)
+        better = offered < depths[targets[links]]
+        entered, at = targets[links[better]], offered[better]
     return depths
 
 
-def _values(table: pa.Table, column: str) -> list:
-    return table[column].to_numpy().tolist()
-
-
 def orphan_pages(pages: DataFrame, starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``doc_id, host, url, n_sources`` of the stored pages that no start URL leads to.
 
@@ -214,18 +220,13 @@ def _renamed(edges: DataFrame, merges: Measured, end: str) -> DataFrame:
 
 
 def _unite(key: tuple, links: pa.Table) -> pa.Table:
-    """Union-find over one host's edges."""
-    parents = {}
-
-    def leader(url: str) -> str:
-        while (parent := parents.setdefault(url, url)) != url:
-            parents[url] = parents[parent]
-            url = parent
-        return url
-
-    for source, target in zip(_values(links, "src_url"), _values(links, "dst_url")):
-        parents[leader(target)] = leader(source)
-    urls = list(parents)
-    return pa.table(
-        {"host": pa.repeat(key[0], len(urls)), "url": urls, "leader": [leader(u) for u in urls]}
-    )
+    """One host's islands: hook each leader to its lowest neighbour, then jump pointers."""
+    urls, left, right = _number_urls(links["src_url"], links["dst_url"])
+    leaders = np.arange(len(urls), dtype=np.int32)
+    while len(apart := np.flatnonzero(left != right)):
+        left, right = left[apart], right[apart]
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while ((further := leaders[leaders]) != leaders).any():
+            leaders = further
+        left, right = leaders[left], leaders[right]
+    return pa.table({"host": pa.repeat(key[0], len(urls)), "url": urls, "leader": urls.take(leaders)})
