@@ -17,7 +17,7 @@ from sitesift.functions.records import (
 from sitesift.functions.text import cap_bytes, or_empty, strict_utf8
 from sitesift.limits import BODY_BYTES, MAX_PAGES_PER_DOMAIN, TITLE_BYTES
 from sitesift.operators.numbering import number_rows
-from sitesift.scaling import lookup_join, measure
+from sitesift.scaling import Measured, key_join, lookup_join, materialize, measure
 
 _ID_ATTEMPTS = 4
 
@@ -61,11 +61,25 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     return failed.select("path", "domain", reason, "expected_size", "actual_size", "content")
 
 
-def count_files(checked: DataFrame) -> DataFrame:
+def count_files(checked: DataFrame, rejected: DataFrame) -> DataFrame:
     """``domain, n_files, n_rejected``. Stray files belong to no domain."""
-    rejected = (F.col("verdict") != "valid").cast("int").alias("n_rejected")
-    in_place = checked.where(F.col("domain").isNotNull())
-    return sum_file_counts(in_place.select("domain", F.lit(1).alias("n_files"), rejected))
+    counts = checked.selectExpr("domain", "1 AS n_files", "0 AS n_rejected")
+    return sum_file_counts(counts.union(rejected.selectExpr("domain", "0", "1")).dropna())
+
+
+def last_indexed_paths(checked: DataFrame, max_pages: int) -> Measured | None:
+    """``host, last_path`` where a domain's limit on valid files ends, or None if none is reached.
+
+    Paths alone tell which domains have that many files, and only those are validated for this.
+    """
+    if max_pages < 1:
+        raise ValueError(f"max_pages must be at least 1, not {max_pages}")
+    large = measure(checked.groupBy("domain").count().where(F.col("count") > max_pages))
+    if large.empty:
+        return None
+    valid = valid_files(lookup_join(checked.drop("content"), large, ["domain"], "left_semi"))
+    first = cap_per_domain(materialize(valid.select("host", "path")), max_pages, order="path")
+    return measure(first.where(F.col("place") == max_pages).selectExpr("host", "path AS last_path"))
 
 
 def sum_file_counts(counts: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ def assign_doc_ids(files: DataFrame, taken: DataFrame | None = None) -> DataFram
         if clashes.empty:
             return numbered
         again = F.when(F.col("n_uses").isNotNull(), F.xxhash64("doc_id", "path"))
-        marked = lookup_join(numbered, clashes, ["doc_id"], "left")
+        marked = key_join(numbered, clashes, "doc_id", "left")
         numbered = marked.select(*files.columns, F.coalesce(again, "doc_id").alias("doc_id"))
     raise ValueError("cannot give every file its own doc_id: some paths occur more than once")
 

@@ -14,7 +14,7 @@ from sitesift.operators import postings as inverted
 from sitesift.operators import records
 from sitesift.operators.index import Index, StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
-from sitesift.scaling import materialize
+from sitesift.scaling import lookup_join, materialize
 from sitesift.session import run_together
 from sitesift.sources.domain_report import write_domain_report
 from sitesift.sources.record_folders import domain_folders, list_record_folder, read_record_folder
@@ -110,8 +110,9 @@ def _stored_fields(docs: DataFrame) -> DataFrame:
 
 def _postings_by_term(docs: DataFrame) -> DataFrame:
     order = *_TERM, F.col("block")[0]["doc_id"]
-    blocks = inverted.posting_blocks(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    return inverted.unpack(blocks)
+    # Range bounds are sampled in a pass of their own, which must not tokenize again.
+    blocks = materialize(inverted.posting_blocks(docs))
+    return inverted.unpack(blocks.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def _negated(rows: DataFrame, *counts: str) -> DataFrame:
@@ -169,34 +170,36 @@ def index_record_files(
     files: DataFrame,
     store: Store,
     listed: DataFrame | None = None,
-    max_pages: int = MAX_PAGES_PER_DOMAIN,
+    max_pages: int | None = MAX_PAGES_PER_DOMAIN,
     title_bytes: int = TITLE_BYTES,
     body_bytes: int = BODY_BYTES,
 ) -> Snapshot:
     """Index each domain's first ``max_pages`` valid files, and put bad ones in ``quarantine``.
 
-    Every domain that has a file is reported, as are the hosts of ``listed``.
+    The valid files beyond that limit are listed in ``over_limit``. Every domain that has a file
+    is reported, as are the hosts of ``listed``. No file's content is shuffled.
     """
     checked = records.validate_records(records.assign_doc_ids(files))
-    verdicts = materialize(checked.drop("content"))
-    first = records.cap_per_domain(records.valid_files(verdicts), max_pages, order="path")
-    chosen = rows_of_pages(records.valid_files(checked), first)
-    docs = records.decode_documents(chosen, title_bytes, body_bytes)
-    file_counts = records.count_files(verdicts)
-    domains = file_counts.select(F.col("domain").alias("host"))
+    valid, over_limit = records.valid_files(checked), F.lit(False)
+    if max_pages is not None and (last := records.last_indexed_paths(checked, max_pages)):
+        valid = lookup_join(valid, last, ["host"], "left")
+        over_limit = F.coalesce(F.col("path") > F.col("last_path"), F.lit(False))
+    docs = records.decode_documents(valid.where(~over_limit), title_bytes, body_bytes)
+    domains = checked.select(F.col("domain").alias("host")).dropna()
     if listed is not None:
         domains = domains.union(listed.select("host"))
     draft = store.rebuild()
-    run_together(
-        store.spark,
-        lambda: write_index(draft, docs, domains),
-        lambda: draft.write("quarantine", records.rejected_files(checked)),
-        lambda: draft.write("file_counts", file_counts),
-    )
+
+    def write_losses() -> None:
+        quarantine = draft.write("quarantine", records.rejected_files(checked))
+        draft.write("file_counts", records.count_files(checked, quarantine))
+        draft.write("over_limit", valid.where(over_limit).selectExpr("path", "host AS domain"))
+
+    run_together(store.spark, lambda: write_index(draft, docs, domains), write_losses)
     return draft.publish()
 
 
-def index_record_folder(root: str, store: Store, **limits: int) -> Snapshot:
+def index_record_folder(root: str, store: Store, **limits: int | None) -> Snapshot:
     """``index_record_files`` for a folder per domain. Empty folders are reported too."""
     entries = list_record_folder(store.spark, root)
     files = read_record_folder(root, entries)

@@ -7,7 +7,7 @@ from sitesift.functions.pages import readable_text
 from sitesift.limits import MAX_VISITS_PER_HOST, TRIAL_PAGES_PER_HOST
 from sitesift.operators import crawl_audits, visits
 from sitesift.plans import crawling
-from sitesift.plans.page_store import merge_recrawl, pages_with_history, save_pages
+from sitesift.plans.page_store import merge_recrawl, pages_with_history, publish_changes, save_pages
 from sitesift.queries import inputs
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load, table_path
@@ -102,6 +102,13 @@ def recrawl_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages_with_history(merge_recrawl(load(spark, data_dir, "recrawl_records"), store))
 
 
+def detect_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new crawl shows of each stored page, and its new pages; the changes are written."""
+    fetches, pages = inputs.fetches(spark, data_dir), load(spark, data_dir, "page_records")
+    published = publish_changes(fetches, pages, Store.scratch(spark, "changes"))
+    return published.read("compared").drop("fetched_at")
+
+
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, how many fetches each step of ingest loses, and how many are stored."""
     outcomes = visits.triage(inputs.fetch_log(spark, data_dir))

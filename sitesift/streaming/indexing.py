@@ -23,10 +23,11 @@ def _index_batch(draft: Draft, files: DataFrame) -> None:
     numbered = records.assign_doc_ids(files, taken=draft.read_if_present("docs"))
     checked = records.validate_records(numbered)
     docs = records.decode_documents(records.valid_files(checked))
-    counts = records.count_files(checked)
+    rejected = records.rejected_files(checked)
+    counts = records.count_files(checked, rejected)
     run_together(
         draft.spark,
         lambda: update_index(draft, docs, listed=counts.select(F.col("domain").alias("host"))),
-        lambda: draft.append("quarantine", records.rejected_files(checked)),
+        lambda: draft.append("quarantine", rejected),
         lambda: draft.accumulate("file_counts", counts, ["domain"], records.sum_file_counts),
     )

@@ -150,6 +150,26 @@ class Crawl:
         slots = numbered([page for page in new if self.allows(*page)], lambda page: page[0], None)
         return [(url, host, n, 50 * n) for n, (host, url) in slots if n < budget - spent[host]]
 
+    def detect_page_changes(self):
+        deciding, rows, stored = {}, [], self.table("page_records")
+        for f in sorted(self.fetches(), key=lambda f: (f.fetched_at, f.fetch_id)):
+            if f.ok and f.verdict == "html":
+                page = web.Page(f.html)
+                deciding[f.url] = f.fetch_id, page.title, page.body, f.host
+            elif f.url and f.status in (404, 410):
+                deciding[f.url] = f.fetch_id, None, None, f.host
+        for p in stored:
+            fetch, title, body, _ = deciding.get(p.url, [None] * 4)
+            live = "same" if (title, body) == (p.title or "", p.body or "") else "changed"
+            outcome = "unseen" if fetch is None else "gone" if title is None else live
+            rows.append((p.doc_id, p.host, p.url, outcome, fetch, title, body))
+        known = {page.url for page in stored}
+        new = sorted((*d, url) for url, d in deciding.items() if url not in known and d[1] is not None)
+        first_id = max((page.doc_id for page in stored), default=0) + 1
+        for doc_id, (fetch, title, body, host, url) in enumerate(new, first_id):
+            rows.append((doc_id, host, url, "new", fetch, title, body))
+        return rows
+
     def crawl_funnel(self, budget=BUDGET):
         places = {visit.fetch_id: n for n, visit in numbered(self.visits(), host_of, fetch_id)}
 

@@ -91,12 +91,31 @@ class Indexing:
             for f, raw in valid
         ]
 
-    def index_crawl_folder(self):
-        files = (
-            SimpleNamespace(path=f"{host}/{page_no}.rec", content=record(*map(str.encode, texts)))
-            for _, host, page_no, *texts in self.crawl_ingest()
-        )
-        return self.indexed(map(checked, files), 10_000)
+    def index_crawl_folder(self, budget=10_000):
+        files, lost = [], Counter()
+        for _, host, page_no, *texts in self.crawl_ingest(budget):
+            content = record(*map(str.encode, texts))
+            files.append(checked(SimpleNamespace(path=f"{host}/{page_no}.rec", content=content)))
+            for text, limit in zip(texts[1:], LIMITS.values()):
+                lost[host] += len(text.encode()) - len(capped(text, limit).encode())
+        indexed = {domain: counts for domain, *counts in self.indexed(files, len(files))}
+        return [
+            (host, *indexed.get(host, [0] * 6), n_fetches - fates[-1], fates[3], lost[host])
+            for host, n_fetches, *fates in self.crawl_funnel(budget)
+            if host
+        ]
+
+    def recrawl_handover(self):
+        numbers = {(doc_id, host): n for doc_id, host, n, *_ in self.page_store()}
+        used, rows = Counter(host for _, host in numbers), []
+        for doc_id, host, url, title, body, *_ in sorted(self.recrawl_merge()):
+            if (doc_id, host) not in numbers:
+                numbers[doc_id, host], used[host] = used[host], used[host] + 1
+            if max(len(url.encode()), len((title or "").encode())) <= 65_535:
+                texts = capped(title, LIMITS["title"]), capped(body, LIMITS["body"])
+                n_tokens = sum(len(tokens(text)) for text in texts)
+                rows.append((host, numbers[doc_id, host], doc_id, url, *texts, n_tokens))
+        return rows
 
     def index_record_files(self, max_pages=10_000):
         return self.indexed(self.files(), max_pages)

@@ -11,7 +11,7 @@ from sitesift.operators.link_rank import link_rank
 from sitesift.plans import crawling, page_store
 from sitesift.queries import inputs
 from sitesift.scaling import ROWS_PER_TASK_SETTING
-from sitesift.sources.tables import load, table_path
+from sitesift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force.web import robots_allow
 from tests.helpers import as_if_huge, assert_same_rows, rows_of, settings, stop_here
 
@@ -123,7 +123,7 @@ def test_random_robots_rules_equal_brute_force(spark):
 
 def test_a_page_with_very_many_links(spark):
     html = "".join(f"<a href=/{n}></a><a href=/{n}/></a>" for n in range(40_000)).encode()
-    fetches = spark.createDataFrame([(1, html)], "fetch_id long, html binary")
+    fetches = spark.createDataFrame([(1, 200, html)], "fetch_id long, status int, html binary")
     page = 1, "http://a.test", "http://a.test", "a.test"
     sources = spark.createDataFrame([page], ["fetch_id", "raw_url", "url", "host"])
     assert links.extract_links(sources, fetches).count() == 40_000
@@ -150,10 +150,30 @@ def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store, monk
 
 def test_merging_a_recrawl_twice_changes_nothing(spark, odd_dir, expected, store):
     numbered = load(spark, odd_dir, "page_records").selectExpr("*", "doc_id AS page_no")
-    before = store.publish(pages=numbered)
+    before, numbers = store.publish(pages=numbered), []
     for _ in range(2):
         merged = page_store.merge_recrawl(load(spark, odd_dir, "recrawl_records"), store)
         pages = page_store.pages_with_history(merged)
         assert_same_rows(pages.drop("page_no"), expected.recrawl_merge())
-    assert pages.where("NOT page_no <=> if(outcome = 'added', NULL, doc_id)").isEmpty()
+        numbers.append(sorted(rows_of(pages.select("host", "page_no", "doc_id").dropna())))
+    assert numbers[0] == numbers[1]
+    assert len({number[:2] for number in numbers[0]}) == len(expected.recrawl_merge())
     assert_same_rows(before.read("pages"), rows_of(numbered))
+
+
+def test_the_number_of_a_removed_page_is_never_reused(spark, store):
+    page = "a.test", "http://a.test", "", ""
+    page_store.save_pages(spark.createDataFrame([(1, *page)], SCHEMAS["page_records"]), store)
+    for change in (1, None, 1, True, *page), (2, None, 2, False, *page):
+        page_store.merge_recrawl(spark.createDataFrame([change], SCHEMAS["recrawl_records"]), store)
+    assert rows_of(store.open().read("pages").select("doc_id", "page_no")) == [(2, 1)]
+
+
+def test_detected_changes_merge_and_then_none_are_left(spark, odd_dir, store):
+    fetches, found = load(spark, odd_dir, "fetches"), store.child("changes")
+    pages = page_store.save_pages(load(spark, odd_dir, "page_records"), store).read("pages")
+    changes = page_store.publish_changes(fetches, pages, found).read("changes")
+    assert changes.dtypes == load(spark, odd_dir, "recrawl_records").dtypes
+    merged = page_store.merge_recrawl(changes, store).read("pages")
+    again = page_store.publish_changes(fetches, merged, found).read("compared")
+    assert set(rows_of(again.select("outcome"))) == {("same",), ("unseen",)}

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitesift.operators import records
-from sitesift.plans import indexing, page_store
+from sitesift.plans import end_to_end, indexing, page_store
 from sitesift.plans.index_reports import domain_summary
 from sitesift.sources.record_folders import WORK_FOLDER, list_record_folder, read_record_folder
-from sitesift.sources.store import Store
+from sitesift.sources.store import NothingPublished, Store
 from sitesift.sources.tables import SCHEMAS, load
 from tests.helpers import assert_same_rows, rows_of
 
@@ -36,6 +36,24 @@ def test_export_stays_inside_its_folder(spark, tmp_path):
     assert (root / "a.test" / "0.rec").read_bytes() == RECORD
 
 
+def test_only_the_files_of_a_finished_last_export_are_indexed(spark, tmp_path, store):
+    rows = [(n, "a.test", f"http://a.test/{n}", "", "") for n in range(3)]
+    pages, folder = spark.createDataFrame(rows, SCHEMAS["page_records"]), str(tmp_path / "records")
+    for kept in pages, pages.where("doc_id > 0"):
+        page_store.export_pages(kept, folder)
+    indexed = indexing.index_record_folder(folder, store).read("docs")
+    assert_same_rows(indexed.select("url"), [row[2:3] for row in rows[1:]])
+    Store(spark, f"{folder}/{WORK_FOLDER}").rebuild().publish()
+    with pytest.raises(NothingPublished, match="did not finish"):
+        indexing.index_record_folder(folder, store)
+
+
+def test_the_hand_over_reports_what_its_budget_drops(spark, odd_dir, expected, tmp_path, store):
+    places = store, str(tmp_path / "records"), store.child("index")
+    summary = end_to_end.hand_over_fetches(load(spark, odd_dir, "fetches"), *places, budget=7)
+    assert_same_rows(summary, expected.index_crawl_folder(budget=7))
+
+
 def test_indexing_a_folder(tmp_path, store):
     root = tmp_path / "a crawl"
     files = {f"a.test/{n}.rec": RECORD for n in range(3)}
@@ -50,6 +68,7 @@ def test_indexing_a_folder(tmp_path, store):
     published = indexing.index_record_folder(str(root), store, max_pages=2)
     report = published.read("domain_stats").drop("listed")
     assert_same_rows(report, [("a.test", 2), ("b.test", 1), ("c.test", 0)])
+    assert_same_rows(published.read("over_limit"), [("a.test/2.rec", "a.test")])
     assert_same_rows(
         published.read("quarantine"),
         [
