@@ -1,6 +1,5 @@
-import math
-from collections import Counter, defaultdict
-from itertools import combinations
+import random
+from itertools import product
 from statistics import fmean, median
 
 import numpy as np
@@ -11,10 +10,10 @@ from sitesift.operators import thesaurus
 from sitesift.operators.evaluation import judged_pairs
 from sitesift.plans import training
 from sitesift.queries import inputs, relevance
-from sitesift.sources.tables import load, table_path
+from sitesift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force import BruteForce
 from tests.brute_force.common import grouped
-from tests.brute_force.corpus import terms, words
+from tests.brute_force.corpus import words
 from tests.helpers import assert_same_rows, rows_of, write_table
 
 
@@ -66,41 +65,25 @@ def test_a_model_with_nothing_to_learn_from(spark, odd_dir, store):
     assert set(rows_of(predicted.select("predicted_ms"))) == {(0.0,)}
 
 
-def test_related_terms_equal_comparing_all_pairs(spark, odd_dir, expected):
-    together, totals = Counter(), Counter()
-    for page in expected.table("page_records"):
-        for held in map(terms, (page.title, page.body)):
-            near = {frozenset(pair) for gap in (1, 2) for pair in zip(held, held[gap:])}
-            together.update(pair for pair in near if len(pair) == 2)
-    for pair, n in together.items():
-        totals.update(dict.fromkeys(pair, n))
-
-    profiles, grand = defaultdict(dict), totals.total()
-    for (a, b), n in together.items():
-        strength = math.log(n * grand / totals[a] / totals[b]) / math.log(grand / n)
-        if n >= 3 and strength > 0:
-            profiles[a] |= {a: 1, b: strength}
-            profiles[b] |= {b: 1, a: strength}
-    similar = defaultdict(dict)
-    for a, b in combinations(profiles, 2):
-        if shared := profiles[a].keys() & profiles[b].keys():
-            similar[a][b] = similar[b][a] = max(profiles[a][c] * profiles[b][c] for c in shared)
-
-    found = grouped(sorted(rows_of(relevance.learn_related_terms(spark, odd_dir))), lambda r: r[0])
-    assert found.keys() == similar.keys()
-    for term, rows in found.items():
-        best = sorted(similar[term].values(), reverse=True)[:10]
-        assert [row[3] for row in rows] == pytest.approx(best)
-        assert [similar[term][row[2]] for row in rows] == pytest.approx(best)
-
-
-def test_terms_that_stand_in_for_each_other_widen_a_query(spark, tmp_path):
-    bodies = ["sofa cushion"] * 3 + ["couch cushion"] * 3 + ["tide table"] * 12
-    pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate([*bodies, "couch"])]
+def test_planted_synonyms_that_never_meet_are_each_others_closest(spark):
+    chance, filler = random.Random(1), [f"w{n}" for n in range(300)]
+    frames = [[chance.sample(filler, 4) for _ in range(5)] for _ in range(20)]
+    bodies = [" ".join(chance.choices(filler, k=30)) for _ in range(200)]
+    for n, name, _ in product(range(20), ("sofa", "couch"), range(15)):
+        bodies.append("{} {} %s {} {}".format(*chance.choice(frames[n])) % f"{name}{n}")
+    pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate(bodies)]
+    related = thesaurus.related_terms(spark.createDataFrame(pages, SCHEMAS["page_records"]))
+    closest = dict(rows_of(related.where("rank = 1").select("term", "related")))
+    for n in range(20):
+        assert (closest[f"sofa{n}"], closest[f"couch{n}"]) == (f"couch{n}", f"sofa{n}")
+
+
+def test_a_term_seen_once_is_widened_and_no_search_loses_results(spark, tmp_path):
+    bodies = ["soft sofa cushion", *["soft couch cushion"] * 2, "lonely", *["tide table"] * 12]
+    pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate(bodies)]
     write_table(table_path(tmp_path, "page_records"), "page_records", pages)
-    log = [(n, None, f"query={text}", 1) for n, text in enumerate(["sofa", "tide", "zzz", "sofa"])]
+    texts = ["sofa", "tide", "zzz", "sofa", "lonely"]
+    log = [(n, None, f"query={text}", 1) for n, text in enumerate(texts)]
     write_table(table_path(tmp_path, "search_requests"), "search_requests", log)
-    related = thesaurus.related_terms(load(spark, tmp_path, "page_records")).where("term = 'sofa'")
-    assert_same_rows(related.select("rank", "related"), [(1, "cushion"), (2, "couch")])
     widened = relevance.widen_sparse_queries(spark, tmp_path).drop("rank", "score")
-    assert_same_rows(widened, [("sofa", "couch cushion", doc_id) for doc_id in (*range(6), 18)])
+    assert_same_rows(widened, [*(("sofa", "couch", n) for n in range(3)), ("lonely", "", 3)])
