@@ -105,6 +105,27 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     page_store.merge_recrawl(changes, Store(spark, args.store))
 
 
+@_command("fetches store changes")
+def recrawl(spark: SparkSession, args: Namespace) -> None:
+    """Compare new responses with a page store, publish the changes, and merge them into it."""
+    fetches, store = read_table(spark, args.fetches, "fetches", spread=True), Store(spark, args.store)
+    pages, output = store.open().read("pages"), Store(spark, args.changes)
+    page_store.merge_recrawl(page_store.publish_changes(fetches, pages, output).read("changes"), store)
+
+
+@_command("changes store folder index --title-bytes --body-bytes")
+def hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Merge changes into a page store, update its folder of record files, and index that."""
+    end_to_end.hand_over_recrawl(
+        read_table(spark, args.changes, "recrawl_records"),
+        Store(spark, args.store),
+        args.folder,
+        Store(spark, args.index),
+        title_bytes=args.title_bytes,
+        body_bytes=args.body_bytes,
+    )
+
+
 @_command("store host --output")
 def host_pages(spark: SparkSession, args: Namespace) -> None:
     """Read one host's pages from a page store."""
@@ -193,11 +214,12 @@ def domains(spark: SparkSession, args: Namespace) -> None:
     _deliver(read_domain_report(spark, report).orderBy("place"), args.output)
 
 
-@_command("fetches queries store --stage")
+@_command("fetches queries store --stage --budget --title-bytes --body-bytes -k")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, index and search in one go, skipping the stages that are up to date."""
-    stages = args.stage or end_to_end.STAGES
-    end_to_end.fetch_to_search(args.fetches, args.queries, Store(spark, args.store), stages)
+    store, stages = Store(spark, args.store), args.stage or end_to_end.STAGES
+    caps = args.budget, args.title_bytes, args.body_bytes, args.k
+    end_to_end.fetch_to_search(args.fetches, args.queries, store, stages, *caps)
 
 
 @_command("fetches store --every")
@@ -221,12 +243,13 @@ def stream_records(spark: SparkSession, args: Namespace) -> None:
     stream_index(files, Store(spark, args.index), args.every).awaitTermination()
 
 
-@_command("index requests store -k --every")
+@_command("index requests store --syntax -k --every")
 def stream_search(spark: SparkSession, args: Namespace) -> None:
     """Answer search requests as files of them land."""
     requests = stream_table(spark, args.requests, "search_requests")
     stores = Store(spark, args.index), Store(spark, args.store)
-    search_streams.stream_search(requests, *stores, args.k, args.every).awaitTermination()
+    stream = search_streams.stream_search(requests, *stores, args.k, args.every, args.syntax)
+    stream.awaitTermination()
 
 
 @_command("name data_dir --output")

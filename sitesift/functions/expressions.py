@@ -1,6 +1,6 @@
 """Helpers that keep large expressions cheap to build and to evaluate."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -55,6 +55,16 @@ def is_within_any(column: str, spans: Iterable[tuple[str | None, str | None]]) -
     return F.expr(" OR ".join(tests) or "false")
 
 
+def count_at_most(column: str, ordered: Sequence[str]) -> Column:
+    """How many of some sorted texts are at most a text, by binary search; 0 for null."""
+    if not ordered:
+        return F.lit(0)
+    texts = ", ".join(map(_literal, ordered))
+    steps = ", ".join(str(1 << n) for n in reversed(range(len(ordered).bit_length())))
+    advance = f"if(get(array({texts}), n + step - 1) <= `{column}`, n + step, n)"
+    return F.expr(f"coalesce(aggregate(array({steps}), 0, (n, step) -> {advance}), 0)")
+
+
 def _literal(value: int | str) -> str:
     """A value as SQL. Texts come from queries, so they go in as hex and need no quoting."""
     return f"string(x'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"

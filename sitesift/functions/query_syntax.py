@@ -5,13 +5,13 @@
 ``"a b"``  ``"a b"~2``      a phrase, or one that allows two moves
 ``"a b"*``                  a phrase whose last word is only begun
 ``url:"http://a.test"``     an exact URL
-``title:[a TO c}``  ``>=a`` a range; square brackets include, ``*`` is open
+``title:[a TO c}``          a range; square brackets include, ``*`` is open
 ``title: IN [a b]``  ``*``  any listed term; every page
 ``+a``  ``-a``  ``NOT a``   required; unwanted
 ``a AND b OR (c d)^2``      AND binds tighter than OR; groups; boosts
 ==========================  =================================================
 
-No text is an error: open quotes and brackets close at the end, and anything else is a word.
+No text is an error. One that is ``malformed`` or names an ``unknown_field`` is plain words.
 """
 
 import re
@@ -23,124 +23,145 @@ from pyspark.sql import Column
 from sitesift.functions.expressions import batch_udf
 from sitesift.functions.tokens import TOKEN_CHARACTER, scannable
 
-_CLAUSES = (
-    "array<struct<clause_no: int, parent_no: int, occur: string, kind: string, field: string, "
-    "text: string, terms: array<string>, slop: int, lo: string, hi: string, lo_inc: boolean, "
-    "hi_inc: boolean, boost: double, wanted: boolean>>"
+_READING = (
+    "struct<verdict: string, clauses: array<struct<clause_no: int, parent_no: int, level: int, "
+    "occur: string, kind: string, field: string, text: string, terms: array<string>, slop: int, "
+    "lo: string, hi: string, lo_inc: boolean, hi_inc: boolean, boost: double>>>"
 )
-_VALUE = r'(?:"[^"]*"|[^\s\]}]+)'
-_ELEMENT = re.compile(
+_FIELDS = (None, "title", "body", "url")
+_OCCUR_OF_SIGN = {"+": "must", "-": "must_not", "NOT": "must_not", None: None}
+
+# Unicode white space. Python's own class has four control characters more.
+_BLANK = r"[^\S\x1c-\x1f]"
+_IN_WORD = r"""(?:[^\s:^"()\[\]{}]|[\x1c-\x1f])"""
+_WORD = rf"(?![+-]|(?:AND|OR|NOT|IN)(?!{_IN_WORD})){_IN_WORD}++"
+_VALUE = rf'(?:"[^"]*+"|{_WORD})'
+_BOOST = r"(?:\^(?P<boost>[0-9]++(?:\.[0-9]++)?))?"
+_ITEM = re.compile(
     rf"""
-    (?P<operator>AND|OR|NOT)(?=[\s()]|\Z)
-    | (?: (?P<close>\))
-        | (?P<sign>[+-])? (?:(?P<field>title|body|url):\s*)?
-          (?: (?P<open>\()
-            | IN\s*\[(?P<members>[^\]]*)\]?
-            | (?P<opening>[\[{{])\s*(?P<lo>{_VALUE})\s+TO\s+(?P<hi>{_VALUE})\s*(?P<closing>[\]}}]?)
-            | (?P<compare>[<>]=?)(?P<bound>[^\s()^]+)
-            | "(?P<phrase>(?:\\.|[^"])*+)"?(?:~(?P<slop>[0-9]{{1,9}})|(?P<begun>\*))?
-            | (?P<word>[^\s()"^]+)
-          )
-      ) (?:\^(?P<boost>[0-9]+(?:\.[0-9]+)?))?
+    (?: (?P<sign>[+-]|NOT) (?:(?<=T){_BLANK}++|(?<!T)) )?
+    (?: (?P<field>{_WORD}) : {_BLANK}*+ )?
+    (?: (?P<open>\() {_BLANK}*+
+      | (?: (?P<word>{_WORD})
+          | "(?P<phrase>[^"]*+)" (?:~(?P<slop>[0-9]++)|(?P<begun>\*))?
+          | (?(field)|(?!)) (?:
+              (?P<opening>[\[{{]) {_BLANK}*+ (?P<lo>{_VALUE}) {_BLANK}++ TO {_BLANK}++
+                (?P<hi>{_VALUE}) {_BLANK}*+ (?P<closing>[\]}}])
+              | IN {_BLANK}++ \[ {_BLANK}*+ (?P<members>(?:{_VALUE}(?:{_BLANK}++|(?=\])))*) \]
+            )
+        ) {_BOOST}
+    )
     """,
-    re.VERBOSE | re.DOTALL,
+    re.VERBOSE,
 )
-_OCCUR_OF_SIGN = {"+": "must", "-": "must_not", None: None}
+_CLOSE = re.compile(rf"{_BLANK}*+\){_BOOST}")
+_SEPARATOR = re.compile(rf"{_BLANK}++(?:(AND|OR){_BLANK}++)?")
+_PADDING = re.compile(rf"{_BLANK}*+")
 
 
-def typed_clauses(text: Column) -> Column:
-    """A typed query's clauses. ``clause_no`` numbers them from 0, and ``parent_no`` nests them.
+def read_typed(text: Column) -> Column:
+    """``struct<verdict, clauses>``, with the verdict ``ok``, ``malformed`` or ``unknown_field``.
 
-    ``wanted`` is false for a clause that is unwanted or lies within an unwanted group.
+    ``clauses`` is null for a text that is to be searched as plain words. Otherwise
+    ``clause_no`` numbers them from 0, and ``parent_no`` and ``level`` nest them.
     """
 
-    def run(texts: pa.Array) -> list[list[dict]]:
-        return [list(_numbered(_read(typed))) for typed in texts.to_pylist()]
+    def reading(typed: str) -> dict:
+        verdict, query = _read(typed)
+        clauses = list(_numbered(query)) if verdict == "ok" else []
+        return {"verdict": verdict, "clauses": None if all(map(_is_plain, clauses)) else clauses}
+
+    def run(texts: pa.Array) -> list[dict]:
+        return list(map(reading, texts.to_pylist()))
+
+    return batch_udf(run, _READING)(scannable(text))
+
+
+def _is_plain(clause: dict) -> bool:
+    form = clause["kind"], clause["occur"], clause.get("field"), clause.get("boost")
+    return form == ("text", "should", None, None)
+
+
+def _read(text: str) -> tuple[str, dict]:
+    """The verdict, and the query as a group. Its ``runs`` are stretches joined by AND."""
+    open_groups, verdict, joined = [{"runs": [], "field": None}], "ok", False
+    if (at := _PADDING.match(text).end()) == len(text):
+        return verdict, open_groups[0]
+    while item := _ITEM.match(text, at):
+        at, group = item.end(), open_groups[-1]
+        verdict = verdict if item["field"] in _FIELDS else "unknown_field"
+        field, occur = item["field"] or group["field"], _OCCUR_OF_SIGN[item["sign"]]
+        clause = _arguments(item, field) | {"field": field, "occur": occur, "boost": _boost(item)}
+        if not joined:
+            group["runs"].append([])
+        group["runs"][-1].append(clause)
+        if item["open"]:
+            open_groups.append(clause)
+            joined = False
+            continue
+        while len(open_groups) > 1 and (close := _CLOSE.match(text, at)):
+            at, closed = close.end(), open_groups.pop()
+            has_members = any(member["kind"] for run in closed["runs"] for member in run)
+            closed |= {"boost": _boost(close), "kind": "group" if has_members else None}
+        if len(open_groups) == 1 and _PADDING.fullmatch(text, at):
+            return verdict, open_groups[0]
+        if not (separator := _SEPARATOR.match(text, at)):
+            break
+        at, joined = separator.end(), separator[1] == "AND"
+    return "malformed", open_groups[0]
 
-    return batch_udf(run, _CLAUSES)(scannable(text))
 
+def _boost(found: re.Match) -> float | None:
+    return float(found["boost"]) if found["boost"] else None
+
+
+def _arguments(item: re.Match, field: str | None) -> dict:
+    """A clause's kind and arguments. Words without tokens have no kind, and so require nothing."""
 
-def _read(text: str) -> dict:
-    """The query as a group. A group's ``runs`` are its stretches of clauses joined by AND."""
-    open_groups, operators = [{"runs": [], "field": None}], set()
-    for element in _ELEMENT.finditer(text):
-        group = open_groups[-1]
-        boost = float(element["boost"]) if element["boost"] else None
-        if element["operator"]:
-            operators.add(element["operator"])
-            continue
-        field = element["field"] or group["field"]
-        if element["close"]:
-            if len(open_groups) > 1:
-                open_groups.pop()["boost"] = boost
-        elif not _is_punctuation(element):
-            occur = "must_not" if "NOT" in operators else _OCCUR_OF_SIGN[element["sign"]]
-            clause = _arguments(element, field) | {"field": field, "occur": occur, "boost": boost}
-            if "AND" not in operators or not group["runs"]:
-                group["runs"].append([])
-            group["runs"][-1].append(clause)
-            if element["open"]:
-                open_groups.append(clause)
-        operators = set()
-    return open_groups[0]
-
-
-def _is_punctuation(element: re.Match) -> bool:
-    """Whether an element is a word that nothing could match, and so must not be required."""
-    word = element["word"]
-    return word not in (None, "*") and not TOKEN_CHARACTER.search(word)
-
-
-def _arguments(element: re.Match, field: str | None) -> dict:
     def value(typed: str) -> str | None:
         bare = typed.strip('"')
         return None if typed == "*" else bare if field == "url" else "".join(map(str.lower, bare))
 
-    if element["open"]:
+    if item["open"]:
         return {"kind": "group", "runs": []}
-    if element["members"] is not None:
-        return {"kind": "set", "terms": [value(m) for m in re.findall(_VALUE, element["members"])]}
-    if element["opening"]:
-        included = {"lo_inc": element["opening"] == "[", "hi_inc": element["closing"] != "}"}
-        return {"kind": "range", "lo": value(element["lo"]), "hi": value(element["hi"]), **included}
-    if compare := element["compare"]:
-        side = "lo" if compare.startswith(">") else "hi"
-        return {"kind": "range", side: value(element["bound"]), f"{side}_inc": "=" in compare}
-    if element["word"] == "*":
+    if item["members"] is not None:
+        return {"kind": "set", "terms": [value(m) for m in re.findall(_VALUE, item["members"])]}
+    if item["opening"]:
+        included = {"lo_inc": item["opening"] == "[", "hi_inc": item["closing"] == "]"}
+        return {"kind": "range", "lo": value(item["lo"]), "hi": value(item["hi"]), **included}
+    if item["word"] == "*":
         return {"kind": "range" if field else "all"}
-    text = element["word"] or re.sub(r"\\(.)", r"\1", element["phrase"])
+    text = item["word"] or item["phrase"]
     if field == "url":
         return {"kind": "url", "text": text}
-    if element["slop"]:
-        return {"kind": "near", "text": text, "slop": int(element["slop"])}
-    kind = "text" if element["word"] else "prefix" if element["begun"] else "phrase"
-    return {"kind": kind, "text": text}
+    if not TOKEN_CHARACTER.search(text):
+        return {"kind": None}
+    if item["slop"]:
+        return {"kind": "near", "text": text, "slop": int(min(float(item["slop"]), 1e9))}
+    return {"kind": "text" if item["word"] else "prefix" if item["begun"] else "phrase", "text": text}
 
 
 def _members(group: dict) -> list[dict]:
     """Clauses joined by AND are required together; all others are optional unless signed."""
 
-    def required(run: list[dict]) -> list[dict]:
-        return [clause | {"occur": clause["occur"] or "must"} for clause in run]
+    def as_members(run: list[dict], occur: str) -> list[dict]:
+        return [clause | {"occur": clause["occur"] or occur} for clause in run if clause["kind"]]
 
-    runs = group["runs"]
-    if len(runs) == 1 and len(runs[0]) > 1:
-        return required(runs[0])
-    return [
-        {"kind": "group", "occur": "should", "runs": [run]}
-        if len(run) > 1
-        else run[0] | {"occur": run[0]["occur"] or "should"}
-        for run in runs
-    ]
+    runs, members = group["runs"], []
+    for run in runs:
+        if len(run) == 1 or len(runs) == 1:
+            members += as_members(run, "should" if len(run) == 1 else "must")
+        else:
+            members.append({"kind": "group", "occur": "should", "runs": [run]})
+    return members
 
 
 def _numbered(query: dict) -> Iterator[dict]:
-    waiting = [(clause, None, True) for clause in _members(query)]
-    for number, (clause, parent, parent_wanted) in enumerate(waiting):
-        wanted = parent_wanted and clause["occur"] != "must_not"
-        yield clause | {"clause_no": number, "parent_no": parent, "wanted": wanted}
+    waiting = [(clause, None, 0) for clause in _members(query)]
+    for number, (clause, parent, level) in enumerate(waiting):
+        yield clause | {"clause_no": number, "parent_no": parent, "level": level}
         members = _members(clause) if clause["kind"] == "group" else []
         # "a AND (-b)" means a without b, so such a group starts from all pages.
         if clause["occur"] == "must" and {member["occur"] for member in members} == {"must_not"}:
             members.append({"kind": "all", "occur": "should", "boost": 0.0})
-        waiting.extend((member, number, wanted) for member in members)
+        waiting.extend((member, number, level + 1) for member in members)

@@ -54,21 +54,32 @@ def clause_levels(clauses: DataFrame) -> DataFrame:
     return clauses.join(chains.select(F.col("node.id").alias("clause_id"), level), "clause_id")
 
 
-def combine_nested(hits: DataFrame, leveled: DataFrame) -> DataFrame:
+def combine_nested(hits: DataFrame, leveled: DataFrame, docs: DataFrame) -> DataFrame:
     """``search_id, doc_id, score`` for searches with groups, given their ``clause_levels``.
 
     The groups of all searches are evaluated together, one level at a time from the deepest.
+    Clauses of the kind ``all`` need no ``hits``, as they only add a constant to their group's
+    score. Just a group that requires nothing else starts from every one of ``docs``.
     """
-    members = _members(leveled.where(F.col("level").isNotNull()), F.col("level"))
+    members = _members(leveled.where(F.col("level").isNotNull()), F.col("level"), fold_all=True)
     deepest = members.metrics["deepest"] or 0
     leaves = member_hits = materialize_table(hits) if deepest else hits
-    for level in range(deepest, 0, -1):
-        groups = _group_hits(member_hits, members.where(F.col("level") == level))
-        groups = groups.select(F.col("parent_id").alias("clause_id"), "doc_id", "score")
-        if level % _LEVELS_PER_PLAN == 0:
+    for level in range(deepest, -1, -1):
+        own = members.where(F.col("level") == level)
+        if level in members.metrics["open_levels"]:
+            member_hits = member_hits.unionByName(_every_document(docs, own, level))
+        groups = _group_hits(member_hits, own)
+        if level and level % _LEVELS_PER_PLAN == 0:
             groups = materialize_table(groups)
-        member_hits = leaves.unionByName(groups)
-    return _group_hits(member_hits, members.where("level = 0")).drop("parent_id")
+        member_hits = leaves.union(groups.select("parent_id", "doc_id", "score"))
+    return groups.drop("parent_id")
+
+
+def _every_document(docs: DataFrame, members: Measured, level: int) -> DataFrame:
+    """The product of the documents and the open groups of a level, which is their answer."""
+    openers = members.where("clause_id = opener").select("clause_id", "level")
+    everything = lookup_join(docs.select("doc_id", F.lit(level).alias("level")), openers, ["level"])
+    return everything.select("clause_id", "doc_id", F.lit(0.0).alias("score"))
 
 
 def clause_problems(leveled: DataFrame) -> DataFrame:
@@ -87,24 +98,38 @@ def _is_group() -> Column:
     return F.col("kind") == "group"
 
 
-def _members(clauses: DataFrame, level: Column | None = None) -> Measured:
-    """Each clause's role: its group, ``occur`` and ``factor``, and the group's ``n_required``."""
-    level = F.lit(0) if level is None else level
+def _members(clauses: DataFrame, level: Column | None = None, fold_all: bool = False) -> Measured:
+    """Each clause's role: its group, ``occur`` and ``factor``, and the group's ``n_required``.
+
+    With ``fold_all``, the clauses that hit everything are summed up as the group's ``bonus``.
+    If nothing else is required, one of them is the group's optional ``opener``.
+    """
     roles = clauses.where(F.col("occur").isin(*OCCURS)).select(
         "clause_id",
-        F.struct(*_GROUP).alias("group"),
+        *_GROUP,
         "occur",
         boost_factor().alias("factor"),
-        level.alias("level"),
+        (F.lit(0) if level is None else level).alias("level"),
+        (F.lit(fold_all) & (F.col("kind") == "all")).alias("constant"),
+    )
+    # A window spans the clauses of one group of one search.
+    group = f"OVER (PARTITION BY {', '.join(_GROUP)})"
+    members = roles.selectExpr(
+        "* EXCEPT (occur, constant)",
+        "if(constant, 'should', occur) AS occur",
+        f"count_if(occur = 'must' AND NOT constant) {group} AS n_required",
+        f"sum(if(constant, factor, 0)) {group} AS bonus",
+        f"min(if(constant, clause_id, NULL)) {group} AS opener",
+        f"bool_or(constant AND occur = 'must_not') {group} AS excludes_all",
     )
-    required = roles.groupBy("group").agg(F.count_if(F.col("occur") == "must").alias("n_required"))
-    members = roles.join(required, "group").select("*", "group.*").drop("group")
-    return measure(members, deepest=F.max("level"))
+    members = members.withColumn("opener", F.expr("if(n_required = 0, opener, NULL)"))
+    open_levels = F.expr("collect_set(if(opener IS NULL, NULL, level))")
+    return measure(members.where("NOT excludes_all"), deepest=F.max("level"), open_levels=open_levels)
 
 
 def _tally(hits: DataFrame, members: Measured) -> DataFrame:
     occur = F.col("occur")
-    score = F.sum(F.when(occur != "must_not", F.col("score") * F.col("factor")))
+    score = F.sum(F.when(occur != "must_not", F.col("score") * F.col("factor"))) + F.max("bonus")
     counts = (F.count_if(occur == name).cast("int").alias(f"n_{name}") for name in OCCURS)
     by_group = lookup_join(hits, members, ["clause_id"]).groupBy(*_GROUP, "n_required", "doc_id")
     return by_group.agg(score.alias("score"), *counts)

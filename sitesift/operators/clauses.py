@@ -13,7 +13,7 @@ kind        matches                                             score
 ``all``     every document                                      1
 ==========  ==================================================  ==========================
 
-A null ``field`` means title and body. All kinds of one table share one narrowed index.
+A null ``field`` means title and body. All kinds of one table share one pass over the index.
 """
 
 import sys
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.bm25 import Bm25, idf
 from sitesift.functions.expressions import is_within_any
 from sitesift.functions.text import words
+from sitesift.functions.tokens import tokens
 from sitesift.limits import OVERLONG_TOKEN_BYTES, PREFIX_EXPANSIONS
 from sitesift.operators.index import Index
 from sitesift.operators.matching import (
@@ -35,23 +36,28 @@ from sitesift.operators.matching import (
     word_probes,
 )
 from sitesift.operators.postings import FIELDS, unpack
+from sitesift.operators.ranges import covering_spans, within_ranges
 from sitesift.operators.top import first_rows
-from sitesift.scaling import Measured, collect_if_few, lookup_join, measure, union_all
+from sitesift.scaling import Measured, lookup_join, measure, union_all
 from sitesift.session import run_together
 
 _TEXT_KINDS = ("text", "phrase", "near", "prefix")
 LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")
 
 _HIT = ["clause_id", "doc_id"]
-# A range meets the values whose first character it spans. All beyond ASCII count as this one.
-_LAST_INITIAL = 0x80
+_RANGE = ["clause_id", "lo", "hi", "lo_inc", "hi_inc"]
 _LAST_CHARACTER = chr(sys.maxunicode)
-_MAX_PUSHED_SPANS = 64
 
 
-def match_clauses(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
+def match_clauses(
+    index: Index,
+    clauses: DataFrame,
+    bm25: Bm25 = Bm25(),
+    expansions: int | None = PREFIX_EXPANSIONS,
+) -> DataFrame:
     """The unboosted hits ``clause_id, doc_id, score`` of a table of clauses of any kinds.
 
+    A begun token stands for the first ``expansions`` terms that it begins, or with None for all.
     Clauses take one of four routes, and only the routes that some clause takes are planned.
     """
     kind, on_urls = F.col("kind"), F.col("field") == "url"
@@ -66,8 +72,10 @@ def match_clauses(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> Data
         routes=F.collect_set("route"),
         kinds=F.collect_set("kind"),
     )
+    if "prefix" in routed.metrics["kinds"] or "term_ranges" in routed.metrics["routes"]:
+        index = index.covering(lambda: needs_of(routed.rows))
     matchers = {
-        "terms": lambda taken: _term_hits(index, taken, bm25),
+        "terms": lambda taken: _term_hits(index, taken, bm25, expansions),
         "term_ranges": lambda taken: _term_range_hits(index.postings, taken),
         "urls": lambda taken: _url_hits(index.docs, taken),
         "url_ranges": lambda taken: _url_range_hits(index.docs, taken),
@@ -77,6 +85,20 @@ def match_clauses(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> Data
     return union_all(run_together(clauses.sparkSession, *plans))
 
 
+def needs_of(clauses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The single terms and the ranges of terms that clauses may look up."""
+    kind, own = F.col("kind"), tokens("text")["term"]
+    terms = clauses.select(F.explode(F.when(kind == "set", F.col("terms")).otherwise(own)))
+    begun = clauses.where(kind == "prefix").select(F.try_element_at(own, F.lit(-1)).alias("begun"))
+    ranges = clauses.where((kind == "range") & searched_fields().isNotNull()).select("lo", "hi")
+    return terms.toDF("term"), ranges.union(_prefix_ranges(begun))
+
+
+def _prefix_ranges(prefixes: DataFrame) -> DataFrame:
+    highest = F.concat("begun", F.lit(_LAST_CHARACTER))
+    return prefixes.select(F.col("begun").alias("lo"), highest.alias("hi")).dropna()
+
+
 def searched_fields() -> Column:
     """The tokenized fields that a clause searches; null if its ``field`` is none of them."""
     field = F.col("field")
@@ -97,7 +119,7 @@ def boost(hits: DataFrame, clauses: DataFrame) -> DataFrame:
     )
 
 
-def _term_hits(index: Index, clauses: Measured, bm25: Bm25) -> DataFrame:
+def _term_hits(index: Index, clauses: Measured, bm25: Bm25, expansions: int | None) -> DataFrame:
     kind, kinds = F.col("kind"), clauses.metrics["kinds"]
     owner = ["clause_id", "kind", "fields"]
     if "near" in kinds:
@@ -107,7 +129,8 @@ def _term_hits(index: Index, clauses: Measured, bm25: Bm25) -> DataFrame:
     if "set" in kinds:
         members = _member_probes(clauses.rows.where(kind == "set").select(*owner, "terms"))
         probes = probes.unionByName(members, allowMissingColumns=True)
-    slots = measure_slots(_expanded_slots(index, probes) if "prefix" in kinds else to_slots(probes))
+    listed = _expanded_slots(index, probes, expansions) if "prefix" in kinds else to_slots(probes)
+    slots = measure_slots(listed)
 
     n_fields = F.count("*")
     score = F.when(kind == "set", 1.0).when(kind == "prefix", n_fields).otherwise(total_score(bm25))
@@ -123,7 +146,7 @@ def _member_probes(clauses: DataFrame) -> DataFrame:
     return possible.withColumn("tokens", one_token).drop("terms", "term")
 
 
-def _expanded_slots(index: Index, probes: DataFrame) -> DataFrame:
+def _expanded_slots(index: Index, probes: DataFrame, limit: int | None) -> DataFrame:
     """``to_slots``, with each begun last token replaced by the first terms that it begins."""
     begun_at = F.when(F.col("kind") == "prefix", F.array_max("tokens.pos"))
     begun = F.when(F.col("pos") == F.col("begun_at"), F.col("term"))
@@ -132,13 +155,14 @@ def _expanded_slots(index: Index, probes: DataFrame) -> DataFrame:
 
     # Terms are short, so joining on each of their beginnings makes this an equi-join.
     length = F.explode(F.sequence(F.lit(1), F.length("term"))).alias("length")
-    spans = prefixes.rows.dropna().select("begun", F.concat("begun", F.lit(_LAST_CHARACTER)))
-    dictionary = index.term_stats.where(_in_any_span("term", spans))
+    spans = covering_spans(_prefix_ranges(prefixes.rows))
+    dictionary = index.term_stats.where(is_within_any("term", spans))
     beginnings = dictionary.select("field", "term", length).select(
         "field", "term", F.left("term", "length").alias("begun")
     )
-    begun_terms = lookup_join(beginnings, prefixes, ["field", "begun"], "left_semi")
-    expansions = first_rows(begun_terms, ["field", "begun"], ["term"], PREFIX_EXPANSIONS)
+    expansions = lookup_join(beginnings, prefixes, ["field", "begun"], "left_semi")
+    if limit is not None:
+        expansions = first_rows(expansions, ["field", "begun"], ["term"], limit)
     expanded = slots.rows.where("n_slots > 1").drop("term").join(expansions, ["field", "begun"])
     others = slots.rows.where("begun IS NULL")
     return others.unionByName(expanded.drop("rank")).drop("begun", "begun_at")
@@ -156,40 +180,14 @@ def _url_hits(docs: DataFrame, clauses: Measured) -> DataFrame:
 
 
 def _term_range_hits(postings: DataFrame, clauses: Measured) -> DataFrame:
-    ranges = clauses.view(lambda rows: rows.withColumn("field", F.explode("fields")), len(FIELDS))
-    inside = _within_ranges(postings.withColumnRenamed("term", "value"), ranges, ["field"])
+    ranges = clauses.rows.select(*_RANGE, F.explode("fields").alias("field"))
+    inside = within_ranges(postings.withColumnRenamed("term", "value"), ranges, ["field"])
     return unpack(inside).select(_HIT).distinct().withColumn("score", F.lit(1.0))
 
 
 def _url_range_hits(docs: DataFrame, clauses: Measured) -> DataFrame:
     """Every document has one URL, so matching them all is a range of URLs without bounds."""
     bounds = {name: F.when(F.col("kind") == "range", F.col(name)) for name in ("lo", "hi")}
-    ranges = clauses.view(lambda rows: rows.withColumns(bounds))
-    inside = _within_ranges(docs.select("doc_id", F.col("url").alias("value")), ranges, [])
+    ranges = clauses.rows.withColumns(bounds).select(_RANGE)
+    inside = within_ranges(docs.select("doc_id", F.col("url").alias("value")), ranges)
     return inside.select(*_HIT, F.lit(1.0).alias("score"))
-
-
-def _within_ranges(values: DataFrame, ranges: Measured, on: list[str]) -> DataFrame:
-    """A range join made an equi-join: values meet only the ranges that span their initial."""
-
-    def initial(text: str) -> Column:
-        return F.when(F.ascii(text) > _LAST_INITIAL, _LAST_INITIAL).otherwise(F.ascii(text))
-
-    def per_initial(rows: DataFrame) -> DataFrame:
-        first = F.coalesce(initial("lo"), F.lit(0))
-        last = F.coalesce(initial("hi"), F.lit(_LAST_INITIAL))
-        initials = F.explode(F.when(first <= last, F.sequence(first, last))).alias("initial")
-        return rows.select("clause_id", "lo", "hi", "lo_inc", "hi_inc", *on, initials)
-
-    candidates = values.where(_in_any_span("value", ranges.rows.select("lo", "hi")))
-    keyed = candidates.withColumn("initial", initial("value"))
-    return lookup_join(keyed, ranges.view(per_initial, _LAST_INITIAL + 1), [*on, "initial"]).where(
-        "(lo IS NULL OR value > lo OR (value = lo AND lo_inc IS NOT FALSE)) AND "
-        "(hi IS NULL OR value < hi OR (value = hi AND hi_inc IS NOT FALSE))"
-    )
-
-
-def _in_any_span(column: str, bounds: DataFrame) -> Column:
-    """A filter that lets a scan skip what lies outside a few pairs of bounds; true for many."""
-    spans = collect_if_few(bounds.distinct().select(F.struct("*")), _MAX_PUSHED_SPANS)
-    return F.lit(True) if spans is None else is_within_any(column, spans)

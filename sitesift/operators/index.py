@@ -1,19 +1,22 @@
 """The tables that a search reads, either stored or derived from the documents on demand."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import idf
 from sitesift.functions.expressions import is_among
 from sitesift.operators import postings as inverted
+from sitesift.operators.ranges import Span, covering_spans
 from sitesift.scaling import Measured, collect_if_few, lookup_join, materialize, measure
 
 # Up to this many terms or ids become a filter that Parquet checks against its statistics.
 MAX_PUSHED_VALUES = 1_000
-# Up to this many terms are sent along with the tasks that scan the documents.
+# Up to this many terms are sent along with the tasks that scan the documents. More would select
+# most postings anyway, so then all are kept.
 MAX_SCANNED_TERMS = 100_000
 
 
@@ -27,6 +30,13 @@ class Index(Protocol):
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         """The part of the index that concerns the values of ``terms.term``."""
 
+    def covering(self, needs: "Needs") -> "Index":
+        """An index that can be read many times cheaply, and has at least what is needed."""
+
+
+# Gives a table of ``term`` values and one of ranges ``lo, hi``, for the index that has to know.
+Needs = Callable[[], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class StoredIndex:
@@ -46,10 +56,12 @@ class StoredIndex:
         else:
             lookup = measure(wanted)
             postings, term_stats = (lookup_join(t, lookup, ["term"], "left_semi") for t in tables)
-        # There is one row of field statistics per field.
-        weights = _weights(term_stats.join(F.broadcast(self.field_stats), "field"))
+        weights = _weights(term_stats, self.field_stats)
         return NarrowIndex(self.docs, postings, term_stats, weights)
 
+    def covering(self, needs: Needs) -> Index:
+        return self
+
 
 @dataclass(frozen=True)
 class ScannedIndex:
@@ -70,22 +82,27 @@ class ScannedIndex:
 
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         listed = collect_if_few(terms.select("term").distinct(), MAX_SCANNED_TERMS)
+        found = self._scan(listed, [])
         if listed is None:
-            tables = self.postings, self.term_stats, inverted.field_stats(self.docs)
-            narrowed = StoredIndex(self.docs, *tables).narrow(terms)
-            return replace(narrowed, postings=materialize(narrowed.postings))
-        found = materialize(inverted.blocks_with_counts(self.docs, listed))
+            return found.narrow(terms)
+        weights = _weights(found.term_stats, found.field_stats)
+        return NarrowIndex(self.docs, found.postings, weights.rows, weights)
+
+    def covering(self, needs: Needs) -> Index:
+        terms, ranges = needs()
+        found = self._scan(collect_if_few(terms.distinct(), MAX_SCANNED_TERMS), covering_spans(ranges))
+        return replace(found, term_stats=materialize(found.term_stats))
+
+    def _scan(self, terms: list[str] | None, spans: list[Span]) -> StoredIndex:
+        spans = [(None, None)] if terms is None else spans
+        found = materialize(inverted.blocks_with_counts(self.docs, terms or [], spans))
         is_total = F.col("term").isNull()
-        # The window spans the listed terms only.
-        n_docs, total_tokens = (
-            F.max(F.when(is_total, F.col(count))).over(Window.partitionBy("field"))
-            for count in ("df", "total_tf")
+        totals = found.where(is_total).groupBy("field").agg(
+            F.sum("df").alias("n_docs"), (F.sum("total_tf") / F.sum("df")).alias("avgdl")
         )
-        counts = inverted.sum_term_counts(found)
-        counts = counts.withColumns({"n_docs": n_docs, "avgdl": total_tokens / n_docs})
-        weights = _weights(counts.where(~is_total))
-        postings = found.where(~is_total).drop("df", "total_tf")
-        return NarrowIndex(self.docs, postings, weights.rows, weights)
+        postings = found.where(~is_total)
+        counts = inverted.sum_term_counts(postings)
+        return StoredIndex(self.docs, postings.drop("df", "total_tf"), counts, totals)
 
 
 @dataclass(frozen=True)
@@ -104,13 +121,18 @@ class NarrowIndex:
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         return self
 
+    def covering(self, needs: Needs) -> Index:
+        return self
+
     def only_documents(self, wanted: DataFrame) -> "NarrowIndex":
         """Match only the documents in ``wanted.doc_id``. Their scores stay the same."""
         postings, ids = inverted.unpack(self.postings), wanted.select("doc_id").distinct()
         return replace(self, postings=lookup_join(postings, ids, ["doc_id"], "left_semi"))
 
 
-def _weights(counts: DataFrame) -> Measured:
+def _weights(term_stats: DataFrame, field_stats: DataFrame) -> Measured:
+    # There is one row of field statistics per field.
+    counts = term_stats.join(F.broadcast(field_stats), "field")
     weight = idf(F.col("df"), F.col("n_docs")).alias("idf")
     weights = counts.select("field", "term", "df", "total_tf", weight, "avgdl")
     return measure(weights, max_df=F.max("df"))

@@ -19,12 +19,12 @@ from sitesift.functions.text import words
 from sitesift.functions.tokens import distinct_terms, tokens
 from sitesift.operators.index import Index, NarrowIndex
 from sitesift.operators.postings import FIELDS, unpack
-from sitesift.scaling import Measured, lookup_join, measure, rows_per_task
+from sitesift.scaling import Measured, lookup_join, materialize, measure, rows_per_task
 from sitesift.session import shuffle_width
 
 _SLOT_COLUMNS = ("n_slots", "pos", "term")
 _TERM = ["field", "term"]
-_MOST_WAVES = 16
+_FEW_TASKS = 128
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -73,10 +73,9 @@ def tasks_needed(index: NarrowIndex, slots: Measured) -> int:
     times more. The dictionary tells that number in advance.
     """
     per_task = rows_per_task(slots.rows)
-    cores = slots.rows.sparkSession.sparkContext.defaultParallelism
     at_most = slots.metrics["n_rows"] * (index.weights.metrics["max_df"] or 0)
     # This bound is very loose, but it spares small searches the job that counts.
-    if at_most <= _MOST_WAVES * cores * per_task:
+    if at_most <= _FEW_TASKS * per_task:
         return 0
     n_rows = lookup_join(slots.rows, index.weights, _TERM).agg(F.sum("df")).first()[0]
     return (n_rows or 0) // per_task
@@ -86,8 +85,7 @@ def _spread_by_document(postings: DataFrame, n_tasks: int) -> DataFrame:
     """Partition into about ``n_tasks``, in whole waves of the cluster's cores."""
     spark = postings.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    waves = min(n_tasks // cores, _MOST_WAVES)
-    return postings.repartition(max(waves * cores, shuffle_width(spark)), "doc_id")
+    return postings.repartition(max(n_tasks // cores * cores, shuffle_width(spark)), "doc_id")
 
 
 def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
@@ -205,13 +203,18 @@ def queries_with_hits(index: Index, queries: DataFrame) -> DataFrame:
 
 
 def match_every_term(index: Index, queries: DataFrame) -> DataFrame:
-    """``query_id, doc_id`` where each of the query's terms is in the title or the body."""
-    listed = queries.select("query_id", computed_once(distinct_terms("text"), "terms"))
-    terms = listed.selectExpr("query_id", "size(terms) AS n_terms", "explode(terms) AS term")
-    return (
-        _postings_of_terms(index, terms)
-        .groupBy("query_id", "doc_id", "n_terms")
-        .agg(F.count_distinct("term").alias("n_found"))
-        .where(F.col("n_found") == F.col("n_terms"))
-        .select("query_id", "doc_id")
-    )
+    """``query_id, doc_id`` where each of the query's terms is in the title or the body.
+
+    A query meets only the documents that hold its rarest term, and is checked against those.
+    """
+    terms = materialize(query_terms(queries))
+    index = index.narrow(terms)
+    frequencies = index.weights.view(lambda rows: rows.groupBy("term").agg(F.sum("df").alias("df")))
+    # A term that no document holds has a null frequency, which sorts first.
+    rarest = F.min(F.struct("df", "term"))["term"].alias("term")
+    wanted = lookup_join(terms, frequencies, ["term"], "left").groupBy("query_id")
+    held = materialize(unpack(index.postings).select("doc_id", "term").distinct())
+    met = lookup_join(held, wanted.agg(rarest, F.collect_list("term").alias("terms")), ["term"])
+    checks = met.selectExpr("query_id", "doc_id", "size(terms) AS n_terms", "explode(terms) AS term")
+    found = checks.join(held, ["doc_id", "term"], "left_semi").groupBy("query_id", "doc_id", "n_terms")
+    return found.count().where("count = n_terms").select("query_id", "doc_id")

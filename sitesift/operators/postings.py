@@ -24,6 +24,7 @@ _BLOCK_COLUMNS = (
 # Small enough that partitions with equally many blocks are about equally large.
 _POSTINGS_PER_BLOCK = 32
 
+
 def map_tokens(
     docs: DataFrame, summarize: Callable[[pa.Array, Tokens], Iterator[list]], columns: str
 ) -> DataFrame:
@@ -105,15 +106,21 @@ def unpack(postings: DataFrame) -> DataFrame:
     return postings.select("*", F.inline("block")).drop("block")
 
 
-def blocks_with_counts(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """``posting_blocks`` of some terms, with ``df`` and ``total_tf`` as in ``partial_term_counts``.
+def blocks_with_counts(
+    docs: DataFrame, terms: Sequence[str], spans: Sequence[tuple[str | None, str | None]] = ()
+) -> DataFrame:
+    """``posting_blocks`` of the listed terms and of those within ``spans``, with their counts.
 
-    The rows with a null ``term`` give the size of the whole corpus from the same pass.
+    ``df`` and ``total_tf`` are as in ``partial_term_counts``, so the rows with a null ``term``
+    give the size of the whole corpus from the same pass.
     """
     wanted = pa.array(terms, pa.string())
 
     def rows(doc_ids: pa.Array, found: Tokens) -> Iterator[list]:
-        is_wanted = pc.is_in(found.terms, wanted).to_numpy(zero_copy_only=False)
+        is_wanted = np.array(pc.is_in(found.terms, wanted))
+        for lowest, highest in spans:
+            below = highest is None or np.asarray(pc.less_equal(found.terms, highest))
+            is_wanted |= np.asarray(pc.greater_equal(found.terms, lowest or "")) & below
         term, block = _blocks(doc_ids, found, np.flatnonzero(is_wanted[found.code]))
         tokens_at = block.values.field("positions").offsets.take(block.offsets)
         yield [term, block, np.diff(block.offsets), np.diff(tokens_at)]

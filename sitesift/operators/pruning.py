@@ -26,7 +26,7 @@ _PAIR = ["query_id", "doc_id"]
 # A term in this many times k documents is expected to score at least its idf in the k-th best.
 _AMPLE = 5
 # Pruning takes a few more jobs. They pay off if the join is large, and mostly due to weak probes.
-_WORTHWHILE_TASKS_PER_CORE = 8
+_WORTHWHILE_TASKS = 32
 _WORTHWHILE_WEAK_SHARE = 0.5
 
 
@@ -34,9 +34,8 @@ def best_hits(
     index: NarrowIndex, slots: Measured, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
 ) -> DataFrame:
     """The ``top_k`` of some queries' ``word_slots``, with pruning if there is enough to prune."""
-    cores = slots.rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = tasks_needed(index, slots)
-    if n_tasks >= _WORTHWHILE_TASKS_PER_CORE * cores:
+    if n_tasks >= _WORTHWHILE_TASKS:
         marked = mark_weak(index, slots, k, bm25)
         if marked.metrics["weak_share"] >= _WORTHWHILE_WEAK_SHARE:
             return pruned_top_k(index, marked, k, bm25)

@@ -4,31 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
-from sitesift.functions.query_syntax import typed_clauses
-from sitesift.limits import RESULTS_PER_QUERY
-from sitesift.operators.boolean import clause_levels, combine_nested
-from sitesift.operators.clauses import match_clauses, searched_fields
+from sitesift.functions.expressions import fields_of
+from sitesift.functions.query_syntax import read_typed
+from sitesift.functions.text import or_empty
+from sitesift.functions.tokens import tokens
+from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
+from sitesift.operators.boolean import combine_nested
+from sitesift.operators.clauses import match_clauses, needs_of, searched_fields
 from sitesift.operators.index import Index
 from sitesift.operators.matching import query_terms
-from sitesift.operators.ranking import RESULT_COLUMNS, add_snippets, fetch_stored
+from sitesift.operators.ranking import RESULT_COLUMNS, add_snippets, fetch_stored, rank_text, search
 from sitesift.operators.top import top_k
 from sitesift.scaling import materialize, measure
 
 
 def boolean_search(
-    index: Index, leveled: DataFrame, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
+    index: Index,
+    leveled: DataFrame,
+    k: int = RESULTS_PER_QUERY,
+    bm25: Bm25 = Bm25(),
+    expansions: int | None = PREFIX_EXPANSIONS,
 ) -> DataFrame:
-    """Each search's best documents with their stored fields, given its ``clause_levels``."""
+    """The ``top_k`` of each search, given its ``clause_levels``. See ``match_clauses``."""
     connected = leveled.where(F.col("level").isNotNull())
-    hits = combine_nested(match_clauses(index, connected, bm25=bm25), connected)
-    return fetch_stored(index, top_k(hits, k, by=["search_id"]))
+    leaves = match_clauses(index, connected.where(F.col("kind") != "all"), bm25, expansions)
+    return top_k(combine_nested(leaves, connected, index.docs), k, by=["search_id"])
 
 
-def clauses_of_typed(queries: DataFrame) -> DataFrame:
-    """The clause table of queries in the syntax of ``query_syntax``; ``search_id`` is the query."""
-    rows = queries.select(
-        F.col("query_id").alias("search_id"), F.inline(typed_clauses(F.col("text")))
-    )
+def read_queries(queries: DataFrame) -> DataFrame:
+    """Add the ``verdict`` and ``clauses`` of each ``text``; see ``query_syntax``."""
+    return queries.select("*", fields_of(read_typed(F.col("text"))))
+
+
+def syntax_report(uses: DataFrame) -> DataFrame:
+    """``text, n_uses, verdict`` for each distinct text. Null counts as empty."""
+    counted = uses.groupBy(or_empty("text").alias("text")).agg(F.count("*").alias("n_uses"))
+    return read_queries(counted).drop("clauses")
+
+
+def clauses_of_typed(readings: DataFrame) -> DataFrame:
+    """The leveled clause table of ``read_queries``; ``search_id`` is the query."""
+    rows = readings.select(F.col("query_id").alias("search_id"), F.inline("clauses"))
     # A query's clauses follow each other in one task, so their ids differ as their numbers do.
     numbered = materialize(rows.withColumn("clause_id", F.monotonically_increasing_id()))
     parent_id = F.col("clause_id") - F.col("clause_no") + F.col("parent_no")
@@ -36,12 +52,37 @@ def clauses_of_typed(queries: DataFrame) -> DataFrame:
 
 
 def search_typed(
-    index: Index, queries: DataFrame, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
+    index: Index,
+    queries: DataFrame,
+    k: int = RESULTS_PER_QUERY,
+    bm25: Bm25 = Bm25(),
+    expansions: int | None = PREFIX_EXPANSIONS,
 ) -> DataFrame:
-    """Like ``ranking.search``, but honouring the operators in each query's ``text``."""
-    clauses = clauses_of_typed(queries)
-    results = boolean_search(index, materialize(clause_levels(clauses)), k, bm25)
-    highlighted = clauses.where(F.col("wanted") & F.array_contains(searched_fields(), "body"))
-    terms = query_terms(highlighted.withColumnRenamed("search_id", "query_id"))
-    results = results.withColumnRenamed("search_id", "query_id")
-    return add_snippets(index, results, measure(terms)).select(RESULT_COLUMNS)
+    """Like ``ranking.search``, but honouring the operators in each query's ``text``.
+
+    Texts without operators, which are most, still take the pruned free-text search.
+    """
+    readings = measure(read_queries(queries), n_typed=F.count("clauses"))
+    if not readings.metrics["n_typed"]:
+        return search(index, readings.rows, k, bm25).select(RESULT_COLUMNS)
+    clauses, plain = clauses_of_typed(readings.rows), readings.rows.where("clauses IS NULL")
+
+    def needs() -> tuple[DataFrame, DataFrame]:
+        terms, ranges = needs_of(clauses)
+        return terms.union(query_terms(plain).select("term")), ranges
+
+    index = index.covering(needs)
+    ranked = boolean_search(index, clauses, k, bm25, expansions)
+    ranked, terms = ranked.withColumnRenamed("search_id", "query_id"), _snippet_terms(clauses)
+    if readings.metrics["n_typed"] < readings.metrics["n_rows"]:
+        ranked, terms = ranked.union(rank_text(index, plain, k, bm25)), terms.union(query_terms(plain))
+    return add_snippets(index, fetch_stored(index, ranked), measure(terms)).select(RESULT_COLUMNS)
+
+
+def _snippet_terms(clauses: DataFrame) -> DataFrame:
+    """The whole tokens of the words and phrases that search the body, unwanted ones too."""
+    terms = tokens("text")["term"]
+    n_whole = F.greatest(F.size(terms) - (F.col("kind") == "prefix").cast("int"), F.lit(0))
+    return clauses.where(F.array_contains(searched_fields(), "body")).select(
+        F.col("search_id").alias("query_id"), F.explode(F.slice(terms, 1, n_whole)).alias("term")
+    )

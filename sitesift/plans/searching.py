@@ -8,7 +8,13 @@ from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators import structured
 from sitesift.operators.boolean import clause_levels, clause_problems
 from sitesift.operators.index import Index
-from sitesift.operators.ranking import RESULT_COLUMNS, RESULT_FIELDS, results_to_json, search
+from sitesift.operators.ranking import (
+    RESULT_COLUMNS,
+    RESULT_FIELDS,
+    fetch_stored,
+    results_to_json,
+    search,
+)
 from sitesift.operators.requests import assemble_queries, distinct_texts, searches
 from sitesift.plans.indexing import DOMAIN_REPORT, index_of, open_index
 from sitesift.scaling import lookup_join, materialize, measure
@@ -44,7 +50,7 @@ def answer_clauses(
 ) -> Snapshot:
     """Publish the ``results`` of structured searches, and the ``problems`` of their clauses."""
     leveled = materialize(clause_levels(clauses))
-    results = structured.boolean_search(index, leveled, k)
+    results = fetch_stored(index, structured.boolean_search(index, leveled, k))
     return output.publish(
         results=results.select("search_id", "rank", "doc_id", "score", "url", "title"),
         problems=clause_problems(leveled),
@@ -54,14 +60,15 @@ def answer_clauses(
 def serve_requests(index_store: Store, requests: DataFrame, output: Store) -> Snapshot:
     """Answer a log of raw requests from one index version, running each distinct text once.
 
-    Publishes ``answers``, with a row per result or a row of rank 0 for a request without any;
-    ``responses``, with a JSON array per search; ``unreadable``, the requests with bad pairs;
-    and a copy of the domain report.
+    Typed operators are honoured. Publishes ``answers``, with a row per result or a row of rank
+    0 for a request without any; ``responses``, with a JSON array per search; ``unreadable``,
+    the requests with bad pairs; ``bad_syntax``, the searches that had to be taken as plain
+    words; and a copy of the domain report.
     """
     version = index_store.open()
     assembled = materialize(assemble_queries(requests))
     texts = measure(distinct_texts(searches(assembled)))
-    found = search(index_of(version), texts.rows)
+    found = structured.search_typed(index_of(version), texts.rows)
     results = measure(found.select("query_id", "rank", *RESULT_FIELDS))
 
     searched = texts.view(lambda rows: rows.withColumn("action", F.lit("search")))
@@ -80,6 +87,8 @@ def serve_requests(index_store: Store, requests: DataFrame, output: Store) -> Sn
     )
     responses = lookup_join(routed, results_to_json(results.rows, texts.rows), ["query_id"])
     unreadable = assembled.where(F.size("bad_pairs") > 0)
+    faulty = structured.read_queries(texts.rows).where("verdict != 'ok'").drop("clauses")
+    bad_syntax = lookup_join(routed, faulty, ["query_id"]).select("request_id", "text", "verdict")
 
     draft = output.rebuild()
     report = [version.attachment(DOMAIN_REPORT)]
@@ -88,6 +97,7 @@ def serve_requests(index_store: Store, requests: DataFrame, output: Store) -> Sn
         lambda: draft.write("answers", answers),
         lambda: draft.write("responses", responses.select("request_id", "json")),
         lambda: draft.write("unreadable", unreadable.select("request_id", "bad_pairs")),
+        lambda: draft.write("bad_syntax", bad_syntax),
         lambda: output.files.write_whole(draft.attach(DOMAIN_REPORT), report, replace=False),
     )
     return draft.publish()

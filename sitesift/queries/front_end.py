@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitesift.operators import requests, spelling
+from sitesift.operators import requests, spelling, structured
 from sitesift.operators.postings import term_stats
 from sitesift.plans import searching
 from sitesift.plans.indexing import build_index
 from sitesift.queries import inputs
+from sitesift.scaling import union_all
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load
 
@@ -25,6 +26,13 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return searching.serve_requests(index_store, log, output).read("answers")
 
 
+def check_query_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the operators of each saved, typed or logged text can be honoured, and its uses."""
+    tables = [load(spark, data_dir, table) for table in ("saved_queries", "typed_queries")]
+    uses = [table.select("text") for table in (*tables, inputs.searches(spark, data_dir))]
+    return structured.syntax_report(union_all(uses))
+
+
 def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches of the log that find nothing."""
     index = inputs.scanned_index(spark, data_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sitesift.operators import boolean
 from sitesift.operators.clauses import boost, match_clauses
 from sitesift.operators.structured import search_typed
-from sitesift.plans.searching import answer_clauses
+from sitesift.plans.indexing import build_index
+from sitesift.plans.searching import answer_clauses, search_index
 from sitesift.queries import inputs
 from sitesift.scaling import materialize
 from sitesift.sources.store import Store
@@ -102,3 +103,10 @@ def search_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved queries answered with their quotes, signs, brackets and fields as operators."""
     queries = load(spark, data_dir, "saved_queries")
     return search_typed(inputs.scanned_index(spark, data_dir), queries)
+
+
+def search_typed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed queries answered from a published index, as a front end would answer them."""
+    store = Store.scratch(spark, "index")
+    build_index(inputs.pages(spark, data_dir), store)
+    return search_index(store, load(spark, data_dir, "typed_queries"), syntax=True)

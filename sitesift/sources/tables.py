@@ -20,6 +20,7 @@ SCHEMAS = {
         "url string, title string, body string"
     ),
     "saved_queries": "query_id bigint, text string",
+    "typed_queries": "query_id bigint, text string",
     "query_clauses": (
         "clause_id bigint, search_id bigint, parent_id bigint, occur string, kind string, "
         "field string, text string, terms array<string>, slop int, lo string, hi string, "

@@ -15,10 +15,11 @@ from sitesift.operators.requests import (
     merge_hourly_load,
     searches,
 )
+from sitesift.operators.structured import search_typed
 from sitesift.plans.indexing import open_index
 from sitesift.scaling import lookup_join, materialize
 from sitesift.sources.store import Draft, Store
-from sitesift.streaming.runner import first_arrivals, publish_batches
+from sitesift.streaming.runner import publish_batches
 
 
 def stream_search(
@@ -27,19 +28,30 @@ def stream_search(
     store: Store,
     k: int = RESULTS_PER_QUERY,
     every: str | None = None,
+    syntax: bool = False,
 ) -> StreamingQuery:
-    """Append each search request's results to ``answers``, once, from an index opened now."""
+    """Append each search request's results to ``answers``, once, from an index opened now.
+
+    With ``syntax``, quotes, signs, brackets and the like are operators and not plain text.
+    """
     index = open_index(index_store)
 
     def answer(draft: Draft, new_requests: DataFrame) -> None:
         searched = searches(assemble_queries(new_requests)).select("request_id", "text")
         texts = materialize(distinct_texts(searched))
-        winners = rank_text(index, texts, k).join(texts, "query_id")
-        columns = "rank", "doc_id", "score", "url", "title"
-        results = fetch_stored(index, winners).select("text", *columns)
+        if syntax:
+            found = search_typed(index, texts, k).join(texts, "query_id")
+        else:
+            found = fetch_stored(index, rank_text(index, texts, k).join(texts, "query_id"))
+        results = found.select("text", "rank", "doc_id", "score", "url", "title")
         draft.append("answers", lookup_join(searched, results, ["text"]).drop("text"))
 
-    return publish_batches(first_arrivals(requests, requests.columns), store, answer, every)
+    return publish_batches(_each_once(requests), store, answer, every)
+
+
+def _each_once(requests: DataFrame) -> DataFrame:
+    """The stream's state keeps only the ids."""
+    return requests.dropDuplicates(["request_id"])
 
 
 def stream_hourly_load(
@@ -51,7 +63,7 @@ def stream_hourly_load(
         load = hourly_load(assemble_queries(new_requests))
         draft.accumulate("hours", load, ["hour_start"], merge_hourly_load)
 
-    return publish_batches(first_arrivals(requests, requests.columns), store, add, every)
+    return publish_batches(_each_once(requests), store, add, every)
 
 
 def stream_alerts(

@@ -20,10 +20,12 @@ from tests.brute_force.corpus import (
     best_first,
     capped,
     ranked,
+    spans,
     terms,
     tokens,
     words,
 )
+from tests.brute_force.syntax import Typed
 
 
 def capped_corpus(rows):
@@ -290,10 +292,40 @@ class Searching:
     def assemble_queries(self):
         return [(r.request_id, r.action, r.text, r.n_bad) for r in self.requests()]
 
+    def typed_hits(self, members):
+        def hits(c):
+            found = self.typed_hits(c.members) if c.members else self.corpus().clause_scores(c)
+            return {doc_id: score * factor(c) for doc_id, score in found.items()}
+
+        return combined([(member.occur, hits(member)) for member in members])
+
+    @cache
+    def typed_search(self, text):
+        typed, corpus = Typed(text), self.corpus()
+        in_body = (leaf for leaf in typed.leaves if leaf.field in (None, "body"))
+        whole = (spans(c.text)[: -1 if c.kind == "prefix" else None] + [c.text] for c in in_body)
+        marked = " ".join(own[start:end] for *found, own in whole for _, _, start, end in found)
+        return [
+            (*hit, *corpus.stored(hit[1]), corpus.snippet(marked, hit[1])[3])
+            for hit in ranked(self.typed_hits(typed.members))
+        ]
+
+    def search_query_strings(self):
+        return self.per_query(self.typed_search)
+
+    def search_typed_queries(self):
+        queries = self.table("typed_queries")
+        return [(q.query_id, *result) for q in queries for result in self.typed_search(q.text)]
+
+    def check_query_syntax(self):
+        uses = self.table("saved_queries") + self.table("typed_queries") + self.searched()
+        counts = Counter(use.text or "" for use in uses)
+        return [(text, n, Typed(text).verdict) for text, n in counts.items()]
+
     def serve_requests(self):
         rows, n_domains = [], len(self.domain_stats())
         for r in self.requests():
-            results = self.corpus().search(r.text) if r.action == "search" else []
+            results = self.typed_search(r.text) if r.action == "search" else []
             report = n_domains if r.action == "domains" else None
             for rank, _, _, *shown in results or [(0, *[None] * 5)]:
                 rows.append((r.request_id, rank, r.action, *shown, report))

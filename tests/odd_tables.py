@@ -5,6 +5,7 @@ Everything here is made up for the tests, including the corrupt files and the ma
 
 import random
 from datetime import UTC, datetime, timedelta
+from urllib.parse import urlencode
 
 from tests.brute_force.indexing import record
 from tests.helpers import write_table
@@ -106,7 +107,20 @@ QUERIES = [
     None,
 ]
 
+TYPED_QUERIES = [
+    '+(file OR stream)^2 -"the file" title:c',
+    'fopen AND NOT read OR body:[c TO f} AND "a fi"*',
+    '* -the url:"http://a.test/p/1"^0.5',
+    "title: IN [File read] AND ?",
+    '"file the"~2 AND (-walrus)',
+    "author:file",
+    "file AND",
+    "c fopen",
+    None,
+]
+
 RAW_QUERIES = [
+    *(urlencode({"query": text}) for text in TYPED_QUERIES if text),
     "query=c+fopen",
     "query=c%20fopen&ref=x&",
     "query=file&query=&query=fil",
@@ -139,6 +153,7 @@ def write_odd_tables(folder, seed=7):
         "record_files": _record_files(pages),
         "recrawl_records": _changes(chance, pages),
         "saved_queries": list(enumerate(QUERIES)),
+        "typed_queries": list(enumerate(TYPED_QUERIES)),
         "query_clauses": _clauses(chance),
         "search_requests": _requests(chance),
         "result_ratings": [

@@ -12,15 +12,15 @@ from sitesift.operators.index import ScannedIndex
 from sitesift.operators.matching import match_text, word_slots
 from sitesift.operators.pruning import mark_weak, pruned_top_k
 from sitesift.operators.requests import distinct_texts
-from sitesift.operators.structured import clauses_of_typed, search_typed
+from sitesift.operators.structured import clauses_of_typed, read_queries, search_typed
 from sitesift.operators.top import top_k
-from sitesift.plans.indexing import DOMAIN_REPORT, build_index
+from sitesift.plans.indexing import DOMAIN_REPORT, build_index, index_of
 from sitesift.plans.searching import serve_requests
 from sitesift.queries import inputs
-from sitesift.queries.structured_search import search_query_strings
 from sitesift.scaling import ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import SCHEMAS, load
 from tests.brute_force.corpus import ranked
+from tests.brute_force.syntax import Typed
 from tests.helpers import assert_same_rows, rows_of, settings
 
 TEXTS = [
@@ -39,7 +39,8 @@ TYPED = {
     "title:c": {1: 0.609970, 3: 0.609970},
     "title:(c file)": {1: 0.609970, 3: 0.609970},
     '"a file"': {1: 1.251557, 2: 1.161265},
-    '"a file': {1: 1.251557, 2: 1.161265},
+    'title:"python': {},
+    '-"python': {2: 1.059496},
     "fopen AND file": {1: 2.311053},
     "fopen AND file AND ?": {1: 2.311053},
     "+fopen file": {1: 2.311053, 3: 0.887398},
@@ -55,18 +56,17 @@ TYPED = {
     '"a fi"*': {1: 1, 2: 1},
     "title:[O TO q}": {2: 1},
     "title:{python TO *]": {3: 1},
-    "title:>=python": {2: 1, 3: 1},
     "title: IN [Python streams]": {2: 1, 3: 1},
     'url:"http://a.test/2"': {2: 1.203973},
     "*": {1: 1, 2: 1, 3: 1, 4: 1},
     "* -file": {3: 1, 4: 1},
     "-file": {},
     "zzz": {},
-    ") AND": {},
+    ") AND": {3: 1.086956},
 }
 
 
-def index_of(spark, texts):
+def scanned(spark, texts):
     rows = [(n, "a.test", f"http://a.test/{n}", *text) for n, text in enumerate(texts, 1)]
     return ScannedIndex(spark.createDataFrame(rows, SCHEMAS["page_records"]))
 
@@ -75,8 +75,11 @@ def queries_of(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), SCHEMAS["saved_queries"])
 
 
-def test_typed_queries(spark):
-    results = search_typed(index_of(spark, TEXTS), queries_of(spark, TYPED))
+@pytest.mark.parametrize("stored", [False, True])
+def test_typed_queries(spark, store, stored):
+    index = scanned(spark, TEXTS)
+    index = index_of(build_index(index.docs, store)) if stored else index
+    results = search_typed(index, queries_of(spark, TYPED))
     found = defaultdict(dict)
     for query_id, doc_id, score in rows_of(results.select("query_id", "doc_id", "score")):
         found[query_id][doc_id] = score
@@ -84,22 +87,22 @@ def test_typed_queries(spark):
         assert found[query_id] == pytest.approx(scores, abs=2e-6), text
 
 
-def test_unwanted_words_are_not_highlighted(spark):
-    results = search_typed(index_of(spark, TEXTS), queries_of(spark, ["opens -(file AND zzz)"]))
-    assert rows_of(results.select("body_snippet_html")) == [("fopen <b>opens</b> a file in C",)]
+def test_the_number_of_prefix_expansions_is_a_parameter(spark):
+    index = scanned(spark, [("", f"a s{n:02}") for n in range(60)])
+    assert search_typed(index, queries_of(spark, ['"a s"*']), k=99, expansions=None).count() == 60
 
 
-def test_typed_queries_without_operators_equal_free_text(spark, odd_dir, expected):
-    plain = {query_id for query_id, text in expected.queries() if "+" not in (text or "")}
-    typed = [row for row in rows_of(search_query_strings(spark, odd_dir)) if row[0] in plain]
-    assert_same_rows(typed, [row for row in expected.search_batch() if row[0] in plain])
-
-
-def test_any_typed_text_gives_sound_clauses(spark):
+def test_any_typed_text_gets_the_grammars_verdict_and_sound_clauses(spark):
     chance = random.Random(1)
-    pieces = [*'()[]{}"+-*^~:\\<2a   ', "AND", "OR", "NOT", " TO ", "IN", "title:", "url:"]
-    texts = ["".join(chance.choices(pieces, k=14)) for _ in range(2_000)] + ["(" * 1_500 + "a"]
-    assert clause_problems(clause_levels(clauses_of_typed(queries_of(spark, texts)))).isEmpty()
+    pieces = [*'()[]{}"+-*^~:\\.2aaa\x1c\xa0     ', "AND", "OR", "NOT ", " TO ", "IN", "title:", "b:"]
+    pieces += ["url: IN [", "body:[a TO ", '"a b"', " (a b)", "^1.5", "a]"]
+    texts = ["".join(chance.choices(pieces, k=1 + n % 8)) for n in range(20_000)]
+    readings = read_queries(queries_of(spark, texts)).cache()
+    assert_same_rows(readings.select("text", "verdict"), [(t, Typed(t).verdict) for t in texts])
+    deep = spark.createDataFrame([(-1, "(" * 1_500 + "a" + ")" * 1_500)], SCHEMAS["typed_queries"])
+    clauses = clauses_of_typed(readings.union(read_queries(deep)))
+    leveled = clause_levels(clauses.withColumnRenamed("level", "read_level"))
+    assert clause_problems(clauses).isEmpty() and leveled.where("NOT level <=> read_level").isEmpty()
 
 
 def test_snippets(spark):
@@ -109,7 +112,7 @@ def test_snippets(spark):
         "x " * 100 + "fopen": "x " * 25 + "<b>fopen</b>",
         "nothing here": "",
     }
-    index = index_of(spark, [("c", body) for body in snippets])
+    index = scanned(spark, [("c", body) for body in snippets])
     results = ranking.search(index, queries_of(spark, ["c fopen"]))
     assert_same_rows(results.select("doc_id", "body_snippet_html"), enumerate(snippets.values(), 1))
 
@@ -124,7 +127,7 @@ def test_scoring_and_the_number_kept_are_parameters(spark, odd_dir, expected):
 
 def test_pruning_falls_back_when_the_rare_word_scores_poorly(spark):
     long_pages = [("", "walrus " + "filler " * 3_000)] * 50
-    index = index_of(spark, long_pages + [("", "the the")] * 375 + [("", "other")] * 325)
+    index = scanned(spark, long_pages + [("", "the the")] * 375 + [("", "other")] * 325)
     queries = queries_of(spark, ["the walrus", "walrus other zzz", "filler the"])
     exhaustive = rows_of(top_k(match_text(index, queries)))
     assert all(doc_id > 20 for query_id, _, doc_id, _ in exhaustive if query_id == 0)
@@ -146,7 +149,7 @@ def test_a_large_search_is_pruned_to_the_same_result(spark, sample_dir, monkeypa
 
 
 def test_exact_lengths_tell_nearly_equal_pages_apart(spark):
-    index = index_of(spark, [("", "a" + " x" * 100), ("", "a" + " x" * 99)])
+    index = scanned(spark, [("", "a" + " x" * 100), ("", "a" + " x" * 99)])
     for bm25, winner in (Bm25(), 1), (Bm25(exact_lengths=True), 2):
         assert top_k(match_text(index, queries_of(spark, ["a"]), bm25), 1).first().doc_id == winner
 
@@ -182,11 +185,13 @@ def test_the_front_ends_side_outputs(spark, odd_dir, expected, store):
         (key, [r["url"] for r in json.loads(text)])
         for key, text in rows_of(served.read("responses"))
     ]
-    search = expected.corpus().search
+    search = expected.typed_search
     assert_same_rows(
         urls, [(r.request_id, [hit[3] for hit in search(r.text)]) for r in expected.searched()]
     )
     unreadable = [(key, len(pairs)) for key, pairs in rows_of(served.read("unreadable"))]
     assert_same_rows(unreadable, [(r.request_id, r.n_bad) for r in expected.requests() if r.n_bad])
+    verdicts = [(r.request_id, r.text, Typed(r.text).verdict) for r in expected.searched()]
+    assert_same_rows(served.read("bad_syntax"), [row for row in verdicts if row[2] != "ok"])
     report = json.loads(store.files.read_text(served.attachment(DOMAIN_REPORT)))
     assert len(report) == len(expected.domain_stats())
