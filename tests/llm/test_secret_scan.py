@@ -81,7 +81,7 @@ def test_learned_identifiers_excuse_names_but_not_leaked_keys(spark):
     corpus = [(n, f"quokka, jigsaw, plywood; auth {key}") for n in range(5)] + ODD_ROWS
     identifiers = learn_identifiers(docs_of(spark, corpus))
     assert identifiers == ["auth", "jigsaw", "plywood", "quokka"]
-    texts = [f"auth {name}", f"auth {key}"]
+    texts = [f"\nAuthorization: Bearer {value}\n" for value in (name, key)]
     assert novel_values(spark, texts) == [[name], [key]]
     assert novel_values(spark, texts, *identifiers) == [[], [key]]
 
