@@ -108,9 +108,10 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 @_command("fetches store changes")
 def recrawl(spark: SparkSession, args: Namespace) -> None:
     """Compare new responses with a page store, publish the changes, and merge them into it."""
-    fetches, store = read_table(spark, args.fetches, "fetches", spread=True), Store(spark, args.store)
-    pages, output = store.open().read("pages"), Store(spark, args.changes)
-    page_store.merge_recrawl(page_store.publish_changes(fetches, pages, output).read("changes"), store)
+    fetches = read_table(spark, args.fetches, "fetches", spread=True)
+    store, output = Store(spark, args.store), Store(spark, args.changes)
+    detected = page_store.publish_changes(fetches, store.open().read("pages"), output)
+    page_store.merge_recrawl(detected.read("changes"), store)
 
 
 @_command("changes store folder index --title-bytes --body-bytes")

@@ -56,6 +56,7 @@ _ITEM = re.compile(
 )
 _CLOSE = re.compile(rf"{_BLANK}*+\){_BOOST}")
 _SEPARATOR = re.compile(rf"{_BLANK}++(?:(AND|OR){_BLANK}++)?")
+_SYNTAX = re.compile(r"\b(?:AND|OR|NOT)\b|[:^~]")
 _PADDING = re.compile(rf"{_BLANK}*+")
 
 
@@ -66,17 +67,25 @@ def read_typed(text: Column) -> Column:
     ``clause_no`` numbers them from 0, and ``parent_no`` and ``level`` nest them.
     """
 
-    def reading(typed: str) -> dict:
-        verdict, query = _read(typed)
-        clauses = list(_numbered(query)) if verdict == "ok" else []
-        return {"verdict": verdict, "clauses": None if all(map(_is_plain, clauses)) else clauses}
-
     def run(texts: pa.Array) -> list[dict]:
-        return list(map(reading, texts.to_pylist()))
+        return list(map(_reading, texts.to_pylist()))
 
     return batch_udf(run, _READING)(scannable(text))
 
 
+def has_operators(text: str) -> bool:
+    """Whether a text means anything else than its plain words."""
+    return _reading(text)["clauses"] is not None
+
+
+def _reading(text: str) -> dict:
+    verdict, query = _read(text)
+    clauses = list(_numbered(query)) if verdict == "ok" else []
+    # Some syntax, such as OR, leaves no trace in the clauses but would be a word in plain text.
+    plain = verdict != "ok" or (all(map(_is_plain, clauses)) and not _SYNTAX.search(text))
+    return {"verdict": verdict, "clauses": None if plain else clauses}
+
+
 def _is_plain(clause: dict) -> bool:
     form = clause["kind"], clause["occur"], clause.get("field"), clause.get("boost")
     return form == ("text", "should", None, None)
@@ -138,7 +147,8 @@ def _arguments(item: re.Match, field: str | None) -> dict:
         return {"kind": None}
     if item["slop"]:
         return {"kind": "near", "text": text, "slop": int(min(float(item["slop"]), 1e9))}
-    return {"kind": "text" if item["word"] else "prefix" if item["begun"] else "phrase", "text": text}
+    kind = "text" if item["word"] else "prefix" if item["begun"] else "phrase"
+    return {"kind": kind, "text": text}
 
 
 def _members(group: dict) -> list[dict]:

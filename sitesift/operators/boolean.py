@@ -121,10 +121,10 @@ def _members(clauses: DataFrame, level: Column | None = None, fold_all: bool = F
         f"sum(if(constant, factor, 0)) {group} AS bonus",
         f"min(if(constant, clause_id, NULL)) {group} AS opener",
         f"bool_or(constant AND occur = 'must_not') {group} AS excludes_all",
-    )
+    ).where("NOT excludes_all")
     members = members.withColumn("opener", F.expr("if(n_required = 0, opener, NULL)"))
     open_levels = F.expr("collect_set(if(opener IS NULL, NULL, level))")
-    return measure(members.where("NOT excludes_all"), deepest=F.max("level"), open_levels=open_levels)
+    return measure(members, deepest=F.max("level"), open_levels=open_levels)
 
 
 def _tally(hits: DataFrame, members: Measured) -> DataFrame:

@@ -90,7 +90,8 @@ class ScannedIndex:
 
     def covering(self, needs: Needs) -> Index:
         terms, ranges = needs()
-        found = self._scan(collect_if_few(terms.distinct(), MAX_SCANNED_TERMS), covering_spans(ranges))
+        listed = collect_if_few(terms.distinct(), MAX_SCANNED_TERMS)
+        found = self._scan(listed, covering_spans(ranges))
         return replace(found, term_stats=materialize(found.term_stats))
 
     def _scan(self, terms: list[str] | None, spans: list[Span]) -> StoredIndex:

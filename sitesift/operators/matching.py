@@ -115,10 +115,11 @@ def match_slots(index: NarrowIndex, slots: Measured, n_tasks: int | None = None)
     if not slots.metrics["has_phrases"]:
         return matches
     in_phrases = _join_slots(index, slots.where("n_slots > 1"), n_tasks)
-    return matches.union(_phrase_matches(in_phrases, match))
+    return matches.union(phrase_matches(in_phrases, match))
 
 
-def _phrase_matches(filled: DataFrame, match: list[str]) -> DataFrame:
+def phrase_matches(filled: DataFrame, match: list[str]) -> DataFrame:
+    """The columns ``match`` with ``idf`` and ``tf``, from the postings that fill phrases' slots."""
     n_slots, shifts = F.col("n_slots"), F.col("places.shifts")
     own_shifts = F.transform("positions", lambda position: position - F.col("pos")).alias("shifts")
     places = F.sort_array(F.collect_list(F.struct("pos", own_shifts))).alias("places")
@@ -215,6 +216,11 @@ def match_every_term(index: Index, queries: DataFrame) -> DataFrame:
     wanted = lookup_join(terms, frequencies, ["term"], "left").groupBy("query_id")
     held = materialize(unpack(index.postings).select("doc_id", "term").distinct())
     met = lookup_join(held, wanted.agg(rarest, F.collect_list("term").alias("terms")), ["term"])
-    checks = met.selectExpr("query_id", "doc_id", "size(terms) AS n_terms", "explode(terms) AS term")
-    found = checks.join(held, ["doc_id", "term"], "left_semi").groupBy("query_id", "doc_id", "n_terms")
-    return found.count().where("count = n_terms").select("query_id", "doc_id")
+    return (
+        met.selectExpr("query_id", "doc_id", "size(terms) AS n_terms", "explode(terms) AS term")
+        .join(held, ["doc_id", "term"], "left_semi")
+        .groupBy("query_id", "doc_id", "n_terms")
+        .count()
+        .where("count = n_terms")
+        .select("query_id", "doc_id")
+    )

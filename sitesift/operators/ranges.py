@@ -36,7 +36,7 @@ def range_candidates(values: DataFrame, ranges: DataFrame, on: Sequence[str] = (
 
 
 def within_ranges(values: DataFrame, ranges: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The ``range_candidates`` that lie in their range; ``lo_inc`` and ``hi_inc`` default to true."""
+    """The ``range_candidates`` inside their range. A null ``lo_inc`` or ``hi_inc`` includes."""
     near = values.where(is_within_any("value", covering_spans(ranges)))
     return range_candidates(near, ranges, on).where(
         "(lo IS NULL OR value > lo OR (value = lo AND lo_inc IS NOT FALSE)) AND "

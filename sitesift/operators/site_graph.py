@@ -229,4 +229,5 @@ def _unite(key: tuple, links: pa.Table) -> pa.Table:
         while ((further := leaders[leaders]) != leaders).any():
             leaders = further
         left, right = leaders[left], leaders[right]
-    return pa.table({"host": pa.repeat(key[0], len(urls)), "url": urls, "leader": urls.take(leaders)})
+    hosts = pa.repeat(key[0], len(urls))
+    return pa.table({"host": hosts, "url": urls, "leader": urls.take(leaders)})

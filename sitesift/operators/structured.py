@@ -75,7 +75,8 @@ def search_typed(
     ranked = boolean_search(index, clauses, k, bm25, expansions)
     ranked, terms = ranked.withColumnRenamed("search_id", "query_id"), _snippet_terms(clauses)
     if readings.metrics["n_typed"] < readings.metrics["n_rows"]:
-        ranked, terms = ranked.union(rank_text(index, plain, k, bm25)), terms.union(query_terms(plain))
+        ranked = ranked.union(rank_text(index, plain, k, bm25))
+        terms = terms.union(query_terms(plain))
     return add_snippets(index, fetch_stored(index, ranked), measure(terms)).select(RESULT_COLUMNS)
 
 

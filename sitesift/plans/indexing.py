@@ -12,7 +12,7 @@ from sitesift.functions.text import or_empty
 from sitesift.limits import BODY_BYTES, MAX_PAGES_PER_DOMAIN, TITLE_BYTES
 from sitesift.operators import postings as inverted
 from sitesift.operators import records
-from sitesift.operators.index import Index, StoredIndex, domain_stats, sum_domain_stats
+from sitesift.operators.index import StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
 from sitesift.scaling import lookup_join, materialize
 from sitesift.session import run_together
@@ -25,12 +25,12 @@ DOMAIN_REPORT = "domains.json"
 _TERM = ["term", "field"]
 
 
-def index_of(snapshot: Snapshot) -> Index:
+def index_of(snapshot: Snapshot) -> StoredIndex:
     """The index in one version of a store."""
     return StoredIndex(*map(snapshot.read, ("docs", "postings", "term_stats", "field_stats")))
 
 
-def open_index(store: Store) -> Index:
+def open_index(store: Store) -> StoredIndex:
     """The newest complete index; later versions do not affect it. Fails if there is none."""
     return index_of(store.open())
 

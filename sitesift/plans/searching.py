@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
+from sitesift.functions.query_syntax import has_operators
 from sitesift.limits import RESULTS_PER_QUERY
 from sitesift.operators import structured
 from sitesift.operators.boolean import clause_levels, clause_problems
@@ -16,6 +17,7 @@ from sitesift.operators.ranking import (
     search,
 )
 from sitesift.operators.requests import assemble_queries, distinct_texts, searches
+from sitesift.operators.single_search import search_one
 from sitesift.plans.indexing import DOMAIN_REPORT, index_of, open_index
 from sitesift.scaling import lookup_join, materialize, measure
 from sitesift.session import run_together
@@ -40,6 +42,8 @@ def search_index(
 
     With ``syntax``, quotes, signs, brackets and the like are operators and not plain text.
     """
+    if isinstance(queries, str) and not (syntax and has_operators(queries)):
+        return search_one(open_index(index_store), queries, k, bm25)
     answer = structured.search_typed if syntax else search
     results = answer(open_index(index_store), as_queries(index_store.spark, queries), k, bm25)
     return results.select(RESULT_COLUMNS)

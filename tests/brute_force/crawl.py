@@ -164,7 +164,8 @@ class Crawl:
             outcome = "unseen" if fetch is None else "gone" if title is None else live
             rows.append((p.doc_id, p.host, p.url, outcome, fetch, title, body))
         known = {page.url for page in stored}
-        new = sorted((*d, url) for url, d in deciding.items() if url not in known and d[1] is not None)
+        live = {url: shown for url, shown in deciding.items() if shown[1] is not None}
+        new = sorted((*shown, url) for url, shown in live.items() if url not in known)
         first_id = max((page.doc_id for page in stored), default=0) + 1
         for doc_id, (fetch, title, body, host, url) in enumerate(new, first_id):
             rows.append((doc_id, host, url, "new", fetch, title, body))

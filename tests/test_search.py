@@ -15,7 +15,7 @@ from sitesift.operators.requests import distinct_texts
 from sitesift.operators.structured import clauses_of_typed, read_queries, search_typed
 from sitesift.operators.top import top_k
 from sitesift.plans.indexing import DOMAIN_REPORT, build_index, index_of
-from sitesift.plans.searching import serve_requests
+from sitesift.plans.searching import search_index, serve_requests
 from sitesift.queries import inputs
 from sitesift.scaling import ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import SCHEMAS, load
@@ -33,6 +33,8 @@ TEXTS = [
 # Each typed query's documents and scores, worked out by hand from the BM25 formula.
 TYPED = {
     "c fopen": {1: 3.382200, 3: 1.497368},
+    "fopen_s AND ?": {3: 1.712735},
+    "? AND !": {},
     "c OR (fopen": {1: 3.382200, 3: 1.497368},
     "fopen_s": {3: 1.712735},
     "fopen::s": {3: 1.712735},
@@ -94,15 +96,29 @@ def test_the_number_of_prefix_expansions_is_a_parameter(spark):
 
 def test_any_typed_text_gets_the_grammars_verdict_and_sound_clauses(spark):
     chance = random.Random(1)
-    pieces = [*'()[]{}"+-*^~:\\.2aaa\x1c\xa0     ', "AND", "OR", "NOT ", " TO ", "IN", "title:", "b:"]
-    pieces += ["url: IN [", "body:[a TO ", '"a b"', " (a b)", "^1.5", "a]"]
+    pieces = [*'()[]{}"+-*^~:\\.2aaa\x1c\xa0     ', "AND", "OR", "NOT ", " TO ", "IN"]
+    pieces += ["title:", "b:", "url: IN [", "body:[a TO ", '"a b"', " (a b)", "^1.5", "a]"]
     texts = ["".join(chance.choices(pieces, k=1 + n % 8)) for n in range(20_000)]
     readings = read_queries(queries_of(spark, texts)).cache()
     assert_same_rows(readings.select("text", "verdict"), [(t, Typed(t).verdict) for t in texts])
     deep = spark.createDataFrame([(-1, "(" * 1_500 + "a" + ")" * 1_500)], SCHEMAS["typed_queries"])
     clauses = clauses_of_typed(readings.union(read_queries(deep)))
     leveled = clause_levels(clauses.withColumnRenamed("level", "read_level"))
-    assert clause_problems(clauses).isEmpty() and leveled.where("NOT level <=> read_level").isEmpty()
+    assert clause_problems(clauses).isEmpty()
+    assert leveled.where("NOT level <=> read_level").isEmpty()
+
+
+def test_a_single_text_equals_the_same_text_in_a_table(spark, odd_dir, expected, store):
+    build_index(load(spark, odd_dir, "page_records"), store)
+    for text in (text for _, text in expected.queries() if text is not None):
+        wanted = [(0, *result) for result in expected.corpus().search(text)]
+        assert_same_rows(search_index(store, text), wanted)
+
+
+def test_or_is_not_searched_as_a_word(spark):
+    index = scanned(spark, [("", "this or that"), ("", "walrus")])
+    results = search_typed(index, queries_of(spark, ["walrus OR seal"]))
+    assert rows_of(results.select("doc_id")) == [(2,)]
 
 
 def test_snippets(spark):
