@@ -58,7 +58,10 @@ def fit_quality_model(
 
     draw = (F.xxhash64("doc_id"), "doc_id")
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = F.broadcast(present.orderBy(*draw).limit(max_references))
+    # Thinning by the same hash first keeps the one task that takes the lowest small.
+    share = (2 * max_references + 100) / max(present.count(), 1)
+    thinned = present.where(draw[0] / 2.0**64 + 0.5 <= share)
+    chosen = F.broadcast(thinned.orderBy(*draw).limit(max_references))
     embedded = annotate(
         docs.select("doc_id", "text").join(chosen, "doc_id"), describe, "vector array<double>"
     )
@@ -187,5 +190,5 @@ def _echoes(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     again = np.flatnonzero(keys[1:] >> bits == keys[:-1] >> bits)
     echoes = np.zeros(len(hashes), np.int64)
     distances = positions[again + 1] - positions[again]
-    echoes[positions[again + 1]] = np.minimum(1 + np.ceil(np.log2(distances) / 2), _ECHO_BUCKETS - 1)
-    return echoes
+    echoes[positions[again + 1]] = 1 + np.ceil(np.log2(distances) / 2)
+    return echoes.clip(max=_ECHO_BUCKETS - 1)
