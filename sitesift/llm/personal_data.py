@@ -30,7 +30,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The patterns run on the text as it is (``plain``), and again after transducers have folded
     homoglyphs, spelled digits and at/dot disguises. Offsets always count code points of the
-    original text, end exclusive, so they can be passed to ``spans.redacted``.
+    original text, end exclusive, so they can be passed to ``spans.redact``.
 
     Every row is kept and judged alone, whatever its length. A null or empty text has no spans,
     and an existing ``spans`` column is replaced.
@@ -88,7 +88,7 @@ def _identifiers(text: str) -> Iterator[Span]:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Grow each ``@domain`` leftwards; searching for the mailbox first is quadratic on long words."""
+    """Grow each ``@domain`` leftwards; a search for mailboxes is quadratic on long words."""
     free_from = 0
     for domain in _AT_DOMAIN.finditer(text):
         start = free_from + len(text[free_from : domain.start()].rstrip(_MAILBOX_CHARS))

@@ -3,7 +3,7 @@
 Offsets count code points from 0, and the end is exclusive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,21 +39,25 @@ def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def redacted(text: Column | str, starts: Column, ends: Column, mask: str = "[REDACTED]") -> Column:
-    """``text`` with each span replaced by ``mask``. Overlapping spans share one; null stays null."""
+def redact(found: DataFrame, start: str = "start", mask: str = "[REDACTED]") -> DataFrame:
+    """Replace each of a row's ``spans`` in its ``text`` by ``mask``, from the field ``start`` on.
 
-    def cover(value: str, spans: list[tuple[int, int]]) -> str:
+    Overlapping spans share one mask, and a text without spans stays as it is, even if null.
+    """
+
+    def cover(value: str, spans: Iterable[tuple[int, int]]) -> str:
         parts, done = [], 0
-        for start, end in sorted(spans):
-            if not parts or start > done:
-                parts += [value[done:start], mask]
+        for first, end in sorted(spans):
+            if not parts or first > done:
+                parts += [value[done:first], mask]
             done = max(done, end)
         return "".join(parts) + value[done:]
 
     def run(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
         rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
-        return [value and cover(value, list(zip(a, b))) for value, a, b in rows]
+        return [value and cover(value, zip(a, b)) for value, a, b in rows]
 
-    # Texts without spans, which are nearly all, never leave the JVM.
-    changed = batch_udf(run, "string")(F.when(F.size(starts) > 0, F.concat(text)), starts, ends)
-    return F.coalesce(changed, text)
+    # Texts without spans, which are nearly all, are not sent to Python.
+    affected = F.when(F.size("spans") > 0, F.col("text"))
+    changed = batch_udf(run, "string")(affected, f"spans.{start}", "spans.end")
+    return found.withColumn("text", F.coalesce(changed, "text"))

@@ -6,6 +6,7 @@ their names, and an empty table gives an empty one.
 """
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,50 +17,66 @@ from sitesift.llm.near_duplicates import drop_near_duplicates
 from sitesift.llm.piece_sampling import sample_segmentations
 from sitesift.llm.quality_voting import fit_quality_model, score_quality
 from sitesift.llm.secret_scan import find_secrets, learn_identifiers
-from sitesift.llm.spans import redacted
+from sitesift.llm.spans import redact
 from sitesift.llm.tokenizer_files import installed_tokenizer
 from sitesift.sources.tables import load, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels that models may learn from."""
     return training_labels(spark.read.parquet(table_path(data_dir, "labels")))
 
 
+def _keeping_columns(stage: Stage) -> Stage:
+    """Run a stage with further columns under names that nothing replaces, and restore them."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        known = ("doc_id", "text", "n_chars")
+        names = [name if name in known else f"aside_{n}" for n, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).select(names).toDF(*docs.columns)
+
+    return run
+
+
+@_keeping_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the labelled neighbours reject, null and blank texts among it."""
     model = fit_quality_model(docs, quality_labels(spark, data_dir))
-    return _judged(docs, score_quality, model).where("predicted = 1").select("row.*")
+    return score_quality(docs, model).where("predicted = 1")
 
 
+@_keeping_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near duplicates, and one of each repeated row.
 
     Texts without words are no one's duplicates. Rows without an id go.
     """
-    return _judged(docs, drop_near_duplicates).select("row.*")
+    return drop_near_duplicates(docs)
 
 
+@_keeping_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    checked = _judged(docs, find_benchmark_items, load(spark, data_dir, "benchmark"))
-    return checked.where("NOT contaminated").select("row.*")
+    return find_benchmark_items(docs, load(spark, data_dir, "benchmark")).where("NOT contaminated")
 
 
+@_keeping_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask the value of every secret, and correct ``n_chars`` if there is such a column.
 
     Every row stays, and those without a secret are unchanged.
     """
-    found = _judged(docs, find_secrets, learn_identifiers(docs))
-    clean = found.withColumn("text", redacted("text", F.col("spans.value_start"), F.col("spans.end")))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", n_chars)
-    return clean.select(row.alias("row")).select("row.*")
+    masked = redact(find_secrets(docs, learn_identifiers(docs)), start="value_start")
+    if "n_chars" not in docs.columns:
+        return masked
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    corrected = F.when(F.size("spans") > 0, n_chars).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", corrected)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def test_each_stage_takes_effect_and_passes_every_column_on(spark, data_dir):
     for (_, stage), kept in zip(corpus_pipeline.STAGES, survivors):
         before, docs = docs, materialize_table(stage(spark, docs, data_dir))
         assert docs.dtypes == before.dtypes
-        assert_same_rows(docs, [(*row, *["kept aside"] * len(clashing), len(row[1])) for row in kept])
+        aside = ["kept aside"] * len(clashing)
+        assert_same_rows(docs, [(*row, *aside, len(row[1])) for row in kept])
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     decoded = decode_pieces(encoded, installed_tokenizer(stages.PIECE_MODEL))
