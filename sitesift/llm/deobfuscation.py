@@ -4,9 +4,12 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 
+from sitesift.llm.arrays import ranges
+
 # A transducer reads a text and emits rewrites ``start, end, replacement`` from left to right.
 Rewrite = tuple[int, int, str]
 Transducer = Callable[[str], Iterable[Rewrite]]
@@ -117,15 +120,17 @@ class AlignedText:
 
     def through(self, transducer: Transducer) -> "AlignedText":
         """The transducer's output, aligned with the same source."""
-        texts, sources, done = [], [], 0
-        for start, end, replacement in transducer(self.text):
-            texts += [self.text[done:start], replacement]
-            replaced = np.tile(self.source_span(start, end), (len(replacement), 1))
-            sources += [self.sources[done:start], replaced]
-            done = end
-        return AlignedText(
-            "".join([*texts, self.text[done:]]), np.concatenate([*sources, self.sources[done:]])
-        )
+        if not (rewrites := list(transducer(self.text))):
+            return self
+        starts, ends, replacements = map(list, zip(*rewrites))
+        between = (self.text[done:start] for done, start in zip([0, *ends], [*starts, None]))
+        text = "".join(map(add, between, [*replacements, ""]))
+        # The first character of a rewrite takes its whole span, once for each that replaces it.
+        sources, copies = self.sources.copy(), np.ones(len(self.text), np.int64)
+        sources[starts, 1] = self.sources[np.subtract(ends, 1), 1]
+        copies[ranges(np.array(starts), np.subtract(ends, starts))] = 0
+        copies[starts] = list(map(len, replacements))
+        return AlignedText(text, np.repeat(sources, copies, axis=0))
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The source characters behind ``text[start:end]``, which must not be empty."""
