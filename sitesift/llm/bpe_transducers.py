@@ -50,7 +50,8 @@ def _split_transition(state: After, char: Char) -> tuple[After, int]:
         return After.WORD, CUT_HERE
     if char in (Char.SPACE, Char.BLANK):
         return After[char.name], 0 if state in (After.SPACE, After.BLANK) else CUT_HERE
-    run = After.LETTER if char >= Char.LETTER else After.DIGIT if char == Char.DIGIT else After.OTHER
+    not_letters = {Char.DIGIT: After.DIGIT, Char.OTHER: After.OTHER, Char.QUOTE: After.OTHER}
+    run = not_letters.get(char, After.LETTER)
     if state == run:
         return run, 0
     if state == After.SPACE:

@@ -1,6 +1,7 @@
 """Exact token counts without making tokens, from a tokenizer compiled into transducers."""
 
 import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sitesift.llm import bpe_transducers as bpe
+from sitesift.llm.arrays import bounded_slices
 from sitesift.llm.columns import annotate
 from sitesift.llm.prefix_scan import outputs, scan
 from sitesift.llm.tokenizer_files import read_tokenizer
 
+_PART_BYTES = 1 << 19
+_WORD_START = re.compile(rb" (?<=[!-~] )")
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, replacing columns of those names.
@@ -44,18 +49,31 @@ class TokenCounter:
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
 
     def count(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of each text. Long ones are scanned in parts, which bounds the memory."""
+        numbered = enumerate(texts.cast(pa.binary()).to_pylist())
+        rows, parts = zip(*((row, part) for row, text in numbered for part in self._parts(text)))
+        scans = bounded_slices(np.array([len(part) for part in parts]), 4 * _PART_BYTES)
+        counts = np.concatenate([self._scan(parts[some]) for some in scans])
+        return np.bincount(rows, counts).astype(np.int64)
+
+    def _parts(self, text: bytes) -> Iterator[bytes]:
+        """Cut before spaces that follow a visible character, where no token can reach across."""
+        marked, start = self._special.sub(bytes([bpe.SPECIAL_BYTE]), text), 0
+        while cut := _WORD_START.search(marked, start + _PART_BYTES):
+            yield marked[start : cut.start()]
+            start = cut.start()
+        yield marked[start:]
+
+    def _scan(self, texts: Sequence[bytes]) -> np.ndarray:
         """Texts are padded to whole chunks, so a count is the difference of two prefix sums."""
-        padded = [self._padded(text) for text in texts.cast(pa.binary()).to_pylist()]
+        end = bytes([bpe.END_BYTE])
+        padded = [text + end * (self._chunk - len(text) % self._chunk) for text in texts]
         symbols = self._mark_words(b"".join(padded))
         self._merger.trim()
         _, totals = scan(self._merger.step, symbols.reshape(-1, self._chunk))
         last_chunks = np.cumsum([len(text) // self._chunk for text in padded]) - 1
         return np.diff(totals[last_chunks], prepend=0)
 
-    def _padded(self, text: bytes) -> bytes:
-        marked = self._special.sub(bytes([bpe.SPECIAL_BYTE]), text)
-        return marked + bytes([bpe.END_BYTE]) * (self._chunk - len(marked) % self._chunk)
-
     def _mark_words(self, data: bytes) -> np.ndarray:
         classes = self._splitter.classes(data)
         chunks = np.pad(classes, (0, -len(classes) % self._chunk), constant_values=bpe.Char.END)

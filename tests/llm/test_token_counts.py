@@ -47,6 +47,13 @@ def test_random_texts_equal_the_library_wherever_chunks_end(path, library_counts
     assert counter.count(pa.array(texts)).tolist() == library_counts(texts)
 
 
+def test_a_long_text_is_counted_in_parts(path, library_counts, monkeypatch):
+    monkeypatch.setattr("sitesift.llm.token_counts._PART_BYTES", 200)
+    text = "".join(random.Random(1).choices([*"    \n'sa1é!\xa0", "<|endoftext|>"], k=20_000))
+    counter = TokenCounter(*read_byte_bpe(path.read_text()))
+    assert counter.count(pa.array([text, "", text])).tolist() == library_counts([text, "", text])
+
+
 def test_endless_words_and_a_table_that_starts_afresh(path, library_counts, monkeypatch):
     monkeypatch.setattr(MergeCounter, "_MOST_STATES", 10)
     counter = TokenCounter(*read_byte_bpe(path.read_text()))
@@ -64,7 +71,8 @@ def test_odd_rows(spark, path, library_counts, rows):
 
 def test_sample_documents_equal_the_library(spark, sample_dir, library_counts):
     ids, texts = zip(*rows_of(load(spark, sample_dir, "documents").select("doc_id", "text")))
-    wanted = [(i, len(t.encode()), n, n > 512) for i, t, n in zip(ids, texts, library_counts(texts))]
+    counted = zip(ids, texts, library_counts(texts))
+    wanted = [(doc_id, len(text.encode()), n, n > 512) for doc_id, text, n in counted]
     assert_same_rows(queries.token_counts(spark, sample_dir), wanted)
 
 
