@@ -24,7 +24,8 @@ KINDS = (*PATTERN_KINDS, "novel")
 _PATTERNS = {
     "assign": (
         re.compile(
-            r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
+            r"(?:password|passwd|secret|token|api_?key)"
+            r"""["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
             re.IGNORECASE | re.ASCII,
         ),
         6,
@@ -64,7 +65,8 @@ COMMON_IDENTIFIERS = tuple(
     redacted refresh replace repository request required reset resource response result sample
     secret secure security server service session settings signature signing storage store string
     system test timeout token type update user username validate value variable vault verify
-    version with your access_token api_key client_secret goes_here private_key your_api_key""".split()
+    version with your access_token api_key client_secret goes_here private_key
+    your_api_key""".split()
 )
 
 

@@ -15,7 +15,7 @@ from sitesift.scaling import loop_state, materialize_table, scratch_tables
 
 
 def equal_text_links(digests: DataFrame) -> DataFrame:
-    """Links from each ``doc_id`` to the lowest one with the same ``digest``, if that is not null."""
+    """Links from each ``doc_id`` to the lowest one with the same non-null ``digest``."""
     rows = digests.select("doc_id", "digest")
     firsts = with_group_totals(rows, "digest", "doc_id", first=(F.min, "doc_id"))
     return firsts.where("doc_id <> first").select("doc_id", "first")
@@ -54,7 +54,7 @@ def assign_shards(
         capacity = max(all_bytes / n_shards, (1 + slack) * mean)
         floor = (1 - slack) * mean - free_bytes / n_shards
         start = keep(_fill(linked, linked_bytes, np.zeros(n_shards)))
-        settled = _propagate(start, edges, n_shards, (floor, capacity), max_sweeps, keep)
+        settled = _propagate(start, edges, n_shards, (floor, capacity), max_sweeps)
 
         rows = keep(rows.join(settled.select("doc_id", "shard"), "doc_id", "left"))
         free = rows.where("shard IS NULL").drop("shard")
@@ -86,7 +86,8 @@ def _fill(rows: DataFrame, n_bytes: int, loads: np.ndarray) -> DataFrame:
     bounds = np.cumsum((level - loads).clip(0))[:-1].tolist()
     middle = F.col("offset") + F.col("size") / 2
     shard = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound <= middle))
-    poured = _in_random_order(rows.withColumn("shard", F.lit(0)), "offset", F.col("size"), ["shard"])
+    one_group = rows.withColumn("shard", F.lit(0))
+    poured = _in_random_order(one_group, "offset", F.col("size"), ["shard"])
     return poured.withColumn("shard", shard).drop("offset")
 
 
@@ -96,7 +97,7 @@ def _loads(placed: DataFrame, n_shards: int) -> np.ndarray:
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, n_shards: int, limits: tuple, max_sweeps: int, keep
+    placed: DataFrame, edges: DataFrame, n_shards: int, limits: tuple, max_sweeps: int
 ) -> DataFrame:
     """Sweep until nobody may move. Only sums for pairs of shards are collected and broadcast."""
     with loop_state() as keep_placed, loop_state() as keep_wishes:
@@ -113,7 +114,7 @@ def _propagate(
             moved = placed.join(_admitted(wishes, quotas), "doc_id", "left")
             shard = F.coalesce("target", "shard").alias("shard")
             placed = keep_placed(moved.select("doc_id", "size", "degree", shard))
-        return keep(placed)
+        return materialize_table(placed)
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
@@ -154,8 +155,8 @@ def _quotas(wanted: np.ndarray, loads: np.ndarray, floor: float, capacity: float
 def _admitted(wishes: DataFrame, quotas: list[tuple[int, int, float]]) -> DataFrame:
     """``doc_id, target`` within the quotas: high gains first, then members of small groups."""
     drawn = wishes.withColumn("draw", F.xxhash64("doc_id"))
-    stripe = F.array(-F.floor(F.log2("gain")), F.floor(F.log2("degree")), hash_stripe(drawn, "draw"))
-    pair = ["shard", "target"]
+    priority = -F.floor(F.log2("gain")), F.floor(F.log2("degree"))
+    stripe, pair = F.array(*priority, hash_stripe(drawn, "draw")), ["shard", "target"]
     queued = with_total_before(drawn, "ahead", F.col("size"), pair, stripe, ["draw", "doc_id"])
     limits = wishes.sparkSession.createDataFrame(quotas, "shard int, target int, quota double")
     within = queued.join(F.broadcast(limits), pair).where("ahead + size <= quota")

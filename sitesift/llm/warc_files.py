@@ -7,7 +7,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import BinaryIO
 
@@ -35,7 +35,7 @@ _RECORDS = (
     "payload_bytes long, payload_digest string, problem string"
 )
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
-_LONGEST_LINE = 1 << 24
+_LONGEST_LINE, _LONGEST_BLOCK = 1 << 24, (1 << 31) - 1
 _BATCH_BYTES = 8 << 20
 _GZIP_LEVEL, _GZIP_MAGIC = 4, b"\x1f\x8b"
 
@@ -52,8 +52,10 @@ def format_record(header: dict[str, str], block: bytes) -> bytes:
     return zlib.compress(head + block + b"\r\n\r\n", _GZIP_LEVEL, wbits=31)
 
 
-def write_archives(rows: DataFrame, to_records, folder: str, file_bytes: int) -> DataFrame:
-    """Write ``to_records(row)`` for each row, and return the files' ``path`` and ``n_bytes``.
+def write_archives(
+    rows: DataFrame, to_records: Callable[..., bytes], folder: str, file_bytes: int
+) -> DataFrame:
+    """Write ``to_records(**row)`` for each row, and return the files' ``path`` and ``n_bytes``.
 
     A file is closed once it holds ``file_bytes``. The returned table says which files count:
     every attempt of a task writes under new names, so a retry overwrites nothing, and what a
@@ -113,7 +115,9 @@ def _file_records(location: str) -> Iterator[dict]:
         try:
             while header := _read_header(stream):
                 length = int(dict(header)["content-length"])
-                if length < 0 or len(block := stream.read(length)) < length:
+                if not 0 <= length <= _LONGEST_BLOCK:
+                    raise ValueError(f"a record claims {length} bytes")
+                if len(block := stream.read(length)) < length:
                     raise EOFError("the last record is cut short")
                 yield _record(header, block)
         except (ValueError, KeyError, EOFError, zlib.error, gzip.BadGzipFile) as error:

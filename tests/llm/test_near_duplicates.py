@@ -34,7 +34,8 @@ def comparing_all_pairs(rows, width):
         if 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b))
         and 9 * len(a & b) >= 4 * (len(a) + len(b))
     )
-    return [(n, len(own), roots.get(n, n), n is not None and roots.get(n, n) == n) for n, own in sets]
+    rooted = ((n, len(own), roots.get(n, n)) for n, own in sets)
+    return [(n, size, root, n is not None and root == n) for n, size, root in rooted]
 
 
 def test_loose_groups_split_over_many_blocks_equal_comparing_all_pairs(spark):

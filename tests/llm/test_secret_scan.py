@@ -29,7 +29,8 @@ def random_key(seed, length):
 
 
 def plain_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [(assign, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = sorted(
         (m.start(), n, m.end())

@@ -54,8 +54,8 @@ def test_pages_come_back_with_their_digests_and_revisits(spark, tmp_path, pages)
 
 def test_archives_hold_the_payloads_in_a_gzip_member_per_record(spark, tmp_path):
     rows = [*PAGES, (None, "http://c.test", "twice")]
-    pages = spark.createDataFrame(rows, SCHEMAS["pages"]).selectExpr("*", "1 AS payload")
-    manifest = archive_pages(pages.coalesce(1), str(tmp_path), min_revisit_bytes=10, file_bytes=9_000)
+    pages = spark.createDataFrame(rows, SCHEMAS["pages"]).selectExpr("*", "1 payload").coalesce(1)
+    manifest = archive_pages(pages, str(tmp_path), min_revisit_bytes=10, file_bytes=9_000)
     assert manifest.count() == len(list(tmp_path.glob("*.warc.gz"))) > 3
     for path, n_bytes in rows_of(manifest):
         rest = Path(path.removeprefix("file:")).read_bytes()
@@ -100,7 +100,7 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
 
 def test_damage_is_reported_and_earlier_records_survive(spark, tmp_path):
     whole = record("resource", "whole", block=b"data")
-    wrong = record("resource", "wrong", block=b"data", **{"WARC-Payload-Digest": "sha1:" + "A" * 32})
+    wrong = record("resource", "wrong", block=b"x", **{"WARC-Payload-Digest": "sha1:" + "A" * 32})
     contents = gzip.decompress(whole * 2)[:-6], whole + whole[:-20], b"junk", b"", wrong
     found = records_of(spark, tmp_path, *contents).selectExpr("record_id", "problem IS NOT NULL")
     assert_same_rows(found, [("whole", False)] * 2 + [(None, True)] * 3 + [("wrong", True)])
