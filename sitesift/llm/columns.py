@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitesift.functions.expressions import fields_of
@@ -17,11 +17,15 @@ def unused_name(docs: DataFrame) -> str:
     return "w" * (1 + max(map(len, docs.columns)))
 
 
+def _other_columns(docs: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    replaced = {name.lower() for name in names}
+    others = (name for name in docs.columns if name.lower() not in replaced)
+    return {name: F.col(f"`{name.replace('`', '``')}`") for name in others}
+
+
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields ``names`` of a costly struct as columns, replacing columns of those names."""
-    replaced = {name.lower() for name in names}
-    others = [name.replace("`", "``") for name in docs.columns if name.lower() not in replaced]
-    return docs.select(*(f"`{name}`" for name in others), fields_of(struct))
+    return docs.select(*_other_columns(docs, names).values(), fields_of(struct))
 
 
 def annotate(
@@ -30,16 +34,20 @@ def annotate(
     """Add the columns of ``schema``, which ``describe`` computes from each whole text.
 
     ``describe`` gets a few megabytes of texts at a time, with nulls as empty texts, and returns
-    one array or list for each column. Nothing is shuffled.
+    one array or list for each column. Columns of those names are replaced. Nothing is shuffled.
+    Whole rows pass through Python, since for a scalar UDF the JVM would queue them on its heap.
     """
-    spark_type = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(spark_type)
+    added = StructType.fromDDL(schema)
+    kept, types = _other_columns(docs, added.names), to_arrow_schema(added).types
+    # Names that need quoting cannot cross to Python, so columns travel under their numbers.
+    rows = docs.select(*(column.alias(f"_{n}") for n, column in enumerate(kept.values())))
+    text_at, names = [name.lower() for name in kept].index(text.lower()), rows.columns + added.names
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch):
-                pairs = zip(describe(texts), arrow_type, strict=True)
-                columns = [pa.array(values, field.type) for values, field in pairs]
-                yield pa.StructArray.from_arrays(columns, fields=list(arrow_type))
+            for part, texts in text_slices(batch.column(text_at)):
+                columns = map(pa.array, describe(texts), types)
+                yield pa.record_batch([*batch[part].columns, *columns], names)
 
-    return with_fields(docs, F.arrow_udf(run, spark_type)(text), spark_type.names)
+    result = rows.mapInArrow(run, StructType([*rows.schema, *added]))
+    return result.toDF(*kept, *added.names)
