@@ -14,7 +14,7 @@ from sitesift.llm.columns import annotate, unused_name
 from sitesift.llm.edit_embedding import WalkHash, closest_passage
 
 _MATCHES = "array<struct<item_id long, edits int, item_words int, end_word int>>"
-_FILTER_BITS = 24
+_FILTER_BITS = 21
 _COORDINATES_PER_BLOCK = 1 << 21
 _COLLISIONS_PER_BLOCK = 1 << 20
 
@@ -87,11 +87,14 @@ class ItemIndex:
         self._items, self._ids = list(ids_of), list(ids_of.values())
         self._limits = [int(len(item) * max_edit_rate + 1e-9) for item in self._items]
         by_size: dict[int, list[int]] = {}
-        known_pairs = np.zeros(1 << _FILTER_BITS, bool)
         for n, item in enumerate(self._items):
             by_size.setdefault(_window_size(len(item)), []).append(n)
-            known_pairs[_pair_slots(np.array(item, np.uint64))] = True
-        self._known_pairs = np.packbits(known_pairs, bitorder="little")
+        # For each hashed word pair, a bit for each table that has it. Tables may share a bit.
+        self._pair_tables = np.zeros(1 << _FILTER_BITS, np.uint8)
+        for number, members in enumerate(by_size.values()):
+            for n in members:
+                slots = _pair_slots(np.array(self._items[n], np.uint64))
+                self._pair_tables[slots] |= 1 << number % 8
         self._tables = [
             _KeyTable(
                 WalkHash.for_recall(size, round(size * max_edit_rate), recall),
@@ -116,9 +119,9 @@ class ItemIndex:
 
     def _regions(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """``row, item, start, end`` of each stretch of words around an item's colliding windows."""
-        slots = _pair_slots(hashes)
-        known_before = offsets_of(self._known_pairs.take(slots >> 3) >> (slots & 7) & 1)
-        for table in self._tables:
+        pair_tables = self._pair_tables.take(_pair_slots(hashes))
+        for number, table in enumerate(self._tables):
+            known_before = offsets_of(pair_tables >> number % 8 & 1)
             items, starts = table.collisions(hashes, *table.windows(known_before, offsets))
             if not len(items):
                 continue
@@ -150,7 +153,7 @@ class _KeyTable:
         self._fewest_known_pairs = size - 1 - 2 * max_edits
 
     def windows(self, known_before: np.ndarray, offsets: np.ndarray) -> tuple:
-        """The starts and ends of the windows with enough of the benchmark's word pairs to match.
+        """The starts and ends of the windows with enough of the items' word pairs to match.
 
         This loses no match, and spares embedding most of an ordinary text. Windows are cut
         short at the end of their text.
