@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from sitesift.llm.arrays import Words, bounded_slices, offsets_of, ranges, run_hashes
 from sitesift.llm.columns import annotate, unused_name
 from sitesift.llm.edit_embedding import WalkHash, closest_passage
+from sitesift.scaling import materialize
 
 _MATCHES = "array<struct<item_id long, edits int, item_words int, end_word int>>"
+# Walks over longer windows drift apart too often, so longer items are indexed in pieces.
+_LARGEST_WINDOW = 96
+_PARTS_PER_PASS = 4
 _FILTER_BITS = 21
 _COORDINATES_PER_BLOCK = 1 << 21
 _COLLISIONS_PER_BLOCK = 1 << 20
@@ -50,6 +54,8 @@ def find_benchmark_items(
     found = docs.withColumn("matches", F.array().cast(_MATCHES))
     more = unused_name(docs)
     for part in range(n_parts):
+        if part and part % _PARTS_PER_PASS == 0:
+            found = materialize(found)
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow()
         index = ItemIndex(table, max_edit_rate, recall, min_words)
         found = annotate(found, index.describe, f"{more} {_MATCHES}")
@@ -71,7 +77,7 @@ def plain_words(texts: pa.Array) -> Words:
 def _window_size(n_words: int) -> int:
     """The largest of 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on that fits into an item."""
     dropped_bits = max(n_words.bit_length() - 2, 0)
-    return n_words >> dropped_bits << dropped_bits
+    return min(n_words >> dropped_bits << dropped_bits, _LARGEST_WINDOW)
 
 
 class ItemIndex:
@@ -86,6 +92,7 @@ class ItemIndex:
                 ids_of.setdefault(tuple(sequence.tolist()), set()).add(item_id)
         self._items, self._ids = list(ids_of), list(ids_of.values())
         self._limits = [int(len(item) * max_edit_rate + 1e-9) for item in self._items]
+        self._reaches = np.add(self._limits, [len(item) for item in self._items])
         by_size: dict[int, list[int]] = {}
         for n, item in enumerate(self._items):
             by_size.setdefault(_window_size(len(item)), []).append(n)
@@ -99,7 +106,7 @@ class ItemIndex:
             _KeyTable(
                 WalkHash.for_recall(size, round(size * max_edit_rate), recall),
                 {n: self._items[n] for n in members},
-                max(self._limits[n] for n in members),
+                max(self._limits[n] // (len(self._items[n]) // size) for n in members),
             )
             for size, members in by_size.items()
         ]
@@ -125,12 +132,13 @@ class ItemIndex:
             items, starts = table.collisions(hashes, *table.windows(known_before, offsets))
             if not len(items):
                 continue
-            rows, margin = np.searchsorted(offsets, starts, "right") - 1, 2 * table.hash.size
-            breaks = (np.diff(items) != 0) | (np.diff(rows) != 0) | (np.diff(starts) > 2 * margin)
+            rows, size = np.searchsorted(offsets, starts, "right") - 1, table.hash.size
+            reaches = self._reaches[items]
+            breaks = (np.diff(items) != 0) | (np.diff(rows) != 0) | (np.diff(starts) > reaches[1:])
             firsts = np.flatnonzero(np.concatenate([[True], breaks]))
             for first, last in zip(firsts, [*firsts[1:] - 1, -1]):
-                row, end = rows[first], starts[last] + table.hash.size + margin
-                start = max(starts[first] - margin, offsets[row])
+                row, end = rows[first], starts[last] + size + reaches[last]
+                start = max(starts[first] - reaches[first], offsets[row])
                 yield row, items[first], start, min(end, offsets[row + 1])
 
 
@@ -139,16 +147,24 @@ def _pair_slots(hashes: np.ndarray) -> np.ndarray:
 
 
 class _KeyTable:
-    """The sorted keys of the items of one size. A longer item enters by its start and its end."""
+    """The sorted keys of the items of one size. A longer item enters by pieces that cover it.
+
+    Some piece of every match has at most ``max_edits`` edits.
+    """
 
     def __init__(self, walk_hash: WalkHash, items: dict[int, Sequence[int]], max_edits: int):
         self.hash, size = walk_hash, walk_hash.size
-        words = np.array([item[:size] + item[-size:] for item in items.values()], np.uint64).ravel()
-        starts = np.arange(0, len(words), size)
-        keys = np.vstack([keys for _, keys in self._keys(words, starts, starts + size)])
+        owners, pieces = [], []
+        for number, item in items.items():
+            for start in (*range(0, len(item) - size, size), len(item) - size):
+                owners.append(number)
+                pieces.extend(item[start : start + size])
+        starts = np.arange(0, len(pieces), size)
+        blocks = self._keys(np.array(pieces, np.uint64), starts, starts + size)
+        keys = np.vstack([keys for _, keys in blocks])
         order = np.argsort(keys, axis=None)
         self._sorted_keys = keys.ravel()[order]
-        self._owners = np.array(list(items), np.int32)[order // (2 * keys.shape[1])]
+        self._owners = np.array(owners, np.int32)[order // keys.shape[1]]
         # Each edit costs a window at most two of the item's word pairs.
         self._fewest_known_pairs = size - 1 - 2 * max_edits
 

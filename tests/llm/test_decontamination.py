@@ -65,12 +65,19 @@ def test_odd_items_and_a_benchmark_in_several_parts(spark):
         (4, " ".join(halves[1])),
     ]
     docs = docs_of(spark, rows + ODD_ROWS, "matches", "contaminated").coalesce(1)
-    found = find_benchmark_items(docs, benchmark_of(spark, items), index_bytes=200)
+    found = find_benchmark_items(docs, benchmark_of(spark, items), index_bytes=100)
     wanted = {1: [1, 2], 2: [1, 2, 3]}
     leaks = found.select("doc_id", "matches.item_id", "contaminated")
     assert_same_rows(leaks, [(n, wanted.get(n, []), n in wanted) for n, _ in rows + ODD_ROWS])
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    item = prose("item", 5_000)
+    rows = [(1, prose(1, 99) + edited(item, 900, 1)), (2, " ".join(item.split()[:3_900]))]
+    found = find_benchmark_items(docs_of(spark, rows), benchmark_of(spark, [(7, item)]))
+    assert_same_rows(found.select("doc_id", "matches.item_id"), [(1, [7]), (2, [])])
+
+
 def test_empty_tables(spark):
     items = benchmark_of(spark, [(1, prose(1, 20))])
     assert find_benchmark_items(docs_of(spark, []), items).count() == 0
