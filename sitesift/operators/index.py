@@ -11,7 +11,7 @@ from sitesift.functions.bm25 import idf
 from sitesift.functions.expressions import is_among
 from sitesift.operators import postings as inverted
 from sitesift.operators.ranges import Span, covering_spans
-from sitesift.scaling import Measured, collect_if_few, lookup_join, materialize, measure
+from sitesift.scaling import Measured, collect_if_few, key_join, lookup_join, materialize, measure
 
 # Up to this many terms or ids become a filter that Parquet checks against its statistics.
 MAX_PUSHED_VALUES = 1_000
@@ -49,13 +49,14 @@ class StoredIndex:
 
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         wanted = terms.select("term").distinct()
-        tables = self.postings, self.term_stats
         if (listed := collect_if_few(wanted, MAX_PUSHED_VALUES)) is not None:
             is_listed = is_among("term", listed)
-            postings, term_stats = (table.where(is_listed) for table in tables)
+            postings, term_stats = self.postings.where(is_listed), self.term_stats.where(is_listed)
         else:
             lookup = measure(wanted)
-            postings, term_stats = (lookup_join(t, lookup, ["term"], "left_semi") for t in tables)
+            term_stats = key_join(self.term_stats, lookup, "term", "left_semi")
+            sizes = term_stats.groupBy("term").agg(F.sum("df").alias("count"))
+            postings = lookup_join(self.postings, lookup, ["term"], "left_semi", sizes)
         weights = _weights(term_stats, self.field_stats)
         return NarrowIndex(self.docs, postings, term_stats, weights)
 
@@ -128,7 +129,7 @@ class NarrowIndex:
     def only_documents(self, wanted: DataFrame) -> "NarrowIndex":
         """Match only the documents in ``wanted.doc_id``. Their scores stay the same."""
         postings, ids = inverted.unpack(self.postings), wanted.select("doc_id").distinct()
-        return replace(self, postings=lookup_join(postings, ids, ["doc_id"], "left_semi"))
+        return replace(self, postings=key_join(postings, ids, "doc_id", "left_semi"))
 
 
 def _weights(term_stats: DataFrame, field_stats: DataFrame) -> Measured:

@@ -97,7 +97,8 @@ def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
     postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
     if weighted.small:
         postings = _spread_by_document(postings, n_tasks)
-    return lookup_join(postings, weighted, _TERM)
+    sizes = index.weights.rows.withColumnRenamed("df", "count")
+    return lookup_join(postings, weighted, _TERM, sizes=sizes)
 
 
 def match_slots(index: NarrowIndex, slots: Measured, n_tasks: int | None = None) -> DataFrame:

@@ -159,19 +159,19 @@ def lookup_join(
     lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be very uneven, with a table that is often small.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``lookup`` is too large
-    to broadcast, ``rows`` is read once more to find its ``hot_keys``, unless they are given.
+    to broadcast, ``rows`` is read once more to find its hot keys, unless ``sizes`` has the keys
+    with their ``count`` already.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    if hot is None:
-        hot = hot_keys(rows, on, lookup.rows)
+    hot = _hot_keys(rows.groupBy(*on).count() if sizes is None else sizes, on, lookup.rows)
     return _salted_join(rows, lookup.rows, on, how, hot)
 
 
@@ -182,19 +182,19 @@ def key_join(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str)
     return rows.join(F.broadcast(lookup.rows) if lookup.small else lookup.rows, key, how)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], lookup: DataFrame) -> DataFrame:
+def _hot_keys(sizes: DataFrame, on: Sequence[str], lookup: DataFrame) -> DataFrame:
     """The keys on which a join makes more than ``rows_per_task`` rows, and their number of salts.
 
     There are at most as many as shuffle partitions, since a key that outweighs an average
     partition is always among that many heaviest.
     """
-    width = shuffle_width(rows.sparkSession)
-    left_sizes = rows.groupBy(*on).agg(F.count("*").alias("_left"))
+    width = shuffle_width(sizes.sparkSession)
+    left_sizes = sizes.select(*on, F.col("count").alias("_left"))
     right_sizes = lookup.groupBy(*on).agg(F.count("*").alias("_right"))
     output_rows = F.col("_left").cast("double") * F.coalesce("_right", F.lit(1))
     return materialize(
         left_sizes.join(right_sizes, list(on), "left")
-        .select(*on, F.ceil(output_rows / rows_per_task(rows)).alias("_tasks"))
+        .select(*on, F.ceil(output_rows / rows_per_task(sizes)).alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"))
         .limit(width)

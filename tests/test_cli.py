@@ -21,13 +21,19 @@ def test_from_responses_to_results(spark, odd_dir, expected, tmp_path, capsys):
     assert "z.test" in capsys.readouterr().out
 
 
-def test_hand_over_by_record_files(spark, odd_dir, tmp_path, capsys):
+def test_hand_over_by_record_files(spark, odd_dir, expected, tmp_path, capsys):
     pages, folder, index = (tmp_path / name for name in ("pages", "records", "index"))
     run("save-pages", table_path(odd_dir, "page_records"), pages)
     run("export-records", pages, folder)
     run("index-records", folder, index, "--folder")
     run("search", index, "+walrus +open", "--syntax")
     assert "<b>walrus</b> <b>open</b>" in capsys.readouterr().out
+    run("hand-over", table_path(odd_dir, "recrawl_records"), pages, folder, index)
+    run("search", index, "new")
+    assert capsys.readouterr().out.count("new.test") == len(expected.recrawled_corpus().top("new"))
+    run("recrawl", table_path(odd_dir, "fetches"), pages, tmp_path / "changes")
+    run("host-pages", pages, "c.test")
+    assert "http://c.test/m/1" in capsys.readouterr().out
 
 
 def test_a_recrawl_reaches_store_and_index(spark, odd_dir, expected, store, capsys):
