@@ -20,7 +20,14 @@ from sitesift.llm.columns import annotate, unused_name
 from sitesift.llm.components import connected_components
 from sitesift.llm.groups import map_groups, spread_lookup, with_group_totals
 from sitesift.llm.minhash import SKETCH, MinHasher
-from sitesift.scaling import key_join, lookup_join, materialize_table, scratch_tables, union_all
+from sitesift.scaling import (
+    key_join,
+    lookup_join,
+    materialize_table,
+    measure,
+    scratch_tables,
+    union_all,
+)
 
 _SHINGLES_PER_TEXT = 1_000
 _ASKERS_PER_STEP = 16
@@ -79,11 +86,13 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Of rows that share the kept id, the one with the lowest hash of its text stays. Rows without
     an id go.
     """
-    kept = find_near_duplicates(docs, **options).where("kept").groupBy("doc_id").count()
-    single, repeated = (
-        key_join(docs, kept.where(condition).select("doc_id"), "doc_id", "left_semi")
-        for condition in ("count = 1", "count > 1")
-    )
+    ids = find_near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
+    surplus = measure(ids.where("NOT kept OR count > 1"), n_repeated=F.count_if("kept"))
+    named = docs.where("doc_id IS NOT NULL")
+    single = key_join(named, surplus.ids("doc_id"), "doc_id", "left_anti")
+    if not surplus.metrics["n_repeated"]:
+        return single
+    repeated = key_join(docs, surplus.where("kept").select("doc_id"), "doc_id", "left_semi")
     place = unused_name(docs)
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     firsts = repeated.withColumn(place, number).where(F.col(place) == 1).drop(place)
@@ -106,9 +115,9 @@ def _representatives(sketches: DataFrame) -> DataFrame:
 def _bucket_sharers(sets: DataFrame) -> DataFrame:
     """The sets with company, their shared ``buckets``, and those buckets' sizes summed."""
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
+    sizes = measure(entries.groupBy("bucket").count().where("count > 1"))
     shared = (
-        lookup_join(entries, sizes, ["bucket"])
+        lookup_join(entries, sizes, ["bucket"], sizes=sizes.rows)
         .groupBy("doc_id")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
