@@ -18,13 +18,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the ``documents`` table in the folder ``sf_dir``.
 
-    Each stage's result is written as Parquet to the shared scratch space and read again, so a
-    lost executor never costs more than part of one stage.
+    Stages hand over through Parquet in the shared scratch space, so a lost executor never costs
+    more than part of one stage. Each table is removed once the next one is written.
     """
     path = table_path(sf_dir, "documents")
     docs = spread_scan(spark.read.parquet(path), path)
-    *cleaning, (_, encode) = STAGES
+    *early, last_cleaning, encode = (stage for _, stage in STAGES)
     with loop_state() as hand_over:
-        for _, stage in cleaning:
+        for stage in early:
             docs = hand_over(stage(spark, docs, sf_dir))
-        return materialize_table(encode(spark, docs, sf_dir))
+        clean = materialize_table(last_cleaning(spark, docs, sf_dir))
+    return encode(spark, clean, sf_dir)
