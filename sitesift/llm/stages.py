@@ -82,8 +82,3 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sampled segmentations of every text, as ``sample_segmentations`` returns them."""
     return sample_segmentations(docs, installed_tokenizer(PIECE_MODEL))
-
-
-def _judged(docs: DataFrame, operator: Callable[..., DataFrame], *arguments) -> DataFrame:
-    """Apply an operator with the whole ``row`` set aside, where no new column can replace part."""
-    return operator(docs.select("doc_id", "text", F.struct("*").alias("row")), *arguments)

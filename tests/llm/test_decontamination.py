@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from sitesift.llm import queries
 from sitesift.llm.decontamination import find_benchmark_items
 from sitesift.llm.edit_embedding import closest_passage
