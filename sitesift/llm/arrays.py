@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 2 << 20
+# What a row counts for besides its text, which bounds the rows of a slice too.
+_ROW_BYTES = 256
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -42,10 +44,10 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array, row_bytes: int = 256) -> Iterator[tuple[slice, pa.Array]]:
+def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of texts small enough to work on at once, with nulls as empty texts."""
     texts = texts.fill_null("").cast(pa.string())
-    for rows in bounded_slices(pc.binary_length(texts).to_numpy() + row_bytes, SLICE_BYTES):
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
         yield rows, texts[rows]
 
 

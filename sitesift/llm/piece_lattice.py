@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sitesift.llm.arrays import GOLDEN, binary_array, bytes_of, mix, offsets_of
+from sitesift.llm.arrays import GOLDEN, binary_array, bounded_slices, bytes_of, mix, offsets_of
 from sitesift.llm.piece_vocabulary import PieceVocabulary
 
 _SPACE = ord(" ")
+# Walks over this much text keep their arrays in the processor's cache.
+_WALK_BYTES = 1 << 17
 
 
 class Lattice:
@@ -51,8 +53,8 @@ class Lattice:
         trie_nodes = np.ones(len(nodes), np.int32)
         while len(nodes):
             trie_nodes = vocabulary.child(trie_nodes, letters[cursors])
-            pieces, cursors, length = vocabulary.piece_at[trie_nodes], rests[cursors], len(found) + 1
-            hits = np.flatnonzero(pieces >= 0)
+            pieces, cursors = vocabulary.piece_at[trie_nodes], rests[cursors]
+            hits, length = np.flatnonzero(pieces >= 0), len(found) + 1
             sources = nodes[hits]
             found.append((sources, cursors[hits], length, pieces[hits]))
             falls_back[sources[char_bytes[sources] == length]] = False
@@ -86,20 +88,27 @@ class Lattice:
         with np.errstate(divide="ignore"):
             self.log_odds_against = np.log(-np.expm1(self.log_prob)) - self.log_prob
 
-    def random_walks(self, keys: np.ndarray) -> list["Path"]:
+    def random_walks(self, keys: np.ndarray) -> Iterator["Path"]:
         """One path through each text, drawn by its probability from that text's key alone."""
-        chosen = np.full(self._text_starts[-1], -1, np.int32)
-        at, nodes = self._word_starts, self._word_nodes
-        origins = keys - self._text_starts[:-1].view(np.uint64) * GOLDEN
-        streams = np.repeat(origins, np.diff(np.searchsorted(at, self._text_starts)))
+        for texts in bounded_slices(np.diff(self._text_starts), _WALK_BYTES):
+            yield from self._walk(self._text_starts[texts.start : texts.stop + 1], keys[texts])
+
+    def _walk(self, text_starts: np.ndarray, keys: np.ndarray) -> list["Path"]:
+        """All words of some texts advance together, one piece at a time."""
+        words = slice(*self._word_starts.searchsorted(text_starts[[0, -1]]))
+        at, nodes = self._word_starts[words] - text_starts[0], self._word_nodes[words]
+        text_starts = text_starts - text_starts[0]
+        chosen = np.full(text_starts[-1], -1, np.int32)
+        origins = keys - text_starts[:-1].view(np.uint64) * GOLDEN
+        streams = np.repeat(origins, np.diff(at.searchsorted(text_starts)))
         while len(at):
             draws = (mix(streams + at.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
             chosen[at] = edges = self._pick(nodes, draws)
             going = np.flatnonzero((nodes := self.target.take(edges)) > 0)
             at, nodes, streams = at[going] + self.length[edges[going]], nodes[going], streams[going]
         starts = np.flatnonzero(chosen >= 0)
-        edges, bounds = chosen.take(starts), np.searchsorted(starts, self._text_starts).tolist()
-        spans = zip(bounds, bounds[1:], self._text_starts.tolist())
+        edges, bounds = chosen.take(starts).astype(int), starts.searchsorted(text_starts).tolist()
+        spans = zip(bounds, bounds[1:], text_starts.tolist())
         return [Path(edges[low:high], starts[low:high] - origin) for low, high, origin in spans]
 
     def _pick(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -229,5 +238,5 @@ def _best_branches(
 
 
 def _log_inclusion(margin: float) -> float:
-    """The log probability that Gumbel noise lifts a score which is ``margin`` above the threshold."""
+    """The log probability that a score ``margin`` above the threshold beats it with noise."""
     return margin if margin < -30 else math.log(-math.expm1(-math.exp(min(margin, 30))))

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +11,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitesift.functions.expressions import batch_udf
-from sitesift.llm.arrays import mix, offsets_of, text_slices
+from sitesift.llm.arrays import mix, text_slices
 from sitesift.llm.piece_lattice import Lattice, gumbel_top_k
 from sitesift.llm.piece_vocabulary import PieceVocabulary
 from sitesift.llm.tokenizer_files import read_tokenizer
 
 _SAMPLES = (
-    "doc_id long, sample int, ids array<int>, n_pieces int, log_prob double, "
+    "doc_id long, sample int, ids binary, n_pieces int, log_prob double, "
     "log_inclusion double, round_trip boolean"
 )
+_LATTICE_BYTES = 1 << 20
 
 
 def sample_segmentations(
@@ -34,6 +34,9 @@ def sample_segmentations(
     such that weights ``exp(log_prob - log_inclusion)`` give unbiased estimates; and
     ``round_trip``, whether the ids decode to the text. Other columns are not passed on.
 
+    ``ids`` are packed as trainers read them: little-endian, in two bytes each if the vocabulary
+    allows and else in four. Spark writes that ten times faster than arrays; see ``unpack_ids``.
+
     The draw depends only on ``seed``, ``doc_id`` and the text, so retried tasks and repeated
     rows give the same samples. A null id is a key like any other. A text with fewer
     segmentations gives all of them; a null or empty one gives one without pieces.
@@ -47,7 +50,7 @@ def sample_segmentations(
         vocabulary = PieceVocabulary(**shared.value)
         for batch in batches:
             keys = batch["key"].to_numpy().view(np.uint64)
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], _LATTICE_BYTES):
                 owners, *columns = _sample(texts, keys[rows], vocabulary, n_samples, alpha)
                 yield pa.record_batch([batch["doc_id"][rows].take(owners), *columns], schema)
 
@@ -59,18 +62,28 @@ def sample_segmentations(
 def decode_pieces(
     rows: DataFrame, model_path: str, ids: str = "ids", text: str = "text"
 ) -> DataFrame:
-    """Add or replace ``text``, decoded from the integer arrays ``ids``.
+    """Add or replace ``text``, decoded from the packed ``ids``.
 
-    A null array gives null. Null, unknown and control ids stand for nothing, and bytes that are
-    not valid UTF-8 become U+FFFD.
+    Null gives null. Unknown and control ids stand for nothing, and bytes that are not valid
+    UTF-8 become U+FFFD.
     """
     shared = _share_vocabulary(rows.sparkSession, model_path)
 
-    def run(id_lists: pa.Array) -> list[str]:
-        decoded = PieceVocabulary(**shared.value).decode(id_lists)
-        return [data.decode(errors="replace") for data in decoded.to_pylist()]
+    def run(packed: pa.Array) -> list[str | None]:
+        decoded = PieceVocabulary(**shared.value).decode(packed)
+        return [None if data is None else data.decode(errors="replace") for data in decoded]
+
+    return rows.withColumn(text, batch_udf(run, "string")(ids))
+
+
+def unpack_ids(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
+    """Replace the packed ``ids`` by arrays of integers. Null stays null."""
+    shared = _share_vocabulary(rows.sparkSession, model_path)
+
+    def run(packed: pa.Array) -> pa.Array:
+        return PieceVocabulary(**shared.value).unpack(packed).cast(pa.list_(pa.int32()))
 
-    return rows.withColumn(text, F.when(F.col(ids).isNotNull(), batch_udf(run, "string")(ids)))
+    return rows.withColumn(ids, F.arrow_udf(run, "array<int>")(ids))
 
 
 def _share_vocabulary(spark: SparkSession, model_path: str) -> Broadcast:
@@ -90,7 +103,6 @@ def _sample(
         for number, sample in enumerate(gumbel_top_k(lattice, own, np.random.default_rng(key)))
     ]
     owners, numbers, pieces, log_probs, log_inclusions = map(list, zip(*drawn))
-    n_pieces = list(map(len, pieces))
-    ids = pa.ListArray.from_arrays(offsets_of(n_pieces).astype(np.int32), np.concatenate(pieces))
-    round_trip = pc.equal(vocabulary.decode(ids), texts.take(owners).cast(pa.binary()))
-    return [owners, numbers, ids, n_pieces, log_probs, log_inclusions, round_trip]
+    ids, originals = vocabulary.pack(pieces), texts.cast(pa.binary()).to_pylist()
+    round_trip = [text == originals[row] for row, text in zip(owners, vocabulary.decode(ids))]
+    return [owners, numbers, ids, list(map(len, pieces)), log_probs, log_inclusions, round_trip]

@@ -1,10 +1,11 @@
 """A SentencePiece vocabulary as arrays: a byte trie, log probabilities and a decoder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from sitesift.llm.arrays import binary_array, bytes_of, offsets_of
@@ -35,11 +36,11 @@ class PieceVocabulary:
         processor = SentencePieceProcessor(model_proto=model)
         byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         marked = f" {_NORMALIZATION_PROBE}".replace(" ", _SPACE_MARK)
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        special = (processor.is_control, processor.is_unknown, processor.is_unused)
         pieces = {
             n: processor.id_to_piece(n).replace(_SPACE_MARK, " ").encode()
             for n in range(len(processor))
-            if not any(test(n) for test in special)
+            if not any(test(n) for test in (*special, processor.is_byte))
         }
         if (
             not all(map(processor.is_byte, byte_ids))
@@ -60,17 +61,33 @@ class PieceVocabulary:
         blocks = self.branch.take(nodes * 16 + (data >> 4))
         return self.children.take(blocks * 16 + (data & 15))
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes of each list of ids, without the space that encoding puts first.
-
-        Null, unknown and control ids stand for nothing.
-        """
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.surfaces)))
-        data, ends = bytes_of(self.surfaces.take(known))
-        lists = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        texts = binary_array(data, ends[lists])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_slice(texts, 1, len(data)), texts)
+    @property
+    def id_type(self) -> np.dtype:
+        """How ids are packed into bytes: unsigned, little-endian, and no wider than needed."""
+        return np.dtype("<u2" if len(self.surfaces) <= 1 << 16 else "<u4")
+
+    def pack(self, id_lists: Sequence[np.ndarray]) -> pa.Array:
+        ids = np.concatenate(id_lists, dtype=self.id_type, casting="unsafe")
+        return binary_array(ids, offsets_of(list(map(len, id_lists))) * self.id_type.itemsize)
+
+    def unpack(self, packed: pa.Array) -> pa.Array:
+        """The lists of ids. Raises ``ValueError`` if a value does not hold whole ones."""
+        data, offsets = bytes_of(packed.cast(pa.binary()).fill_null(b""))
+        if (offsets % self.id_type.itemsize).any():
+            raise ValueError(f"packed ids take {self.id_type.itemsize} bytes each")
+        offsets = (offsets // self.id_type.itemsize).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, data.view(self.id_type), mask=packed.is_null())
+
+    def decode(self, packed: pa.Array) -> list[bytes | None]:
+        """The bytes that packed ids stand for, without the space that encoding puts first."""
+        lists = self.unpack(packed)
+        ids = lists.values.to_numpy()
+        unknown = ids >= len(self.surfaces)
+        surfaces = self.surfaces.take(pa.array(ids, mask=unknown if unknown.any() else None))
+        _, ends, data = surfaces.buffers()
+        bounds = np.frombuffer(ends, np.int32)[lists.offsets].tolist()
+        texts = (data[start:end].to_pybytes().removeprefix(b" ") for start, end in pairwise(bounds))
+        return [text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())]
 
 
 def _log_probs(scores: np.ndarray, ordinary: list[int]) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from sitesift.llm.piece_sampling import decode_pieces, sample_segmentations
+from sitesift.llm.piece_sampling import decode_pieces, sample_segmentations, unpack_ids
 from sitesift.llm.piece_vocabulary import PieceVocabulary
 from sitesift.llm.stages import PIECE_MODEL
 from tests.brute_force.common import grouped
@@ -45,7 +45,7 @@ def exact(model):
 def test_asking_for_more_than_there_are_lists_each_once(spark, model, exact):
     drawn = sample_segmentations(docs_of(spark, [(1, TEXT)]), model, len(exact) + 5, ALPHA)
     wanted = [(list(ids), math.log(p), 0.0) for ids, p in exact.items()]
-    assert_same_rows(drawn.select("ids", "log_prob", "log_inclusion"), wanted)
+    assert_same_rows(unpack_ids(drawn, model).select("ids", "log_prob", "log_inclusion"), wanted)
 
 
 def test_draws_follow_sampling_without_replacement(spark, model, exact):
@@ -53,7 +53,7 @@ def test_draws_follow_sampling_without_replacement(spark, model, exact):
     docs = docs_of(spark, [(n, TEXT) for n in range(n_keys)])
     drawn = sample_segmentations(docs, model, 3, ALPHA).select("sample", "ids", "log_inclusion")
     shares, estimates = [Counter() for _ in range(3)], Counter()
-    for number, ids, log_inclusion in rows_of(drawn):
+    for number, ids, log_inclusion in rows_of(unpack_ids(drawn, model)):
         shares[number][tuple(ids)] += 1 / n_keys
         estimates[tuple(ids)] += exact[tuple(ids)] / math.exp(log_inclusion) / n_keys
     for ids, p in exact.items():
@@ -68,11 +68,12 @@ def test_odd_rows_round_trip_and_depend_only_on_their_key(spark, model, rows):
     docs, texts = docs_of(spark, rows, "key", "ids"), {n: text or "" for n, text in rows}
     drawn = sample_segmentations(docs, model)
     assert "Exchange" not in plan_of(drawn)
-    decoded = rows_of(decode_pieces(drawn, model).select("doc_id", "ids", "text", "round_trip"))
+    readable = unpack_ids(decode_pieces(drawn, model), model)
+    decoded = rows_of(readable.select("doc_id", "ids", "text", "round_trip"))
     library = SentencePieceProcessor(model)
     for doc_id, ids, text, round_trip in decoded:
         assert round_trip and text == texts[doc_id] == library.decode(ids)
-    distinct = {n: {tuple(r[1]) for r in own} for n, own in grouped(decoded, lambda r: r[0]).items()}
+    distinct = grouped({(row[0], *row[1]) for row in decoded}, lambda row: row[0])
     few = {-1: 1, -2: 1, -3: 2, -5: 2}
     assert {n: len(own) for n, own in distinct.items()} == {n: few.get(n, 3) for n in texts}
     assert_same_rows(sample_segmentations(docs.coalesce(1), model), rows_of(drawn))
@@ -86,8 +87,10 @@ def test_the_seed_changes_the_draw(spark, model):
 
 def test_decoding_ids_that_stand_for_nothing(spark, model):
     word = SentencePieceProcessor(model).encode("word")
-    lists = [(1, None), (2, []), (3, [1, *word, None, -5, 10**6, 2]), (4, [3 + 0xFF])]
-    decoded = decode_pieces(spark.createDataFrame(lists, "n int, ids array<int>"), model)
+    lists = [(2, []), (3, [1, *word, 0, 65_535, 2]), (4, [3 + 0xFF])]
+    packed = [(1, None), *((n, np.array(ids, "<u2").tobytes()) for n, ids in lists)]
+    decoded = decode_pieces(spark.createDataFrame(packed, "n int, ids binary"), model)
+    assert_same_rows(unpack_ids(decoded, model).drop("text"), [(1, None), *lists])
     assert_same_rows(decoded.drop("ids"), [(1, None), (2, ""), (3, "word"), (4, "�")])
 
 
