@@ -8,7 +8,7 @@ from sitesift.operators import index as indexes
 from sitesift.operators.clauses import match_clauses
 from sitesift.operators.matching import match_text
 from sitesift.operators.recrawl import pages_after
-from sitesift.operators.structured import clauses_of_typed
+from sitesift.operators.structured import clauses_of_typed, read_queries
 from sitesift.plans import end_to_end, indexing
 from sitesift.plans.searching import as_queries, search_index
 from sitesift.queries import inputs
@@ -59,7 +59,8 @@ def test_a_search_reads_little_of_a_stored_index(spark, odd_dir, store):
         assert "EqualTo(term,walrus)" in scoring and "positions" not in scoring
         assert scoring.count("Exchange hashpartitioning") == 1
         assert "In(doc_id" in plan_of(search_index(store, "walrus"))
-        in_range = match_clauses(index, clauses_of_typed(as_queries(spark, "[walk TO wam]")))
+        ranges = read_queries(as_queries(spark, "title:[walk TO wam] body:[walk TO wam]"))
+        in_range = match_clauses(index, clauses_of_typed(ranges))
         assert "GreaterThanOrEqual(term,walk)" in plan_of(in_range) and in_range.count() == 2
 
 
