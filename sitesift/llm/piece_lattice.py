@@ -20,8 +20,11 @@ from sitesift.llm.arrays import GOLDEN, binary_array, bounded_slices, bytes_of,
 from sitesift.llm.piece_vocabulary import PieceVocabulary
 
 _SPACE = ord(" ")
-# Walks over this much text keep their arrays in the processor's cache.
-_WALK_BYTES = 1 << 17
+# Walks over this many words keep their arrays in the processor's cache.
+_WALK_WORDS = 1 << 15
+# Knuth's multiplier for a 64-bit congruential generator.
+_NEXT_DRAW = np.uint64(6364136223846793005)
+_NEAR_STEPS = 64
 
 
 class Lattice:
@@ -34,14 +37,15 @@ class Lattice:
 
     def __init__(self, texts: pa.Array, vocabulary: PieceVocabulary, alpha: float):
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        data, self._text_starts = bytes_of(spaced)
+        data, text_starts = bytes_of(spaced)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
-        cuts[self._text_starts] = True
+        cuts[text_starts] = True
         bounds = np.flatnonzero(cuts)
         words = binary_array(data, bounds).dictionary_encode()
         whole_words, letters, rests, levels = _suffixes(words.dictionary)
-        self._word_starts, self._word_nodes = bounds[:-1], whole_words[words.indices.to_numpy()]
+        self._word_nodes = whole_words.take(words.indices.to_numpy())
+        self._first_words = bounds.searchsorted(text_starts)
         self._find_edges(letters, rests, vocabulary)
         self._weigh_edges(alpha * vocabulary.log_probs[self.piece], levels)
 
@@ -56,20 +60,20 @@ class Lattice:
             pieces, cursors = vocabulary.piece_at[trie_nodes], rests[cursors]
             hits, length = np.flatnonzero(pieces >= 0), len(found) + 1
             sources = nodes[hits]
-            found.append((sources, cursors[hits], length, pieces[hits]))
+            found.append((sources, cursors[hits], pieces[hits]))
             falls_back[sources[char_bytes[sources] == length]] = False
             going = np.flatnonzero((trie_nodes > 0) & (cursors > 0))
             nodes, cursors, trie_nodes = nodes[going], cursors[going], trie_nodes[going]
         sources = np.flatnonzero(falls_back)
-        found.insert(0, (sources, rests[sources], 1, vocabulary.byte_ids[letters[sources]]))
+        found.insert(0, (sources, rests[sources], vocabulary.byte_ids[letters[sources]]))
 
         degrees = np.bincount(np.concatenate([edges[0] for edges in found]), minlength=1)
         self.first, self.source = offsets_of(degrees), np.repeat(np.arange(len(letters)), degrees)
-        self.target, self.length, self.piece = np.empty((3, len(self.source)), np.int32)
+        self.target, self.piece = np.empty_like(self.source), np.empty(len(self.source), np.int32)
         free = self.first[:-1].copy()
         for sources, *values in reversed(found):
             edges = free[sources]
-            self.target[edges], self.length[edges], self.piece[edges] = values
+            self.target[edges], self.piece[edges] = values
             free[sources] = edges + 1
 
     def _weigh_edges(self, scores: np.ndarray, levels: list[int]) -> None:
@@ -84,42 +88,46 @@ class Lattice:
             rest = np.log(np.bincount(owners, np.exp(through)))
             through -= rest[owners]
             log_sums[low:high] = peaks + rest
-        self.prob = np.exp(self.log_prob)
+        self._shares = np.exp(self.log_prob)
+        # Whatever rounding leaves over of a draw goes to the node's last edge.
+        self._shares[self.first[2:] - 1] = 2
         with np.errstate(divide="ignore"):
             self.log_odds_against = np.log(-np.expm1(self.log_prob)) - self.log_prob
 
     def random_walks(self, keys: np.ndarray) -> Iterator["Path"]:
         """One path through each text, drawn by its probability from that text's key alone."""
-        for texts in bounded_slices(np.diff(self._text_starts), _WALK_BYTES):
-            yield from self._walk(self._text_starts[texts.start : texts.stop + 1], keys[texts])
-
-    def _walk(self, text_starts: np.ndarray, keys: np.ndarray) -> list["Path"]:
-        """All words of some texts advance together, one piece at a time."""
-        words = slice(*self._word_starts.searchsorted(text_starts[[0, -1]]))
-        at, nodes = self._word_starts[words] - text_starts[0], self._word_nodes[words]
-        text_starts = text_starts - text_starts[0]
-        chosen = np.full(text_starts[-1], -1, np.int32)
-        origins = keys - text_starts[:-1].view(np.uint64) * GOLDEN
-        streams = np.repeat(origins, np.diff(at.searchsorted(text_starts)))
-        while len(at):
-            draws = (mix(streams + at.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
-            chosen[at] = edges = self._pick(nodes, draws)
+        for texts in bounded_slices(np.diff(self._first_words), _WALK_WORDS):
+            yield from self._walk(self._first_words[texts.start : texts.stop + 1], keys[texts])
+
+    def _walk(self, first_words: np.ndarray, keys: np.ndarray) -> Iterator["Path"]:
+        """All words of some texts advance together, each with its own stream of draws."""
+        nodes = self._word_nodes[first_words[0] : first_words[-1]]
+        words, first_words, steps = np.arange(len(nodes)), first_words - first_words[0], []
+        origins = np.repeat(keys - first_words[:-1].view(np.uint64) * GOLDEN, np.diff(first_words))
+        streams, n_pieces = mix(origins + words.view(np.uint64) * GOLDEN), np.zeros_like(words)
+        while len(words):
+            edges = self._pick(nodes, (streams >> 11).view(np.int64) * 2.0**-53)
+            steps.append((words, edges))
+            n_pieces[words] = len(steps)
             going = np.flatnonzero((nodes := self.target.take(edges)) > 0)
-            at, nodes, streams = at[going] + self.length[edges[going]], nodes[going], streams[going]
-        starts = np.flatnonzero(chosen >= 0)
-        edges, bounds = chosen.take(starts).astype(int), starts.searchsorted(text_starts).tolist()
-        spans = zip(bounds, bounds[1:], text_starts.tolist())
-        return [Path(edges[low:high], starts[low:high] - origin) for low, high, origin in spans]
+            words, nodes = words.take(going), nodes.take(going)
+            streams = streams.take(going) * _NEXT_DRAW + GOLDEN
+        starts = offsets_of(n_pieces)
+        walked = np.empty(starts[-1], np.int64)
+        for step, (words, edges) in enumerate(steps):
+            walked[step:][starts.take(words)] = edges
+        for low, high in pairwise(first_words.tolist()):
+            yield Path(walked[starts[low] : starts[high]], starts[low : high + 1] - starts[low])
 
     def _pick(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The edge of each node into whose share of the unit interval the draw falls."""
         edges = self.first.take(nodes)
-        draws -= self.prob.take(edges)
-        lanes = np.flatnonzero(draws >= 0)
-        while len(lanes := lanes[edges[lanes] + 1 < self.first[nodes[lanes] + 1]]):
-            edges[lanes] += 1
-            draws[lanes] -= self.prob[edges[lanes]]
-            lanes = lanes[draws[lanes] >= 0]
+        draws -= self._shares.take(edges)
+        going = lanes = np.flatnonzero(draws >= 0)
+        while len(lanes):
+            edges[lanes] = tried = edges.take(lanes) + 1
+            draws = draws.take(going) - self._shares.take(tried)
+            lanes = lanes.take(going := np.flatnonzero(draws >= 0))
         return edges
 
 
@@ -144,10 +152,10 @@ def _suffixes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
 
 
 class Path(NamedTuple):
-    """A segmentation as lattice edges, with the byte offset in the text at which each starts."""
+    """A segmentation as lattice edges, with the step at which each word starts and the last ends."""
 
     edges: np.ndarray
-    offsets: np.ndarray
+    words: np.ndarray
 
 
 class Sample(NamedTuple):
@@ -180,10 +188,10 @@ def gumbel_top_k(lattice: Lattice, walks: Sequence[Path], rng: np.random.Generat
         cost, _, branch = heapq.heappop(agenda)
         walk = walks[len(found)]
         path = _follow(lattice, branch, walk, rng) if branch else walk
-        reached = np.cumsum(lattice.log_prob.take(path.edges))
-        found.append((path, reached[-1] if len(reached) else 0.0))
+        log_probs = lattice.log_prob.take(path.edges)
+        found.append((path, log_probs.sum()))
         wanted = len(walks) - len(found) + 1
-        for score, beside in _best_branches(lattice, path, reached, branch, wanted, rng):
+        for score, beside in _best_branches(lattice, path, log_probs, branch, wanted, rng):
             heapq.heappush(agenda, (np.logaddexp(cost, -score), next(order), beside))
     threshold = -agenda[0][0] if agenda else -math.inf
     return [
@@ -199,42 +207,54 @@ def _open_edges(lattice: Lattice, node: int, barred: frozenset[int]) -> list[int
 def _follow(lattice: Lattice, branch: _Branch, walk: Path, rng: np.random.Generator) -> Path:
     """A random path of a branch: finish the word in which it forks, then continue as ``walk``."""
     parent, step, barred = branch
-    node, at = int(lattice.source[parent.edges[step]]), int(parent.offsets[step])
-    edges, offsets = [], []
+    node, edges = lattice.source[parent.edges[step]], []
     while node:
         options = _open_edges(lattice, node, barred)
         edges.append(max(options, key=lambda edge: lattice.log_prob[edge] + rng.gumbel()))
-        offsets.append(at)
-        node, at = int(lattice.target[edges[-1]]), at + int(lattice.length[edges[-1]])
-    rest = walk.offsets.searchsorted(at)
+        node = lattice.target[edges[-1]]
+    word = parent.words.searchsorted(step, "right")
+    rest = walk.words[word]
     return Path(
         np.concatenate([parent.edges[:step], edges, walk.edges[rest:]]),
-        np.concatenate([parent.offsets[:step], offsets, walk.offsets[rest:]]),
+        np.concatenate([parent.words[:word], walk.words[word:] + (step + len(edges) - rest)]),
     )
 
 
 def _best_branches(
     lattice: Lattice,
     path: Path,
-    reached: np.ndarray,
+    log_probs: np.ndarray,
     origin: _Branch | None,
     wanted: int,
     rng: np.random.Generator,
 ) -> Iterator[tuple[float, _Branch]]:
-    """Split the other paths of ``origin`` by where they leave ``path``, and perturb each part."""
+    """Split the other paths of ``origin`` by where they leave ``path``, and perturb each part.
+
+    Those that leave it late are very unlikely, so they get one Gumbel draw together. Only if
+    that could matter is it handed to one of them, with the others' draws truncated below it.
+    """
     fork, barred = (origin.step, origin.barred) if origin else (0, frozenset())
-    edges = path.edges[fork:]
-    masses = reached[fork:] + lattice.log_odds_against.take(edges)
+
+    def masses(start: int, stop: int | None) -> np.ndarray:
+        reached = log_probs[:stop].cumsum()[start:]
+        return reached + lattice.log_odds_against.take(path.edges[start:stop])
+
+    near = masses(fork, horizon := fork + _NEAR_STEPS)
     if barred:
-        others = _open_edges(lattice, lattice.source[edges[0]], barred | {int(edges[0])})
-        share = np.logaddexp.reduce(lattice.log_prob[others])
-        masses[0] = reached[fork] - lattice.log_prob[edges[0]] + share
-    scores = masses - np.log(rng.standard_exponential(len(masses)))
-    for _ in range(min(wanted, len(scores))):
-        if scores[step := int(scores.argmax())] > -math.inf:
-            taken = frozenset([int(edges[step])])
+        edge = int(path.edges[fork])
+        others = _open_edges(lattice, lattice.source[edge], barred | {edge})
+        near[0] = log_probs[:fork].sum() + np.logaddexp.reduce(lattice.log_prob[others])
+    scores = near + rng.gumbel(size=len(near))
+    if (late := log_probs[horizon:].sum()) < 0:
+        bound = log_probs[:horizon].sum() + math.log(-math.expm1(late)) + rng.gumbel()
+        if np.count_nonzero(scores > bound) < wanted:
+            far = masses(horizon, None)
+            scores = np.append(scores, -np.logaddexp(-bound, -rng.gumbel(far)))
+            scores[len(near) + rng.gumbel(far).argmax()] = bound
+    for step in scores.argsort()[-wanted:].tolist():
+        if scores[step] > -math.inf:
+            taken = frozenset([int(path.edges[fork + step])])
             yield scores[step], _Branch(path, fork + step, taken if step else taken | barred)
-            scores[step] = -math.inf
 
 
 def _log_inclusion(margin: float) -> float:

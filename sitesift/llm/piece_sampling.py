@@ -35,7 +35,7 @@ def sample_segmentations(
     ``round_trip``, whether the ids decode to the text. Other columns are not passed on.
 
     ``ids`` are packed as trainers read them: little-endian, in two bytes each if the vocabulary
-    allows and else in four. Spark writes that ten times faster than arrays; see ``unpack_ids``.
+    allows and else in four. That is cheaper to write than arrays; see ``unpack_ids``.
 
     The draw depends only on ``seed``, ``doc_id`` and the text, so retried tasks and repeated
     rows give the same samples. A null id is a key like any other. A text with fewer

@@ -48,7 +48,9 @@ def test_asking_for_more_than_there_are_lists_each_once(spark, model, exact):
     assert_same_rows(unpack_ids(drawn, model).select("ids", "log_prob", "log_inclusion"), wanted)
 
 
-def test_draws_follow_sampling_without_replacement(spark, model, exact):
+@pytest.mark.parametrize("near_steps", [1, 64])
+def test_draws_follow_sampling_without_replacement(spark, model, exact, monkeypatch, near_steps):
+    monkeypatch.setattr("sitesift.llm.piece_lattice._NEAR_STEPS", near_steps)
     n_keys = 12_000
     docs = docs_of(spark, [(n, TEXT) for n in range(n_keys)])
     drawn = sample_segmentations(docs, model, 3, ALPHA).select("sample", "ids", "log_inclusion")
