@@ -152,7 +152,7 @@ def _suffixes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
 
 
 class Path(NamedTuple):
-    """A segmentation as lattice edges, with the step at which each word starts and the last ends."""
+    """A segmentation as lattice edges, with the steps at which its words start and end."""
 
     edges: np.ndarray
     words: np.ndarray
