@@ -10,11 +10,12 @@ from sitesift.operators import thesaurus
 from sitesift.operators.evaluation import judged_pairs
 from sitesift.plans import training
 from sitesift.queries import inputs, relevance
+from sitesift.scaling import ROWS_PER_TASK_SETTING
 from sitesift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force import BruteForce
 from tests.brute_force.common import grouped
 from tests.brute_force.corpus import words
-from tests.helpers import assert_same_rows, rows_of, write_table
+from tests.helpers import assert_same_rows, rows_of, settings, write_table
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,28 @@ def test_planted_synonyms_that_never_meet_are_each_others_closest(spark):
         assert (closest[f"sofa{n}"], closest[f"couch{n}"]) == (f"couch{n}", f"sofa{n}")
 
 
+@pytest.mark.parametrize("rows_per_task", [500_000, 2_000])
+def test_related_terms_are_the_nearest_by_brute_force_cosine(spark, rows_per_task):
+    chance, filler = random.Random(2), [f"w{n}" for n in range(900)]
+    weights = [1 / (n + 1) for n in range(900)]
+    bodies = [" ".join(chance.choices(filler, weights, k=20)) for _ in range(200)]
+    bodies += [f"same twin{n} frame" for n in range(60)]
+    pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate(bodies)]
+    docs = spark.createDataFrame(pages, SCHEMAS["page_records"])
+    entries = list(zip(*rows_of(thesaurus.associations(thesaurus.context_counts(docs, 2)))))
+    (terms, rows), (contexts, columns) = map(np.unique_inverse, entries[:2])
+    profiles = np.zeros((len(terms), len(contexts)))
+    profiles[rows, columns] = entries[2]
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    wanted = []
+    for term, cosines in zip(terms, profiles @ profiles.T):
+        order = np.argsort(-cosines.round(6), stable=True)
+        nearest = order[(terms[order] != term) & (cosines[order] > 0)][:10]
+        wanted += [(term, rank, terms[n], cosines[n]) for rank, n in enumerate(nearest, 1)]
+    with settings(spark, {ROWS_PER_TASK_SETTING: str(rows_per_task)}):
+        assert_same_rows(thesaurus.related_terms(docs), wanted)
+
+
 def test_a_term_seen_once_is_widened_and_no_search_loses_results(spark, tmp_path):
     bodies = ["soft sofa cushion", *["soft couch cushion"] * 2, "lonely", *["tide table"] * 12]
     pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate(bodies)]
