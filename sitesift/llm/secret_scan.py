@@ -4,6 +4,7 @@ A name such as ``get_access_token`` costs few bytes once the compressor has seen
 it and a dictionary of identifiers. A random key stays as long as it is.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -42,6 +43,16 @@ _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{_SHORTEST_CANDIDATE},}}"
 _CANDIDATES = re.compile(rf"{_CANDIDATE}(?:\.[A-Za-z0-9+/_-]{{8,}})*={{0,2}}")
 _ONE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _IDENTIFIER_PART = re.compile(r"[A-Z]?[a-z]{3,20}|[A-Z]{3,20}")
+_NAME = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,3}+|[_/.-])++")
+# A run that changes between cases or digits, such as a request id or a key's cut-off end.
+_MINGLED = re.compile(r"\b(?![A-Z]?[a-z]++\b|[A-Z]++\b|[0-9]++\b)[A-Za-z0-9]{6,}+\b", re.ASCII)
+_DIGIT_RUN = re.compile(r"[0-9]+")
+# The alphabets in which keys are written, smallest first, with their numbers of signs.
+_KEY_ALPHABETS = (
+    (re.compile(r"[0-9a-f-]+|[0-9A-F-]+"), 16),
+    (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 36),
+    (re.compile(r"[0-9A-Za-z]+"), 62),
+)
 
 # A sensitive word counts this far before a candidate, on its line or the one above.
 _REACH = 48
@@ -107,6 +118,8 @@ def find_secrets(
     the value's marginal compressed bytes per character, given the text around it and a
     dictionary of ``COMMON_IDENTIFIERS`` and ``identifiers``. A long string that follows a
     sensitive word and that no pattern covers is reported as ``novel`` from ``min_novelty`` on.
+    If it mingles the digits and letters of a key alphabet, that bar is scaled to the alphabet's
+    entropy, which is what a random key costs in any surroundings.
 
     Every row is kept and judged alone, whatever its length. A null or empty text has no spans,
     and an existing ``spans`` column is replaced.
@@ -149,11 +162,13 @@ class NoveltyMeter:
         """Marginal compressed bytes per character of ``text[start:end]``.
 
         Other copies of the value are hidden first, since a key that is pasted twice is a key.
+        So are the other candidates, or a list of keys would teach the compressor their alphabet;
+        only a name may still be excused by the names with which it shares a word.
         A long value is measured in pieces, or the entropy coder would adapt to its alphabet.
         """
         value = text[start:end]
-        before = text[max(0, start - _CONTEXT) : start].replace(value, "")
-        after = text[end : end + _CONTEXT].replace(value, "")
+        before = _without_keys(text[max(0, start - _CONTEXT) : start], value)
+        after = _without_keys(text[end : end + _CONTEXT], value)
         without = self._size(before + after)
         pieces = (value[at : at + _PIECE] for at in range(0, len(value), _PIECE))
         return sum(self._size(before + piece + after) - without for piece in pieces) / len(value)
@@ -162,6 +177,30 @@ class NoveltyMeter:
         return len(self._compressor.compress((_PREAMBLE + text).encode()))
 
 
+def _without_keys(context: str, value: str) -> str:
+    """The text beside a value, less its copies and whatever else might be random."""
+    context = context.replace(value, "")
+    if words := _words_of_name(value):
+        return _CANDIDATES.sub(lambda m: m[0] if words & _words_of_name(m[0]) else "", context)
+    context = _CANDIDATES.sub("", context)
+    return _MINGLED.sub(lambda m: m[0] if _NAME.fullmatch(m[0]) else "", context)
+
+
+def _words_of_name(value: str) -> set[str]:
+    """The words of a value that is made of words, and none of any other."""
+    parts = _IDENTIFIER_PART.findall(value) if _NAME.fullmatch(value) else ()
+    return {part.lower() for part in parts}
+
+
+def _random_cost(value: str) -> float:
+    """Bytes per character of a random key in the value's alphabet; 1 if it looks like none."""
+    if len(_DIGIT_RUN.findall(value)) > 2 and any(map(str.isalpha, value)):
+        for alphabet, n_signs in _KEY_ALPHABETS:
+            if alphabet.fullmatch(value):
+                return math.log2(n_signs) / 8
+    return 1.0
+
+
 def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
     spans, covered = [], np.zeros(len(text), bool)
     for kind, (pattern, shortest) in _PATTERNS.items():
@@ -172,7 +211,8 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
                 covered[found.start() : found.end()] = True
     for start, end in _sensitive_candidates(text):
         if not covered[start:end].all():
-            if (novelty := meter.novelty(text, start, end)) >= min_novelty:
+            novelty = meter.novelty(text, start, end)
+            if novelty >= min_novelty * _random_cost(text[start:end]):
                 spans.append(("novel", start, end, start, False, novelty))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 

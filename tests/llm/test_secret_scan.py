@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 import pytest
 
@@ -77,6 +78,24 @@ def test_only_sensitive_places_count_and_a_repeat_hides_nothing(spark):
     assert novel_values(spark, texts) == [[], [], [key, key], []]
 
 
+@pytest.mark.parametrize("lead", ["", "2025-03-{0:02} 10:{0:02}:47 10.3.86.{0} 200 ", "id {1} "])
+def test_twenty_different_keys_do_not_hide_each_other(spark, lead):
+    chance, base62 = random.Random(3), string.digits + string.ascii_letters
+    alphabets = base62, base62 + "+/", base62[:36], "0123456789ABCDEF", string.ascii_letters
+    dumps = [["".join(chance.choices(signs, k=32)) for _ in range(20)] for signs in alphabets]
+    dumps.append([str(uuid.UUID(int=chance.getrandbits(128), version=4)) for _ in range(20)])
+    leads = [lead.format(n, random_key(n, 12)) for n in range(10, 30)]
+    texts = [
+        "".join(f"{start}Authorization: Bearer {key}\n" for start, key in zip(leads, keys))
+        for keys in [*dumps, NAMES]
+    ]
+    assert novel_values(spark, texts) == [*dumps, []]
+
+
+def test_a_name_is_excused_by_similar_names_around_it(spark):
+    assert novel_values(spark, ["auth QuokkaJigsawPlywood\nauth PlywoodQuokkaJigsaw"]) == [[]]
+
+
 def test_learned_identifiers_excuse_names_but_not_leaked_keys(spark):
     name, key = "QuokkaJigsawPlywood", random_key(2, 24)
     corpus = [(n, f"quokka, jigsaw, plywood; auth {key}") for n in range(5)] + ODD_ROWS
