@@ -25,6 +25,15 @@ from sitesift.streaming.indexing import stream_index
 
 _SHOWN_ROWS = 50
 
+
+def _count_or_all(text: str) -> int | None:
+    if text == "all":
+        return None
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f'need a number from 1 or "all", not {text!r}')
+    return int(text)
+
+
 _OPTIONS = {
     "name": dict(choices=all_queries(), metavar="name", help="one of: %(choices)s"),
     "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
@@ -40,6 +49,9 @@ _OPTIONS = {
     "--body-bytes": dict(type=int, default=limits.BODY_BYTES),
     "--table": dict(action="store_true", help="the query is the path of a table of queries"),
     "--syntax": dict(action="store_true", help="honour quotes, signs, brackets and fields"),
+    "--expansions": dict(
+        type=_count_or_all, default=limits.PREFIX_EXPANSIONS, help='terms per begun word, or "all"'
+    ),
     "-k": dict(type=int, default=limits.RESULTS_PER_QUERY, help="results per query"),
     "--k1": dict(type=float, default=Bm25.k1),
     "--b": dict(type=float, default=Bm25.b),
@@ -185,12 +197,13 @@ def update_index(spark: SparkSession, args: Namespace) -> None:
     indexing.apply_recrawl(capped, Store(spark, args.index))
 
 
-@_command("index query --table --syntax -k --k1 --b --output")
+@_command("index query --table --syntax --expansions -k --k1 --b --output")
 def search(spark: SparkSession, args: Namespace) -> None:
     """Answer one text, or a table of queries."""
     queries = read_table(spark, args.query, "saved_queries") if args.table else args.query
     store, bm25 = Store(spark, args.index), Bm25(args.k1, args.b)
-    _deliver(searching.search_index(store, queries, args.k, bm25, args.syntax), args.output)
+    results = searching.search_index(store, queries, args.k, bm25, args.syntax, args.expansions)
+    _deliver(results, args.output)
 
 
 @_command("index clauses store -k")
@@ -201,11 +214,12 @@ def search_clauses(spark: SparkSession, args: Namespace) -> None:
     searching.answer_clauses(opened, clauses, Store(spark, args.store), args.k)
 
 
-@_command("index requests store")
+@_command("index requests store --expansions")
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a log of raw front-end requests."""
     requests = read_table(spark, args.requests, "search_requests", spread=True)
-    searching.serve_requests(Store(spark, args.index), requests, Store(spark, args.store))
+    index_store, output = Store(spark, args.index), Store(spark, args.store)
+    searching.serve_requests(index_store, requests, output, args.expansions)
 
 
 @_command("index --output")
@@ -244,13 +258,13 @@ def stream_records(spark: SparkSession, args: Namespace) -> None:
     stream_index(files, Store(spark, args.index), args.every).awaitTermination()
 
 
-@_command("index requests store --syntax -k --every")
+@_command("index requests store --syntax --expansions -k --every")
 def stream_search(spark: SparkSession, args: Namespace) -> None:
     """Answer search requests as files of them land."""
     requests = stream_table(spark, args.requests, "search_requests")
     stores = Store(spark, args.index), Store(spark, args.store)
-    stream = search_streams.stream_search(requests, *stores, args.k, args.every, args.syntax)
-    stream.awaitTermination()
+    options = args.k, args.every, args.syntax, args.expansions
+    search_streams.stream_search(requests, *stores, *options).awaitTermination()
 
 
 @_command("name data_dir --output")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25
 from sitesift.functions.query_syntax import has_operators
-from sitesift.limits import RESULTS_PER_QUERY
+from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
 from sitesift.operators import structured
 from sitesift.operators.boolean import clause_levels, clause_problems
 from sitesift.operators.index import Index
@@ -37,16 +37,19 @@ def search_index(
     k: int = RESULTS_PER_QUERY,
     bm25: Bm25 = Bm25(),
     syntax: bool = False,
+    expansions: int | None = PREFIX_EXPANSIONS,
 ) -> DataFrame:
     """Answer a query table or a single text from the newest complete index.
 
     With ``syntax``, quotes, signs, brackets and the like are operators and not plain text.
+    A begun word then stands for the first ``expansions`` terms that it begins, or with None all.
     """
     if isinstance(queries, str) and not (syntax and has_operators(queries)):
         return search_one(open_index(index_store), queries, k, bm25)
-    answer = structured.search_typed if syntax else search
-    results = answer(open_index(index_store), as_queries(index_store.spark, queries), k, bm25)
-    return results.select(RESULT_COLUMNS)
+    index, queries = open_index(index_store), as_queries(index_store.spark, queries)
+    if syntax:
+        return structured.search_typed(index, queries, k, bm25, expansions)
+    return search(index, queries, k, bm25).select(RESULT_COLUMNS)
 
 
 def answer_clauses(
@@ -61,18 +64,23 @@ def answer_clauses(
     )
 
 
-def serve_requests(index_store: Store, requests: DataFrame, output: Store) -> Snapshot:
+def serve_requests(
+    index_store: Store,
+    requests: DataFrame,
+    output: Store,
+    expansions: int | None = PREFIX_EXPANSIONS,
+) -> Snapshot:
     """Answer a log of raw requests from one index version, running each distinct text once.
 
     Typed operators are honoured. Publishes ``answers``, with a row per result or a row of rank
     0 for a request without any; ``responses``, with a JSON array per search; ``unreadable``,
     the requests with bad pairs; ``bad_syntax``, the searches that had to be taken as plain
-    words; and a copy of the domain report.
+    words; and a copy of the domain report. See ``search_index`` for ``expansions``.
     """
     version = index_store.open()
     assembled = materialize(assemble_queries(requests))
     texts = measure(distinct_texts(searches(assembled)))
-    found = structured.search_typed(index_of(version), texts.rows)
+    found = structured.search_typed(index_of(version), texts.rows, expansions=expansions)
     results = measure(found.select("query_id", "rank", *RESULT_FIELDS))
 
     searched = texts.view(lambda rows: rows.withColumn("action", F.lit("search")))

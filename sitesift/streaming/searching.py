@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitesift.limits import RESULTS_PER_QUERY
+from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
 from sitesift.operators.index import ScannedIndex
 from sitesift.operators.matching import match_every_term
 from sitesift.operators.ranking import fetch_stored, rank_text
@@ -29,10 +29,12 @@ def stream_search(
     k: int = RESULTS_PER_QUERY,
     every: str | None = None,
     syntax: bool = False,
+    expansions: int | None = PREFIX_EXPANSIONS,
 ) -> StreamingQuery:
     """Append each search request's results to ``answers``, once, from an index opened now.
 
     With ``syntax``, quotes, signs, brackets and the like are operators and not plain text.
+    A begun word then stands for the first ``expansions`` terms that it begins, or with None all.
     """
     index = open_index(index_store)
 
@@ -40,7 +42,7 @@ def stream_search(
         searched = searches(assemble_queries(new_requests)).select("request_id", "text")
         texts = materialize(distinct_texts(searched))
         if syntax:
-            found = search_typed(index, texts, k).join(texts, "query_id")
+            found = search_typed(index, texts, k, expansions=expansions).join(texts, "query_id")
         else:
             found = fetch_stored(index, rank_text(index, texts, k).join(texts, "query_id"))
         results = found.select("text", "rank", "doc_id", "score", "url", "title")

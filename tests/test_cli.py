@@ -1,10 +1,11 @@
 import pytest
 
 from sitesift.cli import main
+from sitesift.plans.indexing import build_index
 from sitesift.plans.searching import search_index
 from sitesift.sources.store import Store
-from sitesift.sources.tables import table_path
-from tests.helpers import assert_same_rows
+from sitesift.sources.tables import SCHEMAS, table_path
+from tests.helpers import assert_same_rows, write_table
 
 
 def run(*arguments):
@@ -55,6 +56,23 @@ def test_a_recrawl_reaches_store_and_index(spark, odd_dir, expected, store, caps
     assert capsys.readouterr().out.count("http://new.test") == n_new
 
 
+def test_every_way_to_search_can_lift_the_limit_on_begun_words(spark, store, tmp_path):
+    texts = [*(f"b s{n:02}" for n in range(59)), "a s59"]
+    rows = [(n, "a.test", f"http://a.test/{n}", "", text) for n, text in enumerate(texts)]
+    index = build_index(spark.createDataFrame(rows, SCHEMAS["page_records"]), store).store
+    assert search_index(index, '"a s"*', syntax=True).count() == 0
+    request = 1, None, "query=%22a+s%22*", 1
+    log = write_table(tmp_path / "log" / "requests.parquet", "search_requests", [request])
+    for command, table, *arguments in (
+        ("search", "results", '"a s"*', "--syntax", "--output"),
+        ("answer", "answers", log),
+        ("stream-search", "answers", log, "--syntax"),
+    ):
+        output = store.child(command)
+        run(command, index.root, *arguments, output.root, "--expansions", "all")
+        assert_same_rows(output.open().read(table).select("url"), [("http://a.test/59",)])
+
+
 def test_a_named_query(spark, odd_dir, capsys):
     run("query", "unlisted_hosts", odd_dir)
     assert "x.test" in capsys.readouterr().out
