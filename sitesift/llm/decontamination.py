@@ -1,6 +1,7 @@
 """Finding the documents that hold a benchmark item, word for word or with a few edits."""
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm.arrays import Words, bounded_slices, offsets_of, ranges, run_hashes
 from sitesift.llm.columns import annotate, unused_name
-from sitesift.llm.edit_embedding import WalkHash, closest_passage
+from sitesift.llm.edit_embedding import ExactHash, WalkHash, closest_passage
 from sitesift.scaling import materialize
 
 _MATCHES = "array<struct<item_id long, edits int, item_words int, end_word int>>"
@@ -21,6 +22,13 @@ _PARTS_PER_PASS = 4
 _FILTER_BITS = 21
 _COORDINATES_PER_BLOCK = 1 << 21
 _COLLISIONS_PER_BLOCK = 1 << 20
+# An item that is a single word of fewer letters says nothing about where a text comes from.
+_SHORTEST_LONE_WORD = 8
+# The letters of scripts that are written without spaces, and the spaces beyond ASCII.
+_STANDS_ALONE = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Javanese}\p{Balinese}\p{Tai_Tham}\p{Tai_Le}\p{New_Tai_Lue}\x{85}]|[^\PZ ]"
+)
 
 
 def find_benchmark_items(
@@ -41,9 +49,12 @@ def find_benchmark_items(
     limit with probability ``recall``, and each is verified by exact edit distance.
 
     Every row is kept and judged alone, whatever its length, and nothing is shuffled. A null or
-    empty text is clean. Items without an id, or of fewer than ``min_words`` words, which would
-    match by chance, are ignored, and repeated items count once. The benchmark is indexed in
-    parts of about ``index_bytes`` of text, each of which the documents pass in turn.
+    empty text is clean. In scripts without spaces, each letter is a word. Items of fewer than
+    ``min_words`` words match only word for word. Those with no word or just one short word are
+    unusable, and counted in a warning. Items without an id are ignored, and repeats count once.
+
+    The benchmark is indexed in parts of about ``index_bytes`` of text, each of which the
+    documents pass in turn.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < recall <= 1 or min_words < 1:
         raise ValueError("need 0 <= max_edit_rate < 0.5, 0 < recall <= 1 and min_words >= 1")
@@ -58,6 +69,7 @@ def find_benchmark_items(
             found = materialize(found)
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow()
         index = ItemIndex(table, max_edit_rate, recall, min_words)
+        _warn_of_unusable(index.n_unusable)
         found = annotate(found, index.describe, f"{more} {_MATCHES}")
         found = found.withColumn("matches", F.concat("matches", more)).drop(more)
     return found.withColumns(
@@ -65,15 +77,42 @@ def find_benchmark_items(
     )
 
 
+def _warn_of_unusable(n_items: int) -> None:
+    if n_items:
+        warnings.warn(f"{n_items} benchmark item(s) are too short to be matched", stacklevel=3)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The words of some texts in lower case, with only their letters and digits."""
     words = Words.split(texts)
+    foreign = words.vocabulary.filter(pc.invert(pc.string_is_ascii(words.vocabulary)))
+    if pc.any(pc.match_substring_regex(foreign, _STANDS_ALONE)).as_py():
+        words = Words.split(pc.replace_substring_regex(texts, _STANDS_ALONE, r" \0 "))
     vocabulary = pc.utf8_lower(words.vocabulary)
     marked = pc.invert(pc.utf8_is_alnum(vocabulary))
     stripped = pc.replace_substring_regex(vocabulary.filter(marked), r"[^\pL\pN]+", "")
     return words.respelled(pc.replace_with_mask(vocabulary, marked, stripped))
 
 
+def _item_words(texts: pa.Array) -> list[np.ndarray | None]:
+    """The word hashes of each item, or None if it is unusable."""
+    words = plain_words(texts)
+    letters_before = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
+    n_letters = np.diff(letters_before[words.offsets])
+    return [
+        hashes if len(hashes) > 1 or n >= _SHORTEST_LONE_WORD else None
+        for hashes, n in zip(np.split(words.hashes(), words.offsets[1:-1]), n_letters)
+    ]
+
+
+def _edit_limit(n_words: int, max_edit_rate: float, min_words: int) -> int:
+    return int(n_words * max_edit_rate + 1e-9) if n_words >= min_words else 0
+
+
+def _window_hash(size: int, max_edits: int, rate: float, recall: float) -> WalkHash | ExactHash:
+    return WalkHash.for_recall(size, round(size * rate), recall) if max_edits else ExactHash(size)
+
+
 def _window_size(n_words: int) -> int:
     """The largest of 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on that fits into an item."""
     dropped_bits = max(n_words.bit_length() - 2, 0)
@@ -84,14 +123,14 @@ class ItemIndex:
     """Benchmark items as word hashes, with one table of keys for each window size."""
 
     def __init__(self, items: pa.Table, max_edit_rate: float, recall: float, min_words: int):
-        words = plain_words(items["text"].combine_chunks().cast(pa.string()))
+        sequences = _item_words(items["text"].combine_chunks().cast(pa.string()))
+        self.n_unusable = sum(sequence is None for sequence in sequences)
         ids_of: dict[tuple, set[int]] = {}
-        sequences = np.split(words.hashes(), words.offsets[1:-1])
         for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            if len(sequence) >= min_words:
+            if sequence is not None:
                 ids_of.setdefault(tuple(sequence.tolist()), set()).add(item_id)
         self._items, self._ids = list(ids_of), list(ids_of.values())
-        self._limits = [int(len(item) * max_edit_rate + 1e-9) for item in self._items]
+        self._limits = [_edit_limit(len(item), max_edit_rate, min_words) for item in self._items]
         self._reaches = np.add(self._limits, [len(item) for item in self._items])
         by_size: dict[int, list[int]] = {}
         for n, item in enumerate(self._items):
@@ -102,14 +141,11 @@ class ItemIndex:
             for n in members:
                 slots = _pair_slots(np.array(self._items[n], np.uint64))
                 self._pair_tables[slots] |= 1 << number % 8
-        self._tables = [
-            _KeyTable(
-                WalkHash.for_recall(size, round(size * max_edit_rate), recall),
-                {n: self._items[n] for n in members},
-                max(self._limits[n] // (len(self._items[n]) // size) for n in members),
-            )
-            for size, members in by_size.items()
-        ]
+        self._tables = []
+        for size, members in by_size.items():
+            max_edits = max(self._limits[n] // (len(self._items[n]) // size) for n in members)
+            hashed = _window_hash(size, max_edits, max_edit_rate, recall)
+            self._tables.append(_KeyTable(hashed, {n: self._items[n] for n in members}, max_edits))
 
     def describe(self, texts: pa.Array) -> list:
         """The column of matches for some texts."""

@@ -70,6 +70,18 @@ class WalkHash:
         return mix(seeds[:, None] + np.arange(n, dtype=np.uint64) * GOLDEN)
 
 
+@dataclass(frozen=True)
+class ExactHash:
+    """Stands in for a ``WalkHash`` where no edit is allowed: one key of the whole window."""
+
+    size: int
+    walks = range(1)
+
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        places = np.arange(1, self.size + 1, dtype=np.uint64) * GOLDEN
+        return mix(windows + places).sum(axis=1)[:, None, None]
+
+
 def _edited_pairs(size: int, n_edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Random windows, and the windows at the same place after random edits of all three kinds."""
     rng = np.random.default_rng(size)

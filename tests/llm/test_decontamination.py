@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from sitesift.llm import queries
 from sitesift.llm.decontamination import find_benchmark_items
 from sitesift.llm.edit_embedding import closest_passage
@@ -69,6 +71,24 @@ def test_odd_items_and_a_benchmark_in_several_parts(spark):
     assert_same_rows(leaks, [(n, wanted.get(n, []), n in wanted) for n, _ in rows + ODD_ROWS])
 
 
+def test_short_items_and_unspaced_scripts_are_matched(spark):
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(30))
+    items = ["Who wrote the tide table?", "red walrus", "Quokkajigsaw", unspaced, "one", "?!"]
+    texts = {
+        "so, WHO wrote\xa0the tide table then": [0],
+        "who wrote the time table": [],
+        "one red": [],
+        "walrus, a red walrus and a quokkajigsaw.": [1, 2],
+        f"前文{unspaced}。后文": [3],
+        f"前文{unspaced[:12]}改，{unspaced[13:]}": [3],
+        "": [],
+    }
+    docs, benchmark = docs_of(spark, [*enumerate(texts)]), benchmark_of(spark, [*enumerate(items)])
+    with pytest.warns(UserWarning, match="2 benchmark item"):
+        found = find_benchmark_items(docs.coalesce(1), benchmark)
+    assert_same_rows(found.select("text", "matches.item_id"), texts.items())
+
+
 def test_a_very_long_item_is_matched_whole(spark):
     item = prose("item", 5_000)
     rows = [(1, prose(1, 99) + edited(item, 900, 1)), (2, " ".join(item.split()[:3_900]))]
