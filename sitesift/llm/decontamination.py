@@ -1,6 +1,5 @@
 """Finding the documents that hold a benchmark item, word for word or with a few edits."""
 
-import math
 import warnings
 from collections.abc import Iterator, Sequence
 
@@ -9,17 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sitesift.llm.arrays import Words, bounded_slices, offsets_of, ranges, run_hashes
+from sitesift.llm.arrays import Words, bounded_slices, offsets_of, ranges, run_hashes, text_slices
 from sitesift.llm.columns import annotate, unused_name
 from sitesift.llm.edit_embedding import ExactHash, WalkHash, closest_passage
-from sitesift.scaling import materialize
+from sitesift.scaling import key_join, lookup_join, materialize, materialize_table
 
 _MATCHES = "array<struct<item_id long, edits int, item_words int, end_word int>>"
 # Walks over longer windows drift apart too often, so longer items are indexed in pieces.
 _LARGEST_WINDOW = 96
-_PARTS_PER_PASS = 4
 _FILTER_BITS = 21
+_LARGE_FILTER_BITS = 24
 _COORDINATES_PER_BLOCK = 1 << 21
 _COLLISIONS_PER_BLOCK = 1 << 20
 # An item that is a single word of fewer letters says nothing about where a text comes from.
@@ -48,35 +49,159 @@ def find_benchmark_items(
     their random-walk embedding with the item. Verbatim copies always do, copies at the edit
     limit with probability ``recall``, and each is verified by exact edit distance.
 
-    Every row is kept and judged alone, whatever its length, and nothing is shuffled. A null or
-    empty text is clean. In scripts without spaces, each letter is a word. Items of fewer than
+    Every row is kept and judged alone, whatever its length. A null or empty text is clean.
+    In scripts without spaces, each letter is a word. Items of fewer than
     ``min_words`` words match only word for word. Those with no word or just one short word are
     unusable, and counted in a warning. Items without an id are ignored, and repeats count once.
 
-    The benchmark is indexed in parts of about ``index_bytes`` of text, each of which the
-    documents pass in turn.
+    A benchmark of up to ``index_bytes`` of text is indexed once and sent to every task, and
+    nothing is shuffled. A larger one stays on the executors, where its keys are joined with
+    those of the documents' windows.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < recall <= 1 or min_words < 1:
         raise ValueError("need 0 <= max_edit_rate < 0.5, 0 < recall <= 1 and min_words >= 1")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_parts = math.ceil(n_bytes / index_bytes)
-
-    found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    more = unused_name(docs)
-    for part in range(n_parts):
-        if part and part % _PARTS_PER_PASS == 0:
-            found = materialize(found)
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow()
-        index = ItemIndex(table, max_edit_rate, recall, min_words)
-        _warn_of_unusable(index.n_unusable)
-        found = annotate(found, index.describe, f"{more} {_MATCHES}")
-        found = found.withColumn("matches", F.concat("matches", more)).drop(more)
+    if n_bytes > index_bytes:
+        found, n_unusable = _join_items(docs, items, max_edit_rate, recall, min_words)
+    else:
+        index = ItemIndex(items.toArrow(), max_edit_rate, recall, min_words)
+        found, n_unusable = annotate(docs, index.describe, f"matches {_MATCHES}"), index.n_unusable
+    _warn_of_unusable(n_unusable)
     return found.withColumns(
         {"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0}
     )
 
 
+def _join_items(
+    docs: DataFrame, items: DataFrame, rate: float, recall: float, min_words: int
+) -> tuple[DataFrame, int]:
+    """``docs`` with their ``matches``, found by joins, and the number of unusable items."""
+    items = _hashed_items(items, rate, min_words)
+    sizes = items.groupBy("size").agg(F.count("*"), F.max("piece_edits")).collect()
+    n_unusable = sum(n_items for size, n_items, _ in sizes if not size)
+    shapes = [_Windows(_window_hash(size, n, rate, recall), n) for size, _, n in sizes if size]
+    items = items.where("size > 0")
+
+    # Ids may repeat or be null, so rows get numbers of their own, which storing them fixes.
+    row = unused_name(docs.withColumn("matches", F.lit(0)))
+    docs = materialize(docs.drop("matches").withColumn(row, F.monotonically_increasing_id()))
+    texts = docs.select(F.col(row).alias("row"), "text")
+    windows = materialize_table(_window_keys(texts, shapes, _pair_filter(items, shapes)))
+    # Windows that follow each other collide alike, so their starts are rounded down.
+    start = F.col("start") - F.col("start") % F.col("size")
+    candidates = (
+        lookup_join(windows, _item_keys(items, shapes), ["key"])
+        .groupBy("row", "item")
+        .agg(F.collect_set(start).alias("starts"))
+    )
+    matches = _verified(candidates.join(items, "item").join(texts, "row")).toDF(row, "matches")
+    found = key_join(docs, matches, row, "left").drop(row)
+    return found.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES))), n_unusable
+
+
+def _hashed_items(items: DataFrame, rate: float, min_words: int) -> DataFrame:
+    """``item, item_id, words, size, max_edits, piece_edits``. An unusable item has size 0."""
+
+    def describe(texts: pa.Array) -> list:
+        rows = []
+        for words in _item_words(texts):
+            if words is None:
+                rows.append((None, 0, 0, 0))
+                continue
+            size, limit = _window_size(len(words)), _edit_limit(len(words), rate, min_words)
+            rows.append((words.tobytes(), size, limit, limit // (len(words) // size)))
+        return list(zip(*rows))
+
+    hashed = annotate(items, describe, "words binary, size int, max_edits int, piece_edits int")
+    return materialize(hashed.drop("text").withColumn("item", F.monotonically_increasing_id()))
+
+
+def _words_of_size(items: pa.RecordBatch, size: int) -> dict[int, np.ndarray]:
+    rows = items.filter(pc.equal(items["size"], size)).to_pylist()
+    return {row["item"]: np.frombuffer(row["words"], np.uint64) for row in rows}
+
+
+def _pair_filter(items: DataFrame, shapes: Sequence["_Windows"]) -> np.ndarray:
+    """For each hashed word pair, a bit for each shape whose items have it. Its size is fixed."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(1 << _LARGE_FILTER_BITS, np.uint8)
+        for batch in batches:
+            for number, shape in enumerate(shapes):
+                for words in _words_of_size(batch, shape.hash.size).values():
+                    known[_pair_slots(words, _LARGE_FILTER_BITS)] |= 1 << number % 8
+        used = np.flatnonzero(known.view(np.int64))
+        yield pa.record_batch({"cell": used, "bits": known.view(np.int64)[used]})
+
+    by_cell = items.mapInArrow(cells, "cell long, bits long").groupBy("cell")
+    used, bits = (column.to_numpy() for column in by_cell.agg(F.bit_or("bits")).toArrow().columns)
+    merged = np.zeros(1 << _LARGE_FILTER_BITS, np.uint8)
+    merged.view(np.int64)[used] = bits
+    return merged
+
+
+def _item_keys(items: DataFrame, shapes: Sequence["_Windows"]) -> DataFrame:
+    """``key, item`` for every key of every piece of the items."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shape in shapes:
+                for owners, keys in shape.item_keys(_words_of_size(batch, shape.hash.size)):
+                    owners = owners.repeat(keys.shape[1])
+                    yield pa.record_batch({"key": keys.ravel().view(np.int64), "item": owners})
+
+    return items.mapInArrow(rows, "key long, item long")
+
+
+def _window_keys(texts: DataFrame, shapes: Sequence["_Windows"], known: np.ndarray) -> DataFrame:
+    """``key, row, start, size`` for the windows that have enough of the items' word pairs."""
+
+    def keys_of(row_ids: np.ndarray, words: Words) -> Iterator[list]:
+        hashes = words.hashes()
+        pairs = known.take(_pair_slots(hashes, _LARGE_FILTER_BITS))
+        for number, shape in enumerate(shapes):
+            windows = shape.windows(offsets_of(pairs >> number % 8 & 1), words.offsets)
+            for starts, keys in shape.keys(hashes, *windows):
+                at = words.offsets.searchsorted(starts, "right") - 1
+                places = row_ids[at], starts - words.offsets[at], np.full(len(at), shape.hash.size)
+                yield [keys.ravel().view(np.int64), *(p.repeat(keys.shape[1]) for p in places)]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, some in text_slices(batch["text"]):
+                for columns in keys_of(batch["row"][part].to_numpy(), plain_words(some)):
+                    yield pa.record_batch(columns, ["key", "row", "start", "size"])
+
+    return texts.mapInArrow(rows, "key long, row long, start long, size long")
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """Each ``row`` with the array of its candidates that are within their edit limits."""
+
+    def closest(pair: dict, hashes: np.ndarray) -> dict:
+        item, starts = np.frombuffer(pair["words"], np.uint64).tolist(), np.sort(pair["starts"])
+        reach, passages = len(item) + pair["max_edits"], []
+        for run in np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1):
+            start, end = max(int(run[0]) - reach, 0), run[-1] + 2 * pair["size"] + reach
+            edits, length = closest_passage(item, hashes[start:end].tolist())
+            passages.append((edits, start + length))
+        edits, end_word = min(passages)
+        return pair | {"edits": edits, "item_words": len(item), "end_word": end_word}
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_slices(batch["text"]):
+                words, pairs = plain_words(texts), batch[part].drop_columns("text").to_pylist()
+                found = map(closest, pairs, np.split(words.hashes(), words.offsets[1:-1]))
+                close = [pair for pair in found if pair["edits"] <= pair["max_edits"]]
+                yield pa.RecordBatch.from_pylist(close, to_arrow_schema(schema))
+
+    schema = StructType.fromDDL("row long, item_id long, edits int, item_words int, end_word int")
+    verified = candidates.mapInArrow(rows, schema)
+    return verified.groupBy("row").agg(F.collect_list(F.struct(*schema.names[1:])))
+
+
 def _warn_of_unusable(n_items: int) -> None:
     if n_items:
         warnings.warn(f"{n_items} benchmark item(s) are too short to be matched", stacklevel=3)
@@ -178,31 +303,20 @@ class ItemIndex:
                 yield row, items[first], start, min(end, offsets[row + 1])
 
 
-def _pair_slots(hashes: np.ndarray) -> np.ndarray:
-    return (run_hashes(hashes, 2) >> (64 - _FILTER_BITS)).view(np.int64)
+def _pair_slots(hashes: np.ndarray, bits: int = _FILTER_BITS) -> np.ndarray:
+    return (run_hashes(hashes, 2) >> (64 - bits)).view(np.int64)
 
 
-class _KeyTable:
-    """The sorted keys of the items of one size. A longer item enters by pieces that cover it.
+class _Windows:
+    """The keys of the windows and items of one size. A longer item enters by pieces that cover it.
 
     Some piece of every match has at most ``max_edits`` edits.
     """
 
-    def __init__(self, walk_hash: WalkHash, items: dict[int, Sequence[int]], max_edits: int):
-        self.hash, size = walk_hash, walk_hash.size
-        owners, pieces = [], []
-        for number, item in items.items():
-            for start in (*range(0, len(item) - size, size), len(item) - size):
-                owners.append(number)
-                pieces.extend(item[start : start + size])
-        starts = np.arange(0, len(pieces), size)
-        blocks = self._keys(np.array(pieces, np.uint64), starts, starts + size)
-        keys = np.vstack([keys for _, keys in blocks])
-        order = np.argsort(keys, axis=None)
-        self._sorted_keys = keys.ravel()[order]
-        self._owners = np.array(owners, np.int32)[order // keys.shape[1]]
+    def __init__(self, window_hash: WalkHash | ExactHash, max_edits: int):
+        self.hash = window_hash
         # Each edit costs a window at most two of the item's word pairs.
-        self._fewest_known_pairs = size - 1 - 2 * max_edits
+        self._fewest_known_pairs = window_hash.size - 1 - 2 * max_edits
 
     def windows(self, known_before: np.ndarray, offsets: np.ndarray) -> tuple:
         """The starts and ends of the windows with enough of the items' word pairs to match.
@@ -218,10 +332,41 @@ class _KeyTable:
         enough = known_before[ends - 1] - known_before[starts] >= self._fewest_known_pairs
         return starts[enough], ends[enough]
 
+    def keys(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """Blocks of window starts, each with its keys by window."""
+        size = self.hash.size
+        step = max(1, _COORDINATES_PER_BLOCK // (2 * size * len(self.hash.walks)))
+        for block in (slice(at, at + step) for at in range(0, len(starts), step)):
+            places = starts[block, None] + np.arange(size)
+            windows = hashes.take(places, mode="clip") * (places < ends[block, None])
+            yield starts[block], self.hash.keys(windows).reshape(len(windows), -1)
+
+    def item_keys(self, items: dict[int, Sequence[int]]) -> Iterator[tuple]:
+        """Blocks of pieces, as the numbers of their items and their keys by piece."""
+        size, owners, pieces = self.hash.size, [], []
+        for number, item in items.items():
+            for start in (*range(0, len(item) - size, size), len(item) - size):
+                owners.append(number)
+                pieces.extend(item[start : start + size])
+        starts, owners = np.arange(0, len(pieces), size), np.array(owners, np.int64)
+        for block, keys in self.keys(np.array(pieces, np.uint64), starts, starts + size):
+            yield owners[block // size], keys
+
+
+class _KeyTable(_Windows):
+    """The sorted keys of the items of one size."""
+
+    def __init__(self, window_hash: WalkHash | ExactHash, items: dict, max_edits: int):
+        super().__init__(window_hash, max_edits)
+        owners, keys = map(np.concatenate, zip(*self.item_keys(items)))
+        order = np.argsort(keys, axis=None)
+        self._sorted_keys = keys.ravel()[order]
+        self._owners = owners.astype(np.int32)[order // keys.shape[1]]
+
     def collisions(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
         """The distinct items and window starts that share a key, sorted in that order."""
         found = [np.empty(0, np.int64)]
-        for block, keys in self._keys(hashes, starts, ends):
+        for block, keys in self.keys(hashes, starts, ends):
             low = self._sorted_keys.searchsorted(keys.ravel())
             hits = np.flatnonzero(self._sorted_keys.take(low, mode="clip") == keys.ravel())
             sizes = self._sorted_keys.searchsorted(keys.take(hits), "right") - low[hits]
@@ -230,12 +375,3 @@ class _KeyTable:
                 windows = np.repeat(block[hits[part] // keys.shape[1]], sizes[part])
                 found.append(np.unique(items << 32 | windows))
         return np.divmod(np.unique(np.concatenate(found)), 1 << 32)
-
-    def _keys(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """Blocks of window starts, each with its keys by window."""
-        size = self.hash.size
-        step = max(1, _COORDINATES_PER_BLOCK // (2 * size * len(self.hash.walks)))
-        for block in (slice(at, at + step) for at in range(0, len(starts), step)):
-            places = starts[block, None] + np.arange(size)
-            windows = hashes.take(places, mode="clip") * (places < ends[block, None])
-            yield starts[block], self.hash.keys(windows).reshape(len(windows), -1)

@@ -6,7 +6,7 @@ from sitesift.llm import queries
 from sitesift.llm.decontamination import find_benchmark_items
 from sitesift.llm.edit_embedding import closest_passage
 from sitesift.sources.tables import SCHEMAS, load
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import as_if_huge, assert_same_rows, plan_of, rows_of, stop_here
 from tests.llm.corpora import ODD_ROWS, docs_of, edited, prose
 
 
@@ -71,7 +71,8 @@ def test_odd_items_and_a_benchmark_in_several_parts(spark):
     assert_same_rows(leaks, [(n, wanted.get(n, []), n in wanted) for n, _ in rows + ODD_ROWS])
 
 
-def test_short_items_and_unspaced_scripts_are_matched(spark):
+@pytest.mark.parametrize("index_bytes", [4 << 20, 10])
+def test_short_items_and_unspaced_scripts_are_matched(spark, index_bytes):
     unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(30))
     items = ["Who wrote the tide table?", "red walrus", "Quokkajigsaw", unspaced, "one", "?!"]
     texts = {
@@ -85,10 +86,21 @@ def test_short_items_and_unspaced_scripts_are_matched(spark):
     }
     docs, benchmark = docs_of(spark, [*enumerate(texts)]), benchmark_of(spark, [*enumerate(items)])
     with pytest.warns(UserWarning, match="2 benchmark item"):
-        found = find_benchmark_items(docs.coalesce(1), benchmark)
+        found = find_benchmark_items(docs.coalesce(1), benchmark, index_bytes=index_bytes)
     assert_same_rows(found.select("text", "matches.item_id"), texts.items())
 
 
+def test_a_large_benchmark_is_joined_and_not_indexed_in_one_place(spark, monkeypatch):
+    items = [(n, prose(f"item {n}", 4 + 5 * n)) for n in range(30)]
+    rows = [(n, f"{prose(n, 7 * n)}{edited(item, n, n)} {prose(-n, n % 7)}") for n, item in items]
+    docs, benchmark = docs_of(spark, rows + rows[:2] + ODD_ROWS), benchmark_of(spark, items)
+    wanted = rows_of(find_benchmark_items(docs, benchmark))
+    assert sum(row[-1] for row in wanted) >= len(items)
+    monkeypatch.setattr("sitesift.llm.decontamination.ItemIndex", stop_here)
+    with as_if_huge(spark):
+        assert_same_rows(find_benchmark_items(docs, benchmark, index_bytes=1_000), wanted)
+
+
 def test_a_very_long_item_is_matched_whole(spark):
     item = prose("item", 5_000)
     rows = [(1, prose(1, 99) + edited(item, 900, 1)), (2, " ".join(item.split()[:3_900]))]
