@@ -225,7 +225,7 @@ def answer(spark: SparkSession, args: Namespace) -> None:
 @_command("index --output")
 def domains(spark: SparkSession, args: Namespace) -> None:
     """Report the pages indexed per domain."""
-    report = Store(spark, args.index).open().attachment(indexing.DOMAIN_REPORT)
+    report = indexing.domain_report_path(Store(spark, args.index).open())
     _deliver(read_domain_report(spark, report).orderBy("place"), args.output)
 
 

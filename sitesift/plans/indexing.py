@@ -3,6 +3,7 @@
 A version holds ``docs``, ``postings``, ``term_stats``, ``field_stats`` and ``domain_stats``, and
 the domain report as an attached file. Postings are range-partitioned and sorted by term, so a
 search reads few row groups, and by document within a term, so a common term spans many files.
+A version may go without the report's file, which ``domain_report_path`` then makes on demand.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from sitesift.operators import records
 from sitesift.operators.index import StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
 from sitesift.scaling import lookup_join, materialize
-from sitesift.session import run_together
+from sitesift.session import run_together, scratch_path
 from sitesift.sources.domain_report import write_domain_report
 from sitesift.sources.record_folders import domain_folders, list_record_folder, read_record_folder
 from sitesift.sources.store import Draft, Snapshot, Store
@@ -35,6 +36,15 @@ def open_index(store: Store) -> StoredIndex:
     return index_of(store.open())
 
 
+def domain_report_path(version: Snapshot) -> str:
+    """The file of a version's domain report, made in the scratch space if none is attached."""
+    if DOMAIN_REPORT in version.attachments:
+        return version.attachment(DOMAIN_REPORT)
+    path = f"{scratch_path(version.spark, 'report')}/{DOMAIN_REPORT}"
+    write_domain_report(version.read("domain_stats"), path)
+    return path
+
+
 def build_index(docs: DataFrame, store: Store, listed: DataFrame | None = None) -> Snapshot:
     """Index documents from nothing, and publish the result in place of the previous index.
 
@@ -45,8 +55,10 @@ def build_index(docs: DataFrame, store: Store, listed: DataFrame | None = None)
     return draft.publish()
 
 
-def write_index(draft: Draft, docs: DataFrame, listed: DataFrame | None = None) -> None:
-    """The tables of ``build_index``."""
+def write_index(
+    draft: Draft, docs: DataFrame, listed: DataFrame | None = None, report: bool = True
+) -> None:
+    """The tables of ``build_index``, and with ``report`` the domain report's file."""
     docs = draft.write("docs", _stored_fields(docs), sort_by=["doc_id"])
 
     def write_terms() -> None:
@@ -55,8 +67,8 @@ def write_index(draft: Draft, docs: DataFrame, listed: DataFrame | None = None)
         draft.write("field_stats", inverted.field_stats_of_terms(terms, docs))
 
     def write_domains() -> None:
-        stats = draft.write("domain_stats", domain_stats(docs, listed))
-        write_domain_report(stats, draft.attach(DOMAIN_REPORT))
+        draft.write("domain_stats", domain_stats(docs, listed))
+        _renew_report(draft, report)
 
     run_together(draft.spark, write_terms, write_domains)
 
@@ -71,14 +83,16 @@ def update_index(
     added: DataFrame,
     removed: DataFrame | None = None,
     listed: DataFrame | None = None,
+    report: bool = True,
 ) -> None:
     """Remove the documents in ``removed.doc_id``, then add ``added``. Creates a missing index.
 
     Only those documents are tokenized, and only the rows that change are written: statistics
-    move by the counts of the new text less the counts of the old.
+    move by the counts of the new text less the counts of the old. ``report`` is as in
+    ``write_index``.
     """
     if not draft.has("docs"):
-        write_index(draft, added, listed)
+        write_index(draft, added, listed, report)
         return
     new = materialize(_stored_fields(added))
     term_counts, domain_counts = inverted.partial_term_counts(new), domain_stats(new, listed)
@@ -100,7 +114,7 @@ def update_index(
         lambda: replace_rows("docs", new),
         lambda: replace_rows("postings", _postings_by_term(new)),
         lambda: _move_term_statistics(draft, term_counts),
-        lambda: _move_domain_counts(draft, domain_counts),
+        lambda: _move_domain_counts(draft, domain_counts, report),
     )
 
 
@@ -136,12 +150,20 @@ def _move_term_statistics(draft: Draft, term_counts: DataFrame) -> None:
     )
 
 
-def _move_domain_counts(draft: Draft, domain_counts: DataFrame) -> None:
+def _move_domain_counts(draft: Draft, domain_counts: DataFrame, report: bool) -> None:
     def still_reported(counts: DataFrame) -> DataFrame:
         return sum_domain_stats(counts).where(F.col("listed") | (F.col("pages_indexed") > 0))
 
     draft.accumulate("domain_stats", domain_counts, ["domain"], still_reported)
-    write_domain_report(draft.read("domain_stats"), draft.attach(DOMAIN_REPORT))
+    _renew_report(draft, report)
+
+
+def _renew_report(draft: Draft, report: bool) -> None:
+    """Attach the current report, or else detach the outdated one."""
+    if report:
+        write_domain_report(draft.read("domain_stats"), draft.attach(DOMAIN_REPORT))
+    else:
+        draft.attachments.pop(DOMAIN_REPORT, None)
 
 
 def apply_recrawl(changes: DataFrame, store: Store) -> Snapshot:

@@ -18,7 +18,7 @@ from sitesift.operators.ranking import (
 )
 from sitesift.operators.requests import assemble_queries, distinct_texts, searches
 from sitesift.operators.single_search import search_one
-from sitesift.plans.indexing import DOMAIN_REPORT, index_of, open_index
+from sitesift.plans.indexing import DOMAIN_REPORT, domain_report_path, index_of, open_index
 from sitesift.scaling import lookup_join, materialize, measure
 from sitesift.session import run_together
 from sitesift.sources.store import Snapshot, Store
@@ -103,7 +103,7 @@ def serve_requests(
     bad_syntax = lookup_join(routed, faulty, ["query_id"]).select("request_id", "text", "verdict")
 
     draft = output.rebuild()
-    report = [version.attachment(DOMAIN_REPORT)]
+    report = [domain_report_path(version)]
     run_together(
         output.spark,
         lambda: draft.write("answers", answers),

@@ -14,7 +14,8 @@ from sitesift.streaming.runner import publish_batches
 def stream_index(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Add each valid file to the index and each bad one to ``quarantine``.
 
-    There is no limit per domain. Every version is a whole index that can be searched.
+    There is no limit per domain. Every version is a whole index that can be searched. Its
+    domain report stays a table until ``domain_report_path`` is asked for the single file.
     """
     return publish_batches(files, store, _index_batch, every)
 
@@ -25,9 +26,10 @@ def _index_batch(draft: Draft, files: DataFrame) -> None:
     docs = records.decode_documents(records.valid_files(checked))
     rejected = records.rejected_files(checked)
     counts = records.count_files(checked, rejected)
+    listed = counts.select(F.col("domain").alias("host"))
     run_together(
         draft.spark,
-        lambda: update_index(draft, docs, listed=counts.select(F.col("domain").alias("host"))),
+        lambda: update_index(draft, docs, listed=listed, report=False),
         lambda: draft.append("quarantine", rejected),
         lambda: draft.accumulate("file_counts", counts, ["domain"], records.sum_file_counts),
     )
