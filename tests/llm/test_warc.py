@@ -98,6 +98,15 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
     assert sum(len(part[3]) for part in parts) == 300 and max(len(part[3]) for part in parts) < 80
 
 
+def test_a_long_chain_of_ties_with_a_cycle_is_one_capture(spark, tmp_path):
+    names = [f"m{n}" for n in range(5)]
+    chain = [record("metadata", name, other) for name, other in zip(names, ["a", *names])]
+    content = b"".join([record("response", "a"), *chain, record("request", "r", "m4", "m2")])
+    captures = assemble_captures(records_of(spark, tmp_path, content).cache())
+    found = captures.select("capture_id", "requests.record_id", "metadata.record_id")
+    assert_same_rows([tuple(row) for row in found.collect()], [("a", ["r"], names)])
+
+
 def test_damage_is_reported_and_earlier_records_survive(spark, tmp_path):
     whole = record("resource", "whole", block=b"data")
     wrong = record("resource", "wrong", block=b"x", **{"WARC-Payload-Digest": "sha1:" + "A" * 32})
