@@ -17,7 +17,8 @@ def unused_name(docs: DataFrame) -> str:
     return "w" * (1 + max(map(len, docs.columns)))
 
 
-def _other_columns(docs: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+def other_columns(docs: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """The columns of ``docs`` by name, but for those that ``names`` would replace."""
     replaced = {name.lower() for name in names}
     others = (name for name in docs.columns if name.lower() not in replaced)
     return {name: F.col(f"`{name.replace('`', '``')}`") for name in others}
@@ -25,7 +26,7 @@ def _other_columns(docs: DataFrame, names: Sequence[str]) -> dict[str, Column]:
 
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields ``names`` of a costly struct as columns, replacing columns of those names."""
-    return docs.select(*_other_columns(docs, names).values(), fields_of(struct))
+    return docs.select(*other_columns(docs, names).values(), fields_of(struct))
 
 
 def annotate(
@@ -38,7 +39,7 @@ def annotate(
     Whole rows pass through Python, since for a scalar UDF the JVM would queue them on its heap.
     """
     added = StructType.fromDDL(schema)
-    kept, types = _other_columns(docs, added.names), to_arrow_schema(added).types
+    kept, types = other_columns(docs, added.names), to_arrow_schema(added).types
     # Names that need quoting cannot cross to Python, so columns travel under their numbers.
     rows = docs.select(*(column.alias(f"_{n}") for n, column in enumerate(kept.values())))
     text_at, names = [name.lower() for name in kept].index(text.lower()), rows.columns + added.names

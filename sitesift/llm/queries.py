@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm import personal_data, secret_scan
 from sitesift.llm.decontamination import find_benchmark_items
+from sitesift.llm.host_reputation import rate_hosts
 from sitesift.llm.labels import is_held_out
 from sitesift.llm.near_duplicates import find_near_duplicates
 from sitesift.llm.quality_rules import add_statistics, apply_quality_rules, learn_quality_rules
@@ -14,6 +15,7 @@ from sitesift.llm.spans import span_report
 from sitesift.llm.stages import encode_pieces, quality_labels
 from sitesift.llm.token_counts import count_tokens
 from sitesift.llm.tokenizer_files import installed_tokenizer
+from sitesift.llm.url_filter import content_outcome, judge_urls
 from sitesift.llm.warc_captures import (
     archive_pages,
     assemble_captures,
@@ -27,6 +29,12 @@ from sitesift.sources.tables import load
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+URL_RULES = {
+    "net/": "block",
+    "example.net/en/": "allow",
+    "example.com/de/": "block",
+    "org/fr/": "allow",
+}
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +135,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct random SentencePiece encodings of each document, with their inclusion scores."""
     return encode_pieces(spark, _documents(spark, data_dir), data_dir)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's URL judged by the ``URL_RULES``, or else by how usable its host's pages are."""
+    pages = load(spark, data_dir, "pages", spread=True)
+    reputations = rate_hosts(pages.select("url", content_outcome("html").alias("good")))
+    return judge_urls(pages.select("page_id", "url"), reputations, URL_RULES).drop("url")
