@@ -6,7 +6,9 @@ it and a dictionary of identifiers. A random key stays as long as it is.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,10 @@ _PATTERNS = {
 _SENSITIVE = "passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie"
 _SENSITIVE_WORD = re.compile(_SENSITIVE, re.IGNORECASE | re.ASCII)
 _SHORTEST_CANDIDATE = 16
-_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{_SHORTEST_CANDIDATE},}}"
-_CANDIDATES = re.compile(rf"{_CANDIDATE}(?:\.[A-Za-z0-9+/_-]{{8,}})*={{0,2}}")
+_KEY_SIGN = "[A-Za-z0-9+/_-]"
+_CANDIDATE = f"{_KEY_SIGN}{{{_SHORTEST_CANDIDATE},}}"
+_FURTHER_PARTS = rf"(?:\.{_KEY_SIGN}{{8,}})*=?=?"
+_CANDIDATES = re.compile(_CANDIDATE + _FURTHER_PARTS)
 _ONE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _IDENTIFIER_PART = re.compile(r"[A-Z]?[a-z]{3,20}|[A-Z]{3,20}")
 _NAME = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,3}+|[_/.-])++")
@@ -54,14 +58,25 @@ _KEY_ALPHABETS = (
     (re.compile(r"[0-9A-Za-z]+"), 62),
 )
 
-# A sensitive word counts this far before a candidate, on its line or the one above.
-_REACH = 48
+# A key file is in base 64, and has padding and a public part besides its random bytes.
+_KEY_FILE_COST = 0.7
+
+_ASSIGNED = rf"""(?ai:{_SENSITIVE})\w{{0,40}}+["']?[ \t]*+(?:=>|:=|[:=])\s*+"""
+_URL_PASSWORD = r"://[^\s/:@]*:([^\s/]+)@"
+# Values that are delimited, and so are measured whole, whatever signs they hold.
+_DELIMITED = re.compile(rf"""{_ASSIGNED}(?:"([^"\s]++)"|'([^'\s]++)')|{_URL_PASSWORD}""")
+_PRIVATE_KEY = re.compile(r"PRIVATE KEY(?: BLOCK)?-----\s*+((?:[\w+/=:,.\\\"'\s]|-(?!--))++)", re.A)
+_LAYOUT = re.compile(r"""\\[nr]|[\s"']""")
+_LISTING = re.compile(rf"{_ASSIGNED}[\[({{][^\])}}]*+")
+_OWN_PREFIX = re.compile(rf"(?ai)[a-z_-]{{0,24}}?(?:{_SENSITIVE})[a-z]{{0,8}}[_-]")
+_SEPARATORS = re.compile(r"\W*")
+
 _CONTEXT = 512
 _PIECE = 48
 # Starts every measured text. The compressor would store a very short one as it is.
 _PREAMBLE = "def load(config, name):\n    return config.get(name) or os.environ[name.upper()]\n" * 2
 _HAS_CANDIDATE = rf"(?is)(?:{_SENSITIVE}).*{_CANDIDATE}"
-_WORTH_READING = rf"(?i:{_SENSITIVE})|AKIA|[0-9a-f]{{24}}"
+_WORTH_READING = rf"(?i:{_SENSITIVE})|AKIA|[0-9a-f]{{24}}|{_URL_PASSWORD}"
 
 # Words from which programmers build the names and placeholders found near credentials.
 COMMON_IDENTIFIERS = tuple(
@@ -105,10 +120,32 @@ def _name_parts(text: str) -> set[str]:
     return {part.lower() for part in _IDENTIFIER_PART.findall(without_candidates)}
 
 
+@dataclass(frozen=True)
+class Sensitivity:
+    """What makes a string that no pattern covers a ``novel`` secret.
+
+    It must cost ``min_novelty`` compressed bytes a character. If it mingles the digits and letters
+    of a key alphabet, that bar is scaled to the alphabet's entropy, which is what a random key
+    costs in any surroundings. And it must be one of these:
+
+    - A run of ``min_chars`` key characters that starts with a sensitive word, stands in brackets
+      assigned to one, or follows one within ``reach`` characters on its line or the next. A
+      secret counts as such a word for what follows it, so lists of any length are read through.
+    - A value of ``min_value_chars`` with letters and digits, in quotes assigned to a sensitive
+      word or as the password of a URL.
+    - The whole body of a private key.
+    """
+
+    min_novelty: float = 0.85
+    min_chars: int = _SHORTEST_CANDIDATE
+    min_value_chars: int = 8
+    reach: int = 48
+
+
 def find_secrets(
     docs: DataFrame,
     identifiers: Sequence[str] = (),
-    min_novelty: float = 0.85,
+    sensitivity: Sensitivity = Sensitivity(),
     text: str = "text",
 ) -> DataFrame:
     """Add ``spans``, an array ordered by position and then by ``KINDS``.
@@ -116,28 +153,31 @@ def find_secrets(
     A span has ``kind, start, end`` in code points, end exclusive; ``value_start``, which skips
     the name of an assignment; ``plain``, true for the fixed patterns; and ``novelty``. That is
     the value's marginal compressed bytes per character, given the text around it and a
-    dictionary of ``COMMON_IDENTIFIERS`` and ``identifiers``. A long string that follows a
-    sensitive word and that no pattern covers is reported as ``novel`` from ``min_novelty`` on.
-    If it mingles the digits and letters of a key alphabet, that bar is scaled to the alphabet's
-    entropy, which is what a random key costs in any surroundings.
+    dictionary of ``COMMON_IDENTIFIERS`` and ``identifiers``. See ``Sensitivity`` for the spans of
+    the kind ``novel``.
 
-    Every row is kept and judged alone, whatever its length. A null or empty text has no spans,
-    and an existing ``spans`` column is replaced.
+    Every row is kept and judged alone, whatever its length, so an empty table gives an empty one.
+    A null or empty text has no spans, and an existing ``spans`` column is replaced.
     """
+    scan = _scanner(identifiers, sensitivity)
+    schema = (
+        "spans array<struct<kind string, start int, end int, value_start int, plain boolean, "
+        "novelty double>>"
+    )
+    return annotate(docs, lambda texts: [scan(texts)], schema, text)
+
+
+def _scanner(identifiers: Sequence[str], sensitivity: Sensitivity) -> Callable[[pa.Array], list]:
     dictionary = _dictionary([*reversed(identifiers), *COMMON_IDENTIFIERS])
 
-    def describe(texts: pa.Array) -> list:
+    def scan(texts: pa.Array) -> list[list[tuple]]:
         meter = NoveltyMeter(dictionary)
         found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_READING)):
-            found[row] = _spans(texts[row].as_py(), meter, min_novelty)
-        return [found]
+            found[row] = _spans(texts[row].as_py(), meter, sensitivity)
+        return found
 
-    schema = (
-        "spans array<struct<kind string, start int, end int, value_start int, plain boolean, "
-        "novelty double>>"
-    )
-    return annotate(docs, describe, schema, text)
+    return scan
 
 
 def _dictionary(words: Sequence[str]) -> bytes:
@@ -165,8 +205,9 @@ class NoveltyMeter:
         So are the other candidates, or a list of keys would teach the compressor their alphabet;
         only a name may still be excused by the names with which it shares a word.
         A long value is measured in pieces, or the entropy coder would adapt to its alphabet.
+        The line breaks and quotes that lay it out do not count.
         """
-        value = text[start:end]
+        value = _LAYOUT.sub("", text[start:end]) or text[start:end]
         before = _without_keys(text[max(0, start - _CONTEXT) : start], value)
         after = _without_keys(text[end : end + _CONTEXT], value)
         without = self._size(before + after)
@@ -201,7 +242,7 @@ def _random_cost(value: str) -> float:
     return 1.0
 
 
-def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
+def _spans(text: str, meter: NoveltyMeter, sensitivity: Sensitivity) -> list[tuple]:
     spans, covered = [], np.zeros(len(text), bool)
     for kind, (pattern, shortest) in _PATTERNS.items():
         for found in pattern.finditer(text):
@@ -209,17 +250,48 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
                 novelty = meter.novelty(text, *found.span(1))
                 spans.append((kind, *found.span(), found.start(1), True, novelty))
                 covered[found.start() : found.end()] = True
-    for start, end in _sensitive_candidates(text):
+    for start, end, cost in chain(_values(text, sensitivity), _runs(text, covered, sensitivity)):
         if not covered[start:end].all():
             novelty = meter.novelty(text, start, end)
-            if novelty >= min_novelty * _random_cost(text[start:end]):
+            if novelty >= sensitivity.min_novelty * cost:
                 spans.append(("novel", start, end, start, False, novelty))
+                covered[start:end] = True
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Long strings soon after a sensitive word, except single words such as prose has them."""
-    for found in _CANDIDATES.finditer(text):
-        nearby = text[max(0, found.start() - _REACH) : found.start()].split("\n")[-2:]
-        if any(map(_SENSITIVE_WORD.search, nearby)) and not _ONE_WORD.fullmatch(found[0]):
-            yield found.span()
+def _values(text: str, sensitivity: Sensitivity) -> Iterator[tuple[int, int, float]]:
+    """``start, end`` and ``_random_cost`` of key bodies, quoted values and passwords in URLs."""
+    for found in _PRIVATE_KEY.finditer(text):
+        if _CANDIDATES.search(body := found[1].rstrip()):
+            yield found.start(1), found.start(1) + len(body), _KEY_FILE_COST
+    for found in _DELIMITED.finditer(text):
+        value = found[found.lastindex]
+        mingled = _DIGIT_RUN.search(value) and any(map(str.isalpha, value))
+        if mingled and len(value) >= sensitivity.min_value_chars:
+            yield *found.span(found.lastindex), _random_cost(value)
+
+
+def _runs(
+    text: str, secret: np.ndarray, sensitivity: Sensitivity
+) -> Iterator[tuple[int, int, float]]:
+    """The same for long runs in sensitive places, except single words such as prose has them.
+
+    ``secret`` marks what has been reported, which the caller keeps up to date.
+    """
+    listed, previous_end = np.zeros(len(text), bool), None
+    for found in _LISTING.finditer(text):
+        listed[found.start() : found.end()] = True
+    for found in re.finditer(f"{_KEY_SIGN}{{{sensitivity.min_chars},}}{_FURTHER_PARTS}", text):
+        (start, end), prefix = found.span(), _OWN_PREFIX.match(found[0])
+        if prefix and len(found[0]) - prefix.end() >= sensitivity.min_chars:
+            start += 0 if _NAME.fullmatch(found[0]) else prefix.end()
+        nearby = "\n".join(text[max(0, start - sensitivity.reach) : start].split("\n")[-2:])
+        sensitive = (
+            listed[start]
+            or _SENSITIVE_WORD.search(nearby)
+            or secret[start - len(nearby) : start].any()
+            or (previous_end and _SEPARATORS.fullmatch(text, previous_end, start))
+        )
+        previous_end = end if sensitive else None
+        if sensitive and not _ONE_WORD.fullmatch(text, start, end):
+            yield start, end, _random_cost(text[start:end])

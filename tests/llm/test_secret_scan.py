@@ -1,15 +1,17 @@
 """Every key and password here is made up for the tests, most of them at random."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import textwrap
 import uuid
 
 import pytest
 
-from sitesift.llm.secret_scan import PATTERN_KINDS, find_secrets, learn_identifiers
-from sitesift.llm.spans import span_report
+from sitesift.llm.secret_scan import PATTERN_KINDS, Sensitivity, find_secrets, learn_identifiers
+from sitesift.llm.spans import redact, span_report
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, docs_of, prose
 
@@ -92,6 +94,65 @@ def test_twenty_different_keys_do_not_hide_each_other(spark, lead):
     assert novel_values(spark, texts) == [*dumps, []]
 
 
+def key_file(chance, line_break="\n"):
+    lines = textwrap.wrap(base64.b64encode(chance.randbytes(1_159)).decode(), 64)
+    marks = [f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END")]
+    return line_break.join([marks[0], "", *lines, marks[1]]), lines
+
+
+def key_list(chance, start, line, end=""):
+    keys = [random_key(chance.random(), 32) for _ in range(10)]
+    return start + "".join(map(line.format, keys)) + end, keys
+
+
+def one_value(chance, layout, signs, length):
+    alphabet = string.ascii_letters + string.digits + signs
+    value = "".join(chance.choices(alphabet, k=length - 1)) + chance.choice(string.digits)
+    return layout.format(value), [value[:8], value[-8:]]
+
+
+LAYOUTS = {
+    "key file": key_file,
+    "key file in JSON": lambda chance: key_file(chance, r"\n"),
+    "indented key file": lambda chance: key_file(chance, "\n" + " " * 12),
+    "list": lambda chance: key_list(chance, "api_keys = [\n\n", '  # next\n\n  "{}",\n', "]"),
+    "lines": lambda chance: key_list(chance, "our tokens\n", "  for one host: {}\n"),
+    "prefixed": lambda chance: one_value(chance, "use secret_{} there", "", 40),
+    "URL": lambda chance: one_value(chance, "postgres://admin:{}@db.test/main", "!$*", 14),
+    "signs": lambda chance: one_value(chance, 'password = "{}"', "$#@!&" * 4, 20),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_secrets_are_masked_whole_in_any_layout(spark, layout):
+    chance = random.Random(layout)
+    made = [LAYOUTS[layout](chance) for _ in range(150)]
+    settings = ["", CODE, prose(1, 99)] * 50
+    texts = [f"{around}\n{text}\n{around}" for (text, _), around in zip(made, settings)]
+    found = find_secrets(docs_of(spark, list(enumerate(texts))))
+    masked = dict(rows_of(redact(found, start="value_start").drop("spans")))
+    n_whole = sum(all(part not in masked[n] for part in parts) for n, (_, parts) in enumerate(made))
+    assert n_whole >= 0.95 * len(made)
+    assert all(masked[n].startswith(CODE) and masked[n].endswith(CODE) for n in range(1, 150, 3))
+
+
+def test_names_pass_in_those_layouts_too(spark):
+    names = [*NAMES, "${DATABASE_PASSWORD}", "secret_access_key_from_environment"]
+    texts = [f"keys = {names}", *(f'token = "{name}"; a://me:{name}@host' for name in names)]
+    texts += ["-----BEGIN PRIVATE KEY-----\nPaste your key here.\n-----END PRIVATE KEY-----"]
+    assert novel_values(spark, texts) == [[]] * len(texts)
+
+
+def test_length_and_reach_are_parameters_and_hostile_texts_stay_cheap(spark):
+    texts = [f"auth {random_key(1, 12)}", f"auth {'and so on ' * 9}{random_key(2, 32)}"]
+    assert novel_values(spark, texts) == [[], []]
+    docs = docs_of(spark, list(enumerate(texts)))
+    keener = find_secrets(docs, sensitivity=Sensitivity(min_chars=12, reach=100))
+    assert keener.where("size(spans) = 1").count() == 2
+    hostile = ("key", "key = [", "a://a:a", "key = ", "PRIVATE KEY-----")
+    assert novel_values(spark, [piece * 40_000 for piece in hostile]) == [[]] * len(hostile)
+
+
 def test_a_name_is_excused_by_similar_names_around_it(spark):
     assert novel_values(spark, ["auth QuokkaJigsawPlywood\nauth PlywoodQuokkaJigsaw"]) == [[]]
 
