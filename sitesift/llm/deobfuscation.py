@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -34,6 +35,12 @@ _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names
 _DOT_NAMES = ("dot", "point", "punkt", "punto")
 _SIGNS = {"plus": "+", "dash": "-"} | dict.fromkeys(_DOT_NAMES, ".")
 
+# Common top-level domains, without those that are also words, such as "in", "it" and "to".
+_TOP_LEVEL_DOMAINS = frozenset(
+    """com org net edu gov mil biz info io ai app dev eu au br ca ch cl cn co cz de dk es fi fr gr
+    hk hu ie il jp kr mx nl nz pl pt ro ru se sg tr tw ua uk za""".split()
+)
+
 # A lone "one" or "un" is prose, even next to a number.
 _FEWEST_SPELLED_DIGITS = 2
 
@@ -135,3 +142,29 @@ class AlignedText:
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The source characters behind ``text[start:end]``, which must not be empty."""
         return int(self.sources[start, 0]), int(self.sources[end - 1, 1])
+
+
+def address_end(source: str, revealed: AlignedText, start: int, end: int) -> int | None:
+    """Where an e-mail address in a revealed text really ends, or None if it is only prose.
+
+    "Arrived at the point where" reads like an address once its signs are revealed. So a dot that
+    was a bare word, or stood between spaces, ends an address only before a top-level domain or
+    after an unmistakable at sign. After a tight dot, a spaced one just ends the sentence.
+    """
+
+    def written(place: int) -> str:
+        return source[slice(*revealed.source_span(place, place + 1))]
+
+    def is_bare(place: int) -> bool:
+        return re.fullmatch(r"\s[\w.@]+\s", written(place)) is not None
+
+    at = revealed.text.index("@", start)
+    dots = [place for place in range(at, end) if revealed.text[place] == "."]
+    end = next((b for a, b in pairwise(dots) if written(b) == " . " != written(a)), end)
+    dots, marked = [dot for dot in dots if dot < end], len(written(at)) > 1 and not is_bare(at)
+    while dots and is_bare(dots[-1]) and not (marked and len(dots) == 1):
+        if revealed.text[dots[-1] + 1 : end].lower() in _TOP_LEVEL_DOMAINS:
+            break
+        end = dots.pop()
+    only_a_word = is_bare(at) and written(at).strip() not in ("@", "AT")
+    return end if dots and not (only_a_word and all(written(dot) == "." for dot in dots)) else None

@@ -32,8 +32,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     homoglyphs, spelled digits and at/dot disguises. Offsets always count code points of the
     original text, end exclusive, so they can be passed to ``spans.redact``.
 
-    Every row is kept and judged alone, whatever its length. A null or empty text has no spans,
-    and an existing ``spans`` column is replaced.
+    Every row is kept and judged alone, whatever its length, so an empty table gives an empty one.
+    A null or empty text has no spans, and an existing ``spans`` column is replaced.
     """
 
     def describe(texts: pa.Array) -> list:
@@ -74,7 +74,10 @@ def _spans(text: str, cascade: Sequence[Transducer]) -> list[tuple[str, int, int
         for transducer in cascade:
             revealed = revealed.through(transducer)
         for kind, start, end in _identifiers(revealed.text):
-            is_plain.setdefault((kind, *revealed.source_span(start, end)), False)
+            if kind == "email":
+                end = deobfuscation.address_end(text, revealed, start, end)
+            if end:
+                is_plain.setdefault((kind, *revealed.source_span(start, end)), False)
     in_order = sorted(is_plain, key=lambda span: (KINDS.index(span[0]), span[1:]))
     return [(*span, is_plain[span]) for span in in_order]
 
