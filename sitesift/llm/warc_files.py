@@ -1,7 +1,6 @@
 """WARC 1.1 archives as a source and a sink. Executors read and write the files themselves."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -36,8 +35,9 @@ _RECORDS = (
 )
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _LONGEST_LINE, _LONGEST_BLOCK = 1 << 24, (1 << 31) - 1
-_BATCH_BYTES = 8 << 20
-_GZIP_LEVEL, _GZIP_MAGIC = 4, b"\x1f\x8b"
+_BATCH_BYTES, _BUFFER_BYTES, _INFLATE_BYTES = 8 << 20, 1 << 20, 1 << 13
+_GZIP_LEVEL, _GZIP_MAGIC = 4, b"\x1f\x8b\x08"
+_RECORD_START, _LONGEST_START = re.compile(_GZIP_MAGIC + rb"|\nWARC/1\."), 8
 
 
 def payload_digest(payload: bytes) -> str:
@@ -86,9 +86,9 @@ def read_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     The main header fields become columns. An HTTP block is split into ``http_head`` and
     ``payload``, and a block of named fields is returned as the text ``fields``.
     ``payload_bytes`` and ``payload_digest`` are measured, also if ``payloads`` leaves the bytes
-    out. ``problem`` marks a payload that differs from its stated digest. A damaged file gives
-    its records up to the damage, and then one row with only a ``problem``. Files are streamed,
-    and a null or repeated path is skipped.
+    out. ``problem`` marks a payload that differs from its stated digest. A damaged stretch of a
+    file, or a record of 2 GB, gives one row with only a ``problem``, and reading resumes at the
+    next gzip member or ``WARC/`` line. Files are streamed, and a null or repeated path is skipped.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -108,20 +108,72 @@ def read_records(files: DataFrame, payloads: bool = True) -> DataFrame:
 
 def _file_records(location: str) -> Iterator[dict]:
     system, path = task_file_system(location)
-    with system.open_input_file(path) as file:
-        zipped = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
-        file.seek(0)
-        stream = gzip.GzipFile(fileobj=file) if zipped else io.BufferedReader(file, 1 << 20)
-        try:
-            while header := _read_header(stream):
-                length = int(dict(header)["content-length"])
-                if not 0 <= length <= _LONGEST_BLOCK:
-                    raise ValueError(f"a record claims {length} bytes")
-                if len(block := stream.read(length)) < length:
-                    raise EOFError("the last record is cut short")
-                yield _record(header, block)
-        except (ValueError, KeyError, EOFError, zlib.error, gzip.BadGzipFile) as error:
-            yield {"problem": f"{location} is damaged: {error}"}
+    with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
+        offset, damaged = 0, False
+        while offset is not None:
+            file.seek(offset)
+            zipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            file.seek(offset)
+            members = _Members(file) if zipped else None
+            stream = io.BufferedReader(members, _BUFFER_BYTES) if members else file
+            try:
+                while header := _read_header(stream):
+                    offset = file.tell() - 2
+                    yield _record(header, _read_block(stream, int(dict(header)["content-length"])))
+                    offset, damaged = file.tell() - 1, False
+                return
+            except (ValueError, KeyError, EOFError, zlib.error) as error:
+                if not damaged:
+                    yield {"problem": f"{location} is damaged: {error}"}
+                offset = _next_start(file, 1 + (members.start if members else offset))
+                damaged = True
+
+
+class _Members(io.RawIOBase):
+    """The content of consecutive gzip members. ``start`` is where the current one begins."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._member, self._unread = file, zlib.decompressobj(31), b""
+        self.start = file.tell()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        content = b""
+        while not content:
+            packed = self._unread or self._file.read(_INFLATE_BYTES)
+            if self._member.eof:
+                if not packed:
+                    return 0
+                self._member, self.start = zlib.decompressobj(31), self._file.tell() - len(packed)
+            content = self._member.decompress(packed, len(target))
+            self._unread = self._member.unused_data or self._member.unconsumed_tail
+            if not (packed or content or self._member.eof):
+                raise EOFError("the last gzip member is cut short")
+        target[: len(content)] = content
+        return len(content)
+
+
+def _next_start(file: BinaryIO, offset: int) -> int | None:
+    """Where a gzip member or a plain record may begin, from ``offset`` on."""
+    while True:
+        file.seek(offset)
+        if found := _RECORD_START.search(chunk := file.read(_INFLATE_BYTES + _LONGEST_START)):
+            return offset + found.start()
+        if len(chunk) <= _INFLATE_BYTES:
+            return None
+        offset += _INFLATE_BYTES
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    if not 0 <= length <= _LONGEST_BLOCK:
+        raise ValueError(f"a record claims {length} bytes")
+    if len(block := stream.read(length)) < length:
+        raise EOFError("the last record is cut short")
+    if stream.read(1).strip():
+        raise ValueError("a record does not end where it claims to")
+    return block
 
 
 def _read_header(stream: BinaryIO) -> list[tuple[str, str]]:

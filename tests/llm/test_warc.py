@@ -7,12 +7,13 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitesift.llm import queries
-from sitesift.llm.warc_captures import archive_pages, assemble_captures
+from sitesift.llm.warc_captures import archive_pages, assemble_captures, overflowing_records
 from sitesift.llm.warc_files import format_record, read_records
 from sitesift.sources.tables import SCHEMAS, table_path
-from tests.helpers import assert_same_rows, rows_of, write_table
+from tests.helpers import as_if_huge, assert_same_rows, rows_of, write_table
 
 PAGES = [
     (1, "http://a.test/é \r\nWARC-Type: x", "<p>é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
@@ -81,21 +82,24 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
     second = [record("response", "a", "a-request"), record("revisit", "b"), record("revisit", "b")]
     crowd = [record("response", "c"), *(record("metadata", f"c{n}", "c") for n in range(300))]
     contents = b"".join(first), gzip.decompress(b"".join(second)), b"".join(crowd)
-    captures = assemble_captures(records_of(spark, tmp_path, *contents).cache(), max_attached=50)
+    records = records_of(spark, tmp_path, *contents).cache()
+    with as_if_huge(spark, rows_per_task=100):
+        captures = assemble_captures(records, max_attached=50)
     ids = ("response.record_id", "requests.record_id", "metadata.record_id")
-    rows = captures.select("capture_id", "part", *ids).collect()
+    rows = captures.select("capture_id", "n_attached", *ids).collect()
     assert_same_rows(
         [tuple(row) for row in rows if row.capture_id != "c"],
         [
-            ("a", 0, "a", ["a-request"], ["a-meta", "both"]),
-            ("b", 0, "b", ["b-request"], []),
+            ("a", 3, "a", ["a-request"], ["a-meta", "both"]),
+            ("b", 1, "b", ["b-request"], []),
             ("info", 0, None, [], ["info"]),
             ("lost", 0, None, ["lost"], []),
         ],
     )
-    parts = sorted(tuple(row[1:]) for row in rows if row.capture_id == "c")
-    assert [part[:2] for part in parts] == [(0, "c"), *((n, None) for n in range(1, 6))]
-    assert sum(len(part[3]) for part in parts) == 300 and max(len(part[3]) for part in parts) < 80
+    ((_, n_attached, response, _, held),) = (row for row in rows if row.capture_id == "c")
+    assert (n_attached, response) == (300, "c") and 20 < len(held) < 80
+    others = overflowing_records(records, max_attached=50).select("capture_id", "record.record_id")
+    assert_same_rows(others, [("c", f"c{n}") for n in range(300) if f"c{n}" not in held])
 
 
 def test_a_long_chain_of_ties_with_a_cycle_is_one_capture(spark, tmp_path):
@@ -113,3 +117,16 @@ def test_damage_is_reported_and_earlier_records_survive(spark, tmp_path):
     contents = gzip.decompress(whole * 2)[:-6], whole + whole[:-20], b"junk", b"", wrong
     found = records_of(spark, tmp_path, *contents).selectExpr("record_id", "problem IS NOT NULL")
     assert_same_rows(found, [("whole", False)] * 2 + [(None, True)] * 3 + [("wrong", True)])
+
+
+@pytest.mark.parametrize("unpack", [bytes, gzip.decompress], ids=["gzipped", "plain"])
+def test_reading_resumes_after_damage(spark, tmp_path, unpack):
+    members = [unpack(record("resource", f"r{n}", block=b"data " * 20)) for n in range(100)]
+    cut, garbled = members[3][:40], b"\0" + members[0][1:]
+    too_long = unpack(gzip.compress(b"WARC/1.1\r\nContent-Length: 3000000000\r\n\r\n"))
+    flipped = bytearray(members[3])
+    flipped[-len(flipped) // 2 if unpack is bytes else flipped.index(b"100")] ^= 0x08
+    contents = [b"".join([*members[:3], bad, *members[4:]]) for bad in (flipped, too_long, garbled)]
+    contents += [b"".join([garbled, *members[1:]]), b"".join([*members[:-1], cut])]
+    found = records_of(spark, tmp_path, *contents).groupBy(F.col("problem").isNull()).count()
+    assert_same_rows(found, [(True, 99 * len(contents)), (False, len(contents))])
