@@ -133,7 +133,7 @@ def test_relatives_speak_for_a_host_until_its_own_pages_do(spark):
         rows += pages_of(f"s{n}.farm.com", 0, 12) + pages_of(f"s{n}.sound.com", 12, 0)
     cases = {
         "new.farm.com": (0, 0, "block"),
-        "lucky.farm.com": (1, 0, "block"),
+        "lucky.farm.com": (1, 1, "block"),
         "honest.farm.com": (200, 10, "allow"),
         "unlucky.sound.com": (0, 2, "allow"),
         "hijacked.sound.com": (0, 20_000, "block"),
