@@ -1,9 +1,10 @@
 """Helpers that keep large expressions cheap to build and to evaluate."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache, wraps
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -28,6 +29,12 @@ def computed_once(value: Column, name: str) -> Column:
     return fields_of(F.struct(value.alias(name)))
 
 
+def built_once(build: Callable[[], Column]) -> Callable[[], Column]:
+    """Keep an expression that takes thousands of calls to the JVM, as long as its context lives."""
+    of_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: of_context(SparkSession.active().sparkContext))
+
+
 def batch_udf(run: Callable[..., list], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF from a function that turns Arrow arrays into a list of plain values."""
     spark_type = DataType.fromDDL(result_type)

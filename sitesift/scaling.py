@@ -41,9 +41,11 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 def stable_hash(rows: DataFrame) -> Column:
     """A source of salt that a retried task repeats, so that it sends each row to the same place.
 
-    Floats are left out, since their last digits can depend on the order of a sum.
+    Floats are left out, since their last digits can depend on the order of a sum. So are maps,
+    which Spark does not hash.
     """
-    return F.xxhash64(*(name for name, kind in rows.dtypes if kind not in ("double", "float")))
+    exact = (column for column in rows.dtypes if column[1] not in ("double", "float"))
+    return F.xxhash64(*(name for name, kind in exact if "map<" not in kind))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -117,6 +119,10 @@ class Measured:
         n_bytes = min(self.max_bytes, _BYTES_PER_VALUE * self.metrics["n_rows"])
         return Measured(self.rows.select(column), n_bytes, self.metrics)
 
+    def gathered(self) -> "Measured":
+        """A small table in one partition, where groups and windows need no shuffle."""
+        return self.view(lambda rows: rows.coalesce(1)) if self.small else self
+
     def where(self, condition: Column | str) -> "Measured":
         return self.view(lambda rows: rows.where(condition))
 
@@ -126,13 +132,10 @@ class Measured:
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Materialize ``df``, taking its size, ``n_rows`` and further aggregates in the same pass."""
-    payloads = filter(None, map(_payload, df.schema))
-    sizes = [f"coalesce(octet_length({payload}), 0)" for payload in payloads]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(df.columns)}L", *sizes])
     observation = Observation()
     observed = df.observe(
         observation,
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+        F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("n_bytes"),
         F.expr("count(*) AS n_rows"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
@@ -141,6 +144,13 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
     return Measured(rows, found["n_bytes"], found)
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """What a row of ``df`` counts for when the table is measured."""
+    payloads = filter(None, map(_payload, df.schema))
+    sizes = [f"coalesce(octet_length({payload}), 0)" for payload in payloads]
+    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(df.columns)}L", *sizes]))
+
+
 def _payload(field: T.StructField) -> str | None:
     """SQL for a text that is as long as a value of variable size."""
     if isinstance(field.dataType, T.ArrayType | T.StructType):
@@ -175,7 +185,9 @@ def lookup_join(
     return _salted_join(rows, lookup.rows, on, how, hot)
 
 
-def key_join(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str) -> DataFrame:
+def key_join(
+    rows: DataFrame, lookup: DataFrame | Measured, key: str | list[str], how: str
+) -> DataFrame:
     """``lookup_join`` on a key that few rows share, so that ``rows`` is always read just once."""
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)

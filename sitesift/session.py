@@ -14,7 +14,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond this many terms or ids, Parquet checks its statistics only against their extremes.
-    "spark.sql.parquet.pushdown.inFilterThreshold": "1000",
+    # It nests one test per value, and a thousand of them overflow a task's stack.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # One micro-batch can generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams would otherwise keep the checkpoints of every finished batch.

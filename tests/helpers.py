@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -78,6 +79,18 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, action):
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def stop_here(*args, **kwargs):
     """Stands in for a step of a job, to stop the job there."""
     raise InterruptedError
