@@ -79,24 +79,31 @@ def page_text(content: Column) -> Column:
 
     A field that is missing or holds invalid UTF-8 is empty.
     """
-    return _per_page(content, _all_text, "title: string, body: string")
+    return _per_page(content, _all_text)
 
 
 def readable_text(content: Column) -> Column:
     """Like ``page_text``, but without scripts, styles and menus, and with tags as word breaks."""
-    return _per_page(content, _readable_text, "title: string, body: string")
+    return _per_page(content, _readable_text)
 
 
-def page_links(content: Column) -> Column:
-    """``struct<base, hrefs>``: the page's own base URL, if any, and its distinct link targets."""
-    return _per_page(content, _links, "base: string, hrefs: array<string>")
+def links_of(page: bytes | None) -> tuple[str, list[str]]:
+    """A page's own base URL, which is empty without one, and its distinct link targets."""
+    pieces = list(_pieces(page or b""))
 
+    def hrefs(element: str) -> list[str]:
+        found = (_href(attributes) for tag, attributes, _ in pieces if tag == element)
+        return [_valid(href) for href in found if href is not None]
 
-def _per_page(content: Column, extract: Callable[[list[_Piece]], dict], fields: str) -> Column:
+    targets = dict.fromkeys(href for href in hrefs("a") if href and not href.startswith("#"))
+    return next(iter(hrefs("base")), ""), list(targets)
+
+
+def _per_page(content: Column, extract: Callable[[list[_Piece]], dict]) -> Column:
     def run(pages: pa.Array) -> list[dict]:
         return [extract(list(_pieces(page or b""))) for page in pages.to_pylist()]
 
-    return batch_udf(run, f"struct<{fields}>")(content)
+    return batch_udf(run, "struct<title: string, body: string>")(content)
 
 
 def _pieces(page: bytes) -> Iterator[_Piece]:
@@ -183,12 +190,3 @@ def _href(attributes: str) -> str | None:
             unquoted = value[1:-1] if value.startswith(("'", '"')) else value
             return _unescape(unquoted, in_attribute=True).strip(_BLANKS)
     return None
-
-
-def _links(pieces: list[_Piece]) -> dict:
-    def hrefs(element: str) -> list[str]:
-        found = (_href(attributes) for tag, attributes, _ in pieces if tag == element)
-        return [_valid(href) for href in found if href is not None]
-
-    targets = dict.fromkeys(href for href in hrefs("a") if href and not href.startswith("#"))
-    return {"base": next(iter(hrefs("base")), ""), "hrefs": list(targets)}

@@ -3,47 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.functions.expressions import computed_once
-from sitesift.functions.pages import page_links
-from sitesift.functions.urls import canonical_url, host_of, is_web_url, resolve_url, url_parts
+from sitesift.functions.urls import canonical_url, host_of, is_web_url
 from sitesift.limits import CRAWL_DELAY_MS, MAX_VISITS_PER_HOST
 from sitesift.operators.chains import follow_chains
+from sitesift.operators.link_resolution import resolved_targets
 from sitesift.operators.numbering import number_rows
 from sitesift.operators.robots import allowed_urls
 from sitesift.operators.top import standing
 from sitesift.operators.visits import (
+    chosen_responses,
     fetch_log,
     latest_states,
     stored_fetches,
     triage,
     visits_among,
-    with_parsed,
 )
-from sitesift.scaling import Measured, lookup_join, materialize
+from sitesift.scaling import Measured, key_join, lookup_join, materialize, measure
 
 
 def extract_links(sources: DataFrame, fetches: DataFrame) -> DataFrame:
     """The distinct links ``src_url, dst_url, src_host, dst_host`` on some visited pages.
 
-    ``sources`` has one row per page: ``fetch_id, raw_url, url, host``. Links are resolved
-    against the URL as it was fetched, since the canonical one has lost its trailing slash.
+    ``sources`` has one row per page: ``fetch_id, url, host``. Links are resolved against the
+    URL as it was fetched, since the canonical one has lost its trailing slash. That happens
+    where the responses are read, so only each page's finished list of targets is shuffled.
     """
-    source = ["src_url", "src_host"]
-    own_parts = url_parts(F.col("raw_url")).alias("parts")
-    base_parts = computed_once(url_parts(resolve_url(F.col("parts"), F.col("base"))), "parts")
-
-    def target(href: Column) -> Column:
-        return canonical_url(resolve_url(F.col("parts"), href))["url"]
-
-    # Each page is one row, so its repeated links go without a shuffle.
-    targets = F.array_distinct(F.array_compact(F.transform("hrefs", target)))
+    pages = measure(sources.selectExpr("fetch_id", "url AS src_url", "host AS src_host"))
+    targets = resolved_targets(chosen_responses(pages, fetches)).dropDuplicates(["fetch_id"])
     return (
-        with_parsed(sources.select("fetch_id", "raw_url", "url", "host"), fetches, page_links)
-        .withColumnsRenamed({"url": "src_url", "host": "src_host"})
-        .select(*source, own_parts, "base", "hrefs")
-        .select(*source, "hrefs", base_parts)
-        .select(*source, F.explode(targets).alias("dst_url"))
-        .select("src_url", "dst_url", "src_host", host_of(F.col("dst_url")).alias("dst_host"))
+        key_join(targets, pages, "fetch_id", "inner")
+        .select("src_url", F.explode("targets").alias("dst_url"), "src_host")
+        .withColumn("dst_host", host_of(F.col("dst_url")))
     )
 
 

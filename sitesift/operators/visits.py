@@ -5,18 +5,17 @@ its text or links are ever shuffled.
 """
 
 from collections.abc import Callable
-from functools import lru_cache
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesift.functions.expressions import fields_of
+from sitesift.functions.expressions import built_once, fields_of
 from sitesift.functions.pages import page_text, response_bytes, response_verdict
 from sitesift.functions.urls import canonical_url
 from sitesift.limits import MAX_VISITS_PER_HOST
+from sitesift.operators.id_filter import among_ids
 from sitesift.operators.numbering import number_rows
-from sitesift.scaling import key_join, materialize, measure
+from sitesift.scaling import Measured, key_join, materialize, measure
 
 # What can become of a fetch, in the order in which it is decided.
 OUTCOMES = (
@@ -30,7 +29,8 @@ OUTCOMES = (
     "stored",
 )
 TRIAGE_COLUMNS = ["fetch_id", "raw_url", "url", "host", "status", "verdict"]
-_PAGES_PER_RUN = 20_000
+_PAGES_PER_PART = 20_000
+_MOST_SPLIT_HOSTS = 100_000
 
 # Turns a response's bytes into ``struct<title, body>``.
 Extractor = Callable[[Column], Column]
@@ -38,13 +38,11 @@ Extractor = Callable[[Column], Column]
 
 def normalize_urls(df: DataFrame, column: str = "url") -> DataFrame:
     """Keep ``column`` as ``raw_url`` and add its canonical ``url`` and ``host``, or nulls."""
-    context = df.sparkSession.sparkContext
-    return df.withColumnRenamed(column, "raw_url").select("*", _canonical_of_raw_url(context))
+    return df.withColumnRenamed(column, "raw_url").select("*", _canonical_of_raw_url())
 
 
-@lru_cache(maxsize=1)
-def _canonical_of_raw_url(context: SparkContext) -> Column:
-    """This large expression takes thousands of calls to the JVM, so a context builds it once."""
+@built_once
+def _canonical_of_raw_url() -> Column:
     return fields_of(canonical_url(F.col("raw_url")))
 
 
@@ -131,17 +129,25 @@ def triage(
     if budget is not None:
         visits = number_rows(visits, "host", ["fetch_id"], "visit_no")
         over_budget = F.col("visit_no") > budget
-    outcome = (
+    visits = visits.select("fetch_id", over_budget.alias("over_budget"))
+    outcome = outcome_of(F.col("over_budget").isNotNull(), F.col("kept"), F.col("over_budget"))
+    return log.join(visits, "fetch_id", "left").select(*TRIAGE_COLUMNS, outcome)
+
+
+def outcome_of(
+    is_visit: Column, kept: Column | bool = True, over_budget: Column | bool = False
+) -> Column:
+    """The column ``outcome`` for rows of the fetch log, once the visits among them are known."""
+    return (
         F.when(F.col("url").isNull(), "bad_url")
         .when(~succeeded(), "failed")
-        .when(~F.col("kept"), "blocked")
-        .when(F.col("over_budget").isNull(), "repeat")
-        .when(F.col("over_budget"), "over_budget")
+        .when(~F.lit(kept), "blocked")
+        .when(~is_visit, "repeat")
+        .when(F.lit(over_budget), "over_budget")
         .when(F.col("verdict") != "html", F.col("verdict"))
         .otherwise("stored")
+        .alias("outcome")
     )
-    visits = visits.select("fetch_id", over_budget.alias("over_budget"))
-    return log.join(visits, "fetch_id", "left").select(*TRIAGE_COLUMNS, outcome.alias("outcome"))
 
 
 def stored_fetches(outcomes: DataFrame) -> DataFrame:
@@ -160,8 +166,18 @@ def dropped_fetches(outcomes: DataFrame) -> DataFrame:
 
 
 def html_responses(fetches: DataFrame) -> DataFrame:
-    """``fetch_id, html`` of the fetches whose verdict is ``html``, repeated rows included."""
-    return fetches.where(response_verdict(F.col("html")) == "html").select("fetch_id", "html")
+    """The fetches whose verdict is ``html``, repeated rows included."""
+    return fetches.where(response_verdict(F.col("html")) == "html")
+
+
+def chosen_responses(chosen: Measured, fetches: DataFrame) -> DataFrame:
+    """``fetch_id, url, html`` of the successful HTML fetches that ``chosen.fetch_id`` names.
+
+    They are picked where they are read. Their repeated rows are among them, and if the ids are
+    too many to broadcast, a few other fetches; see ``among_ids``.
+    """
+    responses = html_responses(fetches.where(F.col("status").between(200, 299)))
+    return among_ids(responses.select("fetch_id", "url", "html"), chosen.ids("fetch_id"))
 
 
 def _parsed(responses: DataFrame, parse: Extractor) -> DataFrame:
@@ -170,16 +186,9 @@ def _parsed(responses: DataFrame, parse: Extractor) -> DataFrame:
 
 
 def with_parsed(chosen: DataFrame, fetches: DataFrame, parse: Extractor) -> DataFrame:
-    """Add the fields of ``parse`` to rows that each name a different successful HTML fetch.
-
-    If there are too many ids to broadcast, the other successful fetches are parsed in vain,
-    which costs less than shuffling the markup.
-    """
+    """Add the fields of ``parse`` to rows that each name a different successful HTML fetch."""
     wanted = measure(chosen)
-    responses = html_responses(fetches.where(F.col("status").between(200, 299)))
-    if (ids := wanted.ids("fetch_id")).small:
-        responses = key_join(responses, ids, "fetch_id", "left_semi")
-    return key_join(_parsed(responses, parse), wanted, "fetch_id", "inner")
+    return key_join(_parsed(chosen_responses(wanted, fetches), parse), wanted, "fetch_id", "inner")
 
 
 def extract_text(fetches: DataFrame, extract: Extractor = page_text) -> DataFrame:
@@ -201,15 +210,41 @@ def numbered_pages(
     """``doc_id, host, page_no, url, title, body`` for a stored table of HTML visits.
 
     A host's pages are numbered from 0 by the columns ``first_by``, which are kept, and then by
-    ``doc_id``. The text joins them afterwards, and ends up grouped by host for the store, with
-    a large host split into runs of page numbers.
+    ``doc_id``. The text is shuffled just once. That groups it by host for the store, with a
+    large host in several parts, drops repeated rows, and brings it together with its number.
     """
     numbered = number_rows(chosen, "host", [*first_by, "fetch_id"], "page_no", start=0)
     narrow = numbered.select("fetch_id", "host", "page_no", "url", *first_by)
-    # With a null key, a first run goes to the partition that the whole host would go to.
-    later_run = F.expr(f"nullif(page_no div {_PAGES_PER_RUN}, 0)")
-    pages = to_pages(narrow, fetches, extract).repartition("host", later_run)
-    return pages.select("doc_id", "host", "page_no", "url", "title", "body", *first_by)
+    wanted, text = measure(narrow, highest=F.max("page_no")), fields_of(extract(F.col("html")))
+    if wanted.small:
+        responses = key_join(fetches.select("fetch_id", "html"), wanted, "fetch_id", "inner")
+        rows = responses.select(*narrow.columns, text)
+    else:
+        texts = normalize_urls(chosen_responses(wanted, fetches)).select("fetch_id", "host", text)
+        rows = texts.unionByName(wanted.rows, allowMissingColumns=True)
+    values = ("page_no", "url", "title", "body", *first_by)
+    return (
+        _with_parts(rows, wanted)
+        .repartition("host", "part")
+        .groupBy("host", "part", "fetch_id")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in values))
+        .where("page_no IS NOT NULL")
+        .selectExpr("fetch_id AS doc_id", "host", *values)
+    )
+
+
+def _with_parts(rows: DataFrame, numbered: Measured) -> DataFrame:
+    """Add the ``part`` of its host that a page belongs to, by its id.
+
+    The first part is null, which sends it to the partition that the whole host would go to.
+    """
+    size = max(_PAGES_PER_PART, numbered.metrics["n_rows"] // _MOST_SPLIT_HOSTS)
+    if (numbered.metrics["highest"] or 0) < size:
+        return rows.withColumn("part", F.lit(None).cast("long"))
+    n_parts = F.expr(f"1 + max(page_no) div {size} AS n_parts")
+    split_hosts = numbered.rows.where(f"page_no >= {size}").groupBy("host").agg(n_parts)
+    part = F.expr("nullif(pmod(xxhash64(fetch_id), n_parts), 0)")
+    return rows.join(F.broadcast(split_hosts), "host", "left").withColumn("part", part)
 
 
 def ingest(

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sitesift.functions.pages import page_links, page_text, readable_text, response_verdict
+from sitesift.functions.pages import links_of, page_text, readable_text, response_verdict
 from tests.brute_force.web import Page
 from tests.helpers import rows_of
 
@@ -64,7 +64,6 @@ LINKS = {
         (response_verdict, VERDICTS),
         (page_text, TEXTS),
         (readable_text, READABLE),
-        (page_links, LINKS),
     ],
 )
 def test_cases(spark, function, cases):
@@ -73,6 +72,10 @@ def test_cases(spark, function, cases):
     assert [tuple(v.values()) if isinstance(v, dict) else v for v in found] == list(cases.values())
 
 
+def test_link_cases():
+    assert list(map(links_of, LINKS)) == list(LINKS.values())
+
+
 def test_random_markup_equals_the_standard_librarys_parser(spark):
     pieces = (
         b"<p>|</p>|<BODY class='a>b'>|</body>|<nav>|</nav>|<footer>|</FOOTER>|<meta x=1>|<br/>|"
@@ -88,9 +91,9 @@ def test_random_markup_equals_the_standard_librarys_parser(spark):
     pages += [b"".join(chance.choices(heads, k=chance.randrange(10))) for _ in range(3_000)]
     html = F.col("html")
     table = spark.createDataFrame([(page,) for page in pages], "html binary")
-    found = rows_of(table.select(page_text(html), readable_text(html), page_links(html)))
-    for markup, (text, readable, links) in zip(pages, found, strict=True):
+    found = rows_of(table.select(page_text(html), readable_text(html)))
+    for markup, (text, readable) in zip(pages, found, strict=True):
         page = Page(markup)
         assert text == {"title": page.title, "body": page.body}, markup
         assert readable["body"] == page.readable, markup
-        assert set(links["hrefs"]) == set(page.hrefs) - {"#z"}, markup
+        assert set(links_of(markup)[1]) == set(page.hrefs) - {"#z"}, markup
