@@ -1,23 +1,57 @@
-"""Combining the hits of clauses into the hits of searches.
+"""Searches made of required (``must``), optional (``should``) and unwanted (``must_not``) clauses.
 
-A clause's ``occur`` says whether it is required (``must``), optional (``should``) or unwanted
-(``must_not``). All operators take the unboosted hits of ``match_clauses`` and the clause table.
-They count, per group of clauses and document, the members of each sort that hit. One
-aggregation thus serves any number of searches with any number of clauses.
+Any number of searches, nested to any depth, are answered by the same few joins and sums:
+
+1. The dictionary tells what each clause would cost, and each search's tree is flattened and
+   given its leads; see ``clause_trees``.
+2. Terms far more common than the leads are looked up only in the leads' documents; see
+   ``lookups``. Unwanted clauses are matched but never scored.
+3. Hits are summed per search, document and group in the document's task, and groups that are
+   still nested are decided there too, from the inside out.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesift.operators.chains import follow_chains
-from sitesift.operators.clauses import LEAF_KINDS, boost_factor
+from sitesift.functions.bm25 import Bm25
+from sitesift.functions.clause_trees import ABOVE_TOP, OCCURS, levels, outline
+from sitesift.functions.expressions import computed_once, fields_of
+from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
+from sitesift.operators import clauses as leaves
+from sitesift.operators.index import Index
+from sitesift.operators.lookups import Lookups
 from sitesift.operators.postings import FIELDS
-from sitesift.scaling import Measured, lookup_join, materialize_table, measure
+from sitesift.operators.pruning import AMPLE, WORTHWHILE_TASKS
+from sitesift.operators.top import first_rows, standing
+from sitesift.scaling import Measured, key_join, lookup_join, measure, rows_per_task, union_all
+from sitesift.session import shuffle_width
+
+_PAIR = ["search_id", "doc_id"]
+_RANKED = ["search_id", "rank", "doc_id", "score"]
+# Looking a term up pays off if it is in this many times more documents than there are candidates.
+_LOOKUP_COST = 4
+# An open search tries this many times k documents first, and this many times more in each retry.
+_FIRST_TRY, _GROWTH = 8, 32
+
+
+def any_of(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
+    """OR over flat searches: ``search_id, doc_id, score, n_clauses`` of the optional clauses."""
+    optional = flat_searches(clauses, having="should").where("occur = 'should'")
+    return all_matches(index, optional, bm25).withColumnRenamed("n_optional", "n_clauses")
+
+
+def all_of(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
+    """AND over flat searches: documents that all required clauses hit, with ``n_optional``."""
+    wanted = flat_searches(clauses, having="must").where("occur != 'must_not'")
+    return all_matches(index, wanted, bm25)
 
-OCCURS = ("must", "should", "must_not")
 
-_GROUP = ["search_id", "parent_id"]
-_LEVELS_PER_PLAN = 8
+def exclude(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
+    """NOT over flat searches: the hits of ``all_of``, or else ``any_of``, less the unwanted."""
+    return all_matches(index, flat_searches(clauses, having="must_not"), bm25).drop("n_optional")
 
 
 def flat_searches(clauses: DataFrame, having: str) -> DataFrame:
@@ -28,64 +62,81 @@ def flat_searches(clauses: DataFrame, having: str) -> DataFrame:
     return clauses.join(searches, "search_id", "left_semi")
 
 
-def any_of(hits: DataFrame, clauses: DataFrame) -> DataFrame:
-    """OR over flat searches: ``search_id, doc_id, score, n_clauses`` of the optional clauses."""
-    tallies = _tally(hits, _members(clauses.where(F.col("occur") == "should")))
-    return tallies.select("search_id", "doc_id", "score", F.col("n_should").alias("n_clauses"))
-
-
-def all_of(hits: DataFrame, clauses: DataFrame) -> DataFrame:
-    """AND over flat searches: documents that all required clauses hit, with ``n_optional``."""
-    tallies = _tally(hits, _members(clauses)).where((F.col("n_required") > 0) & _is_wanted())
-    return tallies.select("search_id", "doc_id", "score", F.col("n_should").alias("n_optional"))
-
-
-def exclude(hits: DataFrame, clauses: DataFrame) -> DataFrame:
-    """NOT over flat searches: the hits of ``all_of``, or else ``any_of``, less the unwanted."""
-    return _group_hits(hits, _members(clauses)).drop("parent_id")
+def all_matches(
+    index: Index,
+    clauses: DataFrame,
+    bm25: Bm25 = Bm25(),
+    expansions: int | None = PREFIX_EXPANSIONS,
+) -> DataFrame:
+    """Every hit ``search_id, doc_id, score``, with the ``n_optional`` leaves that hit it too."""
+    searches = _Searches.of(index, clauses, bm25, expansions)
+    return searches.matches(searches.outlines()).select(*_PAIR, "score", "n_optional")
+
+
+def boolean_search(
+    index: Index,
+    clauses: DataFrame,
+    k: int = RESULTS_PER_QUERY,
+    bm25: Bm25 = Bm25(),
+    expansions: int | None = PREFIX_EXPANSIONS,
+) -> DataFrame:
+    """The exact ``top_k`` of each search, as ``search_id, rank, doc_id, score``.
+
+    The documents that no leaf of an open search hits all tie, so only the lowest ids are tried.
+    In a large batch, words too weak to win by themselves do not lead. Either way a search is
+    settled once its k-th result beats all that was left out, and the rest are tried with more.
+    """
+    searches, settled = _Searches.of(index, clauses, bm25, expansions, k), []
+    n_first, prune = _FIRST_TRY * k, searches.lookups.n_tasks >= WORTHWHILE_TASKS
+    while True:
+        n_tried = n_first if n_first <= rows_per_task(clauses) else None
+        outlines = searches.outlines(n_tried, prune)
+        first_ids = _lowest_ids(index.docs, n_tried) if outlines.metrics["n_open"] else None
+        order = [standing(F.col("score")), "doc_id"]
+        ranked = first_rows(searches.matches(outlines, first_ids), ["search_id"], order, k)
+
+        last_id = first_ids[-1] if first_ids and len(first_ids) == n_tried else None
+        unsure = F.col("ceiling").isNotNull() & (~F.col("is_open") | F.lit(last_id is not None))
+        n_unsure = outlines.metrics["n_pruned"] + outlines.metrics["n_open"] * (last_id is not None)
+        if n_unsure:
+            proves = unsure & (F.col("rank") == k) & _beats_the_rest(last_id)
+            checked = measure(ranked, n_proven=F.count_if(proves))
+            ranked, n_unsure = checked.rows, n_unsure - checked.metrics["n_proven"]
+        if not n_unsure:
+            return union_all([*settled, ranked]).select(_RANKED)
+
+        unproven = outlines.rows.where(unsure).join(ranked.where(proves), "search_id", "left_anti")
+        again = measure(unproven.select("search_id"))
+        settled.append(key_join(ranked, again, "search_id", "left_anti"))
+        searches, n_first, prune = searches.only(again), _GROWTH * n_first, False
+
+
+def _lowest_ids(docs: DataFrame, n: int | None) -> list[int] | None:
+    if n is None:
+        return None
+    return [row.doc_id for row in docs.select("doc_id").orderBy("doc_id").limit(n).collect()]
+
+
+def _beats_the_rest(last_id: int | None) -> Column:
+    """Whether a hit ranks before every document that was no candidate of its search."""
+    own, rest = standing(F.col("score")), standing(F.col("ceiling"))
+    wins_ties = F.col("is_open") & (F.col("doc_id") <= F.lit(last_id))
+    return (own < rest) | ((own == rest) & wins_ties)
 
 
 def clause_levels(clauses: DataFrame) -> DataFrame:
     """Add ``level``: 0 at the top of a search, and null if no chain of its groups leads there."""
-    clause = F.struct("search_id", F.col("clause_id").alias("id"), _is_group().alias("is_group"))
-    parent = F.struct("search_id", F.col("parent_id").alias("id"), F.lit(True).alias("is_group"))
-    chains = follow_chains(clauses.select(clause.alias("node"), parent.alias("next")))
-    level = F.when(F.col("end.id").isNull(), F.col("hops") - 1).alias("level")
-    return clauses.join(chains.select(F.col("node.id").alias("clause_id"), level), "clause_id")
-
-
-def combine_nested(hits: DataFrame, leveled: DataFrame, docs: DataFrame) -> DataFrame:
-    """``search_id, doc_id, score`` for searches with groups, given their ``clause_levels``.
-
-    The groups of all searches are evaluated together, one level at a time from the deepest.
-    Clauses of the kind ``all`` need no ``hits``, as they only add a constant to their group's
-    score. Just a group that requires nothing else starts from every one of ``docs``.
-    """
-    members = _members(leveled.where(F.col("level").isNotNull()), F.col("level"), fold_all=True)
-    deepest = members.metrics["deepest"] or 0
-    leaves = member_hits = materialize_table(hits) if deepest else hits
-    for level in range(deepest, -1, -1):
-        own = members.where(F.col("level") == level)
-        if level in members.metrics["open_levels"]:
-            member_hits = member_hits.unionByName(_every_document(docs, own, level))
-        groups = _group_hits(member_hits, own)
-        if level and level % _LEVELS_PER_PLAN == 0:
-            groups = materialize_table(groups)
-        member_hits = leaves.union(groups.select("parent_id", "doc_id", "score"))
-    return groups.drop("parent_id")
-
-
-def _every_document(docs: DataFrame, members: Measured, level: int) -> DataFrame:
-    """The product of the documents and the open groups of a level, which is their answer."""
-    openers = members.where("clause_id = opener").select("clause_id", "level")
-    everything = lookup_join(docs.select("doc_id", F.lit(level).alias("level")), openers, ["level"])
-    return everything.select("clause_id", "doc_id", F.lit(0.0).alias("score"))
+    link = F.struct("clause_id", "parent_id", "kind", F.lit(1.0).alias("factor")).alias("link")
+    both = F.collect_list(F.struct(link, F.struct("*").alias("clause"))).alias("both")
+    searches = clauses.drop("level").groupBy("search_id").agg(both)
+    leveled = searches.select("both.clause", levels(F.col("both.link")).alias("level"))
+    return leveled.select(F.inline(F.arrays_zip("clause", "level"))).select("clause.*", "level")
 
 
 def clause_problems(leveled: DataFrame) -> DataFrame:
     """``clause_id, search_id, problem`` for what a search silently ignores or cannot match."""
     checks = {
-        "unknown_kind": ~F.col("kind").isin("group", *LEAF_KINDS),
+        "unknown_kind": ~F.col("kind").isin("group", *leaves.LEAF_KINDS),
         "unknown_occur": ~F.col("occur").isin(*OCCURS),
         "unknown_field": ~F.col("field").isin("url", *FIELDS),
         "disconnected": F.col("level").isNull(),
@@ -94,52 +145,143 @@ def clause_problems(leveled: DataFrame) -> DataFrame:
     return leveled.select("clause_id", "search_id", F.explode(problems).alias("problem"))
 
 
-def _is_group() -> Column:
-    return F.col("kind") == "group"
-
-
-def _members(clauses: DataFrame, level: Column | None = None, fold_all: bool = False) -> Measured:
-    """Each clause's role: its group, ``occur`` and ``factor``, and the group's ``n_required``.
-
-    With ``fold_all``, the clauses that hit everything are summed up as the group's ``bonus``.
-    If nothing else is required, one of them is the group's optional ``opener``.
-    """
-    roles = clauses.where(F.col("occur").isin(*OCCURS)).select(
-        "clause_id",
-        *_GROUP,
-        "occur",
-        boost_factor().alias("factor"),
-        (F.lit(0) if level is None else level).alias("level"),
-        (F.lit(fold_all) & (F.col("kind") == "all")).alias("constant"),
+@dataclass(frozen=True)
+class _Searches:
+    """Searches whose leaves are resolved. ``trees`` has each one's ``clauses`` and ``sizes``."""
+
+    docs: DataFrame
+    lookups: Lookups
+    slots: DataFrame
+    trees: DataFrame
+    bm25: Bm25
+
+    @staticmethod
+    def of(
+        index: Index, clauses: DataFrame, bm25: Bm25, expansions: int | None, k: int = 0
+    ) -> "_Searches":
+        clauses = measure(clauses).gathered().rows
+        lookups = leaves.resolve_clauses(index, clauses, expansions)
+        # A phrase is only where its rarest whole token is. A window spans one word or phrase.
+        single = F.expr("if(in_phrase, '', term)")
+        probe = Window.partitionBy("clause_id", "field", "word_no", single)
+        rarest = F.row_number().over(probe.orderBy("begun", "df", "pos")) == 1
+        slots = lookups.slots.gathered().rows.withColumn("rarest", rarest)
+
+        size = F.struct(
+            "clause_id",
+            F.expr("sum(if(rarest, df, 0)) AS n_docs"),
+            F.max("df").alias("max_df"),
+            leaves.highest_score(bm25).alias("highest"),
+            F.expr(f"nvl(max(if(in_phrase OR df < {AMPLE * k}, 0, repeats * idf)), 0) AS typical"),
+        )
+        sizes = slots.groupBy("search_id", "clause_id", "kind").agg(size.alias("size"))
+        factor = F.when(F.col("occur") == "must_not", 0.0).otherwise(leaves.boost_factor())
+        clause = F.struct("clause_id", "parent_id", "occur", "kind", factor.alias("factor"))
+        trees = (
+            clauses.select("search_id", clause.alias("clause"))
+            .unionByName(sizes.select("search_id", "size"), allowMissingColumns=True)
+            .groupBy("search_id")
+            .agg(F.sort_array(F.collect_list("clause")), F.collect_list("size"))
+            .toDF("search_id", "clauses", "sizes")
+        )
+        return _Searches(index.docs, lookups, slots, trees, bm25)
+
+    def only(self, ids: Measured) -> "_Searches":
+        return replace(self, trees=key_join(self.trees, ids, "search_id", "left_semi"))
+
+    def outlines(self, n_first: int | None = None, prune: bool = False) -> Measured:
+        """Each search's ``outline``, and the ``df`` above which its terms are looked up, if any.
+
+        An open search has ``n_first`` further candidates, or with None every document.
+        """
+        n_candidates = F.col("n_led") + F.when(F.col("is_open"), F.lit(n_first)).otherwise(0)
+        limit = _LOOKUP_COST * n_candidates
+        constant = "size(filter(clauses, c -> c.kind = 'all' AND c.occur = 'should')) AS n_constant"
+        outlined = self.trees.select(
+            "search_id",
+            F.expr(constant),
+            F.array_max("sizes.max_df").alias("max_df"),
+            fields_of(outline(F.col("clauses"), F.col("sizes"), prune)),
+        )
+        return measure(
+            outlined.withColumn("max_streamed", F.when(limit < F.col("max_df"), limit)),
+            n_open=F.count_if("is_open"),
+            n_pruned=F.expr("count_if(ceiling IS NOT NULL AND NOT is_open)"),
+            n_nested=F.count_if(F.size("groups") > 1),
+        )
+
+    def matches(self, outlines: Measured, first_ids: list[int] | None = None) -> DataFrame:
+        """``search_id, doc_id, score, n_optional, is_open, ceiling``; right for all candidates."""
+        tried = self._tried(outlines, first_ids) if outlines.metrics["n_open"] else None
+        lookups = self._with_roles(outlines).with_candidates(
+            None if tried is None else tried.dropna(subset="max_streamed").select(_PAIR)
+        )
+        role = ["search_id", "group_no", "votes", "optional"]
+        hits = leaves.clause_hits(lookups, self.bm25, keep=[*role, "factor"])
+        hits = hits.selectExpr("doc_id", *role, "factor * score AS score")
+        if tried is not None:
+            hits = hits.unionByName(lookups.spread(tried.select(_PAIR)), allowMissingColumns=True)
+        return _decided(hits.fillna(0, ["group_no", "votes"]), outlines)
+
+    def _with_roles(self, outlines: Measured) -> Lookups:
+        roles = outlines.view(lambda rows: rows.selectExpr("max_streamed", "inline(leaves)"), 2)
+        slots = lookup_join(self.slots.drop("leads"), roles, ["clause_id"]).withColumns(
+            {
+                "leads": F.expr("leads AND rarest AND max_streamed IS NOT NULL"),
+                "looked_up": F.expr("coalesce(df > max_streamed, false)"),
+                "repeats": F.expr("if(factor = 0, NULL, repeats)"),
+            }
+        )
+        return Lookups.of(self.lookups.postings, slots, self.lookups.slots.metrics["n_rows"])
+
+    def _tried(self, outlines: Measured, first_ids: list[int] | None) -> DataFrame:
+        """The open searches, each with the ``doc_id`` values that it tries without any hit."""
+        searches = outlines.where("is_open").select("search_id", "max_streamed")
+        if first_ids is None:
+            return leaves.with_every_document(searches, self.docs)
+        rows = searches.rows
+        if outlines.metrics["n_open"] * len(first_ids) > rows_per_task(rows):
+            rows = rows.repartition(shuffle_width(rows.sparkSession), "search_id")
+        ids = F.from_json(F.lit(json.dumps(first_ids)), "array<long>")
+        return rows.withColumn("doc_id", F.explode(ids))
+
+
+def _decided(hits: DataFrame, outlines: Measured) -> DataFrame:
+    """The pairs of search and document whose hits carry the search's top group."""
+    tallies = hits.groupBy(*_PAIR, "group_no").agg(
+        F.expr("sum(votes) AS votes"),
+        F.expr("coalesce(sum(score), 0) AS score"),
+        F.expr("count_if(optional) AS n_optional"),
+    )
+    rules = outlines.select("search_id", "groups", "n_constant", "is_open", "ceiling")
+    if outlines.metrics["n_nested"]:
+        pairs = tallies.groupBy(_PAIR).agg(
+            F.expr("collect_list(struct(group_no, votes, score)) AS tallies"),
+            F.expr("sum(n_optional) AS n_optional"),
+        )
+        last = F.element_at(F.aggregate("groups", "tallies", _carry_upwards), -1)
+        carried = lookup_join(pairs, rules, ["search_id"]).select("*", computed_once(last, "last"))
+        passed, score = carried.where(F.col("last.group_no") == ABOVE_TOP), "last.score"
+    else:
+        passed = lookup_join(tallies, rules, ["search_id"]).where("votes >= groups[0].quorum")
+        score = "score + groups[0].bonus"
+    n_optional = "int(n_optional + n_constant) AS n_optional"
+    return passed.selectExpr(*_PAIR, f"{score} AS score", n_optional, "is_open", "ceiling")
+
+
+def _carry_upwards(tallies: Column, group: Column) -> Column:
+    """If a group's tallies reach its quorum, add its own tally to those of its parent."""
+
+    def total(name: str, start: Column) -> Column:
+        def add(so_far: Column, tally: Column) -> Column:
+            return so_far + F.when(tally["group_no"] == group["group_no"], tally[name]).otherwise(0)
+
+        return F.aggregate(tallies, start, add)
+
+    own = F.struct(
+        group["parent_no"].alias("group_no"),
+        group["votes"].alias("votes"),
+        total("score", group["bonus"]).alias("score"),
     )
-    # A window spans the clauses of one group of one search.
-    group = f"OVER (PARTITION BY {', '.join(_GROUP)})"
-    members = roles.selectExpr(
-        "* EXCEPT (occur, constant)",
-        "if(constant, 'should', occur) AS occur",
-        f"count_if(occur = 'must' AND NOT constant) {group} AS n_required",
-        f"sum(if(constant, factor, 0)) {group} AS bonus",
-        f"min(if(constant, clause_id, NULL)) {group} AS opener",
-        f"bool_or(constant AND occur = 'must_not') {group} AS excludes_all",
-    ).where("NOT excludes_all")
-    members = members.withColumn("opener", F.expr("if(n_required = 0, opener, NULL)"))
-    open_levels = F.expr("collect_set(if(opener IS NULL, NULL, level))")
-    return measure(members, deepest=F.max("level"), open_levels=open_levels)
-
-
-def _tally(hits: DataFrame, members: Measured) -> DataFrame:
-    occur = F.col("occur")
-    score = F.sum(F.when(occur != "must_not", F.col("score") * F.col("factor"))) + F.max("bonus")
-    counts = (F.count_if(occur == name).cast("int").alias(f"n_{name}") for name in OCCURS)
-    by_group = lookup_join(hits, members, ["clause_id"]).groupBy(*_GROUP, "n_required", "doc_id")
-    return by_group.agg(score.alias("score"), *counts)
-
-
-def _is_wanted() -> Column:
-    n_must = F.col("n_must")
-    return (n_must == F.col("n_required")) & (n_must + F.col("n_should") > 0)
-
-
-def _group_hits(hits: DataFrame, members: Measured) -> DataFrame:
-    passed = _tally(hits, members).where(_is_wanted() & (F.col("n_must_not") == 0))
-    return passed.select(*_GROUP, "doc_id", "score")
+    reached = total("votes", -group["quorum"]) >= 0
+    return F.when(reached, F.array_append(tallies, own)).otherwise(tallies)

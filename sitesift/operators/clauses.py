@@ -13,11 +13,13 @@ kind        matches                                             score
 ``all``     every document                                      1
 ==========  ==================================================  ==========================
 
-A null ``field`` means title and body. All kinds of one table share one pass over the index.
+A null ``field`` means title and body. Every kind is first resolved against the dictionary into
+slots, with a document's URL as the one term of a third field. So one join with the postings
+serves all kinds, and what a clause will cost is known before any posting is read.
 """
 
 import sys
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +29,21 @@ from sitesift.functions.expressions import is_within_any
 from sitesift.functions.text import words
 from sitesift.functions.tokens import tokens
 from sitesift.limits import OVERLONG_TOKEN_BYTES, PREFIX_EXPANSIONS
-from sitesift.operators.index import Index
-from sitesift.operators.matching import (
-    match_slots,
-    measure_slots,
-    to_slots,
-    total_score,
-    word_probes,
-)
+from sitesift.operators.index import Index, StoredIndex
+from sitesift.operators.lookups import Lookups
+from sitesift.operators.matching import phrase_matches, to_slots, word_probes
 from sitesift.operators.postings import FIELDS, unpack
-from sitesift.operators.ranges import covering_spans, within_ranges
+from sitesift.operators.ranges import Span, covering_spans, within_ranges
 from sitesift.operators.top import first_rows
 from sitesift.scaling import Measured, lookup_join, measure, union_all
-from sitesift.session import run_together
 
-_TEXT_KINDS = ("text", "phrase", "near", "prefix")
-LEAF_KINDS = (*_TEXT_KINDS, "url", "set", "range", "all")
+_RANKED_KINDS = ("text", "phrase", "near")
+LEAF_KINDS = (*_RANKED_KINDS, "prefix", "url", "set", "range", "all")
 
 _HIT = ["clause_id", "doc_id"]
-_RANGE = ["clause_id", "lo", "hi", "lo_inc", "hi_inc"]
+_TERM = ["field", "term"]
+_BOUNDS = ["lo", "hi", "lo_inc", "hi_inc"]
+_SLOT = ["search_id", "clause_id", "kind", "word_no", "repeats", "n_slots", "pos", "begun", *_TERM]
 _LAST_CHARACTER = chr(sys.maxunicode)
 
 
@@ -58,45 +56,100 @@ def match_clauses(
     """The unboosted hits ``clause_id, doc_id, score`` of a table of clauses of any kinds.
 
     A begun token stands for the first ``expansions`` terms that it begins, or with None for all.
-    Clauses take one of four routes, and only the routes that some clause takes are planned.
     """
-    kind, on_urls = F.col("kind"), F.col("field") == "url"
-    route = (
-        F.when((kind == "url") | ((kind == "set") & on_urls), "urls")
-        .when((kind == "all") | ((kind == "range") & on_urls), "url_ranges")
-        .when(kind == "range", "term_ranges")
-        .when(kind.isin(*_TEXT_KINDS, "set"), "terms")
+    is_all = F.col("kind") == "all"
+    listed = measure(clauses, n_all=F.count_if(is_all))
+    everything = with_every_document(listed.where(is_all).select("clause_id"), index.docs)
+    everything = everything.withColumn("score", F.lit(1.0))
+    if listed.metrics["n_all"] == listed.metrics["n_rows"]:
+        return everything
+    hits = clause_hits(resolve_clauses(index, listed.gathered().rows, expansions), bm25)
+    return hits.union(everything) if listed.metrics["n_all"] else hits
+
+
+def with_every_document(rows: Measured, docs: DataFrame) -> DataFrame:
+    """Each row with each ``doc_id``, for when all of these are the answer."""
+    keyed = rows.view(lambda own: own.withColumn("every", F.lit(True)), growth=2)
+    paired = lookup_join(docs.select("doc_id", F.lit(True).alias("every")), keyed, ["every"])
+    return paired.select(*rows.rows.columns, "doc_id")
+
+
+def resolve_clauses(index: Index, clauses: DataFrame, expansions: int | None) -> Lookups:
+    """The slots of all clauses but groups and those of the kind ``all``."""
+    asks = measure(_asks(clauses), kinds=F.collect_set("kind"), fields=F.collect_set("field"))
+    kinds, on_urls = set(asks.metrics["kinds"]), "url" in asks.metrics["fields"]
+    in_text = asks.where("field != 'url'").gathered().rows
+    spans = covering_spans(in_text.where("term IS NULL")) if kinds & {"prefix", "range"} else []
+    index = index.within(in_text.select("term").dropna(), spans)
+
+    postings, entries = unpack(index.postings), index.term_stats.select(*_TERM, "df")
+    if on_urls:
+        urls = index.docs.selectExpr("'url' AS field", "url AS term", "doc_id", "1 tf", "1 dl")
+        postings = postings.unionByName(urls, allowMissingColumns=True)
+        entries = entries.union(urls.select(*_TERM, "tf"))
+    found = [lookup_join(entries, asks, _TERM)]
+    if "range" in kinds:
+        ranges = asks.rows.where("kind = 'range'").drop("term")
+        found.append(within_ranges(entries.withColumn("value", F.col("term")), ranges, ["field"]))
+    if "prefix" in kinds:
+        found.append(_completions(index, asks.where("begun"), spans, expansions))
+
+    slot = [*_SLOT, "slop"] if "near" in kinds else _SLOT
+    slots = union_all([rows.select(*slot, "df") for rows in found])
+    if on_urls:
+        slots = slots.groupBy(slot).agg(F.sum("df").alias("df"))
+    flags = ("n_slots > 1 in_phrase", "kind = 'range' in_range", "false leads", "false looked_up")
+    return Lookups.of(postings, _weighted(slots, index).selectExpr("*", *flags))
+
+
+def clause_hits(lookups: Lookups, bm25: Bm25, keep: Sequence[str] = ()) -> DataFrame:
+    """``clause_id, doc_id, score``, and the columns ``keep`` that a clause's slots share.
+
+    A slot whose ``repeats`` is null is matched, but not scored.
+    """
+    kind, clause = F.col("kind"), [*_HIT, "kind", *keep]
+    probe = [name for name in ("field", "word_no", "slop") if name in lookups.slots.rows.columns]
+    match = [*clause, *probe, "repeats", "dl", "coarse_dl", "avgdl"]
+    relevance = F.when(F.col("repeats").isNotNull(), F.col("repeats") * bm25.score())
+    score = (
+        F.when(kind.isin(*_RANKED_KINDS), F.sum(relevance))
+        .when(kind == "url", F.sum("idf"))
+        .when(kind == "prefix", F.count("*"))
+        .otherwise(1.0)
     )
-    routed = measure(
-        clauses.withColumns({"route": route, "fields": searched_fields()}).dropna(subset="route"),
-        routes=F.collect_set("route"),
-        kinds=F.collect_set("kind"),
+
+    def hits(part: Lookups) -> DataFrame:
+        matches = part.having(in_phrase=False).filled().select(*match, "idf", "tf")
+        if (phrases := part.having(in_phrase=True)).uses:
+            matches = matches.union(phrase_matches(phrases.filled(), match))
+        return matches.groupBy(clause).agg(score.alias("score")).drop("kind")
+
+    return union_all([hits(part) for part in lookups.parts()])
+
+
+def highest_score(bm25: Bm25) -> Column:
+    """An aggregate over a clause's slots that none of its hits exceeds."""
+    kind = F.col("kind")
+    return (
+        F.when(kind.isin(*_RANKED_KINDS), F.sum(F.col("repeats") * F.col("idf")) * (bm25.k1 + 1))
+        .when(kind == "url", F.sum("idf"))
+        .when(kind == "prefix", len(FIELDS))
+        .otherwise(1.0)
     )
-    if "prefix" in routed.metrics["kinds"] or "term_ranges" in routed.metrics["routes"]:
-        index = index.covering(lambda: needs_of(routed.rows))
-    matchers = {
-        "terms": lambda taken: _term_hits(index, taken, bm25, expansions),
-        "term_ranges": lambda taken: _term_range_hits(index.postings, taken),
-        "urls": lambda taken: _url_hits(index.docs, taken),
-        "url_ranges": lambda taken: _url_range_hits(index.docs, taken),
-    }
-    routes = sorted(routed.metrics["routes"]) or ["urls"]
-    plans = (partial(matchers[name], routed.where(F.col("route") == name)) for name in routes)
-    return union_all(run_together(clauses.sparkSession, *plans))
 
 
 def needs_of(clauses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The single terms and the ranges of terms that clauses may look up."""
     kind, own = F.col("kind"), tokens("text")["term"]
     terms = clauses.select(F.explode(F.when(kind == "set", F.col("terms")).otherwise(own)))
-    begun = clauses.where(kind == "prefix").select(F.try_element_at(own, F.lit(-1)).alias("begun"))
+    begun = clauses.where(kind == "prefix").withColumns(_begun_by(F.try_element_at(own, F.lit(-1))))
     ranges = clauses.where((kind == "range") & searched_fields().isNotNull()).select("lo", "hi")
-    return terms.toDF("term"), ranges.union(_prefix_ranges(begun))
+    return terms.toDF("term"), ranges.union(begun.select("lo", "hi").dropna())
 
 
-def _prefix_ranges(prefixes: DataFrame) -> DataFrame:
-    highest = F.concat("begun", F.lit(_LAST_CHARACTER))
-    return prefixes.select(F.col("begun").alias("lo"), highest.alias("hi")).dropna()
+def _begun_by(start: Column) -> dict[str, Column]:
+    """The range of the terms with a given start."""
+    return {"lo": start, "hi": F.concat(start, F.lit(_LAST_CHARACTER))}
 
 
 def searched_fields() -> Column:
@@ -119,75 +172,59 @@ def boost(hits: DataFrame, clauses: DataFrame) -> DataFrame:
     )
 
 
-def _term_hits(index: Index, clauses: Measured, bm25: Bm25, expansions: int | None) -> DataFrame:
-    kind, kinds = F.col("kind"), clauses.metrics["kinds"]
-    owner = ["clause_id", "kind", "fields"]
-    if "near" in kinds:
-        owner.append(F.when(kind == "near", F.col("slop")).alias("slop"))
-    pieces = F.when(kind == "text", words("text")).when(kind != "set", F.array("text"))
-    probes = word_probes(clauses.rows.select(*owner, "text"), pieces)
-    if "set" in kinds:
-        members = _member_probes(clauses.rows.where(kind == "set").select(*owner, "terms"))
-        probes = probes.unionByName(members, allowMissingColumns=True)
-    listed = _expanded_slots(index, probes, expansions) if "prefix" in kinds else to_slots(probes)
-    slots = measure_slots(listed)
-
-    n_fields = F.count("*")
-    score = F.when(kind == "set", 1.0).when(kind == "prefix", n_fields).otherwise(total_score(bm25))
-    matches = match_slots(index.narrow(slots.rows), slots)
-    return matches.groupBy(*_HIT, "kind").agg(score.alias("score")).drop("kind")
-
+def _asks(clauses: DataFrame) -> DataFrame:
+    """Slots before the dictionary is known: each has a ``term``, or the ``_BOUNDS`` of many."""
+    kind, owner = F.col("kind"), ["search_id", "clause_id", "kind", "slop", "fields"]
+    on_urls = (kind == "url") | (kind.isin("set", "range") & F.col("field").eqNullSafe("url"))
+    fields = F.when(on_urls, F.lit(["url"])).otherwise(searched_fields())
+    clauses = clauses.withColumns({"fields": fields, "slop": F.when(kind == "near", F.col("slop"))})
+
+    texts = clauses.where(kind.isin(*_RANKED_KINDS, "prefix")).select(*owner, "text")
+    probes = word_probes(texts, F.when(kind == "text", words("text")).otherwise(F.array("text")))
+    begun = (kind == "prefix") & (F.col("pos") == F.col("last"))
+    typed = (
+        to_slots(probes.withColumn("last", F.array_max("tokens.pos")))
+        .where((kind != "prefix") | (F.col("n_slots") > 1))
+        .withColumns(_begun_by(F.when(begun, F.col("term"))))
+        .withColumns({"begun": begun, "term": F.when(~begun, F.col("term"))})
+        .drop("last")
+    )
 
-def _member_probes(clauses: DataFrame) -> DataFrame:
-    members = clauses.withColumn("term", F.explode(F.array_distinct("terms")))
+    no_term = F.array(F.lit(None))
+    values = F.when(kind == "set", F.array_distinct(F.array_compact("terms")))
+    values = values.when(kind == "url", F.array("text")).when(kind == "range", no_term)
     # Lower-casing can lengthen a token, but never to twice its size.
-    possible = members.where(F.octet_length("term") < 2 * OVERLONG_TOKEN_BYTES)
-    one_token = F.array(F.struct(F.lit(0).alias("pos"), "term"))
-    return possible.withColumn("tokens", one_token).drop("terms", "term")
-
+    possible = (kind == "range") | on_urls | (F.octet_length("term") < 2 * OVERLONG_TOKEN_BYTES)
+    stated = (
+        clauses.withColumn("term", F.explode(values))
+        .where(possible)
+        .withColumns({"field": F.explode("fields"), "n_slots": F.lit(1), "begun": F.lit(False)})
+        .select(*owner[:-1], *_TERM, *_BOUNDS, "n_slots", "begun")
+    )
+    return typed.unionByName(stated, allowMissingColumns=True)
 
-def _expanded_slots(index: Index, probes: DataFrame, limit: int | None) -> DataFrame:
-    """``to_slots``, with each begun last token replaced by the first terms that it begins."""
-    begun_at = F.when(F.col("kind") == "prefix", F.array_max("tokens.pos"))
-    begun = F.when(F.col("pos") == F.col("begun_at"), F.col("term"))
-    slots = measure(to_slots(probes.withColumn("begun_at", begun_at)).withColumn("begun", begun))
-    prefixes = slots.where("n_slots > 1").select("field", "begun")
 
+def _completions(
+    index: StoredIndex, begun: Measured, spans: list[Span], limit: int | None
+) -> DataFrame:
+    """Each begun slot with the first ``limit`` entries of the dictionary that its ``lo`` begins."""
+    begun = begun.view(lambda rows: rows.drop("term"))
     # Terms are short, so joining on each of their beginnings makes this an equi-join.
     length = F.explode(F.sequence(F.lit(1), F.length("term"))).alias("length")
-    spans = covering_spans(_prefix_ranges(prefixes.rows))
-    dictionary = index.term_stats.where(is_within_any("term", spans))
-    beginnings = dictionary.select("field", "term", length).select(
-        "field", "term", F.left("term", "length").alias("begun")
-    )
-    expansions = lookup_join(beginnings, prefixes, ["field", "begun"], "left_semi")
+    entries = index.term_stats.where(is_within_any("term", spans)).select(*_TERM, "df", length)
+    beginnings, on = entries.withColumn("lo", F.left("term", "length")), ["field", "lo"]
     if limit is not None:
-        expansions = first_rows(expansions, ["field", "begun"], ["term"], limit)
-    expanded = slots.rows.where("n_slots > 1").drop("term").join(expansions, ["field", "begun"])
-    others = slots.rows.where("begun IS NULL")
-    return others.unionByName(expanded.drop("rank")).drop("begun", "begun_at")
-
-
-def _url_hits(docs: DataFrame, clauses: Measured) -> DataFrame:
-    is_set = F.col("kind") == "set"
-    urls = F.explode(F.when(is_set, F.array_distinct("terms")).otherwise(F.array("text")))
-    wanted = measure(clauses.rows.select("clause_id", "kind", urls.alias("url")))
-    found = lookup_join(docs.select("doc_id", "url"), wanted, ["url"])
-    score = F.when(is_set, 1.0).otherwise(idf(F.count("*"), docs.agg(F.count("*")).scalar()))
-    # There is at most one score per wanted URL.
-    scores = wanted.view(lambda _: found.groupBy("clause_id", "kind").agg(score.alias("score")))
-    return lookup_join(found.select(_HIT), scores, ["clause_id"]).drop("kind")
-
-
-def _term_range_hits(postings: DataFrame, clauses: Measured) -> DataFrame:
-    ranges = clauses.rows.select(*_RANGE, F.explode("fields").alias("field"))
-    inside = within_ranges(postings.withColumnRenamed("term", "value"), ranges, ["field"])
-    return unpack(inside).select(_HIT).distinct().withColumn("score", F.lit(1.0))
-
-
-def _url_range_hits(docs: DataFrame, clauses: Measured) -> DataFrame:
-    """Every document has one URL, so matching them all is a range of URLs without bounds."""
-    bounds = {name: F.when(F.col("kind") == "range", F.col(name)) for name in ("lo", "hi")}
-    ranges = clauses.rows.withColumns(bounds).select(_RANGE)
-    inside = within_ranges(docs.select("doc_id", F.col("url").alias("value")), ranges)
-    return inside.select(*_HIT, F.lit(1.0).alias("score"))
+        wanted = lookup_join(beginnings, begun, on, "left_semi")
+        beginnings = first_rows(wanted, on, ["term"], limit)
+    return lookup_join(beginnings, begun, on)
+
+
+def _weighted(slots: DataFrame, index: StoredIndex) -> DataFrame:
+    """Add ``idf`` and ``avgdl``. There are as many URLs as titles, and each is a single term."""
+    fields = F.explode(F.expr("if(field = 'title', array('title', 'url'), array(field))"))
+    sizes = index.field_stats.select(fields.alias("field"), "n_docs", "avgdl")
+    return slots.join(F.broadcast(sizes), "field").select(
+        *slots.columns,
+        idf(F.col("df"), F.col("n_docs")).alias("idf"),
+        F.expr("if(field = 'url', 1, avgdl) AS avgdl"),
+    )

@@ -1,6 +1,7 @@
 """The tables that a search reads, either stored or derived from the documents on demand."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import idf
-from sitesift.functions.expressions import is_among
+from sitesift.functions.expressions import is_among, is_within_any
 from sitesift.operators import postings as inverted
 from sitesift.operators.ranges import Span, covering_spans
 from sitesift.scaling import Measured, collect_if_few, key_join, lookup_join, materialize, measure
@@ -30,6 +31,9 @@ class Index(Protocol):
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         """The part of the index that concerns the values of ``terms.term``."""
 
+    def within(self, terms: DataFrame, spans: list[Span]) -> "StoredIndex":
+        """Tables with at least the one column of ``terms``, and all terms within ``spans``."""
+
     def covering(self, needs: "Needs") -> "Index":
         """An index that can be read many times cheaply, and has at least what is needed."""
 
@@ -58,11 +62,32 @@ class StoredIndex:
             sizes = term_stats.groupBy("term").agg(F.sum("df").alias("count"))
             postings = lookup_join(self.postings, lookup, ["term"], "left_semi", sizes)
         weights = _weights(term_stats, self.field_stats)
-        return NarrowIndex(self.docs, postings, term_stats, weights)
+        return NarrowIndex(self.docs, postings, term_stats, self.field_stats, weights)
+
+    def within(self, terms: DataFrame, spans: list[Span]) -> "StoredIndex":
+        if (listed := collect_if_few(terms.distinct(), MAX_PUSHED_VALUES)) is None:
+            return self
+        wanted = is_among("term", listed) | is_within_any("term", spans)
+        postings, term_stats = self.postings.where(wanted), self.term_stats.where(wanted)
+        return replace(self, postings=postings, term_stats=term_stats)
 
     def covering(self, needs: Needs) -> Index:
         return self
 
+    @contextmanager
+    def cached(self, *tables: str) -> Iterator["StoredIndex"]:
+        """Hold some of the tables, by default all, on the executors until the block ends.
+
+        This suits many small searches of an index on slow storage. What a lost executor held
+        is read from the store again.
+        """
+        held = [getattr(self, name).persist() for name in tables or vars(self)]
+        try:
+            yield self
+        finally:
+            for table in held:
+                table.unpersist()
+
 
 @dataclass(frozen=True)
 class ScannedIndex:
@@ -87,12 +112,14 @@ class ScannedIndex:
         if listed is None:
             return found.narrow(terms)
         weights = _weights(found.term_stats, found.field_stats)
-        return NarrowIndex(self.docs, found.postings, weights.rows, weights)
+        return NarrowIndex(self.docs, found.postings, weights.rows, found.field_stats, weights)
+
+    def within(self, terms: DataFrame, spans: list[Span]) -> StoredIndex:
+        return self._scan(collect_if_few(terms.distinct(), MAX_SCANNED_TERMS), spans)
 
     def covering(self, needs: Needs) -> Index:
         terms, ranges = needs()
-        listed = collect_if_few(terms.distinct(), MAX_SCANNED_TERMS)
-        found = self._scan(listed, covering_spans(ranges))
+        found = self.within(terms, covering_spans(ranges))
         return replace(found, term_stats=materialize(found.term_stats))
 
     def _scan(self, terms: list[str] | None, spans: list[Span]) -> StoredIndex:
@@ -118,11 +145,15 @@ class NarrowIndex:
     docs: DataFrame
     postings: DataFrame
     term_stats: DataFrame
+    field_stats: DataFrame
     weights: Measured  # field, term, df, total_tf, idf, avgdl
 
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         return self
 
+    def within(self, terms: DataFrame, spans: list[Span]) -> StoredIndex:
+        return StoredIndex(self.docs, self.postings, self.term_stats, self.field_stats)
+
     def covering(self, needs: Needs) -> Index:
         return self
 

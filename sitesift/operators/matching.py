@@ -81,7 +81,7 @@ def tasks_needed(index: NarrowIndex, slots: Measured) -> int:
     return (n_rows or 0) // per_task
 
 
-def _spread_by_document(postings: DataFrame, n_tasks: int) -> DataFrame:
+def spread_by_document(postings: DataFrame, n_tasks: int) -> DataFrame:
     """Partition into about ``n_tasks``, in whole waves of the cluster's cores."""
     spark = postings.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -96,7 +96,7 @@ def _join_slots(index: NarrowIndex, slots: Measured, n_tasks: int) -> DataFrame:
         postings = lookup_join(postings, slots, _TERM, "left_semi")
     postings = unpack(postings).withColumn("coarse_dl", coarse_length(F.col("dl")))
     if weighted.small:
-        postings = _spread_by_document(postings, n_tasks)
+        postings = spread_by_document(postings, n_tasks)
     sizes = index.weights.rows.withColumnRenamed("df", "count")
     return lookup_join(postings, weighted, _TERM, sizes=sizes)
 

@@ -24,9 +24,9 @@ from sitesift.scaling import Measured, lookup_join, materialize, measure
 
 _PAIR = ["query_id", "doc_id"]
 # A term in this many times k documents is expected to score at least its idf in the k-th best.
-_AMPLE = 5
+AMPLE = 5
 # Pruning takes a few more jobs. They pay off if the join is large, and mostly due to weak probes.
-_WORTHWHILE_TASKS = 32
+WORTHWHILE_TASKS = 32
 _WORTHWHILE_WEAK_SHARE = 0.5
 
 
@@ -35,7 +35,7 @@ def best_hits(
 ) -> DataFrame:
     """The ``top_k`` of some queries' ``word_slots``, with pruning if there is enough to prune."""
     n_tasks = tasks_needed(index, slots)
-    if n_tasks >= _WORTHWHILE_TASKS:
+    if n_tasks >= WORTHWHILE_TASKS:
         marked = mark_weak(index, slots, k, bm25)
         if marked.metrics["weak_share"] >= _WORTHWHILE_WEAK_SHARE:
             return pruned_top_k(index, marked, k, bm25)
@@ -82,7 +82,7 @@ def mark_weak(
     probe = Window.partitionBy("query_id", "word_no", "field")
     typical = F.col("repeats") * F.col("idf")
     highest = typical * (bm25.k1 + 1)
-    bar = F.max(F.when(F.expr(f"n_slots = 1 AND df >= {_AMPLE * k}"), typical).otherwise(0.0))
+    bar = F.max(F.when(F.expr(f"n_slots = 1 AND df >= {AMPLE * k}"), typical).otherwise(0.0))
     with_weaker = F.sum(highest).over(query.orderBy("bound", "word_no", "field"))
     slack = F.sum(F.when(F.col("is_weak"), highest).otherwise(0.0)).over(query)
     marked = (

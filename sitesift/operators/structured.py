@@ -9,28 +9,14 @@ from sitesift.functions.query_syntax import read_typed
 from sitesift.functions.text import or_empty
 from sitesift.functions.tokens import tokens
 from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
-from sitesift.operators.boolean import combine_nested
-from sitesift.operators.clauses import match_clauses, needs_of, searched_fields
+from sitesift.operators.boolean import boolean_search
+from sitesift.operators.clauses import needs_of, searched_fields
 from sitesift.operators.index import Index
 from sitesift.operators.matching import query_terms
 from sitesift.operators.ranking import RESULT_COLUMNS, add_snippets, fetch_stored, rank_text, search
-from sitesift.operators.top import top_k
 from sitesift.scaling import materialize, measure
 
 
-def boolean_search(
-    index: Index,
-    leveled: DataFrame,
-    k: int = RESULTS_PER_QUERY,
-    bm25: Bm25 = Bm25(),
-    expansions: int | None = PREFIX_EXPANSIONS,
-) -> DataFrame:
-    """The ``top_k`` of each search, given its ``clause_levels``. See ``match_clauses``."""
-    connected = leveled.where(F.col("level").isNotNull())
-    leaves = match_clauses(index, connected.where(F.col("kind") != "all"), bm25, expansions)
-    return top_k(combine_nested(leaves, connected, index.docs), k, by=["search_id"])
-
-
 def read_queries(queries: DataFrame) -> DataFrame:
     """Add the ``verdict`` and ``clauses`` of each ``text``; see ``query_syntax``."""
     return queries.select("*", fields_of(read_typed(F.col("text"))))

@@ -7,8 +7,8 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.functions.query_syntax import has_operators
 from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
 from sitesift.operators import structured
-from sitesift.operators.boolean import clause_levels, clause_problems
-from sitesift.operators.index import Index
+from sitesift.operators.boolean import boolean_search, clause_levels, clause_problems
+from sitesift.operators.index import Index, StoredIndex
 from sitesift.operators.ranking import (
     RESULT_COLUMNS,
     RESULT_FIELDS,
@@ -32,21 +32,25 @@ def as_queries(spark: SparkSession, queries: DataFrame | str) -> DataFrame:
 
 
 def search_index(
-    index_store: Store,
+    index: Store | StoredIndex,
     queries: DataFrame | str,
     k: int = RESULTS_PER_QUERY,
     bm25: Bm25 = Bm25(),
     syntax: bool = False,
     expansions: int | None = PREFIX_EXPANSIONS,
 ) -> DataFrame:
-    """Answer a query table or a single text from the newest complete index.
+    """Answer a query table or a single text from a store's newest index, or from an open one.
+
+    An index from ``open_index`` keeps its version, and its files are not listed for each search.
 
     With ``syntax``, quotes, signs, brackets and the like are operators and not plain text.
     A begun word then stands for the first ``expansions`` terms that it begins, or with None all.
     """
+    if isinstance(index, Store):
+        index = open_index(index)
     if isinstance(queries, str) and not (syntax and has_operators(queries)):
-        return search_one(open_index(index_store), queries, k, bm25)
-    index, queries = open_index(index_store), as_queries(index_store.spark, queries)
+        return search_one(index, queries, k, bm25)
+    queries = as_queries(index.docs.sparkSession, queries)
     if syntax:
         return structured.search_typed(index, queries, k, bm25, expansions)
     return search(index, queries, k, bm25).select(RESULT_COLUMNS)
@@ -56,11 +60,10 @@ def answer_clauses(
     index: Index, clauses: DataFrame, output: Store, k: int = RESULTS_PER_QUERY
 ) -> Snapshot:
     """Publish the ``results`` of structured searches, and the ``problems`` of their clauses."""
-    leveled = materialize(clause_levels(clauses))
-    results = fetch_stored(index, structured.boolean_search(index, leveled, k))
+    results = fetch_stored(index, boolean_search(index, clauses, k))
     return output.publish(
         results=results.select("search_id", "rank", "doc_id", "score", "url", "title"),
-        problems=clause_problems(leveled),
+        problems=clause_problems(clause_levels(clauses)),
     )
 
 

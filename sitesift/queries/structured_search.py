@@ -1,23 +1,25 @@
 """Searches made of clauses: each kind on its own, and their boolean combinations."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sitesift.operators import boolean
 from sitesift.operators.clauses import boost, match_clauses
+from sitesift.operators.index import Index
 from sitesift.operators.structured import search_typed
 from sitesift.plans.indexing import build_index
 from sitesift.plans.searching import answer_clauses, search_index
 from sitesift.queries import inputs
-from sitesift.scaling import materialize
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load
 
 
+def _searches(spark: SparkSession, data_dir: str) -> tuple[Index, DataFrame]:
+    return inputs.scanned_index(spark, data_dir), load(spark, data_dir, "query_clauses")
+
+
 def _hits_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    clauses = load(spark, data_dir, "query_clauses")
-    return match_clauses(inputs.scanned_index(spark, data_dir), clauses.where(clauses.kind == kind))
+    index, clauses = _searches(spark, data_dir)
+    return match_clauses(index, clauses.where(clauses.kind == kind))
 
 
 def match_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,40 +64,28 @@ def match_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boost_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of clauses of all kinds in one job, with each clause's boost applied."""
-    clauses = load(spark, data_dir, "query_clauses")
-    return boost(match_clauses(inputs.scanned_index(spark, data_dir), clauses), clauses)
-
-
-def _flat_search(
-    spark: SparkSession,
-    data_dir: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    *occurs: str,
-) -> DataFrame:
-    """Combine the clauses with these ``occurs``, in the flat searches that have the first."""
-    flat = boolean.flat_searches(load(spark, data_dir, "query_clauses"), having=occurs[0])
-    clauses = materialize(flat.where(flat["occur"].isin(*occurs)))
-    return combine(match_clauses(inputs.scanned_index(spark, data_dir), clauses), clauses)
+    index, clauses = _searches(spark, data_dir)
+    return boost(match_clauses(index, clauses), clauses)
 
 
 def any_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """OR: the pages that any optional clause of a search hits, with the scores added."""
-    return _flat_search(spark, data_dir, boolean.any_of, "should")
+    return boolean.any_of(*_searches(spark, data_dir))
 
 
 def all_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """AND: the pages that every required clause hits; optional clauses only add score."""
-    return _flat_search(spark, data_dir, boolean.all_of, "must", "should")
+    return boolean.all_of(*_searches(spark, data_dir))
 
 
 def exclude_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT: a search's hits without the pages that an unwanted clause matches."""
-    return _flat_search(spark, data_dir, boolean.exclude, "must_not", "must", "should")
+    return boolean.exclude(*_searches(spark, data_dir))
 
 
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pages of searches with nested groups. Faulty clauses are reported aside."""
-    index, clauses = inputs.scanned_index(spark, data_dir), load(spark, data_dir, "query_clauses")
+    index, clauses = _searches(spark, data_dir)
     return answer_clauses(index, clauses, Store.scratch(spark, "results")).read("results")
 
 

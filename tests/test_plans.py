@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitesift.operators import link_rank, links, matching, visits
-from sitesift.operators.boolean import clause_levels
+from sitesift.operators.boolean import boolean_search
 from sitesift.operators.index import ScannedIndex
 from sitesift.operators.ranges import covering_spans, range_candidates, within_ranges
 from sitesift.operators.ranking import search
-from sitesift.operators.structured import boolean_search, search_typed
+from sitesift.operators.structured import search_typed
 from sitesift.plans.indexing import write_postings
 from sitesift.scaling import materialize, measure
 from sitesift.sources.tables import load
@@ -47,9 +47,8 @@ def test_writing_postings_tokenizes_once(counted_pages, store):
 def test_mixed_clauses_tokenize_once_without_broadcasts(spark, odd_dir, expected, counted_pages):
     pages, n_passes = counted_pages
     clauses = load(spark, odd_dir, "query_clauses").where("search_id < 90")
-    leveled = materialize(clause_levels(clauses))
     with as_if_huge(spark, rows_per_task=200):
-        found = rows_of(boolean_search(ScannedIndex(pages), leveled))
+        found = rows_of(boolean_search(ScannedIndex(pages), clauses))
     assert_same_rows(found, [row[:4] for row in expected.boolean_search() if row[0] < 90])
     assert n_passes() == 1
 
@@ -93,7 +92,7 @@ def test_disjoint_url_ranges_meet_only_their_neighbours(spark, monkeypatch):
 
 
 def test_scoring_tasks_grow_with_the_join(spark):
-    spread = matching._spread_by_document(spark.range(1).toDF("doc_id"), n_tasks=100_000)
+    spread = matching.spread_by_document(spark.range(1).toDF("doc_id"), n_tasks=100_000)
     assert ", 100000)" in plan_of(spread)
 
 
