@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from sitesift.operators.numbering import number_rows
 from sitesift.scaling import (
     Measured,
+    key_join,
     lookup_join,
-    loop_state,
     materialize,
     materialize_table,
     measure,
     rows_per_task,
+    union_all,
 )
 
 _EDGE = ["host", "src_url", "dst_url"]
@@ -56,7 +57,8 @@ def _explore(starts: DataFrame, edges: DataFrame, near_enough: Column, passes: i
     large_hosts = _large_hosts(edges.select("host").unionByName(starts.select("host")))
     small_edges, large_edges = _split_by_size(edges, large_hosts)
     small_starts, large_starts = _split_by_size(starts, large_hosts)
-    depths = _explore_blocks(small_edges, small_starts, ["host"]).where(near_enough)
+    entered = small_starts.withColumn("waiting", F.lit(True))
+    depths = _explore_blocks(small_edges, entered, ["host"]).where(near_enough)
     if large_hosts.empty:
         return depths
 
@@ -75,50 +77,65 @@ def _explore_across_blocks(
 ) -> tuple[DataFrame, int | None]:
     """Block-centric search (Tian et al., 2013): in each pass, blocks hand over improved depths.
 
-    Blocks are ranges of URLs, since pages mostly link to neighbours in that order. Returns the
-    depths so far, and the least depth whose links remain to be followed, if any.
+    Blocks are ranges of URLs, since pages mostly link to neighbours in that order. What is known
+    is a log with one table of gains per pass, which is never regrouped or written again, and a
+    block goes no further than its pages improve. Returns the depths so far, and the least depth
+    whose links remain to be followed, if any.
     """
-
-    def waiting(pages: DataFrame) -> Measured:
-        return measure(pages, least_depth=F.min("depth"))
-
     numbered = number_rows(edges, "host", ["src_url", "dst_url"], "edge_no", start=0)
     block = F.floor(F.col("edge_no") / rows_per_task(edges))
     blocks = materialize_table(numbered.select(*_EDGE, block.alias("block")))
-    entrances = materialize_table(blocks.selectExpr(*_BLOCK, "src_url AS url").distinct())
-    known, frontier = starts, waiting(starts.join(entrances, _PAGE))
-    with loop_state() as advance:
-        for _ in range(passes):
-            if frontier.empty:
-                break
-            awake = frontier.rows.select(_BLOCK).distinct()
-            found = _explore_blocks(lookup_join(blocks, awake, _BLOCK), frontier.rows, _BLOCK)
-            # Known depths have a null block, which sorts first: only a real gain names a block.
-            best = advance(
-                known.unionByName(found.where(near_enough), allowMissingColumns=True)
-                .groupBy(_PAGE)
-                .agg(F.min(F.struct("depth", F.col("block").alias("found_in"))).alias("best"))
-                .select(*_PAGE, "best.*")
-            )
-            known = best.drop("found_in")
-            handed_over = best.join(entrances, _PAGE).where("block != found_in")
-            frontier = waiting(handed_over.drop("found_in"))
-        return materialize(known), frontier.metrics["least_depth"]
-
-
-def _explore_blocks(edges: DataFrame, frontier: DataFrame, block: list[str]) -> DataFrame:
-    """Within each block, the least depth of all pages that its frontier pages lead to."""
-
-    def explore(key: tuple, links: pa.Table, entered: pa.Table) -> pa.Table:
-        urls, *numbered = _number_urls(links["src_url"], links["dst_url"], entered["url"])
-        depths = _least_depths(len(urls), *numbered, entered["depth"].to_numpy())
-        reached = np.flatnonzero(depths < _UNREACHED)
+    sources = blocks.groupBy("host", F.col("src_url").alias("url"))
+    entrances = materialize_table(sources.agg(F.collect_set("block").alias("blocks")))
+
+    log = [_gains(starts.withColumn("block", F.lit(-1).cast("long")), entrances, [])]
+    while len(log) <= passes and log[-1].metrics["least_waiting"] is not None:
+        awake = measure(log[-1].rows.selectExpr("host", "explode(waiting) AS block").distinct())
+        known = [gains.rows.withColumn("waiting", F.array()) for gains in log[:-1]]
+        entered = union_all([log[-1].rows, *known]).withColumn("block", F.explode("blocks"))
+        entered = entered.withColumn("waiting", F.expr("array_contains(waiting, block)"))
+        inside = (lookup_join(rows, awake, _BLOCK, "left_semi") for rows in (blocks, entered))
+        log.append(_gains(_explore_blocks(*inside, _BLOCK).where(near_enough), entrances, log))
+    depths = union_all([gains.rows for gains in log]).groupBy(_PAGE).agg(F.expr("min(depth) depth"))
+    return materialize(depths), log[-1].metrics["least_waiting"]
+
+
+def _gains(found: DataFrame, entrances: DataFrame, log: list[Measured]) -> Measured:
+    """The pages that some ``block`` has found at a lower ``depth`` than the log has for them.
+
+    Each comes with the ``blocks`` that hold its links, and those still ``waiting`` to follow them.
+    """
+    best = F.min(F.struct("depth", "block")).alias("best")
+    offers = measure(found.groupBy(_PAGE).agg(best).select(*_PAGE, "best.*"))
+    logged = (gains.rows.selectExpr(*_PAGE, "blocks", "depth AS known") for gains in log)
+    facts = union_all([entrances.withColumn("known", F.lit(None).cast("int")), *logged])
+    of_offers = key_join(facts, offers.select(*_PAGE), _PAGE, "left_semi").groupBy(_PAGE).agg(
+        F.min("known").alias("known"), F.first("blocks").alias("blocks")
+    )
+    better = offers.rows.join(of_offers, _PAGE, "left").where("known IS NULL OR depth < known")
+    gains = better.selectExpr(*_PAGE, "depth", "blocks", "array_remove(blocks, block) AS waiting")
+    return measure(gains, least_waiting=F.expr("min(if(size(waiting) > 0, depth, NULL))"))
+
+
+def _explore_blocks(edges: DataFrame, entered: DataFrame, block: list[str]) -> DataFrame:
+    """Within each block, the least depths that its ``waiting`` pages lead to.
+
+    The other pages of ``entered`` are settled, and are left out unless their depth improves.
+    """
+
+    def explore(key: tuple, links: pa.Table, pages: pa.Table) -> pa.Table:
+        urls, *ends, known = _number_urls(links["src_url"], links["dst_url"], pages["url"])
+        at, waiting = pages["depth"].to_numpy(), pages["waiting"].to_numpy()
+        before = np.full(len(urls), _UNREACHED, np.int32)
+        np.minimum.at(before, known[~waiting], at[~waiting])
+        depths = _least_depths(before.copy(), *ends, known[waiting], at[waiting])
+        reached = np.flatnonzero(depths < before)
         columns = {name: pa.repeat(value, len(reached)) for name, value in zip(block, key)}
         return pa.table(columns | {"url": urls.take(reached), "depth": depths[reached]})
 
-    frontier = frontier.select(*block, "url", "depth")
-    blocks = edges.groupBy(block).cogroup(frontier.groupBy(block))
-    return blocks.applyInArrow(explore, frontier.schema.toNullable())
+    entered = entered.select(*block, "url", "depth", "waiting")
+    blocks = edges.groupBy(block).cogroup(entered.groupBy(block))
+    return blocks.applyInArrow(explore, entered.drop("waiting").schema.toNullable())
 
 
 def _number_urls(*columns: pa.ChunkedArray) -> tuple:
@@ -130,12 +147,16 @@ def _number_urls(*columns: pa.ChunkedArray) -> tuple:
 
 
 def _least_depths(
-    n_pages: int, sources: np.ndarray, targets: np.ndarray, entered: np.ndarray, at: np.ndarray
+    depths: np.ndarray,
+    sources: np.ndarray,
+    targets: np.ndarray,
+    entered: np.ndarray,
+    at: np.ndarray,
 ) -> np.ndarray:
     """Follow the links of all pages whose depth has just improved, until none does."""
     targets = targets[np.argsort(sources)]
-    degrees = np.bincount(sources, minlength=n_pages)
-    ends, depths = np.cumsum(degrees), np.full(n_pages, _UNREACHED, np.int32)
+    degrees = np.bincount(sources, minlength=len(depths))
+    ends = np.cumsum(degrees)
     while len(entered):
         np.minimum.at(depths, entered, at)
         improved = np.unique(entered)

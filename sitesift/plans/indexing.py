@@ -66,11 +66,13 @@ def write_index(
         terms = draft.write("term_stats", inverted.term_stats_of_postings(postings), _TERM)
         draft.write("field_stats", inverted.field_stats_of_terms(terms, docs))
 
-    def write_domains() -> None:
-        draft.write("domain_stats", domain_stats(docs, listed))
-        _renew_report(draft, report)
+    run_together(draft.spark, write_terms, lambda: write_domains(draft, listed, report))
 
-    run_together(draft.spark, write_terms, write_domains)
+
+def write_domains(draft: Draft, listed: DataFrame | None, report: bool = True) -> None:
+    """Count the index's documents per domain, with the hosts of ``listed`` even if at none."""
+    draft.write("domain_stats", domain_stats(draft.read("docs"), listed))
+    _renew_report(draft, report)
 
 
 def write_postings(draft: Draft, docs: DataFrame) -> DataFrame:
@@ -87,9 +89,9 @@ def update_index(
 ) -> None:
     """Remove the documents in ``removed.doc_id``, then add ``added``. Creates a missing index.
 
-    Only those documents are tokenized, and only the rows that change are written: statistics
-    move by the counts of the new text less the counts of the old. ``report`` is as in
-    ``write_index``.
+    Only those documents are tokenized: statistics move by the counts of the new text less the
+    counts of the old. Documents and postings are appended, or with ``removed`` written anew
+    without those. ``report`` is as in ``write_index``.
     """
     if not draft.has("docs"):
         write_index(draft, added, listed, report)

@@ -13,13 +13,34 @@ repair. Nothing is ever deleted here; ``Store.unused_folders`` says what may be.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sitesift.scaling import lookup_join, measure
+from sitesift.scaling import Measured, key_join, measure
 from sitesift.session import run_together, scratch_path
 from sitesift.sources.files import Files, as_pattern
-from sitesift.sources.stored_table import StoredTable
+
+
+@dataclass(frozen=True)
+class Table:
+    """What a version says of a table, whose rows are simply those of all its ``folders``.
+
+    Files are sorted by ``order``. With ``group_by``, a folder is partitioned by a hash of that
+    column. These buckets are Spark's own shuffle partitions, so rows that were shuffled by the
+    column already make just one file per bucket.
+    """
+
+    schema: dict
+    folders: list[str]
+    order: list[str]
+    group_by: str | None
+    n_buckets: int
+
+    def bucket_of(self, value: Column | str) -> Column:
+        return F.pmod(F.hash(value), F.lit(self.n_buckets))
 
 
 class NothingPublished(FileNotFoundError):
@@ -91,17 +112,6 @@ class Store:
         fill(draft)
         return draft.publish(inputs=inputs)
 
-    def compact(self) -> "Snapshot":
-        """Publish the same rows with all changes merged in.
-
-        Readers filter replaced rows out by a join. After a large update, that join shuffles
-        whatever they read, and rewriting the tables once is cheaper.
-        """
-        draft = self.open().amend()
-        for table in draft.tables.values():
-            table.compact()
-        return draft.publish()
-
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """What the newest versions do not need. Ask only while no job is writing."""
         newest = self.current_version()
@@ -110,7 +120,7 @@ class Store:
             snapshot = self.open(version)
             used.update(snapshot.attachments.values())
             for table in snapshot.tables.values():
-                used.update(folder for part in table.parts for folder in (part.rows, part.replaces))
+                used.update(table.folders)
         names = self.files.names(self.data_dir)
         return [f"{self.data_dir}/{name}" for name in names if name not in used]
 
@@ -122,16 +132,13 @@ class Snapshot:
         self.store = store
         self.spark = store.spark
         self.version = version
-        self.tables = {
-            name: StoredTable.restore(store.spark, store.data_dir, name, saved)
-            for name, saved in tables.items()
-        }
+        self.tables = {name: Table(**saved) for name, saved in tables.items()}
         self.attachments = dict(attachments)
         self.notes = dict(notes)
 
     def describe(self) -> dict:
         """The content of this version's file."""
-        tables = {name: table.describe() for name, table in self.tables.items()}
+        tables = {name: asdict(table) for name, table in self.tables.items()}
         return {"tables": tables, "attachments": self.attachments, "notes": self.notes}
 
     def amend(self) -> "Draft":
@@ -145,7 +152,20 @@ class Snapshot:
         """The rows of a table."""
         if not self.has(name):
             raise KeyError(f"{self.store.root} has no table {name!r}, only {sorted(self.tables)}")
-        return self.tables[name].read()
+        return self._scan(name, self.tables[name].folders)
+
+    def read_group(self, name: str, value: str) -> DataFrame:
+        """The rows with one value of a table's ``group_by``. Only its bucket is listed."""
+        table, files = self.tables[name], self.store.files
+        bucket = self.spark.range(1).select(table.bucket_of(F.lit(value))).first()[0]
+        folders = (f"{folder}/bucket={bucket}" for folder in table.folders)
+        present = [folder for folder in folders if files.exists(f"{self.store.data_dir}/{folder}")]
+        return self._scan(name, present).where(F.col(table.group_by) == value)
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self.tables[name].schema))
+        paths = (f"{self.store.data_dir}/{folder}" for folder in folders)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def read_if_present(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
@@ -169,34 +189,49 @@ class Draft(Snapshot):
         """Set a table's whole content, and read it back.
 
         Each file is sorted by ``sort_by``, unless the rows come ``presorted``. See
-        ``StoredTable`` for ``group_by``.
+        ``Table`` for ``group_by``.
         """
-        if sort_by and not presorted:
+        if sort_by and not (presorted or group_by):
             rows = rows.sortWithinPartitions(*sort_by)
-        place = self.spark, self.store.data_dir, name
-        self.tables[name] = StoredTable(*place, rows.schema, list(sort_by), group_by)
-        self.tables[name].append(rows)
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.tables[name] = Table(rows.schema.jsonValue(), [], list(sort_by), group_by, n_buckets)
+        self.append(name, rows)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table as a further folder, creating the table if need be."""
         if self.has(name):
-            self.tables[name].append(rows)
+            self._set_folders(name, [*self.tables[name].folders, self._save(name, rows)])
         else:
             self.write(name, rows)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], replaces: DataFrame | None = None
     ) -> None:
-        """Drop the stored rows whose ``key`` is in ``replaces``, and add ``rows``.
+        """Write a table anew, without the rows whose ``key`` is in ``replaces`` and with ``rows``.
 
-        ``replaces`` defaults to ``rows``; list further keys in it to delete them. Only the
-        change is written. The table is created if need be.
+        ``replaces`` defaults to ``rows``; list further keys in it to delete them. The table is
+        created if need be.
         """
-        if self.has(name):
-            self.tables[name].upsert(rows, list(key), replaces)
-        else:
+        if not self.has(name):
             self.write(name, rows)
+            return
+        keys = measure((rows if replaces is None else replaces).select(*key))
+        merged = self._without(name, self.tables[name].folders, keys).unionByName(rows)
+        self._set_folders(name, [self._save(name, merged)])
+
+    def delete(self, name: str, keys: Measured) -> None:
+        """Drop the rows that agree with a row of ``keys``. Folders that hold none are kept."""
+        if keys.empty:
+            return
+        home = F.regexp_extract("_metadata.file_path", ".*/data/([^/]+)/", 1).alias("_folder")
+        located = self.read(name).select(*keys.rows.columns, home)
+        holders = key_join(located, keys, keys.rows.columns, "left_semi").select("_folder")
+        rewritten = {
+            folder: self._save(name, self._without(name, [folder], keys))
+            for (folder,) in holders.distinct().collect()
+        }
+        self._set_folders(name, [rewritten.get(old, old) for old in self.tables[name].folders])
 
     def accumulate(
         self,
@@ -205,18 +240,35 @@ class Draft(Snapshot):
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Fold ``rows`` into a table of running totals, touching only their keys.
-
-        ``combine`` gets them together with the stored rows of those keys. A key that it leaves
-        out is deleted.
-        """
-        if not self.has(name):
-            self.write(name, combine(rows), sort_by=key)
-            return
-        change = measure(rows)
-        keys = change.select(*key)
-        stored = lookup_join(self.read(name), keys, key, "left_semi")
-        self.upsert(name, combine(stored.unionByName(change.rows)), key, replaces=keys.rows)
+        """Write a table of running totals anew, as ``combine`` of its own rows and ``rows``."""
+        if self.has(name):
+            rows = self.read(name).unionByName(rows)
+        self.write(name, combine(rows), sort_by=key)
+
+    def _without(self, name: str, folders: Sequence[str], keys: Measured) -> DataFrame:
+        """An anti-join, which restores the table's layout if it has to shuffle the rows."""
+        table = self.tables[name]
+        rows = key_join(self._scan(name, folders), keys, keys.rows.columns, "left_anti")
+        if table.group_by and not keys.small:
+            return rows.hint("rebalance", table.group_by)
+        if table.order and not keys.small:
+            return rows.repartitionByRange(*table.order).sortWithinPartitions(table.order)
+        return rows
+
+    def _save(self, name: str, rows: DataFrame) -> str:
+        table, folder = self.tables[name], f"{name}-{uuid.uuid4().hex}"
+        own = {c.name: c.dataType.simpleString() for c in StructType.fromJson(table.schema)}
+        if dict(rows.dtypes) != own:
+            raise ValueError(f"{name} has the columns {own}, not {dict(rows.dtypes)}")
+        subfolders = "bucket" if table.group_by else None
+        if subfolders:
+            rows = rows.withColumn(subfolders, table.bucket_of(table.group_by))
+            rows = rows.sortWithinPartitions(subfolders, *table.order)
+        rows.write.parquet(f"{self.store.data_dir}/{folder}", partitionBy=subfolders)
+        return folder
+
+    def _set_folders(self, name: str, folders: list[str]) -> None:
+        self.tables[name] = replace(self.tables[name], folders=folders)
 
     def attach(self, name: str) -> str:
         """Reserve the path of a single file, which the caller writes before publishing."""

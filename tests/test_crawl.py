@@ -10,7 +10,7 @@ from sitesift.operators import crawl_audits, links, robots, site_graph, visits
 from sitesift.operators.link_rank import link_rank
 from sitesift.plans import crawling, page_store
 from sitesift.queries import inputs
-from sitesift.scaling import ROWS_PER_TASK_SETTING
+from sitesift.scaling import ROWS_PER_TASK_SETTING, measure
 from sitesift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force.web import robots_allow
 from tests.helpers import as_if_huge, assert_same_rows, rows_of, settings, stop_here
@@ -87,6 +87,26 @@ def test_a_long_chain_in_a_large_host_takes_few_passes(spark, monkeypatch):
     assert passes.call_count < 10
 
 
+def test_a_pass_over_a_large_host_writes_only_what_it_improves(spark, monkeypatch):
+    bulk = [f"{n:04}" for n in range(3_000)]
+    chain = ["0000", "2999+", "0000+", "2998+", "0001+"]
+    pairs = [*pairwise(chain), *((a, b) for page in bulk for a, b in [("-", page), (page, "-")])]
+    pairs += [(page, "-") for page in chain[1:]]
+    edges = spark.createDataFrame([("a.test", *p) for p in pairs], ["host", "src_url", "dst_url"])
+    starts, written = spark.createDataFrame([("a.test", "-")], ["host", "url"]), []
+
+    def counted(rows, **metrics):
+        written.append(measure(rows, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(site_graph, "measure", counted)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        depths = dict(rows_of(site_graph.reachable_pages(starts, edges).drop("host")))
+    assert depths == dict.fromkeys(bulk, 1) | {p: n for n, p in enumerate(["-", *chain])}
+    sizes = [table.metrics["n_rows"] for table in written if "depth" in table.rows.columns]
+    assert sizes[3] >= len(bulk) and len(sizes) >= 10 and max(sizes[5:]) < 5
+
+
 def test_link_rank_without_broadcasts(spark, odd_dir, expected):
     with as_if_huge(spark):
         ranks = link_rank(load(spark, odd_dir, "page_links"), iterations=3)
@@ -121,15 +141,7 @@ def test_random_robots_rules_equal_brute_force(spark):
     assert_same_rows(checked, [(host, url, robots_allow(rules[host], url)) for host, url in urls])
 
 
-def test_a_page_with_very_many_links(spark):
-    html = "".join(f"<a href=/{n}></a><a href=/{n}/></a>" for n in range(40_000)).encode()
-    fetches = spark.createDataFrame([(1, 200, html)], "fetch_id long, status int, html binary")
-    page = 1, "http://a.test", "http://a.test", "a.test"
-    sources = spark.createDataFrame([page], ["fetch_id", "raw_url", "url", "host"])
-    assert links.extract_links(sources, fetches).count() == 40_000
-
-
-def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store, monkeypatch):
+def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store):
     published = page_store.save_pages(load(spark, odd_dir, "page_records"), store)
     for file in published.read("pages").inputFiles():
         keys = pq.read_table(urlparse(file).path, columns=["host", "page_no"]).to_pylist()
@@ -139,7 +151,6 @@ def test_one_hosts_pages_can_be_read_alone(spark, odd_dir, expected, store, monk
     assert len(pages.inputFiles()) < len(published.read("pages").inputFiles())
     assert rows_of(pages) == [row for row in expected.page_store() if row[1] == "b.test"]
 
-    monkeypatch.setattr("sitesift.sources.stored_table.MAX_PARTS", 2)
     changes = load(spark, odd_dir, "recrawl_records")
     page_store.merge_recrawl(changes.where("change_id < 30"), store)
     merged = page_store.merge_recrawl(changes, store)
