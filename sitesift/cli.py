@@ -12,7 +12,7 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.functions.pages import page_text, readable_text
 from sitesift.operators.records import cap_fields, cap_per_domain
 from sitesift.operators.visits import start_urls
-from sitesift.plans import crawling, end_to_end, indexing, page_store, searching
+from sitesift.plans import crawling, end_to_end, indexing, page_store, purging, searching
 from sitesift.queries.catalog import all_queries
 from sitesift.session import build_session
 from sitesift.sources.domain_report import read_domain_report
@@ -145,12 +145,22 @@ def host_pages(spark: SparkSession, args: Namespace) -> None:
     _deliver(page_store.host_pages(Store(spark, args.store).open(), args.host), args.output)
 
 
+@_command("store index sites robots --crawler")
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Remove from a page store and its index what the start list and robots rules now bar."""
+    purging.purge_barred_pages(
+        Store(spark, args.store),
+        Store(spark, args.index),
+        read_table(spark, args.sites, "start_sites"),
+        read_table(spark, args.robots, "robots_files"),
+        args.crawler,
+    )
+
+
 @_command("store")
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the changes of any store into its tables, and list the folders no longer needed."""
-    store = Store(spark, args.store)
-    store.compact()
-    print(*store.unused_folders(), sep="\n")
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of any store that its two newest versions do not need."""
+    print(*Store(spark, args.store).unused_folders(), sep="\n")
 
 
 @_command("store folder")

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sitesift.operators import postings
 from sitesift.operators.index import domain_stats as count_domains
 from sitesift.operators.recrawl import pages_after
-from sitesift.plans import indexing
+from sitesift.plans import indexing, purging
 from sitesift.plans.index_reports import dictionary_changes, field_summary
+from sitesift.plans.page_store import save_pages
 from sitesift.queries import inputs
-from sitesift.session import scratch_path
+from sitesift.session import run_together, scratch_path
 from sitesift.sources.domain_report import read_domain_report, write_domain_report
 from sitesift.sources.store import Store
 from sitesift.sources.tables import load
@@ -63,3 +64,14 @@ def index_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     before = indexing.build_index(inputs.pages(spark, data_dir), store)
     after = indexing.apply_recrawl(load(spark, data_dir, "recrawl_records"), store)
     return dictionary_changes(before, after)
+
+
+def purge_barred_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stored page once today's start list and robots rules are enforced."""
+    store, index = Store.scratch(spark, "pages"), Store.scratch(spark, "index")
+    pages = inputs.pages(spark, data_dir)
+    run_together(
+        spark, lambda: save_pages(pages, store), lambda: indexing.build_index(pages, index)
+    )
+    rules = load(spark, data_dir, "start_sites"), load(spark, data_dir, "robots_files")
+    return purging.purge_outcomes(*purging.purge_barred_pages(store, index, *rules))

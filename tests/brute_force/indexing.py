@@ -201,3 +201,15 @@ class Indexing:
         before, after = self.corpus().dictionary(), self.recrawled_corpus().dictionary()
         both = ((key, before.get(key, (0, 0)), after.get(key, (0, 0))) for key in before | after)
         return [(*key, old[0], new[0], old[1], new[1]) for key, old, new in both if old != new]
+
+    def purge_barred_pages(self):
+        listed, rows = {host for host, _ in self.starts()}, []
+        for page in self.table("page_records"):
+            n_postings, outcome = sum(len(set(terms(getattr(page, f)))) for f in FIELDS), "kept"
+            if page.host not in listed:
+                n_postings, outcome = 0, "unlisted"
+            elif page.url.startswith(("http://", "https://")):
+                if not self.allows(page.host, page.url):
+                    n_postings, outcome = 0, "disallowed"
+            rows.append((page.doc_id, page.host, page.url, outcome, n_postings))
+        return rows

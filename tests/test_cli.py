@@ -46,14 +46,17 @@ def test_a_recrawl_reaches_store_and_index(spark, odd_dir, expected, store, caps
     run("merge", changes, pages.root)
     run("update-index", changes, index.root, *whole)
     for updated in (pages, index):
-        run("compact", updated.root)
-        assert {len(table.parts) for table in updated.open().tables.values()} == {1}
+        run("unused", updated.root)
+        assert {len(table.folders) for table in updated.open().tables.values()} == {1}
 
     results = search_index(index, "new the_file").drop("query_id")
     assert_same_rows(results, expected.recrawled_corpus().search("new the_file"))
     run("host-pages", pages.root, "new.test")
     n_new = sum(row[1] == "new.test" for row in expected.recrawl_merge())
     assert capsys.readouterr().out.count("http://new.test") == n_new
+    rules = (table_path(odd_dir, table) for table in ("start_sites", "robots_files"))
+    run("purge", pages.root, index.root, *rules)
+    assert pages.open().read("removed").where("host = 'new.test'").count() == n_new
 
 
 def test_every_way_to_search_can_lift_the_limit_on_begun_words(spark, store, tmp_path):

@@ -9,10 +9,10 @@ from sitesift.operators.clauses import match_clauses
 from sitesift.operators.matching import match_text
 from sitesift.operators.recrawl import pages_after
 from sitesift.operators.structured import clauses_of_typed, read_queries
-from sitesift.plans import end_to_end, indexing
+from sitesift.plans import end_to_end, indexing, page_store, purging
 from sitesift.plans.searching import as_queries, search_index
 from sitesift.queries import inputs
-from sitesift.sources.store import NothingPublished
+from sitesift.sources.store import Draft, NothingPublished
 from sitesift.sources.tables import load, table_path
 from tests.helpers import assert_same_rows, plan_of, rows_of, settings, stop_here, write_table
 
@@ -35,6 +35,44 @@ def test_an_updated_index_equals_a_rebuilt_one(spark, odd_dir, store):
     assert_same_rows(*results)
 
 
+def test_a_purged_index_equals_one_of_the_kept_pages(spark, odd_dir, expected, store, monkeypatch):
+    pages, listed = load(spark, odd_dir, "page_records"), inputs.starts(spark, odd_dir)
+    outcomes = {row[0]: row[3] for row in expected.purge_barred_pages()}
+    assert set(outcomes.values()) == {"kept", "unlisted", "disallowed"}
+    kept = pages.where(pages.doc_id.isin([n for n in outcomes if outcomes[n] == "kept"]))
+    rebuilt = indexing.build_index(kept, store.child("rebuilt"), listed)
+    stores = page_store.save_pages(pages, store).store, store.child("index")
+    indexing.build_index(pages, stores[1], listed=pages)
+    rules = load(spark, odd_dir, "start_sites"), load(spark, odd_dir, "robots_files")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "delete", stop_here)
+        purging.purge_barred_pages(*stores, *rules)
+    for _ in range(2):
+        stored, indexed = purging.purge_barred_pages(*stores, *rules)
+        assert_same_rows(purging.purge_outcomes(stored, indexed), expected.purge_barred_pages())
+    for table in TABLES:
+        assert_same_rows(indexed.read(table), rows_of(rebuilt.read(table)))
+    reports = (version.attachment(indexing.DOMAIN_REPORT) for version in (indexed, rebuilt))
+    assert len(set(map(store.files.read_text, reports))) == 1
+    numbered = [row for row in expected.page_store() if outcomes[row[0]] == "kept"]
+    assert_same_rows(stored.read("pages"), numbered)
+    assert_same_rows(stored.read("numbers"), rows_of(pages.groupBy("host").count()))
+
+
+def test_an_open_index_keeps_its_version_and_can_be_cached(spark, odd_dir, expected, store):
+    pages = load(spark, odd_dir, "page_records")
+    opened = indexing.index_of(indexing.build_index(pages, store))
+    indexing.build_index(pages.limit(0), store)
+    with opened.cached() as index:
+        for text in ("walrus", "+walrus"):
+            results = search_index(index, text, syntax=True)
+            assert "InMemoryTableScan" in plan_of(results)
+            assert_same_rows(results.drop("query_id"), expected.corpus().search("walrus"))
+    assert "InMemoryTableScan" not in plan_of(search_index(opened, "walrus"))
+    assert search_index(store, "walrus").isEmpty()
+
+
 def test_a_stopped_rebuild_leaves_the_old_index(spark, odd_dir, expected, store, monkeypatch):
     with pytest.raises(NothingPublished):
         search_index(store, "walrus")
