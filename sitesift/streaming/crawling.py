@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitesift.functions.pages import response_verdict
 from sitesift.limits import CRAWLER_NAME, MAX_VISITS_PER_HOST
 from sitesift.operators import visits
 from sitesift.operators.links import link_targets
 from sitesift.operators.numbering import number_rows
 from sitesift.operators.robots import allowed_urls, robots_rules, rule_books
 from sitesift.plans.page_store import apply_changes
-from sitesift.scaling import lookup_join, materialize
+from sitesift.scaling import Measured, key_join, lookup_join, measure
 from sitesift.session import run_together
 from sitesift.sources.store import Draft, Store
 from sitesift.streaming.runner import first_arrivals, publish_batches
@@ -22,32 +23,82 @@ from sitesift.streaming.runner import first_arrivals, publish_batches
 def stream_ingest(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``pages`` current with each URL's visit, and put all other fetches in ``rejects``.
 
-    The table ``visits`` is the stream's memory. A late fetch with a lower id takes over its
-    URL, and the page of the visit that it displaces is withdrawn.
+    The visited set is the stream's state, so a batch finds its visits without reading any stored
+    table, and only appends. The exception is a late fetch with a lower id, which takes over its
+    URL: the folder that holds the page of the displaced visit is then written anew without it.
     """
-    return publish_batches(fetches, store, _ingest_batch, every)
-
-
-def _ingest_batch(draft: Draft, fetches: DataFrame) -> None:
-    log = visits.fetch_log(fetches).select(visits.TRIAGE_COLUMNS)
-    earlier = log.limit(0)
-    if draft.has("visits"):
-        log = materialize(log)
-        urls = log.select("url").distinct()
-        earlier = materialize(lookup_join(draft.read("visits"), urls, ["url"], "left_semi"))
-        log = log.unionByName(earlier).distinct()
-    outcomes = materialize(visits.triage(log, budget=None))
-    new_visits = visits.visits_among(outcomes).join(earlier, "fetch_id", "left_anti")
-    pages = visits.to_pages(visits.stored_fetches(new_visits), fetches)
-    pages = pages.select("url", "host", "doc_id", "title", "body")
-    # Few visits are ever displaced, which keeps the keys that readers must filter out few too.
-    displaced = earlier.join(new_visits.select("url"), "url", "left_semi")
+    both = fetches.unionByName(_news_of_fetches(fetches), allowMissingColumns=True)
+    return publish_batches(both, store, _ingest_batch, every)
+
+
+def _news_of_fetches(fetches: DataFrame) -> DataFrame:
+    """``fetch_id, news``: what the state knows of the ids and the URLs that a batch has.
+
+    An id tells whether it is new. A URL names its visit, and the first one that it had if that is
+    another. This is an aggregation, so a task sends on one row however often it sees a key.
+    """
+    log = visits.normalize_urls(fetches.withColumn("verdict", response_verdict(F.col("html"))))
+    # In a stream, the current time is that of the batch, and a replayed batch keeps it.
+    reports = log.select(
+        *visits.TRIAGE_COLUMNS,
+        F.current_timestamp().alias("batch_time"),
+        F.explode(F.lit([False, True])).alias("of_url"),
+    ).where(~F.col("of_url") | visits.succeeded())
+    visit = F.when(F.col("of_url"), F.struct(*visits.TRIAGE_COLUMNS)).alias("visit")
+    keys = F.expr("if(of_url, url, NULL) AS page"), F.expr("if(of_url, NULL, fetch_id) AS id")
+    states = reports.groupBy(*keys).agg(
+        F.min("fetch_id").alias("fetch_id"),
+        F.min(F.struct("batch_time", visit)).alias("first"),
+        F.max("batch_time").alias("last_time"),
+    )
+    news = F.struct(
+        F.expr("page IS NULL AND first.batch_time = last_time AS is_new"),
+        F.expr("page IS NOT NULL AS is_visit"),
+        F.expr("if(first.visit.fetch_id > fetch_id, first.visit, NULL) AS displaced"),
+    )
+    return states.select("fetch_id", news.alias("news"))
+
+
+def _ingest_batch(draft: Draft, batch: DataFrame) -> None:
+    fetches = batch.where("news IS NULL").drop("news")
+    news = batch.where("news IS NOT NULL").groupBy("fetch_id").agg(
+        *(F.max(f"news.{name}").alias(name) for name in ("is_new", "is_visit", "displaced"))
+    )
+    arrivals = visits.fetch_log(fetches).join(news.where("is_new"), "fetch_id")
+    judged = measure(
+        arrivals.select(*visits.TRIAGE_COLUMNS, visits.outcome_of(F.col("is_visit")), "displaced"),
+        n_late=F.count("displaced"),
+    )
+    outcomes = judged.rows.drop("displaced")
+    if judged.metrics["n_late"]:
+        displaced = _take_over(draft, judged.where("displaced IS NOT NULL"))
+        outcomes = outcomes.union(displaced.withColumn("outcome", F.lit("repeat")))
+    pages = visits.to_pages(visits.stored_fetches(outcomes), fetches)
+    run_together(
+        draft.spark,
+        lambda: draft.append("pages", pages.select("url", "host", "doc_id", "title", "body")),
+        lambda: draft.append("rejects", visits.dropped_fetches(outcomes)),
+    )
+
+
+def _take_over(draft: Draft, late: Measured) -> DataFrame:
+    """Withdraw the visits that ``late`` ones displace, and return them.
+
+    The state has each URL's first visit. The few that followed it are kept in ``late_visits``.
+    """
+    earlier = late.rows.select("displaced.*")
+    if draft.has("late_visits"):
+        again = key_join(draft.read("late_visits"), late.select("url"), "url", "left_semi")
+        earlier = earlier.unionByName(again)
+    lowest = earlier.groupBy("url").agg(F.min(F.struct(*visits.TRIAGE_COLUMNS)).alias("visit"))
+    displaced = measure(lowest.select("visit.*"))
     run_together(
         draft.spark,
-        lambda: draft.upsert("pages", pages, ["url"], replaces=displaced),
-        lambda: draft.upsert("visits", new_visits.drop("outcome"), ["url"], replaces=displaced),
-        lambda: draft.upsert("rejects", visits.dropped_fetches(outcomes), ["fetch_id"]),
+        lambda: draft.delete("pages", displaced.select(F.col("fetch_id").alias("doc_id"))),
+        lambda: draft.delete("rejects", displaced.ids("fetch_id")),
+        lambda: draft.append("late_visits", late.rows.select(visits.TRIAGE_COLUMNS)),
     )
+    return displaced.rows
 
 
 def stream_visit_budget(
@@ -120,7 +171,7 @@ def stream_frontier(
 def stream_recrawl(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep a page store current, in whatever order the changes come. Fails if there is none.
 
-    A batch reads only the ids and numbers of the stored pages, never their text.
+    Each batch writes the pages anew, so let batches be few and large.
     """
     store.open()
     return publish_batches(changes, store, partial(apply_changes, by_value=False), every)

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitesift.sources.files import scratch_folder
+from sitesift.sources.files import Files, scratch_folder
 from sitesift.sources.store import Draft, Store
 from sitesift.sources.tables import spread_scan
 
+# Below this much a core, a batch is dealt out anew, as its files may be very uneven.
+_SMALL_BATCH_BYTES = 4 << 20
+
 
 def publish_batches(
     stream: DataFrame,
@@ -38,8 +41,7 @@ def publish_batches(
             # Computing the batch advances the stream's state, so do it once, even on a replay.
             batch.write.parquet(staged)
             if batch_id > draft.notes.get("batch_id", -1):
-                rows = spark.read.schema(batch.schema).parquet(staged)
-                apply_batch(draft, spread_scan(rows, staged))
+                apply_batch(draft, _spread(spark.read.schema(batch.schema).parquet(staged), staged))
                 draft.publish(stream_id=stream_id, batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -52,6 +54,13 @@ def publish_batches(
     )
 
 
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if Files(rows.sparkSession, path).size(path) < cores * _SMALL_BATCH_BYTES:
+        return rows.repartition(cores, rows.columns[0])
+    return spread_scan(rows, path)
+
+
 def first_arrivals(stream: DataFrame, key: list[str], *summaries: Column) -> DataFrame:
     """Each ``key`` in the batch in which it first arrives, with that batch's ``summaries``.
 
