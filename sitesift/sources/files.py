@@ -73,6 +73,17 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """``name, is_folder`` of all that is right in a folder, fetched page by page."""
+        found = self._fs.listStatusIterator(self._path(folder))
+        while found.hasNext():
+            status = found.next()
+            yield status.getPath().getName(), status.isDirectory()
+
+    def settings(self) -> dict[str, str]:
+        """What another process must know to reach the same file systems."""
+        return dict(self._conf.getValByRegex(r"^(fs|dfs|hadoop\.security)\."))
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file that matches a pattern, without fetching all the names."""
         found = self._fs.globStatus(self._path(pattern))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sitesift.operators import records
 from sitesift.plans import end_to_end, indexing, page_store
 from sitesift.plans.index_reports import domain_summary
+from sitesift.sources import record_folders
+from sitesift.sources.paged_listing import folder_lister
 from sitesift.sources.record_folders import WORK_FOLDER, list_record_folder, read_record_folder
 from sitesift.sources.store import NothingPublished, Store
 from sitesift.sources.tables import SCHEMAS, load
@@ -79,6 +81,26 @@ def test_indexing_a_folder(tmp_path, store):
     )
 
 
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    names = [f"big.test/{n}.rec" for n in range(500)]
+    names += ["a [b].test/é 2025-03-01 10:00 x", "a [b].test/deep/two\nlines", "c.test/_0", "stray"]
+    for name in names:
+        (tmp_path / "a crawl" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "a crawl" / name).touch()
+    (tmp_path / "a crawl" / "empty.test").mkdir()
+    # Only Hadoop can open this mount table, and only with the session's settings.
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.records.link./mounted", f"file:{tmp_path}")
+    root = "viewfs://records/mounted/a crawl"
+
+    monkeypatch.setattr(record_folders, "_NAMES_PER_BATCH", 3)
+    folders = ["big.test", "a [b].test", "a [b].test/deep", "c.test", "empty.test"]
+    wanted = [(name, name in folders) for name in names + folders]
+    assert_same_rows(list_record_folder(spark, root), wanted)
+    with pytest.raises(OSError, match="could not list"):
+        list(folder_lister(spark, root)(["gone.test"]))
+
+
 def test_only_valid_files_count_towards_the_domain_limit(spark, odd_dir, expected, store):
     published = indexing.index_record_files(
         load(spark, odd_dir, "record_files"), store, max_pages=5
