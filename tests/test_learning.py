@@ -99,6 +99,10 @@ def test_related_terms_are_the_nearest_by_brute_force_cosine(spark, rows_per_tas
         wanted += [(term, rank, terms[n], cosines[n]) for rank, n in enumerate(nearest, 1)]
     with settings(spark, {ROWS_PER_TASK_SETTING: str(rows_per_task)}):
         assert_same_rows(thesaurus.related_terms(docs), wanted)
+        asked = {row[0] for row in wanted[::25]} | {"unheard"}
+        only = spark.createDataFrame([(term,) for term in asked], "term string")
+        theirs = [row for row in wanted if row[0] in asked]
+        assert_same_rows(thesaurus.related_terms(docs, only=only), theirs)
 
 
 def test_a_term_seen_once_is_widened_and_no_search_loses_results(spark, tmp_path):
