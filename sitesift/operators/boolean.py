@@ -35,6 +35,8 @@ _RANKED = ["search_id", "rank", "doc_id", "score"]
 _LOOKUP_COST = 4
 # An open search tries this many times k documents first, and this many times more in each retry.
 _FIRST_TRY, _GROWTH = 8, 32
+# Trying this many documents in all costs less than any retry, so a few open searches share them.
+_FREE_TRIES = 4_096
 
 
 def any_of(index: Index, clauses: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -87,7 +89,8 @@ def boolean_search(
     settled once its k-th result beats all that was left out, and the rest are tried with more.
     """
     searches, settled = _Searches.of(index, clauses, bm25, expansions, k), []
-    n_first, prune = _FIRST_TRY * k, searches.lookups.n_tasks >= WORTHWHILE_TASKS
+    n_first = max(_FIRST_TRY * k, _FREE_TRIES // max(searches.n_constants, 1))
+    prune = searches.lookups.n_tasks >= WORTHWHILE_TASKS
     while True:
         n_tried = n_first if n_first <= rows_per_task(clauses) else None
         outlines = searches.outlines(n_tried, prune)
@@ -154,12 +157,14 @@ class _Searches:
     slots: DataFrame
     trees: DataFrame
     bm25: Bm25
+    n_constants: int
 
     @staticmethod
     def of(
         index: Index, clauses: DataFrame, bm25: Bm25, expansions: int | None, k: int = 0
     ) -> "_Searches":
-        clauses = measure(clauses).gathered().rows
+        listed = measure(clauses, n_constants=F.expr("count_if(kind = 'all')"))
+        clauses = listed.gathered().rows
         lookups = leaves.resolve_clauses(index, clauses, expansions)
         # A phrase is only where its rarest whole token is. A window spans one word or phrase.
         single = F.expr("if(in_phrase, '', term)")
@@ -184,7 +189,7 @@ class _Searches:
             .agg(F.sort_array(F.collect_list("clause")), F.collect_list("size"))
             .toDF("search_id", "clauses", "sizes")
         )
-        return _Searches(index.docs, lookups, slots, trees, bm25)
+        return _Searches(index.docs, lookups, slots, trees, bm25, listed.metrics["n_constants"])
 
     def only(self, ids: Measured) -> "_Searches":
         return replace(self, trees=key_join(self.trees, ids, "search_id", "left_semi"))

@@ -25,7 +25,7 @@ EVERY = {"all": 1, "half": 2, "third": 3, "tenth": 10, "rare": 97, "rarer": 388}
 def corpus(spark, tmp_path_factory):
     def body(n):
         words = [word for word, step in EVERY.items() if n % step == 0] + [f"w{n % 1_000}"]
-        return " ".join(words + ["early"] * (n < 700) + ["pad"] * (n % 7))
+        return " ".join(words + ["early"] * (n < 1_500) + ["pad"] * (n % 7))
 
     folder = tmp_path_factory.mktemp("boolean")
     pages = [(n, "a.test", f"http://a.test/{n:04}", "", body(n)) for n in range(N_DOCS)]
