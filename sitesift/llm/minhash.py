@@ -90,7 +90,8 @@ class MinHasher:
         """The lowest ``label`` that each row reaches over confirmed links within the block.
 
         Rows with equal labels are known to be connected, and are not compared. So a block of
-        near copies costs about one comparison of full sets for each row.
+        near copies costs about one comparison of full sets for each row. Pages that only share a
+        template cost next to none, since each has too many shingles that no other row has.
         """
         labels, sets = block["label"].to_numpy().copy(), None
         signatures = self.signature_matrix(block["signature"])
@@ -98,6 +99,8 @@ class MinHasher:
         order = np.argsort(-block["centrality"].to_numpy(), kind="stable")
         for done, row in enumerate(order[:-1], 1):
             others = order[done:][labels[order[done:]] != labels[row]]
+            if sets:
+                others = sets.within_reach(row, others, self._threshold)
             others = others[self.look_alike(signatures[others], signatures[row])]
             if len(others):
                 sets = sets or _SetTable(list(self.shingle_sets(block["text"])))
@@ -114,6 +117,13 @@ class _SetTable:
         self._starts = offsets_of(self._sizes)
         distinct, self._members = np.unique(np.concatenate(sets), return_inverse=True)
         self._marked = np.zeros(len(distinct), bool)
+        has_company = (np.bincount(self._members) > 1)[self._members]
+        self._n_shareable = np.diff(offsets_of(has_company)[self._starts])
+
+    def within_reach(self, row: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """Those of ``others`` that could be ``similar``, by their sizes and unique members."""
+        at_most = np.minimum(self._n_shareable[row], self._n_shareable[others])
+        return self._sharing_enough(row, others, at_most, threshold)
 
     def similar(self, row: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Those of ``others`` whose Jaccard similarity with ``row`` is at least ``threshold``."""
@@ -123,5 +133,10 @@ class _SetTable:
             hits = self._marked[self._members[ranges(self._starts[others[part]], sizes[part])]]
             shared[part] = np.diff(offsets_of(hits)[offsets_of(sizes[part])])
         self._marked[own] = False
-        unions = np.maximum(len(own) + sizes - shared, 1)
+        return self._sharing_enough(row, others, shared, threshold)
+
+    def _sharing_enough(
+        self, row: int, others: np.ndarray, shared: np.ndarray, threshold: Fraction
+    ) -> np.ndarray:
+        unions = np.maximum(self._sizes[row] + self._sizes[others] - shared, 1)
         return others[shared * threshold.denominator >= threshold.numerator * unions]
