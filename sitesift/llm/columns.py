@@ -1,5 +1,7 @@
 """Adding computed columns to a table of documents."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -29,6 +31,26 @@ def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return docs.select(*other_columns(docs, names).values(), fields_of(struct))
 
 
+def map_batches(
+    rows: DataFrame,
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` whose tasks end by giving their freed memory back to the system.
+
+    A Python worker outlives its task. It would otherwise keep the peak of every operator that it
+    has run, and that twice, since Arrow and numpy do not share an allocator.
+    """
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return rows.mapInArrow(run_and_release, schema)
+
+
 def annotate(
     docs: DataFrame, describe: Callable[[pa.Array], Sequence], schema: str, text: str = "text"
 ) -> DataFrame:
@@ -50,5 +72,5 @@ def annotate(
                 columns = map(pa.array, describe(texts), types)
                 yield pa.record_batch([*batch[part].columns, *columns], names)
 
-    result = rows.mapInArrow(run, StructType([*rows.schema, *added]))
+    result = map_batches(rows, run, StructType([*rows.schema, *added]))
     return result.toDF(*kept, *added.names)

@@ -49,9 +49,9 @@ def find_benchmark_items(
     their random-walk embedding with the item. Verbatim copies always do, copies at the edit
     limit with probability ``recall``, and each is verified by exact edit distance.
 
-    Every row is kept and judged alone, whatever its length. A null or empty text is clean.
-    In scripts without spaces, each letter is a word. Items of fewer than
-    ``min_words`` words match only word for word. Those with no word or just one short word are
+    Every row is kept and judged alone, whatever its length, so an empty table gives an empty one.
+    A null or empty text is clean. In scripts without spaces, each letter is a word. Items of fewer
+    than ``min_words`` words match only word for word. Those with no word or one short word are
     unusable, and counted in a warning. Items without an id are ignored, and repeats count once.
 
     A benchmark of up to ``index_bytes`` of text is indexed once and sent to every task, and

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sitesift.llm.columns import map_batches
 from sitesift.session import shuffle_width
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
@@ -116,7 +117,7 @@ def map_groups(
             yield joined(results)
 
     dealt = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key)
-    return dealt.mapInArrow(run, schema)
+    return map_batches(dealt, run, schema)
 
 
 def _consecutive_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -53,6 +53,7 @@ def find_near_duplicates(
     A null, empty or blank text has an empty set and is linked with nothing. Rows that share an
     id are one document, linked through each of its texts, and each gets its row. A row without
     an id is linked with nothing, has no component and is not kept. Other columns are ignored.
+    A very long text is compared whole, and an empty table gives an empty one.
     """
     hasher = MinHasher(shingle_words, threshold, n_bands, band_size)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -93,6 +94,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     if not surplus.metrics["n_repeated"]:
         return single
     repeated = key_join(docs, surplus.where("kept").select("doc_id"), "doc_id", "left_semi")
+    # Spark keeps only each task's own first row of an id before it shuffles them.
     place = unused_name(docs)
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     firsts = repeated.withColumn(place, number).where(F.col(place) == 1).drop(place)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from sitesift.functions.expressions import batch_udf
 from sitesift.llm.arrays import mix, text_slices
+from sitesift.llm.columns import map_batches
 from sitesift.llm.piece_lattice import Lattice, gumbel_top_k
 from sitesift.llm.piece_vocabulary import PieceVocabulary
 from sitesift.llm.tokenizer_files import read_tokenizer
@@ -39,7 +40,8 @@ def sample_segmentations(
 
     The draw depends only on ``seed``, ``doc_id`` and the text, so retried tasks and repeated
     rows give the same samples. A null id is a key like any other. A text with fewer
-    segmentations gives all of them; a null or empty one gives one without pieces.
+    segmentations gives all of them; a null or empty one gives one without pieces, and an empty
+    table no rows. A very long text is encoded whole, though slowly if it has no spaces.
     """
     if n_samples < 1:
         raise ValueError("n_samples must be at least 1")
@@ -56,7 +58,7 @@ def sample_segmentations(
 
     doc_id = F.col("doc_id").cast("long")
     keyed = docs.select(doc_id, "text", F.xxhash64(doc_id, F.lit(seed)).alias("key"))
-    return keyed.mapInArrow(run, _SAMPLES)
+    return map_batches(keyed, run, _SAMPLES)
 
 
 def decode_pieces(

@@ -63,7 +63,8 @@ def apply_quality_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFra
 
     ``base_failed`` marks texts of under 50 words, null and empty ones among them, and texts
     that are more than half repetition. For the others, ``rejected_by`` is the first learned
-    rule that holds. ``kept`` means neither applies. Every row is judged alone.
+    rule that holds. ``kept`` means neither applies. Every row is judged alone, whatever its
+    length, so an empty table gives an empty one.
     """
     failed = _fails_fixed_rules()
     rejected_by = F.when(~failed, first_matching_rule(rules, rule_features()))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.llm.arrays import Words, bytes_of, hash_strings, mix, run_hashes, text_slices
-from sitesift.llm.columns import annotate
+from sitesift.llm.columns import annotate, map_batches
 
 ACCEPT_FROM = 0.7
 
@@ -82,7 +82,7 @@ def score_quality(
     cosine. References that tie with the last one vote too. It depends on the whole text and on
     nothing else, so repeated rows score alike. A null or blank text scores 0. A model without
     references has nothing against any other text, and scores it 1. Columns named ``score`` or
-    ``predicted`` are replaced.
+    ``predicted`` are replaced, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
@@ -143,7 +143,7 @@ def _latent_projection(docs: DataFrame, n_dimensions: int) -> np.ndarray:
 
     schema = "term long, sums array<long>"
     totals = np.zeros((_N_TERMS, _N_TERMS + 2))
-    per_task = docs.select("text").mapInArrow(sums, schema)
+    per_task = map_batches(docs.select("text"), sums, schema)
     for row in per_task.groupBy("term").applyInArrow(merged, schema).collect():
         totals[row.term] = row.sums
     products, frequencies, n_docs = totals[:, :-2], totals[:, -2], totals[:, -1]

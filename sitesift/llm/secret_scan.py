@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.llm.arrays import text_slices
-from sitesift.llm.columns import annotate
+from sitesift.llm.columns import annotate, map_batches
+from sitesift.llm.spans import MASK, cover
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "novel")
@@ -110,7 +111,7 @@ def learn_identifiers(docs: DataFrame, n_words: int = 2_000, text: str = "text")
                 words = [word for value in relevant.to_pylist() for word in _name_parts(value)]
                 yield pa.record_batch({"word": pa.array(words, pa.string())})
 
-    counts = docs.select(text).mapInArrow(parts, "word string").groupBy("word").count()
+    counts = map_batches(docs.select(text), parts, "word string").groupBy("word").count()
     commonest = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(n_words)
     return [row.word for row in commonest.collect()]
 
@@ -167,6 +168,27 @@ def find_secrets(
     return annotate(docs, lambda texts: [scan(texts)], schema, text)
 
 
+def mask_secrets(
+    docs: DataFrame,
+    identifiers: Sequence[str] = (),
+    sensitivity: Sensitivity = Sensitivity(),
+    mask: str = MASK,
+) -> DataFrame:
+    """Put ``mask`` in place of the values of ``find_secrets``, in the same pass over ``text``.
+
+    Adds or replaces ``masked``, which tells whether there were any. Other texts stay as they are.
+    """
+    scan = _scanner(identifiers, sensitivity)
+
+    def describe(texts: pa.Array) -> list:
+        values = ([(start, end) for _, _, end, start, *_ in spans] for spans in scan(texts))
+        return [[cover(t.as_py(), own, mask) if own else None for t, own in zip(texts, values)]]
+
+    return annotate(docs, describe, "masked string").withColumns(
+        {"text": F.coalesce("masked", "text"), "masked": F.isnotnull("masked")}
+    )
+
+
 def _scanner(identifiers: Sequence[str], sensitivity: Sensitivity) -> Callable[[pa.Array], list]:
     dictionary = _dictionary([*reversed(identifiers), *COMMON_IDENTIFIERS])
 

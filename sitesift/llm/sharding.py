@@ -37,7 +37,8 @@ def assign_shards(
 
     Every row gets a slot of its own, repeated rows and those without an id too. A null or
     negative size counts as 0. Repeated links, loops, and links with a null or unknown end are
-    ignored. Columns named ``shard`` or ``slot`` are replaced.
+    ignored. Columns named ``shard`` or ``slot`` are replaced, and an empty table gives an empty
+    one. Sweeps stop once nobody may move, or else after ``max_sweeps`` with more links cut.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

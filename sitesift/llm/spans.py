@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.expressions import batch_udf
 
+MASK = "[REDACTED]"
+
 
 def span_list(spans: Column) -> Column:
     """The spans as one text, ``kind:start:end`` with commas between."""
@@ -39,23 +41,25 @@ def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def redact(found: DataFrame, start: str = "start", mask: str = "[REDACTED]") -> DataFrame:
-    """Replace each of a row's ``spans`` in its ``text`` by ``mask``, from the field ``start`` on.
+def cover(text: str, spans: Iterable[tuple[int, int]], mask: str = MASK) -> str:
+    """A text with ``mask`` in place of each span. Overlapping spans share one."""
+    parts, done = [], 0
+    for start, end in sorted(spans):
+        if not parts or start > done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
 
-    Overlapping spans share one mask, and a text without spans stays as it is, even if null.
-    """
 
-    def cover(value: str, spans: Iterable[tuple[int, int]]) -> str:
-        parts, done = [], 0
-        for first, end in sorted(spans):
-            if not parts or first > done:
-                parts += [value[done:first], mask]
-            done = max(done, end)
-        return "".join(parts) + value[done:]
+def redact(found: DataFrame, start: str = "start", mask: str = MASK) -> DataFrame:
+    """``cover`` each of a row's ``spans`` in its ``text``, from the field ``start`` on.
+
+    A text without spans stays as it is, even if null.
+    """
 
     def run(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
         rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
-        return [value and cover(value, zip(a, b)) for value, a, b in rows]
+        return [value and cover(value, zip(a, b), mask) for value, a, b in rows]
 
     # Texts without spans, which are nearly all, are not sent to Python.
     affected = F.when(F.size("spans") > 0, F.col("text"))

@@ -16,8 +16,7 @@ from sitesift.llm.labels import training_labels
 from sitesift.llm.near_duplicates import drop_near_duplicates
 from sitesift.llm.piece_sampling import sample_segmentations
 from sitesift.llm.quality_voting import fit_quality_model, score_quality
-from sitesift.llm.secret_scan import find_secrets, learn_identifiers
-from sitesift.llm.spans import redact
+from sitesift.llm.secret_scan import learn_identifiers, mask_secrets
 from sitesift.llm.tokenizer_files import installed_tokenizer
 from sitesift.sources.tables import load, table_path
 
@@ -71,11 +70,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Every row stays, and those without a secret are unchanged.
     """
-    masked = redact(find_secrets(docs, learn_identifiers(docs)), start="value_start")
+    masked = mask_secrets(docs, learn_identifiers(docs))
     if "n_chars" not in docs.columns:
         return masked
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    corrected = F.when(F.size("spans") > 0, n_chars).otherwise(F.col("n_chars"))
+    corrected = F.when(F.col("masked"), n_chars).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", corrected)
 
 

@@ -24,7 +24,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     ``tokenizer_path`` is the JSON file of a byte-level BPE tokenizer. Counts equal the length
     of the ``tokenizers`` library's encoding without added special tokens: a special string in
     the text is one token, and nothing is truncated. A null or empty text has 0 of both. Every
-    row is kept and counted alone, and even one endless word takes linear time.
+    row is kept and counted alone, so an empty table gives an empty one, and even one endless
+    word takes linear time.
     """
     spark = docs.sparkSession
     definition = bpe.read_byte_bpe(read_tokenizer(spark, tokenizer_path).decode())

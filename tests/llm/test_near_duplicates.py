@@ -69,6 +69,10 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
     assert_same_rows(connected_components(table), wanted)
 
 
+def test_an_empty_table_gives_an_empty_one(spark):
+    assert find_near_duplicates(docs_of(spark, [])).isEmpty()
+
+
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         find_near_duplicates(docs_of(spark, []), threshold=80)

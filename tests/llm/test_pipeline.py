@@ -10,7 +10,7 @@ from sitesift.llm.piece_sampling import decode_pieces
 from sitesift.llm.tokenizer_files import installed_tokenizer
 from sitesift.scaling import materialize_table
 from sitesift.sources.tables import table_path
-from tests.helpers import assert_same_rows, rows_of, write_table
+from tests.helpers import assert_same_rows, plan_of, rows_of, write_table
 from tests.llm.corpora import ODD_ROWS, docs_of, edited, prose
 
 ITEM = prose("item", 30)
@@ -52,6 +52,24 @@ def test_each_stage_takes_effect_and_passes_every_column_on(spark, data_dir):
     assert set(rows_of(decoded.select("doc_id", "text"))) == set(survivors[-1])
 
 
+def test_each_later_stage_meets_the_odd_rows_itself(spark, data_dir):
+    docs = docs_of(spark, ODD_ROWS, "masked")
+    survivors = {
+        stages.keep_one_of_each_group: ODD_ROWS[:-2],
+        stages.drop_benchmark_leaks: ODD_ROWS,
+        stages.redact_secrets: ODD_ROWS,
+    }
+    for stage, kept in survivors.items():
+        assert_same_rows(stage(spark, docs, data_dir), [(*row, "kept aside") for row in kept])
+    encoded = stages.encode_pieces(spark, docs, data_dir).where("sample = 0")
+    assert_same_rows(encoded.select("doc_id", "round_trip"), [(n, True) for n, _ in ODD_ROWS])
+
+
+def test_secrets_are_masked_in_one_python_pass(spark, data_dir):
+    plan = plan_of(stages.redact_secrets(spark, docs_of(spark, [SECRET]), data_dir))
+    assert plan.count("Arrow") == 1
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir):
     write_table(table_path(data_dir, "documents"), "documents", [])
     assert corpus_pipeline.run(spark, data_dir).count() == 0
