@@ -35,7 +35,17 @@ def test_equals_brute_force_without_broadcasts(name, spark, odd_dir, expected):
 
 
 @pytest.mark.parametrize(
-    "name", ["fetch_to_search", "field_stats", "domain_report_json", "learn_field_weights"]
+    "name",
+    [
+        "fetch_to_search",
+        "field_stats",
+        "domain_report_json",
+        "learn_field_weights",
+        "boolean_search",
+        "all_of",
+        "match_phrase",
+        "extract_links",
+    ],
 )
 def test_empty_tables(name, spark, tmp_path):
     for table in SCHEMAS:
