@@ -6,6 +6,7 @@ the next rule is learned from the rest. Each step collects only a histogram of f
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -53,6 +54,9 @@ def learn_rules(
     and a boolean ``for_pruning``. Learning stops at the first rule that covers fewer than
     ``min_support`` targets or is less precise than ``min_precision``. Of equally good
     conditions, the one with the widest gap around its threshold wins, then the last by name.
+
+    ``max_rules`` and ``max_conditions`` keep the list readable. A warning says if either ended the
+    learning, so that a longer list might pick out more targets.
     """
     columns = {name: F.col(name) for name in features}
     rules: list[Rule] = []
@@ -63,8 +67,12 @@ def learn_rules(
             break
         rule, hits, misses = _prune(uncovered, grown, columns)
         if hits < min_support or hits < min_precision * (hits + misses):
+            if hits >= min_support and len(rule) == max_conditions:
+                warnings.warn(f"a rule was imprecise at {max_conditions=}", stacklevel=2)
             break
         rules.append(rule)
+    else:
+        warnings.warn(f"learning stopped at {max_rules=}", stacklevel=2)
     return rules
 
 

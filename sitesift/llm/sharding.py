@@ -6,6 +6,8 @@ of their neighbours, and quotas between shards decide who may move. Documents wi
 placed last, and fill the shards up to one level.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ def assign_shards(
     Every row gets a slot of its own, repeated rows and those without an id too. A null or
     negative size counts as 0. Repeated links, loops, and links with a null or unknown end are
     ignored. Columns named ``shard`` or ``slot`` are replaced, and an empty table gives an empty
-    one. Sweeps stop once nobody may move, or else after ``max_sweeps`` with more links cut.
+    one. Sweeps stop once nobody may move. If documents still moved in the last of ``max_sweeps``,
+    a warning says so: the shards are as even, but more sweeps may cut fewer links.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -115,6 +118,8 @@ def _propagate(
             moved = placed.join(_admitted(wishes, quotas), "doc_id", "left")
             shard = F.coalesce("target", "shard").alias("shard")
             placed = keep_placed(moved.select("doc_id", "size", "degree", shard))
+        else:
+            warnings.warn(f"shards had not settled after max_sweeps={max_sweeps}", stacklevel=3)
         return materialize_table(placed)
 
 

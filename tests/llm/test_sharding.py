@@ -1,7 +1,12 @@
 import random
 import zlib
+from collections import Counter
 
-from sitesift.llm import queries
+import numpy as np
+import pytest
+import xxhash
+
+from sitesift.llm import queries, sharding
 from sitesift.llm.sharding import assign_shards
 from sitesift.sources.tables import table_path
 from tests.brute_force.common import grouped
@@ -45,6 +50,57 @@ def test_a_graph_without_spare_documents_is_cut_less_and_stays_even(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.2 * len(links)
 
 
+def draw(doc_id, *sweep):
+    """Spark's ``xxhash64`` of a long and, if given, an int."""
+    state = 42
+    for value, width in zip((doc_id, *sweep), (8, 4)):
+        state = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), state)
+    return state - (state >> 63 << 64)
+
+
+def swept(shard, size, neighbours, sweep, n_shards, limits):
+    """Each document's shard after one sweep, worked out one document at a time."""
+    rank, queues = {n: (len(own), draw(n, sweep)) for n, own in neighbours.items()}, {}
+    for n, own in neighbours.items():
+        votes = Counter(shard[m] for m in own)
+        offers = [(votes[shard[m]], rank[m], shard[m]) for m in own if rank[m] > rank[n]]
+        n_votes, (degree, _), target = max(offers, default=(0, rank[n], None))
+        if (gain := n_votes - votes[shard[n]]) > 0:
+            place = (-gain.bit_length(), degree.bit_length(), draw(n), n)
+            queues.setdefault((shard[n], target), []).append(place)
+    wanted = np.zeros((n_shards, n_shards))
+    for pair, queue in queues.items():
+        wanted[pair] = sum(size[n] for *_, n in queue)
+    loads = np.bincount(list(shard.values()), [size[n] for n in shard], n_shards)
+    quotas, after = sharding._quotas(wanted, loads, *limits), dict(shard)
+    assert (quotas < wanted).any() and (loads + quotas.sum(0) - quotas.sum(1) < limits[1] + 1).all()
+    for pair, queue in queues.items():
+        n_bytes = 0
+        for *_, n in sorted(queue):
+            if (n_bytes := n_bytes + size[n]) <= quotas[pair]:
+                after[n] = pair[1]
+    return after
+
+
+def test_sweeps_under_tight_quotas_equal_moving_documents_one_by_one(spark):
+    chance, neighbours = random.Random(2), {}
+    for a, b in (chance.sample(range(n // 12 * 12, n // 12 * 12 + 14), 2) for n in range(600)):
+        neighbours.setdefault(a, set()).add(b)
+        neighbours.setdefault(b, set()).add(a)
+    shard, size = {n: n % 3 for n in neighbours}, {n: 1 + n % 7 for n in neighbours}
+    limits = (0.99 * sum(size.values()) / 3, 1.01 * sum(size.values()) / 3)
+    nodes = [(n, size[n], len(own), shard[n]) for n, own in neighbours.items()]
+    placed = spark.createDataFrame(nodes, "doc_id long, size long, degree long, shard int")
+    links = [(n, m) for n, own in neighbours.items() for m in own]
+    edges = spark.createDataFrame(links, "doc_id long, neighbour long")
+    with pytest.warns(UserWarning, match="max_sweeps=2"):
+        settled = sharding._propagate(placed, edges, 3, limits, max_sweeps=2)
+    for sweep in range(2):
+        shard = swept(shard, size, neighbours, sweep, 3, limits)
+    assert sum(shard[n] != n % 3 for n in shard) > 100
+    assert_same_rows(settled.select("doc_id", "shard"), shard.items())
+
+
 def test_odd_rows_and_links(spark):
     rows = [(1, 5), (1, 5), (2, None), (3, -4), (None, 7), (None, 7), (4, 10**12), (5, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, size long")
