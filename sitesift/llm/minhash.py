@@ -37,6 +37,8 @@ class MinHasher:
             raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
         self._width, self._n_bands, self._n_hashes = shingle_words, n_bands, n_bands * band_size
         self._threshold = Fraction(threshold).limit_denominator(10_000)
+        # Of two similar sets, the smaller has at least this share of its members in the other.
+        self.least_containment = 2 * self._threshold / (1 + self._threshold)
         seeds = np.arange(1, 2 * self._n_hashes + 1, dtype=np.uint64) * GOLDEN
         self._factors, self._addends = mix(seeds).reshape(2, -1, 1)
         deviation = math.sqrt(self._n_hashes * threshold * (1 - threshold))

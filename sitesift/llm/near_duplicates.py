@@ -6,11 +6,16 @@ Pairs are never listed, and a tight group of any size costs about one comparison
 2. Each representative that shares a band bucket goes to the block of its *home*, the most
    central member of its buckets. Links are confirmed within blocks, which settles nearly
    all. Only these documents' texts are shuffled.
-3. Buckets that still hold unconnected members of different blocks are searched tile by tile,
+3. Where a bucket is still crowded, as with pages that share a template, its members' shingles
+   are counted. A member with too many that no other class has is *distinctive*. Two of those
+   cannot be similar, so they are never compared.
+4. Buckets that still hold unconnected members of different blocks are searched tile by tile,
    first on signatures and then on full sets. No bucket is capped or skipped.
-4. Large-star and small-star steps turn the confirmed links into components.
+5. Large-star and small-star steps turn the confirmed links into components.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +33,7 @@ from sitesift.scaling import (
     scratch_tables,
     union_all,
 )
+from sitesift.session import shuffle_width
 
 _SHINGLES_PER_TEXT = 1_000
 _ASKERS_PER_STEP = 16
@@ -65,9 +71,10 @@ def find_near_duplicates(
 
         placed = keep(_in_blocks(keep(_with_homes(candidates)), "block", F.col("home"), block_size))
         labels = keep(_link_within_blocks(placed, texts, hasher))
+        marked = _with_distinctive(placed.join(labels, "doc_id"), texts, hasher, block_size, keep)
         # Documents that did not link up with their home are few, and get blocks of their own.
-        side = F.xxhash64("home", F.col("label") == F.col("home"))
-        labelled = keep(_in_blocks(placed.join(labels, "doc_id"), "side", side, block_size))
+        side = F.xxhash64("home", F.col("label") == F.col("home"), "distinctive")
+        labelled = keep(_in_blocks(marked, "side", side, block_size))
         links = [
             _exact_copies(linkable),
             labels,
@@ -160,6 +167,49 @@ def _link_within_blocks(placed: DataFrame, texts: DataFrame, hasher: MinHasher)
     return map_groups(rows.join(texts, "doc_id"), "block", link, "doc_id long, label long")
 
 
+def _with_distinctive(
+    labelled: DataFrame,
+    texts: DataFrame,
+    hasher: MinHasher,
+    block_size: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add ``distinctive``. Two such documents with different labels are never similar.
+
+    This is a prefix filter: with a set's rarest shingles first, its prefix would have to share one
+    with any similar set that is no smaller. It is tried on the members of buckets that have more
+    than a block outside their largest class, and costs one row for each of their shingles.
+    """
+    entries = labelled.select("doc_id", "label", F.explode("buckets").alias("bucket"))
+    classes = entries.groupBy("bucket", "label").count()
+    outside = classes.groupBy("bucket").agg(F.expr("sum(count) - max(count) AS n_outside"))
+    crowded = measure(outside.where(F.col("n_outside") > block_size).select("bucket"))
+    if crowded.empty:
+        return labelled.withColumn("distinctive", F.lit(False))
+    members = lookup_join(entries, crowded, ["bucket"], "left_semi")
+    crowd = members.groupBy("doc_id").agg(F.min("label").alias("label")).join(texts, "doc_id")
+
+    def shingles_of(some: pa.Array) -> list:
+        return [[shingles.view(np.int64) for shingles in hasher.shingle_sets(some)]]
+
+    dealt = crowd.repartition(shuffle_width(crowd.sparkSession), "doc_id")
+    sets = keep(annotate(dealt, shingles_of, "shingles array<long>").drop("text"))
+    shingles = sets.withColumn("n", F.size("shingles")).select(
+        "doc_id", "label", "n", F.explode("shingles").alias("shingle")
+    )
+    holders = {"lowest": (F.min, "label"), "highest": (F.max, "label")}
+    # Texts of one id and size are counted as one, which can only make it seem less distinctive.
+    counted = (
+        with_group_totals(shingles, "shingle", "doc_id", **holders)
+        .groupBy("doc_id", "n")
+        .agg(F.expr("count_if(lowest < highest) AS n_shared"))
+    )
+    share = hasher.least_containment
+    falls_short = F.expr(f"n_shared * {share.denominator} < n * {share.numerator}L")
+    verdicts = keep(counted.groupBy("doc_id").agg(F.bool_and(falls_short).alias("distinctive")))
+    return labelled.join(verdicts, "doc_id", "left").fillna(False, "distinctive")
+
+
 def _link_across_blocks(
     labelled: DataFrame, texts: DataFrame, hasher: MinHasher, block_size: int
 ) -> DataFrame:
@@ -171,10 +221,11 @@ def _link_across_blocks(
         sides, side_of = np.unique(tile["side"].to_numpy(), return_inverse=True)
         signatures = hasher.signature_matrix(tile["signature"])
         invited = np.zeros((len(ids), len(sides)), bool)
-        askers = np.flatnonzero(tile["asks"])
+        askers, distinctive = np.flatnonzero(tile["asks"]), np.asarray(tile["distinctive"])
         for start in range(0, len(askers), _ASKERS_PER_STEP):
             rows = askers[start : start + _ASKERS_PER_STEP, None]
             apart = (labels[rows] != labels) & (blocks[rows] != blocks)
+            apart &= ~(distinctive[rows] & distinctive)
             asker, partner = np.nonzero(apart & hasher.look_alike(signatures[rows], signatures))
             asker = rows[asker, 0]
             invited[asker, side_of[partner]] = invited[partner, side_of[asker]] = True
@@ -193,25 +244,27 @@ def _link_across_blocks(
 
 
 def _open_tiles(labelled: DataFrame, size: int) -> DataFrame:
-    """The members of unsettled buckets, in tiles that hold every pair with different labels.
+    """The members of unsettled buckets, in tiles that hold every pair that may add a link.
 
-    A bucket's largest class needs no comparing with itself. It and the other members are cut
-    into slices, and each slice of the others ``asks`` itself and every later slice in a tile.
+    A ``party`` needs no comparing with itself: it is the distinctive members, or else those of one
+    label. A bucket's largest party and its other members are cut into slices, and each slice of
+    the others ``asks`` itself and every later slice in a tile.
     """
-    columns = ("doc_id", "label", "block", "side", "signature")
-    entries = labelled.select(*columns, F.explode("buckets").alias("bucket"))
-    classes = entries.groupBy("bucket", "label").agg(
+    columns = ("doc_id", "label", "distinctive", "block", "side", "signature")
+    party = F.expr("if(distinctive, NULL, label) AS party")
+    entries = labelled.select(*columns, party, F.explode("buckets").alias("bucket"))
+    parties = entries.groupBy("bucket", "party").agg(
         F.count("*").alias("n"), F.min("block").alias("lowest"), F.max("block").alias("highest")
     )
-    buckets = classes.groupBy("bucket").agg(
+    buckets = parties.groupBy("bucket").agg(
         F.sum("n").alias("total"),
-        F.max(F.struct("n", "label")).alias("main"),
+        F.max(F.struct("n", "party")).alias("main"),
         (F.min("lowest") < F.max("highest")).alias("scattered"),
     )
     unsettled = buckets.where("scattered AND total > main.n")
     entries = spread_lookup(entries, unsettled, "bucket", "doc_id")
 
-    in_main, fits_one_tile = F.col("label") == F.col("main.label"), F.col("total") <= size
+    in_main, fits_one_tile = F.expr("party <=> main.party"), F.col("total") <= size
     n_other_slices = F.ceil((F.col("total") - F.col("main.n")) / size)
     n_main_slices = F.when(fits_one_tile, 0).otherwise(F.ceil(F.col("main.n") / size))
     own = F.when(fits_one_tile | ~in_main, F.pmod(F.hash("doc_id"), n_other_slices)).otherwise(

@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from sitesift.llm import queries
+from sitesift.llm import near_duplicates, queries
 from sitesift.llm.components import connected_components
 from sitesift.llm.near_duplicates import find_near_duplicates
 from sitesift.sources.tables import load
@@ -56,6 +56,23 @@ def test_loose_groups_split_over_many_blocks_equal_comparing_all_pairs(spark):
         assert_same_rows(find_near_duplicates(docs, block_size=16), comparing_all_pairs(rows, 5))
 
 
+def test_template_pages_meet_a_bounded_number_of_blocks(spark, monkeypatch):
+    texts = [prose("template", 170) + prose(n, 32) for n in range(2_000)]
+    texts += [edited(text, 3, 1) for text in texts[100:110]]
+    n_rows, map_groups = {}, near_duplicates.map_groups
+
+    def counted(rows, key, *others):
+        n_rows[key] = rows.count()
+        return map_groups(rows, key, *others)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counted)
+    found = find_near_duplicates(docs_of(spark, list(enumerate(texts))), block_size=50)
+    wanted = enumerate([*range(2_000), *range(100, 110)])
+    assert_same_rows(found.select("doc_id", "component_id"), wanted)
+    # Each of the 40 blocks meeting all others would take 40 copies of each text.
+    assert n_rows["meeting"] <= 4 * len(texts) and n_rows["tile"] <= 32 * len(texts)
+
+
 def test_sample_documents_equal_comparing_all_pairs(spark, sample_dir):
     rows = rows_of(load(spark, sample_dir, "documents").select("doc_id", "text"))
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), comparing_all_pairs(rows, 4))
