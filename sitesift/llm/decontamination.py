@@ -2,6 +2,7 @@
 
 import warnings
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +13,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitesift.llm.arrays import Words, bounded_slices, offsets_of, ranges, run_hashes, text_slices
-from sitesift.llm.columns import annotate, unused_name
+from sitesift.llm.bit_filters import KeyFilter, merged_bits
+from sitesift.llm.columns import annotate, map_batches, unused_name
 from sitesift.llm.edit_embedding import ExactHash, WalkHash, closest_passage
 from sitesift.scaling import key_join, lookup_join, materialize, materialize_table
+from sitesift.session import shuffle_width
 
 _MATCHES = "array<struct<item_id long, edits int, item_words int, end_word int>>"
 # Walks over longer windows drift apart too often, so longer items are indexed in pieces.
 _LARGEST_WINDOW = 96
-_FILTER_BITS = 21
-_LARGE_FILTER_BITS = 24
+_INDEXED_PAIR_SLOTS = 1 << 21
+_SLOTS_PER_PAIR = 8
 _COORDINATES_PER_BLOCK = 1 << 21
 _COLLISIONS_PER_BLOCK = 1 << 20
-# An item that is a single word of fewer letters says nothing about where a text comes from.
-_SHORTEST_LONE_WORD = 8
 # The letters of scripts that are written without spaces, and the spaces beyond ASCII.
 _STANDS_ALONE = (
     r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
@@ -37,8 +38,9 @@ def find_benchmark_items(
     benchmark: DataFrame,
     max_edit_rate: float = 0.2,
     recall: float = 0.99,
-    min_words: int = 8,
+    min_words: int = 1,
     index_bytes: int = 4 << 20,
+    min_lone_letters: int = 8,
 ) -> DataFrame:
     """Add ``matches`` and ``contaminated``, replacing columns of those names.
 
@@ -50,22 +52,25 @@ def find_benchmark_items(
     limit with probability ``recall``, and each is verified by exact edit distance.
 
     Every row is kept and judged alone, whatever its length, so an empty table gives an empty one.
-    A null or empty text is clean. In scripts without spaces, each letter is a word. Items of fewer
-    than ``min_words`` words match only word for word. Those with no word or one short word are
-    unusable, and counted in a warning. Items without an id are ignored, and repeats count once.
+    A null or empty text is clean. In scripts without spaces, each letter is a word. An item too
+    short for one edit, or of fewer than ``min_words`` words, matches only word for word. One with
+    no word, or a single word of fewer than ``min_lone_letters`` letters, says nothing about where
+    a text comes from, and is counted in a warning. Items without an id are ignored, and repeats
+    count once.
 
     A benchmark of up to ``index_bytes`` of text is indexed once and sent to every task, and
     nothing is shuffled. A larger one stays on the executors, where its keys are joined with
-    those of the documents' windows.
+    those of the documents' windows. Each side first drops the keys that the other's filter lacks.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < recall <= 1 or min_words < 1:
         raise ValueError("need 0 <= max_edit_rate < 0.5, 0 < recall <= 1 and min_words >= 1")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    rules = _ItemRules(max_edit_rate, min_words, min_lone_letters)
     if n_bytes > index_bytes:
-        found, n_unusable = _join_items(docs, items, max_edit_rate, recall, min_words)
+        found, n_unusable = _join_items(docs, items, rules, recall)
     else:
-        index = ItemIndex(items.toArrow(), max_edit_rate, recall, min_words)
+        index = ItemIndex(items.toArrow(), rules, recall)
         found, n_unusable = annotate(docs, index.describe, f"matches {_MATCHES}"), index.n_unusable
     _warn_of_unusable(n_unusable)
     return found.withColumns(
@@ -73,47 +78,81 @@ def find_benchmark_items(
     )
 
 
+@dataclass(frozen=True)
+class _ItemRules:
+    """Which items are usable, and how many edits each is allowed."""
+
+    rate: float
+    min_words: int
+    min_lone_letters: int
+
+    def words(self, texts: pa.Array) -> list[np.ndarray | None]:
+        """The word hashes of each item, or None if it is unusable."""
+        words = plain_words(texts)
+        letters_before = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
+        n_letters = np.diff(letters_before[words.offsets])
+        return [
+            hashes if len(hashes) > 1 or n >= max(self.min_lone_letters, 1) else None
+            for hashes, n in zip(np.split(words.hashes(), words.offsets[1:-1]), n_letters)
+        ]
+
+    def edit_limit(self, n_words: int) -> int:
+        return int(n_words * self.rate + 1e-9) if n_words >= self.min_words else 0
+
+
 def _join_items(
-    docs: DataFrame, items: DataFrame, rate: float, recall: float, min_words: int
+    docs: DataFrame, items: DataFrame, rules: _ItemRules, recall: float
 ) -> tuple[DataFrame, int]:
     """``docs`` with their ``matches``, found by joins, and the number of unusable items."""
-    items = _hashed_items(items, rate, min_words)
-    sizes = items.groupBy("size").agg(F.count("*"), F.max("piece_edits")).collect()
-    n_unusable = sum(n_items for size, n_items, _ in sizes if not size)
-    shapes = [_Windows(_window_hash(size, n, rate, recall), n) for size, _, n in sizes if size]
+    items = _hashed_items(items, rules)
+    n_pieces = F.ceil(F.try_divide(F.length("words") / 8, "size"))
+    totals = items.groupBy("size").agg(F.count("*"), F.max("piece_edits"), F.sum(n_pieces))
+    shapes, n_unusable, n_words, n_keys = [], 0, 0, 0
+    for size, n_items, max_edits, pieces in totals.collect():
+        if not size:
+            n_unusable = n_items
+            continue
+        shapes.append(_Windows(_window_hash(size, max_edits, rules.rate, recall), max_edits))
+        n_words, n_keys = n_words + pieces * size, n_keys + pieces * shapes[-1].hash.n_keys
     items = items.where("size > 0")
 
     # Ids may repeat or be null, so rows get numbers of their own, which storing them fixes.
     row = unused_name(docs.withColumn("matches", F.lit(0)))
     docs = materialize(docs.drop("matches").withColumn(row, F.monotonically_increasing_id()))
     texts = docs.select(F.col(row).alias("row"), "text")
-    windows = materialize_table(_window_keys(texts, shapes, _pair_filter(items, shapes)))
-    # Windows that follow each other collide alike, so their starts are rounded down.
-    start = F.col("start") - F.col("start") % F.col("size")
-    candidates = (
-        lookup_join(windows, _item_keys(items, shapes), ["key"])
-        .groupBy("row", "item")
-        .agg(F.collect_set(start).alias("starts"))
-    )
+    collisions = _collisions(texts, items, shapes, n_words, n_keys)
+    candidates = collisions.groupBy("row", "item").agg(F.collect_set("start").alias("starts"))
     matches = _verified(candidates.join(items, "item").join(texts, "row")).toDF(row, "matches")
     found = key_join(docs, matches, row, "left").drop(row)
     return found.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES))), n_unusable
 
 
-def _hashed_items(items: DataFrame, rate: float, min_words: int) -> DataFrame:
+def _collisions(
+    texts: DataFrame, items: DataFrame, shapes: Sequence["_Windows"], n_words: int, n_keys: int
+) -> DataFrame:
+    """``row, start, item`` for each key that a window shares with an item."""
+    offered = KeyFilter.of(items, n_keys, lambda some: (k for k, _ in _keys_of_items(some, shapes)))
+    known = _pair_filter(items, shapes, n_words)
+    windows = materialize_table(_window_keys(texts, shapes, known, offered))
+    asked = KeyFilter.of(windows.select("key"), windows.count(), lambda some: [some[0].to_numpy()])
+    return lookup_join(windows, _item_keys(items, shapes, asked), ["key"])
+
+
+def _hashed_items(items: DataFrame, rules: _ItemRules) -> DataFrame:
     """``item, item_id, words, size, max_edits, piece_edits``. An unusable item has size 0."""
 
     def describe(texts: pa.Array) -> list:
         rows = []
-        for words in _item_words(texts):
+        for words in rules.words(texts):
             if words is None:
                 rows.append((None, 0, 0, 0))
                 continue
-            size, limit = _window_size(len(words)), _edit_limit(len(words), rate, min_words)
+            size, limit = _window_size(len(words)), rules.edit_limit(len(words))
             rows.append((words.tobytes(), size, limit, limit // (len(words) // size)))
         return list(zip(*rows))
 
-    hashed = annotate(items, describe, "words binary, size int, max_edits int, piece_edits int")
+    dealt = items.repartition(shuffle_width(items.sparkSession), *items.columns)
+    hashed = annotate(dealt, describe, "words binary, size int, max_edits int, piece_edits int")
     return materialize(hashed.drop("text").withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -122,58 +161,61 @@ def _words_of_size(items: pa.RecordBatch, size: int) -> dict[int, np.ndarray]:
     return {row["item"]: np.frombuffer(row["words"], np.uint64) for row in rows}
 
 
-def _pair_filter(items: DataFrame, shapes: Sequence["_Windows"]) -> np.ndarray:
-    """For each hashed word pair, a bit for each shape whose items have it. Its size is fixed."""
+def _pair_filter(items: DataFrame, shapes: Sequence["_Windows"], n_words: int) -> np.ndarray:
+    """For each hashed word pair, a bit for each shape whose items have it."""
+
+    def mark(batch: pa.RecordBatch, known: np.ndarray) -> None:
+        for number, shape in enumerate(shapes):
+            for words in _words_of_size(batch, shape.hash.size).values():
+                known[_pair_slots(words, known)] |= 1 << number % 8
+
+    return merged_bits(items, _SLOTS_PER_PAIR * n_words, mark)
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(1 << _LARGE_FILTER_BITS, np.uint8)
-        for batch in batches:
-            for number, shape in enumerate(shapes):
-                for words in _words_of_size(batch, shape.hash.size).values():
-                    known[_pair_slots(words, _LARGE_FILTER_BITS)] |= 1 << number % 8
-        used = np.flatnonzero(known.view(np.int64))
-        yield pa.record_batch({"cell": used, "bits": known.view(np.int64)[used]})
 
-    by_cell = items.mapInArrow(cells, "cell long, bits long").groupBy("cell")
-    used, bits = (column.to_numpy() for column in by_cell.agg(F.bit_or("bits")).toArrow().columns)
-    merged = np.zeros(1 << _LARGE_FILTER_BITS, np.uint8)
-    merged.view(np.int64)[used] = bits
-    return merged
+def _keys_of_items(batch: pa.RecordBatch, shapes: Sequence["_Windows"]) -> Iterator[tuple]:
+    """Blocks of the keys of all pieces of some items, and the item of each key."""
+    for shape in shapes:
+        for owners, keys in shape.item_keys(_words_of_size(batch, shape.hash.size)):
+            yield keys.ravel().view(np.int64), owners.repeat(keys.shape[1])
 
 
-def _item_keys(items: DataFrame, shapes: Sequence["_Windows"]) -> DataFrame:
-    """``key, item`` for every key of every piece of the items."""
+def _item_keys(items: DataFrame, shapes: Sequence["_Windows"], asked: KeyFilter) -> DataFrame:
+    """``key, item`` for those keys of the items that some window may have."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shape in shapes:
-                for owners, keys in shape.item_keys(_words_of_size(batch, shape.hash.size)):
-                    owners = owners.repeat(keys.shape[1])
-                    yield pa.record_batch({"key": keys.ravel().view(np.int64), "item": owners})
+            for keys, owners in _keys_of_items(batch, shapes):
+                yield pa.record_batch({"key": keys, "item": owners}).filter(asked.may_hold(keys))
 
-    return items.mapInArrow(rows, "key long, item long")
+    return map_batches(items, rows, "key long, item long")
 
 
-def _window_keys(texts: DataFrame, shapes: Sequence["_Windows"], known: np.ndarray) -> DataFrame:
-    """``key, row, start, size`` for the windows that have enough of the items' word pairs."""
+def _window_keys(
+    texts: DataFrame, shapes: Sequence["_Windows"], known: np.ndarray, offered: KeyFilter
+) -> DataFrame:
+    """``key, row, start`` for those keys of the windows that some item may have.
+
+    Windows that follow each other collide alike, so their starts are rounded down.
+    """
 
     def keys_of(row_ids: np.ndarray, words: Words) -> Iterator[list]:
         hashes = words.hashes()
-        pairs = known.take(_pair_slots(hashes, _LARGE_FILTER_BITS))
+        pairs = known.take(_pair_slots(hashes, known))
         for number, shape in enumerate(shapes):
             windows = shape.windows(offsets_of(pairs >> number % 8 & 1), words.offsets)
             for starts, keys in shape.keys(hashes, *windows):
-                at = words.offsets.searchsorted(starts, "right") - 1
-                places = row_ids[at], starts - words.offsets[at], np.full(len(at), shape.hash.size)
-                yield [keys.ravel().view(np.int64), *(p.repeat(keys.shape[1]) for p in places)]
+                held = np.nonzero(offered.may_hold(keys))
+                at = words.offsets.searchsorted(starts[held[0]], "right") - 1
+                start = starts[held[0]] - words.offsets[at]
+                yield [keys[held].view(np.int64), row_ids[at], start - start % shape.hash.size]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, some in text_slices(batch["text"]):
                 for columns in keys_of(batch["row"][part].to_numpy(), plain_words(some)):
-                    yield pa.record_batch(columns, ["key", "row", "start", "size"])
+                    yield pa.record_batch(columns, ["key", "row", "start"])
 
-    return texts.mapInArrow(rows, "key long, row long, start long, size long")
+    return map_batches(texts, rows, "key long, row long, start long")
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
@@ -219,23 +261,10 @@ def plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.replace_with_mask(vocabulary, marked, stripped))
 
 
-def _item_words(texts: pa.Array) -> list[np.ndarray | None]:
-    """The word hashes of each item, or None if it is unusable."""
-    words = plain_words(texts)
-    letters_before = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
-    n_letters = np.diff(letters_before[words.offsets])
-    return [
-        hashes if len(hashes) > 1 or n >= _SHORTEST_LONE_WORD else None
-        for hashes, n in zip(np.split(words.hashes(), words.offsets[1:-1]), n_letters)
-    ]
-
-
-def _edit_limit(n_words: int, max_edit_rate: float, min_words: int) -> int:
-    return int(n_words * max_edit_rate + 1e-9) if n_words >= min_words else 0
-
-
 def _window_hash(size: int, max_edits: int, rate: float, recall: float) -> WalkHash | ExactHash:
-    return WalkHash.for_recall(size, round(size * rate), recall) if max_edits else ExactHash(size)
+    if not max_edits:
+        return ExactHash(size)
+    return WalkHash.for_recall(size, max(round(size * rate), 1), recall)
 
 
 def _window_size(n_words: int) -> int:
@@ -247,29 +276,29 @@ def _window_size(n_words: int) -> int:
 class ItemIndex:
     """Benchmark items as word hashes, with one table of keys for each window size."""
 
-    def __init__(self, items: pa.Table, max_edit_rate: float, recall: float, min_words: int):
-        sequences = _item_words(items["text"].combine_chunks().cast(pa.string()))
+    def __init__(self, items: pa.Table, rules: _ItemRules, recall: float):
+        sequences = rules.words(items["text"].combine_chunks().cast(pa.string()))
         self.n_unusable = sum(sequence is None for sequence in sequences)
         ids_of: dict[tuple, set[int]] = {}
         for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
             if sequence is not None:
                 ids_of.setdefault(tuple(sequence.tolist()), set()).add(item_id)
         self._items, self._ids = list(ids_of), list(ids_of.values())
-        self._limits = [_edit_limit(len(item), max_edit_rate, min_words) for item in self._items]
+        self._limits = [rules.edit_limit(len(item)) for item in self._items]
         self._reaches = np.add(self._limits, [len(item) for item in self._items])
         by_size: dict[int, list[int]] = {}
         for n, item in enumerate(self._items):
             by_size.setdefault(_window_size(len(item)), []).append(n)
         # For each hashed word pair, a bit for each table that has it. Tables may share a bit.
-        self._pair_tables = np.zeros(1 << _FILTER_BITS, np.uint8)
+        self._pair_tables = np.zeros(_INDEXED_PAIR_SLOTS, np.uint8)
         for number, members in enumerate(by_size.values()):
             for n in members:
-                slots = _pair_slots(np.array(self._items[n], np.uint64))
+                slots = _pair_slots(np.array(self._items[n], np.uint64), self._pair_tables)
                 self._pair_tables[slots] |= 1 << number % 8
         self._tables = []
         for size, members in by_size.items():
             max_edits = max(self._limits[n] // (len(self._items[n]) // size) for n in members)
-            hashed = _window_hash(size, max_edits, max_edit_rate, recall)
+            hashed = _window_hash(size, max_edits, rules.rate, recall)
             self._tables.append(_KeyTable(hashed, {n: self._items[n] for n in members}, max_edits))
 
     def describe(self, texts: pa.Array) -> list:
@@ -287,7 +316,7 @@ class ItemIndex:
 
     def _regions(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """``row, item, start, end`` of each stretch of words around an item's colliding windows."""
-        pair_tables = self._pair_tables.take(_pair_slots(hashes))
+        pair_tables = self._pair_tables.take(_pair_slots(hashes, self._pair_tables))
         for number, table in enumerate(self._tables):
             known_before = offsets_of(pair_tables >> number % 8 & 1)
             items, starts = table.collisions(hashes, *table.windows(known_before, offsets))
@@ -303,8 +332,9 @@ class ItemIndex:
                 yield row, items[first], start, min(end, offsets[row + 1])
 
 
-def _pair_slots(hashes: np.ndarray, bits: int = _FILTER_BITS) -> np.ndarray:
-    return (run_hashes(hashes, 2) >> (64 - bits)).view(np.int64)
+def _pair_slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The place of each word pair in a table whose length is a power of two."""
+    return (run_hashes(hashes, 2) >> (65 - len(table).bit_length())).view(np.int64)
 
 
 class _Windows:

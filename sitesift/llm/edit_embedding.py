@@ -44,6 +44,10 @@ class WalkHash:
                     return WalkHash(size, range(n_walks))
         raise ValueError(f"recall {recall} is out of reach for {n_edits} edits in {size} words")
 
+    @property
+    def n_keys(self) -> int:
+        return len(self.walks) * _KEYS_PER_WALK
+
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """The word under each walk's cursor, by step, window and walk; 0 beyond the end."""
         n_steps, padded = 2 * self.size, np.pad(windows, [(0, 0), (0, 1)])
@@ -76,6 +80,7 @@ class ExactHash:
 
     size: int
     walks = range(1)
+    n_keys = 1
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
         places = np.arange(1, self.size + 1, dtype=np.uint64) * GOLDEN

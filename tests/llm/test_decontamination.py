@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from sitesift.llm import queries
+from sitesift.llm import decontamination, queries
 from sitesift.llm.decontamination import find_benchmark_items
-from sitesift.llm.edit_embedding import closest_passage
+from sitesift.llm.edit_embedding import WalkHash, closest_passage
 from sitesift.sources.tables import SCHEMAS, load
 from tests.helpers import as_if_huge, assert_same_rows, plan_of, rows_of, stop_here
 from tests.llm.corpora import ODD_ROWS, docs_of, edited, prose
@@ -77,7 +77,8 @@ def test_short_items_and_unspaced_scripts_are_matched(spark, index_bytes):
     items = ["Who wrote the tide table?", "red walrus", "Quokkajigsaw", unspaced, "one", "?!"]
     texts = {
         "so, WHO wrote\xa0the tide table then": [0],
-        "who wrote the time table": [],
+        "who wrote the time table": [0],
+        "who read the time table": [],
         "one red": [],
         "walrus, a red walrus and a quokkajigsaw.": [1, 2],
         f"前文{unspaced}。后文": [3],
@@ -101,6 +102,37 @@ def test_a_large_benchmark_is_joined_and_not_indexed_in_one_place(spark, monkeyp
         assert_same_rows(find_benchmark_items(docs, benchmark, index_bytes=1_000), wanted)
 
 
+def test_only_keys_that_both_sides_may_have_become_rows(spark, monkeypatch):
+    # With so few words every pair is known, and only the keys can tell a window from an item.
+    def babble(seed, n_words):
+        return " ".join(random.Random(seed).choices([f"w{n}" for n in range(60)], k=n_words))
+
+    items = [(n, babble(f"item {n}", 24)) for n in range(600)]
+    rows = [(n, f"{babble(n, 400)} {edited(items[n][1], 2, n) * (n < 5)}") for n in range(50)]
+    joined, lookup_join = [], decontamination.lookup_join
+
+    def counted(windows, item_keys, on):
+        joined.extend([windows.count(), item_keys.count()])
+        return lookup_join(windows, item_keys, on)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counted)
+    found = find_benchmark_items(docs_of(spark, rows), benchmark_of(spark, items), index_bytes=1)
+    leaks = found.select("doc_id", "matches.item_id")
+    assert_same_rows(leaks, [(n, [n] * (n < 5)) for n, _ in rows])
+    n_keys = WalkHash.for_recall(24, 5, 0.99).n_keys
+    assert joined[0] < 0.05 * 50 * 400 * n_keys and joined[1] < 0.5 * len(items) * n_keys
+
+
+def test_short_items_get_their_share_of_edits_and_lone_words_can_be_asked_for(spark):
+    items = [(n, " ".join(f"w{n}x{m}" for m in range(5 + n % 3))) for n in range(300)]
+    rows = [(n, f"{prose(n, n % 9)}{edited(item, 1, n)} {prose(-n, n % 4)}") for n, item in items]
+    docs = docs_of(spark, [*rows, (300, "just one")]).coalesce(1)
+    benchmark = benchmark_of(spark, [*items, (300, "One")])
+    found = find_benchmark_items(docs, benchmark, min_lone_letters=1)
+    leaks = dict(rows_of(found.selectExpr("doc_id", "explode(matches.item_id)")))
+    assert list(leaks) == list(leaks.values()) and 300 in leaks and len(leaks) >= 0.98 * 301
+
+
 def test_a_very_long_item_is_matched_whole(spark):
     item = prose("item", 5_000)
     rows = [(1, prose(1, 99) + edited(item, 900, 1)), (2, " ".join(item.split()[:3_900]))]
