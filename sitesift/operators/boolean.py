@@ -64,6 +64,13 @@ def flat_searches(clauses: DataFrame, having: str) -> DataFrame:
     return clauses.join(searches, "search_id", "left_semi")
 
 
+def measure_clauses(clauses: DataFrame | Measured) -> Measured:
+    """A clause table as searches need it. Call this first to read the table only once."""
+    if isinstance(clauses, Measured):
+        return clauses
+    return measure(clauses, n_constants=F.expr("count_if(kind = 'all')"))
+
+
 def all_matches(
     index: Index,
     clauses: DataFrame,
@@ -77,7 +84,7 @@ def all_matches(
 
 def boolean_search(
     index: Index,
-    clauses: DataFrame,
+    clauses: DataFrame | Measured,
     k: int = RESULTS_PER_QUERY,
     bm25: Bm25 = Bm25(),
     expansions: int | None = PREFIX_EXPANSIONS,
@@ -92,7 +99,7 @@ def boolean_search(
     n_first = max(_FIRST_TRY * k, _FREE_TRIES // max(searches.n_constants, 1))
     prune = searches.lookups.n_tasks >= WORTHWHILE_TASKS
     while True:
-        n_tried = n_first if n_first <= rows_per_task(clauses) else None
+        n_tried = n_first if n_first <= rows_per_task(index.docs) else None
         outlines = searches.outlines(n_tried, prune)
         first_ids = _lowest_ids(index.docs, n_tried) if outlines.metrics["n_open"] else None
         order = [standing(F.col("score")), "doc_id"]
@@ -161,11 +168,11 @@ class _Searches:
 
     @staticmethod
     def of(
-        index: Index, clauses: DataFrame, bm25: Bm25, expansions: int | None, k: int = 0
+        index: Index, clauses: DataFrame | Measured, bm25: Bm25, expansions: int | None, k: int = 0
     ) -> "_Searches":
-        listed = measure(clauses, n_constants=F.expr("count_if(kind = 'all')"))
+        listed = measure_clauses(clauses)
         clauses = listed.gathered().rows
-        lookups = leaves.resolve_clauses(index, clauses, expansions)
+        lookups = leaves.resolve_clauses(index, listed, expansions)
         # A phrase is only where its rarest whole token is. A window spans one word or phrase.
         single = F.expr("if(in_phrase, '', term)")
         probe = Window.partitionBy("clause_id", "field", "word_no", single)
@@ -237,7 +244,7 @@ class _Searches:
                 "repeats": F.expr("if(factor = 0, NULL, repeats)"),
             }
         )
-        return Lookups.of(self.lookups.postings, slots, self.lookups.slots.metrics["n_rows"])
+        return self.lookups.with_slots(slots)
 
     def _tried(self, outlines: Measured, first_ids: list[int] | None) -> DataFrame:
         """The open searches, each with the ``doc_id`` values that it tries without any hit."""

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import Bm25, idf
-from sitesift.functions.expressions import is_within_any
+from sitesift.functions.expressions import is_among, is_within_any
 from sitesift.functions.text import words
 from sitesift.functions.tokens import tokens
 from sitesift.limits import OVERLONG_TOKEN_BYTES, PREFIX_EXPANSIONS
@@ -45,6 +45,8 @@ _TERM = ["field", "term"]
 _BOUNDS = ["lo", "hi", "lo_inc", "hi_inc"]
 _SLOT = ["search_id", "clause_id", "kind", "word_no", "repeats", "n_slots", "pos", "begun", *_TERM]
 _LAST_CHARACTER = chr(sys.maxunicode)
+# Of clauses up to this size, the terms and bounds are listed by the pass that tokenizes them.
+_LISTED_BYTES = 1 << 20
 
 
 def match_clauses(
@@ -63,7 +65,7 @@ def match_clauses(
     everything = everything.withColumn("score", F.lit(1.0))
     if listed.metrics["n_all"] == listed.metrics["n_rows"]:
         return everything
-    hits = clause_hits(resolve_clauses(index, listed.gathered().rows, expansions), bm25)
+    hits = clause_hits(resolve_clauses(index, listed, expansions), bm25)
     return hits.union(everything) if listed.metrics["n_all"] else hits
 
 
@@ -74,13 +76,19 @@ def with_every_document(rows: Measured, docs: DataFrame) -> DataFrame:
     return paired.select(*rows.rows.columns, "doc_id")
 
 
-def resolve_clauses(index: Index, clauses: DataFrame, expansions: int | None) -> Lookups:
+def resolve_clauses(index: Index, clauses: Measured, expansions: int | None) -> Lookups:
     """The slots of all clauses but groups and those of the kind ``all``."""
-    asks = measure(_asks(clauses), kinds=F.collect_set("kind"), fields=F.collect_set("field"))
+    asks = measure(
+        _asks(clauses.gathered().rows),
+        kinds=F.collect_set("kind"),
+        fields=F.collect_set("field"),
+        **(_listings() if clauses.small and clauses.max_bytes <= _LISTED_BYTES else {}),
+    )
     kinds, on_urls = set(asks.metrics["kinds"]), "url" in asks.metrics["fields"]
     in_text = asks.where("field != 'url'").gathered().rows
-    spans = covering_spans(in_text.where("term IS NULL")) if kinds & {"prefix", "range"} else []
-    index = index.within(in_text.select("term").dropna(), spans)
+    stretches = asks.metrics.get("stretches", in_text.where("term IS NULL"))
+    spans = covering_spans(stretches) if kinds & {"prefix", "range"} else []
+    index = index.within(asks.metrics.get("terms", in_text.select("term").dropna()), spans)
 
     postings, entries = unpack(index.postings), index.term_stats.select(*_TERM, "df")
     if on_urls:
@@ -89,8 +97,9 @@ def resolve_clauses(index: Index, clauses: DataFrame, expansions: int | None) ->
         entries = entries.union(urls.select(*_TERM, "tf"))
     found = [lookup_join(entries, asks, _TERM)]
     if "range" in kinds:
-        ranges = asks.rows.where("kind = 'range'").drop("term")
-        found.append(within_ranges(entries.withColumn("value", F.col("term")), ranges, ["field"]))
+        ranges = asks.where("kind = 'range'").view(lambda rows: rows.drop("term"))
+        values = entries.withColumn("value", F.col("term"))
+        found.append(within_ranges(values, ranges, ["field"], asks.metrics.get("ranges")))
     if "prefix" in kinds:
         found.append(_completions(index, asks.where("begun"), spans, expansions))
 
@@ -102,6 +111,17 @@ def resolve_clauses(index: Index, clauses: DataFrame, expansions: int | None) ->
     return Lookups.of(postings, _weighted(slots, index).selectExpr("*", *flags))
 
 
+def _listings() -> dict[str, Column]:
+    """Aggregates that list what the asks want, so that scans can be told without further jobs."""
+    listed = {
+        "terms": "if(field != 'url', term, NULL)",
+        "stretches": "if(field != 'url' AND term IS NULL, struct(lo, hi), NULL)",
+        "beginnings": "if(begun, lo, NULL)",
+        "ranges": "if(kind = 'range', struct(lo, hi), NULL)",
+    }
+    return {name: F.expr(f"collect_set({value})") for name, value in listed.items()}
+
+
 def clause_hits(lookups: Lookups, bm25: Bm25, keep: Sequence[str] = ()) -> DataFrame:
     """``clause_id, doc_id, score``, and the columns ``keep`` that a clause's slots share.
 
@@ -214,7 +234,10 @@ def _completions(
     entries = index.term_stats.where(is_within_any("term", spans)).select(*_TERM, "df", length)
     beginnings, on = entries.withColumn("lo", F.left("term", "length")), ["field", "lo"]
     if limit is not None:
-        wanted = lookup_join(beginnings, begun, on, "left_semi")
+        if "beginnings" in begun.metrics:
+            wanted = beginnings.where(is_among("lo", begun.metrics["beginnings"]))
+        else:
+            wanted = lookup_join(beginnings, begun, on, "left_semi")
         beginnings = first_rows(wanted, on, ["term"], limit)
     return lookup_join(beginnings, begun, on)
 

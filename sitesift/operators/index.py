@@ -5,20 +5,32 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sitesift.functions.bm25 import idf
 from sitesift.functions.expressions import is_among, is_within_any
 from sitesift.operators import postings as inverted
 from sitesift.operators.ranges import Span, covering_spans
-from sitesift.scaling import Measured, collect_if_few, key_join, lookup_join, materialize, measure
+from sitesift.scaling import (
+    Measured,
+    collect_if_few,
+    key_join,
+    lookup_join,
+    materialize,
+    measure,
+    rows_per_task,
+)
 
 # Up to this many terms or ids become a filter that Parquet checks against its statistics.
 MAX_PUSHED_VALUES = 1_000
 # Up to this many terms are sent along with the tasks that scan the documents. More would select
 # most postings anyway, so then all are kept.
 MAX_SCANNED_TERMS = 100_000
+_COUNTING_EASE = 4
+
+# A table of one column, or its distinct values.
+Terms = DataFrame | list[str]
 
 
 class Index(Protocol):
@@ -31,8 +43,8 @@ class Index(Protocol):
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         """The part of the index that concerns the values of ``terms.term``."""
 
-    def within(self, terms: DataFrame, spans: list[Span]) -> "StoredIndex":
-        """Tables with at least the one column of ``terms``, and all terms within ``spans``."""
+    def within(self, terms: Terms, spans: list[Span]) -> "StoredIndex":
+        """Tables with at least the ``terms``, and all terms within ``spans``."""
 
     def covering(self, needs: "Needs") -> "Index":
         """An index that can be read many times cheaply, and has at least what is needed."""
@@ -64,8 +76,8 @@ class StoredIndex:
         weights = _weights(term_stats, self.field_stats)
         return NarrowIndex(self.docs, postings, term_stats, self.field_stats, weights)
 
-    def within(self, terms: DataFrame, spans: list[Span]) -> "StoredIndex":
-        if (listed := collect_if_few(terms.distinct(), MAX_PUSHED_VALUES)) is None:
+    def within(self, terms: Terms, spans: list[Span]) -> "StoredIndex":
+        if (listed := _list_if_few(terms, MAX_PUSHED_VALUES)) is None:
             return self
         wanted = is_among("term", listed) | is_within_any("term", spans)
         postings, term_stats = self.postings.where(wanted), self.term_stats.where(wanted)
@@ -94,9 +106,12 @@ class ScannedIndex:
     """An index that is never written, for documents that are searched only once.
 
     Narrowing it makes one pass over the text and keeps only the postings that are asked for.
+    That pass reads ``texts`` if given: the same rows, spread over more tasks than the lookups of
+    ids, URLs and stored fields are worth.
     """
 
     docs: DataFrame
+    texts: DataFrame | None = None
 
     @property
     def postings(self) -> DataFrame:
@@ -114,8 +129,8 @@ class ScannedIndex:
         weights = _weights(found.term_stats, found.field_stats)
         return NarrowIndex(self.docs, found.postings, weights.rows, found.field_stats, weights)
 
-    def within(self, terms: DataFrame, spans: list[Span]) -> StoredIndex:
-        return self._scan(collect_if_few(terms.distinct(), MAX_SCANNED_TERMS), spans)
+    def within(self, terms: Terms, spans: list[Span]) -> StoredIndex:
+        return self._scan(_list_if_few(terms, MAX_SCANNED_TERMS), spans)
 
     def covering(self, needs: Needs) -> Index:
         terms, ranges = needs()
@@ -124,14 +139,17 @@ class ScannedIndex:
 
     def _scan(self, terms: list[str] | None, spans: list[Span]) -> StoredIndex:
         spans = [(None, None)] if terms is None else spans
-        found = materialize(inverted.blocks_with_counts(self.docs, terms or [], spans))
-        is_total = F.col("term").isNull()
-        totals = found.where(is_total).groupBy("field").agg(
+        texts, size = self.docs if self.texts is None else self.texts, Observation()
+        blocks = inverted.blocks_with_counts(texts, terms or [], spans)
+        found = materialize(blocks.observe(size, F.expr("nvl(sum(df), 0) AS n_postings")))
+        # Counts are added up block by block, so one task can take the postings of several.
+        few = size.get["n_postings"] <= _COUNTING_EASE * rows_per_task(found)
+        counted, is_total = found.coalesce(1) if few else found, F.col("term").isNull()
+        totals = counted.where(is_total).groupBy("field").agg(
             F.sum("df").alias("n_docs"), (F.sum("total_tf") / F.sum("df")).alias("avgdl")
         )
-        postings = found.where(~is_total)
-        counts = inverted.sum_term_counts(postings)
-        return StoredIndex(self.docs, postings.drop("df", "total_tf"), counts, totals)
+        counts = inverted.sum_term_counts(counted.where(~is_total))
+        return StoredIndex(self.docs, found.where(~is_total).drop("df", "total_tf"), counts, totals)
 
 
 @dataclass(frozen=True)
@@ -151,7 +169,7 @@ class NarrowIndex:
     def narrow(self, terms: DataFrame) -> "NarrowIndex":
         return self
 
-    def within(self, terms: DataFrame, spans: list[Span]) -> StoredIndex:
+    def within(self, terms: Terms, spans: list[Span]) -> StoredIndex:
         return StoredIndex(self.docs, self.postings, self.term_stats, self.field_stats)
 
     def covering(self, needs: Needs) -> Index:
@@ -163,6 +181,12 @@ class NarrowIndex:
         return replace(self, postings=key_join(postings, ids, "doc_id", "left_semi"))
 
 
+def _list_if_few(terms: Terms, limit: int) -> list[str] | None:
+    if isinstance(terms, list):
+        return terms if len(terms) <= limit else None
+    return collect_if_few(terms.distinct(), limit)
+
+
 def _weights(term_stats: DataFrame, field_stats: DataFrame) -> Measured:
     # There is one row of field statistics per field.
     counts = term_stats.join(F.broadcast(field_stats), "field")

@@ -33,18 +33,28 @@ class Lookups:
     asked: Measured | None = None  # asker, field, term, doc_id of the postings to look up
 
     @staticmethod
-    def of(postings: DataFrame, slots: DataFrame, at_most: float = float("inf")) -> "Lookups":
-        """Measure ``at_most`` slots, which have a ``search_id`` and the ``_FLAGS``."""
+    def of(postings: DataFrame, slots: DataFrame, few: str = "false") -> "Lookups":
+        """Measure slots that have a ``search_id`` and the ``_FLAGS``.
+
+        The terms are listed of the slots that meet ``few``, a condition known to leave few.
+        """
         slots = slots.withColumn("asker", F.expr("if(looked_up, string(search_id), '')"))
-        term = F.when(F.lit(at_most <= _FEW_SLOTS), F.col("term")).alias("term")
+        term = F.when(F.expr(few), F.col("term")).alias("term")
         measured = measure(
             slots,
             uses=F.collect_set(F.struct(*_FLAGS, "field", term)),
             n_streamed=F.expr("coalesce(sum(if(looked_up, 0, df)), 0)"),
+            n_exact=F.expr("count_if(NOT in_range)"),
             exact_bytes=F.sum(F.when(~F.col("in_range"), row_bytes(slots)).otherwise(0)),
         )
         return Lookups(postings, measured, measured.metrics["uses"])
 
+    def with_slots(self, slots: DataFrame) -> "Lookups":
+        """Some of these slots with other flags. A wide range leaves the other terms listed."""
+        n_rows, n_exact = (self.slots.metrics[name] for name in ("n_rows", "n_exact"))
+        few = f"if(in_range, {n_rows}, {n_exact}) <= {_FEW_SLOTS}"
+        return Lookups.of(self.postings, slots, few)
+
     @property
     def n_tasks(self) -> int:
         """How many tasks the filled slots would fill."""
@@ -85,7 +95,9 @@ class Lookups:
         looked_up, on = self.having(looked_up=True), _TERM
         postings = self.having(looked_up=False)._own_postings()
         if looked_up.uses:
-            answers = key_join(looked_up._own_postings(), self.asked, [*_TERM, "doc_id"], "inner")
+            # A broadcast join shuffles nothing, so it needs no semi-join before it.
+            own = looked_up._listed_postings() if self.asked.small else looked_up._own_postings()
+            answers = key_join(own, self.asked, [*_TERM, "doc_id"], "inner")
             postings = answers.unionByName(postings.withColumn("asker", F.lit("")))
             on = [*_TERM, "asker"]
         postings = postings.withColumn("coarse_dl", coarse_length(F.col("dl")))

@@ -1,13 +1,14 @@
 """Joining texts with the ranges that hold them, as an equi-join on intervals of their order."""
 
+import math
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.functions.expressions import count_at_most, is_within_any
-from sitesift.scaling import lookup_join
+from sitesift.scaling import Measured, lookup_join, measured
 
 # The lowest and the highest text of a range. Both are included, and None is open.
 Span = tuple[str | None, str | None]
@@ -16,43 +17,65 @@ _MOST_PIVOTS = 16_384
 _MOST_SPANS = 64
 
 
-def range_candidates(values: DataFrame, ranges: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def range_candidates(
+    values: DataFrame,
+    ranges: DataFrame | Measured,
+    on: Sequence[str] = (),
+    listed: list[Span] | None = None,
+) -> DataFrame:
     """Each row of ``values`` with the ``ranges`` that reach into the interval of its ``value``.
 
     The ranges' own bounds ``lo`` and ``hi`` cut the order into intervals, so a value meets
     little more than the ranges that hold it. Of very many bounds, a random share does the
-    cutting, which makes the intervals wider and loses nothing.
+    cutting, which makes the intervals wider and loses nothing. A caller that has ``listed`` the
+    ranges already spares the job that finds their bounds.
     """
-    bounds = ranges.select(F.explode(F.array("lo", "hi")).alias("bound")).dropna()
-    drawn = bounds.orderBy(F.xxhash64("bound"), "bound").limit(_MOST_PIVOTS)
-    pivots = sorted({row.bound for row in drawn.collect()})
+    ranges = measured(ranges)
+    if listed is None:
+        bounds = ranges.rows.select(F.explode(F.array("lo", "hi")).alias("bound")).dropna()
+        listed = bounds.orderBy(F.xxhash64("bound"), "bound").limit(_MOST_PIVOTS).collect()
+    pivots = sorted(set(chain.from_iterable(listed)) - {None})
     first = count_at_most("lo", pivots)
     last = F.when(F.col("hi").isNull(), len(pivots)).otherwise(count_at_most("hi", pivots))
-    spanned = ranges.withColumns({"first": first, "last": last}).selectExpr(
-        *ranges.columns, "explode(if(first <= last, sequence(first, last), NULL)) AS interval"
-    )
+
+    def by_interval(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"first": first, "last": last}).selectExpr(
+            *rows.columns, "explode(if(first <= last, sequence(first, last), NULL)) AS interval"
+        )
+
+    # A range has its two bounds at least, so one more column adds no more than half to its size.
+    spanned = ranges.view(by_interval, growth=math.ceil(1.5 * (len(pivots) + 1)))
     placed = values.withColumn("interval", count_at_most("value", pivots))
-    return lookup_join(placed, spanned, [*on, "interval"])
+    return lookup_join(placed, spanned if spanned.small else spanned.rows, [*on, "interval"])
 
 
-def within_ranges(values: DataFrame, ranges: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def within_ranges(
+    values: DataFrame,
+    ranges: DataFrame | Measured,
+    on: Sequence[str] = (),
+    listed: list[Span] | None = None,
+) -> DataFrame:
     """The ``range_candidates`` inside their range. A null ``lo_inc`` or ``hi_inc`` includes."""
-    near = values.where(is_within_any("value", covering_spans(ranges)))
-    return range_candidates(near, ranges, on).where(
+    ranges = measured(ranges)
+    near = values.where(is_within_any("value", covering_spans(listed or ranges.rows)))
+    return range_candidates(near, ranges, on, listed).where(
         "(lo IS NULL OR value > lo OR (value = lo AND lo_inc IS NOT FALSE)) AND "
         "(hi IS NULL OR value < hi OR (value = hi AND hi_inc IS NOT FALSE))"
     )
 
 
-def covering_spans(ranges: DataFrame) -> list[Span]:
+def covering_spans(ranges: DataFrame | list[Span]) -> list[Span]:
     """A few spans that hold all the ranges ``lo, hi``, so that a scan can skip the rest.
 
     Neighbouring ranges share a span if there are many. If there are very many, one open span
     stands for all but the lowest.
     """
-    lowest = ranges.select("lo", "hi").orderBy("lo").limit(_MOST_PIVOTS).collect()
-    if len(lowest) == _MOST_PIVOTS:
-        lowest.append((lowest[-1].lo, None))
+    if isinstance(ranges, list):
+        lowest = sorted(ranges, key=lambda span: (span[0] is not None, span[0]))
+    else:
+        lowest = ranges.select("lo", "hi").orderBy("lo").limit(_MOST_PIVOTS).collect()
+        if len(lowest) == _MOST_PIVOTS:
+            lowest.append((lowest[-1].lo, None))
     distinct = list(dict.fromkeys(map(tuple, lowest)))
     groups = (list(zip(*group)) for group in batched(distinct, 1 + len(distinct) // _MOST_SPANS))
     return [(lows[0], None if None in highs else max(highs)) for lows, highs in groups]

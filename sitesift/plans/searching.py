@@ -7,7 +7,12 @@ from sitesift.functions.bm25 import Bm25
 from sitesift.functions.query_syntax import has_operators
 from sitesift.limits import PREFIX_EXPANSIONS, RESULTS_PER_QUERY
 from sitesift.operators import structured
-from sitesift.operators.boolean import boolean_search, clause_levels, clause_problems
+from sitesift.operators.boolean import (
+    boolean_search,
+    clause_levels,
+    clause_problems,
+    measure_clauses,
+)
 from sitesift.operators.index import Index, StoredIndex
 from sitesift.operators.ranking import (
     RESULT_COLUMNS,
@@ -60,10 +65,11 @@ def answer_clauses(
     index: Index, clauses: DataFrame, output: Store, k: int = RESULTS_PER_QUERY
 ) -> Snapshot:
     """Publish the ``results`` of structured searches, and the ``problems`` of their clauses."""
-    results = fetch_stored(index, boolean_search(index, clauses, k))
+    listed = measure_clauses(clauses)
+    results = fetch_stored(index, boolean_search(index, listed, k))
     return output.publish(
         results=results.select("search_id", "rank", "doc_id", "score", "url", "title"),
-        problems=clause_problems(clause_levels(clauses)),
+        problems=clause_problems(clause_levels(listed.gathered().rows)),
     )
 
 

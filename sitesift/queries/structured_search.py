@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitesift.operators import boolean
 from sitesift.operators.clauses import boost, match_clauses
-from sitesift.operators.index import Index
+from sitesift.operators.index import Index, ScannedIndex
 from sitesift.operators.structured import search_typed
 from sitesift.plans.indexing import build_index
 from sitesift.plans.searching import answer_clauses, search_index
@@ -14,7 +14,8 @@ from sitesift.sources.tables import load
 
 
 def _searches(spark: SparkSession, data_dir: str) -> tuple[Index, DataFrame]:
-    return inputs.scanned_index(spark, data_dir), load(spark, data_dir, "query_clauses")
+    index = ScannedIndex(load(spark, data_dir, "page_records"), inputs.pages(spark, data_dir))
+    return index, load(spark, data_dir, "query_clauses")
 
 
 def _hits_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

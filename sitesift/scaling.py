@@ -144,6 +144,11 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
     return Measured(rows, found["n_bytes"], found)
 
 
+def measured(table: DataFrame | Measured) -> Measured:
+    """``measure`` a table, unless that has been done."""
+    return table if isinstance(table, Measured) else measure(table)
+
+
 def row_bytes(df: DataFrame) -> Column:
     """What a row of ``df`` counts for when the table is measured."""
     payloads = filter(None, map(_payload, df.schema))
@@ -177,8 +182,7 @@ def lookup_join(
     to broadcast, ``rows`` is read once more to find its hot keys, unless ``sizes`` has the keys
     with their ``count`` already.
     """
-    if not isinstance(lookup, Measured):
-        lookup = measure(lookup)
+    lookup = measured(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     hot = _hot_keys(rows.groupBy(*on).count() if sizes is None else sizes, on, lookup.rows)
@@ -189,8 +193,7 @@ def key_join(
     rows: DataFrame, lookup: DataFrame | Measured, key: str | list[str], how: str
 ) -> DataFrame:
     """``lookup_join`` on a key that few rows share, so that ``rows`` is always read just once."""
-    if not isinstance(lookup, Measured):
-        lookup = measure(lookup)
+    lookup = measured(lookup)
     return rows.join(F.broadcast(lookup.rows) if lookup.small else lookup.rows, key, how)
 
 

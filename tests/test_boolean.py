@@ -8,13 +8,14 @@ import pytest
 from sitesift.operators import boolean
 from sitesift.operators.structured import clauses_of_typed, read_queries
 from sitesift.plans.indexing import build_index, index_of
+from sitesift.queries import structured_search
 from sitesift.scaling import BROADCAST_BYTES_SETTING
 from sitesift.sources.store import Store
 from sitesift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force import BruteForce
 from tests.brute_force.corpus import ranked
 from tests.brute_force.syntax import Typed
-from tests.helpers import assert_same_rows, count_jobs, rows_of, settings, write_table
+from tests.helpers import assert_same_rows, count_jobs, plan_of, rows_of, settings, write_table
 
 N_DOCS = 2_000
 # Each word is in every document whose id this number divides.
@@ -86,6 +87,8 @@ def test_random_trees_equal_walking_them(spark, corpus, monkeypatch, mode):
         return
     if mode == "pruned":
         monkeypatch.setattr(boolean, "WORTHWHILE_TASKS", 0)
+    if mode == "wide ranges":
+        monkeypatch.setattr("sitesift.operators.clauses._LISTED_BYTES", 0)
     with settings(spark, {BROADCAST_BYTES_SETTING: "600000"} if mode == "wide ranges" else {}):
         found = rows_of(boolean.boolean_search(corpus.index, clauses))
     assert_same_rows(found, [(n, *hit) for n, own in hits.items() for hit in ranked(own)])
@@ -126,3 +129,19 @@ def test_brackets_cost_no_jobs_however_deep_they_are(spark, corpus):
     texts = ["(rare)^2", "(" * 60 + "rare" + ")" * 60 + "^2", alternating, branching]
     jobs = [count_jobs(spark, lambda: check_typed(spark, corpus, [text])) for text in texts]
     assert jobs[0] == jobs[1] and jobs[2] == jobs[3]
+
+
+def test_a_wide_range_leaves_the_terms_of_phrases_pushed_into_the_scan(
+    spark, corpus, tallied, monkeypatch
+):
+    monkeypatch.setattr("sitesift.operators.lookups._FEW_SLOTS", 100)
+    check_typed(spark, corpus, ["body:[w1 TO w9]", '"rare rarer"'])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "In(term, [rare,rarer])" in plan_of(tallied[0])
+
+
+def test_a_batch_with_every_kind_of_clause_takes_at_most_forty_jobs(spark, sample_dir):
+    def search():
+        assert rows_of(structured_search.boolean_search(spark, sample_dir))
+
+    assert count_jobs(spark, search) <= 40
