@@ -14,12 +14,21 @@ from pyspark.sql.types import StructType
 
 from sitesift.llm.arrays import Words, bounded_slices, offsets_of, ranges, run_hashes, text_slices
 from sitesift.llm.bit_filters import KeyFilter, merged_bits
-from sitesift.llm.columns import annotate, map_batches, unused_name
+from sitesift.llm.columns import annotate, map_batches, other_columns
 from sitesift.llm.edit_embedding import ExactHash, WalkHash, closest_passage
-from sitesift.scaling import key_join, lookup_join, materialize, materialize_table
+from sitesift.scaling import (
+    Measured,
+    key_join,
+    lookup_join,
+    materialize,
+    measure,
+    scratch_tables,
+)
 from sitesift.session import shuffle_width
 
-_MATCHES = "array<struct<item_id long, edits int, item_words int, end_word int>>"
+_MATCH = "item_id long, edits int, item_words int, end_word int"
+_MATCHES = f"array<struct<{_MATCH}>>"
+_DIGEST = "unhex(sha2(text, 256)) AS digest"
 # Walks over longer windows drift apart too often, so longer items are indexed in pieces.
 _LARGEST_WINDOW = 96
 _INDEXED_PAIR_SLOTS = 1 << 21
@@ -61,6 +70,7 @@ def find_benchmark_items(
     A benchmark of up to ``index_bytes`` of text is indexed once and sent to every task, and
     nothing is shuffled. A larger one stays on the executors, where its keys are joined with
     those of the documents' windows. Each side first drops the keys that the other's filter lacks.
+    Documents are then read several times but never stored, and equal texts are verified once.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < recall <= 1 or min_words < 1:
         raise ValueError("need 0 <= max_edit_rate < 0.5, 0 < recall <= 1 and min_words >= 1")
@@ -116,26 +126,41 @@ def _join_items(
         n_words, n_keys = n_words + pieces * size, n_keys + pieces * shapes[-1].hash.n_keys
     items = items.where("size > 0")
 
-    # Ids may repeat or be null, so rows get numbers of their own, which storing them fixes.
-    row = unused_name(docs.withColumn("matches", F.lit(0)))
-    docs = materialize(docs.drop("matches").withColumn(row, F.monotonically_increasing_id()))
-    texts = docs.select(F.col(row).alias("row"), "text")
-    collisions = _collisions(texts, items, shapes, n_words, n_keys)
-    candidates = collisions.groupBy("row", "item").agg(F.collect_set("start").alias("starts"))
-    matches = _verified(candidates.join(items, "item").join(texts, "row")).toDF(row, "matches")
-    found = key_join(docs, matches, row, "left").drop(row)
-    return found.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES))), n_unusable
+    # Ids may repeat or be null, so texts are known by their content.
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    matches = _matches(texts, items, _candidates(texts, items, shapes, n_words, n_keys))
+    kept = other_columns(docs, ["matches"])
+    numbered = (column.alias(f"_{n}") for n, column in enumerate(kept.values()))
+    found = lookup_join(docs.select(*numbered, F.expr(_DIGEST)), matches, ["digest"], "left")
+    found = found.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
+    return found.drop("digest").toDF(*kept, "matches"), n_unusable
 
 
-def _collisions(
+def _candidates(
     texts: DataFrame, items: DataFrame, shapes: Sequence["_Windows"], n_words: int, n_keys: int
 ) -> DataFrame:
-    """``row, start, item`` for each key that a window shares with an item."""
+    """``text_hash, item, starts`` of the windows that share a key with an item."""
     offered = KeyFilter.of(items, n_keys, lambda some: (k for k, _ in _keys_of_items(some, shapes)))
     known = _pair_filter(items, shapes, n_words)
-    windows = materialize_table(_window_keys(texts, shapes, known, offered))
-    asked = KeyFilter.of(windows.select("key"), windows.count(), lambda some: [some[0].to_numpy()])
-    return lookup_join(windows, _item_keys(items, shapes, asked), ["key"])
+    with scratch_tables() as keep:
+        windows = keep(_window_keys(texts, shapes, known, offered))
+        keys = windows.select("key")
+        asked = KeyFilter.of(keys, keys.count(), lambda some: [some["key"].to_numpy()])
+        collisions = lookup_join(windows, _item_keys(items, shapes, asked), ["key"])
+        starts = F.collect_set("start").alias("starts")
+        return materialize(collisions.groupBy("text_hash", "item").agg(starts))
+
+
+def _matches(texts: DataFrame, items: DataFrame, candidates: DataFrame) -> Measured:
+    """``digest, matches`` of the texts that hold any of their candidates.
+
+    Two texts that share the short hash only share candidates, since each is verified by itself.
+    """
+    hashes = candidates.select("text_hash").distinct()
+    suspects = lookup_join(texts, hashes, ["text_hash"], "left_semi")
+    wanted = key_join(items, candidates.select("item").distinct(), "item", "left_semi")
+    pairs = lookup_join(candidates, wanted, ["item"])
+    return measure(_verified(pairs.join(suspects.distinct().selectExpr("*", _DIGEST), "text_hash")))
 
 
 def _hashed_items(items: DataFrame, rules: _ItemRules) -> DataFrame:
@@ -193,12 +218,12 @@ def _item_keys(items: DataFrame, shapes: Sequence["_Windows"], asked: KeyFilter)
 def _window_keys(
     texts: DataFrame, shapes: Sequence["_Windows"], known: np.ndarray, offered: KeyFilter
 ) -> DataFrame:
-    """``key, row, start`` for those keys of the windows that some item may have.
+    """``key, text_hash, start`` for those keys of the windows that some item may have.
 
     Windows that follow each other collide alike, so their starts are rounded down.
     """
 
-    def keys_of(row_ids: np.ndarray, words: Words) -> Iterator[list]:
+    def keys_of(owners: np.ndarray, words: Words) -> Iterator[list]:
         hashes = words.hashes()
         pairs = known.take(_pair_slots(hashes, known))
         for number, shape in enumerate(shapes):
@@ -207,19 +232,19 @@ def _window_keys(
                 held = np.nonzero(offered.may_hold(keys))
                 at = words.offsets.searchsorted(starts[held[0]], "right") - 1
                 start = starts[held[0]] - words.offsets[at]
-                yield [keys[held].view(np.int64), row_ids[at], start - start % shape.hash.size]
+                yield [keys[held].view(np.int64), owners[at], start - start % shape.hash.size]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, some in text_slices(batch["text"]):
-                for columns in keys_of(batch["row"][part].to_numpy(), plain_words(some)):
-                    yield pa.record_batch(columns, ["key", "row", "start"])
+                for columns in keys_of(batch["text_hash"][part].to_numpy(), plain_words(some)):
+                    yield pa.record_batch(columns, ["key", "text_hash", "start"])
 
-    return map_batches(texts, rows, "key long, row long, start long")
+    return map_batches(texts, rows, "key long, text_hash long, start long")
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
-    """Each ``row`` with the array of its candidates that are within their edit limits."""
+    """Each ``digest`` with the ``matches``: its candidates that are within their edit limits."""
 
     def closest(pair: dict, hashes: np.ndarray) -> dict:
         item, starts = np.frombuffer(pair["words"], np.uint64).tolist(), np.sort(pair["starts"])
@@ -239,9 +264,9 @@ def _verified(candidates: DataFrame) -> DataFrame:
                 close = [pair for pair in found if pair["edits"] <= pair["max_edits"]]
                 yield pa.RecordBatch.from_pylist(close, to_arrow_schema(schema))
 
-    schema = StructType.fromDDL("row long, item_id long, edits int, item_words int, end_word int")
-    verified = candidates.mapInArrow(rows, schema)
-    return verified.groupBy("row").agg(F.collect_list(F.struct(*schema.names[1:])))
+    schema = StructType.fromDDL(f"digest binary, {_MATCH}")
+    matches = F.collect_list(F.struct(*schema.names[1:])).alias("matches")
+    return map_batches(candidates, rows, schema).groupBy("digest").agg(matches)
 
 
 def _warn_of_unusable(n_items: int) -> None:

@@ -5,6 +5,8 @@ import pytest
 from sitesift.llm import decontamination, queries
 from sitesift.llm.decontamination import find_benchmark_items
 from sitesift.llm.edit_embedding import WalkHash, closest_passage
+from sitesift.session import checkpoint_root
+from sitesift.sources.files import Files
 from sitesift.sources.tables import SCHEMAS, load
 from tests.helpers import as_if_huge, assert_same_rows, plan_of, rows_of, stop_here
 from tests.llm.corpora import ODD_ROWS, docs_of, edited, prose
@@ -111,9 +113,10 @@ def test_only_keys_that_both_sides_may_have_become_rows(spark, monkeypatch):
     rows = [(n, f"{babble(n, 400)} {edited(items[n][1], 2, n) * (n < 5)}") for n in range(50)]
     joined, lookup_join = [], decontamination.lookup_join
 
-    def counted(windows, item_keys, on):
-        joined.extend([windows.count(), item_keys.count()])
-        return lookup_join(windows, item_keys, on)
+    def counted(rows, lookup, on, *how):
+        if on == ["key"]:
+            joined.extend([rows.count(), lookup.count()])
+        return lookup_join(rows, lookup, on, *how)
 
     monkeypatch.setattr(decontamination, "lookup_join", counted)
     found = find_benchmark_items(docs_of(spark, rows), benchmark_of(spark, items), index_bytes=1)
@@ -123,6 +126,27 @@ def test_only_keys_that_both_sides_may_have_become_rows(spark, monkeypatch):
     assert joined[0] < 0.05 * 50 * 400 * n_keys and joined[1] < 0.5 * len(items) * n_keys
 
 
+def test_the_join_stores_no_corpus_and_verifies_equal_texts_once(spark, monkeypatch):
+    item, root = prose("item", 30), checkpoint_root(spark)
+    rows = [(n, prose(n, 1_000)) for n in range(200)] + [(None, f"{prose(1, 20)} {item}")] * 100
+    n_pairs, verified = [], decontamination._verified
+
+    def counted(pairs):
+        n_pairs.append(pairs.count())
+        return verified(pairs)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    docs = docs_of(spark, rows).selectExpr("*", "1 AS digest", "2 AS text_hash", "3 AS `a.b`")
+    files = Files(spark, root)
+    earlier = set(files.names(root))
+    found = find_benchmark_items(docs, benchmark_of(spark, [(7, item)]), index_bytes=1)
+    n_stored = sum(files.size(f"{root}/{name}") for name in set(files.names(root)) - earlier)
+
+    leaks = found.select("doc_id", "digest", "text_hash", "`a.b`", "matches.item_id")
+    assert_same_rows(leaks, [(n, 1, 2, 3, [7] * (n is None)) for n, _ in rows])
+    assert n_pairs == [1] and n_stored < sum(len(text) for _, text in rows) / 20
+
+
 def test_short_items_get_their_share_of_edits_and_lone_words_can_be_asked_for(spark):
     items = [(n, " ".join(f"w{n}x{m}" for m in range(5 + n % 3))) for n in range(300)]
     rows = [(n, f"{prose(n, n % 9)}{edited(item, 1, n)} {prose(-n, n % 4)}") for n, item in items]
