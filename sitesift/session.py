@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # One micro-batch can generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, each stream compiles its code and starts its Python workers anew, and tasks
+    # that compile code ask Spark's driver for every class name that they try.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark prints the plan for its listeners at each adaptive step, and this form is the cheapest.
+    "spark.sql.ui.explainMode": "simple",
     # Long-running streams would otherwise keep the checkpoints of every finished batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams never forget a URL or a request id, so their state must not live on the heap.
