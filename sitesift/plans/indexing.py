@@ -15,6 +15,7 @@ from sitesift.operators import postings as inverted
 from sitesift.operators import records
 from sitesift.operators.index import StoredIndex, domain_stats, sum_domain_stats
 from sitesift.operators.recrawl import CHANGE_ORDER, pending_changes, rows_of_pages
+from sitesift.operators.term_order import postings_by_term
 from sitesift.scaling import lookup_join, materialize
 from sitesift.session import run_together, scratch_path
 from sitesift.sources.domain_report import write_domain_report
@@ -77,7 +78,7 @@ def write_domains(draft: Draft, listed: DataFrame | None, report: bool = True) -
 
 def write_postings(draft: Draft, docs: DataFrame) -> DataFrame:
     """Write the ``postings`` of documents in term order, and read them back."""
-    return draft.write("postings", _postings_by_term(docs), _TERM, presorted=True)
+    return draft.write("postings", postings_by_term(docs), _TERM, presorted=True)
 
 
 def update_index(
@@ -114,7 +115,7 @@ def update_index(
     run_together(
         draft.spark,
         lambda: replace_rows("docs", new),
-        lambda: replace_rows("postings", _postings_by_term(new)),
+        lambda: replace_rows("postings", postings_by_term(new)),
         lambda: _move_term_statistics(draft, term_counts),
         lambda: _move_domain_counts(draft, domain_counts, report),
     )
@@ -124,13 +125,6 @@ def _stored_fields(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "host", "url", *(or_empty(f).alias(f) for f in inverted.FIELDS))
 
 
-def _postings_by_term(docs: DataFrame) -> DataFrame:
-    order = *_TERM, F.col("block")[0]["doc_id"]
-    # Range bounds are sampled in a pass of their own, which must not tokenize again.
-    blocks = materialize(inverted.posting_blocks(docs))
-    return inverted.unpack(blocks.repartitionByRange(*order).sortWithinPartitions(*order))
-
-
 def _negated(rows: DataFrame, *counts: str) -> DataFrame:
     return rows.withColumns({name: -F.col(name) for name in counts})
 
