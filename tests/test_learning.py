@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 from statistics import fmean, median
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitesift.operators import thesaurus
 from sitesift.operators.evaluation import judged_pairs
+from sitesift.operators.neighbours import nearest_terms
 from sitesift.plans import training
 from sitesift.queries import inputs, relevance
 from sitesift.scaling import ROWS_PER_TASK_SETTING
@@ -15,7 +17,7 @@ from sitesift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force import BruteForce
 from tests.brute_force.common import grouped
 from tests.brute_force.corpus import words
-from tests.helpers import assert_same_rows, rows_of, settings, write_table
+from tests.helpers import assert_same_rows, plan_of, rows_of, settings, write_table
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +107,15 @@ def test_related_terms_are_the_nearest_by_brute_force_cosine(spark, rows_per_tas
         assert_same_rows(thesaurus.related_terms(docs, only=only), theirs)
 
 
+def test_many_blocks_of_profiles_meet_without_being_shuffled(spark):
+    # Each term shares one of its two contexts with the term before it, and one with the next.
+    columns = "format_string('t%03d', id div 2) term", "(id + 1) div 2 context", "1D strength"
+    with settings(spark, {ROWS_PER_TASK_SETTING: "20"}):
+        nearest = nearest_terms(spark.range(400).selectExpr(*columns), k=1)
+    assert re.findall(r"Exchange (\w+\(\w+)", plan_of(nearest)) == ["hashpartitioning(term"]
+    assert_same_rows(nearest, [(f"t{n:03}", 1, f"t{abs(n - 1):03}", 0.5) for n in range(200)])
+
+
 def test_a_term_seen_once_is_widened_and_no_search_loses_results(spark, tmp_path):
     bodies = ["soft sofa cushion", *["soft couch cushion"] * 2, "lonely", *["tide table"] * 12]
     pages = [(n, "a.test", "http://a.test", "", body) for n, body in enumerate(bodies)]
