@@ -72,11 +72,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, and report what the archives hold for each when they are read back."""
     manifest = archive_pages(load(spark, data_dir, "pages"), scratch_path(spark, "archives"))
     captures = assemble_captures(materialize_table(read_records(manifest, payloads=False)))
-    summaries = captures.select(
-        "capture_id",
-        "response",
-        metadata_field("page-id").cast("long").alias("page_id"),
-        (1 + F.size("requests") + F.size("metadata")).alias("n_records"),
+    summaries = captures.groupBy("capture_id").agg(
+        F.first("response", ignorenulls=True).alias("response"),
+        F.min(metadata_field("page-id").cast("long")).alias("page_id"),
+        (1 + F.sum(F.size("requests") + F.size("metadata"))).cast("int").alias("n_records"),
     )
     measures = ("payload_bytes", "payload_digest")
     resolved = resolve_revisits(

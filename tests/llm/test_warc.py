@@ -96,12 +96,26 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
             ("lost", 0, None, ["lost"], []),
         ],
     )
-    ((_, n_attached, response, _, held),) = (row for row in rows if row.capture_id == "c")
+    parts = [tuple(row) for row in rows if row.capture_id == "c"]
+    assert len(parts) == 6 and all(part[1] == 300 and 20 < len(part[4]) < 80 for part in parts)
+    assert sorted(name for part in parts for name in part[4]) == sorted(f"c{n}" for n in range(300))
+    ((_, n_attached, response, _, held),) = (part for part in parts if part[2])
     assert (n_attached, response) == (300, "c") and 20 < len(held) < 80
     others = overflowing_records(records, max_attached=50).select("capture_id", "record.record_id")
     assert_same_rows(others, [("c", f"c{n}") for n in range(300) if f"c{n}" not in held])
 
 
+def test_a_page_with_thousands_of_attached_records_loses_none(spark, tmp_path, monkeypatch):
+    fields = {"block": b"page-id: 7\r\n", "Content-Type": "application/warc-fields"}
+    crowd = [record("request", f"r{n}", "a") for n in range(2_500)]
+    content = b"".join([record("response", "a"), record("metadata", "m", "a", **fields), *crowd])
+    records = records_of(spark, tmp_path, content)
+    monkeypatch.setattr(queries, "read_records", lambda manifest, payloads: records)
+    write_table(table_path(tmp_path, "pages"), "pages", [])
+    found = queries.archived_pages(spark, str(tmp_path))
+    assert rows_of(found.select("page_id", "record_type", "n_records")) == [(7, "response", 2_502)]
+
+
 def test_a_long_chain_of_ties_with_a_cycle_is_one_capture(spark, tmp_path):
     names = [f"m{n}" for n in range(5)]
     chain = [record("metadata", name, other) for name, other in zip(names, ["a", *names])]
