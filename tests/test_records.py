@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sitesift.operators import records
+from sitesift.operators import postings, records
 from sitesift.plans import end_to_end, indexing, page_store
 from sitesift.plans.index_reports import domain_summary
 from sitesift.sources import record_folders
@@ -38,6 +38,33 @@ def test_export_stays_inside_its_folder(spark, tmp_path):
     assert (root / "a.test" / "0.rec").read_bytes() == RECORD
 
 
+def test_a_later_export_writes_only_changed_damaged_and_missing_files(spark, tmp_path):
+    def export(titles):
+        rows = [(n, "a.test", n, "http://a.test", t, "c fopen") for n, t in enumerate(titles)]
+        columns = "doc_id long, host string, page_no long, url string, title string, body string"
+        page_store.export_pages(spark.createDataFrame(rows, columns), str(tmp_path))
+
+    files = [tmp_path / "a.test" / f"{n}.rec" for n in range(5)]
+    export(["Hi"] * 4)
+    first_written = files[0].stat().st_mtime_ns
+    files[2].write_bytes(RECORD[::-1])
+    files[3].unlink()
+    export(["Hi", "Ho", "Hi", "Hi", "Hi"])
+    assert files[0].stat().st_mtime_ns == first_written
+    wanted = [RECORD, RECORD.replace(b"Hi", b"Ho"), RECORD, RECORD, RECORD]
+    assert [file.read_bytes() for file in files] == wanted
+    manifest = record_folders.read_manifest(spark, str(tmp_path))
+    assert_same_rows(manifest, [(n, f"a.test/{n}.rec") for n in range(5)])
+
+
+def test_document_lengths_allow_for_the_gaps_of_overlong_runs(spark):
+    long = "x" * 300
+    rows = [(1, "a b", "c c"), (2, None, f"{long} a {long} b a c {long}"), (3, "a", long)]
+    docs = spark.createDataFrame(rows, "doc_id long, title string, body string")
+    lengths = postings.document_lengths(postings.unpack(postings.posting_blocks(docs)))
+    assert_same_rows(lengths, [(1, 4), (2, 4), (3, 1)])
+
+
 def test_only_the_files_of_a_finished_last_export_are_indexed(spark, tmp_path, store):
     rows = [(n, "a.test", f"http://a.test/{n}", "", "") for n in range(3)]
     pages, folder = spark.createDataFrame(rows, SCHEMAS["page_records"]), str(tmp_path / "records")
