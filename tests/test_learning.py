@@ -1,7 +1,10 @@
+import math
 import random
 import re
+from collections import Counter
 from itertools import product
 from statistics import fmean, median
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesift.operators import thesaurus
 from sitesift.operators.evaluation import judged_pairs
+from sitesift.operators.index import ScannedIndex
 from sitesift.operators.neighbours import nearest_terms
 from sitesift.plans import training
 from sitesift.queries import inputs, relevance
@@ -107,6 +111,37 @@ def test_related_terms_are_the_nearest_by_brute_force_cosine(spark, rows_per_tas
         assert_same_rows(thesaurus.related_terms(docs, only=only), theirs)
 
 
+def test_counts_travel_in_few_rows_and_give_the_strengths_of_plain_counting(spark):
+    chance, filler = random.Random(3), [f"w{n}" for n in range(200)] + ["é", "語"] * 30
+    texts = [[" ".join(chance.choices(filler, k=n % m)) for m in (4, 40)] for n in range(300)]
+    pages = [(n, "a.test", "http://a.test", *both) for n, both in enumerate([*texts, [None] * 2])]
+    pairs, of_term, of_context = Counter(), Counter(), Counter()
+    for text in (text.split() for both in texts for text in both):
+        places = product(enumerate(text), repeat=2)
+        pairs.update({(a, (b, j - i)) for (i, a), (j, b) in places if 0 < abs(j - i) <= 2})
+    for (term, context), n in pairs.items():
+        of_term[term] += n
+        of_context[context] += n
+    total = pairs.total()
+    strengths = (
+        (term, math.log(n * total / of_term[term] / of_context[context]) * n / (n + 1))
+        for (term, context), n in pairs.items()
+    )
+    small = {ROWS_PER_TASK_SETTING: "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    with settings(spark, small):
+        counts = thesaurus.context_counts(spark.createDataFrame(pages, SCHEMAS["page_records"]), 2)
+        assert counts.parcels.count() < len(pairs) / 20
+        found = rows_of(thesaurus.associations(counts).select("term", "strength"))
+    assert_same_rows(sorted(found), sorted(row for row in strengths if row[1] > 0))
+
+
+@pytest.mark.parametrize("bodies", [[], [None, "", "alone"]])
+def test_pages_without_neighbouring_words_relate_no_terms(spark, bodies):
+    pages = [(n, "a.test", "http://a.test", None, body) for n, body in enumerate(bodies)]
+    docs = spark.createDataFrame(pages, SCHEMAS["page_records"])
+    assert rows_of(thesaurus.related_terms(docs)) == []
+
+
 def test_many_blocks_of_profiles_meet_without_being_shuffled(spark):
     # Each term shares one of its two contexts with the term before it, and one with the next.
     columns = "format_string('t%03d', id div 2) term", "(id + 1) div 2 context", "1D strength"
@@ -125,3 +160,17 @@ def test_a_term_seen_once_is_widened_and_no_search_loses_results(spark, tmp_path
     write_table(table_path(tmp_path, "search_requests"), "search_requests", log)
     widened = relevance.widen_sparse_queries(spark, tmp_path).drop("rank", "score")
     assert_same_rows(widened, [*(("sofa", "couch", n) for n in range(3)), ("lonely", "", 3)])
+
+
+def test_only_searches_that_may_be_sparse_are_ranked_to_find_out(spark, monkeypatch):
+    bodies = [*((n, "tide table") for n in range(100)), *[(100, "repeated")] * 12]
+    pages = [(n, "a.test", "http://a.test", "", body) for n, body in bodies]
+    index = ScannedIndex(spark.createDataFrame(pages, SCHEMAS["page_records"]))
+    texts = ["tide zzz", "tide-table", "table-tide", "repeated"]
+    queries = spark.createDataFrame(list(enumerate(texts)), SCHEMAS["saved_queries"])
+    related = spark.createDataFrame([], "term string, rank int, related string")
+    monkeypatch.setattr(thesaurus, "rank_text", spy := Mock(wraps=thesaurus.rank_text))
+    widened = thesaurus.widen_sparse_queries(index, queries, related)
+    assert rows_of(widened.select("text", "doc_id")) == [("repeated", 100)]
+    ranked = [{row.text for row in call.args[1].collect()} for call in spy.call_args_list]
+    assert ranked == [set(texts[1:]), set(texts[2:])]
