@@ -172,5 +172,5 @@ def test_only_searches_that_may_be_sparse_are_ranked_to_find_out(spark, monkeypa
     monkeypatch.setattr(thesaurus, "rank_text", spy := Mock(wraps=thesaurus.rank_text))
     widened = thesaurus.widen_sparse_queries(index, queries, related)
     assert rows_of(widened.select("text", "doc_id")) == [("repeated", 100)]
-    ranked = [{row.text for row in call.args[1].collect()} for call in spy.call_args_list]
-    assert ranked == [set(texts[1:]), set(texts[2:])]
+    ranked = [{row.query_id for row in call.args[1].collect()} for call in spy.call_args_list]
+    assert ranked == [{1, 2, 3}, {2, 3}]
