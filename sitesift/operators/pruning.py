@@ -1,33 +1,40 @@
 """Top-k search that does not score documents that cannot make it (Turtle and Flood, 1995).
 
 Most hits of a query such as "the walrus" hold only its common word. The dictionary suggests a
-``bar`` that the k-th best score will reach. Probes that together can never reach it are *weak*,
-and are matched only against the documents that the others leave in the race. A query whose bar
-turns out too high is matched again in full, so the result is always exact.
+``bar`` that the k-th best score will reach. Words that together can never reach it are *weak*,
+and are looked up only in the documents that the others leave in the race. A query whose bar
+turns out too high is ranked again without weak words, so the result is always exact.
+
+Each distinct word is scored once for the whole batch, and queries of the same words are ranked
+once. No row is made per query and hit; see ``shards``.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesift.functions.bm25 import Bm25
+from sitesift.functions.bm25 import Bm25, coarse_length
+from sitesift.functions.clause_trees import ABOVE_TOP
+from sitesift.functions.expressions import is_among
 from sitesift.limits import RESULTS_PER_QUERY
-from sitesift.operators.index import NarrowIndex
+from sitesift.operators.index import MAX_PUSHED_VALUES, NarrowIndex
 from sitesift.operators.matching import (
     match_slots,
     measure_slots,
+    phrase_matches,
     sum_scores,
     tasks_needed,
-    total_score,
 )
+from sitesift.operators.postings import unpack
+from sitesift.operators.shards import best_by_shard, count_postings, fill_phrases
 from sitesift.operators.top import TIE_MARGIN, top_k
-from sitesift.scaling import Measured, lookup_join, materialize, measure
+from sitesift.scaling import Measured, collect_if_few, key_join, lookup_join, materialize, measure
 
-_PAIR = ["query_id", "doc_id"]
+_TERM = ["field", "term"]
+_ANY_WORD = f"array(struct(0 group_no, {ABOVE_TOP} parent_no, 0 votes, 1 quorum, 0D bonus))"
 # A term in this many times k documents is expected to score at least its idf in the k-th best.
 AMPLE = 5
-# Pruning takes a few more jobs. They pay off if the join is large, and mostly due to weak probes.
+# Pruning takes a few more jobs. They pay off if the plain join would fill this many tasks.
 WORTHWHILE_TASKS = 32
-_WORTHWHILE_WEAK_SHARE = 0.5
 
 
 def best_hits(
@@ -36,9 +43,7 @@ def best_hits(
     """The ``top_k`` of some queries' ``word_slots``, with pruning if there is enough to prune."""
     n_tasks = tasks_needed(index, slots)
     if n_tasks >= WORTHWHILE_TASKS:
-        marked = mark_weak(index, slots, k, bm25)
-        if marked.metrics["weak_share"] >= _WORTHWHILE_WEAK_SHARE:
-            return pruned_top_k(index, marked, k, bm25)
+        return pruned_top_k(index, mark_weak(index, slots, k, bm25), k, bm25)
     return top_k(sum_scores(match_slots(index, slots, n_tasks), bm25), k)
 
 
@@ -46,51 +51,86 @@ def pruned_top_k(
     index: NarrowIndex, slots: Measured, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
 ) -> DataFrame:
     """``best_hits`` with pruning, for the slots of ``mark_weak``."""
-    partial = materialize(
-        match_slots(index, slots.where("NOT is_weak"))
-        .groupBy(*_PAIR, "slack", "bar")
-        .agg(total_score(bm25).alias("score"))
-        .where("score + slack >= bar")
+    slot = F.struct(*_TERM, "pos", "n_slots")
+    uses = materialize(
+        slots.rows.groupBy("query_id", "word_no", "repeats", "is_weak", "slack").agg(
+            F.sort_array(F.collect_list(slot)).alias("slots")
+        )
+    )
+    words = _numbered(uses.select("slots").distinct(), "list_id")
+    leaf = F.expr("struct(list_id, double(repeats) factor, 1 votes, 0 group_no, !is_weak leads)")
+    queries = materialize(
+        lookup_join(uses, words, ["slots"])
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"), F.max("slack").alias("slack"))
     )
+    searches = _numbered(queries.groupBy("leaves").agg(F.max("slack").alias("slack")), "search_id")
+    ranked = materialize(_ranked(index, words.rows, searches, k, bm25))
 
-    # The k-th best partial score is a proven floor for the k-th best total.
-    floor = (F.col("score") - TIE_MARGIN).alias("floor")
-    floors = measure(top_k(partial, k).where(F.col("rank") == k).select("query_id", floor))
+    # A document with only weak words scores the slack at most.
+    floors = ranked.where(F.col("rank") == k).select("search_id", F.col("score").alias("floor"))
+    checked = key_join(searches.rows.where("slack > 0"), floors, "search_id", "left")
+    all_lead = F.transform("leaves", lambda own: own.withField("leads", F.lit(True)))
+    misjudged = measure(
+        checked.where(f"nvl(floor, 0) <= slack + {TIE_MARGIN}").withColumn("leaves", all_lead)
+    )
+    if not misjudged.empty:
+        needed = misjudged.rows.select(F.explode("leaves.list_id").alias("list_id")).distinct()
+        again = _ranked(index, words.rows.join(needed, "list_id"), misjudged, k, bm25)
+        ranked = key_join(ranked, misjudged.ids("search_id"), "search_id", "left_anti").union(again)
+    askers = lookup_join(queries, searches, ["leaves"]).select("query_id", "search_id")
+    return lookup_join(askers, ranked, ["search_id"]).select("query_id", "rank", "doc_id", "score")
 
-    def with_floors(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, floors, ["query_id"], "left").fillna(0, ["floor"])
 
-    in_race = with_floors(partial).where("floor >= bar AND score + slack >= floor")
-    contenders = measure(in_race.select(*_PAIR, "score"))
-    weak = match_slots(index.only_documents(contenders.rows), slots.where("is_weak"))
-    topped_up = sum_scores(lookup_join(weak, contenders, _PAIR, "left_semi"), bm25)
-    hits = contenders.rows.union(topped_up).groupBy(_PAIR).agg(F.sum("score").alias("score"))
-    misjudged = measure_slots(with_floors(slots.rows).where("floor < bar"))
-    if not misjudged.empty:
-        hits = hits.union(sum_scores(match_slots(index, misjudged), bm25))
-    return top_k(hits, k)
+def _numbered(rows: DataFrame, name: str) -> Measured:
+    return measure(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _ranked(
+    index: NarrowIndex, words: DataFrame, searches: Measured, k: int, bm25: Bm25
+) -> DataFrame:
+    """Each search's ``top_k`` among the documents of its leading words."""
+    slots = measure_slots(
+        lookup_join(words.select("list_id", F.inline("slots")), index.weights, _TERM),
+        n_word_hits=F.expr("nvl(sum(if(n_slots = 1, df, 0)), 0)"),
+    )
+    postings, sizes = index.postings, index.weights.rows.withColumnRenamed("df", "count")
+    if slots.metrics["n_rows"] <= MAX_PUSHED_VALUES:
+        terms = collect_if_few(slots.rows.select("term"), MAX_PUSHED_VALUES)
+        postings = postings.where(is_among("term", set(terms)))
+
+    hit, n_hits = ["list_id", "doc_id", bm25.score().alias("score")], slots.metrics["n_word_hits"]
+    matches = unpack(lookup_join(postings, slots.where("n_slots = 1"), _TERM, sizes=sizes))
+    hits = matches.withColumn("coarse_dl", coarse_length(F.col("dl"))).select(hit)
+    if slots.metrics["has_phrases"]:
+        phrases, probe = slots.where("n_slots > 1"), ["list_id", "field"]
+        held = unpack(lookup_join(postings, phrases, _TERM, "left_semi", sizes))
+        n_held = count_postings(phrases.rows)
+        filled = fill_phrases(held, n_held, phrases.rows, probe)
+        matches = phrase_matches(filled, ["doc_id", *probe, "dl", "coarse_dl", "avgdl"])
+        hits, n_hits = hits.union(matches.select(hit)), n_hits + n_held
+    any_word = searches.view(lambda rows: rows.withColumn("groups", F.expr(_ANY_WORD)), growth=2)
+    return top_k(best_by_shard(hits, n_hits, any_word, k), k, by=["search_id"])
 
 
 def mark_weak(
     index: NarrowIndex, slots: Measured, k: int = RESULTS_PER_QUERY, bm25: Bm25 = Bm25()
 ) -> Measured:
-    """Add ``bar``, ``is_weak`` and ``slack``, the most that the weak probes can score together.
+    """Add ``is_weak`` and ``slack``, the most that the weak words can score together.
 
     Each window spans the slots of one query.
     """
     query = Window.partitionBy("query_id")
-    probe = Window.partitionBy("query_id", "word_no", "field")
+    word = Window.partitionBy("query_id", "word_no")
     typical = F.col("repeats") * F.col("idf")
     highest = typical * (bm25.k1 + 1)
     bar = F.max(F.when(F.expr(f"n_slots = 1 AND df >= {AMPLE * k}"), typical).otherwise(0.0))
-    with_weaker = F.sum(highest).over(query.orderBy("bound", "word_no", "field"))
+    with_weaker = F.sum(highest).over(query.orderBy("bound", "word_no"))
     slack = F.sum(F.when(F.col("is_weak"), highest).otherwise(0.0)).over(query)
-    marked = (
+    return measure_slots(
         lookup_join(slots.rows, index.weights, ["field", "term"])
         .repartition("query_id")
-        .withColumns({"bound": F.sum(highest).over(probe), "bar": bar.over(query)})
+        .withColumns({"bound": F.sum(highest).over(word), "bar": bar.over(query)})
         .withColumn("is_weak", with_weaker < F.col("bar"))
-        .select(*slots.rows.columns, "df", "bar", "is_weak", slack.alias("slack"))
+        .select(*slots.rows.columns, "is_weak", slack.alias("slack"))
     )
-    measured = measure_slots(marked, weak_share=F.expr("sum(if(is_weak, df, 0)) / sum(df)"))
-    return measured.view(lambda rows: rows.drop("df"))
